@@ -86,9 +86,8 @@ def assert_matches_sql(rows: DataFrame, data_dir: str, statement: str) -> None:
     assert_same_rows(rows.collect(), result.fetchall())
 
 
-def executed_plan(rows: DataFrame) -> str:
-    """The physical plan that really ran."""
-    rows.collect()
+def physical_plan(rows: DataFrame) -> str:
+    """The physical plan; once ``rows`` were collected, the one that really ran."""
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
@@ -106,6 +105,8 @@ def settings(spark: SparkSession, changes: Mapping[str, str]) -> Iterator[None]:
 
 def _sort_key(row: tuple) -> list:
     def key(value: object) -> tuple:
+        if isinstance(value, tuple):
+            return 1, _sort_key(value)
         if isinstance(value, float):
             return (2, 0) if math.isnan(value) else (1, round(value, 6))
         return (0, 0) if value is None else (1, value)

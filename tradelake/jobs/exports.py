@@ -20,7 +20,7 @@ from tradelake.datasets import (
     TICK_VALUES,
     TICKS,
 )
-from tradelake.functions.timeframes import STANDARD_TIMEFRAMES, Timeframe
+from tradelake.functions.timeframes import STANDARD_TIMEFRAMES, Timeframe, Timeframes
 from tradelake.functions.times import Moment
 from tradelake.operators import scans
 from tradelake.operators.gaps import rate_gap_report
@@ -58,10 +58,15 @@ def export_rates(
 
 
 def export_ticks(
-    feed: Feed, path: PathName, start: Moment, end: Moment, flags: int | str = "ALL", symbols: Symbols | None = None
+    feed: Feed,
+    path: PathName,
+    start: Moment,
+    end: Moment,
+    tick_flags: int | str = "ALL",
+    symbols: Symbols | None = None,
 ) -> DataFrame:
-    """Export the ticks from ``start`` to ``end`` that carry one of ``flags``."""
-    ticks = scans.ticks_range(feed.read(TICKS), start, end, flags, symbols)
+    """Export the ticks from ``start`` to ``end`` that carry one of ``tick_flags``."""
+    ticks = scans.ticks_range(feed.read(TICKS), start, end, tick_flags, symbols)
     return export(ticks.select(*TICKS.key, *TICK_VALUES), path)
 
 
@@ -85,23 +90,32 @@ def export_account_summary(feed: Feed, path: PathName) -> DataFrame:
     return export(flatten_records(named), path)
 
 
-def export_gap_report(
-    source: Store | Feed,
+def export_gaps(
+    rates: DataFrame,
     path: PathName,
+    known: Timeframes = STANDARD_TIMEFRAMES,
     series_names: Sequence[str] | None = None,
     interval_seconds: int | None = None,
     min_gap: int = 1,
 ) -> DataFrame:
-    """Export the missing bars of a store or feed, which is only read. Skipped series are named in a warning."""
-    if isinstance(source, Store):
-        rates, known = source.table(RATES.name).read(), STANDARD_TIMEFRAMES
-    else:
-        rates, known = source.read(RATES), source.timeframes()
+    """Export the missing bars of ``rates``. Series of unknown interval are named in a warning."""
     gaps, skipped = rate_gap_report(rates, known, series_names, interval_seconds, min_gap)
-    report_offenders(skipped, "series without a known interval, which need interval_seconds")
+    report_offenders(skipped, "series that need an explicit interval")
     return export(gaps, path)
 
 
+def export_stored_gaps(
+    store: Store,
+    path: PathName,
+    series_names: Sequence[str] | None = None,
+    interval_seconds: int | None = None,
+    min_gap: int = 1,
+) -> DataFrame:
+    """Export the missing bars of a store, which is left unchanged."""
+    rates = store.table(RATES.name).read()
+    return export_gaps(rates, path, STANDARD_TIMEFRAMES, series_names, interval_seconds, min_gap)
+
+
 def export_close_preview(
     feed: Feed,
     path: PathName,

@@ -5,11 +5,12 @@ Every predictor is known when the request is made: its own fields and the symbol
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+import json
+import math
+from dataclasses import dataclass, field
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.feature import FeatureHasher
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,9 +20,12 @@ from tradelake.operators.quotes import with_metadata_then
 from tradelake.operators.receipts import ACCEPTED, with_reply
 from tradelake.session import cached
 
+# The size of the model. Traits beyond the most frequent ones, such as one-off strategies, get no weight.
+MAX_WEIGHTS = 1_024
+
+_CASES_PER_TASK = 200_000
 _REQUEST = ("symbol", "time", "side", "volume", "price", "sl_ratio", "tp_ratio", "magic")
 _METADATA = ["volume_min", "volume_max", "volume_step", "trade_stops_level", "point"]
-_TRAITS = ("hour", "strategy", "side_known", "lots", "minimum_lots", "volume_rule", "stop", "target", "stop_rule")
 
 
 def with_verdict(requests: DataFrame) -> DataFrame:
@@ -33,43 +37,50 @@ def with_verdict(requests: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class RejectionModel:
-    """Logistic regression over a request's categorical traits.
+    """A scorecard: the log odds of a rejection are ``intercept`` plus the weights of a request's traits.
 
-    A history that lacks either rejections or acceptances teaches nothing but a ``base_rate``.
+    Traits read like ``hour=22`` or ``volume_rule=off step``, so the weights also say why requests fail.
     """
 
-    base_rate: float
-    regression: LogisticRegressionModel | None = None
+    intercept: float
+    weights: dict[str, float] = field(default_factory=dict)
 
     @classmethod
     def fit(cls, judged: DataFrame, lookups: DataFrame) -> RejectionModel:
-        """Learn from ``with_verdict`` rows. Requests with equal traits train as one weighted row."""
-        cases = _with_traits(judged, lookups, keep=["rejected"]).groupBy(*_TRAITS, "rejected").count()
-        with cached(cases.withColumn("label", F.col("rejected").cast("double"))) as cases:
-            total, rejected = cases.agg(or_zero(F.sum("count")), or_zero(F.sum(F.expr("count * label")))).first()
-            base_rate = (rejected + 1) / (total + 2)
-            if rejected in (0, total):
-                return cls(base_rate)
-            # A penalty of 1 / total is a unit normal prior on each weight, which fades as history grows.
-            learner = LogisticRegression(weightCol="count", regParam=1 / total, standardization=False, maxIter=20)
-            return cls(base_rate, learner.fit(_hashed(cases)))
+        """Learn from ``with_verdict`` rows by logistic regression.
+
+        Requests with equal traits train as one weighted case. A history that lacks either rejections or
+        acceptances teaches nothing but the intercept.
+        """
+        labelled = _with_traits(judged, lookups, keep=["rejected"])
+        with cached(labelled.groupBy("traits", F.col("rejected").cast("double").alias("label")).count()) as cases:
+            totals = (F.count("*"), or_zero(F.sum("count")), or_zero(F.sum(F.col("count") * F.col("label"))))
+            case_count, requests, rejections = cases.agg(*totals).first()
+            if rejections in (0, requests):
+                return cls(math.log((rejections + 1) / (requests - rejections + 1)))
+            traits = _frequent_traits(cases)
+            encoder = CountVectorizerModel.from_vocabulary(traits, inputCol="traits", outputCol="features")
+            # A penalty of 1 / requests is a unit normal prior on each weight, which fades as history grows.
+            learner = LogisticRegression(weightCol="count", regParam=1 / requests, standardization=False, tol=1e-4)
+            fitted = learner.fit(encoder.transform(cases.coalesce(math.ceil(case_count / _CASES_PER_TASK))))
+        return cls(fitted.intercept, dict(zip(traits, fitted.coefficients.toArray().tolist(), strict=True)))
 
     def score(self, requests: DataFrame, lookups: DataFrame, keep: list[str]) -> DataFrame:
         """The columns ``keep`` of each request, and its ``probability`` of being rejected."""
-        if self.regression is None:
-            return requests.select(*keep, F.lit(self.base_rate).alias("probability"))
-        scored = self.regression.transform(_hashed(_with_traits(requests, lookups, keep)))
-        return scored.select(*keep, vector_to_array(F.col("probability"))[1].alias("probability"))
+        weights = F.from_json(F.lit(json.dumps(self.weights)), "map<string, double>")
+        log_odds = F.aggregate("traits", F.lit(self.intercept), lambda odds, trait: odds + or_zero(weights[trait]))
+        probability = 1 / (1 + F.exp(-log_odds))
+        return _with_traits(requests, lookups, keep).select(*keep, probability.alias("probability"))
 
 
-def _hashed(rows: DataFrame) -> DataFrame:
-    return FeatureHasher(inputCols=list(_TRAITS), outputCol="features", numFeatures=4_096).transform(rows)
+def _frequent_traits(cases: DataFrame) -> list[str]:
+    counts = cases.select(F.explode("traits").alias("trait"), "count").groupBy("trait").sum("count")
+    return [row.trait for row in counts.orderBy(F.desc("sum(count)"), "trait").take(MAX_WEIGHTS)]
 
 
 def _with_traits(requests: DataFrame, lookups: DataFrame, keep: list[str]) -> DataFrame:
     volume, minimum = valid("volume"), valid("volume_min")
     steps = (volume - minimum) / valid("volume_step")
-    least_stop = F.col("trade_stops_level") * F.col("point")
     traits = {
         "hour": F.hour("time"),
         "strategy": F.col("magic"),
@@ -83,10 +94,11 @@ def _with_traits(requests: DataFrame, lookups: DataFrame, keep: list[str]) -> Da
         ),
         "stop": _distance_class("sl_ratio"),
         "target": _distance_class("tp_ratio"),
-        "stop_rule": valid("sl_ratio") * F.col("price") < least_stop,
+        "stop_too_close": valid("sl_ratio") * F.col("price") < F.col("trade_stops_level") * F.col("point"),
     }
+    named = [F.concat_ws("=", F.lit(name), value.cast("string")) for name, value in traits.items()]
     rows = with_metadata_then(requests.select(*dict.fromkeys([*keep, *_REQUEST])), lookups, _METADATA)
-    return rows.select(*keep, *[F.coalesce(traits[name].cast("string"), F.lit("")).alias(name) for name in _TRAITS])
+    return rows.select(*keep, F.array(*named).alias("traits"))
 
 
 def _magnitude(value: Column) -> Column:

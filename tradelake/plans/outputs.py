@@ -66,7 +66,8 @@ def export_account_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def history_gap_report(spark: SparkSession, data_dir: str, min_gap: int = 1) -> DataFrame:
     """The missing bars of every series, each at its own interval, exported as Parquet."""
-    return exports.export_gap_report(Feed(spark, data_dir), _output(spark, "gaps.parquet"), min_gap=min_gap)
+    feed = Feed(spark, data_dir)
+    return exports.export_gaps(feed.read(RATES), _output(spark, "gaps.parquet"), feed.timeframes(), min_gap=min_gap)
 
 
 def build_dashboard_views(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -58,3 +58,13 @@ def start_stream(
         writer = writer.trigger(processingTime=f"{round(interval_seconds * 1_000)} milliseconds")
     query = writer.start(checkpointLocation=f"{store.path}/_checkpoints/{name}")
     return query
+
+
+def await_all(queries: Sequence[StreamingQuery]) -> None:
+    """Wait until every query has ended. If one fails, the others are stopped and its error is raised."""
+    try:
+        while not all([query.awaitTermination(1) for query in queries]):
+            continue
+    finally:
+        for query in queries:
+            query.stop()
