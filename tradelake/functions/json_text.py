@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -30,15 +32,16 @@ def _with_sorted_keys(value: Column, data_type: T.DataType) -> Column:
     return value
 
 
-def json_object(text: Column | str) -> Column:
-    """The fields of a well-formed JSON object as ``map<string, variant>``; null for any other text.
+def json_object(text: Column | str, fields: Sequence[str]) -> Column:
+    """The ``fields`` of a well-formed JSON object as a struct of variants; null for any other text.
 
-    Spark's parser ignores whatever follows the first value. Parsing the text as the first item of an
-    array makes it reject such leftovers.
+    Spark's parser ignores whatever follows the first value. Parsing the text as the first of exactly two
+    array items makes it reject such leftovers.
     """
+    record = ", ".join(f"`{field}`: variant" for field in fields)
     wrapped = F.concat(F.lit("["), as_column(text), F.lit(",null]"))
-    items = F.try_variant_get(F.try_parse_json(wrapped), "$", "array<map<string, variant>>")
-    return F.when(F.size(items) == 2, F.get(items, 0))
+    items = F.try_variant_get(F.try_parse_json(wrapped), "$", f"array<struct<{record}>>")
+    return F.get(items, 2 - F.size(items))
 
 
 def integer_field(value: Column) -> Column:

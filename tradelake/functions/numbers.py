@@ -70,34 +70,18 @@ def cents(amount: Column | str) -> Column:
 
 
 def round_price(price: Column | str, digits: Column | str) -> Column:
-    """Round to ``digits`` decimals by the double's exact value, ties to even, like Python's ``round``.
+    """Round to up to 15 ``digits`` by the double's exact value, ties to even, like Python's ``round``.
 
     Spark's ``round`` and ``bround`` want a constant scale and judge the shortest decimal text, so they
     take 2.675 (really 2.67499999...) up to 2.68. Scaling by a power of ten can likewise turn a near tie
-    into an exact one; the sign of what the scaling lost then says which side the price was on.
+    into an exact one. The remainder of two doubles is always exact, and shows whether that happened:
+    ``scaled % price`` is tiny if scaling rounded up, and almost ``price`` if it rounded down.
     """
     price, digits = as_column(price), as_column(digits)
-    power = F.pow(F.lit(10.0), F.abs(digits))
-    decimals = digits >= 0
+    power, decimals = F.pow(F.lit(10.0), F.abs(digits)), digits >= 0
     scaled = F.when(decimals, price * power).otherwise(price / power)
-    lost = F.when(decimals, _product_error(price, power)).otherwise(price - scaled * power)
-    is_tie = F.abs(scaled % 1.0) == 0.5
-    whole = F.rint(scaled + F.when(is_tie, F.signum(lost) / 2).otherwise(0.0))
-    return (
-        F.when(F.abs(scaled) >= 2.0**53, price)
-        .when(decimals, whole / power)
-        .otherwise(F.nanvl(whole * power, F.lit(0.0)))
-    )
-
-
-def _product_error(a: Column, b: Column) -> Column:
-    """The exact product minus the double ``a * b`` (Dekker, 1971)."""
-    (a_high, a_low), (b_high, b_low) = _halves(a), _halves(b)
-    return a_high * b_high - a * b + a_high * b_low + a_low * b_high + a_low * b_low
-
-
-def _halves(value: Column) -> tuple[Column, Column]:
-    """Two doubles of at most 26 significant bits each that add up to ``value``."""
-    shifted = value * (2.0**27 + 1)
-    high = shifted - (shifted - value)
-    return high, value - high
+    rest = scaled % price
+    lost = F.when(decimals, rest * (2 * F.abs(rest) - F.abs(price))).otherwise(price - scaled * power)
+    whole = F.rint(scaled + F.when(F.abs(scaled % 1.0) == 0.5, F.signum(lost) * 0.5).otherwise(0.0))
+    rounded = whole / F.when(decimals, power).otherwise(1.0) * F.when(decimals, 1.0).otherwise(power)
+    return F.when(F.abs(scaled) >= 2.0**53, price).otherwise(F.nanvl(rounded, F.lit(0.0)))

@@ -94,7 +94,8 @@ class _Update:
         if dataset == SYMBOLS:
             return snapshot_symbols(self.feed, self.store, self.symbols, self.end)
         table = self.store.table(dataset.name)
-        stored = table.read_if_exists()
+        # A replaced bar or tick is in its successor's series and no newer, so it cannot move a cursor.
+        stored = table.read_if_exists(include_replaced="symbol" in dataset.key)
         requested = series_table(self.store.spark, self.symbols, self.timeframes) if dataset == RATES else self.symbols
         # Once cached, the cursors have a known size, and Spark broadcasts them if that size allows.
         with cached(series_cursors(stored, requested, self.fallback)) as cursors:

@@ -23,8 +23,12 @@ from tradelake.operators.validation import missing_columns, require_columns
 logger = logging.getLogger(__name__)
 
 
-def keep_last(rows: DataFrame, key: Sequence[str], order: Sequence[str] = (VERSION,)) -> DataFrame:
-    """Per key, the row that is highest in ``order``."""
+def keep_last(rows: DataFrame, key: Sequence[str], order: Sequence[str] | None = None) -> DataFrame:
+    """Per key, the row that is highest in ``order``, which defaults to the arrival order.
+
+    Rows that record no arrival order are taken for copies of each other, and any one stays.
+    """
+    order = order or ([VERSION] if VERSION in rows.columns else key)
     require_columns(rows, [*key, *order])
     # Keys end in their most selective column; sorting on that first settles most comparisons at once.
     versions = Window.partitionBy(*reversed(key)).orderBy(*map(F.desc, order))

@@ -11,10 +11,10 @@ from tradelake.arguments import require_positive
 from tradelake.datasets import SERIES
 from tradelake.functions.numbers import floor_div, or_zero
 from tradelake.functions.timeframes import STANDARD_TIMEFRAMES, Timeframes
-from tradelake.functions.times import HOUR, MILLISECOND, SECOND, as_timestamp, epoch_micros, from_micros
+from tradelake.functions.times import MILLISECOND, SECOND, as_timestamp, epoch_micros, from_micros
 from tradelake.operators.joins import lookup, measured
 from tradelake.operators.series import series_names
-from tradelake.operators.timeline import Timeline
+from tradelake.operators.timeline import PRICE_SLICE_MS, Timeline
 from tradelake.operators.validation import Outcome, require_price_series
 
 GAP_COLUMNS = ("gap_start", "gap_end", "missing_intervals")
@@ -108,7 +108,7 @@ def with_tick_counts(gaps: DataFrame, ticks: DataFrame) -> DataFrame:
     both_edges = F.inline(F.array(edge("gap_start", -1), edge("resumed_at", 1)))
     edges = gaps.select("symbol", F.struct(*gaps.columns).alias("gap"), both_edges, F.lit(0).alias("ticks"))
     moments = ticks.select("time_msc", "symbol").distinct().withColumn("ticks", F.lit(1))
-    timeline = Timeline(["symbol"], ["time_msc", "ticks"], HOUR // MILLISECOND)
+    timeline = Timeline(["symbol"], ["time_msc", "ticks"], PRICE_SLICE_MS)
     totals = timeline.running_sum(edges.unionByName(moments, allowMissingColumns=True), "total", F.col("ticks"))
     count = or_zero(F.sum(F.col("sign") * F.col("total"))).alias("tick_count")
     return totals.where("ticks = 0").groupBy("gap").agg(count).select("gap.*", "tick_count")

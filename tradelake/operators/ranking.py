@@ -8,13 +8,18 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tradelake.arguments import require_positive
-from tradelake.datasets import VERSION
+from tradelake.operators.dedup import keep_last
 from tradelake.operators.joins import lookup
 from tradelake.session import materialize
 
 
 def top_per_key(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], count: int, newest: bool = True
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    count: int,
+    newest: bool = True,
+    has_versions: bool = True,
 ) -> DataFrame:
     """The ``count`` highest (or lowest) values of ``order`` per key, with their ``rank`` from 1.
 
@@ -24,16 +29,17 @@ def top_per_key(
     """
     require_positive(count=count)
     ordering = [F.desc(column) if newest else F.asc(column) for column in order]
-    version = F.desc(VERSION) if VERSION in rows.columns else F.lit(0)
 
     def leaders(candidates: DataFrame, group: Sequence[str]) -> DataFrame:
         place = F.dense_rank().over(Window.partitionBy(*group).orderBy(*ordering))
-        copy = F.row_number().over(Window.partitionBy(*order, *group).orderBy(version))
         placed = candidates.withColumn("rank", place).where(F.col("rank") <= count)
-        return placed.withColumn("_copy", copy).where("_copy = 1").drop("_copy")
+        return keep_last(placed, [*group, *order]) if has_versions else placed
 
-    local = leaders(rows.withColumn("_part", F.spark_partition_id()), [*keys, "_part"])
-    return leaders(local.drop("_part"), keys)
+    # Up to this count Spark itself ranks within each input partition first, but it lets all ties through.
+    built_in_limit = int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold"))
+    if has_versions or count > built_in_limit:
+        rows = leaders(rows.withColumn("_part", F.spark_partition_id()), [*keys, "_part"]).drop("_part")
+    return leaders(rows, keys)
 
 
 def number_rows(rows: DataFrame, order: Sequence[Column], name: str) -> DataFrame:

@@ -13,12 +13,13 @@ from tradelake.functions.trading import by_side, side_type
 ACCEPTED = {10008: "placed", 10009: "filled", 10010: "partial_fill"}
 
 _REQUEST_FIELDS = ("symbol", "side", "volume", "price", "sl_ratio", "tp_ratio", "position_id", "magic")
+_REPLY_FIELDS = ("retcode", "order", "deal", "position", "magic", "volume", "price", "comment")
 
 
 def with_reply(requests: DataFrame) -> DataFrame:
     """Add the parsed ``reply`` and its ``retcode``. A dry run that did not fail has no reply."""
     sent = ~F.col("dry_run") | F.isnotnull("error")
-    parsed = requests.withColumn("reply", json_object(F.when(sent, F.col("response"))))
+    parsed = requests.withColumn("reply", json_object(F.when(sent, F.col("response")), _REPLY_FIELDS))
     return parsed.withColumn("retcode", integer_field(F.col("reply")["retcode"]))
 
 

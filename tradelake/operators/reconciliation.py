@@ -9,12 +9,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tradelake.functions.numbers import cents, floor_div, holds, is_finite, or_zero, valid
-from tradelake.functions.times import HOUR, MILLISECOND, SECOND, epoch_micros
+from tradelake.functions.times import SECOND, epoch_micros
 from tradelake.functions.trading import by_side
 from tradelake.operators.deals import deal_costs_cents, is_trade, trade_deals
 from tradelake.operators.joins import lookup
 from tradelake.operators.snapshots import RUN_SLICE_SECONDS, account_runs, current_runs, rows_of_current_runs
-from tradelake.operators.timeline import Timeline, as_of
+from tradelake.operators.timeline import PRICE_SLICE_MS, Timeline, as_of
 
 _VOLUME_DECIMALS = 6
 _VOLUME_TOLERANCE = 1e-6
@@ -48,7 +48,7 @@ def reconcile_fills(orders: DataFrame, deals: DataFrame) -> DataFrame:
 def deal_slippage(deals: DataFrame, ticks: DataFrame) -> DataFrame:
     """Each trade's price against the quote that prevailed when it was made; positive slippage is worse."""
     trades = trade_deals(deals).select("ticket", "symbol", "time_msc", "type", "price")
-    quoted = as_of(trades, ticks, "symbol", "time_msc", ["bid", "ask"], slice_width=HOUR // MILLISECOND)
+    quoted = as_of(trades, ticks, "symbol", "time_msc", ["bid", "ask"], PRICE_SLICE_MS)
     quote, price = valid(by_side("type", "state.ask", "state.bid")), F.col("price")
     return quoted.select(
         "ticket",

@@ -9,8 +9,8 @@ import json
 import math
 from dataclasses import dataclass, field
 
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizerModel
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,6 +23,9 @@ from tradelake.session import cached
 # The size of the model. Traits beyond the most frequent ones, such as one-off strategies, get no weight.
 MAX_WEIGHTS = 1_024
 
+# Each weight is pulled towards 0 as if by this many neutral requests, so rare traits cannot dominate.
+_PRIOR_REQUESTS = 8
+
 _CASES_PER_TASK = 200_000
 _REQUEST = ("symbol", "time", "side", "volume", "price", "sl_ratio", "tp_ratio", "magic")
 _METADATA = ["volume_min", "volume_max", "volume_step", "trade_stops_level", "point"]
@@ -31,8 +34,9 @@ _METADATA = ["volume_min", "volume_max", "volume_step", "trade_stops_level", "po
 def with_verdict(requests: DataFrame) -> DataFrame:
     """The requests that the broker answered with a return code, and whether it ``rejected`` them."""
     answered = with_reply(requests.where(~F.col("dry_run") & F.isnull("error")))
-    judged = answered.select(*requests.columns, (~F.col("retcode").isin(*ACCEPTED)).alias("rejected"))
-    return judged.where(F.isnotnull("rejected"))
+    # A filter would be pushed below the JSON parsing and repeat it; exploding none or one verdict is not.
+    verdicts = F.when(F.isnotnull("retcode"), F.array(~F.col("retcode").isin(*ACCEPTED)))
+    return answered.select(*requests.columns, F.explode(verdicts).alias("rejected"))
 
 
 @dataclass(frozen=True)
@@ -60,8 +64,9 @@ class RejectionModel:
                 return cls(math.log((rejections + 1) / (requests - rejections + 1)))
             traits = _frequent_traits(cases)
             encoder = CountVectorizerModel.from_vocabulary(traits, inputCol="traits", outputCol="features")
-            # A penalty of 1 / requests is a unit normal prior on each weight, which fades as history grows.
-            learner = LogisticRegression(weightCol="count", regParam=1 / requests, standardization=False, tol=1e-4)
+            learner = GeneralizedLinearRegression(
+                family="binomial", weightCol="count", regParam=_PRIOR_REQUESTS / requests, tol=1e-3
+            )
             fitted = learner.fit(encoder.transform(cases.coalesce(math.ceil(case_count / _CASES_PER_TASK))))
         return cls(fitted.intercept, dict(zip(traits, fitted.coefficients.toArray().tolist(), strict=True)))
 

@@ -86,7 +86,7 @@ def ticks_from(
     """Each symbol's first ``count`` ticks at or after ``start`` that carry one of ``flags``."""
     wanted = (F.col("time") >= utc_literal(start)) & has_tick_flags(flags)
     later = keep_last_where(only_symbols(ticks, symbols), TICKS.key, wanted)
-    return top_per_key(later, ["symbol"], ["time_msc"], count, newest=False).drop("rank")
+    return _top_ticks(later, count, newest=False)
 
 
 def recent_ticks(
@@ -108,7 +108,11 @@ def recent_ticks(
         window = _trailing_own_latest(ticks, seconds).where(has_tick_flags(flags))
     else:
         window = ticks_range(ticks, to_utc(end) - timedelta(seconds=seconds), end, flags)
-    return top_per_key(window, ["symbol"], ["time_msc"], count).drop("rank") if count > 0 else window
+    return _top_ticks(window, count, newest=True) if count > 0 else window
+
+
+def _top_ticks(current: DataFrame, count: int, newest: bool) -> DataFrame:
+    return top_per_key(current, ["symbol"], ["time_msc"], count, newest, has_versions=False).drop("rank")
 
 
 def _trailing_own_latest(ticks: DataFrame, seconds: float) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tradelake.arguments import require_share
-from tradelake.functions.numbers import holds, is_above_zero, is_finite, is_valid, valid
+from tradelake.functions.numbers import finite, holds, is_above_zero, is_valid, valid
 from tradelake.functions.trading import VOLUME_DECIMALS
 from tradelake.operators.joins import lookup
 
@@ -50,9 +50,9 @@ def size_orders(
     require_share(unit_ratio=unit_ratio, preserved_ratio=preserved_ratio)
     rows = _with_budget(pairs, accounts, market, preserved_ratio)
     rows = rows.withColumn("trade_margin", F.col("available_margin") * unit_ratio)
-    volume_of = _affordable_volume if unit_ratio else _minimum_volume
-    volumes = [volume_of(side).alias(f"{side}_volume") for side in _SIDES]
-    return rows.select(*pairs.columns, "margin_free", "available_margin", "trade_margin", *volumes)
+    for side in _SIDES:
+        rows = _with_affordable_volume(rows, side) if unit_ratio else rows.withColumn(f"{side}_volume", _minimum_volume(side))
+    return rows.select(*pairs.columns, "margin_free", "available_margin", "trade_margin", "buy_volume", "sell_volume")
 
 
 def size_tiered_orders(pairs: DataFrame, accounts: DataFrame, market: DataFrame, side: str = "buy") -> DataFrame:
@@ -75,8 +75,7 @@ def size_tiered_orders(pairs: DataFrame, accounts: DataFrame, market: DataFrame,
         _with_budget(pairs, accounts, market, preserved_ratio=0.0)
         .where(usable)
         .withColumn("_tiers", F.sort_array(F.coalesce(tiers, F.array())))
-        .withColumn("_limit", _tiered_limit(budget / rate))
-        .withColumn("volume", _largest_allowed(F.col("_limit"), lambda volume: margin(volume) <= budget))
+        .transform(_with_largest_allowed, "volume", _tiered_limit(budget / rate), lambda lots: margin(lots) <= budget)
         .select(*pairs.columns, "volume", margin(F.col("volume")).alias("margin"))
     )
 
@@ -102,33 +101,39 @@ def _minimum_volume(side: str) -> Column:
     return F.when(~holds(F.col("volume_min") > F.col("_cap")), volume)
 
 
-def _affordable_volume(side: str) -> Column:
+def _with_affordable_volume(rows: DataFrame, side: str) -> DataFrame:
     price, rate = (F.col(name) for name in _SIDES[side])
-    budget = F.col("trade_margin")
+    name, budget = f"{side}_volume", F.col("trade_margin")
     known = holds(is_valid("volume_min") & is_valid("_step")) & price.isNotNull() & rate.isNotNull()
-    return (
-        F.when(budget == 0, 0.0)
-        .when(~known, None)
-        .when(~is_valid(rate), 0.0)
-        .otherwise(_largest_allowed(F.try_divide(budget, rate), lambda volume: volume * rate <= budget))
-    )
+    volume = F.when(budget == 0, 0.0).when(~known, None).when(~is_valid(rate), 0.0).otherwise(F.col(name))
+    sized = _with_largest_allowed(rows, name, F.try_divide(budget, rate), lambda lots: lots * rate <= budget)
+    return sized.withColumn(name, volume)
 
 
-def _largest_allowed(limit: Column, fits: Callable[[Column], Column]) -> Column:
-    """The largest allowed volume that ``fits``, 0 if none does, and null if nothing bounds it.
+def _with_largest_allowed(
+    rows: DataFrame, name: str, limit: Column, fits: Callable[[Column], Column]
+) -> DataFrame:
+    """Add the largest allowed volume that ``fits``: 0 if none does, and null if nothing bounds it.
 
     ``limit`` is the answer for a continuous volume. Rounding may put the step computed from it one off
     either way, so its neighbours are put to the exact test too.
     """
     minimum, step, cap = F.col("volume_min"), F.col("_step"), F.col("_cap")
-    top = F.least(limit, cap)
-    steps = F.floor(F.try_divide(top - minimum, step)).cast("double")
 
-    def candidate(count: Column) -> Column:
-        volume = F.round(minimum + count * step, VOLUME_DECIMALS)
-        return F.when((count >= 0) & ~holds(volume > cap) & fits(volume), volume)
+    def on_grid(steps: Column) -> Column:
+        return F.when(steps >= 0, F.round(minimum + steps * step, VOLUME_DECIMALS))
 
-    return F.when(is_finite(top), F.coalesce(*[candidate(steps + more) for more in (1, 0, -1)], F.lit(0.0)))
+    def if_allowed(volume: Column) -> Column:
+        return F.when(~holds(volume > cap) & fits(volume), volume)
+
+    candidates = {"_above": 1.0, "_nearest": 0.0, "_below": -1.0}
+    largest = F.coalesce(*[if_allowed(F.col(candidate)) for candidate in candidates], F.lit(0.0))
+    return (
+        rows.withColumn("_steps", F.floor(finite(F.try_divide(F.least(limit, cap) - minimum, step))))
+        .withColumns({candidate: on_grid(F.col("_steps") + more) for candidate, more in candidates.items()})
+        .withColumn(name, F.when(F.isnotnull("_steps"), largest))
+        .drop("_steps", *candidates)
+    )
 
 
 def _tiered_limit(lots: Column) -> Column:

@@ -17,6 +17,10 @@ from pyspark.sql import functions as F
 from tradelake.functions.numbers import floor_div
 from tradelake.operators.dedup import keep_last
 
+# Prices are thinned to one per millisecond before they enter a timeline, so even a symbol that never
+# pauses has at most 21.6 million in a slice of six hours.
+PRICE_SLICE_MS = 6 * 3_600_000
+
 
 @dataclass(frozen=True)
 class Timeline:
@@ -100,18 +104,17 @@ def as_of(
     is that old. Among states of one instant the current version counts. Events and states are merged
     along one timeline, so no event is ever paired with more than one state.
     """
-    state = F.struct(time, *values).alias("_state")
-    known = keep_last(states.dropna(subset=[key, time]), [key, time]).select(key, time, state)
-    placed = F.col(key).isNotNull() & F.col(time).isNotNull()
+    current = keep_last(states.dropna(subset=[key, time]), [key, time])
+    known = current.select(F.col(key).alias("_key"), F.col(time).alias("_time"), *values)
     # Events that cannot be placed find no state; scattering them keeps them from crowding one slice.
-    scattered = F.xxhash64(*events.columns) % 1024 * slice_width
-    merged = events.unionByName(known, allowMissingColumns=True).withColumns(
-        {
-            "_key": F.when(placed, F.col(key)),
-            "_time": F.when(placed, F.col(time)).otherwise(scattered),
-            "_is_event": F.col("_state").isNull(),
-        }
+    placed = F.isnotnull(key) & F.isnotnull(time)
+    scattered = F.xxhash64(*events.columns) % 1_024 * slice_width
+    probes = events.select(
+        F.when(placed, F.col(key)).alias("_key"),
+        F.when(placed, F.col(time)).otherwise(scattered).alias("_time"),
+        F.struct(*events.columns).alias("_event"),
     )
-    timeline = Timeline(["_key"], ["_time", "_is_event"], slice_width)
-    matched = timeline.preceding(merged, "state", F.col("_state"))
-    return matched.where("_is_event").select(*events.columns, "state")
+    state = F.when(F.isnull("_event"), F.struct(F.col("_time").alias(time), *values))
+    merged = probes.unionByName(known, allowMissingColumns=True).withColumn("_is_event", F.isnotnull("_event"))
+    matched = Timeline(["_key"], ["_time", "_is_event"], slice_width).preceding(merged, "state", state)
+    return matched.where("_is_event").select("_event.*", "state")

@@ -20,10 +20,11 @@ from tradelake.datasets import (
 from tradelake.functions.times import Moment
 from tradelake.jobs import exports, views
 from tradelake.jobs.recording import flat_record
+from tradelake.operators.selection import matching
 from tradelake.plans.defaults import DEAL, SYMBOL_GROUP
-from tradelake.session import run_concurrently, scratch_folder
+from tradelake.session import cached, run_concurrently, scratch_folder
 from tradelake.sources.feed import Feed
-from tradelake.sources.files import detect_format
+from tradelake.sources.files import detect_format, export
 
 
 def _output(spark: SparkSession, name: str) -> str:
@@ -51,12 +52,14 @@ def export_deals_formats(
     names: Sequence[str] = ("deals.csv", "deals.JSON", "deals.pq"),
 ) -> DataFrame:
     """A symbol group's deals, exported once per file name and labelled with the format it chose."""
+    chosen = matching(Feed(spark, data_dir).current(HISTORY_DEALS), group=group).select(*DEAL, "comment")
 
     def exported(name: str) -> DataFrame:
-        deals = exports.export_deals(Feed(spark, data_dir), _output(spark, name), group=group)
-        return deals.select(F.lit(detect_format(name)).alias("file_format"), *DEAL, "comment")
+        return export(chosen, _output(spark, name)).select(F.lit(detect_format(name)).alias("file_format"), "*")
 
-    return reduce(DataFrame.union, run_concurrently(spark, exported, names)).fillna({"comment": ""})
+    with cached(chosen):
+        copies = run_concurrently(spark, exported, names)
+    return reduce(DataFrame.union, copies).fillna({"comment": ""})
 
 
 def export_account_summary(spark: SparkSession, data_dir: str) -> DataFrame:

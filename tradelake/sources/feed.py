@@ -7,7 +7,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradelake.datasets import SYMBOLS, TIMEFRAMES, VERSION, Dataset
+from tradelake.datasets import SYMBOLS, TIMEFRAMES, Dataset
 from tradelake.errors import TradelakeError
 from tradelake.functions.timeframes import STANDARD_TIMEFRAMES, Timeframes
 from tradelake.functions.times import Moment, utc_literal
@@ -45,8 +45,7 @@ class Feed:
 
     def current(self, dataset: Dataset) -> DataFrame:
         """One row per natural key: its last version, or any copy in a log that has no versions."""
-        rows = self.read(dataset)
-        return keep_last(rows, dataset.key, [VERSION] if VERSION in rows.columns else dataset.key)
+        return keep_last(self.read(dataset), dataset.key)
 
     def stream(self, dataset: Dataset, max_files_per_batch: int = 1_000) -> DataFrame:
         """The dataset's folder as a stream that picks up files as collectors deliver them."""

@@ -3,7 +3,8 @@
 Plain Parquet has no MERGE, and rewriting files in place loses rows when a job dies midway. So every
 write goes to a new ``<table>/_batch=<n>`` folder, and counts once a small manifest beside its files
 names the batches that now make up the table. A write costs what it writes, readers keep a consistent
-view, and a write that stopped is simply never seen. A table takes one writer at a time.
+view, and a write that stopped is simply never seen. Reading is one anti join that hides replaced rows.
+A table takes one writer at a time.
 """
 
 from __future__ import annotations
@@ -14,12 +15,14 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tradelake.arguments import require_choice
 from tradelake.errors import MissingDataError, SchemaError, TableExistsError
+from tradelake.functions.numbers import holds
+from tradelake.functions.times import epoch_micros
 from tradelake.operators.dedup import keep_last
 from tradelake.operators.joins import lookup
 from tradelake.operators.validation import require_columns
@@ -30,18 +33,21 @@ WRITE_MODES = ("append", "replace", "fail")
 # Beyond this many batches the small recent ones are folded into one.
 MAX_BATCHES = 32
 
-_MANIFEST = "_manifest.json"
-_BATCH, _EFFECT = "_batch", "_effect"
-_ADDS, _REPLACES, _DELETES = 0, 1, 2
+# Bookkeeping columns: a row's batch, whether it hides earlier rows of its key, and whether that is all it does.
+_BATCH, _REPLACES, _DELETED = "_batch", "_replaces", "_deleted"
+_BOOKKEEPING = T.StructType().add(_DELETED, "boolean").add(_BATCH, "long").add(_REPLACES, "boolean")
 
 # Files are sorted by the first of these columns that a table has, so that range filters skip pages.
-_SORT_COLUMNS = ("time", "time_setup", "run_id", "host_time")
+_SORT_COLUMNS = ("run_id", "host_time", "time", "time_setup")
 
 
 class _Batch(NamedTuple):
+    """``highest`` is the greatest value of the key's last column, where that is a number or a time."""
+
     number: int
     rows: int
-    replaces: bool
+    replacing_rows: int
+    highest: int | None
 
 
 class _Manifest(NamedTuple):
@@ -61,11 +67,13 @@ class Table:
 
     def read(self) -> DataFrame:
         """The table's rows as of now; later writes do not change the returned frame."""
-        return self._visible(self._required_manifest())
+        return _without_bookkeeping(self._unreplaced(self._required_manifest()))
 
-    def read_if_exists(self) -> DataFrame | None:
-        manifest = self._manifest()
-        return self._visible(manifest) if manifest else None
+    def read_if_exists(self, include_replaced: bool = False) -> DataFrame | None:
+        """Like ``read``. Callers that do not mind outdated rows save the join with ``include_replaced``."""
+        if (manifest := self._manifest()) is None:
+            return None
+        return _without_bookkeeping(self._scan(manifest) if include_replaced else self._unreplaced(manifest))
 
     def write(self, rows: DataFrame, if_exists: str = "fail", key: Sequence[str] = ()) -> int:
         """Write in ``append``, ``replace`` or ``fail`` mode and return the number of rows written.
@@ -78,81 +86,71 @@ class Table:
             rows = keep_last(rows, key)
         if if_exists == "fail" and self.exists():
             raise TableExistsError(f"table {self._location.name} already exists")
-        earlier = self._manifest() if if_exists == "append" else None
-        return self._add_batch(rows.withColumn(_EFFECT, F.lit(_REPLACES if key else _ADDS)), earlier, key)
+        return self._add_batch(rows, self._manifest() if if_exists == "append" else None, key)
 
     def upsert(self, rows: DataFrame, key: Sequence[str], delete: DataFrame | None = None) -> int:
-        """Let ``rows``, one per key, replace the stored rows of their keys; returns the rows written.
+        """Let ``rows``, one per key, replace the stored rows of their keys; returns the changes written.
 
         The keys in ``delete`` leave the table in the same step, unless ``rows`` has them too.
         """
         require_columns(rows, key)
-        changes = rows.withColumn(_EFFECT, F.lit(_REPLACES))
-        if delete is not None:
-            gone = delete.select(*key, F.lit(_DELETES).alias(_EFFECT))
-            changes = changes.unionByName(gone, allowMissingColumns=True)
-        return self._add_batch(changes, self._manifest(), key)
+        return self._add_batch(rows, self._manifest(), key, delete)
 
-    def compact(self) -> int:
+    def compact(self) -> None:
         """Rewrite the table as one batch whose files each cover a narrow range of time."""
-        rows = self.read()
-        if order := _sort_order(rows):
-            rows = rows.repartitionByRange(*order, F.xxhash64(*rows.columns))
-        return self.write(rows, "replace")
+        self._fold(self._required_manifest(), kept=0)
 
     def unused_folders(self) -> list[str]:
         """Batches that no new reader needs. Removing them is left to the owner's retention policy."""
         live = [batch.number for batch in self._required_manifest().batches]
-        unused = [number for number in self._numbers() if number not in live and number < max(live)]
-        return [self._folder(number) for number in unused]
-
-    def _visible(self, manifest: _Manifest) -> DataFrame:
-        return self._unreplaced(manifest).where(F.col(_EFFECT) != _DELETES).drop(_EFFECT)
+        return [self._folder(number) for number in self._numbers() if number not in live and number < live[-1]]
 
     def _unreplaced(self, manifest: _Manifest) -> DataFrame:
-        """Rows that no later batch replaces. The keys of small upserts are broadcast over the rest."""
-        rows = self._scan(manifest.batches, manifest.schema)
-        if upserts := [batch for batch in manifest.batches[1:] if batch.replaces and batch.rows]:
-            later = self._scan(upserts, manifest.schema).where(F.col(_EFFECT) != _ADDS)
+        rows = self._scan(manifest)
+        if upserts := [batch for batch in manifest.batches[1:] if batch.replacing_rows]:
+            later = self._scan(manifest._replace(batches=upserts), f"{_REPLACES}=true")
             later = later.select(*manifest.key, F.col(_BATCH).alias("_later"))
             rows = lookup(rows, later, manifest.key, "left_anti", F.col(_BATCH) < F.col("_later"))
-        return rows.drop(_BATCH)
+        return rows
 
-    def _scan(self, batches: Sequence[_Batch], schema: T.StructType) -> DataFrame:
-        reader = self._location.spark.read.schema(T.StructType([*schema, T.StructField(_BATCH, T.LongType())]))
-        folders = [self._folder(batch.number) for batch in batches]
+    def _scan(self, manifest: _Manifest, subfolder: str = "") -> DataFrame:
+        reader = self._location.spark.read.schema(T.StructType([*manifest.schema, *_BOOKKEEPING]))
+        folders = [f"{self._folder(batch.number)}/{subfolder}" for batch in manifest.batches]
         return reader.option("basePath", self._location.path).parquet(*folders)
 
-    def _add_batch(self, rows: DataFrame, earlier: _Manifest | None, key: Sequence[str]) -> int:
+    def _add_batch(
+        self, rows: DataFrame, earlier: _Manifest | None, key: Sequence[str], delete: DataFrame | None = None
+    ) -> int:
         earlier = earlier or _Manifest([], [], rows.schema)
         if key and earlier.key and set(key) != set(earlier.key):
             raise SchemaError(f"table {self._location.name} is keyed by {', '.join(earlier.key)}")
         earlier = _Manifest(earlier.batches, earlier.key or list(key), _widened(earlier.schema, rows.schema))
-        manifest = self._commit(rows, earlier, replaces=bool(key))
+        changes = rows.withColumn(_DELETED, F.lit(False))
+        if delete is not None:
+            changes = changes.unionByName(delete.select(*key, F.lit(True).alias(_DELETED)), allowMissingColumns=True)
+        manifest = self._commit(changes.withColumn(_REPLACES, _may_be_stored(earlier) if key else F.lit(False)), earlier)
         if len(manifest.batches) > MAX_BATCHES:
-            self._fold_recent(manifest)
+            self._fold(manifest, kept=_outweighing(manifest.batches))
         return manifest.batches[-1].rows
 
-    def _fold_recent(self, manifest: _Manifest) -> None:
-        """Merge the trailing batches, leaving alone each one that outweighs all those after it."""
-        sizes = [batch.rows for batch in manifest.batches]
-        kept = next((index for index in range(len(sizes) - 2) if sizes[index] <= sum(sizes[index + 1 :])), -2)
-        recent = manifest._replace(batches=manifest.batches[kept:])
-        rows = self._unreplaced(recent)
-        if kept == 0:
-            rows = rows.where(F.col(_EFFECT) != _DELETES)
-        replaces = any(batch.replaces for batch in recent.batches)
-        self._commit(rows.hint("rebalance"), manifest._replace(batches=manifest.batches[:kept]), replaces)
-
-    def _commit(self, rows: DataFrame, earlier: _Manifest, replaces: bool) -> _Manifest:
-        number = max(self._numbers(), default=0) + 1
-        if order := _sort_order(rows):
-            rows = rows.sortWithinPartitions(*order)
-        written = Observation()
-        rows.observe(written, F.count("*").alias("rows")).write.parquet(self._folder(number))
-        manifest = earlier._replace(batches=[*earlier.batches, _Batch(number, written.get["rows"], replaces)])
-        document = {**manifest._asdict(), "schema": manifest.schema.jsonValue()}
-        self._manifest_file(number).create_text(json.dumps(document))
+    def _fold(self, manifest: _Manifest, kept: int) -> None:
+        """Merge all but the first ``kept`` batches into one."""
+        rows = self._unreplaced(manifest._replace(batches=manifest.batches[kept:])).drop(_BATCH)
+        if not kept:
+            rows = rows.where(~F.col(_DELETED)).withColumn(_REPLACES, F.lit(False))
+        scatter = F.xxhash64(*manifest.key or manifest.schema.names)
+        self._commit(rows.repartitionByRange(*_sort_order(rows), scatter), manifest._replace(batches=manifest.batches[:kept]))
+
+    def _commit(self, rows: DataFrame, earlier: _Manifest) -> _Manifest:
+        number, totals = max(self._numbers(), default=0) + 1, Observation()
+        rows.sortWithinPartitions(_REPLACES, *_sort_order(rows)).observe(
+            totals,
+            F.count("*").alias("rows"),
+            F.count_if(_REPLACES).alias("replacing_rows"),
+            F.max(_key_position(earlier)).alias("highest"),
+        ).write.partitionBy(_REPLACES).parquet(self._folder(number))
+        manifest = earlier._replace(batches=[*earlier.batches, _Batch(number, **totals.get)])
+        self._manifest_file(number).create_text(json.dumps({**manifest._asdict(), "schema": manifest.schema.jsonValue()}))
         return manifest
 
     def _manifest(self) -> _Manifest | None:
@@ -175,7 +173,7 @@ class Table:
         return f"{self._location.path}/{_BATCH}={number}"
 
     def _manifest_file(self, number: int) -> Location:
-        return self._location / f"{_BATCH}={number}/{_MANIFEST}"
+        return self._location / f"{_BATCH}={number}/_manifest.json"
 
 
 @dataclass(frozen=True)
@@ -206,10 +204,36 @@ def _is_table_name(name: str) -> bool:
     return re.fullmatch(r"[A-Za-z][A-Za-z0-9_]*", name) is not None
 
 
+def _without_bookkeeping(rows: DataFrame) -> DataFrame:
+    return rows.where(~F.col(_DELETED)).drop(*_BOOKKEEPING.names)
+
+
 def _sort_order(rows: DataFrame) -> list[str]:
     return [column for column in _SORT_COLUMNS if column in rows.columns][:1]
 
 
+def _key_position(manifest: _Manifest) -> Column:
+    """The key's last column, such as a ticket or a time, as a number; null if it is no such thing."""
+    data_type = manifest.schema[manifest.key[-1]].dataType if manifest.key else None
+    if isinstance(data_type, T.TimestampNTZType):
+        return epoch_micros(manifest.key[-1])
+    return (F.col(manifest.key[-1]) if isinstance(data_type, T.IntegralType) else F.lit(None)).cast("bigint")
+
+
+def _may_be_stored(manifest: _Manifest) -> Column:
+    """False for rows beyond every stored key. Most new rows are, which keeps the readers' anti join small."""
+    highest = [batch.highest for batch in manifest.batches if batch.rows]
+    if not highest or None in highest:
+        return F.lit(bool(highest))
+    return ~holds(_key_position(manifest) > max(highest))
+
+
+def _outweighing(batches: Sequence[_Batch]) -> int:
+    """How many leading batches each have more rows than all later ones together, and so can be left alone."""
+    sizes, most = [batch.rows for batch in batches], len(batches) - 2
+    return next((index for index in range(most) if sizes[index] <= sum(sizes[index + 1 :])), most)
+
+
 def _widened(stored: T.StructType, incoming: T.StructType) -> T.StructType:
     """The stored columns and then any new ones. Columns may come and go but not change their type."""
     for field in incoming:

@@ -82,5 +82,5 @@ def _advance_cache(store: Store, policy: CachePolicy, batch: DataFrame) -> None:
 
 def _log(table: Table, batch: DataFrame) -> DataFrame:
     """Add a batch to the table of polls, each poll once, and return all polls so far."""
-    table.upsert(keep_last(batch, CLOCK_POLLS.key, CLOCK_POLLS.key), CLOCK_POLLS.key)
+    table.upsert(keep_last(batch, CLOCK_POLLS.key), CLOCK_POLLS.key)
     return table.read()
