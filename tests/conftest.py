@@ -7,6 +7,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from tests.support import EVERY_TABLE_IS_LARGE, settings
 from tradelake import Feed, Store
 from tradelake.session import build_session
 
@@ -14,15 +15,19 @@ from tradelake.session import build_session
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     """A session whose time zone changes to summer time within the sample data, which must not matter."""
-    settings = {
+    options = {
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/New_York",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.sql.maxMetadataStringLength": "1000",
+        "spark.sql.artifact.isolation.enabled": "false",
+        "spark.buffer.pageSize": "1m",
         "spark.ui.showConsoleProgress": "false",
         "spark.driver.memory": "4g",
     }
-    session = build_session("tradelake-tests", "local[*]", **settings)
+    session = build_session("tradelake-tests", "local[*]", **options)
+    if not session.conf.get("spark.checkpoint.dir", None):
+        session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("scratch")))
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()
@@ -42,6 +47,20 @@ def data_dir(request: pytest.FixtureRequest, data_root: Path) -> str:
     return str(folder)
 
 
+@pytest.fixture
+def large_tables(spark: SparkSession) -> Iterator[None]:
+    """Take the ways meant for large tables: no broadcasts, and no passes skipped."""
+    with settings(spark, EVERY_TABLE_IS_LARGE):
+        yield
+
+
+@pytest.fixture(params=["small", "large"])
+def any_size(request: pytest.FixtureRequest) -> None:
+    """Run a test once the way that small tables go, and once the way that large ones do."""
+    if request.param == "large":
+        request.getfixturevalue("large_tables")
+
+
 @pytest.fixture
 def store(spark: SparkSession, tmp_path: Path) -> Store:
     return Store(spark, tmp_path / "store")

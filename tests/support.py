@@ -20,6 +20,7 @@ from tradelake.datasets import Dataset
 NAN, INF = math.nan, math.inf
 DAY_ZERO = datetime(2024, 1, 1)
 DAY_ZERO_SECONDS = 1_704_067_200
+EVERY_TABLE_IS_LARGE = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 _SPARK_TYPES = {"INTEGER": "int", "VARCHAR": "string", "TIMESTAMP": "timestamp_ntz"}
 

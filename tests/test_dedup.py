@@ -16,7 +16,8 @@ def scope(spark, schema: str, *rows: tuple) -> dedup.Scope:
 
 
 def test_the_last_version_stays_whole_even_if_it_has_nulls(spark):
-    assert tuples(dedup.keep_last(delivered(spark, RATES, [bar(0, 1.0), bar(0, None)]), RATES.key), "close") == [(None,)]
+    versions = delivered(spark, RATES, [bar(0, 1.0), bar(0, None)])
+    assert tuples(dedup.keep_last(versions, RATES.key), "close") == [(None,)]
 
 
 def test_key_columns_must_exist(spark):

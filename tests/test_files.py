@@ -11,7 +11,8 @@ from tradelake import TableExistsError
 from tradelake.sources.files import detect_format, export
 
 # Made up for the test: comments that trip up careless quoting.
-AWKWARD = ["", None, "NULL", " padded\t", "a,b", '"', '""', "\\", '\\"', "a\nb", "a\r\nb", "\r", "#x", "決済😀", "x" * 9_000]
+AWKWARD = ["", None, "NULL", " padded\t", "a,b", '"', '""', "\\", '\\"', "a\nb", "a\r\nb", "\r"]
+AWKWARD += ["#x", "決済😀", "x" * 9_000]
 PRICES = [0.1 + 0.2, 1e-320, 1.7976931348623157e308, NAN, INF, -INF, None]
 TIMES = [datetime(2025, 3, 9, 2, 30, 0, 123456), datetime.min, datetime.max, None]
 
@@ -37,7 +38,8 @@ def test_other_tools_can_read_the_files(spark, tmp_path):
 
 
 def test_the_format_follows_the_extension_unless_it_is_given():
-    assert [detect_format(f"s3a://bucket/a.b/out{end}") for end in (".CSV", ".json/", ".pq")] == ["csv", "json", "parquet"]
+    formats = [detect_format(f"s3a://bucket/a.b/out{end}") for end in (".CSV", ".json/", ".pq")]
+    assert formats == ["csv", "json", "parquet"]
     assert detect_format("out.csv", "Parquet") == "parquet"
     for path, file_format in (("out.txt", None), ("out", None), ("out.csv", "xml")):
         with pytest.raises(ValueError, match="unknown"):

@@ -59,7 +59,8 @@ def test_record_json_sorts_keys_at_every_depth_and_keeps_nulls(spark):
 def test_json_object_accepts_nothing_but_one_whole_object(spark):
     # Made up for the test: broken broker replies.
     broken = ['{"a":', '{"a":1} x', '{"a":1},{"b":2}', "{'a':1}", '{"a":NaN}', "[]", "[{}]", "1", "null", "", None]
-    results = evaluate(spark, "x string", zip(["{}", ' {"a":[1]}\n', *broken]), json_text.json_object("x", ["a"]).isNull())
+    texts = ["{}", ' {"a":[1]}\n', *broken]
+    results = evaluate(spark, "x string", zip(texts), json_text.json_object("x", ["a"]).isNull())
     assert results == [False, False, *[True] * len(broken)]
 
 

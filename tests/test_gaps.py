@@ -32,6 +32,7 @@ def test_find_gaps(spark, seconds, min_gap, expected):
     assert tuples(gaps, *GAP_COLUMNS) == [(at(seconds=start), at(seconds=end), n) for start, end, n in expected]
 
 
+@pytest.mark.usefixtures("any_size")
 @pytest.mark.parametrize(("interval", "min_gap"), [(1, 1), (60, 1), (7, 5)])
 def test_find_gaps_equals_walking_through_every_time(spark, interval, min_gap):
     chance = random.Random(interval)
@@ -77,6 +78,7 @@ def test_an_empty_report_is_exported_with_all_columns(spark, store, tmp_path, ca
     assert sorted(store.path.rglob("*")) == before
 
 
+@pytest.mark.usefixtures("any_size")
 def test_ticks_count_from_the_gap_start_up_to_the_next_bar(spark):
     gaps = find_gaps(delivered(spark, RATES, bars([0, 7_200, 7_320]) + bars([0, 120], "QUIET")), 60)
     moments = [59_999, 60_000, 60_000, 3_600_000, 7_199_999, 7_200_000, 7_260_000]

@@ -6,13 +6,13 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tests.support import frame, physical_plan, settings, tuples
+from tests.support import frame, physical_plan, settings, tuples, values
 from tradelake.operators.dedup import keep_last
-from tradelake.operators.joins import lookup, measured
+from tradelake.operators.joins import lookup
 from tradelake.operators.ranking import number_rows, top_per_key
 from tradelake.operators.timeline import Timeline, as_of
+from tradelake.staging import measured
 
-NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 TINY_PARTITIONS = {
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
@@ -23,7 +23,7 @@ TINY_PARTITIONS = {
 
 def random_events(seed: int, count: int = 400) -> list[tuple]:
     chance = random.Random(seed)
-    keys, amounts = ["hot", "hot", "hot", "cold", "", None], [None, *range(-3, 4)]
+    keys, amounts = ["hot"] * 20 + [None] * 5 + ["cold", ""], [None, *range(-3, 4)]
     return [(chance.choice(keys), chance.randrange(-60, 60), seq, chance.choice(amounts)) for seq in range(count)]
 
 
@@ -38,8 +38,9 @@ def skewed(spark):
     return spark.range(0, 150_000, 1, 8).select(key.alias("key"), F.col("id").alias("ingest_seq"))
 
 
+@pytest.mark.usefixtures("any_size")
 @pytest.mark.parametrize("backwards", [False, True])
-@pytest.mark.parametrize("slice_width", [1, 7, 1_000])
+@pytest.mark.parametrize(("cut", "slice_width"), [(Timeline.of, 3), (Timeline.of, 1_000), (Timeline.of_thinned, 7)])
 @pytest.mark.parametrize(
     ("scan", "plain", "up_to"),
     [
@@ -49,14 +50,25 @@ def skewed(spark):
         (Timeline.running_sum, F.sum, 0),
     ],
 )
-def test_timeline_equals_a_window_over_the_whole_key(events, scan, plain, up_to, slice_width, backwards):
+def test_timeline_equals_a_window_over_the_whole_key(events, scan, plain, up_to, cut, slice_width, backwards):
     order = [F.desc(column) if backwards else F.asc(column) for column in ("time", "ingest_seq")]
     whole = Window.partitionBy("key").orderBy(*order).rowsBetween(Window.unboundedPreceding, up_to)
-    timeline = Timeline(["key"], ["time", "ingest_seq"], slice_width, backwards)
-    expected = events.withColumn("result", plain("amount").over(whole))
-    assert tuples(scan(timeline, events, "result", F.col("amount"))) == tuples(expected)
+    timeline = cut(events, ["key"], ["time", "ingest_seq"], slice_width)
+    walked = scan(timeline.backwards() if backwards else timeline, "result", F.col("amount"))
+    assert tuples(walked.rows) == tuples(events.withColumn("result", plain("amount").over(whole)))
 
 
+@pytest.mark.usefixtures("large_tables")
+@pytest.mark.parametrize("time", ["ingest_seq", "0L"], ids=["spread over time", "in one instant"])
+def test_no_window_gets_much_of_a_hot_key(spark, skewed, time):
+    with settings(spark, TINY_PARTITIONS):
+        timeline = Timeline.of(skewed.withColumn("time", F.expr(time)), ["key"], ["time", "ingest_seq"], 10_000)
+    windows = timeline.sliced.groupBy("key", "_slice").count()
+    assert max(values(windows, "count")) < skewed.count() / 12
+    assert values(windows.where("_slice IS NOT NULL").select("key").distinct(), "key") == [0]
+
+
+@pytest.mark.usefixtures("any_size")
 def test_as_of_equals_trying_every_state(spark, events):
     probes = [(key, time, seq) for key, time, seq, _ in random_events(2, 200)] + [("hot", None, 200), ("new", 0, 201)]
 
@@ -88,9 +100,10 @@ def test_copies_are_thinned_out_before_the_shuffle(skewed):
     assert "WindowGroupLimit" in before_shuffle
 
 
+@pytest.mark.usefixtures("large_tables")
 @pytest.mark.parametrize("how", ["left", "inner", "left_semi"])
 def test_lookup_splits_a_hot_key_even_between_two_aggregations(spark, skewed, how):
-    with settings(spark, NO_BROADCAST | TINY_PARTITIONS):
+    with settings(spark, TINY_PARTITIONS):
         totals = lookup(skewed, skewed.groupBy("key").count(), "key", how).groupBy("key").sum("ingest_seq")
         assert len(totals.collect()) == 1_000
         assert "skew=true" in physical_plan(totals)

@@ -77,6 +77,7 @@ def test_update_refuses_bad_arguments_before_writing(feed, store, mistake):
     assert not store.path.exists()
 
 
+@pytest.mark.usefixtures("any_size")
 def test_an_update_replaces_the_forming_bar_and_skips_what_came_too_late(feed, store):
     early = [bar(-61, 0.9), bar(0, 1.0), bar(1, 1.05)]
     deliver(feed, RATES, [*early, bar(1, 1.1, 2), bar(2, 1.2, 2), bar(0, 9.9, 2), bar(0, 5.0, 2, timeframe=5)])
@@ -93,8 +94,8 @@ def test_account_events_have_a_cursor_of_their_own(spark, feed, store, events, t
     first = [deal(1, "A", 0, 5, entry=0, position_id=7), deal(2, "", 2, 1)]
     late = [deal(3, "A", 0, 4, 9), deal(4, "A", 2, 2, 9), deal(5, "", None, 3, 9), deal(7, "B", 0, 8, 9)]
     deliver(feed, HISTORY_DEALS, [*first, *late, deal(6, "A", 1, 8, 9, entry=1, position_id=7)])
-    for hour in (6, 10):
-        update_history(feed, store, "A", ["history_deals"], end=at(hours=hour), include_account_events=events, with_views=True)
+    for end in (at(hours=6), at(hours=10)):
+        update_history(feed, store, "A", ["history_deals"], end=end, include_account_events=events, with_views=True)
     assert values(store.table("history_deals").read(), "ticket") == tickets
     assert values(spark.table("cash_events"), "ticket") == ([2, 4] if events else [])
     assert tuples(spark.table("positions_reconstructed"), "position_id", "deals_count") == [(7, 2)]

@@ -7,7 +7,8 @@ from tradelake.jobs.legacy import REJECTED_RATES, import_legacy_rates
 from tradelake.operators.normalize import normalize, symbol_list
 from tradelake.operators.validation import report_offenders, schema_report, validate_schema
 
-BARE_BARS = "time bigint, open double, high double, low double, close double, tick_volume int, spread int, real_volume int"
+BARE_BARS = """time bigint, open double, high double, low double, close double,
+    tick_volume int, spread int, real_volume int"""
 
 
 def test_missing_columns_are_named_in_order(spark):

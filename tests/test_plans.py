@@ -6,10 +6,19 @@ import importlib
 import math
 import re
 from collections import defaultdict
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from tests.support import assert_matches_sql, assert_same_rows, physical_plan, run_sql, tuples
+from tests.support import (
+    EVERY_TABLE_IS_LARGE,
+    assert_matches_sql,
+    assert_same_rows,
+    physical_plan,
+    run_sql,
+    settings,
+    tuples,
+)
 from tradelake.plans import accounts, common_sql, ledger, loading, loading_sql, market, streams, trading
 from tradelake.plans.clocks_sql import NORMALIZE_TICK_CLOCK
 from tradelake.plans.index import plans_by_name
@@ -22,11 +31,27 @@ STATEMENTS = {
 UNSCALABLE = re.compile("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython")
 
 
+@pytest.fixture(scope="module")
+def comparisons(request, spark, data_dir):
+    """The chosen plans, compared with their SQL a few at a time. The odd feed is treated as a large one."""
+
+    def compare(name: str) -> None:
+        session = spark.newSession()
+        with settings(session, EVERY_TABLE_IS_LARGE if data_dir.endswith("odd") else {}):
+            rows = plans_by_name()[name](session, data_dir)
+            assert_matches_sql(rows, data_dir, STATEMENTS[name])
+            assert not UNSCALABLE.search(physical_plan(rows))
+
+    tests = [test for test in request.session.items if request.fixturename in test.fixturenames]
+    chosen = dict.fromkeys(test.callspec.params["name"] for test in tests)
+    with ThreadPoolExecutor(max_workers=6) as pool:
+        yield {name: pool.submit(compare, name) for name in chosen}
+        pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", [name for name, statement in STATEMENTS.items() if statement])
-def test_plan_matches_its_sql_without_all_pairs_or_row_wise_python(spark, data_dir, name):
-    rows = plans_by_name()[name](spark, data_dir)
-    assert_matches_sql(rows, data_dir, STATEMENTS[name])
-    assert not UNSCALABLE.search(physical_plan(rows))
+def test_plan_matches_its_sql_without_all_pairs_or_row_wise_python(comparisons, name):
+    comparisons[name].result()
 
 
 def test_every_plan_without_sql_has_a_test_of_its_own():

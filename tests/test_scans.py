@@ -30,6 +30,7 @@ def test_a_range_over_epoch_seconds_respects_fractions(spark):
     assert values(scans.scan_range(orders, HISTORY_ORDERS, at(seconds=0.5), at(seconds=2.5)), "ticket") == [1, 2]
 
 
+@pytest.mark.usefixtures("any_size")
 def test_a_deal_corrected_to_another_symbol_leaves_the_range(spark):
     deals = delivered(spark, HISTORY_DEALS, [{"ticket": 1, "symbol": symbol, "time": at()} for symbol in "AB"])
     assert scans.scan_range(deals, HISTORY_DEALS, at(), at(), "A").isEmpty()
@@ -56,12 +57,14 @@ def test_latest_rates_refuses_empty_requests(rates, arguments):
         scans.latest_rates(rates, **{"count": 1, **arguments})
 
 
+@pytest.mark.usefixtures("any_size")
 def test_flags_are_judged_on_the_current_version(ticks):
     assert values(scans.ticks_from(ticks, at(), 2, "INFO"), "time_msc") == [0, 50_000]
     assert scans.ticks_from(ticks, at(), 2, "TRADE").isEmpty()
     assert scans.ticks_range(ticks, at(), at(seconds=110)).count() == 4
 
 
+@pytest.mark.usefixtures("any_size")
 @pytest.mark.parametrize(
     ("arguments", "seconds"),
     [

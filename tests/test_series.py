@@ -7,12 +7,14 @@ from tradelake.operators import series
 
 
 def bars(symbol: str, timeframe: int, minutes: list[int], login: int = 1) -> list[dict]:
-    return [{"symbol": symbol, "timeframe": timeframe, "time": at(minutes=m), "close": m, "login": login} for m in minutes]
+    fetched = {"symbol": symbol, "timeframe": timeframe, "login": login}
+    return [{**fetched, "time": at(minutes=minute), "close": minute} for minute in minutes]
 
 
 @pytest.fixture
 def rates(spark):
-    return delivered(spark, RATES, bars("EURUSD", 1, [1, 2, 3, 4, 4]) + bars("EURUSD", 16385, [0]) + bars("GBPUSD", 1, [7, 8]))
+    rows = bars("EURUSD", 1, [1, 2, 3, 4, 4]) + bars("EURUSD", 16385, [0]) + bars("GBPUSD", 1, [7, 8])
+    return delivered(spark, RATES, rows)
 
 
 def test_every_version_of_the_forming_bar_is_dropped(rates):
@@ -48,7 +50,8 @@ def test_load_series_shows_missing_series(rates):
 
 
 @pytest.mark.parametrize(
-    ("symbols", "timeframes", "count"), [(["A", "A"], [1], 1), (["A"], ["M1", 1], 1), (["A"], ["M7"], 1), (["A"], [1], 0)]
+    ("symbols", "timeframes", "count"),
+    [(["A", "A"], [1], 1), (["A"], ["M1", 1], 1), (["A"], ["M7"], 1), (["A"], [1], 0)],
 )
 def test_load_series_refuses_bad_targets(rates, symbols, timeframes, count):
     with pytest.raises(ValueError):
@@ -68,9 +71,10 @@ def test_a_series_name_has_a_granularity_only_among_several(rates):
         series.resolve_series(catalog, "GBPUSD", ["H1"], require_existing=True)
 
 
+@pytest.mark.usefixtures("any_size")
 def test_relative_spread_uses_only_the_lookup_in_force(spark):
     points = [(2, 0.5), (2, 0.1), (4, NAN), (6, 0.2)]
     lookups = delivered(spark, SYMBOLS, [{"symbol": "A", "time": at(minutes=m), "point": p} for m, p in points])
     rows = delivered(spark, RATES, [{**bar, "spread": 10, "close": 2.0} for bar in bars("A", 1, [1, 2, 5, 6_000])])
-    spreads = tuples(series.with_relative_spread(rows, lookups), "time", "relative_spread")
+    spreads = tuples(series.relative_spreads(rows, lookups), "time", "relative_spread")
     assert [spread for _, spread in spreads] == [None, 0.5, None, 1.0]

@@ -8,7 +8,8 @@ from tradelake.operators import reconciliation, snapshots
 
 
 def run(run_id: int, hour: int = 0, status: str = "ok", login: int | None = 1, **records) -> dict:
-    return {"run_id": run_id, "observed_at": DAY_ZERO_SECONDS + hour * 3_600, "status": status, "login": login, **records}
+    observed_at = DAY_ZERO_SECONDS + hour * 3_600
+    return {"run_id": run_id, "observed_at": observed_at, "status": status, "login": login, **records}
 
 
 def test_only_the_newest_successful_run_is_current(spark):
@@ -87,7 +88,8 @@ def test_slippage_never_falls_back_to_an_older_quote(spark):
     quotes = [(100, 1.0, 2.0), (200, 3.0, 0.0)]
     ticks = delivered(spark, TICKS, [{"symbol": "A", "time_msc": t, "bid": bid, "ask": ask} for t, bid, ask in quotes])
     trades = [(99, 0), (100, 0), (250, 0), (90_000_000, 1), (None, 1)]
-    rows = [{"ticket": n, "symbol": "A", "time_msc": t, "type": kind, "price": 2.5} for n, (t, kind) in enumerate(trades)]
+    fill = {"symbol": "A", "price": 2.5}
+    rows = [{**fill, "ticket": n, "time_msc": time, "type": kind} for n, (time, kind) in enumerate(trades)]
     slipped = reconciliation.deal_slippage(delivered(spark, HISTORY_DEALS, rows), ticks)
     expected = [(0, None, None), (1, 0, 0.5), (2, 50, None), (3, 89_999_800, 0.5), (4, None, None)]
     assert tuples(slipped, "ticket", "quote_age_ms", "slippage") == expected

@@ -1,4 +1,5 @@
 import random
+import re
 
 import pytest
 from pyspark.errors import PySparkException
@@ -84,12 +85,29 @@ def test_any_mix_of_writes_survives_folding_and_compaction(spark, store, monkeyp
             table.write(rows(spark, *written), "append")
         expected += written
         assert tuples(table.read()) == sorted(expected)
-        assert len({file.rsplit("/", 1)[0] for file in table.read().inputFiles()}) <= 3
+        assert len({re.search(r"_batch=\d+", file)[0] for file in table.read().inputFiles()}) <= 3
     table.compact()
     assert tuples(table.read()) == sorted(expected)
     assert len(table.unused_folders()) == len(list((store.path / "deals").iterdir())) - 1
 
 
+@pytest.mark.usefixtures("large_tables")
+def test_newest_times_come_from_summaries_that_follow_every_write(spark, store):
+    def newest() -> list[tuple]:
+        summaries = table.newest_times(["symbol"])
+        assert all("/_newest/" in file for file in summaries.inputFiles())
+        return tuples(summaries.groupBy("symbol").max("time"))
+
+    table, schema = store.table("ticks"), "symbol string, time bigint"
+    table.write(frame(spark, schema, [("A", 1), ("A", 5), ("B", 2)]))
+    assert newest() == [("A", 5), ("B", 2)]
+    table.write(frame(spark, schema, [("A", 3), ("B", 4)]), "append")
+    assert newest() == [("A", 5), ("B", 4)]
+    assert table.read().count() == 5
+    table.write(frame(spark, schema, [("A", 0)]), "replace")
+    assert newest() == [("A", 0)]
+
+
 def test_readers_switch_to_a_publication_only_when_it_is_whole(spark, store, tmp_path):
     def fill(note: str) -> None:
         for name in ("deals", "orders"):

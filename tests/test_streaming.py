@@ -9,7 +9,17 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 
-from tests.support import DAY_ZERO_SECONDS, NAN, assert_same_rows, at, deliver, tuples, values
+from tests.support import (
+    DAY_ZERO_SECONDS,
+    EVERY_TABLE_IS_LARGE,
+    NAN,
+    assert_same_rows,
+    at,
+    deliver,
+    settings,
+    tuples,
+    values,
+)
 from tradelake.datasets import CLOCK_POLLS, HISTORY_DEALS, RATES, SERIES, SNAPSHOT_RUNS, TICKS
 from tradelake.functions.timeframes import STANDARD_TIMEFRAMES
 from tradelake.jobs.monitoring import UpdateLog
@@ -37,7 +47,8 @@ def assert_keeps_up(feed, store, chance):
         chance.shuffle(numbered)
         for part in range(3):
             deliver(feed, dataset, numbered[part::3])
-            await_all([start(feed.stream(dataset), store)])
+            with settings(feed.spark, EVERY_TABLE_IS_LARGE if part == 1 else {}):
+                await_all([start(feed.stream(dataset), store)])
             assert_same_rows(streamed().select(batch().columns).collect(), batch().collect())
         assert not streamed().isEmpty()
 
@@ -79,13 +90,14 @@ def random_deals(chance: random.Random) -> list[dict]:
 def random_polls(chance: random.Random) -> list[dict]:
     rows = []
     for attempt in range(12):
+        server = "Busy" if attempt % 11 else "Quiet"
         for second in [*range(6), *range(305, 4_000, 300)]:
             for symbol in "AB":
                 host = attempt * 3_000 + second
                 offset = 7_200 if second < 6 else chance.choice([7_200] * 12 + [7_000, 5_400, 3_600, 7_300, None])
                 tick = {"time": offset and DAY_ZERO_SECONDS + host + offset, "bid": 1.0, "symbol": symbol}
                 poll = {"poll_seq": len(rows), "phase": "calibrate" if second < 6 else "live", "attempt_id": attempt}
-                rows.append({**poll, **tick, "server": "Busy" if attempt % 11 else "Quiet", "host_time": at(seconds=host)})
+                rows.append({**poll, **tick, "server": server, "host_time": at(seconds=host)})
     return rows + chance.sample(rows, 40)
 
 

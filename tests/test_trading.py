@@ -157,11 +157,12 @@ def test_level_changes_keep_the_other_level_and_leave_out_absent_ones(spark):
 
 
 def test_a_close_that_fails_leaves_the_others_alone(spark):
-    held, prices = positions(spark, ("A", 0, 0.5), ("UNQUOTED", 1, 1), ("A", 1, 1)), market(spark, A={"filling_mode": 1})
+    held = positions(spark, ("A", 0, 0.5), ("UNQUOTED", 1, 1), ("A", 1, 1))
+    prices = market(spark, A={"filling_mode": 1})
     closes = sorted(orders.preview_closes(held, prices, tickets=[1, 2], deviation=5).collect())
     assert [(row.status, row.order_side) for row in closes] == [("dry_run", "SELL"), ("failed", "BUY")]
-    request = {"symbol": "A", "side": "SELL", "volume": 0.5, "price": 99, "position": 1, "filling": "FOK", "deviation": 5}
-    assert json.loads(closes[0].request) == request
+    request = {"symbol": "A", "side": "SELL", "volume": 0.5, "price": 99, "position": 1}
+    assert json.loads(closes[0].request) == {**request, "filling": "FOK", "deviation": 5}
     assert values(orders.preview_closes(held, prices, "A", filling_mode="return"), "order_filling") == ["RETURN"] * 2
     with pytest.raises(ValueError, match="by symbol, group or ticket"):
         orders.preview_closes(held, prices, magic=7)
@@ -187,7 +188,8 @@ def test_receipt_statuses(spark):
 
 def test_fill_details_come_only_from_the_reply(spark):
     reply = json.dumps({"retcode": 10009, "order": -1, "deal": "7", "position": 0, "magic": 0, "volume": "1"})
-    receipt = execution_receipts(requests(spark, {"response": reply, "magic": 42, "position_id": 5, "price": 2})).first()
+    asked = requests(spark, {"response": reply, "magic": 42, "position_id": 5, "price": 2})
+    receipt = execution_receipts(asked).first()
     assert (receipt.order_ticket, receipt.deal_ticket, receipt.position_id, receipt.magic) == (None, 7, 5, 0)
     assert (receipt.filled_volume, receipt.filled_price, receipt.request_price) == (None, None, 2.0)
     assert json.loads(receipt.request)["volume"] == 0.25 and receipt.response == reply

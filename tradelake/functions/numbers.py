@@ -66,7 +66,10 @@ def cents(amount: Column | str) -> Column:
 
     Null, NaN, infinity and amounts beyond ``bigint`` count 0.
     """
-    return or_zero(F.round(as_column(amount) * 100).try_cast("bigint"))
+    scaled = as_column(amount) * 100
+    # The same as Spark's round, which takes a slow detour through decimal text.
+    is_tie = F.abs(scaled - F.rint(scaled)) == 0.5
+    return or_zero(F.when(is_tie, scaled + F.signum(scaled) / 2).otherwise(F.rint(scaled)).try_cast("bigint"))
 
 
 def round_price(price: Column | str, digits: Column | str) -> Column:

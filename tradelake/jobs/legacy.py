@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame
 from tradelake.datasets import RATES, VERSION
 from tradelake.functions.timeframes import STANDARD_TIMEFRAMES, Timeframes
 from tradelake.operators.normalize import read_legacy_keys, split_legacy_rates
-from tradelake.session import cached
 from tradelake.sources.store import Store
+from tradelake.staging import cached
 
 REJECTED_RATES = "rejected_rates"
 

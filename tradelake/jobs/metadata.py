@@ -9,9 +9,9 @@ from tradelake.functions.times import Moment, utc_or_now
 from tradelake.operators.quotes import metadata_snapshot
 from tradelake.operators.selection import Symbols
 from tradelake.operators.validation import report_offenders
-from tradelake.session import cached
 from tradelake.sources.feed import Feed
 from tradelake.sources.store import Store
+from tradelake.staging import cached
 
 
 def snapshot_symbols(feed: Feed, store: Store, symbols: Symbols, moment: Moment | None = None) -> int:

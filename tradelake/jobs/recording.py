@@ -12,11 +12,12 @@ from tradelake.arguments import require_choice
 from tradelake.datasets import ORDER_SNAPSHOTS, POSITION_SNAPSHOTS, SNAPSHOT_RUNS
 from tradelake.functions.times import epoch_seconds
 from tradelake.jobs.monitoring import UpdateLog
-from tradelake.operators.joins import lookup, within_span_of
+from tradelake.operators.joins import lookup, pruned_to_span, stacked
 from tradelake.operators.selection import Symbols, only_symbols
-from tradelake.session import cached, run_concurrently
+from tradelake.session import run_concurrently
 from tradelake.sources.feed import Feed
 from tradelake.sources.store import Store
+from tradelake.staging import cached
 
 # The records that a run reads, and the table that keeps each.
 RECORDS = {
@@ -58,7 +59,7 @@ def record_snapshots(
         stored = store.table(name).read_if_exists()
         if stored is None:
             return rows
-        recorded = stored.where(within_span_of(runs, "run_id")).select("run_id").distinct()
+        recorded = pruned_to_span(stored, runs, "run_id").select("run_id").distinct()
         return lookup(rows, recorded, "run_id", "left_anti")
 
     delivered = feed.read(SNAPSHOT_RUNS)
@@ -78,6 +79,14 @@ def record_snapshots(
     return update.rows_written
 
 
+def rows_per_run(store: Store) -> DataFrame:
+    """Every recorded run, with the number of rows that each of the four record tables holds for it."""
+    kept = {name.replace("snapshots", "rows"): store.table(name).read().select("run_id") for name in RECORDS.values()}
+    counts = stacked(kept, "kind").groupBy("run_id").agg(*[F.count_if(F.col("kind") == k).alias(k) for k in kept])
+    runs = store.table(SNAPSHOT_RUNS.name).read().drop("detail")
+    return runs.join(counts, "run_id", "left").fillna(0, list(kept))
+
+
 def flat_record(runs: DataFrame, record: str) -> DataFrame:
     """One flat row per run that read its ``account`` or ``terminal`` record."""
     return runs.where(F.isnotnull(record)).select("run_id", "login", f"{record}.*")
@@ -90,7 +99,7 @@ def _record_rows(feed: Feed, runs: DataFrame, record: str, symbols: Symbols | No
         rows = feed.read(ORDER_SNAPSHOTS).withColumn("time_setup", epoch_seconds("time_setup"))
     else:
         return flat_record(runs, record)
-    nearby = only_symbols(rows.where(within_span_of(runs, "run_id")), symbols)
+    nearby = only_symbols(pruned_to_span(rows, runs, "run_id"), symbols)
     return lookup(nearby, runs.select("run_id", "login"), "run_id", "inner")
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tradelake.arguments import require_positive
-from tradelake.datasets import DEFAULT_HISTORY, HISTORY_DEALS, RATES, SYMBOLS, Dataset, history_datasets
+from tradelake.datasets import DEFAULT_HISTORY, HISTORY_DEALS, RATES, SERIES, SYMBOLS, Dataset, history_datasets
 from tradelake.functions.timeframes import Timeframe
 from tradelake.functions.times import Moment, utc_or_now
 from tradelake.jobs.metadata import snapshot_symbols
@@ -25,9 +25,10 @@ from tradelake.operators.dedup import keep_last, keep_last_selected
 from tradelake.operators.normalize import stored_form
 from tradelake.operators.selection import Symbols, series_table, symbol_table, time_between
 from tradelake.operators.series import series_names
-from tradelake.session import cached, run_concurrently
+from tradelake.session import run_concurrently
 from tradelake.sources.feed import Feed
 from tradelake.sources.store import Store
+from tradelake.staging import cached
 
 SERIES_CATALOG = "series_catalog"
 
@@ -69,7 +70,7 @@ def update_history(
         with UpdateLog(store).track(dataset.name, end) as record:
             record.rows_written = update.apply(dataset)
             if with_catalog and dataset == RATES:
-                store.table(SERIES_CATALOG).write(series_names(table.read(), known), "replace")
+                store.table(SERIES_CATALOG).write(series_names(table.newest_times(SERIES), known), "replace")
             if count_stored:
                 record.rows_stored = table.read().count()
         return record
@@ -82,6 +83,8 @@ def update_history(
 
 @dataclass(frozen=True)
 class _Update:
+    """What one run fetches, resolved once for all its datasets."""
+
     feed: Feed
     store: Store
     symbols: DataFrame
@@ -93,14 +96,21 @@ class _Update:
     def apply(self, dataset: Dataset) -> int:
         if dataset == SYMBOLS:
             return snapshot_symbols(self.feed, self.store, self.symbols, self.end)
-        table = self.store.table(dataset.name)
-        # A replaced bar or tick is in its successor's series and no newer, so it cannot move a cursor.
-        stored = table.read_if_exists(include_replaced="symbol" in dataset.key)
+        stored = self._stored_times(dataset)
         requested = series_table(self.store.spark, self.symbols, self.timeframes) if dataset == RATES else self.symbols
         # Once cached, the cursors have a known size, and Spark broadcasts them if that size allows.
         with cached(series_cursors(stored, requested, self.fallback)) as cursors:
             fetched = self._fetch(dataset, cursors, self._event_cursor(dataset, stored))
-            return table.upsert(stored_form(fetched), dataset.key)
+            return self.store.table(dataset.name).upsert(stored_form(fetched), dataset.key)
+
+    def _stored_times(self, dataset: Dataset) -> DataFrame | None:
+        """The stored rows that cursors are taken from.
+
+        A replaced bar or tick is in its successor's series and no newer, so the newest times ever written
+        will do. A corrected deal may move to another symbol or back in time, so deals are read in full.
+        """
+        table, series = self.store.table(dataset.name), dataset.key[:-1]
+        return table.newest_times(series) if series and table.exists() else table.read_if_exists()
 
     def _event_cursor(self, dataset: Dataset, stored: DataFrame | None) -> datetime | None:
         if dataset != HISTORY_DEALS or not self.include_account_events:

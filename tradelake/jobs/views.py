@@ -105,7 +105,7 @@ def create_views(
             logger.warning("skipping view %s: there is no table %s", name, ", ".join(absent))
             continue
         try:
-            view.build(*[tables[table] for table in view.tables]).createTempView(prefix + name)
+            view.build(*[tables[table] for table in view.tables]).createOrReplaceTempView(prefix + name)
         except SchemaError as error:
             logger.warning("skipping view %s: %s", name, error)
         else:
@@ -123,13 +123,13 @@ def create_dashboard_views(store: Store, prefix: str = DASHBOARD_PREFIX) -> list
     return create_views(store.spark, store.read_all(), DASHBOARD_VIEWS, prefix)
 
 
-def describe_views(spark: SparkSession, names: Sequence[str]) -> DataFrame:
+def describe_views(spark: SparkSession, names: Sequence[str], prefix: str = DASHBOARD_PREFIX) -> DataFrame:
     """Each dashboard view's number of rows and its first and last time, found by querying it."""
 
     def summary(name: str) -> str:
         time = "time" if "time" in spark.table(name).columns else "CAST(NULL AS BIGINT)"
         extent = f"min({time}) AS first_time, max({time}) AS last_time"
-        return f"SELECT '{name}' AS view_name, count(*) AS row_count, {extent} FROM {name}"
+        return f"SELECT '{name.removeprefix(prefix)}' AS view_name, count(*) AS row_count, {extent} FROM {name}"
 
     return spark.sql(" UNION ALL ".join(map(summary, names)))
 

@@ -24,27 +24,19 @@ MAX_OFFSET = 14 * HOUR
 CLOCK_TOLERANCE = 5 * SECOND
 MAX_FUTURE_SKEW = 120 * SECOND
 
-_POLLS = Timeline([*ATTEMPT, "symbol"], ["host", "poll_seq"], HOUR)
-
 
 def score_polls(polls: DataFrame) -> DataFrame:
     """Add to distinct polls what each says about the offset.
 
     ``reason`` is null unless the poll is fresh. Then it is ``calibrated``, with ``offset_seconds``, or
-    ``unstable_offset`` or ``implausible_offset``. ``host``, ``epoch``, ``raw``, ``elapsed`` and
-    ``previous_raw`` are in microseconds.
+    ``unstable_offset`` or ``implausible_offset``. ``repeated`` says that the symbol's very last poll was
+    live and showed the same offset. ``host``, ``epoch``, ``raw``, ``elapsed`` and ``previous_raw`` are in
+    microseconds.
     """
-    epoch = (
-        F.when(F.col("time_msc") > 0, F.try_multiply("time_msc", F.lit(MILLISECOND)))
-        .when(F.col("time") > 0, F.try_multiply("time", F.lit(SECOND)))
+    epoch = F.coalesce(
+        F.when(F.col("time_msc") > 0, F.try_multiply("time_msc", F.lit(MILLISECOND))),
+        F.when(F.col("time") > 0, F.try_multiply("time", F.lit(SECOND))),
     )
-    stamped = polls.withColumns({"host": epoch_micros("host_time"), "epoch": epoch})
-    paired = _POLLS.preceding(stamped, "previous", F.when(F.isnotnull("epoch"), F.struct("host", "epoch")))
-    measures = {
-        "raw": F.col("epoch") - F.col("host"),
-        "elapsed": F.col("host") - F.col("previous.host"),
-        "previous_raw": F.col("previous.epoch") - F.col("previous.host"),
-    }
     fresh = (F.col("epoch") != F.col("previous.epoch")) & (is_valid("bid") | is_valid("ask") | is_valid("last"))
     nearest = F.rint(F.col("raw") / OFFSET_STEP).cast("bigint") * OFFSET_STEP
     oldest = F.least("elapsed", F.lit(OFFSET_STEP // 2))
@@ -53,9 +45,21 @@ def score_polls(polls: DataFrame) -> DataFrame:
         .when(F.abs(nearest) > MAX_OFFSET, "implausible_offset")
         .otherwise("calibrated")
     )
-    scored = paired.withColumns(measures).withColumn("reason", F.when(fresh, reason)).drop("previous")
-    offset = F.when(F.col("reason") == "calibrated", (nearest / SECOND).cast("bigint"))
-    return scored.withColumn("offset_seconds", offset)
+    stamped = polls.withColumns({"host": epoch_micros("host_time"), "epoch": epoch})
+    scored = (
+        Timeline.of(stamped, ["attempt_id", "server", "symbol"], ["host", "poll_seq"], HOUR)
+        .preceding("previous", F.when(F.isnotnull("epoch"), F.struct("host", "epoch")))
+        .with_columns(
+            raw=F.col("epoch") - F.col("host"),
+            elapsed=F.col("host") - F.col("previous.host"),
+            previous_raw=F.col("previous.epoch") - F.col("previous.host"),
+        )
+        .with_columns(reason=F.when(fresh, reason))
+        .with_columns(offset_seconds=F.when(F.col("reason") == "calibrated", (nearest / SECOND).cast("bigint")))
+        .preceding("shown", F.struct("phase", "offset_seconds"))
+    )
+    repeated = (F.col("shown.phase") == "live") & (F.col("shown.offset_seconds") == F.col("offset_seconds"))
+    return scored.rows.withColumn("repeated", holds(repeated)).drop("previous", "shown")
 
 
 def offset_samples(polls: DataFrame) -> DataFrame:
@@ -123,15 +127,8 @@ def apply_offset(polls: DataFrame) -> DataFrame:
     )
 
 
-def with_repeats(scored: DataFrame) -> DataFrame:
-    """Add ``repeated``: the symbol's very last poll was live and showed the same offset as this one."""
-    shown = F.struct(F.when(F.col("phase") == "live", F.col("offset_seconds")).alias("offset"))
-    paired = _POLLS.preceding(scored, "shown", shown)
-    return paired.withColumn("repeated", holds(F.col("shown.offset") == F.col("offset_seconds"))).drop("shown")
-
-
 def refutes(cached_seconds: Column) -> Column:
-    """Whether a poll from ``with_repeats`` is evidence against a cached offset.
+    """Whether a scored poll is evidence against a cached offset.
 
     A late tick looks like a lower offset. It is excused if it can be that old, given the time since the
     previous poll and how old that poll's tick was, but never by a whole offset step nor twice in a row.
@@ -149,7 +146,7 @@ def revalidate(polls: DataFrame) -> DataFrame:
     offsets = offsets.select(*ATTEMPT, F.col("offset_seconds").alias("cached_offset"))
     refuting = (F.col("phase") == "live") & refutes(F.col("cached_offset"))
     first = F.min(F.when(refuting, F.struct("host_time", "poll_seq")))
-    watched = lookup(with_repeats(score_polls(polls)), offsets, ATTEMPT, "inner").groupBy(*offsets.columns)
+    watched = lookup(score_polls(polls), offsets, ATTEMPT, "inner").groupBy(*offsets.columns)
     return watched.agg(first["poll_seq"].alias("refuted_poll_seq"), first["host_time"].alias("refuted_at"))
 
 

@@ -85,8 +85,7 @@ def evidence_by_second(polls: DataFrame) -> DataFrame:
     tolerated_from = F.when(clock.refutes(lower), upper).when(fresh, lower)
     tolerated_to = F.when(clock.refutes(upper), lower).when(fresh, upper)
     lead = F.try_subtract("time", F.col("second") + clock.MAX_FUTURE_SKEW // SECOND)
-    scored = clock.with_repeats(clock.score_polls(polls))
-    scored = scored.withColumns({"second": floor_div("host", SECOND), "on_time": on_time})
+    scored = clock.score_polls(polls).withColumns({"second": floor_div("host", SECOND), "on_time": on_time})
     return scored.groupBy(*STATE_KEY).agg(
         F.count_distinct("symbol", F.when(F.isnotnull("offset_seconds"), F.col("epoch"))).alias("samples"),
         F.min("offset_seconds").alias("lowest"),

@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from tradelake.functions.numbers import cents, holds, is_above_zero
 from tradelake.functions.symbols import has_symbol
 from tradelake.functions.trading import BUY, SELL
-from tradelake.operators.joins import lookup, measured
+from tradelake.operators.joins import lookup
 from tradelake.operators.ranking import number_rows
 from tradelake.operators.selection import Symbols, symbol_table
 from tradelake.operators.validation import require_columns
+from tradelake.staging import measured
 
 # A deal's entry: it opens a position, closes it, reverses it, or closes it by an opposite position.
 ENTRY_IN, ENTRY_OUT, ENTRY_REVERSAL, ENTRY_OUT_BY = 0, 1, 2, 3

@@ -8,7 +8,7 @@ shuffles, so even a key with very many copies sends only one row per task.
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 from tradelake.datasets import VERSION, Dataset
 from tradelake.functions.numbers import floor_div, holds
 from tradelake.functions.times import MILLISECOND, as_timestamp, epoch_micros
-from tradelake.operators.joins import lookup, measured, within_span_of
+from tradelake.operators.joins import lookup, pruned_to_span
 from tradelake.operators.validation import missing_columns, require_columns
+from tradelake.staging import is_small, measured
 
 logger = logging.getLogger(__name__)
 
@@ -42,23 +43,21 @@ def keep_last_where(rows: DataFrame, key: Sequence[str], condition: Column) -> D
     matches mark out a span of the key's last column, such as a range of tickets, and only that span is
     deduplicated.
     """
-    candidates = rows.where(within_span_of(rows.where(condition), key[-1]))
-    return keep_last(candidates, key).where(condition)
+    return keep_last(pruned_to_span(rows, rows.where(condition), key[-1]), key).where(condition)
 
 
-def keep_last_selected(
-    rows: DataFrame, key: Sequence[str], select: Callable[[DataFrame], DataFrame]
-) -> DataFrame:
+def keep_last_selected(rows: DataFrame, key: Sequence[str], select: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Like ``keep_last_where``, for a row filter that differs by series, such as a cursor per symbol.
 
     The key's leading columns name the series, and each series gets a span of its own.
     """
     *series, position = key
-    if not series:
-        return select(keep_last(rows.where(within_span_of(select(rows), position)), key))
-    spans = select(rows).groupBy(*series).agg(F.min(position).alias("_from"), F.max(position).alias("_to"))
-    in_span = F.col(position).between(F.col("_from"), F.col("_to"))
-    return select(keep_last(lookup(rows, measured(spans), series, "left_semi", in_span), key))
+    if not series or is_small(rows):
+        return select(keep_last(pruned_to_span(rows, select(rows), position), key))
+    spans = measured(select(rows).groupBy(*series).agg(F.min(position).alias("_from"), F.max(position).alias("_to")))
+    nearby = pruned_to_span(rows, spans.select(F.explode(F.array("_from", "_to")).alias(position)), position)
+    in_span = F.col(position).between(F.col("_from"), F.col("_to")) | F.isnull(position)
+    return select(keep_last(lookup(nearby, spans, series, "left_semi", in_span), key))
 
 
 def newer_versions(rows: DataFrame, stored: DataFrame | None, key: Sequence[str]) -> DataFrame:
@@ -66,7 +65,7 @@ def newer_versions(rows: DataFrame, stored: DataFrame | None, key: Sequence[str]
     incoming = keep_last(rows, key)
     if stored is None:
         return incoming
-    held = stored.where(within_span_of(rows, key[-1])).select(*key, F.col(VERSION).alias("_stored"))
+    held = pruned_to_span(stored, rows, key[-1]).select(*key, F.col(VERSION).alias("_stored"))
     return lookup(incoming, held, key, "left_anti", F.col("_stored") >= F.col(VERSION))
 
 
@@ -126,16 +125,17 @@ def _instant(rows: DataFrame, column: str) -> Column:
     return as_timestamp(column, rows.schema[column].dataType)
 
 
-def _comparable(rows: DataFrame, key: Sequence[str]) -> list[Column]:
-    parts = [F.col(column) for column in reversed(key) if column != "time"]
+def _comparable(rows: DataFrame, key: Sequence[str]) -> dict[str, Column]:
+    """What rows are grouped by: the key's own columns, with two stand-ins for its ``time``."""
+    parts = {column: F.col(column) for column in reversed(key) if column != "time"}
     if "time" not in key:
         return parts
     millis = floor_div(epoch_micros(_instant(rows, "time")), MILLISECOND)
-    return [millis, *parts, F.when(millis.isNull(), F.col("time"))]
+    return {"_millis": millis, **parts, "_unreadable": F.when(F.isnull("_millis"), F.col("time"))}
 
 
-def _collapse(rows: DataFrame, key: Sequence[Column], keep_first: bool) -> DataFrame:
+def _collapse(rows: DataFrame, key: Mapping[str, Column], keep_first: bool) -> DataFrame:
     pick = F.min_by if keep_first else F.max_by
-    grouped = rows.groupBy(*[part.alias(f"_key{index}") for index, part in enumerate(key)])
-    picked = grouped.agg(pick(F.struct(*rows.columns), VERSION).alias("row"), F.count("*").alias("versions"))
-    return picked.select("row.*", "versions")
+    values = [pick(column, VERSION).alias(column) for column in rows.columns if column not in key]
+    picked = rows.withColumns(dict(key)).groupBy(*key).agg(*values, F.count("*").alias("versions"))
+    return picked.select(*rows.columns, "versions")

@@ -12,14 +12,17 @@ from tradelake.datasets import SERIES
 from tradelake.functions.numbers import floor_div, or_zero
 from tradelake.functions.timeframes import STANDARD_TIMEFRAMES, Timeframes
 from tradelake.functions.times import MILLISECOND, SECOND, as_timestamp, epoch_micros, from_micros
-from tradelake.operators.joins import lookup, measured
+from tradelake.operators.joins import lookup
 from tradelake.operators.series import series_names
-from tradelake.operators.timeline import PRICE_SLICE_MS, Timeline
+from tradelake.operators.timeline import Timeline
 from tradelake.operators.validation import Outcome, require_price_series
+from tradelake.staging import measured
 
 GAP_COLUMNS = ("gap_start", "gap_end", "missing_intervals")
 
+# What bounds a slice of a timeline: a series has one row per cell, and a symbol one tick per millisecond.
 _CELLS_PER_SLICE = 16_384
+_MILLISECONDS_PER_SLICE = 6 * 3_600_000
 
 
 def find_gaps(rows: DataFrame, interval_seconds: int | Column, min_gap: int = 1) -> DataFrame:
@@ -37,7 +40,7 @@ def find_gaps(rows: DataFrame, interval_seconds: int | Column, min_gap: int = 1)
     series = [column for column in SERIES if column in rows.columns]
     interval = F.lit(interval_seconds).cast("bigint")
     cells = occupied_cells(rows, series, interval * min_gap)
-    paired = cell_timeline(series, interval * min_gap).preceding(cells, "before", F.col("last"))
+    paired = cell_timeline(cells, series, interval * min_gap).preceding("before", F.col("last")).rows
     gap = gap_between(F.col("before"), F.col("first"), interval)
     found = paired.where(gap["missing_intervals"] >= min_gap).withColumns(gap)
     return found.select(*series, *GAP_COLUMNS, from_micros("first").alias("resumed_at"))
@@ -55,8 +58,8 @@ def occupied_cells(rows: DataFrame, series: Sequence[str], cell_seconds: Column)
     return cells.agg(F.min("at").alias("first"), F.max("at").alias("last")).drop("cell")
 
 
-def cell_timeline(series: Sequence[str], cell_seconds: Column) -> Timeline:
-    return Timeline(series, ["first"], cell_seconds * SECOND * _CELLS_PER_SLICE)
+def cell_timeline(cells: DataFrame, series: Sequence[str], cell_seconds: Column) -> Timeline:
+    return Timeline.of_thinned(cells, series, ["first"], cell_seconds * SECOND * _CELLS_PER_SLICE)
 
 
 def gap_between(before: Column, after: Column, interval_seconds: Column) -> dict[str, Column]:
@@ -106,9 +109,10 @@ def with_tick_counts(gaps: DataFrame, ticks: DataFrame) -> DataFrame:
         return F.struct(first_millisecond.alias("time_msc"), F.lit(sign).alias("sign"))
 
     both_edges = F.inline(F.array(edge("gap_start", -1), edge("resumed_at", 1)))
-    edges = gaps.select("symbol", F.struct(*gaps.columns).alias("gap"), both_edges, F.lit(0).alias("ticks"))
+    edges = measured(gaps).select("symbol", F.struct(*gaps.columns).alias("gap"), both_edges, F.lit(0).alias("ticks"))
     moments = ticks.select("time_msc", "symbol").distinct().withColumn("ticks", F.lit(1))
-    timeline = Timeline(["symbol"], ["time_msc", "ticks"], PRICE_SLICE_MS)
-    totals = timeline.running_sum(edges.unionByName(moments, allowMissingColumns=True), "total", F.col("ticks"))
+    merged = edges.unionByName(moments, allowMissingColumns=True)
+    timeline = Timeline.of_thinned(merged, ["symbol"], ["time_msc", "ticks"], _MILLISECONDS_PER_SLICE)
+    totals = timeline.running_sum("total", F.col("ticks")).rows
     count = or_zero(F.sum(F.col("sign") * F.col("total"))).alias("tick_count")
     return totals.where("ticks = 0").groupBy("gap").agg(count).select("gap.*", "tick_count")

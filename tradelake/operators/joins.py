@@ -7,12 +7,13 @@ and adaptive execution splits the hot partitions.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tradelake.session import materialize
+from tradelake.staging import is_small
 
 
 def lookup(
@@ -36,33 +37,24 @@ def lookup(
     return rows.join(table.withColumnsRenamed(aliases), matches, how).drop(*aliases.values())
 
 
-def measured(summary: DataFrame) -> DataFrame:
-    """A summary of a large table, in a form whose true size the planner knows.
+def pruned_to_span(rows: DataFrame, others: DataFrame, column: str) -> DataFrame:
+    """``rows`` without those that cannot match ``others`` because ``column`` lies outside their span of it.
 
-    Spark guesses an aggregate's size from its input, and has shuffled the other side of a join by the
-    time it learns better. Writing the summary out first spares that shuffle whenever the summary turns
-    out to be small. Summaries that are small even by the guess are returned as they are.
+    Spark hands the two bounds to the Parquet scan, which skips the files outside them. This only saves
+    work, so a small table is returned whole.
     """
-    if is_broadcastable(summary):
-        return summary
-    return materialize(summary, "summary")
-
-
-def is_broadcastable(rows: DataFrame) -> bool:
-    """Whether the planner's size estimate is within the session's broadcast threshold."""
-    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= threshold
-
-
-def within_span_of(rows: DataFrame, column: str) -> Column:
-    """Whether ``column`` lies between its least and greatest value in ``rows``.
-
-    Spark hands the two bounds to the Parquet scan, which skips the files outside them.
-    """
-    span = rows.agg(F.min(column).alias("least"), F.max(column).alias("greatest"))
-    return F.col(column).between(span.select("least").scalar(), span.select("greatest").scalar())
+    if is_small(rows):
+        return rows
+    span = others.agg(F.min(column).alias("least"), F.max(column).alias("greatest"))
+    inside = F.col(column).between(span.select("least").scalar(), span.select("greatest").scalar())
+    return rows.where(inside | F.isnull(column))
 
 
 def having_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows whose key occurs in ``keys``. Only files in the span of its last column are read."""
-    return lookup(rows.where(within_span_of(keys, keys.columns[-1])), keys, keys.columns, "left_semi")
+    return lookup(pruned_to_span(rows, keys, keys.columns[-1]), keys, keys.columns, "left_semi")
+
+
+def stacked(parts: Mapping[str, DataFrame], label: str) -> DataFrame:
+    """The rows of all ``parts``, led by column ``label``, which names the part that each came from."""
+    return reduce(DataFrame.unionByName, [rows.select(F.lit(name).alias(label), "*") for name, rows in parts.items()])

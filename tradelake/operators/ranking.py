@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tradelake.arguments import require_positive
 from tradelake.operators.dedup import keep_last
 from tradelake.operators.joins import lookup
-from tradelake.session import materialize
+from tradelake.staging import materialize
 
 
 def top_per_key(
@@ -42,13 +42,20 @@ def top_per_key(
     return leaders(rows, keys)
 
 
+def in_ranges(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
+    """Cut ``rows`` into consecutive ranges of about equal size, numbered in order by column ``name``.
+
+    The bounds come from sampling, so the rows are written out before several branches rely on them.
+    """
+    return materialize(rows.repartitionByRange(*order).withColumn(name, F.spark_partition_id()))
+
+
 def number_rows(rows: DataFrame, order: Sequence[Column], name: str) -> DataFrame:
     """Add column ``name``, counting all rows from 1 in the given total order.
 
-    Rows are split into ordered ranges and numbered within each; only the ranges' row counts meet in one
-    task. The ranges come from sampling, so they are written out before two branches rely on them.
+    Rows are numbered within ordered ranges; only the ranges' row counts meet in one task.
     """
-    ranged = materialize(rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()))
+    ranged = in_ranges(rows, order, "_range")
     so_far = F.sum("count").over(Window.orderBy("_range"))
     offsets = ranged.groupBy("_range").count().select("_range", (so_far - F.col("count")).alias("_before"))
     position = F.col("_before") + F.row_number().over(Window.partitionBy("_range").orderBy(*order))

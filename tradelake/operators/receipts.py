@@ -37,10 +37,11 @@ def execution_receipts(requests: DataFrame) -> DataFrame:
         .when(retcode.isNull(), "malformed")
         .otherwise(verdict)
     )
-    numbers = {f"_{name}": integer_field(reply[name]) for name in ("order", "deal", "position", "magic")}
+    integers = {f"_{name}": integer_field(reply[name]) for name in ("order", "deal", "position", "magic")}
+    numbers = {f"_{name}": number_field(reply[name]) for name in ("volume", "price")}
     return (
         with_reply(requests)
-        .withColumns(numbers)
+        .withColumns(integers | numbers)
         .select(
             "request_id",
             "login",
@@ -49,9 +50,9 @@ def execution_receipts(requests: DataFrame) -> DataFrame:
             by_side(side_type("side"), F.lit("BUY"), F.lit("SELL")).alias("order_side"),
             retcode,
             or_zero(valid("volume")).alias("requested_volume"),
-            valid(number_field(reply["volume"])).alias("filled_volume"),
+            valid("_volume").alias("filled_volume"),
             valid("price").alias("request_price"),
-            valid(number_field(reply["price"])).alias("filled_price"),
+            valid("_price").alias("filled_price"),
             _ticket("_order").alias("order_ticket"),
             _ticket("_deal").alias("deal_ticket"),
             F.coalesce(_ticket("_position"), _ticket("position_id")).alias("position_id"),

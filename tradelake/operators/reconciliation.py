@@ -9,12 +9,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tradelake.functions.numbers import cents, floor_div, holds, is_finite, or_zero, valid
-from tradelake.functions.times import SECOND, epoch_micros
+from tradelake.functions.times import HOUR, MILLISECOND, SECOND, epoch_micros
 from tradelake.functions.trading import by_side
 from tradelake.operators.deals import deal_costs_cents, is_trade, trade_deals
 from tradelake.operators.joins import lookup
-from tradelake.operators.snapshots import RUN_SLICE_SECONDS, account_runs, current_runs, rows_of_current_runs
-from tradelake.operators.timeline import PRICE_SLICE_MS, Timeline, as_of
+from tradelake.operators.snapshots import account_runs, current_runs, rows_of_current_runs, run_timeline
+from tradelake.operators.timeline import as_of
+from tradelake.staging import measured
 
 _VOLUME_DECIMALS = 6
 _VOLUME_TOLERANCE = 1e-6
@@ -47,8 +48,8 @@ def reconcile_fills(orders: DataFrame, deals: DataFrame) -> DataFrame:
 
 def deal_slippage(deals: DataFrame, ticks: DataFrame) -> DataFrame:
     """Each trade's price against the quote that prevailed when it was made; positive slippage is worse."""
-    trades = trade_deals(deals).select("ticket", "symbol", "time_msc", "type", "price")
-    quoted = as_of(trades, ticks, "symbol", "time_msc", ["bid", "ask"], PRICE_SLICE_MS)
+    trades = measured(trade_deals(deals).select("ticket", "symbol", "time_msc", "type", "price"))
+    quoted = as_of(trades, ticks, "symbol", "time_msc", ["bid", "ask"], slice_width=HOUR // MILLISECOND)
     quote, price = valid(by_side("type", "state.ask", "state.bid")), F.col("price")
     return quoted.select(
         "ticket",
@@ -73,9 +74,8 @@ def reconcile_balances(runs: DataFrame, deals: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("deals"), F.sum(cents("profit") + deal_costs_cents()).alias("booked"))
     )
     # Bookings have no run_id, which sorts them before the runs of their second.
-    timeline = Timeline(["login"], ["observed_at", "run_id"], RUN_SLICE_SECONDS, backwards=True)
-    run = F.when(F.isnotnull("run_id"), F.struct("run_id", "balance"))
-    linked = timeline.preceding(balances.unionByName(bookings, allowMissingColumns=True), "next", run)
+    timeline = run_timeline(balances.unionByName(measured(bookings), allowMissingColumns=True)).backwards()
+    linked = timeline.preceding("next", F.when(F.isnotnull("run_id"), F.struct("run_id", "balance"))).rows
     change, booked = F.max(F.col("next.balance") - F.col("balance")), or_zero(F.sum("booked"))
     periods = linked.groupBy(F.col("next.run_id").alias("run_id"), "login").agg(
         or_zero(F.sum("deals")).alias("deal_count"),

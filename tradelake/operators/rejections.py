@@ -18,7 +18,7 @@ from tradelake.functions.numbers import is_valid, or_zero, valid
 from tradelake.functions.trading import side_type
 from tradelake.operators.quotes import with_metadata_then
 from tradelake.operators.receipts import ACCEPTED, with_reply
-from tradelake.session import cached
+from tradelake.staging import cached
 
 # The size of the model. Traits beyond the most frequent ones, such as one-off strategies, get no weight.
 MAX_WEIGHTS = 1_024

@@ -17,11 +17,12 @@ from tradelake.errors import MissingDataError
 from tradelake.functions.times import SECOND, Moment, as_timestamp, to_utc, utc_literal, utc_or_now
 from tradelake.functions.trading import has_tick_flags
 from tradelake.operators.dedup import keep_last, keep_last_selected, keep_last_where
-from tradelake.operators.joins import lookup, measured
+from tradelake.operators.joins import lookup
 from tradelake.operators.quotes import latest_ticks
 from tradelake.operators.ranking import top_per_key
 from tradelake.operators.selection import Symbols, only_series, only_symbols, time_between
 from tradelake.operators.validation import require_price_series
+from tradelake.staging import measured
 
 
 def scan_range(

@@ -12,7 +12,8 @@ from pyspark.sql import types as T
 
 from tradelake.functions.symbols import in_group
 from tradelake.functions.times import Moment, as_timestamp, utc_range, within
-from tradelake.operators.joins import lookup, measured
+from tradelake.operators.joins import lookup
+from tradelake.staging import measured
 
 # A few names, or a DataFrame with a ``symbol`` column when there are too many to list.
 Symbols = str | Sequence[str] | DataFrame

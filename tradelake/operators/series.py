@@ -8,15 +8,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tradelake.arguments import require_not_negative, require_positive
-from tradelake.datasets import RATES, SERIES
+from tradelake.datasets import RATES, SERIES, VERSION
 from tradelake.functions.numbers import or_zero, valid
 from tradelake.functions.timeframes import STANDARD_TIMEFRAMES, Timeframe, Timeframes
 from tradelake.operators.dedup import keep_last
-from tradelake.operators.joins import lookup, measured
+from tradelake.operators.joins import lookup
 from tradelake.operators.quotes import with_metadata_then
 from tradelake.operators.ranking import top_per_key
 from tradelake.operators.selection import Symbols, only_series, series_table
 from tradelake.operators.validation import Outcome, report_offenders
+from tradelake.staging import measured
 
 
 def closed_bars(rates: DataFrame) -> DataFrame:
@@ -148,10 +149,13 @@ def _series_name(known: Timeframes) -> Column:
     return F.concat(F.lit("rate_"), "symbol", F.lit("__"), suffix)
 
 
-def with_relative_spread(bars: DataFrame, lookups: DataFrame) -> DataFrame:
-    """Add each bar's ``point`` of the time and its spread as a share of the close.
+def relative_spreads(rates: DataFrame, lookups: DataFrame) -> DataFrame:
+    """Each bar's ``spread``, the ``point`` of its time, and the two as a share of its close.
 
     Spreads are stored in points, and a symbol's point changes when the broker changes its digits.
     """
-    priced = with_metadata_then(bars, lookups, ["point"]).withColumn("point", valid("point"))
-    return priced.withColumn("relative_spread", F.col("spread") * F.col("point") / valid("close"))
+    versions = with_metadata_then(rates.select(*RATES.key, VERSION, "spread", "close"), lookups, ["point"])
+    point = valid("point")
+    share = F.col("spread") * point / valid("close")
+    bars = keep_last(versions, RATES.key)
+    return bars.select(*RATES.key, "spread", point.alias("point"), share.alias("relative_spread"))

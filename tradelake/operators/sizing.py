@@ -51,7 +51,10 @@ def size_orders(
     rows = _with_budget(pairs, accounts, market, preserved_ratio)
     rows = rows.withColumn("trade_margin", F.col("available_margin") * unit_ratio)
     for side in _SIDES:
-        rows = _with_affordable_volume(rows, side) if unit_ratio else rows.withColumn(f"{side}_volume", _minimum_volume(side))
+        if unit_ratio:
+            rows = _with_affordable_volume(rows, side)
+        else:
+            rows = rows.withColumn(f"{side}_volume", _minimum_volume(side))
     return rows.select(*pairs.columns, "margin_free", "available_margin", "trade_margin", "buy_volume", "sell_volume")
 
 

@@ -36,7 +36,7 @@ POSITION_COLUMNS = {
 ACCOUNT_GAUGES = ("balance", "equity", "margin", "margin_free", "margin_level")
 TERMINAL_GAUGES = ("connected", "trade_allowed", "trade_expert")
 
-RUN_SLICE_SECONDS = 3_600
+_SLICE_SECONDS = 3_600
 
 
 def successful_runs(runs: DataFrame) -> DataFrame:
@@ -138,14 +138,18 @@ def position_sides(positions: DataFrame, magic: int | None = None) -> DataFrame:
     return held.agg(bought.alias("buy_volume"), sold.alias("sell_volume"), F.when(known, side).alias("side"))
 
 
+def run_timeline(runs: DataFrame) -> Timeline:
+    """Each account's runs in the order in which they observed it."""
+    return Timeline.of(runs, ["login"], ["observed_at", "run_id"], _SLICE_SECONDS)
+
+
 def equity_drawdown(runs: DataFrame) -> DataFrame:
     """The deepest fall of each account's equity from an earlier peak, as an amount and as a share.
 
     Deposits and withdrawals move the curve like any other change.
     """
     curve = account_runs(runs).select("login", "observed_at", "run_id", "account.equity")
-    timeline = Timeline(["login"], ["observed_at", "run_id"], RUN_SLICE_SECONDS)
-    peaked = timeline.running_max(curve.where(is_finite("equity")), "peak", F.col("equity"))
+    peaked = run_timeline(curve.where(is_finite("equity"))).running_max("peak", F.col("equity")).rows
     fall = F.col("peak") - F.col("equity")
     return peaked.groupBy("login").agg(
         F.count("*").alias("run_count"),
@@ -163,8 +167,8 @@ def terminal_outages(runs: DataFrame) -> DataFrame:
     """
     polls = account_runs(runs).select("login", "observed_at", "run_id", "terminal.connected")
     run = F.struct("observed_at", "run_id")
-    timeline = Timeline(["login"], ["observed_at", "run_id"], RUN_SLICE_SECONDS, backwards=True)
-    linked = timeline.preceding(polls.dropna(subset="connected"), "recovery", F.when(F.col("connected"), run))
+    timeline = run_timeline(polls.dropna(subset="connected")).backwards()
+    linked = timeline.preceding("recovery", F.when(F.col("connected"), run)).rows
     first, recovered_at = F.min(run), F.col("recovery.observed_at")
     outages = linked.where("NOT connected").groupBy("login", "recovery")
     return outages.agg(

@@ -1,47 +1,82 @@
-"""Ordered calculations per key that never put a whole key into one task.
+"""Ordered calculations per key that never put a hot key into one task.
 
 ``Window.partitionBy(symbol).orderBy(time)`` sorts all of a symbol's rows on one core. A ``Timeline``
-cuts every key into slices of time instead. Each slice is summarised by a map-side aggregation, a window
-over those few summaries works out what each slice inherits from the earlier ones, and that value enters
-the slice's own window as one extra first row. The result equals the plain window's.
+cuts hot keys into slices instead. Each slice is summarised by a map-side aggregation, a window over those
+few summaries works out what each slice inherits from the earlier ones, and that value enters the slice's
+own window as one extra first row. The result equals the plain window's.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tradelake.datasets import VERSION
 from tradelake.functions.numbers import floor_div
-from tradelake.operators.dedup import keep_last
+from tradelake.operators.ranking import in_ranges
+from tradelake.staging import is_small
 
-# Prices are thinned to one per millisecond before they enter a timeline, so even a symbol that never
-# pauses has at most 21.6 million in a slice of six hours.
-PRICE_SLICE_MS = 6 * 3_600_000
+_SLICE = "_slice"
+
+Aggregate = Callable[[str], Column]
 
 
 @dataclass(frozen=True)
 class Timeline:
-    """Rows grouped by ``keys`` and sorted by ``order``.
+    """Rows grouped by ``keys`` and sorted by ``order``. Build one with ``of``, and read it with ``rows``.
 
-    ``order`` must tell a key's rows apart, and its first column must be an integer time. A slice spans
-    ``slice_width`` units of that time; a column may set it per key. ``backwards`` walks from the newest
-    row to the oldest.
+    ``order`` must tell a key's rows apart, and its first column must be an integer time.
     """
 
+    sliced: DataFrame
     keys: Sequence[str]
     order: Sequence[str]
-    slice_width: int | Column
-    backwards: bool = False
-
-    def preceding(self, rows: DataFrame, name: str, value: Column) -> DataFrame:
+    newest_first: bool = False
+
+    @classmethod
+    def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], slice_width: int) -> Timeline:
+        """Count the rows per key, and cut the hot keys into slices of ``slice_width`` units of time.
+
+        If rows crowd so much that even one such slice is hot, the hot keys are cut into ranges of equal
+        size instead. ``rows`` are read several times, so they should be a scan, cached or ``measured``.
+        """
+        key, period = F.xxhash64(*keys), floor_div(order[0], slice_width)
+        has_hot_slice = {} if is_small(rows) else _hot_keys(rows, key, period)
+        if not has_hot_slice:
+            return cls(rows, keys, order)
+        is_hot = key.isin(list(has_hot_slice))
+        if not any(has_hot_slice.values()):
+            return cls(rows.withColumn(_SLICE, F.when(is_hot, period)), keys, order)
+        ranges = in_ranges(rows.where(is_hot), [*keys, *order], _SLICE)
+        return cls(ranges.unionByName(rows.where(~is_hot), allowMissingColumns=True), keys, order)
+
+    @classmethod
+    def of_thinned(
+        cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], slice_width: int | Column
+    ) -> Timeline:
+        """Like ``of``, without the counting, for rows so thinned that ``slice_width`` bounds a slice's size."""
+        sliced = rows if is_small(rows) else rows.withColumn(_SLICE, floor_div(order[0], slice_width))
+        return cls(sliced, keys, order)
+
+    @property
+    def rows(self) -> DataFrame:
+        return self.sliced.drop(_SLICE)
+
+    def backwards(self) -> Timeline:
+        """Walk from the newest row to the oldest."""
+        return replace(self, newest_first=True)
+
+    def with_columns(self, **columns: Column) -> Timeline:
+        return replace(self, sliced=self.sliced.withColumns(columns))
+
+    def preceding(self, name: str, value: Column) -> Timeline:
         """Add column ``name``: the last non-null ``value`` among the rows walked before this one."""
-        last_by = F.min_by if self.backwards else F.max_by
+        last_by = F.min_by if self.newest_first else F.max_by
         position = F.struct(*self.order) if len(self.order) > 1 else F.col(self.order[0])
         return self._scan(
-            rows,
             name,
             value,
             summarize=lambda column: last_by(column, F.when(F.isnotnull(column), position)),
@@ -49,50 +84,44 @@ class Timeline:
             up_to=-1,
         )
 
-    def running_max(self, rows: DataFrame, name: str, value: Column) -> DataFrame:
+    def running_max(self, name: str, value: Column) -> Timeline:
         """Add column ``name``: the greatest ``value`` up to and including this row."""
-        return self._scan(rows, name, value, summarize=F.max, accumulate=F.max, up_to=0)
+        return self._scan(name, value, summarize=F.max, accumulate=F.max, up_to=0)
 
-    def preceding_max(self, rows: DataFrame, name: str, value: Column) -> DataFrame:
+    def preceding_max(self, name: str, value: Column) -> Timeline:
         """Add column ``name``: the greatest ``value`` among the rows walked before this one."""
-        return self._scan(rows, name, value, summarize=F.max, accumulate=F.max, up_to=-1)
+        return self._scan(name, value, summarize=F.max, accumulate=F.max, up_to=-1)
 
-    def running_sum(self, rows: DataFrame, name: str, value: Column) -> DataFrame:
+    def running_sum(self, name: str, value: Column) -> Timeline:
         """Add column ``name``: the sum of ``value`` up to and including this row."""
-        return self._scan(rows, name, value, summarize=F.sum, accumulate=F.sum, up_to=0)
-
-    def _scan(
-        self,
-        rows: DataFrame,
-        name: str,
-        value: Column,
-        summarize: Callable[[str], Column],
-        accumulate: Callable[[str], Column],
-        up_to: int,
-    ) -> DataFrame:
-        walk = F.desc if self.backwards else F.asc
-        sliced = rows.withColumns({"_slice": floor_div(self.order[0], self.slice_width), "_value": value})
-        earlier_slices = (
-            Window.partitionBy(*self.keys).orderBy(walk("_slice")).rowsBetween(Window.unboundedPreceding, -1)
-        )
-        inherited = (
-            sliced.groupBy("_slice", *self.keys)
-            .agg(summarize("_value").alias("_value"))
-            .select(*self.keys, "_slice", accumulate("_value").over(earlier_slices).alias("_value"))
-            .where(F.col("_value").isNotNull())
-        )
-        within_slice = (
-            Window.partitionBy("_slice", *self.keys)
-            .orderBy(F.col("_own").asc_nulls_first(), *map(walk, self.order))
-            .rowsBetween(Window.unboundedPreceding, up_to)
-        )
-        return (
-            sliced.withColumn("_own", F.lit(True))
-            .unionByName(inherited, allowMissingColumns=True)
-            .withColumn(name, accumulate("_value").over(within_slice))
-            .where("_own")
-            .drop("_slice", "_value", "_own")
-        )
+        return self._scan(name, value, summarize=F.sum, accumulate=F.sum, up_to=0)
+
+    def _scan(self, name: str, value: Column, summarize: Aggregate, accumulate: Aggregate, up_to: int) -> Timeline:
+        def accumulated(group: Sequence[str], order: Sequence[Column], last_row: int) -> Column:
+            window = Window.partitionBy(*group).orderBy(*order).rowsBetween(Window.unboundedPreceding, last_row)
+            return accumulate(name).over(window)
+
+        walk = F.desc if self.newest_first else F.asc
+        rows, order = self.sliced.withColumn(name, value), [walk(column) for column in self.order]
+        if _SLICE not in rows.columns:
+            return replace(self, sliced=rows.withColumn(name, accumulated(self.keys, order, up_to)))
+        summaries = rows.dropna(subset=_SLICE).groupBy(_SLICE, *self.keys).agg(summarize(name).alias(name))
+        inherited = summaries.withColumn(name, accumulated(self.keys, [walk(_SLICE)], -1)).where(F.isnotnull(name))
+        seeded = rows.withColumn("_own", F.lit(True)).unionByName(inherited, allowMissingColumns=True)
+        result = accumulated([*self.keys, _SLICE], [F.asc_nulls_first("_own"), *order], up_to)
+        return replace(self, sliced=seeded.withColumn(name, result).where("_own").drop("_own"))
+
+
+def _hot_keys(rows: DataFrame, key: Column, period: Column) -> dict[int, bool]:
+    """The keys with over half an average shuffle task's rows, and whether one ``period`` alone has as many.
+
+    By that measure there are fewer than two such keys per shuffle partition, whatever the data.
+    """
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    periods = rows.groupBy(key.alias("key"), period).count()
+    limit = periods.agg(F.sum("count") / (2 * tasks)).scalar()
+    keys = periods.groupBy("key").agg(F.sum("count").alias("rows"), F.max("count").alias("fullest"))
+    return dict(keys.where(F.col("rows") > limit).select("key", F.col("fullest") > limit).collect())
 
 
 def as_of(
@@ -104,17 +133,15 @@ def as_of(
     is that old. Among states of one instant the current version counts. Events and states are merged
     along one timeline, so no event is ever paired with more than one state.
     """
-    current = keep_last(states.dropna(subset=[key, time]), [key, time])
-    known = current.select(F.col(key).alias("_key"), F.col(time).alias("_time"), *values)
-    # Events that cannot be placed find no state; scattering them keeps them from crowding one slice.
-    placed = F.isnotnull(key) & F.isnotnull(time)
-    scattered = F.xxhash64(*events.columns) % 1_024 * slice_width
+    known = states.dropna(subset=[key, time]).select(key, time, F.col(VERSION).alias("_turn"), *values)
+    # An event without a time is older than every state; taking its key away says so in any slice.
     probes = events.select(
-        F.when(placed, F.col(key)).alias("_key"),
-        F.when(placed, F.col(time)).otherwise(scattered).alias("_time"),
+        F.when(F.isnotnull(time), F.col(key)).alias(key),
+        time,
+        F.xxhash64(*events.columns).alias("_turn"),
         F.struct(*events.columns).alias("_event"),
     )
-    state = F.when(F.isnull("_event"), F.struct(F.col("_time").alias(time), *values))
     merged = probes.unionByName(known, allowMissingColumns=True).withColumn("_is_event", F.isnotnull("_event"))
-    matched = Timeline(["_key"], ["_time", "_is_event"], slice_width).preceding(merged, "state", state)
-    return matched.where("_is_event").select("_event.*", "state")
+    timeline = Timeline.of(merged, [key], [time, "_is_event", "_turn"], slice_width)
+    matched = timeline.preceding("state", F.when(~F.col("_is_event"), F.struct(time, *values)))
+    return matched.rows.where("_is_event").select("_event.*", "state")

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Iterable, Mapping, Sequence
-from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -12,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tradelake.datasets import Dataset
 from tradelake.errors import MissingDataError, SchemaError
+from tradelake.operators.joins import stacked
 
 logger = logging.getLogger(__name__)
 
@@ -60,8 +60,8 @@ def schema_report(
     if strict:
         for dataset, rows in tables.items():
             validate_schema(rows, dataset, also_required)
-    reports = [_null_counts(rows, dataset, also_required) for dataset, rows in tables.items()]
-    return reduce(DataFrame.unionByName, reports)
+    reports = {dataset.name: _null_counts(rows, dataset, also_required) for dataset, rows in tables.items()}
+    return stacked(reports, "dataset")
 
 
 def _null_counts(rows: DataFrame, dataset: Dataset, also_required: Sequence[str]) -> DataFrame:
@@ -75,8 +75,7 @@ def _null_counts(rows: DataFrame, dataset: Dataset, also_required: Sequence[str]
         )
         for name in dict.fromkeys((*dataset.required, *also_required))
     ]
-    counted = rows.agg(F.array(*findings).alias("findings"))
-    return counted.select(F.lit(dataset.name).alias("dataset"), F.inline("findings"))
+    return rows.agg(F.array(*findings).alias("findings")).select(F.inline("findings"))
 
 
 def report_offenders(offenders: DataFrame, problem: str, strict: bool = False) -> None:

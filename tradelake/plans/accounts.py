@@ -53,7 +53,8 @@ def active_orders_now(spark: SparkSession, data_dir: str, group: str = SYMBOL_GR
     pending = matching(Feed(spark, data_dir).read(ORDER_SNAPSHOTS), group=group)
     orders = snapshots.rows_of_current_runs(pending, _runs(spark, data_dir)).withColumnRenamed("observed_at", "time")
     shown = ("ticket", "symbol", "type", "state", "volume_current", "price_open", "price_current")
-    return orders.select("ingest_seq", "login", "run_id", "time", *shown, epoch_seconds("time_setup").alias("time_setup"))
+    time_setup = epoch_seconds("time_setup").alias("time_setup")
+    return orders.select("ingest_seq", "login", "run_id", "time", *shown, time_setup)
 
 
 def position_gauges(spark: SparkSession, data_dir: str) -> DataFrame:

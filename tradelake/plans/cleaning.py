@@ -20,9 +20,9 @@ from tradelake.functions.times import Moment, epoch_seconds, iso_text, parse_tim
 from tradelake.jobs import legacy
 from tradelake.operators import dedup, normalize, validation
 from tradelake.plans.defaults import BAR, TICK
-from tradelake.session import scratch_folder
 from tradelake.sources.feed import Feed
 from tradelake.sources.store import Store
+from tradelake.staging import scratch_folder
 
 
 def validate_dataset_schemas(

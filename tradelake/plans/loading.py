@@ -3,22 +3,22 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradelake.datasets import HISTORY, HISTORY_DEALS, HISTORY_ORDERS, RATES, SNAPSHOT_RUNS, SYMBOLS, TICKS
+from tradelake.datasets import HISTORY, HISTORY_DEALS, HISTORY_ORDERS, RATES, SYMBOLS, TICKS
 from tradelake.functions.times import Moment
 from tradelake.jobs import collect, metadata, recording, update
 from tradelake.jobs.monitoring import UpdateLog
 from tradelake.jobs.views import create_deal_views
 from tradelake.operators import cursors
+from tradelake.operators.joins import stacked
 from tradelake.operators.selection import series_table
 from tradelake.plans.defaults import BAR, CURSOR_FALLBACK, DEAL, TICK, UPDATE_ENDS
-from tradelake.session import cached, scratch_folder
 from tradelake.sources.feed import Feed
 from tradelake.sources.store import Store
+from tradelake.staging import cached, scratch_folder
 
 
 def rate_cursors(spark: SparkSession, data_dir: str, fallback: Moment = CURSOR_FALLBACK) -> DataFrame:
@@ -37,7 +37,7 @@ def deal_cursors(spark: SparkSession, data_dir: str, fallback: Moment = CURSOR_F
         "account_events": cursors.account_event_cursor(deals, fallback).withColumn("symbol", F.lit("")),
         "shared": cursors.shared_cursor(deals, fallback).withColumn("symbol", F.lit("")),
     }
-    return reduce(DataFrame.unionByName, [rows.select(F.lit(kind).alias("cursor_kind"), "*") for kind, rows in kinds.items()])
+    return stacked(kinds, "cursor_kind")
 
 
 def collect_history(
@@ -46,12 +46,12 @@ def collect_history(
     """What a new store holds per dataset and symbol after collecting every dataset for a date range."""
     feed, store = Feed(spark, data_dir), Store(spark, scratch_folder(spark, "store"))
     collect.collect_history(feed, store, feed.listed_symbols(), start, end, HISTORY, with_views=True)
-    stored = [
-        rows.select(F.lit(name).alias("dataset"), "symbol", F.col(HISTORY[name].time_column).alias("time"))
+    stored = {
+        name: rows.select("symbol", F.col(HISTORY[name].time_column).alias("time"))
         for name, rows in store.read_all().items()
-    ]
+    }
     extent = (F.min("time").alias("first_time"), F.max("time").alias("last_time"))
-    return reduce(DataFrame.union, stored).groupBy("dataset", "symbol").agg(F.count("*").alias("row_count"), *extent)
+    return stacked(stored, "dataset").groupBy("dataset", "symbol").agg(F.count("*").alias("row_count"), *extent)
 
 
 def _backfilled(spark: SparkSession, data_dir: str, ends: Sequence[Moment], **settings) -> Store:
@@ -116,8 +116,4 @@ def record_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every run recorded in a new store, with the number of rows that each snapshot table holds for it."""
     feed, store = Feed(spark, data_dir), Store(spark, scratch_folder(spark, "store"))
     recording.record_snapshots(feed, store, feed.listed_symbols())
-    tables = store.read_all()
-    children = [tables[name].select("run_id", F.lit(name).alias("kept_in")) for name in recording.RECORDS.values()]
-    counts = {name.replace("snapshots", "rows"): F.count_if(F.col("kept_in") == name) for name in recording.RECORDS.values()}
-    per_run = reduce(DataFrame.union, children).groupBy("run_id").agg(*[count.alias(name) for name, count in counts.items()])
-    return tables[SNAPSHOT_RUNS.name].drop("detail").join(per_run, "run_id", "left").fillna(0, list(counts))
+    return recording.rows_per_run(store)

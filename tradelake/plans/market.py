@@ -54,8 +54,7 @@ def series_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 def relative_bar_spread(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every bar's spread as a share of its price."""
     feed = Feed(spark, data_dir)
-    bars = feed.current(RATES).select(*RATES.key, "spread", "close")
-    return series.with_relative_spread(bars, feed.read(SYMBOLS)).drop("close")
+    return series.relative_spreads(feed.read(RATES), feed.read(SYMBOLS))
 
 
 def ticks_from_date(
@@ -96,4 +95,5 @@ def gap_tick_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ticks inside every bar gap, which tell lost bars from a closed market."""
     feed = Feed(spark, data_dir)
     found = gaps.find_gaps(feed.read(RATES), feed.timeframes().seconds())
-    return gaps.with_tick_counts(found.select(*SERIES, "gap_start", "resumed_at", "missing_intervals"), feed.read(TICKS))
+    stretches = found.select(*SERIES, "gap_start", "resumed_at", "missing_intervals")
+    return gaps.with_tick_counts(stretches, feed.read(TICKS))

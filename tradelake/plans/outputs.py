@@ -3,10 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tradelake.datasets import (
     HISTORY_DEALS,
@@ -20,11 +18,13 @@ from tradelake.datasets import (
 from tradelake.functions.times import Moment
 from tradelake.jobs import exports, views
 from tradelake.jobs.recording import flat_record
+from tradelake.operators.joins import stacked
 from tradelake.operators.selection import matching
 from tradelake.plans.defaults import DEAL, SYMBOL_GROUP
-from tradelake.session import cached, run_concurrently, scratch_folder
+from tradelake.session import run_concurrently
 from tradelake.sources.feed import Feed
 from tradelake.sources.files import detect_format, export
+from tradelake.staging import cached, scratch_folder
 
 
 def _output(spark: SparkSession, name: str) -> str:
@@ -54,12 +54,12 @@ def export_deals_formats(
     """A symbol group's deals, exported once per file name and labelled with the format it chose."""
     chosen = matching(Feed(spark, data_dir).current(HISTORY_DEALS), group=group).select(*DEAL, "comment")
 
-    def exported(name: str) -> DataFrame:
-        return export(chosen, _output(spark, name)).select(F.lit(detect_format(name)).alias("file_format"), "*")
+    def exported(name: str) -> tuple[str, DataFrame]:
+        return detect_format(name), export(chosen, _output(spark, name))
 
     with cached(chosen):
-        copies = run_concurrently(spark, exported, names)
-    return reduce(DataFrame.union, copies).fillna({"comment": ""})
+        copies = dict(run_concurrently(spark, exported, names))
+    return stacked(copies, "file_format").fillna({"comment": ""})
 
 
 def export_account_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,7 +82,7 @@ def build_dashboard_views(spark: SparkSession, data_dir: str) -> DataFrame:
         "account_snapshots": flat_record(feed.read(SNAPSHOT_RUNS), "account"),
         "terminal_snapshots": flat_record(feed.read(SNAPSHOT_RUNS), "terminal"),
     }
-    return views.describe_views(spark, views.create_views(spark, tables, views.DASHBOARD_VIEWS))
+    return views.describe_views(spark, views.create_views(spark, tables, views.DASHBOARD_VIEWS, views.DASHBOARD_PREFIX))
 
 
 def market_panel(

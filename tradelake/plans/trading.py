@@ -15,8 +15,8 @@ from tradelake.operators.joins import lookup
 from tradelake.operators.rejections import RejectionModel, with_verdict
 from tradelake.operators.selection import matching
 from tradelake.plans.defaults import STRATEGY, SYMBOL_GROUP
-from tradelake.session import scratch_folder
 from tradelake.sources.feed import Feed
+from tradelake.staging import scratch_folder
 
 PRESERVED_RATIO = 0.2
 UNIT_RATIO = 0.5

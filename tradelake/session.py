@@ -1,63 +1,35 @@
-"""The Spark session, its shared scratch space, and running independent jobs side by side."""
+"""The Spark session, and running independent jobs in it side by side."""
 
 from __future__ import annotations
 
-import tempfile
-import uuid
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+_DEFAULT_SETTINGS = {
+    "spark.ui.enabled": "false",
+    # Split the hot partition of a join even where a later step then needs a shuffle of its own.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Updates and stream batches run the same plans again and again, so keep their compiled code.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording the Python call site of every column expression doubles the time it takes to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 def build_session(app_name: str = "tradelake", master: str | None = None, **settings: str) -> SparkSession:
-    """A session for the library's jobs. Cluster sizing is left to ``spark-submit``."""
-    builder = SparkSession.builder.appName(app_name).config(map={"spark.ui.enabled": "false", **settings})
+    """A session tuned for the library's jobs; any other works too. Cluster sizing is left to ``spark-submit``."""
+    builder = SparkSession.builder.appName(app_name).config(map={**_DEFAULT_SETTINGS, **settings})
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A fresh path that every executor can reach, inside the folder named by ``spark.checkpoint.dir``.
-
-    Only a local session may go without that setting; it then gets a temporary folder.
-    """
-    shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not shared:
-        if spark.sparkContext.master.split("[")[0] != "local":
-            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        shared = tempfile.mkdtemp(prefix="tradelake-")
-    return f"{shared.rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
-
-
-def materialize(rows: DataFrame, purpose: str = "stage") -> DataFrame:
-    """Compute ``rows`` once into shared scratch space and read them back.
-
-    The result has no lineage, outlives any executor, and has a size that the planner knows exactly.
-    """
-    path = scratch_folder(rows.sparkSession, purpose)
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
-
-
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``rows`` for the several actions inside the block. Lost partitions are recomputed."""
-    rows.persist()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()
-
-
-def run_concurrently(
-    spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]
-) -> list[Result]:
+def run_concurrently(spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """Run ``job`` for each of a few items at once, so that one job's stragglers leave no core idle.
 
     Every job runs to its end; the first failure is raised afterwards.

@@ -48,10 +48,11 @@ class Feed:
         return keep_last(self.read(dataset), dataset.key)
 
     def stream(self, dataset: Dataset, max_files_per_batch: int = 1_000) -> DataFrame:
-        """The dataset's folder as a stream that picks up files as collectors deliver them."""
+        """The dataset as a stream that picks up files as collectors deliver them."""
         reader = self.spark.readStream.schema(dataset.schema)
         reader = reader.options(maxFilesPerTrigger=max_files_per_batch, recursiveFileLookup=True)
-        return reader.parquet(self.path(dataset))
+        # As a glob, the path may name a single file, or a folder that no collector has created yet.
+        return reader.parquet(f"{self.folder}/{{{dataset.name}.parquet}}")
 
     def listed_symbols(self) -> DataFrame:
         """Every symbol whose metadata was ever looked up."""

@@ -1,61 +1,44 @@
 """The store: named Parquet tables that can be appended to, replaced and upserted safely.
 
-Plain Parquet has no MERGE, and rewriting files in place loses rows when a job dies midway. So every
-write goes to a new ``<table>/_batch=<n>`` folder, and counts once a small manifest beside its files
-names the batches that now make up the table. A write costs what it writes, readers keep a consistent
-view, and a write that stopped is simply never seen. Reading is one anti join that hides replaced rows.
-A table takes one writer at a time.
+Plain Parquet has no MERGE, and rewriting files in place loses rows when a job dies midway. So every write
+is an ordinary Spark write to a new ``<table>/_batch=<n>`` folder, and counts once a manifest lies beside
+its files. A write costs what it writes, readers keep a consistent view, and a write that stopped is never
+seen. Reading is one anti join that hides replaced rows. A table takes one writer at a time.
 """
 
 from __future__ import annotations
 
-import json
 import re
 from collections.abc import Sequence
 from dataclasses import dataclass
-from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tradelake.arguments import require_choice
-from tradelake.errors import MissingDataError, SchemaError, TableExistsError
-from tradelake.functions.numbers import holds
-from tradelake.functions.times import epoch_micros
+from tradelake.errors import MissingDataError, TableExistsError
 from tradelake.operators.dedup import keep_last
 from tradelake.operators.joins import lookup
-from tradelake.operators.validation import require_columns
+from tradelake.operators.validation import missing_columns, require_columns
+from tradelake.sources.manifest import Batch, Manifest
 from tradelake.sources.paths import Location, PathName
+from tradelake.staging import is_small
 
 WRITE_MODES = ("append", "replace", "fail")
 
-# Beyond this many batches the small recent ones are folded into one.
+# Beyond this many batches the small recent ones are merged into one.
 MAX_BATCHES = 32
 
 # Bookkeeping columns: a row's batch, whether it hides earlier rows of its key, and whether that is all it does.
 _BATCH, _REPLACES, _DELETED = "_batch", "_replaces", "_deleted"
 _BOOKKEEPING = T.StructType().add(_DELETED, "boolean").add(_BATCH, "long").add(_REPLACES, "boolean")
+_MANIFEST = "_manifest.json"
 
 # Files are sorted by the first of these columns that a table has, so that range filters skip pages.
 _SORT_COLUMNS = ("run_id", "host_time", "time", "time_setup")
 
 
-class _Batch(NamedTuple):
-    """``highest`` is the greatest value of the key's last column, where that is a number or a time."""
-
-    number: int
-    rows: int
-    replacing_rows: int
-    highest: int | None
-
-
-class _Manifest(NamedTuple):
-    batches: list[_Batch]
-    key: list[str]
-    schema: T.StructType
-
-
 class Table:
     """One table of a store."""
 
@@ -69,11 +52,27 @@ class Table:
         """The table's rows as of now; later writes do not change the returned frame."""
         return _without_bookkeeping(self._unreplaced(self._required_manifest()))
 
-    def read_if_exists(self, include_replaced: bool = False) -> DataFrame | None:
-        """Like ``read``. Callers that do not mind outdated rows save the join with ``include_replaced``."""
-        if (manifest := self._manifest()) is None:
-            return None
-        return _without_bookkeeping(self._scan(manifest) if include_replaced else self._unreplaced(manifest))
+    def read_if_exists(self) -> DataFrame | None:
+        manifest = self._manifest()
+        return None if manifest is None else _without_bookkeeping(self._unreplaced(manifest))
+
+    def newest_times(self, series: Sequence[str]) -> DataFrame:
+        """Rows among which is the newest ``time`` written for each of the ``series``, at the cost of the last write.
+
+        A batch never changes, so it is summarised once and the summary is kept beside it. A table that is
+        small, or lacks these columns, is returned whole.
+        """
+        manifest = self._required_manifest()
+        written = _without_bookkeeping(self._scan(manifest))
+        if missing_columns(written, [*series, "time"]) or is_small(written):
+            return written
+        folders = [self._folder(batch.number) / f"_newest/{'-'.join(series)}" for batch in manifest.batches]
+        for batch, folder in zip(manifest.batches, folders, strict=True):
+            if not (folder / "_SUCCESS").exists():
+                rows = _without_bookkeeping(self._scan(manifest.with_batches([batch])))
+                rows.groupBy(*series).agg(F.max("time").alias("time")).write.mode("append").parquet(folder.path)
+        reader = self._location.spark.read.schema(written.select(*series, "time").schema)
+        return reader.parquet(*[folder.path for folder in folders])
 
     def write(self, rows: DataFrame, if_exists: str = "fail", key: Sequence[str] = ()) -> int:
         """Write in ``append``, ``replace`` or ``fail`` mode and return the number of rows written.
@@ -98,70 +97,64 @@ class Table:
 
     def compact(self) -> None:
         """Rewrite the table as one batch whose files each cover a narrow range of time."""
-        self._fold(self._required_manifest(), kept=0)
+        self._merge(self._required_manifest(), untouched=())
 
     def unused_folders(self) -> list[str]:
         """Batches that no new reader needs. Removing them is left to the owner's retention policy."""
         live = [batch.number for batch in self._required_manifest().batches]
-        return [self._folder(number) for number in self._numbers() if number not in live and number < live[-1]]
+        return [self._folder(number).path for number in self._numbers() if number not in live and number < live[-1]]
 
-    def _unreplaced(self, manifest: _Manifest) -> DataFrame:
+    def _unreplaced(self, manifest: Manifest) -> DataFrame:
         rows = self._scan(manifest)
         if upserts := [batch for batch in manifest.batches[1:] if batch.replacing_rows]:
-            later = self._scan(manifest._replace(batches=upserts), f"{_REPLACES}=true")
+            later = self._scan(manifest.with_batches(upserts), f"{_REPLACES}=true")
             later = later.select(*manifest.key, F.col(_BATCH).alias("_later"))
             rows = lookup(rows, later, manifest.key, "left_anti", F.col(_BATCH) < F.col("_later"))
         return rows
 
-    def _scan(self, manifest: _Manifest, subfolder: str = "") -> DataFrame:
+    def _scan(self, manifest: Manifest, subfolder: str = "") -> DataFrame:
         reader = self._location.spark.read.schema(T.StructType([*manifest.schema, *_BOOKKEEPING]))
-        folders = [f"{self._folder(batch.number)}/{subfolder}" for batch in manifest.batches]
+        folders = [f"{self._folder(batch.number).path}/{subfolder}" for batch in manifest.batches]
         return reader.option("basePath", self._location.path).parquet(*folders)
 
     def _add_batch(
-        self, rows: DataFrame, earlier: _Manifest | None, key: Sequence[str], delete: DataFrame | None = None
+        self, rows: DataFrame, earlier: Manifest | None, key: Sequence[str], delete: DataFrame | None = None
     ) -> int:
-        earlier = earlier or _Manifest([], [], rows.schema)
-        if key and earlier.key and set(key) != set(earlier.key):
-            raise SchemaError(f"table {self._location.name} is keyed by {', '.join(earlier.key)}")
-        earlier = _Manifest(earlier.batches, earlier.key or list(key), _widened(earlier.schema, rows.schema))
+        earlier = (earlier or Manifest(rows.schema)).admitting(rows.schema, key)
         changes = rows.withColumn(_DELETED, F.lit(False))
         if delete is not None:
             changes = changes.unionByName(delete.select(*key, F.lit(True).alias(_DELETED)), allowMissingColumns=True)
-        manifest = self._commit(changes.withColumn(_REPLACES, _may_be_stored(earlier) if key else F.lit(False)), earlier)
+        replaces = earlier.may_hold_key() if key else F.lit(False)
+        manifest = self._commit(changes.withColumn(_REPLACES, replaces), earlier)
         if len(manifest.batches) > MAX_BATCHES:
-            self._fold(manifest, kept=_outweighing(manifest.batches))
+            self._merge(manifest, untouched=manifest.settled_batches())
         return manifest.batches[-1].rows
 
-    def _fold(self, manifest: _Manifest, kept: int) -> None:
-        """Merge all but the first ``kept`` batches into one."""
-        rows = self._unreplaced(manifest._replace(batches=manifest.batches[kept:])).drop(_BATCH)
-        if not kept:
+    def _merge(self, manifest: Manifest, untouched: Sequence[Batch]) -> None:
+        """Rewrite all batches after the ``untouched`` ones as one."""
+        rows = self._unreplaced(manifest.with_batches(manifest.batches[len(untouched) :])).drop(_BATCH)
+        if not untouched:
             rows = rows.where(~F.col(_DELETED)).withColumn(_REPLACES, F.lit(False))
-        scatter = F.xxhash64(*manifest.key or manifest.schema.names)
-        self._commit(rows.repartitionByRange(*_sort_order(rows), scatter), manifest._replace(batches=manifest.batches[:kept]))
+        ranges = rows.repartitionByRange(*_sort_order(rows), F.xxhash64(*manifest.key or manifest.schema.names))
+        self._commit(ranges, manifest.with_batches(untouched))
 
-    def _commit(self, rows: DataFrame, earlier: _Manifest) -> _Manifest:
+    def _commit(self, rows: DataFrame, earlier: Manifest) -> Manifest:
         number, totals = max(self._numbers(), default=0) + 1, Observation()
         rows.sortWithinPartitions(_REPLACES, *_sort_order(rows)).observe(
             totals,
             F.count("*").alias("rows"),
             F.count_if(_REPLACES).alias("replacing_rows"),
-            F.max(_key_position(earlier)).alias("highest"),
-        ).write.partitionBy(_REPLACES).parquet(self._folder(number))
-        manifest = earlier._replace(batches=[*earlier.batches, _Batch(number, **totals.get)])
-        self._manifest_file(number).create_text(json.dumps({**manifest._asdict(), "schema": manifest.schema.jsonValue()}))
+            F.max(earlier.key_position()).alias("highest"),
+        ).write.partitionBy(_REPLACES).parquet(self._folder(number).path)
+        manifest = earlier.with_batches([*earlier.batches, Batch(number, **totals.get)])
+        (self._folder(number) / _MANIFEST).create_text(manifest.to_json())
         return manifest
 
-    def _manifest(self) -> _Manifest | None:
-        for number in reversed(self._numbers()):
-            if (file := self._manifest_file(number)).exists():
-                document = json.loads(file.read_text())
-                batches = [_Batch(*batch) for batch in document["batches"]]
-                return _Manifest(batches, document["key"], T.StructType.fromJson(document["schema"]))
-        return None
+    def _manifest(self) -> Manifest | None:
+        files = (self._folder(number) / _MANIFEST for number in reversed(self._numbers()))
+        return next((Manifest.from_json(file.read_text()) for file in files if file.exists()), None)
 
-    def _required_manifest(self) -> _Manifest:
+    def _required_manifest(self) -> Manifest:
         if (manifest := self._manifest()) is None:
             raise MissingDataError(f"there is no table at {self._location.path}")
         return manifest
@@ -169,11 +162,8 @@ class Table:
     def _numbers(self) -> list[int]:
         return self._location.numbered_children(f"{_BATCH}=")
 
-    def _folder(self, number: int) -> str:
-        return f"{self._location.path}/{_BATCH}={number}"
-
-    def _manifest_file(self, number: int) -> Location:
-        return self._location / f"{_BATCH}={number}/_manifest.json"
+    def _folder(self, number: int) -> Location:
+        return self._location / f"{_BATCH}={number}"
 
 
 @dataclass(frozen=True)
@@ -190,7 +180,7 @@ class Store:
     def table(self, name: str) -> Table:
         if not _is_table_name(name):
             raise ValueError(f"{name!r} is no table name; use letters, digits and underscores")
-        return Table(Location(self.spark, f"{self.path}/{name}"))
+        return Table(self.location / name)
 
     def read_all(self, names: Sequence[str] | None = None) -> dict[str, DataFrame]:
         """Every table, or those of ``names`` that exist, as of now and by name."""
@@ -210,33 +200,3 @@ def _without_bookkeeping(rows: DataFrame) -> DataFrame:
 
 def _sort_order(rows: DataFrame) -> list[str]:
     return [column for column in _SORT_COLUMNS if column in rows.columns][:1]
-
-
-def _key_position(manifest: _Manifest) -> Column:
-    """The key's last column, such as a ticket or a time, as a number; null if it is no such thing."""
-    data_type = manifest.schema[manifest.key[-1]].dataType if manifest.key else None
-    if isinstance(data_type, T.TimestampNTZType):
-        return epoch_micros(manifest.key[-1])
-    return (F.col(manifest.key[-1]) if isinstance(data_type, T.IntegralType) else F.lit(None)).cast("bigint")
-
-
-def _may_be_stored(manifest: _Manifest) -> Column:
-    """False for rows beyond every stored key. Most new rows are, which keeps the readers' anti join small."""
-    highest = [batch.highest for batch in manifest.batches if batch.rows]
-    if not highest or None in highest:
-        return F.lit(bool(highest))
-    return ~holds(_key_position(manifest) > max(highest))
-
-
-def _outweighing(batches: Sequence[_Batch]) -> int:
-    """How many leading batches each have more rows than all later ones together, and so can be left alone."""
-    sizes, most = [batch.rows for batch in batches], len(batches) - 2
-    return next((index for index in range(most) if sizes[index] <= sum(sizes[index + 1 :])), most)
-
-
-def _widened(stored: T.StructType, incoming: T.StructType) -> T.StructType:
-    """The stored columns and then any new ones. Columns may come and go but not change their type."""
-    for field in incoming:
-        if field.name in stored.names and stored[field.name].simpleString() != field.simpleString():
-            raise SchemaError(f"cannot store {field.simpleString()} in {stored[field.name].simpleString()}")
-    return T.StructType([*stored, *(field for field in incoming if field.name not in stored.names)])

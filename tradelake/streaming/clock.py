@@ -24,8 +24,8 @@ from tradelake.operators.clock_cache import (
 )
 from tradelake.operators.dedup import keep_last
 from tradelake.operators.joins import having_keys, lookup
-from tradelake.session import cached
 from tradelake.sources.store import Store, Table
+from tradelake.staging import cached
 from tradelake.streaming.runner import start_stream
 
 CLOCK_CHECKS = "clock_checks"

@@ -16,9 +16,9 @@ from pyspark.sql.streaming import StreamingQuery
 from tradelake.datasets import SERIES
 from tradelake.functions.numbers import holds
 from tradelake.functions.timeframes import STANDARD_TIMEFRAMES, Timeframes
+from tradelake.functions.times import epoch_micros
 from tradelake.operators.gaps import GAP_COLUMNS, cell_timeline, gap_between, occupied_cells
 from tradelake.operators.joins import lookup
-from tradelake.session import cached
 from tradelake.sources.store import Store
 from tradelake.streaming.runner import start_stream
 
@@ -42,26 +42,28 @@ def current_gaps(store: Store) -> DataFrame:
 
 def _apply(store: Store, interval: Column, batch: DataFrame) -> None:
     table = store.table(RATE_GAPS)
-    stored = table.read_if_exists()
-    pieces = occupied_cells(batch, SERIES, interval).withColumn("stored", F.lit(False))
-    if stored is not None:
-        earliest = pieces.groupBy(*SERIES).agg(F.min("first").alias("earliest"))
+    pieces, in_reach = occupied_cells(batch, SERIES, interval), None
+    if (stored := table.read_if_exists()) is not None:
+        earliest = batch.groupBy(*SERIES).agg(epoch_micros(F.min("time")).alias("earliest"))
         in_reach = lookup(stored, earliest, SERIES, "left_semi", ~holds(F.col("resumed") < F.col("earliest")))
-        pieces = pieces.unionByName(in_reach.select(*_STRETCH, "last", F.lit(True).alias("stored")))
-    with cached(pieces) as pieces:
-        table.upsert(_merged(pieces.drop("stored"), interval), _STRETCH, delete=pieces.where("stored"))
+        pieces = pieces.unionByName(in_reach.select(*_STRETCH, "last"))
+    table.upsert(_merged(pieces, interval), _STRETCH, delete=in_reach)
 
 
 def _merged(pieces: DataFrame, interval: Column) -> DataFrame:
     """Join overlapping or adjacent pieces into stretches, each with the gap after it."""
-    timeline = cell_timeline(SERIES, interval)
-    reached = timeline.preceding_max(pieces, "reach", F.col("last"))
     adjoins = holds(gap_between(F.col("reach"), F.col("first"), interval)["missing_intervals"] < 1)
-    starts = F.when(~adjoins, F.col("first"))
-    labelled = timeline.preceding(reached.withColumn("start", starts), "earlier_start", F.col("start"))
+    labelled = (
+        cell_timeline(pieces, SERIES, interval)
+        .preceding_max("reach", F.col("last"))
+        .with_columns(start=F.when(~adjoins, F.col("first")))
+        .preceding_max("earlier_start", F.col("start"))
+        .rows
+    )
     # A piece that starts a stretch also tells the stretch before it where the series resumed.
-    extends = F.struct(F.coalesce("start", "earlier_start").alias("first"), "last", F.lit(None).alias("resumed"))
-    resumes = F.struct(F.col("earlier_start").alias("first"), F.lit(None).alias("last"), F.col("start").alias("resumed"))
+    start, earlier_start, nothing = F.col("start"), F.col("earlier_start"), F.lit(None)
+    extends = F.struct(F.coalesce(start, earlier_start).alias("first"), "last", nothing.alias("resumed"))
+    resumes = F.struct(earlier_start.alias("first"), nothing.alias("last"), start.alias("resumed"))
     claims = labelled.select(*SERIES, F.inline(F.array(extends, resumes))).where(F.isnotnull("first"))
     stretches = claims.groupBy(*_STRETCH).agg(F.max("last").alias("last"), F.max("resumed").alias("resumed"))
     return stretches.withColumns(gap_between(F.col("last"), F.col("resumed"), interval))

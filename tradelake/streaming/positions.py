@@ -12,8 +12,8 @@ from tradelake.datasets import HISTORY_DEALS, VERSION
 from tradelake.operators.deals import reconstruct_positions
 from tradelake.operators.dedup import newer_versions
 from tradelake.operators.joins import having_keys, lookup
-from tradelake.session import cached
 from tradelake.sources.store import Store
+from tradelake.staging import cached
 from tradelake.streaming.runner import start_stream
 
 POSITIONS = "positions"
