@@ -36,7 +36,7 @@ def test_load_query_and_publish_a_store(spark, run, tmp_path, capsys):
 
 
 def test_reports_are_exported_by_name(spark, run, data_root, tmp_path):
-    assert run("report --feed FEED --plan trade_stats --path OUT/stats.parquet") == 0
+    assert run("report trade_stats --feed FEED --path OUT/stats.parquet") == 0
     expected = ledger.trade_stats(spark, data_root / "sf0.001").collect()
     assert_same_rows(spark.read.parquet(f"{tmp_path}/stats.parquet").collect(), expected)
 

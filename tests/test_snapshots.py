@@ -23,7 +23,7 @@ def test_only_the_newest_successful_run_is_current(spark):
 def test_runs_of_one_second_stay_apart_and_failed_ones_are_hidden(spark):
     runs = [run(1, 5, account={"balance": 1.0}), run(2, 5, account={}), run(3, 4, account={"balance": 3.0})]
     runs = delivered(spark, SNAPSHOT_RUNS, [*runs, run(4, 5, "error", account={"balance": 99.0}), run(5, 6)])
-    assert values(snapshots.account_series(runs), "run_id") == [1, 2, 3]
+    assert values(snapshots.record_series(runs, "account"), "run_id") == [1, 2, 3]
     assert tuples(snapshots.account_overview(runs), "run_id", "balance") == [(2, None)]
 
 

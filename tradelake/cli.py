@@ -1,6 +1,6 @@
-"""The command line: one subcommand per job.
+"""The command line: one subcommand per job, and ``report <name>`` for each ready-made plan.
 
-A subcommand's options are its job's parameters, so their defaults live in one place: the job itself.
+A subcommand's options are its function's parameters, so their defaults live in one place.
 """
 
 from __future__ import annotations
@@ -9,17 +9,27 @@ import argparse
 import inspect
 import logging
 import sys
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Collection, Iterable, Sequence
+from functools import partial
 
 from pyspark.sql import SparkSession
 
-from tradelake.datasets import CLOCK_POLLS, DEFAULT_HISTORY, HISTORY, HISTORY_DEALS, LEGACY_RATES, RATES, SNAPSHOT_RUNS, TICKS
+from tradelake.datasets import (
+    CLOCK_POLLS,
+    DEFAULT_HISTORY,
+    HISTORY,
+    HISTORY_DEALS,
+    LEGACY_RATES,
+    RATES,
+    SNAPSHOT_RUNS,
+    TICKS,
+)
 from tradelake.jobs import collect, exports, legacy, metadata, publish, recording, update, views
 from tradelake.jobs.monitoring import UpdateLog
-from tradelake.plans.index import plans_by_name
+from tradelake.plans.index import Plan, plans_by_name
 from tradelake.session import build_session
 from tradelake.sources.feed import Feed
-from tradelake.sources.files import export
+from tradelake.sources.files import detect_format, export
 from tradelake.sources.store import WRITE_MODES, Store
 from tradelake.streaming import clock, gaps, gauges, history, positions
 from tradelake.streaming.runner import await_all
@@ -35,15 +45,17 @@ _STREAMS = {
 }
 
 
-def _report(feed: Feed, plan: str, path: str) -> None:
-    """Export one of the ready-made reports."""
-    export(plans_by_name()[plan](feed.spark, feed.folder), path)
+def _report(plan: Plan, feed: Feed, path: str, **settings: object) -> None:
+    file_format = detect_format(path)
+    export(plan(feed.spark, feed.folder, **settings), path, file_format)
 
 
-def _query(store: Store, sql: str, path: str) -> None:
-    """Export the answer to a SQL query over a store's deal and dashboard views."""
+def _query(store: Store, sql: str, path: str, series_names: Sequence[str] = ()) -> None:
+    """Export the answer to a SQL query over a store's deal and dashboard views and any named bar series."""
     views.create_deal_views(store)
     views.create_dashboard_views(store)
+    if series_names:
+        views.create_series_views(store, series_names)
     export(store.spark.sql(sql), path)
 
 
@@ -63,6 +75,18 @@ def _follow(
     await_all(history.start_history_updates(feed, store, datasets, interval_seconds, keep_going))
 
 
+def _follow_snapshots(
+    feed: Feed,
+    store: Store,
+    symbols: Sequence[str] | None = None,
+    records: Collection[str] = tuple(recording.RECORDS),
+    interval_seconds: float | None = None,
+) -> None:
+    """Record snapshot runs in a store as they arrive."""
+    runs = feed.stream(SNAPSHOT_RUNS)
+    await_all([history.start_snapshot_recording(runs, store, feed, symbols, records, interval_seconds)])
+
+
 def _maintain(feed: Feed, store: Store, stream: str, interval_seconds: float | None = None) -> None:
     """Keep a derived table current from its stream."""
     dataset, start = _STREAMS[stream]
@@ -86,16 +110,17 @@ _COMMANDS: dict[str, Callable] = {
     "follow": _follow,
     "maintain": _maintain,
     "record-snapshots": recording.record_snapshots,
+    "follow-snapshots": _follow_snapshots,
     "snapshot-symbols": metadata.snapshot_symbols,
     "import-legacy": _import_legacy,
     "publish": publish.publish,
     "compact": _compact,
     "status": _status,
     "query": _query,
-    "report": _report,
     "gaps": exports.export_stored_gaps,
     "export-rates": exports.export_rates,
     "export-ticks": exports.export_ticks,
+    "export-orders": exports.export_orders,
     "export-deals": exports.export_deals,
     "export-accounts": exports.export_account_summary,
     "export-receipts": exports.export_receipts,
@@ -103,62 +128,72 @@ _COMMANDS: dict[str, Callable] = {
 }
 
 _MOMENT = {"metavar": "TIME", "help": "ISO 8601; UTC unless it has an offset"}
-_SWITCH = {"action": argparse.BooleanOptionalAction}
+_SHARE = {"type": float, "metavar": "SHARE", "help": "from 0 to 1"}
 
-# How each job parameter is given on the command line.
-_OPTIONS: dict[str, dict] = {
+# How each parameter is given on the command line. None means that it is not.
+_OPTIONS: dict[str, dict | None] = {
     "feed": {"metavar": "FOLDER", "help": "where collectors deliver"},
-    "store": {"metavar": "FOLDER"},
-    "target": {"metavar": "FOLDER"},
     "path": {"help": "output path ending in .csv, .json, .parquet or .pq"},
     "file_format": {"choices": ("csv", "json", "parquet")},
     "if_exists": {"choices": WRITE_MODES},
     "datasets": {"nargs": "+", "choices": tuple(HISTORY)},
     "records": {"nargs": "*", "choices": tuple(recording.RECORDS)},
     "stream": {"choices": tuple(_STREAMS)},
-    "plan": {"choices": tuple(plans_by_name()), "metavar": "NAME", "help": "one of: %(choices)s"},
-    "table": {},
-    "sql": {},
     "symbols": {"nargs": "+", "metavar": "SYMBOL"},
     "group": {"help": "symbol pattern like *USD*"},
-    "series_names": {"nargs": "+", "metavar": "NAME"},
     "tickets": {"nargs": "+", "type": int, "metavar": "TICKET"},
-    "position_id": {"type": int},
     "magic": {"type": int, "help": "strategy tag"},
+    "deviation": {"type": int, "help": "largest price slip to accept, in points"},
     "filling_mode": {"help": "IOC, FOK or RETURN"},
     "timeframe": {"help": "name or code, like H1 or 16385"},
     "timeframes": {"nargs": "+", "metavar": "TIMEFRAME"},
     "tick_flags": {"help": "ALL, INFO, TRADE or a bit mask"},
-    "start": _MOMENT,
-    "end": _MOMENT,
-    "moment": _MOMENT,
-    "lookback_hours": {"type": float},
-    "interval_seconds": {"type": int},
-    "min_gap": {"type": int, "help": "fewest missing bars worth reporting"},
-    "include_account_events": _SWITCH,
-    "with_catalog": _SWITCH,
-    "count_stored": _SWITCH,
-    "keep_going": _SWITCH,
+    "min_gap": {"type": int, "help": "fewest missing intervals worth reporting"},
+    **dict.fromkeys(("store", "target"), {"metavar": "FOLDER"}),
+    **dict.fromkeys(("table", "sql", "comment"), {}),
+    **dict.fromkeys(("series_names", "names", "also_required"), {"nargs": "+", "metavar": "NAME"}),
+    **dict.fromkeys(("start", "end", "moment", "since", "fallback", "learn_before"), _MOMENT),
+    **dict.fromkeys(("ends", "moments"), {"nargs": "+", **_MOMENT}),
+    **dict.fromkeys(("count", "start_position", "position_id", "interval_seconds", "from_ms", "to_ms"), {"type": int}),
+    **dict.fromkeys(("hours", "seconds", "lookback_hours"), {"type": float}),
+    **dict.fromkeys(("ratio", "unit_ratio", "preserved_ratio", "sl_ratio", "tp_ratio"), _SHARE),
+    **dict.fromkeys(
+        ("strict", "include_account_events", "with_catalog", "count_stored", "keep_going"),
+        {"action": argparse.BooleanOptionalAction},
+    ),
+    **dict.fromkeys(("spark", "data_dir", "with_views", "on_copied")),
 }
 
 
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tradelake", description="Market data and account history on Spark.")
-    commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
+    commands = parser.add_subparsers(required=True, metavar="COMMAND")
     for name, job in _COMMANDS.items():
-        description = inspect.getdoc(job).replace("``", "")
-        command = commands.add_parser(name, help=description.splitlines()[0], description=description)
-        for parameter in inspect.signature(job).parameters.values():
-            if parameter.name in _OPTIONS:
-                flag, required = f"--{parameter.name.replace('_', '-')}", parameter.default is parameter.empty
-                command.add_argument(flag, required=required, default=argparse.SUPPRESS, **_OPTIONS[parameter.name])
+        _add_command(commands.add_parser, name, job).set_defaults(job=job)
+    report = commands.add_parser("report", help="Export one of the ready-made reports.")
+    reports = report.add_subparsers(required=True, metavar="NAME")
+    for name, plan in plans_by_name().items():
+        command = _add_command(reports.add_parser, name, plan)
+        command.set_defaults(job=partial(_report, plan))
+        for option in ("feed", "path"):
+            command.add_argument(f"--{option}", required=True, **_OPTIONS[option])
     return parser
 
 
+def _add_command(add_parser: Callable, name: str, function: Callable) -> argparse.ArgumentParser:
+    description = inspect.getdoc(function).replace("``", "")
+    command = add_parser(name, help=description.splitlines()[0], description=description)
+    for parameter in inspect.signature(function).parameters.values():
+        if (option := _OPTIONS[parameter.name]) is not None:
+            flag, required = f"--{parameter.name.replace('_', '-')}", parameter.default is parameter.empty
+            command.add_argument(flag, required=required, default=argparse.SUPPRESS, **option)
+    return command
+
+
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
     """Run one command and return its exit status: 2 if the arguments or the data were refused."""
     options = vars(build_parser().parse_args(arguments))
-    job = _COMMANDS[options.pop("command")]
+    job = options.pop("job")
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     spark = spark or build_session()
     for name, kind in {"feed": Feed, "store": Store}.items():

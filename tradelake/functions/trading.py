@@ -47,6 +47,11 @@ def by_side(order_type: Column | str, buy: Column | str, sell: Column | str) ->
     return F.when(order_type == BUY, as_column(buy)).when(order_type == SELL, as_column(sell))
 
 
+def ticket(number: Column | str) -> Column:
+    """The number of an order, deal or position. Brokers say "none" with 0 or less, which gives null."""
+    return F.when(as_column(number) > 0, as_column(number))
+
+
 def spread_ratio(bid: Column | str = "bid", ask: Column | str = "ask") -> Column:
     """The spread over the mid price: negative for a crossed quote, null unless both prices are valid."""
     bid, ask = as_column(bid), as_column(ask)

@@ -1,6 +1,7 @@
-"""Extracts and reports as files. The path's extension picks CSV, JSON or Parquet.
+"""Extracts and reports as files.
 
-Every job returns the rows as read back from the files it wrote.
+The path's extension picks CSV, JSON or Parquet, unless a ``file_format`` is given. Every job returns the
+rows as read back from the files it wrote.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ from pyspark.sql import DataFrame
 from tradelake.datasets import (
     BAR_VALUES,
     HISTORY_DEALS,
+    HISTORY_ORDERS,
     ORDER_REQUESTS,
     POSITION_SNAPSHOTS,
     RATES,
@@ -19,11 +21,13 @@ from tradelake.datasets import (
     SYMBOLS,
     TICK_VALUES,
     TICKS,
+    Dataset,
 )
 from tradelake.functions.timeframes import STANDARD_TIMEFRAMES, Timeframe, Timeframes
 from tradelake.functions.times import Moment
 from tradelake.operators import scans
 from tradelake.operators.gaps import rate_gap_report
+from tradelake.operators.normalize import stored_form
 from tradelake.operators.orders import preview_closes
 from tradelake.operators.quotes import market_state
 from tradelake.operators.receipts import execution_receipts
@@ -70,17 +74,42 @@ def export_ticks(
     return export(ticks.select(*TICKS.key, *TICK_VALUES), path)
 
 
+def export_orders(
+    feed: Feed,
+    path: PathName,
+    start: Moment | None = None,
+    end: Moment | None = None,
+    symbols: Symbols | None = None,
+    group: str | None = None,
+    tickets: Sequence[int] | None = None,
+    position_id: int | None = None,
+    file_format: str | None = None,
+) -> DataFrame:
+    """Export the finished orders that meet every criterion given, with their times in UTC."""
+    orders = matching(_ledger(feed, HISTORY_ORDERS, start, end), symbols, group, tickets, position_id)
+    return export(stored_form(orders), path, file_format)
+
+
 def export_deals(
     feed: Feed,
     path: PathName,
+    start: Moment | None = None,
+    end: Moment | None = None,
     symbols: Symbols | None = None,
     group: str | None = None,
     tickets: Sequence[int] | None = None,
     position_id: int | None = None,
     file_format: str | None = None,
 ) -> DataFrame:
-    """Export the deals that meet every criterion given; ``file_format`` overrides the extension."""
-    return export(matching(feed.current(HISTORY_DEALS), symbols, group, tickets, position_id), path, file_format)
+    """Export the deals that meet every criterion given."""
+    deals = matching(_ledger(feed, HISTORY_DEALS, start, end), symbols, group, tickets, position_id)
+    return export(deals, path, file_format)
+
+
+def _ledger(feed: Feed, dataset: Dataset, start: Moment | None, end: Moment | None) -> DataFrame:
+    if (start is None) != (end is None):
+        raise ValueError("give both a start and an end, or neither")
+    return feed.current(dataset) if start is None else scans.scan_range(feed.read(dataset), dataset, start, end)
 
 
 def export_account_summary(feed: Feed, path: PathName) -> DataFrame:
@@ -124,11 +153,13 @@ def export_close_preview(
     tickets: Sequence[int] | None = None,
     magic: int | None = None,
     filling_mode: str | None = None,
+    deviation: int | None = None,
+    comment: str | None = None,
 ) -> DataFrame:
     """Export dry-run receipts for closing the chosen open positions, each with its request as JSON text."""
     positions = open_positions(feed.read(POSITION_SNAPSHOTS), feed.read(SNAPSHOT_RUNS))
     market = market_state(feed.read(TICKS), feed.read(SYMBOLS))
-    receipts = preview_closes(positions, market, symbols, group, tickets, magic, filling_mode)
+    receipts = preview_closes(positions, market, symbols, group, tickets, magic, filling_mode, deviation, comment)
     return export(receipts.select(*_CLOSE_RECEIPT), path)
 
 

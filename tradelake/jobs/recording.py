@@ -52,6 +52,13 @@ def record_snapshots(
     Run rows are written last, so a run never shows before all its rows do, and every table skips the
     runs it has, so a job that stopped midway can be repeated.
     """
+    return record_runs(feed.read(SNAPSHOT_RUNS), feed, store, symbols, records)
+
+
+def record_runs(
+    delivered: DataFrame, feed: Feed, store: Store, symbols: Symbols | None, records: Collection[str]
+) -> int:
+    """``record_snapshots`` for just the ``delivered`` runs, whose positions and orders are in ``feed``."""
     for record in records:
         require_choice("record", record, RECORDS)
 
@@ -62,7 +69,6 @@ def record_snapshots(
         recorded = pruned_to_span(stored, runs, "run_id").select("run_id").distinct()
         return lookup(rows, recorded, "run_id", "left_anti")
 
-    delivered = feed.read(SNAPSHOT_RUNS)
     with (
         UpdateLog(store).track(SNAPSHOT_RUNS.name) as update,
         cached(unrecorded(delivered, SNAPSHOT_RUNS.name, delivered)) as runs,

@@ -15,9 +15,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tradelake.datasets import RATES, SERIES
 from tradelake.errors import SchemaError
 from tradelake.functions.times import as_timestamp, epoch_seconds
 from tradelake.operators import deals
+from tradelake.operators.series import find_series, series_names
 from tradelake.operators.snapshots import observed_rows
 from tradelake.operators.validation import require_columns
 from tradelake.sources.store import Store
@@ -123,6 +125,14 @@ def create_dashboard_views(store: Store, prefix: str = DASHBOARD_PREFIX) -> list
     return create_views(store.spark, store.read_all(), DASHBOARD_VIEWS, prefix)
 
 
+def create_series_views(store: Store, names: Sequence[str]) -> None:
+    """Offer the stored bar series called ``names``, like ``rate_EURUSD__M1_1``, as views of those names."""
+    table = store.table(RATES.name)
+    rates = table.read()
+    for name, is_series in find_series(series_names(table.newest_times(SERIES)), names).items():
+        rates.where(is_series).drop(*SERIES).createOrReplaceTempView(f"`{name.replace('`', '``')}`")
+
+
 def describe_views(spark: SparkSession, names: Sequence[str], prefix: str = DASHBOARD_PREFIX) -> DataFrame:
     """Each dashboard view's number of rows and its first and last time, found by querying it."""
 

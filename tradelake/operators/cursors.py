@@ -6,14 +6,20 @@ forming at the last update is fetched again and replaced.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tradelake.functions.times import Moment, as_timestamp, utc_literal
+from tradelake.datasets import VERSION
+from tradelake.functions.times import SECOND, Moment, as_timestamp, epoch_micros, utc_literal
 from tradelake.operators.deals import cash_events, is_account_event
 from tradelake.operators.joins import lookup
+from tradelake.operators.timeline import Timeline
 from tradelake.operators.validation import missing_columns, require_columns
 
+_ARRIVALS_PER_SLICE = 100_000
+
 
 def series_cursors(stored: DataFrame | None, requested: DataFrame, fallback: Moment) -> DataFrame:
     """``start_time`` and ``is_fallback`` for every row of ``requested``, whose columns name a series.
@@ -64,6 +70,19 @@ def rows_from_cursors(
     return placed.where(time >= start).drop("start_time")
 
 
+def late_arrivals(rows: DataFrame, series: Sequence[str]) -> DataFrame:
+    """Per series, how many delivered rows came after a newer one, and how far behind the worst was.
+
+    An update that ran between the two has moved its cursor past the late row and never loads it.
+    """
+    timed = rows.dropna(subset="time").select(*series, VERSION, epoch_micros("time").alias("at"))
+    arrivals = Timeline.of(timed, series, [VERSION], _ARRIVALS_PER_SLICE).preceding_max("cursor", F.col("at"))
+    behind = F.when(F.col("cursor") > F.col("at"), (F.col("cursor") - F.col("at")) / SECOND)
+    return arrivals.rows.groupBy(*series).agg(
+        F.count("*").alias("row_count"), F.count(behind).alias("late_rows"), F.max(behind).alias("max_seconds_behind")
+    )
+
+
 def _newest_time(stored: DataFrame) -> Column:
     if "time" not in stored.columns:
         return F.max(F.lit(None).cast("timestamp_ntz")).alias("_newest")

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,7 +15,7 @@ from tradelake.functions.numbers import floor_div, or_zero
 from tradelake.functions.timeframes import STANDARD_TIMEFRAMES, Timeframes
 from tradelake.functions.times import MILLISECOND, SECOND, as_timestamp, epoch_micros, from_micros
 from tradelake.operators.joins import lookup
-from tradelake.operators.series import series_names
+from tradelake.operators.series import find_series, series_names
 from tradelake.operators.timeline import Timeline
 from tradelake.operators.validation import Outcome, require_price_series
 from tradelake.staging import measured
@@ -31,7 +33,8 @@ def find_gaps(rows: DataFrame, interval_seconds: int | Column, min_gap: int = 1)
     Works on any bar or quote table; whichever of ``symbol`` and ``timeframe`` it has name the series.
     The interval is fixed, or a column computed from those two, where null skips the series.
     ``gap_start`` and ``gap_end`` are the first and last missing time, so for rows off the grid the end
-    may precede the start. ``resumed_at`` is the time of the row after the gap.
+    may precede the start. ``resumed_at`` is the time of the row after the gap. Rows without a readable
+    time are ignored.
     """
     require_price_series(rows)
     require_positive(min_gap=min_gap)
@@ -82,14 +85,13 @@ def rate_gap_report(
 
     Each series is checked at its own bar length unless ``interval_seconds`` overrides it.
     """
-    catalog = series_names(rates, known).drop("timeframe_count")
+    catalog = measured(series_names(rates, known))
     if interval_seconds is not None:
         catalog = catalog.withColumn("granularity_seconds", F.lit(interval_seconds).cast("bigint"))
     if names is not None:
-        catalog = catalog.where(F.col("series_name").isin(list(names)))
-    catalog = measured(catalog)
-    chosen = rates if names is None else lookup(rates, catalog, SERIES, "left_semi")
-    gaps = find_gaps(chosen, known.seconds() if interval_seconds is None else interval_seconds, min_gap)
+        is_named = reduce(or_, find_series(catalog, names).values(), F.lit(False))
+        rates, catalog = rates.where(is_named), catalog.where(is_named)
+    gaps = find_gaps(rates, known.seconds() if interval_seconds is None else interval_seconds, min_gap)
     report = lookup(gaps, catalog, SERIES)
     return Outcome(
         report.select("series_name", *SERIES, "granularity", "granularity_seconds", *GAP_COLUMNS),

@@ -71,6 +71,24 @@ def with_order_margin(requests: DataFrame, market: DataFrame) -> DataFrame:
     return _with_lot_rate(requests, market).select(*requests.columns, margin.alias("order_margin"))
 
 
+def check_funds(requests: DataFrame, accounts: DataFrame, market: DataFrame) -> DataFrame:
+    """Whether each request alone fits its account's free margin, and the ``margin_free_after`` it.
+
+    ``verdict`` is ``ok`` or ``no_money``, or says what is missing: ``no_order``, ``no_price``, ``no_account``.
+    """
+    rows = lookup(with_order_margin(requests, market), accounts.select("login", "margin_free"), "login")
+    cost = valid("order_margin")
+    left = finite("margin_free") - cost
+    verdict = (
+        F.when(~_is_order(), "no_order")
+        .when(cost.isNull(), "no_price")
+        .when(left.isNull(), "no_account")
+        .when(left < 0, "no_money")
+        .otherwise("ok")
+    )
+    return rows.withColumns({"margin_free_after": left, "verdict": verdict}).drop("margin_free")
+
+
 def account_margin_ratio(requests: DataFrame, accounts: DataFrame, market: DataFrame) -> DataFrame:
     """The account's reported margin plus each request's, over equity.
 

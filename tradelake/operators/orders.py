@@ -10,22 +10,36 @@ from pyspark.sql import functions as F
 from tradelake.arguments import require_choice
 from tradelake.functions.numbers import holds, is_above_zero, or_zero, round_price, valid
 from tradelake.functions.symbols import has_symbol
-from tradelake.functions.trading import BUY, FILLING_MODES, by_side, choose_filling_mode, side_type
+from tradelake.functions.trading import (
+    BUY,
+    FILLING_MODES,
+    by_side,
+    choose_filling_mode,
+    normalize_volume,
+    side_type,
+    ticket,
+)
 from tradelake.operators.joins import lookup
 from tradelake.operators.margin import HOLDING
 from tradelake.operators.selection import Symbols, matching
 from tradelake.operators.sizing import size_orders
 from tradelake.operators.snapshots import position_sides
 
+# How long an order stays in force: until cancelled, for the day, or until a given time or day.
+TIME_MODES = ("GTC", "DAY", "SPECIFIED", "SPECIFIED_DAY")
+
 _DEFAULT_DIGITS = 8
+_FILLING_RULES = ("filling_mode", "trade_exemode")
+_VOLUME_RULES = ("volume_min", "volume_max", "volume_step")
 _OMIT_NULLS = {"ignoreNullFields": "true"}
 
 
-def with_order_limits(requests: DataFrame, market: DataFrame) -> DataFrame:
+def with_order_limits(requests: DataFrame, market: DataFrame, also: Sequence[str] = ()) -> DataFrame:
     """Add ``entry_price``, ``stop_loss`` and ``take_profit`` from ``side``, ``sl_ratio`` and ``tp_ratio``.
 
     A ratio of 0 asks for no level. ``status`` is ``ok``, ``violation`` for a level closer to the entry
     than the broker allows, or says why there are no prices: ``bad_ratio``, ``bad_side``, ``no_quote``.
+    The ``market`` columns named in ``also`` come along in the same join.
     """
     ratios = {"stop_loss": or_zero("sl_ratio"), "take_profit": or_zero("tp_ratio")}
     order_type = side_type("side")
@@ -41,19 +55,20 @@ def with_order_limits(requests: DataFrame, market: DataFrame) -> DataFrame:
     nearest = F.least(*[direction * (F.col(name) - entry) for name, direction in directions.items()])
     status = F.coalesce("_problem", F.when(nearest < F.col("_least_distance"), "violation"), F.lit("ok"))
     return (
-        lookup(requests, _price_rules(market), "symbol")
+        lookup(requests, _price_rules(market, also), "symbol")
         .withColumns({"_problem": problem, "_gain": by_side(order_type, F.lit(1.0), F.lit(-1.0))})
         .withColumn("entry_price", F.when(F.isnull("_problem"), quote))
         .withColumns(exact)
         .withColumns({name: round_price(name, "_digits") for name in exact})
-        .select(*requests.columns, status.alias("status"), "entry_price", *exact)
+        .select(*requests.columns, *also, status.alias("status"), "entry_price", *exact)
     )
 
 
-def _price_rules(market: DataFrame) -> DataFrame:
+def _price_rules(market: DataFrame, also: Sequence[str]) -> DataFrame:
     restricted = (F.col("trade_stops_level") > 0) & is_above_zero("point")
     return market.select(
         "symbol",
+        *also,
         F.col("bid").alias("_bid"),
         F.col("ask").alias("_ask"),
         F.coalesce(F.nullif("digits", F.lit(0)), F.lit(_DEFAULT_DIGITS)).alias("_digits"),
@@ -69,17 +84,49 @@ def trailing_stops(positions: DataFrame, market: DataFrame, ratio: float) -> Dat
     _require_distance(ratio=ratio)
     quotes = market.where(F.col("digits") >= 0).select("symbol", "bid", "ask", "digits")
     new, current = F.col("new_sl"), F.col("current_sl")
+    tighter = by_side("type", new > current, new < current)
     return (
         lookup(positions.where(F.col("ticket") > 0), quotes, "symbol", "inner")
         .withColumn("_exact", by_side("type", F.col("bid") * (1 - ratio), F.col("ask") * (1 + ratio)))
         .withColumns({"current_sl": valid("sl"), "new_sl": round_price("_exact", "digits")})
-        .where(F.isnotnull("_exact") & (current.isNull() | (F.signum(new - current) == _tightening())))
+        .where(F.isnotnull("_exact") & (current.isNull() | tighter))
         .select(*positions.columns, current, new)
     )
 
 
-def _tightening() -> Column:
-    return by_side("type", F.lit(1.0), F.lit(-1.0))
+def preview_market_orders(
+    requests: DataFrame,
+    market: DataFrame,
+    filling_mode: str | None = None,
+    time_mode: str = "GTC",
+    deviation: int | None = None,
+    comment: str | None = None,
+) -> DataFrame:
+    """For each request, the receipt of a dry run of its market order, with the ``request`` to send.
+
+    The volume is fitted to the symbol's steps and the ratios become prices. An order that must not be sent
+    is ``failed``; its ``reason`` is the status from ``with_order_limits``, or ``no_volume``.
+    """
+    require_choice("time mode", time_mode, TIME_MODES)
+    priced = with_order_limits(requests, market, also=[*_VOLUME_RULES, *_FILLING_RULES])
+    reason = F.coalesce(F.nullif("status", F.lit("ok")), F.when(F.col("requested_volume") == 0, "no_volume"))
+    receipts = priced.withColumn("requested_volume", normalize_volume()).select(
+        "request_id",
+        "login",
+        F.when(reason.isNull(), "dry_run").otherwise("failed").alias("status"),
+        reason.alias("reason"),
+        "symbol",
+        by_side(side_type("side"), F.lit("BUY"), F.lit("SELL")).alias("order_side"),
+        "requested_volume",
+        F.col("entry_price").alias("request_price"),
+        "stop_loss",
+        "take_profit",
+        ticket("position_id").alias("position_id"),
+        "magic",
+        _filling(filling_mode).alias("order_filling"),
+    )
+    terms = {"magic": F.col("magic"), "sl": F.col("stop_loss"), "tp": F.col("take_profit"), "time": F.lit(time_mode)}
+    return receipts.withColumn("request", _market_request(deviation, comment, **terms))
 
 
 def preview_closes(
@@ -100,10 +147,8 @@ def preview_closes(
     """
     if symbols is None and group is None and not tickets:
         raise ValueError("name the positions to close by symbol, group or ticket")
-    if filling_mode is not None:
-        require_choice("filling mode", filling_mode.upper(), FILLING_MODES)
     chosen = matching(positions, symbols, group, tickets, magic=magic)
-    rows = lookup(chosen, market.select("symbol", "bid", "ask", "filling_mode", "trade_exemode"), "symbol")
+    rows = lookup(chosen, market.select("symbol", "bid", "ask", *_FILLING_RULES), "symbol")
     is_long = holds(F.col("type") == BUY)
     price = F.when(is_long, F.col("bid")).otherwise(F.col("ask"))
     receipts = rows.withColumns(
@@ -112,22 +157,12 @@ def preview_closes(
             "order_side": F.when(is_long, "SELL").otherwise("BUY"),
             "requested_volume": or_zero(valid("volume")),
             "request_price": price,
-            "position_id": F.when(F.col("ticket") > 0, F.col("ticket")),
-            "order_filling": F.lit(filling_mode.upper()) if filling_mode else choose_filling_mode(),
+            "position_id": ticket("ticket"),
+            "order_filling": _filling(filling_mode),
         }
     )
-    request = _request_json(
-        symbol=F.col("symbol"),
-        side=F.col("order_side"),
-        volume=F.col("requested_volume"),
-        price=F.col("request_price"),
-        position=F.col("position_id"),
-        filling=F.col("order_filling"),
-        deviation=F.lit(deviation).cast("int"),
-        comment=F.lit(comment).cast("string"),
-        magic=F.lit(magic).cast("bigint"),
-    )
-    return receipts.withColumn("request", request).drop("bid", "ask", "filling_mode", "trade_exemode")
+    request = _market_request(deviation, comment, magic=F.lit(magic).cast("bigint"))
+    return receipts.withColumn("request", request).drop("bid", "ask", *_FILLING_RULES)
 
 
 def preview_level_changes(
@@ -175,6 +210,29 @@ def prepare_trades(
     return priced.withColumn("status", F.when(unsized, "no_volume").otherwise(F.col("status")))
 
 
+def _filling(mode: str | None) -> Column:
+    """The given filling mode, or else the first that each symbol supports."""
+    if mode is None:
+        return choose_filling_mode()
+    require_choice("filling mode", mode.upper(), FILLING_MODES)
+    return F.lit(mode.upper())
+
+
+def _market_request(deviation: int | None, comment: str | None, **terms: Column) -> Column:
+    """The request behind a dry run's receipt."""
+    return _request_json(
+        symbol=F.col("symbol"),
+        side=F.col("order_side"),
+        volume=F.col("requested_volume"),
+        price=F.col("request_price"),
+        position=F.col("position_id"),
+        filling=F.col("order_filling"),
+        deviation=F.lit(deviation).cast("int"),
+        comment=F.lit(comment).cast("string"),
+        **terms,
+    )
+
+
 def _request_json(**fields: Column) -> Column:
     return F.to_json(F.struct(*[value.alias(name) for name, value in fields.items()]), _OMIT_NULLS)
 

@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tradelake.functions.json_text import integer_field, json_object, number_field, string_field
-from tradelake.functions.numbers import as_column, or_zero, valid
-from tradelake.functions.trading import by_side, side_type
+from tradelake.functions.numbers import or_zero, valid
+from tradelake.functions.trading import by_side, side_type, ticket
 
 # The return codes with which a broker accepts a request, and what each means.
 ACCEPTED = {10008: "placed", 10009: "filled", 10010: "partial_fill"}
@@ -53,9 +53,9 @@ def execution_receipts(requests: DataFrame) -> DataFrame:
             valid("_volume").alias("filled_volume"),
             valid("price").alias("request_price"),
             valid("_price").alias("filled_price"),
-            _ticket("_order").alias("order_ticket"),
-            _ticket("_deal").alias("deal_ticket"),
-            F.coalesce(_ticket("_position"), _ticket("position_id")).alias("position_id"),
+            ticket("_order").alias("order_ticket"),
+            ticket("_deal").alias("deal_ticket"),
+            F.coalesce(ticket("_position"), ticket("position_id")).alias("position_id"),
             F.coalesce("_magic", "magic").alias("magic"),
             F.coalesce("error", string_field(reply["comment"])).alias("comment"),
             "dry_run",
@@ -63,8 +63,3 @@ def execution_receipts(requests: DataFrame) -> DataFrame:
             F.when(reply.isNotNull(), F.col("response")).alias("response"),
         )
     )
-
-
-def _ticket(number: Column | str) -> Column:
-    """Brokers say "none" with 0 or a negative number."""
-    return F.when(as_column(number) > 0, as_column(number))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tradelake.arguments import require_not_negative, require_positive
 from tradelake.datasets import RATES, SERIES, VERSION
+from tradelake.errors import MissingDataError
 from tradelake.functions.numbers import or_zero, valid
 from tradelake.functions.timeframes import STANDARD_TIMEFRAMES, Timeframe, Timeframes
 from tradelake.operators.dedup import keep_last
@@ -28,9 +29,9 @@ def closed_bars(rates: DataFrame) -> DataFrame:
 
 
 def merge_accounts(rates: DataFrame) -> DataFrame:
-    """Each series wholly from the highest ``login`` that has it, since brokers' prices must not mix."""
+    """Of each series, the rows of the highest ``login`` that has it, since brokers' prices must not mix."""
     suppliers = rates.groupBy(*SERIES).agg(F.max("login").alias("login"))
-    return keep_last(lookup(rates, measured(suppliers), [*SERIES, "login"], "left_semi"), RATES.key)
+    return lookup(rates, measured(suppliers), [*SERIES, "login"], "left_semi")
 
 
 def latest_closed_bars(
@@ -110,6 +111,14 @@ def series_catalog(rates: DataFrame, known: Timeframes = STANDARD_TIMEFRAMES) ->
     return _described(extents, known)
 
 
+def find_series(catalog: DataFrame, names: Sequence[str]) -> dict[str, Column]:
+    """For each of the series ``names``, the filter that picks its bars. Every name must be in ``catalog``."""
+    found = catalog.where(F.col("series_name").isin(list(names))).select("series_name", *SERIES).collect()
+    if absent := sorted(set(names) - {row.series_name for row in found}):
+        raise MissingDataError(f"series not stored: {', '.join(absent)}")
+    return {name: (F.col("symbol") == symbol) & (F.col("timeframe") == code) for name, symbol, code in found}
+
+
 def resolve_series(
     catalog: DataFrame,
     symbols: Symbols,

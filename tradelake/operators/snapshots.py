@@ -72,6 +72,12 @@ def open_positions(position_rows: DataFrame, runs: DataFrame) -> DataFrame:
     return rows_of_current_runs(complete, runs)
 
 
+def history_of_positions(history: DataFrame, positions: DataFrame) -> DataFrame:
+    """The orders or deals that belong to ``open_positions``, each once, with the ``run_id`` that saw it open."""
+    held = positions.where(F.col("position_id") > 0).select("login", "position_id", "run_id").distinct()
+    return lookup(history, held, ["login", "position_id"], "inner")
+
+
 def observed_rows(rows: DataFrame, runs: DataFrame) -> DataFrame:
     """The rows of all successful runs as a time series: ``time`` is when the run observed them."""
     require_columns(rows, ["run_id"], "the snapshot table")
@@ -80,15 +86,15 @@ def observed_rows(rows: DataFrame, runs: DataFrame) -> DataFrame:
     return lookup(rows.drop("time"), times, "run_id", "inner")
 
 
-def account_series(runs: DataFrame) -> DataFrame:
-    """The account fields of every successful run, timed in epoch seconds."""
-    read = successful_runs(runs).where(F.isnotnull("account"))
-    return read.select(F.col("observed_at").alias("time"), "run_id", "login", "account.*")
+def record_series(runs: DataFrame, record: str) -> DataFrame:
+    """The ``account`` or ``terminal`` fields of every successful run that read them, timed in epoch seconds."""
+    read = successful_runs(runs).where(F.isnotnull(record))
+    return read.select(F.col("observed_at").alias("time"), "run_id", "login", f"{record}.*")
 
 
 def account_overview(runs: DataFrame) -> DataFrame:
-    """Each account's last point of ``account_series``, with its time as ``last_snapshot_ms``."""
-    latest = keep_last(account_series(account_runs(runs)), ["login"], ["time", "run_id"])
+    """Each account's latest figures, with their time as ``last_snapshot_ms``."""
+    latest = keep_last(record_series(account_runs(runs), "account"), ["login"], ["time", "run_id"])
     return latest.withColumn("last_snapshot_ms", F.try_multiply("time", F.lit(1_000)))
 
 

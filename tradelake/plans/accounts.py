@@ -18,7 +18,13 @@ def _runs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def account_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Balance, equity and margin over time."""
-    return snapshots.account_series(_runs(spark, data_dir)).drop("server")
+    return snapshots.record_series(_runs(spark, data_dir), "account").drop("server")
+
+
+def terminal_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each terminal's connection and trading permissions over time."""
+    readings = snapshots.record_series(_runs(spark, data_dir), "terminal")
+    return readings.select("time", "run_id", "login", "name", *snapshots.TERMINAL_GAUGES)
 
 
 def account_overview(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,6 +8,12 @@ SELECT observed_at AS time, run_id, login, account.currency, account.balance, ac
 FROM snapshot_runs WHERE status = 'ok' AND account IS NOT NULL
 """
 
+TERMINAL_SERIES = """
+SELECT observed_at AS time, run_id, login, terminal.name, terminal.connected, terminal.trade_allowed,
+    terminal.trade_expert
+FROM snapshot_runs WHERE status = 'ok' AND terminal IS NOT NULL
+"""
+
 ACCOUNT_OVERVIEW = f"""
 SELECT login, run_id, observed_at * 1000 AS last_snapshot_ms,
     account.balance, account.equity, account.margin_free, account.margin_level

@@ -39,3 +39,5 @@ IS_CLOSING = "type IN (0, 1) AND entry IN (1, 2, 3) AND symbol <> ''"
 BAR = "symbol, timeframe, time, open, high, low, close, tick_volume, spread, real_volume"
 TICK = "symbol, time_msc, time, bid, ask, last, volume, flags, volume_real"
 DEAL = "ticket, login, position_id, symbol, time, type, entry, volume, price, profit"
+ORDER = f"""ticket, login, symbol, {from_seconds("time_setup")} AS time_setup, {from_seconds("time_done")} AS time_done,
+    type, state, volume_initial, volume_current, price_open"""

@@ -10,3 +10,15 @@ UPDATE_ENDS = ("2025-03-05T12:00", "2025-03-11T12:00", "2025-03-14T12:00")
 BAR = (*RATES.key, *BAR_VALUES)
 TICK = (*TICKS.key, *TICK_VALUES)
 DEAL = ("ticket", "login", "position_id", "symbol", "time", "type", "entry", "volume", "price", "profit")
+ORDER = (
+    "ticket",
+    "login",
+    "symbol",
+    "time_setup",
+    "time_done",
+    "type",
+    "state",
+    "volume_initial",
+    "volume_current",
+    "price_open",
+)

@@ -3,15 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tradelake.datasets import HISTORY_DEALS, HISTORY_ORDERS, POSITION_SNAPSHOTS, SNAPSHOT_RUNS, TICKS
+from tradelake.datasets import HISTORY_DEALS, HISTORY_ORDERS, POSITION_SNAPSHOTS, SNAPSHOT_RUNS, TICKS, Dataset
 from tradelake.functions.symbols import in_group
 from tradelake.functions.times import Moment
 from tradelake.jobs.views import time_series
 from tradelake.operators import deals, reconciliation, scans, snapshots
-from tradelake.operators.joins import lookup
-from tradelake.plans.defaults import DEAL, SYMBOL_GROUP
+from tradelake.operators.normalize import stored_form
+from tradelake.plans.defaults import DEAL, ORDER, SYMBOL_GROUP
 from tradelake.sources.feed import Feed
 
 
@@ -76,12 +75,19 @@ def trade_history_with_account_events(spark: SparkSession, data_dir: str, group:
     return history.select(*DEAL, "is_account_event")
 
 
+def _behind_open_positions(feed: Feed, dataset: Dataset) -> DataFrame:
+    positions = snapshots.open_positions(feed.read(POSITION_SNAPSHOTS), feed.read(SNAPSHOT_RUNS))
+    return snapshots.history_of_positions(feed.current(dataset), positions)
+
+
 def deals_of_open_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The deals behind every position that is open now."""
-    feed = Feed(spark, data_dir)
-    positions = snapshots.open_positions(feed.read(POSITION_SNAPSHOTS), feed.read(SNAPSHOT_RUNS))
-    held = positions.where(F.col("position_id") > 0).select("login", "position_id", "run_id").distinct()
-    return lookup(feed.current(HISTORY_DEALS), held, ["login", "position_id"], "inner").select(*DEAL, "run_id")
+    return _behind_open_positions(Feed(spark, data_dir), HISTORY_DEALS).select(*DEAL, "run_id")
+
+
+def orders_of_open_positions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The finished orders behind every position that is open now."""
+    return stored_form(_behind_open_positions(Feed(spark, data_dir), HISTORY_ORDERS)).select(*ORDER, "run_id")
 
 
 def order_fill_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ from tradelake.plans.common_sql import (
     IN_GROUP,
     IS_CLOSING,
     IS_LISTED,
+    ORDER,
     ORDERS,
     POSITIONS,
     TICKS,
@@ -89,12 +90,15 @@ SELECT {DEAL}, coalesce(type NOT IN (0, 1), true) AS is_account_event
 FROM {DEALS} WHERE is_account_event OR ({IN_GROUP} AND {IS_LISTED})
 """
 
-DEALS_OF_OPEN_POSITIONS = f"""
-SELECT {DEAL}, run_id FROM {DEALS}
+_OF_OPEN_POSITIONS = f"""
 JOIN (SELECT DISTINCT login, position_id, run_id FROM {POSITIONS}) USING (login, position_id)
 WHERE position_id > 0
 """
 
+DEALS_OF_OPEN_POSITIONS = f"SELECT {DEAL}, run_id FROM {DEALS} {_OF_OPEN_POSITIONS}"
+
+ORDERS_OF_OPEN_POSITIONS = f"SELECT {ORDER}, run_id FROM {ORDERS} {_OF_OPEN_POSITIONS}"
+
 ORDER_FILL_RECONCILIATION = f"""
 WITH fills AS (
     SELECT order_ticket, sum(volume) AS lots, count(*) AS deals

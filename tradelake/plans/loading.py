@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradelake.datasets import HISTORY, HISTORY_DEALS, HISTORY_ORDERS, RATES, SYMBOLS, TICKS
+from tradelake.datasets import HISTORY, HISTORY_DEALS, HISTORY_ORDERS, RATES, SERIES, SYMBOLS, TICKS
 from tradelake.functions.times import Moment
 from tradelake.jobs import collect, metadata, recording, update
 from tradelake.jobs.monitoring import UpdateLog
@@ -15,7 +15,7 @@ from tradelake.jobs.views import create_deal_views
 from tradelake.operators import cursors
 from tradelake.operators.joins import stacked
 from tradelake.operators.selection import series_table
-from tradelake.plans.defaults import BAR, CURSOR_FALLBACK, DEAL, TICK, UPDATE_ENDS
+from tradelake.plans.defaults import BAR, CURSOR_FALLBACK, DEAL, ORDER, TICK, UPDATE_ENDS
 from tradelake.sources.feed import Feed
 from tradelake.sources.store import Store
 from tradelake.staging import cached, scratch_folder
@@ -40,6 +40,11 @@ def deal_cursors(spark: SparkSession, data_dir: str, fallback: Moment = CURSOR_F
     return stacked(kinds, "cursor_kind")
 
 
+def late_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per series, the bars that arrived behind its cursor, which only a stream is sure to load."""
+    return cursors.late_arrivals(Feed(spark, data_dir).read(RATES), SERIES)
+
+
 def collect_history(
     spark: SparkSession, data_dir: str, start: Moment = "2025-03-04", end: Moment = "2025-03-14T23:00"
 ) -> DataFrame:
@@ -94,9 +99,7 @@ def update_orders(
 ) -> DataFrame:
     """The stored orders after repeated updates that each fetch the trailing week again."""
     store = _backfilled(spark, data_dir, ends, datasets=[HISTORY_ORDERS.name], lookback_hours=lookback_hours)
-    terms = ("type", "state", "volume_initial", "volume_current", "price_open")
-    orders = store.table(HISTORY_ORDERS.name).read()
-    return orders.select("ticket", "login", "symbol", "time_setup", "time_done", *terms)
+    return store.table(HISTORY_ORDERS.name).read().select(*ORDER)
 
 
 def snapshot_symbol_metadata(

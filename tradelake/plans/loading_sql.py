@@ -24,6 +24,14 @@ FROM (SELECT DISTINCT symbol, unnest((SELECT list(timeframe) FROM timeframes)) A
 LEFT JOIN rates USING (symbol, timeframe) GROUP BY symbol, timeframe
 """
 
+LATE_BARS = """
+SELECT symbol, timeframe, count(*) AS row_count, count(behind) AS late_rows, max(behind) AS max_seconds_behind
+FROM (
+    SELECT *, nullif(epoch(max(time) OVER (PARTITION BY symbol, timeframe ORDER BY ingest_seq) - time), 0) AS behind
+    FROM rates
+) GROUP BY symbol, timeframe
+"""
+
 DEAL_CURSORS = f"""
 SELECT 'symbol' AS cursor_kind, symbol, {_CURSOR}
 FROM (SELECT DISTINCT symbol FROM symbols) LEFT JOIN {DEALS} USING (symbol) GROUP BY symbol

@@ -6,22 +6,44 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tradelake.datasets import RATES, SERIES, SYMBOLS, TICKS
+from tradelake.datasets import RATES, SERIES, SYMBOL_METADATA, SYMBOLS, TICKS
 from tradelake.functions.timeframes import Timeframe
 from tradelake.functions.times import Moment
 from tradelake.operators import gaps, quotes, scans, series
-from tradelake.plans.defaults import BAR, TICK
+from tradelake.operators.selection import Symbols, matching, only_series
+from tradelake.plans.defaults import BAR, SYMBOL_GROUP, TICK
 from tradelake.sources.feed import Feed
 
 
-def rates_from_date(spark: SparkSession, data_dir: str, start: Moment = "2025-03-06", count: int = 100) -> DataFrame:
+def _chosen_rates(feed: Feed, symbols: Symbols | None, timeframes: Sequence[Timeframe] | None) -> DataFrame:
+    codes = None if timeframes is None else feed.timeframes().resolve_all(timeframes)
+    return only_series(feed.read(RATES), symbols, codes)
+
+
+def rates_from_date(
+    spark: SparkSession,
+    data_dir: str,
+    start: Moment = "2025-03-06",
+    count: int = 100,
+    symbols: Symbols | None = None,
+    timeframes: Sequence[Timeframe] | None = None,
+) -> DataFrame:
     """A fixed number of bars per series, going forward from a date."""
-    return scans.rates_from(Feed(spark, data_dir).read(RATES), start, count).select(*BAR, "bar_number")
+    rates = _chosen_rates(Feed(spark, data_dir), symbols, timeframes)
+    return scans.rates_from(rates, start, count).select(*BAR, "bar_number")
 
 
-def latest_rates(spark: SparkSession, data_dir: str, count: int = 20, start_position: int = 5) -> DataFrame:
+def latest_rates(
+    spark: SparkSession,
+    data_dir: str,
+    count: int = 20,
+    start_position: int = 5,
+    symbols: Symbols | None = None,
+    timeframes: Sequence[Timeframe] | None = None,
+) -> DataFrame:
     """The latest bars of every series, from a position back."""
-    return scans.latest_rates(Feed(spark, data_dir).read(RATES), count, start_position).select(*BAR, "bar_position")
+    rates = _chosen_rates(Feed(spark, data_dir), symbols, timeframes)
+    return scans.latest_rates(rates, count, start_position).select(*BAR, "bar_position")
 
 
 def closed_bars(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,10 +51,24 @@ def closed_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     return series.closed_bars(Feed(spark, data_dir).read(RATES)).select(*BAR)
 
 
-def collect_closed_rates_across_accounts(spark: SparkSession, data_dir: str, count: int = 100) -> DataFrame:
+def latest_rates_across_accounts(spark: SparkSession, data_dir: str, count: int = 100) -> DataFrame:
+    """The latest bars of every series, the forming one included, each series from one account."""
+    supplied = series.merge_accounts(Feed(spark, data_dir).read(RATES))
+    return scans.latest_rates(supplied, count).select(*BAR, "login", "bar_position")
+
+
+def collect_closed_rates_across_accounts(
+    spark: SparkSession,
+    data_dir: str,
+    count: int = 100,
+    symbols: Symbols | None = None,
+    timeframes: Sequence[Timeframe] | None = None,
+    strict: bool = False,
+) -> DataFrame:
     """The latest closed bars of every series, each series from one account."""
     feed = Feed(spark, data_dir)
-    bars = series.latest_closed_bars(feed.read(RATES), count, known=feed.timeframes()).rows
+    rates = _chosen_rates(feed, symbols, timeframes)
+    bars = series.latest_closed_bars(rates, count, known=feed.timeframes(), strict=strict).rows
     return bars.select(*BAR, "granularity", "login", "bar_number")
 
 
@@ -51,6 +87,23 @@ def series_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     return series.series_catalog(feed.read(RATES), feed.timeframes())
 
 
+def resolve_series_names(
+    spark: SparkSession, data_dir: str, timeframes: Sequence[Timeframe] = ("M1", "H1"), strict: bool = False
+) -> DataFrame:
+    """The series name of every listed symbol in a few timeframes, and whether that series has bars."""
+    feed = Feed(spark, data_dir)
+    known = feed.timeframes()
+    catalog = series.series_names(feed.read(RATES), known)
+    return series.resolve_series(catalog, feed.listed_symbols(), timeframes, known, require_existing=strict)
+
+
+def symbols_in_group(spark: SparkSession, data_dir: str, group: str = SYMBOL_GROUP) -> DataFrame:
+    """The latest metadata and quote of every symbol in a group."""
+    feed = Feed(spark, data_dir)
+    state = quotes.market_state(matching(feed.read(TICKS), group=group), matching(feed.read(SYMBOLS), group=group))
+    return state.select("symbol", "bid", "ask", *SYMBOL_METADATA)
+
+
 def relative_bar_spread(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every bar's spread as a share of its price."""
     feed = Feed(spark, data_dir)
@@ -58,15 +111,29 @@ def relative_bar_spread(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ticks_from_date(
-    spark: SparkSession, data_dir: str, start: Moment = "2025-03-06", count: int = 500, flags: int | str = "INFO"
+    spark: SparkSession,
+    data_dir: str,
+    start: Moment = "2025-03-06",
+    count: int = 500,
+    tick_flags: int | str = "INFO",
+    symbols: Symbols | None = None,
 ) -> DataFrame:
     """A fixed number of quote ticks per symbol, going forward from a date."""
-    return scans.ticks_from(Feed(spark, data_dir).read(TICKS), start, count, flags).select(*TICK)
+    return scans.ticks_from(Feed(spark, data_dir).read(TICKS), start, count, tick_flags, symbols).select(*TICK)
 
 
-def recent_ticks(spark: SparkSession, data_dir: str, seconds: float = 86_400, count: int = 10_000) -> DataFrame:
+def recent_ticks(
+    spark: SparkSession,
+    data_dir: str,
+    seconds: float = 86_400,
+    count: int = 10_000,
+    end: Moment | None = None,
+    tick_flags: int | str = "ALL",
+    symbols: Symbols | None = None,
+) -> DataFrame:
     """Each symbol's last day of ticks, up to its own latest tick."""
-    return scans.recent_ticks(Feed(spark, data_dir).read(TICKS), seconds, count).select(*TICK)
+    ticks = Feed(spark, data_dir).read(TICKS)
+    return scans.recent_ticks(ticks, seconds, count, end, tick_flags, symbols).select(*TICK)
 
 
 def newest_ticks_overall(spark: SparkSession, data_dir: str, count: int = 1_000) -> DataFrame:

@@ -1,6 +1,6 @@
 """The bar and tick reports in DuckDB SQL."""
 
-from tradelake.plans.common_sql import BAR, BARS, QUOTES, TICK, TICKS, last_per, valid
+from tradelake.plans.common_sql import BAR, BARS, IN_GROUP, METADATA, QUOTES, TICK, TICKS, last_per, valid
 
 _OLDEST_FIRST = "(row_number() OVER (PARTITION BY symbol, timeframe ORDER BY time))::INT"
 _NEWEST_FIRST = "(row_number() OVER (PARTITION BY symbol, timeframe ORDER BY time DESC))::INT"
@@ -33,6 +33,11 @@ CLOSED_BARS = f"SELECT {BAR} FROM {BARS} QUALIFY {_NEWEST_FIRST} > 1"
 
 _SUPPLIED = "(SELECT * FROM rates QUALIFY login = max(login) OVER (PARTITION BY symbol, timeframe))"
 
+LATEST_RATES_ACROSS_ACCOUNTS = f"""
+SELECT {BAR}, login, {_NEWEST_FIRST} - 1 AS bar_position
+FROM {last_per("symbol, timeframe, time", _SUPPLIED)} QUALIFY bar_position < 100
+"""
+
 COLLECT_CLOSED_RATES_ACROSS_ACCOUNTS = f"""
 WITH closed AS (
     SELECT * FROM {last_per("symbol, timeframe, time", _SUPPLIED)} QUALIFY {_NEWEST_FIRST} BETWEEN 2 AND 101
@@ -62,6 +67,21 @@ SELECT symbol, timeframe, granularity, granularity_seconds,
 FROM extents
 """
 
+RESOLVE_SERIES_NAMES = """
+WITH stored AS (SELECT symbol, list(DISTINCT timeframe) AS codes FROM rates GROUP BY symbol),
+targets AS (SELECT DISTINCT symbol, unnest([1, 16385])::BIGINT AS timeframe FROM symbols)
+SELECT symbol, timeframe,
+    'rate_' || symbol || '__' || if(len(codes) > 1, granularity || '_', '') || timeframe AS series_name,
+    coalesce(timeframe IN codes, false) AS "exists"
+FROM targets JOIN timeframes USING (timeframe) LEFT JOIN stored USING (symbol)
+"""
+
+SYMBOLS_IN_GROUP = f"""
+SELECT symbol, {valid("bid")} AS bid, {valid("ask")} AS ask, point, digits, trade_contract_size, volume_min,
+    volume_max, volume_step, trade_tick_size, trade_tick_value, currency_profit
+FROM {QUOTES} FULL JOIN {METADATA} USING (symbol) WHERE {IN_GROUP}
+"""
+
 RELATIVE_BAR_SPREAD = f"""
 SELECT b.symbol, timeframe, b.time, spread, {valid("s.point")} AS point,
     spread * {valid("s.point")} / {valid("close")} AS relative_spread

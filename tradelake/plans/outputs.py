@@ -20,7 +20,7 @@ from tradelake.jobs import exports, views
 from tradelake.jobs.recording import flat_record
 from tradelake.operators.joins import stacked
 from tradelake.operators.selection import matching
-from tradelake.plans.defaults import DEAL, SYMBOL_GROUP
+from tradelake.plans.defaults import DEAL, ORDER, SYMBOL_GROUP
 from tradelake.session import run_concurrently
 from tradelake.sources.feed import Feed
 from tradelake.sources.files import detect_format, export
@@ -45,6 +45,13 @@ def export_ticks_range(
     return exports.export_ticks(Feed(spark, data_dir), _output(spark, "ticks.parquet"), start, end, "TRADE")
 
 
+def export_orders_range(
+    spark: SparkSession, data_dir: str, start: Moment = "2025-03-04", end: Moment = "2025-03-13"
+) -> DataFrame:
+    """The orders set up in a date range, exported as JSON."""
+    return exports.export_orders(Feed(spark, data_dir), _output(spark, "orders.json"), start, end).select(*ORDER)
+
+
 def export_deals_formats(
     spark: SparkSession,
     data_dir: str,

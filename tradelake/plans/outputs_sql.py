@@ -8,6 +8,7 @@ from tradelake.plans.common_sql import (
     DEALS,
     IN_GROUP,
     IS_CLOSING,
+    ORDER,
     ORDERS,
     TICK,
     TICKS,
@@ -21,6 +22,10 @@ EXPORT_RATES_RANGE = f"SELECT {BAR} FROM {BARS} WHERE timeframe = 16385 AND {_IN
 
 EXPORT_TICKS_RANGE = f"SELECT {TICK} FROM {TICKS} WHERE flags & 24 <> 0 AND {_IN_RANGE}"
 
+EXPORT_ORDERS_RANGE = f"""
+SELECT * FROM (SELECT {ORDER} FROM {ORDERS}) WHERE time_setup BETWEEN '2025-03-04' AND '2025-03-13'
+"""
+
 EXPORT_DEALS_FORMATS = f"""
 SELECT unnest(['csv', 'json', 'parquet']) AS file_format, {DEAL}, coalesce(comment, '') AS comment
 FROM {DEALS} WHERE {IN_GROUP}

@@ -21,6 +21,8 @@ from tradelake.staging import scratch_folder
 PRESERVED_RATIO = 0.2
 UNIT_RATIO = 0.5
 
+_LEVEL_CHANGE = ("ingest_seq", "login", "ticket", "symbol", "order_side", "sl", "tp", "status", "request")
+
 
 def _market(feed: Feed) -> DataFrame:
     return quotes.market_state(feed.read(TICKS), feed.read(SYMBOLS))
@@ -59,6 +61,13 @@ def account_margin_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
     return ratios.select("request_id", "login", "lenient_ratio", "strict_ratio")
 
 
+def order_funds_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each requested order's margin, and whether its account has that much free."""
+    feed = Feed(spark, data_dir)
+    checked = margin.check_funds(feed.current(ORDER_REQUESTS), _accounts(feed), _market(feed))
+    return checked.select("request_id", "login", "symbol", "order_margin", "margin_free_after", "verdict")
+
+
 def symbol_margin_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
     """One symbol's margin over equity if each requested order were added."""
     feed = Feed(spark, data_dir)
@@ -115,6 +124,19 @@ def trailing_stop_updates(spark: SparkSession, data_dir: str, ratio: float = 0.0
     return updates.select("ingest_seq", "login", "ticket", "symbol", "type", "current_sl", "new_sl")
 
 
+def trailing_stop_preview(spark: SparkSession, data_dir: str, ratio: float = 0.01) -> DataFrame:
+    """The requests that would move the trailing stops, each keeping its position's take profit."""
+    feed = Feed(spark, data_dir)
+    updates = orders.trailing_stops(_positions(feed), _market(feed), ratio)
+    return orders.preview_level_changes(updates, stop_loss=F.col("new_sl")).select(*_LEVEL_CHANGE)
+
+
+def market_order_preview(spark: SparkSession, data_dir: str, filling_mode: str | None = None) -> DataFrame:
+    """The market order that each request would become at the latest quote, or why it would not be sent."""
+    feed = Feed(spark, data_dir)
+    return orders.preview_market_orders(feed.current(ORDER_REQUESTS), _market(feed), filling_mode).drop("request")
+
+
 def close_positions_preview(spark: SparkSession, data_dir: str, group: str = SYMBOL_GROUP) -> DataFrame:
     """The orders that would close all open positions in a symbol group."""
     path = f"{scratch_folder(spark, 'export')}/close_preview.parquet"
@@ -125,7 +147,7 @@ def sltp_change_preview(spark: SparkSession, data_dir: str, magic: int = STRATEG
     """The requests that would move the stops of one strategy's winning positions to break-even."""
     positions = matching(_positions(Feed(spark, data_dir)), magic=magic)
     changes = orders.preview_level_changes(positions, stop_loss=F.when(is_valid("profit"), F.col("price_open")))
-    return changes.select("ingest_seq", "login", "ticket", "symbol", "order_side", "sl", "tp", "status", "request")
+    return changes.select(*_LEVEL_CHANGE)
 
 
 def filling_modes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -76,6 +76,15 @@ SELECT request_id, login, if(isfinite(ratio), ratio, NULL) AS lenient_ratio,
 FROM costed
 """
 
+ORDER_FUNDS_CHECK = f"""
+SELECT request_id, login, symbol, if(is_order, cost, 0) AS order_margin,
+    if(isfinite(account.margin_free), account.margin_free - cost, NULL) AS margin_free_after,
+    CASE WHEN NOT is_order THEN 'no_order' WHEN cost IS NULL THEN 'no_price'
+        WHEN margin_free_after IS NULL THEN 'no_account'
+        WHEN margin_free_after < 0 THEN 'no_money' ELSE 'ok' END AS verdict
+FROM {_ORDERS} LEFT JOIN {CURRENT_RUNS} USING (login)
+"""
+
 SYMBOL_MARGIN_RATIO = f"""
 SELECT request_id, login, symbol, if(fails IS NULL, 0, held) AS held_margin,
     if(is_order, cost, 0) AS order_margin, (held_margin + order_margin) / equity AS margin_ratio
@@ -188,18 +197,38 @@ FROM (
 )
 """
 
-SLTP_CHANGE_PREVIEW = f"""
-SELECT *, 'dry_run' AS status,
-    json_merge_patch('{{}}', json_object('symbol', symbol, 'position', ticket, 'sl', sl, 'tp', tp))::VARCHAR
-        AS request
+MARKET_ORDER_PREVIEW = f"""
+SELECT request_id, login, if(reason IS NULL, 'dry_run', 'failed') AS status, reason, symbol,
+    CASE way WHEN 1 THEN 'BUY' WHEN -1 THEN 'SELL' END AS order_side, normalized_volume AS requested_volume,
+    entry_price AS request_price, stop_loss, take_profit, if(position_id > 0, position_id, NULL) AS position_id,
+    magic, CASE {_IOC} {_FOK} {_RETURN} ELSE 'IOC' END AS order_filling
 FROM (
-    SELECT ingest_seq, login, ticket, symbol, if(type = 0, 'BUY', 'SELL') AS order_side,
-        {valid("coalesce(if(isfinite(profit) AND profit > 0, price_open, NULL), sl)")} AS sl,
-        {valid("tp")} AS tp
-    FROM {POSITIONS} WHERE magic = 4100
-)
+    SELECT *, CASE WHEN status <> 'ok' THEN status WHEN normalized_volume = 0 THEN 'no_volume' END AS reason
+    FROM ({ORDER_LIMITS}) JOIN ({NORMALIZE_ORDER_VOLUMES}) USING (request_id)
+) JOIN {_ORDERS} USING (request_id, symbol)
 """
 
+
+def _level_changes(positions: str, new_stop: str) -> str:
+    return f"""
+    SELECT *, 'dry_run' AS status,
+        json_merge_patch('{{}}', json_object('symbol', symbol, 'position', ticket, 'sl', sl, 'tp', tp))::VARCHAR
+            AS request
+    FROM (
+        SELECT ingest_seq, login, ticket, symbol, if(type = 0, 'BUY', 'SELL') AS order_side,
+            {valid(f"coalesce({new_stop}, sl)")} AS sl, {valid("tp")} AS tp
+        FROM {positions}
+    )"""
+
+
+SLTP_CHANGE_PREVIEW = _level_changes(
+    f"{POSITIONS} WHERE magic = 4100", "if(isfinite(profit) AND profit > 0, price_open, NULL)"
+)
+
+TRAILING_STOP_PREVIEW = _level_changes(
+    f"{POSITIONS} JOIN (SELECT ingest_seq, new_sl FROM ({TRAILING_STOP_UPDATES})) USING (ingest_seq)", "new_sl"
+)
+
 FILLING_MODES = f"""
 SELECT symbol, CASE {_IOC} {_FOK} {_RETURN} ELSE 'IOC' END AS standard_mode,
     CASE {_FOK} {_RETURN} {_IOC} ELSE 'FOK' END AS fok_first_mode

@@ -1,17 +1,19 @@
-"""Keeping the stored history continuously current."""
+"""Keeping the stored history and snapshots continuously current."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from tradelake.datasets import DEFAULT_HISTORY, Dataset, history_datasets
+from tradelake.datasets import DEFAULT_HISTORY, SNAPSHOT_RUNS, Dataset, history_datasets
 from tradelake.jobs.monitoring import UpdateLog
+from tradelake.jobs.recording import RECORDS, record_runs
 from tradelake.operators.dedup import newer_versions
 from tradelake.operators.normalize import stored_form
+from tradelake.operators.selection import Symbols
 from tradelake.sources.feed import Feed
 from tradelake.sources.store import Store
 from tradelake.streaming.runner import start_stream
@@ -37,6 +39,22 @@ def start_history_updates(
     ]
 
 
+def start_snapshot_recording(
+    runs: DataFrame,
+    store: Store,
+    feed: Feed,
+    symbols: Symbols | None = None,
+    records: Collection[str] = tuple(RECORDS),
+    interval_seconds: float | None = None,
+) -> StreamingQuery:
+    """Record each arriving run in the five snapshot tables.
+
+    A run's positions and orders are read from ``feed``, so collectors must deliver them before the run.
+    """
+    record = partial(record_runs, feed=feed, store=store, symbols=symbols, records=records)
+    return start_stream(runs, store, SNAPSHOT_RUNS.name, record, interval_seconds)
+
+
 def _upsert(store: Store, dataset: Dataset, batch: DataFrame) -> None:
     table = store.table(dataset.name)
     with UpdateLog(store).track(dataset.name) as record:
