@@ -2,7 +2,7 @@ import shlex
 
 import pytest
 
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, tuples
 from tradelake.cli import main
 from tradelake.jobs.publish import read_published
 from tradelake.plans import ledger
@@ -26,12 +26,16 @@ def test_load_query_and_publish_a_store(spark, run, tmp_path, capsys):
     assert run("update --feed FEED --store OUT/s --symbols ZORKEL --end 2025-03-15 --no-with-catalog") == 0
     assert run("record-snapshots --feed FEED --store OUT/s --records account") == 0
     assert run("compact --store OUT/s --table history_deals") == 0
+    assert run("follow-snapshots --feed FEED --store OUT/s") == 0
+    assert run("maintain --feed FEED --store OUT/s --stream latest_quotes") == 0
+    assert run("export-table --store OUT/s --table rates --start 2025-03-04 --end 2025-03-05 --path OUT/day.csv") == 0
     assert run("gaps --store OUT/s --path OUT/gaps.json --min-gap 2") == 0
     assert run("query --store OUT/s --sql 'SELECT symbol FROM dashboard_trade_stats' --path OUT/stats.pq") == 0
     assert run("publish --store OUT/s --target OUT/copy") == 0
     assert run("status --store OUT/s") == 0
     assert spark.read.parquet(f"{tmp_path}/stats.pq").collect() == [("ZORKEL",)]
-    assert {"rates", "history_deals", "account_snapshots"} <= read_published(spark, tmp_path / "copy").keys()
+    published = read_published(spark, tmp_path / "copy")
+    assert {"rates", "history_deals", "account_snapshots", "latest_quotes"} <= published.keys()
     assert "last_success" in capsys.readouterr().out
 
 
@@ -41,12 +45,20 @@ def test_reports_are_exported_by_name(spark, run, data_root, tmp_path):
     assert_same_rows(spark.read.parquet(f"{tmp_path}/stats.parquet").collect(), expected)
 
 
+def test_a_report_takes_its_settings_as_options(spark, run, tmp_path):
+    options = "--symbols ZORKEL --timeframes m1 --count 2 --start-position 0"
+    assert run(f"report latest_rates --feed FEED --path OUT/bars.pq {options}") == 0
+    bars = tuples(spark.read.parquet(f"{tmp_path}/bars.pq"), "symbol", "timeframe", "bar_position")
+    assert bars == [("ZORKEL", 1, 0), ("ZORKEL", 1, 1)]
+
+
 @pytest.mark.parametrize(
     ("line", "message"),
     [
         ("export-rates --feed FEED --path OUT/a.csv --timeframe M7 --start 2025-03-03 --end 2025-03-04", "M7"),
         ("export-ticks --feed FEED --path OUT/a.pq --start 2025-03-04 --end 2025-03-03", "lies after"),
         ("export-deals --feed FEED --path OUT/a.xlsx", "unknown file extension"),
+        ("export-orders --feed FEED --path OUT/a.csv --start 2025-03-03", "both a start and an end"),
         ("preview-close --feed FEED --path OUT/a.csv", "by symbol, group or ticket"),
         ("gaps --store OUT/absent --path OUT/a.csv", "no table"),
     ],

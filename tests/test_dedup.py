@@ -76,6 +76,11 @@ def test_only_rows_in_a_scope_are_deduplicated(spark):
     assert tuples(dedup.deduplicate_scoped(kept, RATES, scopes)) == tuples(kept)
 
 
+def test_bars_a_microsecond_apart_are_no_copies_within_a_scope(spark):
+    bars = delivered(spark, RATES, [bar(0, 1.0), {**bar(0, 2.0), "time": at(microseconds=1)}])
+    assert dedup.deduplicate_scoped(bars, RATES, [scope(spark, "symbol string", ("A", at()))]).count() == 2
+
+
 def test_unusable_scopes_are_skipped_and_then_the_whole_table_is_deduplicated(spark):
     bars = delivered(spark, RATES, [bar(0, 1.0), bar(0, 9.9)])
     unusable, elsewhere = scope(spark, "venue string", ("X", at())), scope(spark, "symbol string", ("B", at()))

@@ -56,6 +56,12 @@ def test_record_json_sorts_keys_at_every_depth_and_keeps_nulls(spark):
     assert texts == ['{"a":[{"b":2,"y":1}],"m":{"c":2,"k":1},"z":null}', None]
 
 
+def test_record_json_keeps_infinite_numbers_apart_from_text(spark):
+    record = {"equity": -INF, "name": "Infinity", "path": '{"equity":"NaN"'}
+    rows = frame(spark, "x struct<equity: double, name: string, path: string>", [(record,)])
+    assert json.loads(rows.select(json_text.record_json("x", rows.schema["x"].dataType)).first()[0]) == record
+
+
 def test_json_object_accepts_nothing_but_one_whole_object(spark):
     # Made up for the test: broken broker replies.
     broken = ['{"a":', '{"a":1} x', '{"a":1},{"b":2}', "{'a':1}", '{"a":NaN}', "[]", "[{}]", "1", "null", "", None]

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tests.support import frame, physical_plan, settings, tuples, values
 from tradelake.operators.dedup import keep_last
 from tradelake.operators.joins import lookup
+from tradelake.operators.quotes import latest_ticks
 from tradelake.operators.ranking import number_rows, top_per_key
 from tradelake.operators.timeline import Timeline, as_of
 from tradelake.staging import measured
@@ -80,6 +81,7 @@ def test_as_of_equals_trying_every_state(spark, events):
     assert tuples(matched, "id", "state") == [(seq, newest(key, time)) for key, time, seq in probes]
 
 
+@pytest.mark.usefixtures("any_size")
 @pytest.mark.parametrize("newest", [False, True])
 @pytest.mark.parametrize("count", [1, 10, 5_000])
 def test_top_per_key_equals_deduplicating_and_then_ranking(events, count, newest):
@@ -88,6 +90,15 @@ def test_top_per_key_equals_deduplicating_and_then_ranking(events, count, newest
     assert tuples(top_per_key(events, ["key"], ["time"], count, newest)) == tuples(expected)
 
 
+def test_latest_ticks_equal_sorting_every_tick(spark):
+    chance = random.Random(4)
+    edges = [sign * 2**bits + step for sign in (-1, 1) for bits in (0, 31, 32, 62) for step in range(-20, 20)]
+    arrivals = chance.sample(sorted(set(edges)), 250)
+    rows = [(str(chance.randrange(40)), chance.choice([-(2**63), -1, 0, 2**31 - 1, 2**31]), seq) for seq in arrivals]
+    ticks = frame(spark, "symbol string, time_msc bigint, ingest_seq bigint", rows)
+    assert tuples(latest_ticks(ticks)) == tuples(keep_last(ticks, ["symbol"], ["time_msc", "ingest_seq"]))
+
+
 def test_number_rows_counts_across_ranges(spark):
     rows = spark.range(5_000).withColumn("score", F.col("id") * 7 % 13)
     with settings(spark, TINY_PARTITIONS):

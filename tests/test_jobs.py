@@ -3,7 +3,7 @@
 import pytest
 
 from tests.support import DAY_ZERO_SECONDS, at, deliver, delivered, frame, tuples, values
-from tradelake import SchemaError, TableExistsError
+from tradelake import MissingDataError, SchemaError, TableExistsError
 from tradelake.datasets import (
     HISTORY_DEALS,
     HISTORY_ORDERS,
@@ -135,6 +135,12 @@ def test_cursors_degrade_with_the_stored_columns(spark):
         assert hours(cursors.account_event_cursor(stored.drop(*dropped), fallback)) == [hour]
 
 
+@pytest.mark.usefixtures("any_size")
+def test_a_refetched_bar_is_not_late_but_an_older_one_is(spark):
+    rates = delivered(spark, RATES, [bar(minute, 1.0) for minute in (0, 5, 5, 2, 4, 6)] + [bar(0, 1.0, timeframe=5)])
+    assert tuples(cursors.late_arrivals(rates, ["timeframe"])) == [(1, 6, 2, 180.0), (5, 1, 0, None)]
+
+
 def test_a_bad_symbol_still_gets_its_metadata_row(feed, store, caplog):
     lookups = [("A", 0, 0.1), ("A", 9, 0.5), ("ZERO", 0, 0.1), ("ZERO", 1, 0.0)]
     deliver(feed, SYMBOLS, [{"symbol": s, "time": at(hours=h), "point": p, "digits": 1} for s, h, p in lookups])
@@ -186,6 +192,15 @@ def test_dashboard_views_lead_with_time_and_hide_failed_runs(spark, polled, stor
     assert tuples(spark.sql("SELECT time, run_id, balance FROM dashboard_account_snapshots")) == [(100, 1, 5.0)]
 
 
+def test_a_series_is_queried_by_its_name(spark, store):
+    store.table("rates").write(delivered(spark, RATES, [bar(0, 1.0), {**bar(0, 2.0), "symbol": "#US.500`/x"}]))
+    views.create_series_views(store, ["rate_A__1", "rate_#US.500`/x__1"])
+    assert tuples(spark.sql("SELECT close FROM rate_A__1")) == [(1.0,)]
+    assert tuples(spark.sql("SELECT close FROM `rate_#US.500``/x__1`")) == [(2.0,)]
+    with pytest.raises(MissingDataError, match="not stored: rate_A__5"):
+        views.create_series_views(store, ["rate_A__5"])
+
+
 def test_a_view_that_lost_its_columns_is_dropped(spark, store, caplog):
     deals = delivered(spark, HISTORY_DEALS, [deal(1, "A", 0, 0, entry=1, profit=2.0)])
     store.table("history_deals").write(deals)

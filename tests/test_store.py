@@ -1,11 +1,12 @@
 import random
 import re
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from tests.support import frame, physical_plan, tuples, values
+from tests.support import at, frame, physical_plan, tuples, values
 from tradelake import MissingDataError, SchemaError, Store, TableExistsError
 from tradelake.jobs.publish import publish, read_published
 from tradelake.sources import store as store_module
@@ -91,6 +92,30 @@ def test_any_mix_of_writes_survives_folding_and_compaction(spark, store, monkeyp
     assert len(table.unused_folders()) == len(list((store.path / "deals").iterdir())) - 1
 
 
+@pytest.mark.usefixtures("large_tables")
+def test_a_time_range_opens_only_its_days_and_the_unmerged_upserts(spark, store):
+    def deals(*items: tuple):
+        return frame(spark, "ticket bigint, time timestamp_ntz", [(ticket, at(hours=hour)) for ticket, hour in items])
+
+    table = store.table("deals")
+    table.write(deals((1, 0), (2, 25), (3, 26), (4, 47), (5, 50)), key=["ticket"])
+    table.upsert(deals((2, 70), (5, 30)), ["ticket"])
+    for file in store.path.glob("deals/*/*/_day=2024-01-01/*.parquet"):
+        file.write_text("made up for the test: unreadable, so that opening the file fails")
+    assert values(table.read_between(at(hours=24), at(hours=30)), "ticket") == [3, 5]
+    store.table("notes").write(rows(spark))
+    with pytest.raises(SchemaError, match="not ordered by time"):
+        store.table("notes").read_between(at(), at())
+
+
+@pytest.mark.usefixtures("any_size")
+def test_files_are_sorted_by_time(spark, store):
+    times = [at(hours=hour) for hour in random.Random(2).sample(range(60), 60)]
+    store.table("ticks").write(frame(spark, "time timestamp_ntz", zip(times)))
+    files = [pq.ParquetFile(file).read()["time"].to_pylist() for file in store.path.rglob("*.parquet")]
+    assert sum(map(len, files)) == len(times) and all(file == sorted(file) for file in files)
+
+
 @pytest.mark.usefixtures("large_tables")
 def test_newest_times_come_from_summaries_that_follow_every_write(spark, store):
     def newest() -> list[tuple]:

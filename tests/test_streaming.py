@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 from collections.abc import Callable
+from functools import partial
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -20,9 +21,10 @@ from tests.support import (
     tuples,
     values,
 )
-from tradelake.datasets import CLOCK_POLLS, HISTORY_DEALS, RATES, SERIES, SNAPSHOT_RUNS, TICKS
+from tradelake.datasets import CLOCK_POLLS, HISTORY_DEALS, POSITION_SNAPSHOTS, RATES, SERIES, SNAPSHOT_RUNS, TICKS
 from tradelake.functions.timeframes import STANDARD_TIMEFRAMES
 from tradelake.jobs.monitoring import UpdateLog
+from tradelake.jobs.recording import rows_per_run
 from tradelake.operators import clock_cache, quotes, snapshots
 from tradelake.operators.clock import revalidate
 from tradelake.operators.deals import reconstruct_positions
@@ -109,6 +111,16 @@ def test_history(feed, store, chance, assert_keeps_up):
     assert_keeps_up(HISTORY_DEALS, random_deals(chance), start, streamed, lambda: feed.current(HISTORY_DEALS))
 
 
+def test_runs_are_recorded_once_with_their_rows(feed, store, assert_keeps_up):
+    def batch():
+        return feed.read(SNAPSHOT_RUNS).selectExpr("run_id", "status", "run_id % 3 AS position_rows")
+
+    deliver(feed, POSITION_SNAPSHOTS, [{"run_id": run_id} for run_id in range(9) for _ in range(run_id % 3)])
+    runs = [{"run_id": run_id, "status": "ok" if run_id % 4 else "error"} for run_id in range(6)]
+    start = partial(history.start_snapshot_recording, feed=feed, records=["positions"])
+    assert_keeps_up(SNAPSHOT_RUNS, runs, start, lambda: rows_per_run(store), batch)
+
+
 def test_positions_follow_corrections(feed, store, chance, assert_keeps_up):
     def batch():
         return reconstruct_positions(feed.current(HISTORY_DEALS))

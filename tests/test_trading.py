@@ -68,6 +68,13 @@ def test_account_margin_ratio(spark):
     assert by_request(unknown, "lenient_ratio", "strict_ratio")[0] == (0.025, None)
 
 
+def test_the_funds_check_names_what_is_missing(spark):
+    asked = requests(spark, {}, {"side": "sell"}, {"volume": 0.0}, {"symbol": "UNQUOTED"}, {"login": 2})
+    checked = margin.check_funds(asked, account(spark, margin_free=25.0), market(spark, A={}))
+    expected = [("ok", 0.0), ("no_money", -25.0), ("no_order", None), ("no_price", None), ("no_account", None)]
+    assert by_request(checked, "verdict", "margin_free_after") == expected
+
+
 def test_a_request_adds_to_or_replaces_its_symbol_in_the_group(spark):
     held = positions(spark, ("A1", 0, 0.25), ("A2", 0, 0.35), ("A3", 0, 1.0), ("B", 0, 9.0))
     asked = requests(spark, {"symbol": "A1", "volume": 0.15}, {"symbol": "B"}, {"symbol": "A1", "side": "flat"})
@@ -156,6 +163,17 @@ def test_level_changes_keep_the_other_level_and_leave_out_absent_ones(spark):
     assert tuples(orders.preview_level_changes(held, stop_loss=90), "sl", "tp") == [(90.0, 120.0)]
 
 
+def test_a_market_order_is_fitted_priced_and_protected(spark):
+    asked = requests(spark, {"sl_ratio": 0.02, "magic": 7}, {"volume": 0.05}, {"side": "flat"}, {"tp_ratio": 0.001})
+    prices = market(spark, A={"trade_stops_level": 100})
+    ready, *failed = sorted(orders.preview_market_orders(asked, prices, "fok", time_mode="DAY").collect())
+    order = {"symbol": "A", "side": "BUY", "volume": 0.2, "price": 100, "sl": 98, "magic": 7}
+    assert (ready.status, json.loads(ready.request)) == ("dry_run", {**order, "filling": "FOK", "time": "DAY"})
+    assert [row.reason for row in failed if row.status == "failed"] == ["no_volume", "bad_side", "violation"]
+    with pytest.raises(ValueError, match="unknown time mode"):
+        orders.preview_market_orders(asked, prices, time_mode="SOON")
+
+
 def test_a_close_that_fails_leaves_the_others_alone(spark):
     held = positions(spark, ("A", 0, 0.5), ("UNQUOTED", 1, 1), ("A", 1, 1))
     prices = market(spark, A={"filling_mode": 1})

@@ -29,7 +29,7 @@ from tradelake.jobs.monitoring import UpdateLog
 from tradelake.plans.index import Plan, plans_by_name
 from tradelake.session import build_session
 from tradelake.sources.feed import Feed
-from tradelake.sources.files import detect_format, export
+from tradelake.sources.files import FORMATS, detect_format, export
 from tradelake.sources.store import WRITE_MODES, Store
 from tradelake.streaming import clock, gaps, gauges, history, positions
 from tradelake.streaming.runner import await_all
@@ -118,6 +118,7 @@ _COMMANDS: dict[str, Callable] = {
     "status": _status,
     "query": _query,
     "gaps": exports.export_stored_gaps,
+    "export-table": exports.export_table,
     "export-rates": exports.export_rates,
     "export-ticks": exports.export_ticks,
     "export-orders": exports.export_orders,
@@ -134,7 +135,7 @@ _SHARE = {"type": float, "metavar": "SHARE", "help": "from 0 to 1"}
 _OPTIONS: dict[str, dict | None] = {
     "feed": {"metavar": "FOLDER", "help": "where collectors deliver"},
     "path": {"help": "output path ending in .csv, .json, .parquet or .pq"},
-    "file_format": {"choices": ("csv", "json", "parquet")},
+    "file_format": {"choices": FORMATS},
     "if_exists": {"choices": WRITE_MODES},
     "datasets": {"nargs": "+", "choices": tuple(HISTORY)},
     "records": {"nargs": "*", "choices": tuple(recording.RECORDS)},

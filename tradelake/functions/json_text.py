@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column
@@ -12,8 +13,15 @@ from tradelake.functions.numbers import as_column, optional_int
 
 
 def record_json(record: Column | str, data_type: T.DataType) -> Column:
-    """Compact JSON with sorted keys and explicit nulls, so that equal records give equal text."""
-    return F.to_json(_with_sorted_keys(as_column(record), data_type), {"ignoreNullFields": "false"})
+    """Compact JSON with sorted keys and explicit nulls, so that equal records give equal text.
+
+    Spark puts ``NaN`` and ``Infinity`` in quotes. In a record's number fields they are written bare, so
+    that Python and DuckDB, like Spark, read them back as numbers.
+    """
+    text = F.to_json(_with_sorted_keys(as_column(record), data_type), {"ignoreNullFields": "false"})
+    fields = data_type.fields if isinstance(data_type, T.StructType) else []
+    numbers = "|".join(re.escape(field.name) for field in fields if field.dataType == T.DoubleType())
+    return F.regexp_replace(text, rf'([{{,]"(?:{numbers})":)"(NaN|-?Infinity)"', "$1$2") if numbers else text
 
 
 def _with_sorted_keys(value: Column, data_type: T.DataType) -> Column:

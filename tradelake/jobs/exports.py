@@ -31,7 +31,7 @@ from tradelake.operators.normalize import stored_form
 from tradelake.operators.orders import preview_closes
 from tradelake.operators.quotes import market_state
 from tradelake.operators.receipts import execution_receipts
-from tradelake.operators.selection import Symbols, matching
+from tradelake.operators.selection import Symbols, matching, only_symbols
 from tradelake.operators.snapshots import current_runs, open_positions
 from tradelake.operators.validation import report_offenders
 from tradelake.sources.feed import Feed
@@ -112,6 +112,13 @@ def _ledger(feed: Feed, dataset: Dataset, start: Moment | None, end: Moment | No
     return feed.current(dataset) if start is None else scans.scan_range(feed.read(dataset), dataset, start, end)
 
 
+def export_table(
+    store: Store, table: str, path: PathName, start: Moment, end: Moment, symbols: Symbols | None = None
+) -> DataFrame:
+    """Export a stored table's rows from ``start`` to ``end``."""
+    return export(only_symbols(store.table(table).read_between(start, end), symbols), path)
+
+
 def export_account_summary(feed: Feed, path: PathName) -> DataFrame:
     """Export each account's current run as one flat row, with its two records as JSON text."""
     summary = current_runs(feed.read(SNAPSHOT_RUNS)).select("login", "run_id", "observed_at", "account", "terminal")

@@ -55,33 +55,22 @@ def record_snapshots(
     return record_runs(feed.read(SNAPSHOT_RUNS), feed, store, symbols, records)
 
 
-def record_runs(
-    delivered: DataFrame, feed: Feed, store: Store, symbols: Symbols | None, records: Collection[str]
-) -> int:
-    """``record_snapshots`` for just the ``delivered`` runs, whose positions and orders are in ``feed``."""
+def record_runs(runs: DataFrame, feed: Feed, store: Store, symbols: Symbols | None, records: Collection[str]) -> int:
+    """``record_snapshots`` for just these ``runs``, whose positions and orders are in ``feed``."""
     for record in records:
         require_choice("record", record, RECORDS)
+    run_table = SNAPSHOT_RUNS.name
+    with UpdateLog(store).track(run_table) as update, cached(_unrecorded(runs, store, run_table, runs)) as new_runs:
 
-    def unrecorded(rows: DataFrame, name: str, runs: DataFrame) -> DataFrame:
-        stored = store.table(name).read_if_exists()
-        if stored is None:
-            return rows
-        recorded = pruned_to_span(stored, runs, "run_id").select("run_id").distinct()
-        return lookup(rows, recorded, "run_id", "left_anti")
-
-    with (
-        UpdateLog(store).track(SNAPSHOT_RUNS.name) as update,
-        cached(unrecorded(delivered, SNAPSHOT_RUNS.name, delivered)) as runs,
-    ):
-
-        def append(record: str) -> None:
+        def append_record(record: str) -> None:
             name = RECORDS[record]
-            if record in records or not store.table(name).exists():
-                rows = _record_rows(feed, runs, record, symbols).where(F.lit(record in records))
-                store.table(name).write(_conformed(unrecorded(rows, name, runs), name), "append")
+            if record in records:
+                _append(store, name, _unrecorded(_record_rows(feed, new_runs, record, symbols), store, name, new_runs))
+            elif not store.table(name).exists():
+                _append(store, name, new_runs.limit(0))
 
-        run_concurrently(store.spark, append, RECORDS)
-        update.rows_written = store.table(SNAPSHOT_RUNS.name).write(_conformed(runs, SNAPSHOT_RUNS.name), "append")
+        run_concurrently(store.spark, append_record, RECORDS)
+        update.rows_written = _append(store, run_table, new_runs)
     return update.rows_written
 
 
@@ -109,12 +98,19 @@ def _record_rows(feed: Feed, runs: DataFrame, record: str, symbols: Symbols | No
     return lookup(nearby, runs.select("run_id", "login"), "run_id", "inner")
 
 
-def _conformed(rows: DataFrame, table: str) -> DataFrame:
-    """Exactly the table's columns, with nulls for those that ``rows`` lack."""
-    present = set(rows.columns)
-    return rows.select(
-        [
-            (F.col(field.name) if field.name in present else F.lit(None)).cast(field.dataType).alias(field.name)
-            for field in T.StructType.fromDDL(_SCHEMAS[table])
-        ]
-    )
+def _unrecorded(rows: DataFrame, store: Store, table: str, runs: DataFrame) -> DataFrame:
+    """Those of ``rows``, all of which belong to ``runs``, whose run the table does not have yet."""
+    stored = store.table(table).read_if_exists()
+    if stored is None:
+        return rows
+    recorded = pruned_to_span(stored, runs, "run_id").select("run_id").distinct()
+    return lookup(rows, recorded, "run_id", "left_anti")
+
+
+def _append(store: Store, table: str, rows: DataFrame) -> int:
+    """Append exactly the table's columns, with nulls for those that ``rows`` lack."""
+    columns = [
+        (F.col(field.name) if field.name in rows.columns else F.lit(None)).cast(field.dataType).alias(field.name)
+        for field in T.StructType.fromDDL(_SCHEMAS[table])
+    ]
+    return store.table(table).write(rows.select(columns), "append")

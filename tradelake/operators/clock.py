@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tradelake.functions.numbers import holds, is_valid
+from tradelake.functions.numbers import floor_div, holds, is_valid
 from tradelake.functions.times import HOUR, MILLISECOND, SECOND, epoch_micros, from_epoch
 from tradelake.operators.joins import lookup
 from tradelake.operators.timeline import Timeline
@@ -127,8 +127,38 @@ def apply_offset(polls: DataFrame) -> DataFrame:
     )
 
 
-def refutes(cached_seconds: Column) -> Column:
-    """Whether a scored poll is evidence against a cached offset.
+def with_tolerance(scored: DataFrame) -> DataFrame:
+    """Add ``tolerated_from`` and ``tolerated_to``: a fresh poll refutes every cached offset outside them.
+
+    A tick can only be late, and by less than an offset step, so it tolerates at most two offsets: the one
+    at which it is on time, and the next higher. If it refutes both, the range is empty.
+    """
+    step = OFFSET_STEP // SECOND
+    on_time = -floor_div(CLOCK_TOLERANCE - F.col("raw"), OFFSET_STEP) * step
+    lower, upper = F.col("_on_time"), F.col("_on_time") + step
+    bounds = {
+        "tolerated_from": F.when(_refutes(lower), upper).otherwise(lower),
+        "tolerated_to": F.when(_refutes(upper), lower).otherwise(upper),
+    }
+    return scored.withColumn("_on_time", F.when(F.isnotnull("reason"), on_time)).withColumns(bounds).drop("_on_time")
+
+
+def revalidate(polls: DataFrame) -> DataFrame:
+    """Per calibrated attempt, its ``cached_offset`` and the first live poll that refutes it, if any."""
+    calibrated = calibrate(polls).where(F.col("status") == "calibrated")
+    offsets = calibrated.select(*ATTEMPT, F.col("offset_seconds").alias("cached_offset"))
+    live = with_tolerance(score_polls(polls).where((F.col("phase") == "live") & F.isnotnull("reason")))
+    opinions = live.groupBy(*ATTEMPT, "tolerated_from", "tolerated_to").agg(
+        F.min(F.struct("host_time", "poll_seq")).alias("first_poll")
+    )
+    refuting = ~F.col("cached_offset").between(F.col("tolerated_from"), F.col("tolerated_to"))
+    first = F.min(F.when(refuting, F.col("first_poll")))
+    watched = offsets.join(opinions, list(ATTEMPT), "left").groupBy(*offsets.columns)
+    return watched.agg(first["poll_seq"].alias("refuted_poll_seq"), first["host_time"].alias("refuted_at"))
+
+
+def _refutes(cached_seconds: Column) -> Column:
+    """Whether a fresh poll is evidence against a cached offset.
 
     A late tick looks like a lower offset. It is excused if it can be that old, given the time since the
     previous poll and how old that poll's tick was, but never by a whole offset step nor twice in a row.
@@ -136,20 +166,10 @@ def refutes(cached_seconds: Column) -> Column:
     cached = cached_seconds * SECOND
     previous_age = F.greatest(cached - F.col("previous_raw"), F.lit(0))
     oldest = F.least(F.col("elapsed") + previous_age, F.lit(OFFSET_STEP - CLOCK_TOLERANCE))
-    disagrees = F.isnotnull("reason") & ~F.col("offset_seconds").eqNullSafe(cached_seconds)
+    disagrees = ~F.col("offset_seconds").eqNullSafe(cached_seconds)
     return disagrees & (F.col("repeated") | ~_explained_by(cached, oldest))
 
 
-def revalidate(polls: DataFrame) -> DataFrame:
-    """Per calibrated attempt, its ``cached_offset`` and the first live poll that refutes it, if any."""
-    offsets = calibrate(polls).where(F.col("status") == "calibrated")
-    offsets = offsets.select(*ATTEMPT, F.col("offset_seconds").alias("cached_offset"))
-    refuting = (F.col("phase") == "live") & refutes(F.col("cached_offset"))
-    first = F.min(F.when(refuting, F.struct("host_time", "poll_seq")))
-    watched = lookup(score_polls(polls), offsets, ATTEMPT, "inner").groupBy(*offsets.columns)
-    return watched.agg(first["poll_seq"].alias("refuted_poll_seq"), first["host_time"].alias("refuted_at"))
-
-
 def _explained_by(offset: Column, oldest: Column) -> Column:
     """Whether a tick no older than ``oldest`` gives this poll's raw offset on a clock at ``offset``."""
     return F.col("raw").between(offset - oldest - CLOCK_TOLERANCE, offset + CLOCK_TOLERANCE)

@@ -78,20 +78,14 @@ def evidence_by_second(polls: DataFrame) -> DataFrame:
     ``tolerated_from`` to ``tolerated_to`` are refuted; both are null if no poll was fresh. Offsets below
     ``future_below`` would put a tick into the future.
     """
-    step = clock.OFFSET_STEP // SECOND
-    # A tick can only be late, and by less than a step, so it tolerates at most these two offsets.
-    on_time = -floor_div(clock.CLOCK_TOLERANCE - F.col("raw"), clock.OFFSET_STEP) * step
-    lower, upper, fresh = F.col("on_time"), F.col("on_time") + step, F.isnotnull("reason")
-    tolerated_from = F.when(clock.refutes(lower), upper).when(fresh, lower)
-    tolerated_to = F.when(clock.refutes(upper), lower).when(fresh, upper)
     lead = F.try_subtract("time", F.col("second") + clock.MAX_FUTURE_SKEW // SECOND)
-    scored = clock.score_polls(polls).withColumns({"second": floor_div("host", SECOND), "on_time": on_time})
+    scored = clock.with_tolerance(clock.score_polls(polls)).withColumn("second", floor_div("host", SECOND))
     return scored.groupBy(*STATE_KEY).agg(
         F.count_distinct("symbol", F.when(F.isnotnull("offset_seconds"), F.col("epoch"))).alias("samples"),
         F.min("offset_seconds").alias("lowest"),
         F.max("offset_seconds").alias("highest"),
-        F.max(tolerated_from).alias("tolerated_from"),
-        F.min(tolerated_to).alias("tolerated_to"),
+        F.max("tolerated_from").alias("tolerated_from"),
+        F.min("tolerated_to").alias("tolerated_to"),
         F.max(lead).alias("future_below"),
     )
 

@@ -75,17 +75,19 @@ def choose_key(dataset: Dataset, columns: Iterable[str]) -> tuple[str, ...] | No
     return next((key for key in dataset.keys if present.issuperset(key)), None)
 
 
-def deduplicate(rows: DataFrame, dataset: Dataset, keep_first: bool = False) -> DataFrame:
+def deduplicate(
+    rows: DataFrame, dataset: Dataset, keep_first: bool = False, resolution: int = MILLISECOND
+) -> DataFrame:
     """One row per key, with the number of ``versions`` it had. The columns present decide the key.
 
-    A ``time`` in the key is compared as a UTC instant cut to milliseconds, however it is encoded, and by
-    its raw text if it is unreadable. Without any usable key all rows stay.
+    A ``time`` in the key is compared as a UTC instant cut to ``resolution`` microseconds, however it is
+    encoded, and by its raw text if it is unreadable. Without any usable key all rows stay.
     """
     key = choose_key(dataset, rows.columns)
     if key is None:
         logger.warning("%s has no usable key; keeping all rows", dataset.name)
         return rows.withColumn("versions", F.lit(1).cast("bigint"))
-    return _collapse(rows, _comparable(rows, key), keep_first)
+    return _collapse(rows, _comparable(rows, key, resolution), keep_first)
 
 
 @dataclass(frozen=True)
@@ -117,7 +119,7 @@ def deduplicate_scoped(rows: DataFrame, dataset: Dataset, scopes: Sequence[Scope
         inside = F.col("in_scope") | holds(_instant(rows, scope.time_column) >= F.col("start_time"))
         tagged = lookup(tagged, measured(scope.starts), scope.series)
         tagged = tagged.withColumn("in_scope", inside).drop("start_time")
-    kept = deduplicate(tagged.where("in_scope"), dataset).drop("versions")
+    kept = deduplicate(tagged.where("in_scope"), dataset, resolution=1).drop("versions")
     return kept.unionByName(tagged.where("NOT in_scope"))
 
 
@@ -125,13 +127,13 @@ def _instant(rows: DataFrame, column: str) -> Column:
     return as_timestamp(column, rows.schema[column].dataType)
 
 
-def _comparable(rows: DataFrame, key: Sequence[str]) -> dict[str, Column]:
+def _comparable(rows: DataFrame, key: Sequence[str], resolution: int) -> dict[str, Column]:
     """What rows are grouped by: the key's own columns, with two stand-ins for its ``time``."""
     parts = {column: F.col(column) for column in reversed(key) if column != "time"}
     if "time" not in key:
         return parts
-    millis = floor_div(epoch_micros(_instant(rows, "time")), MILLISECOND)
-    return {"_millis": millis, **parts, "_unreadable": F.when(F.isnull("_millis"), F.col("time"))}
+    instant = floor_div(epoch_micros(_instant(rows, "time")), resolution)
+    return {"_instant": instant, **parts, "_unreadable": F.when(F.isnull("_instant"), F.col("time"))}
 
 
 def _collapse(rows: DataFrame, key: Mapping[str, Column], keep_first: bool) -> DataFrame:

@@ -15,8 +15,16 @@ from tradelake.operators.timeline import as_of
 
 
 def latest_ticks(ticks: DataFrame) -> DataFrame:
-    """Each symbol's newest tick, whatever its prices: a stale valid quote is worse than none."""
-    return keep_last(ticks, ["symbol"], ["time_msc", VERSION])
+    """Each symbol's newest tick, whatever its prices: a stale valid quote is worse than none.
+
+    Ordering by two columns would make Spark sort every tick. Among ticks that agree in the high bits of
+    time and arrival, the low bits of both fit one number, so a hash aggregation leaves only a few to sort.
+    """
+    high_bits = [F.shiftright("time_msc", 31), F.shiftright(VERSION, 32)]
+    low_bits = F.pmod("time_msc", 2**31) * 2**32 + F.pmod(VERSION, 2**32)
+    newest = [F.max_by(column, "_low_bits").alias(column) for column in ticks.columns if column != "symbol"]
+    candidates = ticks.withColumn("_low_bits", low_bits).groupBy("symbol", *high_bits).agg(*newest)
+    return keep_last(candidates.select(ticks.columns), ["symbol"], ["time_msc", VERSION])
 
 
 def latest_metadata(lookups: DataFrame) -> DataFrame:

@@ -3,14 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tradelake.arguments import require_positive
 from tradelake.operators.dedup import keep_last
-from tradelake.operators.joins import lookup
-from tradelake.staging import materialize
+from tradelake.staging import is_small, materialize
 
 
 def top_per_key(
@@ -37,7 +37,7 @@ def top_per_key(
 
     # Up to this count Spark itself ranks within each input partition first, but it lets all ties through.
     built_in_limit = int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold"))
-    if has_versions or count > built_in_limit:
+    if (has_versions or count > built_in_limit) and not is_small(rows):
         rows = leaders(rows.withColumn("_part", F.spark_partition_id()), [*keys, "_part"]).drop("_part")
     return leaders(rows, keys)
 
@@ -53,10 +53,12 @@ def in_ranges(rows: DataFrame, order: Sequence[Column | str], name: str) -> Data
 def number_rows(rows: DataFrame, order: Sequence[Column], name: str) -> DataFrame:
     """Add column ``name``, counting all rows from 1 in the given total order.
 
-    Rows are numbered within ordered ranges; only the ranges' row counts meet in one task.
+    Rows are numbered within ordered ranges, at most one per shuffle partition, and only the ranges' sizes
+    are collected.
     """
     ranged = in_ranges(rows, order, "_range")
-    so_far = F.sum("count").over(Window.orderBy("_range"))
-    offsets = ranged.groupBy("_range").count().select("_range", (so_far - F.col("count")).alias("_before"))
-    position = F.col("_before") + F.row_number().over(Window.partitionBy("_range").orderBy(*order))
-    return lookup(ranged, offsets, "_range").select(*rows.columns, position.alias(name))
+    sizes = dict(ranged.groupBy("_range").count().collect())
+    rows_before = accumulate((sizes.get(number, 0) for number in range(max(sizes, default=0))), initial=0)
+    offset = F.lit(list(rows_before)).cast("array<bigint>")[F.col("_range")]
+    position = offset + F.row_number().over(Window.partitionBy("_range").orderBy(*order))
+    return ranged.select(*rows.columns, position.alias(name))

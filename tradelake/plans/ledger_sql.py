@@ -26,8 +26,9 @@ SELECT position_id, symbol,
     sum(if(entry = 0, volume, 0)) AS volume_open,
     sum(if(entry IN (1, 2, 3), volume, 0)) AS volume_close,
     sum(if(entry = 2, volume, 0)) AS volume_reversal,
-    if(volume_open > 0, sum(if(entry = 0, price * volume, 0)) / volume_open, NULL) AS open_price,
-    if(volume_close > 0, sum(if(entry IN (1, 2, 3), price * volume, 0)) / volume_close, NULL) AS close_price,
+    sum(if(entry = 0, price * volume, 0)) / if(volume_open > 0, nullif(volume_open, 'NaN'), NULL) AS open_price,
+    sum(if(entry IN (1, 2, 3), price * volume, 0)) / if(volume_close > 0, nullif(volume_close, 'NaN'), NULL)
+        AS close_price,
     sum(profit) AS total_profit,
     count(*) FILTER (entry = 2) AS reversal_count,
     count(*) AS deals_count

@@ -7,11 +7,13 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tradelake.arguments import require_choice
 from tradelake.datasets import SYMBOLS, TIMEFRAMES, Dataset
 from tradelake.errors import TradelakeError
 from tradelake.functions.timeframes import STANDARD_TIMEFRAMES, Timeframes
 from tradelake.functions.times import Moment, utc_literal
 from tradelake.operators.dedup import keep_last
+from tradelake.sources.files import FORMATS, load
 from tradelake.sources.paths import Location, PathName
 
 MAX_TIMEFRAMES = 1_000
@@ -19,14 +21,18 @@ MAX_TIMEFRAMES = 1_000
 
 @dataclass(frozen=True)
 class Feed:
-    """A folder with one ``<dataset>.parquet`` file or folder per dataset."""
+    """A folder with one ``<dataset>.<file_format>`` file or folder per dataset: Parquet, JSON lines or CSV."""
 
     spark: SparkSession
     folder: PathName
+    file_format: str = "parquet"
     received_by: Moment | None = None
 
+    def __post_init__(self) -> None:
+        require_choice("format", self.file_format, FORMATS)
+
     def path(self, dataset: Dataset) -> str:
-        return f"{self.folder}/{dataset.name}.parquet"
+        return f"{self.folder}/{dataset.name}.{self.file_format}"
 
     def as_of(self, moment: Moment) -> Feed:
         """The feed as it stood at ``moment``, which makes a job repeatable and lets it be backfilled."""
@@ -34,14 +40,14 @@ class Feed:
 
     def read(self, dataset: Dataset) -> DataFrame:
         """All delivered rows under the declared schema, repeats and outdated versions included."""
-        rows = self.spark.read.schema(dataset.schema).parquet(self.path(dataset))
+        rows = load(self.spark.read, self.path(dataset), dataset.schema, self.file_format)
         if self.received_by is not None and "received_at" in rows.columns:
             rows = rows.where(F.col("received_at") <= utc_literal(self.received_by))
         return rows
 
     def read_as_delivered(self, dataset: Dataset) -> DataFrame:
         """All rows with the columns that the files really have."""
-        return self.spark.read.parquet(self.path(dataset))
+        return load(self.spark.read, self.path(dataset), None, self.file_format)
 
     def current(self, dataset: Dataset) -> DataFrame:
         """One row per natural key: its last version, or any copy in a log that has no versions."""
@@ -49,10 +55,10 @@ class Feed:
 
     def stream(self, dataset: Dataset, max_files_per_batch: int = 1_000) -> DataFrame:
         """The dataset as a stream that picks up files as collectors deliver them."""
-        reader = self.spark.readStream.schema(dataset.schema)
-        reader = reader.options(maxFilesPerTrigger=max_files_per_batch, recursiveFileLookup=True)
+        reader = self.spark.readStream.options(maxFilesPerTrigger=max_files_per_batch, recursiveFileLookup=True)
         # As a glob, the path may name a single file, or a folder that no collector has created yet.
-        return reader.parquet(f"{self.folder}/{{{dataset.name}.parquet}}")
+        glob = f"{self.folder}/{{{dataset.name}}}.{self.file_format}"
+        return load(reader, glob, dataset.schema, self.file_format)
 
     def listed_symbols(self) -> DataFrame:
         """Every symbol whose metadata was ever looked up."""

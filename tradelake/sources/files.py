@@ -7,14 +7,18 @@ from __future__ import annotations
 
 from pathlib import PurePosixPath
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import DataStreamReader
 
 from tradelake.arguments import require_choice
 from tradelake.errors import TableExistsError
 from tradelake.functions.json_text import record_json
 from tradelake.sources.paths import Location, PathName
 
+FORMATS = ("csv", "json", "parquet")
+
 _EXTENSIONS = {".csv": "csv", ".json": "json", ".parquet": "parquet", ".pq": "parquet"}
 _MARKER = "_EXPORT"
 
@@ -36,9 +40,9 @@ _WRITE_OPTIONS = {
     "parquet": {},
 }
 # A bare empty field is null and a quoted one is empty text. Spark only tells them apart when its null
-# marker is something else, here a Unicode noncharacter.
+# marker is something else, here a Unicode noncharacter. A header must name the schema's columns.
 _READ_OPTIONS = {
-    "csv": {**_CSV_DIALECT, "multiLine": True, "nullValue": "\uffffnull"},
+    "csv": {**_CSV_DIALECT, "multiLine": True, "enforceSchema": False, "nullValue": "\uffffnull"},
     "json": {},
     "parquet": {},
 }
@@ -47,7 +51,7 @@ _READ_OPTIONS = {
 def detect_format(path: PathName, file_format: str | None = None) -> str:
     """The explicit format if there is one, else the one that the path's extension stands for."""
     if file_format is not None:
-        require_choice("format", file_format.lower(), _WRITE_OPTIONS)
+        require_choice("format", file_format.lower(), FORMATS)
         return file_format.lower()
     extension = PurePosixPath(path).suffix.lower()
     require_choice("file extension", extension, _EXTENSIONS)
@@ -56,8 +60,7 @@ def detect_format(path: PathName, file_format: str | None = None) -> str:
 
 def flatten_records(rows: DataFrame) -> DataFrame:
     """Turn every nested column into JSON text, so that the rows fit a flat file."""
-    nested = [field for field in rows.schema if isinstance(field.dataType, T.StructType | T.ArrayType | T.MapType)]
-    return rows.withColumns({field.name: record_json(field.name, field.dataType) for field in nested})
+    return rows.withColumns({name: record_json(name, kind) for name, kind in _nested_columns(rows.schema).items()})
 
 
 def export(rows: DataFrame, path: PathName, file_format: str | None = None) -> DataFrame:
@@ -86,5 +89,23 @@ def read_export(
     spark: SparkSession, path: PathName, schema: T.StructType | str, file_format: str | None = None
 ) -> DataFrame:
     """Read CSV, JSON or Parquet files under a declared schema."""
-    file_format = detect_format(path, file_format)
-    return spark.read.format(file_format).schema(schema).options(**_READ_OPTIONS[file_format]).load(str(path))
+    return load(spark.read, path, schema, detect_format(path, file_format))
+
+
+def load(
+    reader: DataFrameReader | DataStreamReader, path: PathName, schema: T.StructType | str | None, file_format: str
+) -> DataFrame:
+    """Load files as ``export`` writes them, in batch or as a stream. Without a schema the files decide."""
+    reader = reader.format(file_format).options(**_READ_OPTIONS[file_format])
+    if schema is None or file_format != "csv":
+        return reader.load(str(path), schema=schema)
+    declared = T.StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    nested = _nested_columns(declared)
+    flat = [T.StructField(field.name, T.StringType()) if field.name in nested else field for field in declared]
+    rows = reader.load(str(path), schema=T.StructType(flat))
+    return rows.withColumns({name: F.from_json(name, kind) for name, kind in nested.items()})
+
+
+def _nested_columns(schema: T.StructType) -> dict[str, T.DataType]:
+    nested = T.StructType | T.ArrayType | T.MapType
+    return {field.name: field.dataType for field in schema if isinstance(field.dataType, nested)}

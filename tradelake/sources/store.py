@@ -4,6 +4,8 @@ Plain Parquet has no MERGE, and rewriting files in place loses rows when a job d
 is an ordinary Spark write to a new ``<table>/_batch=<n>`` folder, and counts once a manifest lies beside
 its files. A write costs what it writes, readers keep a consistent view, and a write that stopped is never
 seen. Reading is one anti join that hides replaced rows. A table takes one writer at a time.
+
+Bulk writes and merged batches are partitioned by day. An upsert covers little time and is written as it is.
 """
 
 from __future__ import annotations
@@ -17,7 +19,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tradelake.arguments import require_choice
-from tradelake.errors import MissingDataError, TableExistsError
+from tradelake.errors import MissingDataError, SchemaError, TableExistsError
+from tradelake.functions.times import Moment, utc_range, within
 from tradelake.operators.dedup import keep_last
 from tradelake.operators.joins import lookup
 from tradelake.operators.validation import missing_columns, require_columns
@@ -30,9 +33,10 @@ WRITE_MODES = ("append", "replace", "fail")
 # Beyond this many batches the small recent ones are merged into one.
 MAX_BATCHES = 32
 
-# Bookkeeping columns: a row's batch, whether it hides earlier rows of its key, and whether that is all it does.
-_BATCH, _REPLACES, _DELETED = "_batch", "_replaces", "_deleted"
-_BOOKKEEPING = T.StructType().add(_DELETED, "boolean").add(_BATCH, "long").add(_REPLACES, "boolean")
+# Bookkeeping columns: a row's batch, whether it hides earlier rows of its key, whether that is all it does,
+# and its UTC day if the batch is partitioned by day.
+_BATCH, _REPLACES, _DELETED, _DAY = "_batch", "_replaces", "_deleted", "_day"
+_BOOKKEEPING = T.StructType().add(_DELETED, "boolean").add(_BATCH, "long").add(_REPLACES, "boolean").add(_DAY, "date")
 _MANIFEST = "_manifest.json"
 
 # Files are sorted by the first of these columns that a table has, so that range filters skip pages.
@@ -52,6 +56,14 @@ class Table:
         """The table's rows as of now; later writes do not change the returned frame."""
         return _without_bookkeeping(self._unreplaced(self._required_manifest()))
 
+    def read_between(self, start: Moment, end: Moment) -> DataFrame:
+        """The rows timed from ``start`` to ``end``, both included. The folders of other days are not opened."""
+        rows = self._unreplaced(self._required_manifest())
+        if (time := _time_column(rows)) is None:
+            raise SchemaError(f"table {self._location.name} is not ordered by time")
+        on_those_days = F.isnull(_DAY) | F.col(_DAY).between(*(moment.date() for moment in utc_range(start, end)))
+        return _without_bookkeeping(rows.where(on_those_days & within(time, start, end)))
+
     def read_if_exists(self) -> DataFrame | None:
         manifest = self._manifest()
         return None if manifest is None else _without_bookkeeping(self._unreplaced(manifest))
@@ -85,7 +97,8 @@ class Table:
             rows = keep_last(rows, key)
         if if_exists == "fail" and self.exists():
             raise TableExistsError(f"table {self._location.name} already exists")
-        return self._add_batch(rows, self._manifest() if if_exists == "append" else None, key)
+        earlier = self._manifest() if if_exists == "append" else None
+        return self._add_batch(rows, earlier, key, by_day=not is_small(rows))
 
     def upsert(self, rows: DataFrame, key: Sequence[str], delete: DataFrame | None = None) -> int:
         """Let ``rows``, one per key, replace the stored rows of their keys; returns the changes written.
@@ -118,14 +131,19 @@ class Table:
         return reader.option("basePath", self._location.path).parquet(*folders)
 
     def _add_batch(
-        self, rows: DataFrame, earlier: Manifest | None, key: Sequence[str], delete: DataFrame | None = None
+        self,
+        rows: DataFrame,
+        earlier: Manifest | None,
+        key: Sequence[str],
+        delete: DataFrame | None = None,
+        by_day: bool = False,
     ) -> int:
         earlier = (earlier or Manifest(rows.schema)).admitting(rows.schema, key)
         changes = rows.withColumn(_DELETED, F.lit(False))
         if delete is not None:
             changes = changes.unionByName(delete.select(*key, F.lit(True).alias(_DELETED)), allowMissingColumns=True)
         replaces = earlier.may_hold_key() if key else F.lit(False)
-        manifest = self._commit(changes.withColumn(_REPLACES, replaces), earlier)
+        manifest = self._commit(changes.withColumn(_REPLACES, replaces), earlier, by_day)
         if len(manifest.batches) > MAX_BATCHES:
             self._merge(manifest, untouched=manifest.settled_batches())
         return manifest.batches[-1].rows
@@ -135,17 +153,23 @@ class Table:
         rows = self._unreplaced(manifest.with_batches(manifest.batches[len(untouched) :])).drop(_BATCH)
         if not untouched:
             rows = rows.where(~F.col(_DELETED)).withColumn(_REPLACES, F.lit(False))
-        ranges = rows.repartitionByRange(*_sort_order(rows), F.xxhash64(*manifest.key or manifest.schema.names))
-        self._commit(ranges, manifest.with_batches(untouched))
-
-    def _commit(self, rows: DataFrame, earlier: Manifest) -> Manifest:
+        if _time_column(rows) is None:
+            rows = rows.repartitionByRange(*_sort_order(rows), *manifest.key[::-1], F.xxhash64(*manifest.schema.names))
+        self._commit(rows, manifest.with_batches(untouched), by_day=True)
+
+    def _commit(self, rows: DataFrame, earlier: Manifest, by_day: bool) -> Manifest:
+        if by_day and (time := _time_column(rows)):
+            # Rebalancing splits a busy day over many tasks and gathers quiet days in one.
+            rows = rows.withColumn(_DAY, F.col(time).cast("date")).hint("rebalance", _DAY)
+        else:
+            rows = rows.withColumn(_DAY, F.lit(None).cast("date"))
         number, totals = max(self._numbers(), default=0) + 1, Observation()
-        rows.sortWithinPartitions(_REPLACES, *_sort_order(rows)).observe(
+        rows.sortWithinPartitions(_REPLACES, _DAY, *_sort_order(rows)).observe(
             totals,
             F.count("*").alias("rows"),
             F.count_if(_REPLACES).alias("replacing_rows"),
             F.max(earlier.key_position()).alias("highest"),
-        ).write.partitionBy(_REPLACES).parquet(self._folder(number).path)
+        ).write.partitionBy(_REPLACES, _DAY).parquet(self._folder(number).path)
         manifest = earlier.with_batches([*earlier.batches, Batch(number, **totals.get)])
         (self._folder(number) / _MANIFEST).create_text(manifest.to_json())
         return manifest
@@ -200,3 +224,8 @@ def _without_bookkeeping(rows: DataFrame) -> DataFrame:
 
 def _sort_order(rows: DataFrame) -> list[str]:
     return [column for column in _SORT_COLUMNS if column in rows.columns][:1]
+
+
+def _time_column(rows: DataFrame) -> str | None:
+    """The column that the table is sorted by, if that is a timestamp."""
+    return next((name for name in _sort_order(rows) if rows.schema[name].dataType == T.TimestampNTZType()), None)

@@ -54,33 +54,39 @@ def start_clock_cache(
 def _revalidate(store: Store, batch: DataFrame) -> None:
     logged = _log(store.table(f"{CLOCK_CHECKS}_polls"), batch)
     attempts = batch.select(*ATTEMPT).distinct()
-    with cached(having_keys(logged, attempts)) as polls:
+    with cached(_polls_of(attempts, logged)) as polls:
         store.table(CLOCK_CHECKS).upsert(revalidate(polls), ATTEMPT, delete=attempts)
 
 
 def _advance_cache(store: Store, policy: CachePolicy, batch: DataFrame) -> None:
     logged = _log(store.table(f"{CLOCK_CACHE}_polls"), batch).withColumn("second", epoch_seconds("host_time"))
-    rewinds = batch.groupBy("server").agg(epoch_seconds(F.min("host_time")).alias("rewind_to"))
-    earliest = rewinds.agg(F.min("rewind_to")).first()[0] or 0
-
-    def from_rewind(rows: DataFrame) -> DataFrame:
-        return lookup(rows, rewinds, "server", "left_semi", F.col("second") >= F.col("rewind_to"))
-
-    resume_from = store.table(CLOCK_CACHE).read_if_exists()
-    if resume_from is not None:
-        remembered = resume_from.where(F.col("second") >= earliest - policy.memory_seconds)
-        before = lookup(remembered, rewinds, "server", "left_semi", F.col("second") < F.col("rewind_to"))
-        resume_from = keep_last(before, ["server"], ["second"])
-    recent = from_rewind(logged.where(F.col("host_time") >= from_epoch(F.lit(earliest))))
-    with (
-        cached(having_keys(logged, recent.select(*ATTEMPT).distinct())) as polls,
-        cached(cache_states(from_rewind(evidence_by_second(polls)), policy, resume_from)) as states,
-    ):
-        store.table(CLOCK_CACHE).upsert(states, STATE_KEY)
-        store.table(UTC_TICKS).upsert(normalize_with_cache(from_rewind(polls), states), CLOCK_POLLS.key)
+    history = store.table(CLOCK_CACHE)
+    with cached(batch.groupBy("server").agg(epoch_seconds(F.min("host_time")).alias("rewind_to"))) as rewinds:
+        earliest = rewinds.agg(F.min("rewind_to")).first()[0] or 0
+
+        def from_rewind(rows: DataFrame) -> DataFrame:
+            return lookup(rows, rewinds, "server", "left_semi", F.col("second") >= F.col("rewind_to"))
+
+        def states_since(second: int) -> DataFrame:
+            return history.read().where(F.col("second") >= second)
+
+        resume_from = None
+        if history.exists():
+            remembered = states_since(earliest - policy.memory_seconds)
+            before = lookup(remembered, rewinds, "server", "left_semi", F.col("second") < F.col("rewind_to"))
+            resume_from = keep_last(before, ["server"], ["second"])
+        recent = from_rewind(logged.where(F.col("host_time") >= from_epoch(F.lit(earliest))))
+        with cached(_polls_of(recent.select(*ATTEMPT).distinct(), logged)) as polls:
+            history.upsert(cache_states(from_rewind(evidence_by_second(polls)), policy, resume_from), STATE_KEY)
+            ticks = normalize_with_cache(from_rewind(polls), states_since(earliest))
+            store.table(UTC_TICKS).upsert(ticks, CLOCK_POLLS.key)
 
 
 def _log(table: Table, batch: DataFrame) -> DataFrame:
-    """Add a batch to the table of polls, each poll once, and return all polls so far."""
-    table.upsert(keep_last(batch, CLOCK_POLLS.key), CLOCK_POLLS.key)
+    """Append a batch to the table of polls, and return all polls so far, copies included."""
+    table.write(batch, "append")
     return table.read()
+
+
+def _polls_of(attempts: DataFrame, logged: DataFrame) -> DataFrame:
+    return keep_last(having_keys(logged, attempts), CLOCK_POLLS.key)
