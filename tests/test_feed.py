@@ -2,7 +2,7 @@ import pytest
 from py4j.protocol import Py4JJavaError
 
 from tests.support import at, deliver, delivered, tuples, values
-from tradelake import Feed
+from tradelake import Feed, MissingDataError, SchemaError
 from tradelake.datasets import SNAPSHOT_RUNS, TICKS, TIMEFRAMES
 from tradelake.sources.files import FORMATS, export
 from tradelake.streaming import gauges
@@ -26,6 +26,14 @@ def test_csv_columns_in_another_order_are_refused_rather_than_misread(spark, tmp
         Feed(spark, tmp_path, "csv").timeframes()
 
 
+def test_absent_datasets_and_columns_are_named(spark, feed):
+    with pytest.raises(MissingDataError, match="the feed has no .*ticks.parquet"):
+        feed.read(TICKS)
+    delivered(spark, TICKS, [{}]).drop("symbol", "ask").write.parquet(feed.path(TICKS))
+    with pytest.raises(SchemaError, match="ticks lacks required columns: ask, symbol"):
+        feed.read_checked(TICKS)
+
+
 def test_an_earlier_feed_has_the_earlier_version(feed):
     deliver(feed, TICKS, [{"symbol": "A", "time_msc": 0, "bid": n, "received_at": at(hours=n)} for n in (1, 2)])
     assert values(feed.current(TICKS), "bid") == [2]

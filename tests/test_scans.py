@@ -91,8 +91,11 @@ def test_recent_deals_take_exactly_one_positive_length(spark):
 def test_newest_prices_order_by_the_instant_not_its_spelling(spark):
     prices = frame(spark, "time string, close double", [("Jan 1 2024", 1.0), ("2024-01-02", 2.0), ("1704240000", 3.0)])
     assert tuples(scans.newest_prices(prices, 2), "row_position", "close") == [(1, 2.0), (2, 3.0)]
+    assert tuples(scans.newest_prices(prices), "row_position", "close") == [(1, 1.0), (2, 2.0), (3, 3.0)]
     with pytest.raises(MissingDataError):
         scans.newest_prices(prices.limit(0), 2)
+    with pytest.raises(MissingDataError, match="unreadable times: soon"):
+        scans.newest_prices(prices.replace("2024-01-02", "soon"), 2, strict=True)
     with pytest.raises(SchemaError, match="both bid and ask"):
         scans.newest_prices(prices.withColumnRenamed("close", "bid"), 2)
 

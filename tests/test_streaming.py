@@ -184,6 +184,17 @@ def test_polls_in_order_resume_the_clock_cache(feed, store, chance):
     assert tuples(store.table(clock.UTC_TICKS).read()) == tuples(ticks_in_one_go(feed))
 
 
+def test_a_feed_of_many_files_is_replayed_where_it_is(feed, store):
+    def start(replayed):
+        assert replayed.folder == feed.folder
+        return history.start_history_updates(replayed, store, ["history_deals"])
+
+    for ticket in range(4):
+        deliver(feed, HISTORY_DEALS, [{"ticket": ticket}], first_seq=ticket)
+    replay(feed, [HISTORY_DEALS], start, deliveries=2)
+    assert values(UpdateLog(store).read(), "rows_written") == [2, 2]
+
+
 def test_an_empty_feed_gives_an_empty_table(feed, store):
     deliver(feed, RATES, [])
     replay(feed, [RATES], lambda landing: gaps.start_rate_gaps(landing.stream(RATES), store), deliveries=2)

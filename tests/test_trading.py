@@ -1,6 +1,7 @@
 """Margin, sizing, protective prices, previews and receipts."""
 
 import json
+import math
 import random
 
 import pytest
@@ -186,6 +187,27 @@ def test_a_close_that_fails_leaves_the_others_alone(spark):
         orders.preview_closes(held, prices, magic=7)
 
 
+def test_prepared_trades_equal_working_each_one_out_by_hand(spark):
+    changes = {"A": {}, "CAPPED": {"volume_max": 0.25}, "COSTLY": {"margin_buy": 1e9}, "NO_BID": {"bid": NAN}}
+    held = positions(spark, ("A", 0, 0.1), ("CAPPED", 1, 0.1), ("COSTLY", 0, 1), ("COSTLY", 1, 1), ("", 0, 1))
+    open_sides = {"A": "long", "CAPPED": "short"}
+
+    def by_hand(symbol: str, side: str) -> tuple:
+        rules = {**INSTRUMENT, **changes[symbol]}
+        way, price, rate = (1, "ask", "margin_buy") if side == "long" else (-1, "bid", "margin_sell")
+        if math.isnan(rules[price]):
+            return symbol, side, open_sides.get(symbol), None, "no_quote", None, None
+        allowed = [steps / 10 for steps in range(100) if steps / 10 <= (rules["volume_max"] or INF)]
+        volume = max(lots for lots in allowed if lots * rules[rate] <= 130 * 0.8 * 0.5)
+        levels = [round(rules[price] * (1 + way * ratio), 2) for ratio in (-0.01, 0.02)]
+        return symbol, side, open_sides.get(symbol), volume, "ok" if volume else "no_volume", *levels
+
+    state = (account(spark, margin_free=130.0), held, market(spark, **changes))
+    prepared = orders.prepare_trades(pairs(spark, "A", "NO_BID"), *state, 0.5, 0.2, sl_ratio=0.01, tp_ratio=0.02)
+    found = tuples(prepared, "symbol", "side", "open_side", "volume", "status", "stop_loss", "take_profit")
+    assert found == [by_hand(symbol, side) for symbol in changes for side in ("long", "short")]
+
+
 def test_receipt_statuses(spark):
     # Made up for the test: broker replies, some of them cut off or malformed.
     cases = [

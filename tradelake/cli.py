@@ -12,6 +12,7 @@ import sys
 from collections.abc import Callable, Collection, Iterable, Sequence
 from functools import partial
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 from tradelake.datasets import (
@@ -51,7 +52,8 @@ def _report(plan: Plan, feed: Feed, path: str, **settings: object) -> None:
 
 
 def _query(store: Store, sql: str, path: str, series_names: Sequence[str] = ()) -> None:
-    """Export the answer to a SQL query over a store's deal and dashboard views and any named bar series."""
+    """Export the answer to a SQL query over a store's tables and views, and any named bar series."""
+    views.create_table_views(store)
     views.create_deal_views(store)
     views.create_dashboard_views(store)
     if series_names:
@@ -61,7 +63,7 @@ def _query(store: Store, sql: str, path: str, series_names: Sequence[str] = ())
 
 def _import_legacy(feed: Feed, store: Store, if_exists: str = "append") -> dict[str, int]:
     """Import bars with messy text keys into a store."""
-    return legacy.import_legacy_rates(feed.read(LEGACY_RATES), store, feed.timeframes(), if_exists)
+    return legacy.import_legacy_rates(feed.read_checked(LEGACY_RATES), store, feed.timeframes(), if_exists)
 
 
 def _follow(
@@ -202,7 +204,7 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
             options[name] = kind(spark, options[name])
     try:
         result = job(**options)
-    except ValueError as error:
+    except (ValueError, AnalysisException) as error:
         print(f"tradelake: {error}", file=sys.stderr)
         return 2
     if isinstance(result, int | str | dict | list):

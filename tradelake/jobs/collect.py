@@ -48,7 +48,7 @@ def collect_history(
         raise TableExistsError(f"the store already has {', '.join(existing)}")
 
     def rows_of(dataset: Dataset) -> DataFrame:
-        delivered = feed.read(dataset)
+        delivered = feed.read_checked(dataset)
         if dataset == SYMBOLS:
             return metadata_snapshot(delivered, symbols, end)
         if dataset == RATES:

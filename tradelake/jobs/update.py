@@ -125,7 +125,7 @@ class _Update:
             in_reach = rows.where(time_between(rows, dataset.time_column, earliest, self.end))
             return rows_from_cursors(in_reach, cursors, dataset.time_column, events_from)
 
-        delivered = self.feed.read(dataset)
+        delivered = self.feed.read_checked(dataset)
         if dataset.time_column in dataset.key:
             return keep_last(select(delivered), dataset.key)
         return keep_last_selected(delivered, dataset.key, select)

@@ -115,6 +115,12 @@ def create_views(
     return created
 
 
+def create_table_views(store: Store) -> None:
+    """Offer every stored table as a view of the same name."""
+    for name, rows in store.read_all().items():
+        rows.createOrReplaceTempView(name)
+
+
 def create_deal_views(store: Store) -> list[str]:
     """Offer ``cash_events`` and ``positions_reconstructed`` over the stored deals."""
     return create_views(store.spark, store.read_all(["history_deals"]), DEAL_VIEWS)

@@ -27,16 +27,16 @@ _CELLS_PER_SLICE = 16_384
 _MILLISECONDS_PER_SLICE = 6 * 3_600_000
 
 
-def find_gaps(rows: DataFrame, interval_seconds: int | Column, min_gap: int = 1) -> DataFrame:
+def find_gaps(rows: DataFrame, interval_seconds: int | Column, min_gap: int = 1, strict: bool = False) -> DataFrame:
     """One row per pair of consecutive times between which at least ``min_gap`` intervals are missing.
 
     Works on any bar or quote table; whichever of ``symbol`` and ``timeframe`` it has name the series.
     The interval is fixed, or a column computed from those two, where null skips the series.
     ``gap_start`` and ``gap_end`` are the first and last missing time, so for rows off the grid the end
     may precede the start. ``resumed_at`` is the time of the row after the gap. Rows without a readable
-    time are ignored.
+    time are left out, or with ``strict`` refused.
     """
-    require_price_series(rows)
+    require_price_series(rows, strict)
     require_positive(min_gap=min_gap)
     if not isinstance(interval_seconds, Column):
         require_positive(interval_seconds=interval_seconds)

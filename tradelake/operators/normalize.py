@@ -34,12 +34,17 @@ def stored_form(rows: DataFrame) -> DataFrame:
 
 
 def normalize(
-    rows: DataFrame, dataset: Dataset, symbol: str | None = None, timeframe: Timeframe | None = None
+    rows: DataFrame,
+    dataset: Dataset,
+    symbol: str | None = None,
+    timeframe: Timeframe | None = None,
+    sort: bool = False,
 ) -> DataFrame:
     """Check the required columns and turn all times into UTC timestamps.
 
     A terminal's answer for one series does not name that series. ``symbol`` and, for bars,
     ``timeframe`` are put in front where the rows lack those columns; they never overwrite one.
+    ``sort`` orders the result by time, at the cost of a shuffle.
     """
     if not rows.columns:
         return rows
@@ -50,7 +55,8 @@ def normalize(
         labels["timeframe"] = F.lit(STANDARD_TIMEFRAMES.resolve(timeframe)).cast("bigint")
     labelled = rows.select(*[label.alias(name) for name, label in labels.items()], "*")
     validate_schema(labelled, dataset)
-    return with_utc_times(labelled)
+    timed = with_utc_times(labelled)
+    return timed.orderBy(dataset.time_column) if sort else timed
 
 
 def symbol_list(rows: DataFrame) -> DataFrame:

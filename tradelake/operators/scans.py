@@ -19,7 +19,7 @@ from tradelake.functions.trading import has_tick_flags
 from tradelake.operators.dedup import keep_last, keep_last_selected, keep_last_where
 from tradelake.operators.joins import lookup
 from tradelake.operators.quotes import latest_ticks
-from tradelake.operators.ranking import top_per_key
+from tradelake.operators.ranking import number_rows, top_per_key
 from tradelake.operators.selection import Symbols, only_series, only_symbols, time_between
 from tradelake.operators.validation import require_price_series
 from tradelake.staging import measured
@@ -135,16 +135,20 @@ def recent_deals(
     return scan_range(deals, HISTORY_DEALS, end - timedelta(**length), end)
 
 
-def newest_prices(rows: DataFrame, count: int) -> DataFrame:
-    """The newest ``count`` rows of a whole bar or quote table, as stored.
+def newest_prices(rows: DataFrame, count: int | None = None, strict: bool = False) -> DataFrame:
+    """The newest ``count`` rows of a whole bar or quote table, or all of them, as stored.
 
-    ``row_position`` counts them from 1, oldest first. The time may be in any encoding.
+    ``row_position`` counts them from 1, oldest first. The time may be in any encoding; an unreadable one
+    counts as the oldest, or with ``strict`` is refused.
     """
-    require_positive(count=count)
-    require_price_series(rows)
+    if count is not None:
+        require_positive(count=count)
+    require_price_series(rows, strict)
     if rows.isEmpty():
         raise MissingDataError("the price table is empty")
     order = ["time", VERSION] if VERSION in rows.columns else ["time"]
     timed = rows.withColumn("time", as_timestamp("time", rows.schema["time"].dataType))
+    if count is None:
+        return number_rows(timed, [F.asc(column) for column in order], "row_position")
     newest = timed.orderBy(*map(F.desc, order)).limit(count)
     return newest.withColumn("row_position", F.row_number().over(Window.orderBy(*order))).orderBy(*order)

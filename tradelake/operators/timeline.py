@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tradelake.datasets import VERSION
-from tradelake.functions.numbers import floor_div
+from tradelake.functions.numbers import floor_div, or_zero
 from tradelake.operators.ranking import in_ranges
 from tradelake.staging import is_small
 
@@ -28,7 +28,8 @@ Aggregate = Callable[[str], Column]
 class Timeline:
     """Rows grouped by ``keys`` and sorted by ``order``. Build one with ``of``, and read it with ``rows``.
 
-    ``order`` must tell a key's rows apart, and its first column must be an integer time.
+    ``order`` must tell a key's rows apart, and its first column must be an integer time. In ``sliced``,
+    the rows of a key that stays whole have no slice.
     """
 
     sliced: DataFrame
@@ -58,8 +59,10 @@ class Timeline:
         cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], slice_width: int | Column
     ) -> Timeline:
         """Like ``of``, without the counting, for rows so thinned that ``slice_width`` bounds a slice's size."""
-        sliced = rows if is_small(rows) else rows.withColumn(_SLICE, floor_div(order[0], slice_width))
-        return cls(sliced, keys, order)
+        if is_small(rows):
+            return cls(rows, keys, order)
+        # With a slice on every row the summaries need no filter, and Spark shares the shuffles before them.
+        return cls(rows.withColumn(_SLICE, or_zero(floor_div(order[0], slice_width))), keys, order)
 
     @property
     def rows(self) -> DataFrame:
@@ -105,7 +108,7 @@ class Timeline:
         rows, order = self.sliced.withColumn(name, value), [walk(column) for column in self.order]
         if _SLICE not in rows.columns:
             return replace(self, sliced=rows.withColumn(name, accumulated(self.keys, order, up_to)))
-        summaries = rows.dropna(subset=_SLICE).groupBy(_SLICE, *self.keys).agg(summarize(name).alias(name))
+        summaries = rows.where(F.isnotnull(_SLICE)).groupBy(_SLICE, *self.keys).agg(summarize(name).alias(name))
         inherited = summaries.withColumn(name, accumulated(self.keys, [walk(_SLICE)], -1)).where(F.isnotnull(name))
         seeded = rows.withColumn("_own", F.lit(True)).unionByName(inherited, allowMissingColumns=True)
         result = accumulated([*self.keys, _SLICE], [F.asc_nulls_first("_own"), *order], up_to)

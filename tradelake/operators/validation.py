@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tradelake.datasets import Dataset
 from tradelake.errors import MissingDataError, SchemaError
+from tradelake.functions.times import parse_time
 from tradelake.operators.joins import stacked
 
 logger = logging.getLogger(__name__)
@@ -43,11 +44,17 @@ def validate_schema(rows: DataFrame, dataset: Dataset, also_required: Sequence[s
         require_columns(rows, (*dataset.required, *also_required), dataset.name)
 
 
-def require_price_series(rows: DataFrame) -> None:
-    """Fail unless ``rows`` are bars (``time`` and ``close``) or quotes (``time``, ``bid`` and ``ask``)."""
+def require_price_series(rows: DataFrame, strict: bool = False) -> None:
+    """Fail unless ``rows`` are bars (``time`` and ``close``) or quotes (``time``, ``bid`` and ``ask``).
+
+    Times given as text are scanned, and unreadable ones are named in a warning, or with ``strict`` an error.
+    """
     require_columns(rows, ["time"], "the price table")
     if "close" not in rows.columns and missing_columns(rows, ["bid", "ask"]):
         raise SchemaError("the price table needs a close column, or both bid and ask")
+    if dict(rows.dtypes)["time"] == "string":
+        spellings = rows.select("time").dropna().distinct()
+        report_offenders(spellings.where(parse_time("time").isNull()), "unreadable times", strict)
 
 
 def schema_report(

@@ -37,7 +37,7 @@ def validate_dataset_schemas(
 
 def normalize_history_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw orders with their epoch numbers turned into UTC timestamps."""
-    orders = normalize.normalize(Feed(spark, data_dir).read(HISTORY_ORDERS), HISTORY_ORDERS)
+    orders = normalize.normalize(Feed(spark, data_dir).read_checked(HISTORY_ORDERS), HISTORY_ORDERS)
     times = ("time_setup", "time_setup_msc", "time_done", "time_done_msc")
     return orders.select("ingest_seq", "ticket", "symbol", *times, "type", "state", "volume_initial", "price_open")
 
@@ -77,5 +77,5 @@ def dedup_mixed_time_encodings(spark: SparkSession, data_dir: str) -> DataFrame:
 def import_legacy_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bars table of a new store into which the legacy bars were imported."""
     feed, store = Feed(spark, data_dir), Store(spark, scratch_folder(spark, "store"))
-    legacy.import_legacy_rates(feed.read(LEGACY_RATES), store, feed.timeframes())
+    legacy.import_legacy_rates(feed.read_checked(LEGACY_RATES), store, feed.timeframes())
     return store.table(RATES.name).read().select(*BAR, "ingest_seq")

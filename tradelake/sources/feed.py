@@ -4,15 +4,17 @@ from __future__ import annotations
 
 from dataclasses import dataclass, replace
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradelake.arguments import require_choice
 from tradelake.datasets import SYMBOLS, TIMEFRAMES, Dataset
-from tradelake.errors import TradelakeError
+from tradelake.errors import MissingDataError, TradelakeError
 from tradelake.functions.timeframes import STANDARD_TIMEFRAMES, Timeframes
 from tradelake.functions.times import Moment, utc_literal
 from tradelake.operators.dedup import keep_last
+from tradelake.operators.validation import validate_schema
 from tradelake.sources.files import FORMATS, load
 from tradelake.sources.paths import Location, PathName
 
@@ -27,6 +29,7 @@ class Feed:
     folder: PathName
     file_format: str = "parquet"
     received_by: Moment | None = None
+    max_files_per_batch: int = 1_000
 
     def __post_init__(self) -> None:
         require_choice("format", self.file_format, FORMATS)
@@ -40,22 +43,27 @@ class Feed:
 
     def read(self, dataset: Dataset) -> DataFrame:
         """All delivered rows under the declared schema, repeats and outdated versions included."""
-        rows = load(self.spark.read, self.path(dataset), dataset.schema, self.file_format)
+        rows = self._load(dataset, dataset.schema)
         if self.received_by is not None and "received_at" in rows.columns:
             rows = rows.where(F.col("received_at") <= utc_literal(self.received_by))
         return rows
 
     def read_as_delivered(self, dataset: Dataset) -> DataFrame:
         """All rows with the columns that the files really have."""
-        return load(self.spark.read, self.path(dataset), None, self.file_format)
+        return self._load(dataset, None)
+
+    def read_checked(self, dataset: Dataset) -> DataFrame:
+        """``read``, once the files prove to have the required columns. Absent ones would be read as nulls."""
+        validate_schema(self.read_as_delivered(dataset), dataset, also_required=dataset.key)
+        return self.read(dataset)
 
     def current(self, dataset: Dataset) -> DataFrame:
         """One row per natural key: its last version, or any copy in a log that has no versions."""
         return keep_last(self.read(dataset), dataset.key)
 
-    def stream(self, dataset: Dataset, max_files_per_batch: int = 1_000) -> DataFrame:
+    def stream(self, dataset: Dataset) -> DataFrame:
         """The dataset as a stream that picks up files as collectors deliver them."""
-        reader = self.spark.readStream.options(maxFilesPerTrigger=max_files_per_batch, recursiveFileLookup=True)
+        reader = self.spark.readStream.options(maxFilesPerTrigger=self.max_files_per_batch, recursiveFileLookup=True)
         # As a glob, the path may name a single file, or a folder that no collector has created yet.
         glob = f"{self.folder}/{{{dataset.name}}}.{self.file_format}"
         return load(reader, glob, dataset.schema, self.file_format)
@@ -72,3 +80,11 @@ class Feed:
         if len(known) > MAX_TIMEFRAMES:
             raise TradelakeError(f"{self.path(TIMEFRAMES)} lists more than {MAX_TIMEFRAMES} bar sizes")
         return Timeframes(dict(known))
+
+    def _load(self, dataset: Dataset, schema: str | None) -> DataFrame:
+        try:
+            return load(self.spark.read, self.path(dataset), schema, self.file_format)
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            raise MissingDataError(f"the feed has no {self.path(dataset)}") from None
