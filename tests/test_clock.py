@@ -107,6 +107,20 @@ def test_the_life_of_a_cached_offset(spark):
     assert tuples(ticks, "server", "host_time", "offset_seconds") == sorted(expected)
 
 
+def test_true_times_come_back_across_clock_changes_except_until_the_next_recheck(spark):
+    set_back, set_ahead, seconds = 30_000, 60_000, range(0, 90_000, 20)
+    rows = [poll(second, UTC_2 if set_back <= second < set_ahead else UTC_3) for second in seconds]
+    frozen = [poll(second + 1, UTC_2 - second, symbol="CLOSED") for second in seconds[::7]]
+    empty = [poll(second + 2, None) for second in seconds[::11]]
+    seen = polls(spark, rows + frozen + empty)
+    ticks = normalize_with_cache(seen, cache_states(evidence_by_second(seen))).where("symbol = 'A' AND raw_time > 0")
+    times = tuples(ticks, "host_time", "time_utc")
+    wrong = [true for true, found in times if found not in (None, true)]
+    assert all(at(seconds=set_back) <= true <= at(seconds=set_back + 300) for true in wrong)
+    # Two ticks go to the first calibration, and one to each of two refutations and three expiries.
+    assert (len(times), sum(found is None for _, found in times)) == (len(seconds), 7)
+
+
 @pytest.mark.parametrize("policy", [CachePolicy(min_agreeing=1), CachePolicy(recheck_seconds=0)])
 def test_an_unsafe_policy_is_refused(spark, policy):
     with pytest.raises(ValueError):

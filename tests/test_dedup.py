@@ -1,7 +1,9 @@
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import at, delivered, frame, tuples, values
+from tests.support import at, delivered, frame, physical_plan, settings, tuples, values
 from tradelake import SchemaError
 from tradelake.datasets import HISTORY_DEALS, LEGACY_RATES, RATES, TICKS
 from tradelake.operators import dedup
@@ -86,3 +88,12 @@ def test_unusable_scopes_are_skipped_and_then_the_whole_table_is_deduplicated(sp
     unusable, elsewhere = scope(spark, "venue string", ("X", at())), scope(spark, "symbol string", ("B", at()))
     assert values(dedup.deduplicate_scoped(bars, RATES, [unusable, elsewhere]), "close") == [1.0, 9.9]
     assert values(dedup.deduplicate_scoped(bars, RATES, [unusable]), "close") == [9.9]
+
+
+def test_a_few_new_versions_do_not_shuffle_a_large_table(spark):
+    stored = spark.range(200_000).selectExpr("id AS ticket", "5L AS ingest_seq")
+    rows = frame(spark, "ticket bigint, ingest_seq bigint", [(1, 4), (2, 5), (199_999, 6), (200_000, 1)])
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10k"}):
+        news = dedup.newer_versions(rows, stored, ["ticket"])
+        assert values(news, "ticket") == [199_999, 200_000]
+        assert re.search("BroadcastHashJoin .* LeftSemi", physical_plan(news))

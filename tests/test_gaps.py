@@ -4,11 +4,11 @@ from itertools import pairwise
 
 import pytest
 
-from tests.support import DAY_ZERO_SECONDS, at, delivered, frame, tuples, values
+from tests.support import DAY_ZERO_SECONDS, NAN, at, delivered, frame, tuples, values
 from tradelake import SchemaError
 from tradelake.datasets import RATES, TICKS
 from tradelake.jobs.exports import export_stored_gaps
-from tradelake.operators.gaps import GAP_COLUMNS, find_gaps, rate_gap_report, with_tick_counts
+from tradelake.operators.gaps import GAP_COLUMNS, find_gaps, rate_gap_report, rebuild_missing_bars, with_tick_counts
 
 
 def bars(seconds: list[float], symbol: str | None = "EURUSD", timeframe: int = 1) -> list[dict]:
@@ -84,3 +84,13 @@ def test_ticks_count_from_the_gap_start_up_to_the_next_bar(spark):
     moments = [59_999, 60_000, 60_000, 3_600_000, 7_199_999, 7_200_000, 7_260_000]
     ticks = delivered(spark, TICKS, [{"symbol": "EURUSD", "time_msc": DAY_ZERO_SECONDS * 1_000 + m} for m in moments])
     assert values(with_tick_counts(gaps, ticks), "tick_count") == [0, 1, 3]
+
+
+def test_only_missing_bars_are_rebuilt_and_only_from_current_valid_bids(spark):
+    bids = [(30, 9.0), (60, 2.0), (70, 8.0), (70, 3.0), (80, NAN), (119, 1.0), (130, 0.0), (250, 9.0)]
+    rows = [{"symbol": "EURUSD", "time_msc": (DAY_ZERO_SECONDS + second) * 1_000, "bid": bid} for second, bid in bids]
+    rates, ticks = delivered(spark, RATES, bars([0, 180])), delivered(spark, TICKS, rows)
+    assert tuples(rebuild_missing_bars(rates, ticks)) == [("EURUSD", 1, at(minutes=1), 2.0, 3.0, 1.0, 1.0, 3)]
+    for timeframe in ("W1", "MN1"):
+        with pytest.raises(ValueError, match="longer than a day"):
+            rebuild_missing_bars(rates, ticks, timeframe)

@@ -41,7 +41,7 @@ def skewed(spark):
 
 @pytest.mark.usefixtures("any_size")
 @pytest.mark.parametrize("backwards", [False, True])
-@pytest.mark.parametrize(("cut", "slice_width"), [(Timeline.of, 3), (Timeline.of, 1_000), (Timeline.of_thinned, 7)])
+@pytest.mark.parametrize(("cut", "slice_width"), [(Timeline.of, 3), (Timeline.of, 10**6), (Timeline.of_thinned, 7)])
 @pytest.mark.parametrize(
     ("scan", "plain", "up_to"),
     [
@@ -60,7 +60,7 @@ def test_timeline_equals_a_window_over_the_whole_key(events, scan, plain, up_to,
 
 
 @pytest.mark.usefixtures("large_tables")
-@pytest.mark.parametrize("time", ["ingest_seq", "0L"], ids=["spread over time", "in one instant"])
+@pytest.mark.parametrize("time", ["ingest_seq", "ingest_seq DIV 20", "0L"], ids=["spread", "dense", "one instant"])
 def test_no_window_gets_much_of_a_hot_key(spark, skewed, time):
     with settings(spark, TINY_PARTITIONS):
         timeline = Timeline.of(skewed.withColumn("time", F.expr(time)), ["key"], ["time", "ingest_seq"], 10_000)

@@ -48,13 +48,17 @@ class Timeframes:
             raise ValueError("at least one timeframe is required")
         return codes
 
+    def length(self, code: int) -> int | None:
+        """The seconds in a bar of a known code; ``None`` for months."""
+        return interval_seconds(self._names[code])
+
     def granularity(self, code: Column | str = "timeframe") -> Column:
         """The name of a code; an unknown code is named by its digits."""
         return F.coalesce(_translate(code, self._names, "string"), as_column(code).cast("string"))
 
     def seconds(self, code: Column | str = "timeframe") -> Column:
         """The bar length of a code; null for months and unknown codes."""
-        lengths = {known: length for known, name in self._names.items() if (length := interval_seconds(name))}
+        lengths = {known: length for known in self._names if (length := self.length(known))}
         return _translate(code, lengths, "bigint")
 
     def parse(self, text: Column | str) -> Column:

@@ -11,9 +11,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tradelake.functions.numbers import floor_div, holds, is_valid
-from tradelake.functions.times import HOUR, MILLISECOND, SECOND, epoch_micros, from_epoch
+from tradelake.functions.times import HOUR, MILLISECOND, SECOND, epoch_micros, from_epoch, from_micros
 from tradelake.operators.joins import lookup
 from tradelake.operators.timeline import Timeline
+from tradelake.staging import measured
 
 ATTEMPT = ("server", "attempt_id")
 
@@ -104,6 +105,16 @@ def require_agreement(min_agreeing: int) -> None:
         raise ValueError("min_agreeing must be at least 2: a single delayed tick can mimic another offset")
 
 
+def offset_changes(calibrations: DataFrame) -> DataFrame:
+    """The calibrated attempts whose offset differs from the server's previous one, as when summer time begins."""
+    calibrated = calibrations.where(F.col("status") == "calibrated")
+    timed = calibrated.select(*ATTEMPT, "offset_seconds", epoch_micros("last_sample.host_time").alias("host"))
+    timeline = Timeline.of(measured(timed), ["server"], ["host", "attempt_id"], HOUR)
+    paired = timeline.preceding("previous_offset", F.col("offset_seconds")).rows
+    changes = paired.where(F.col("offset_seconds") != F.col("previous_offset"))
+    return changes.select(*ATTEMPT, from_micros("host").alias("noticed_at"), "previous_offset", "offset_seconds")
+
+
 def normalize_ticks(polls: DataFrame, calibrations: DataFrame) -> DataFrame:
     """The ``live`` polls with a true UTC time wherever their own attempt is calibrated."""
     offsets = calibrations.select(*ATTEMPT, "offset_seconds")

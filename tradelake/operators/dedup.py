@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tradelake.datasets import VERSION, Dataset
 from tradelake.functions.numbers import floor_div, holds
 from tradelake.functions.times import MILLISECOND, as_timestamp, epoch_micros
-from tradelake.operators.joins import lookup, pruned_to_span
+from tradelake.operators.joins import having_keys, lookup, pruned_to_span
 from tradelake.operators.validation import missing_columns, require_columns
 from tradelake.staging import is_small, measured
 
@@ -65,7 +65,11 @@ def newer_versions(rows: DataFrame, stored: DataFrame | None, key: Sequence[str]
     incoming = keep_last(rows, key)
     if stored is None:
         return incoming
-    held = pruned_to_span(stored, rows, key[-1]).select(*key, F.col(VERSION).alias("_stored"))
+    keys = rows.select(*key)
+    # A few keys are broadcast to a large table, so that only their own stored versions are shuffled.
+    few_among_many = is_small(keys) and not is_small(stored)
+    rivals = having_keys(stored, keys) if few_among_many else pruned_to_span(stored, keys, key[-1])
+    held = rivals.select(*key, F.col(VERSION).alias("_stored"))
     return lookup(incoming, held, key, "left_anti", F.col("_stored") >= F.col(VERSION))
 
 

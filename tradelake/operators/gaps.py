@@ -10,10 +10,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tradelake.arguments import require_positive
-from tradelake.datasets import SERIES
-from tradelake.functions.numbers import floor_div, or_zero
-from tradelake.functions.timeframes import STANDARD_TIMEFRAMES, Timeframes
-from tradelake.functions.times import MILLISECOND, SECOND, as_timestamp, epoch_micros, from_micros
+from tradelake.datasets import SERIES, TICKS
+from tradelake.functions.numbers import floor_div, is_valid, or_zero
+from tradelake.functions.timeframes import STANDARD_TIMEFRAMES, Timeframe, Timeframes
+from tradelake.functions.times import MILLISECOND, SECOND, as_timestamp, epoch_micros, from_epoch, from_micros
+from tradelake.operators.dedup import keep_last
 from tradelake.operators.joins import lookup
 from tradelake.operators.series import find_series, series_names
 from tradelake.operators.timeline import Timeline
@@ -118,3 +119,33 @@ def with_tick_counts(gaps: DataFrame, ticks: DataFrame) -> DataFrame:
     totals = timeline.running_sum("total", F.col("ticks")).rows
     count = or_zero(F.sum(F.col("sign") * F.col("total"))).alias("tick_count")
     return totals.where("ticks = 0").groupBy("gap").agg(count).select("gap.*", "tick_count")
+
+
+def rebuild_missing_bars(
+    rates: DataFrame, ticks: DataFrame, timeframe: Timeframe = "M1", known: Timeframes = STANDARD_TIMEFRAMES
+) -> DataFrame:
+    """The bars that a timeframe's series lack between their first and last bar, rebuilt from valid bids.
+
+    An interval without such a tick stays a gap. Only bars of up to a day start on the grid of epoch time.
+    """
+    code = known.resolve(timeframe)
+    if (seconds := known.length(code)) is None or seconds > 86_400:
+        raise ValueError(f"bars of timeframe {timeframe} are longer than a day and cannot be rebuilt")
+    bar_start = floor_div("time_msc", seconds * 1_000) * (seconds * 1_000)
+    stored = rates.where(F.col("timeframe") == code).select("symbol", "time")
+    extents = measured(stored.groupBy("symbol").agg(F.min("time").alias("_first"), F.max("time").alias("_last")))
+    placed = ticks.withColumn("time", from_epoch(bar_start, MILLISECOND))
+    inside = lookup(placed, extents, "symbol", "left_semi", F.col("time").between(F.col("_first"), F.col("_last")))
+    bars = (
+        keep_last(inside, TICKS.key)
+        .where(is_valid("bid"))
+        .groupBy("symbol", F.lit(code).cast("bigint").alias("timeframe"), "time")
+        .agg(
+            F.min_by("bid", "time_msc").alias("open"),
+            F.max("bid").alias("high"),
+            F.min("bid").alias("low"),
+            F.max_by("bid", "time_msc").alias("close"),
+            F.count("*").alias("tick_volume"),
+        )
+    )
+    return bars.join(stored.distinct(), ["symbol", "time"], "left_anti").select(bars.columns)

@@ -1,4 +1,4 @@
-"""The latest quote and metadata of every symbol, and how wide its spreads are."""
+"""The latest quote and metadata of every symbol, how wide its spreads are, and how sound its quotes."""
 
 from __future__ import annotations
 
@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tradelake.datasets import SYMBOL_METADATA, VERSION
-from tradelake.functions.numbers import valid
-from tradelake.functions.times import HOUR, Moment, epoch_micros, utc_literal
+from tradelake.functions.numbers import holds, is_valid, valid
+from tradelake.functions.times import HOUR, Moment, epoch_micros, epoch_seconds, utc_literal
 from tradelake.functions.trading import spread_ratio
 from tradelake.operators.dedup import keep_last
 from tradelake.operators.selection import Symbols, symbol_table
 from tradelake.operators.timeline import as_of
+from tradelake.staging import measured
 
 
 def latest_ticks(ticks: DataFrame) -> DataFrame:
@@ -55,6 +56,25 @@ def spread_quantiles(ticks: DataFrame, accuracy: int = 2_000) -> DataFrame:
     return ratios.groupBy("symbol").agg(F.count("*").alias("tick_count"), *quantiles)
 
 
+def feed_health(ticks: DataFrame) -> DataFrame:
+    """Per symbol, its unusable and crossed quotes, its slowest delivery, and how long it has been silent.
+
+    Silence is measured up to the newest tick of any symbol, so a weekend alone raises no alarm.
+    """
+    usable = holds(is_valid("bid") & is_valid("ask"))
+    symbols = measured(
+        ticks.groupBy("symbol").agg(
+            F.count("*").alias("row_count"),
+            F.count_if(~usable).alias("unusable_quotes"),
+            F.count_if(usable & (F.col("bid") > F.col("ask"))).alias("crossed_quotes"),
+            F.max(epoch_seconds("received_at") - epoch_seconds("time")).alias("max_delay_seconds"),
+            F.max("time").alias("last_time"),
+        )
+    )
+    newest = symbols.agg(epoch_seconds(F.max("last_time"))).scalar()
+    return symbols.withColumn("silent_seconds", newest - epoch_seconds("last_time"))
+
+
 def with_metadata_then(rows: DataFrame, lookups: DataFrame, columns: list[str]) -> DataFrame:
     """Add the metadata ``columns`` that were in force for each row's symbol at the row's ``time``."""
     events, states = (frame.withColumn("_at", epoch_micros("time")) for frame in (rows, lookups))

@@ -12,6 +12,9 @@ from tradelake.arguments import require_positive
 from tradelake.operators.dedup import keep_last
 from tradelake.staging import is_small, materialize
 
+# The rows of one key that may meet in one task, which sets the number of heats.
+_MOST_FINALISTS = 2_000_000
+
 
 def top_per_key(
     rows: DataFrame,
@@ -24,8 +27,8 @@ def top_per_key(
     """The ``count`` highest (or lowest) values of ``order`` per key, with their ``rank`` from 1.
 
     Versions of one row, which are equal in ``keys`` and ``order``, take one place, and the current
-    version stays. Each input partition picks its own leaders before the leaders meet, so the task of a
-    hot key sees at most ``count`` rows per input partition.
+    version stays. Input partitions first compete in separate heats, and only each heat's best ``count``
+    rows go on to the task of their key. No overall leader can be missing from those.
     """
     require_positive(count=count)
     ordering = [F.desc(column) if newest else F.asc(column) for column in order]
@@ -35,10 +38,9 @@ def top_per_key(
         placed = candidates.withColumn("rank", place).where(F.col("rank") <= count)
         return keep_last(placed, [*group, *order]) if has_versions else placed
 
-    # Up to this count Spark itself ranks within each input partition first, but it lets all ties through.
-    built_in_limit = int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold"))
-    if (has_versions or count > built_in_limit) and not is_small(rows):
-        rows = leaders(rows.withColumn("_part", F.spark_partition_id()), [*keys, "_part"]).drop("_part")
+    if not is_small(rows):
+        heat = F.spark_partition_id() % max(_MOST_FINALISTS // count, 1)
+        rows = leaders(rows.withColumn("_heat", heat), [*keys, "_heat"]).drop("_heat")
     return leaders(rows, keys)
 
 

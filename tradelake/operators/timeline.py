@@ -20,6 +20,7 @@ from tradelake.operators.ranking import in_ranges
 from tradelake.staging import is_small
 
 _SLICE = "_slice"
+_FINER = 360
 
 Aggregate = Callable[[str], Column]
 
@@ -41,16 +42,19 @@ class Timeline:
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], slice_width: int) -> Timeline:
         """Count the rows per key, and cut the hot keys into slices of ``slice_width`` units of time.
 
-        If rows crowd so much that even one such slice is hot, the hot keys are cut into ranges of equal
-        size instead. ``rows`` are read several times, so they should be a scan, cached or ``measured``.
+        If even one such slice is hot, much finer ones are tried. Rows that crowd into an instant defeat
+        those too, and are cut into ranges of equal size instead. ``rows`` are read several times, so they
+        should be a scan, cached or ``measured``.
         """
-        key, period = F.xxhash64(*keys), floor_div(order[0], slice_width)
-        has_hot_slice = {} if is_small(rows) else _hot_keys(rows, key, period)
-        if not has_hot_slice:
-            return cls(rows, keys, order)
-        is_hot = key.isin(list(has_hot_slice))
-        if not any(has_hot_slice.values()):
-            return cls(rows.withColumn(_SLICE, F.when(is_hot, period)), keys, order)
+        key = F.xxhash64(*keys)
+        for width in (slice_width, max(slice_width // _FINER, 1)):
+            period = floor_div(order[0], width)
+            has_hot_slice = {} if is_small(rows) else _hot_keys(rows, key, period)
+            if not has_hot_slice:
+                return cls(rows, keys, order)
+            is_hot = key.isin(list(has_hot_slice))
+            if not any(has_hot_slice.values()):
+                return cls(rows.withColumn(_SLICE, F.when(is_hot, period)), keys, order)
         ranges = in_ranges(rows.where(is_hot), [*keys, *order], _SLICE)
         return cls(ranges.unionByName(rows.where(~is_hot), allowMissingColumns=True), keys, order)
 

@@ -19,6 +19,11 @@ def calibrate_server_clock(spark: SparkSession, data_dir: str) -> DataFrame:
     return clock.calibrate(Feed(spark, data_dir).current(CLOCK_POLLS)).drop("last_sample")
 
 
+def clock_offset_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each server's calibrated offset changed, and from what to what."""
+    return clock.offset_changes(clock.calibrate(Feed(spark, data_dir).current(CLOCK_POLLS)))
+
+
 def normalize_tick_clock(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live ticks with a true UTC time where their attempt is calibrated."""
     polls = Feed(spark, data_dir).current(CLOCK_POLLS)

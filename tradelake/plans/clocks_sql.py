@@ -53,6 +53,16 @@ SELECT server, attempt_id,
 FROM attempts LEFT JOIN evidence USING (server, attempt_id)
 """
 
+CLOCK_OFFSET_CHANGES = f"""
+WITH finished AS (
+    SELECT server, attempt_id, max(host_time) AS noticed_at FROM {fresh_polls("phase = 'calibrate'")} GROUP BY ALL
+)
+SELECT server, attempt_id, noticed_at,
+    lag(offset_seconds) OVER (PARTITION BY server ORDER BY noticed_at, attempt_id) AS previous_offset, offset_seconds
+FROM ({CALIBRATE_SERVER_CLOCK}) JOIN finished USING (server, attempt_id)
+WHERE status = 'calibrated' QUALIFY offset_seconds <> previous_offset
+"""
+
 NORMALIZE_TICK_CLOCK = f"""
 SELECT poll_seq, p.server, symbol, time AS raw_time, {from_seconds("time - offset_seconds")} AS time_utc,
     offset_seconds, if(offset_seconds IS NULL, 'uncalibrated', 'calibrated') AS clock_status

@@ -153,6 +153,11 @@ def spread_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return quotes.spread_quantiles(Feed(spark, data_dir).current(TICKS))
 
 
+def tick_feed_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each symbol's bad quotes, slowest delivery and time since its last tick."""
+    return quotes.feed_health(Feed(spark, data_dir).read(TICKS))
+
+
 def tick_gap_report(spark: SparkSession, data_dir: str, interval_seconds: int = 60, min_gap: int = 5) -> DataFrame:
     """Silent stretches in each symbol's tick feed."""
     return gaps.find_gaps(Feed(spark, data_dir).read(TICKS), interval_seconds, min_gap).drop("resumed_at")
@@ -164,3 +169,9 @@ def gap_tick_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
     found = gaps.find_gaps(feed.read(RATES), feed.timeframes().seconds())
     stretches = found.select(*SERIES, "gap_start", "resumed_at", "missing_intervals")
     return gaps.with_tick_counts(stretches, feed.read(TICKS))
+
+
+def rebuild_missing_bars(spark: SparkSession, data_dir: str, timeframe: Timeframe = "M1") -> DataFrame:
+    """The lost bars of one timeframe, rebuilt from the ticks inside its gaps."""
+    feed = Feed(spark, data_dir)
+    return gaps.rebuild_missing_bars(feed.read(RATES), feed.read(TICKS), timeframe, feed.timeframes())

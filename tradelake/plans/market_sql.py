@@ -1,6 +1,6 @@
 """The bar and tick reports in DuckDB SQL."""
 
-from tradelake.plans.common_sql import BAR, BARS, IN_GROUP, METADATA, QUOTES, TICK, TICKS, last_per, valid
+from tradelake.plans.common_sql import BAR, BARS, IN_GROUP, METADATA, QUOTES, TICK, TICKS, last_per, seconds, valid
 
 _OLDEST_FIRST = "(row_number() OVER (PARTITION BY symbol, timeframe ORDER BY time))::INT"
 _NEWEST_FIRST = "(row_number() OVER (PARTITION BY symbol, timeframe ORDER BY time DESC))::INT"
@@ -111,6 +111,14 @@ SELECT *, (ask - bid) / ((ask + bid) / 2) AS spread_ratio, bid IS NOT NULL AND a
 FROM (SELECT symbol, time_msc, {valid("bid")} AS bid, {valid("ask")} AS ask FROM {QUOTES})
 """
 
+TICK_FEED_HEALTH = f"""
+SELECT symbol, count(*) AS row_count, count(*) - count({valid("bid")} + {valid("ask")}) AS unusable_quotes,
+    count(*) FILTER ({valid("bid")} > {valid("ask")}) AS crossed_quotes,
+    max({seconds("received_at")} - {seconds("time")}) AS max_delay_seconds, max(time) AS last_time,
+    {seconds("(SELECT max(time) FROM ticks)")} - {seconds("last_time")} AS silent_seconds
+FROM ticks GROUP BY symbol
+"""
+
 TICK_GAP_REPORT = """
 SELECT symbol, earlier + INTERVAL 1 MINUTE AS gap_start, time - INTERVAL 1 MINUTE AS gap_end,
     ceil(floor(epoch(time - earlier)) / 60)::BIGINT - 1 AS missing_intervals
@@ -124,3 +132,15 @@ FROM {BAR_GAPS} g LEFT JOIN ticks t
     ON t.symbol = g.symbol AND epoch_ms(time_msc) >= gap_start AND epoch_ms(time_msc) < resumed_at
 GROUP BY ALL
 """
+
+REBUILD_MISSING_BARS = f"""
+WITH stored AS (SELECT symbol, time FROM rates WHERE timeframe = 1), rebuilt AS (
+    SELECT symbol, 1::BIGINT AS timeframe, date_trunc('minute', epoch_ms(time_msc)) AS time,
+        first(bid ORDER BY time_msc) AS open, max(bid) AS high, min(bid) AS low,
+        last(bid ORDER BY time_msc) AS close, count(*) AS tick_volume
+    FROM {TICKS} WHERE {valid("bid")} > 0 GROUP BY 1, 2, 3
+)
+SELECT rebuilt.* FROM rebuilt ANTI JOIN stored USING (symbol, time)
+JOIN (SELECT symbol, min(time) AS earliest, max(time) AS latest FROM stored GROUP BY symbol) USING (symbol)
+WHERE time BETWEEN earliest AND latest
+"""
