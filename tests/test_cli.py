@@ -24,6 +24,7 @@ def run(spark, data_root, tmp_path):
 def test_load_query_and_publish_a_store(spark, run, tmp_path, capsys):
     assert run("collect --feed FEED --store OUT/s --symbols ZORKEL --start 2025-03-03 --end 2025-03-07") == 0
     assert run("update --feed FEED --store OUT/s --symbols ZORKEL --end 2025-03-15 --no-with-catalog") == 0
+    assert run("snapshot-symbols --feed FEED --store OUT/s") == 0
     assert run("record-snapshots --feed FEED --store OUT/s --records account") == 0
     assert run("compact --store OUT/s --table history_deals") == 0
     assert run("follow-snapshots --feed FEED --store OUT/s") == 0
@@ -36,6 +37,7 @@ def test_load_query_and_publish_a_store(spark, run, tmp_path, capsys):
     assert spark.read.parquet(f"{tmp_path}/stats.pq").collect() == [("ZORKEL",)]
     published = read_published(spark, tmp_path / "copy")
     assert {"rates", "history_deals", "account_snapshots", "latest_quotes"} <= published.keys()
+    assert published["symbols"].count() > 1
     assert "last_success" in capsys.readouterr().out
 
 

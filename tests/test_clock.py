@@ -88,7 +88,7 @@ def test_what_refutes_a_cached_offset(spark):
 CACHE_STORIES = {
     "steady": [(302, UTC_3, UTC_3), (602, UTC_3 - 100, UTC_3)],
     "expires and recalibrates": [(21_601, UTC_3, UTC_3), (21_602, UTC_3, None), (21_603, UTC_3, UTC_3)],
-    "refuted at the next recheck": [(100, UTC_2, UTC_3), (301, UTC_2, UTC_3), (302, UTC_2, None), (303, UTC_2, UTC_2)],
+    "suspended until the recheck": [(100, UTC_2, None), (301, UTC_2, None), (302, UTC_2, None), (303, UTC_2, UTC_2)],
     "refuted at once from the future": [(10, UTC_3 + 3_600, None), (11, UTC_3 + 3_600, UTC_3 + 3_600)],
     "pauses after disagreement": [(302, 0, None), (303, UTC_2, None), (304, 0, None), (333, 0, None), (334, 0, 0)],
     "drifting clock stays uncalibrated": [(302, UTC_3 + 60, None), (602, UTC_3 + 70, None)],
@@ -107,7 +107,7 @@ def test_the_life_of_a_cached_offset(spark):
     assert tuples(ticks, "server", "host_time", "offset_seconds") == sorted(expected)
 
 
-def test_true_times_come_back_across_clock_changes_except_until_the_next_recheck(spark):
+def test_true_times_come_back_across_clock_changes_and_never_a_wrong_one(spark):
     set_back, set_ahead, seconds = 30_000, 60_000, range(0, 90_000, 20)
     rows = [poll(second, UTC_2 if set_back <= second < set_ahead else UTC_3) for second in seconds]
     frozen = [poll(second + 1, UTC_2 - second, symbol="CLOSED") for second in seconds[::7]]
@@ -115,10 +115,10 @@ def test_true_times_come_back_across_clock_changes_except_until_the_next_recheck
     seen = polls(spark, rows + frozen + empty)
     ticks = normalize_with_cache(seen, cache_states(evidence_by_second(seen))).where("symbol = 'A' AND raw_time > 0")
     times = tuples(ticks, "host_time", "time_utc")
-    wrong = [true for true, found in times if found not in (None, true)]
-    assert all(at(seconds=set_back) <= true <= at(seconds=set_back + 300) for true in wrong)
-    # Two ticks go to the first calibration, and one to each of two refutations and three expiries.
-    assert (len(times), sum(found is None for _, found in times)) == (len(seconds), 7)
+    assert len(times) == len(seconds) and all(found in (None, true) for true, found in times)
+    first_calibration, awaiting_recheck, expiries = [0, 20], range(set_back, 30_061, 20), [21_640, 51_680, 81_620]
+    untimed = sorted([*first_calibration, *awaiting_recheck, set_ahead, *expiries])
+    assert [true for true, found in times if found is None] == [at(seconds=second) for second in untimed]
 
 
 @pytest.mark.parametrize("policy", [CachePolicy(min_agreeing=1), CachePolicy(recheck_seconds=0)])

@@ -4,10 +4,11 @@ import re
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tests.support import at, frame, physical_plan, tuples, values
-from tradelake import MissingDataError, SchemaError, Store, TableExistsError
+from tradelake import ConcurrentWriteError, MissingDataError, SchemaError, Store, TableExistsError
 from tradelake.jobs.publish import publish, read_published
 from tradelake.sources import store as store_module
 
@@ -71,7 +72,21 @@ def test_a_failed_write_is_never_seen_and_readers_keep_their_view(spark, store):
     assert (values(reader, "note"), values(table.read(), "note")) == (["old"], ["new"])
 
 
-def test_any_mix_of_writes_survives_folding_and_compaction(spark, store, monkeypatch):
+def test_a_compaction_that_is_overtaken_by_a_write_loses_no_rows(spark, store, monkeypatch):
+    def write_and_be_overtaken(writer, path):
+        monkeypatch.undo()
+        writer.parquet(path)
+        table.write(rows(spark, (2, 2, "meanwhile")), "append")
+
+    table = store.table("deals")
+    table.write(rows(spark, (1, 1, "first")))
+    monkeypatch.setattr(DataFrameWriter, "parquet", write_and_be_overtaken)
+    with pytest.raises(ConcurrentWriteError):
+        table.compact()
+    assert values(table.read(), "note") == ["first", "meanwhile"]
+
+
+def test_any_mix_of_writes_survives_merging_and_compaction(spark, store, monkeypatch):
     monkeypatch.setattr(store_module, "MAX_BATCHES", 3)
     chance, table = random.Random(5), store.table("deals")
     expected = [(ticket, 0, "base") for ticket in range(20)]

@@ -5,8 +5,16 @@ package cleans them, keeps a deduplicated *store* current in batch or as a strea
 questions a trading desk asks of that data.
 """
 
-from tradelake.errors import MissingDataError, SchemaError, TableExistsError, TradelakeError
+from tradelake.errors import ConcurrentWriteError, MissingDataError, SchemaError, TableExistsError, TradelakeError
 from tradelake.sources.feed import Feed
 from tradelake.sources.store import Store
 
-__all__ = ["Feed", "MissingDataError", "SchemaError", "Store", "TableExistsError", "TradelakeError"]
+__all__ = [
+    "ConcurrentWriteError",
+    "Feed",
+    "MissingDataError",
+    "SchemaError",
+    "Store",
+    "TableExistsError",
+    "TradelakeError",
+]

@@ -7,13 +7,15 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import json
 import logging
 import sys
 from collections.abc import Callable, Collection, Iterable, Sequence
+from dataclasses import asdict, is_dataclass
 from functools import partial
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tradelake.datasets import (
     CLOCK_POLLS,
@@ -95,10 +97,10 @@ def _maintain(feed: Feed, store: Store, stream: str, interval_seconds: float | N
     await_all([start(feed.stream(dataset), store, interval_seconds=interval_seconds)])
 
 
-def _compact(store: Store, table: str) -> str:
+def _compact(store: Store, table: str) -> list[str]:
     """Rewrite a table as one batch, and list the folders that it no longer uses."""
     store.table(table).compact()
-    return "\n".join(store.table(table).unused_folders())
+    return store.table(table).unused_folders()
 
 
 def _status(store: Store) -> None:
@@ -189,12 +191,15 @@ def _add_command(add_parser: Callable, name: str, function: Callable) -> argpars
     for parameter in inspect.signature(function).parameters.values():
         if (option := _OPTIONS[parameter.name]) is not None:
             flag, required = f"--{parameter.name.replace('_', '-')}", parameter.default is parameter.empty
-            command.add_argument(flag, required=required, default=argparse.SUPPRESS, **option)
+            if required and parameter.name == "symbols":
+                command.add_argument(flag, help="default: every symbol that the feed lists", **option)
+            else:
+                command.add_argument(flag, required=required, default=argparse.SUPPRESS, **option)
     return command
 
 
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
-    """Run one command and return its exit status: 2 if the arguments or the data were refused."""
+    """Run one command, print what it reports as JSON, and return 0, or 2 if it refused its arguments or data."""
     options = vars(build_parser().parse_args(arguments))
     job = options.pop("job")
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
@@ -203,10 +208,12 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
         if name in options:
             options[name] = kind(spark, options[name])
     try:
+        if "symbols" in options and options["symbols"] is None:
+            options["symbols"] = options["feed"].listed_symbols()
         result = job(**options)
     except (ValueError, AnalysisException) as error:
         print(f"tradelake: {error}", file=sys.stderr)
         return 2
-    if isinstance(result, int | str | dict | list):
-        print(result)
+    if result is not None and not isinstance(result, DataFrame):
+        print(json.dumps(result, indent=2, default=lambda value: asdict(value) if is_dataclass(value) else str(value)))
     return 0

@@ -15,3 +15,7 @@ class MissingDataError(TradelakeError):
 
 class TableExistsError(TradelakeError):
     """A write was refused because its target already holds data."""
+
+
+class ConcurrentWriteError(TradelakeError):
+    """A write was abandoned because another one finished first. It can be repeated."""

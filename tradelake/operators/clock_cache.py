@@ -30,6 +30,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 STATE_KEY = ("server", "second")
 
+_HOLDING_AN_OFFSET = ("calibrated", "doubted")
+
 
 @dataclass(frozen=True)
 class CachePolicy:
@@ -47,14 +49,17 @@ class CachePolicy:
 
 
 class _Cache(NamedTuple):
-    """``offset`` is in force while the status is ``calibrated``, and a mere candidate otherwise."""
+    """``offset`` is in force only while the status is ``calibrated``.
+
+    A ``doubted`` offset awaits its recheck, and one with ``insufficient_agreement`` awaits more samples.
+    ``empty``, ``expired``, ``refuted`` and ``offset_disagreement`` have none.
+    """
 
     cache_status: str = "empty"
     offset: int | None = None
     agreeing: int = 0
     since: int | None = None
     checked_at: int | None = None
-    doubted: bool = False
 
 
 _STATES = pa.schema(
@@ -66,7 +71,6 @@ _STATES = pa.schema(
         "agreeing": pa.int64(),
         "since": pa.int64(),
         "checked_at": pa.int64(),
-        "doubted": pa.bool_(),
     }
 )
 
@@ -144,16 +148,19 @@ def _walk(batches: Iterator[pa.RecordBatch], policy: CachePolicy) -> Iterator[pa
             if row.get("cache_status") is not None:
                 cache = _Cache(*(row[field] for field in _Cache._fields))
                 continue
-            if cache.cache_status == "calibrated":
+            if cache.cache_status in _HOLDING_AN_OFFSET:
                 cache = _recheck(cache, row, policy)
-            if cache.cache_status != "calibrated":
+            if cache.cache_status not in _HOLDING_AN_OFFSET:
                 cache = _calibrate(cache, row, policy)
             states.append({"server": server, "second": seen_at, **cache._asdict()})
         yield pa.RecordBatch.from_pylist(states, _STATES)
 
 
 def _recheck(cache: _Cache, evidence: dict, policy: CachePolicy) -> _Cache:
-    """Doubts pile up until a recheck is due; a tick from the future makes one due at once."""
+    """A contradicted offset is suspended at once, and dropped when its recheck is due.
+
+    Recalibration thus starts at most once per recheck, unless a tick from the future forces it.
+    """
     now = evidence["second"]
     if now - cache.since >= policy.max_age_seconds:
         return _Cache("expired")
@@ -161,8 +168,8 @@ def _recheck(cache: _Cache, evidence: dict, policy: CachePolicy) -> _Cache:
     contradicted = fresh and not evidence["tolerated_from"] <= cache.offset <= evidence["tolerated_to"]
     from_future = evidence["future_below"] is not None and cache.offset < evidence["future_below"]
     due = from_future or now - cache.checked_at >= policy.recheck_seconds
-    if cache.doubted or contradicted:
-        return _Cache("refuted") if due else cache._replace(doubted=True)
+    if contradicted or cache.cache_status == "doubted":
+        return _Cache("refuted") if due else cache._replace(cache_status="doubted")
     return cache._replace(checked_at=now) if due and fresh else cache
 
 

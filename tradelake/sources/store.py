@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tradelake.arguments import require_choice
-from tradelake.errors import MissingDataError, SchemaError, TableExistsError
+from tradelake.errors import ConcurrentWriteError, MissingDataError, SchemaError, TableExistsError
 from tradelake.functions.times import Moment, utc_range, within
 from tradelake.operators.dedup import keep_last
 from tradelake.operators.joins import lookup
@@ -57,7 +57,7 @@ class Table:
         return _without_bookkeeping(self._unreplaced(self._required_manifest()))
 
     def read_between(self, start: Moment, end: Moment) -> DataFrame:
-        """The rows timed from ``start`` to ``end``, both included. The folders of other days are not opened."""
+        """The rows timed from ``start`` to ``end``, both included. The files of other days are not opened."""
         rows = self._unreplaced(self._required_manifest())
         if (time := _time_column(rows)) is None:
             raise SchemaError(f"table {self._location.name} is not ordered by time")
@@ -69,7 +69,7 @@ class Table:
         return None if manifest is None else _without_bookkeeping(self._unreplaced(manifest))
 
     def newest_times(self, series: Sequence[str]) -> DataFrame:
-        """Rows among which is the newest ``time`` written for each of the ``series``, at the cost of the last write.
+        """A few rows per value of the ``series`` columns, one of which has the newest ``time`` written for it.
 
         A batch never changes, so it is summarised once and the summary is kept beside it. A table that is
         small, or lacks these columns, is returned whole.
@@ -158,18 +158,17 @@ class Table:
         self._commit(rows, manifest.with_batches(untouched), by_day=True)
 
     def _commit(self, rows: DataFrame, earlier: Manifest, by_day: bool) -> Manifest:
-        if by_day and (time := _time_column(rows)):
-            # Rebalancing splits a busy day over many tasks and gathers quiet days in one.
-            rows = rows.withColumn(_DAY, F.col(time).cast("date")).hint("rebalance", _DAY)
-        else:
-            rows = rows.withColumn(_DAY, F.lit(None).cast("date"))
-        number, totals = max(self._numbers(), default=0) + 1, Observation()
-        rows.sortWithinPartitions(_REPLACES, _DAY, *_sort_order(rows)).observe(
+        """Write ``rows`` as a new batch, and then the manifest that puts it after the ``earlier`` ones."""
+        began_with, number, totals = self._manifest(), max(self._numbers(), default=0) + 1, Observation()
+        counted = _laid_out(rows, by_day).observe(
             totals,
             F.count("*").alias("rows"),
             F.count_if(_REPLACES).alias("replacing_rows"),
             F.max(earlier.key_position()).alias("highest"),
-        ).write.partitionBy(_REPLACES, _DAY).parquet(self._folder(number).path)
+        )
+        counted.write.partitionBy(_REPLACES, _DAY).parquet(self._folder(number).path)
+        if self._manifest() != began_with:
+            raise ConcurrentWriteError(f"another job wrote to table {self._location.name} meanwhile")
         manifest = earlier.with_batches([*earlier.batches, Batch(number, **totals.get)])
         (self._folder(number) / _MANIFEST).create_text(manifest.to_json())
         return manifest
@@ -222,6 +221,15 @@ def _without_bookkeeping(rows: DataFrame) -> DataFrame:
     return rows.where(~F.col(_DELETED)).drop(*_BOOKKEEPING.names)
 
 
+def _laid_out(rows: DataFrame, by_day: bool) -> DataFrame:
+    if by_day and (time := _time_column(rows)):
+        # Rebalancing splits a busy day over many tasks and gathers quiet days in one.
+        rows = rows.withColumn(_DAY, F.col(time).cast("date")).hint("rebalance", _DAY)
+    else:
+        rows = rows.withColumn(_DAY, F.lit(None).cast("date"))
+    return rows.sortWithinPartitions(_REPLACES, _DAY, *_sort_order(rows))
+
+
 def _sort_order(rows: DataFrame) -> list[str]:
     return [column for column in _SORT_COLUMNS if column in rows.columns][:1]
 

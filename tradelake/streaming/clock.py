@@ -83,8 +83,8 @@ def _advance_cache(store: Store, policy: CachePolicy, batch: DataFrame) -> None:
 
 
 def _log(table: Table, batch: DataFrame) -> DataFrame:
-    """Append a batch to the table of polls, and return all polls so far, copies included."""
-    table.write(batch, "append")
+    """Append a batch to the table of polls, and return all polls so far. Two batches may hold the same poll."""
+    table.write(keep_last(batch, CLOCK_POLLS.key), "append")
     return table.read()
 
 
