@@ -92,6 +92,12 @@ def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def rows_scanned(rows: DataFrame) -> int:
+    """The rows that the file scan produced when ``rows`` were collected without adaptive execution."""
+    scan = rows._jdf.queryExecution().executedPlan().collectLeaves().head()
+    return scan.metrics().get("numOutputRows").get().value()
+
+
 @contextmanager
 def settings(spark: SparkSession, changes: Mapping[str, str]) -> Iterator[None]:
     before = {name: spark.conf.get(name) for name in changes}

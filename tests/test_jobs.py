@@ -192,6 +192,12 @@ def test_dashboard_views_lead_with_time_and_hide_failed_runs(spark, polled, stor
     assert tuples(spark.sql("SELECT time, run_id, balance FROM dashboard_account_snapshots")) == [(100, 1, 5.0)]
 
 
+def test_price_views_can_start_at_a_given_time(spark, store):
+    store.table("rates").write(delivered(spark, RATES, [bar(0, 1.0), bar(1, 2.0)]))
+    assert views.create_dashboard_views(store, since=at(minutes=1)) == ["dashboard_rates"]
+    assert values(spark.table("dashboard_rates"), "close") == [2.0]
+
+
 def test_a_series_is_queried_by_its_name(spark, store):
     store.table("rates").write(delivered(spark, RATES, [bar(0, 1.0), {**bar(0, 2.0), "symbol": "#US.500`/x"}]))
     views.create_series_views(store, ["rate_A__1", "rate_#US.500`/x__1"])

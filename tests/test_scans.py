@@ -1,8 +1,10 @@
 import pytest
+from pyspark.sql import functions as F
 
-from tests.support import DAY_ZERO_SECONDS, at, delivered, frame, physical_plan, tuples, values
+from tests.support import DAY_ZERO_SECONDS, at, delivered, frame, physical_plan, rows_scanned, settings, tuples, values
 from tradelake import Feed, MissingDataError, SchemaError
 from tradelake.datasets import HISTORY_DEALS, HISTORY_ORDERS, RATES, TICKS
+from tradelake.functions.times import from_epoch
 from tradelake.operators import scans
 from tradelake.operators.selection import matching
 
@@ -43,6 +45,15 @@ def test_range_filters_and_columns_reach_the_parquet_scan(spark, data_root):
     assert "tick_volume" not in scan
 
 
+@pytest.mark.usefixtures("large_tables")
+def test_a_short_range_reads_few_whole_ticks(spark, feed):
+    columns = {"symbol": F.lit("A"), "time": from_epoch("id"), "time_msc": F.col("id") * 1_000}
+    spark.range(0, 400_000, 1, 1).withColumns(columns).write.parquet(feed.path(TICKS))
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        ticks = scans.ticks_range(feed.read(TICKS), "1970-01-02T00:00", "1970-01-02T00:01")
+        assert len(ticks.collect()) == 61 and rows_scanned(ticks) <= 40_000
+
+
 def test_versions_of_a_bar_take_one_place(rates):
     assert tuples(scans.rates_from(rates, at(minutes=1), 2), "bar_number", "close") == [(1, 9.9), (2, 1.2)]
     assert tuples(scans.latest_rates(rates, 2, start_position=1), "bar_position", "close") == [(1, 1.2), (2, 9.9)]

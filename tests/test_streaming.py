@@ -89,6 +89,11 @@ def random_deals(chance: random.Random) -> list[dict]:
     return [{name: chance.choice(options) for name, options in choices.items()} for _ in range(120)]
 
 
+def random_bars(chance: random.Random) -> list[dict]:
+    times = [at(seconds=chance.randrange(240) * 20, days=chance.choice([0, 0, 90])) for _ in range(600)]
+    return [{"symbol": chance.choice("AAB"), "timeframe": chance.choice([1, 1, 5, 45]), "time": t} for t in times]
+
+
 def random_polls(chance: random.Random) -> list[dict]:
     rows = []
     for attempt in range(12):
@@ -103,12 +108,12 @@ def random_polls(chance: random.Random) -> list[dict]:
     return rows + chance.sample(rows, 40)
 
 
-def test_history(feed, store, chance, assert_keeps_up):
+@pytest.mark.parametrize(("dataset", "rows"), [(HISTORY_DEALS, random_deals), (RATES, random_bars)])
+def test_history(feed, store, chance, assert_keeps_up, dataset, rows):
     def start(_rows, _store):
-        return history.start_history_updates(feed, store, ["history_deals"])[0]
+        return history.start_history_updates(feed, store, [dataset.name])[0]
 
-    streamed = store.table("history_deals").read
-    assert_keeps_up(HISTORY_DEALS, random_deals(chance), start, streamed, lambda: feed.current(HISTORY_DEALS))
+    assert_keeps_up(dataset, rows(chance), start, store.table(dataset.name).read, lambda: feed.current(dataset))
 
 
 def test_runs_are_recorded_once_with_their_rows(feed, store, assert_keeps_up):
@@ -133,9 +138,7 @@ def test_late_bars_shrink_split_and_close_gaps(feed, store, chance, assert_keeps
     def batch():
         return find_gaps(feed.read(RATES), STANDARD_TIMEFRAMES.seconds()).select(*SERIES, *GAP_COLUMNS)
 
-    times = [at(seconds=chance.randrange(240) * 20, days=chance.choice([0, 0, 90])) for _ in range(600)]
-    bars = [{"symbol": chance.choice("AAB"), "timeframe": chance.choice([1, 1, 5, 45]), "time": t} for t in times]
-    assert_keeps_up(RATES, bars, gaps.start_rate_gaps, lambda: gaps.current_gaps(store), batch)
+    assert_keeps_up(RATES, random_bars(chance), gaps.start_rate_gaps, lambda: gaps.current_gaps(store), batch)
 
 
 def test_a_late_tick_never_displaces_a_newer_quote(feed, store, chance, assert_keeps_up):

@@ -53,11 +53,14 @@ def _report(plan: Plan, feed: Feed, path: str, **settings: object) -> None:
     export(plan(feed.spark, feed.folder, **settings), path, file_format)
 
 
-def _query(store: Store, sql: str, path: str, series_names: Sequence[str] = ()) -> None:
-    """Export the answer to a SQL query over a store's tables and views, and any named bar series."""
+def _query(store: Store, sql: str, path: str, series_names: Sequence[str] = (), since: str | None = None) -> None:
+    """Export the answer to a SQL query over a store's tables and views, and any named bar series.
+
+    ``since`` limits the dashboard views of bars and ticks, so that earlier days are not read.
+    """
     views.create_table_views(store)
     views.create_deal_views(store)
-    views.create_dashboard_views(store)
+    views.create_dashboard_views(store, since=since)
     if series_names:
         views.create_series_views(store, series_names)
     export(store.spark.sql(sql), path)

@@ -75,7 +75,7 @@ def cents(amount: Column | str) -> Column:
 def round_price(price: Column | str, digits: Column | str) -> Column:
     """Round to up to 15 ``digits`` by the double's exact value, ties to even, like Python's ``round``.
 
-    Spark's ``round`` and ``bround`` want a constant scale and judge the shortest decimal text, so they
+    Spark's ``round`` and ``bround`` want a constant scale and go by the shortest decimal text, so they
     take 2.675 (really 2.67499999...) up to 2.68. Scaling by a power of ten can likewise turn a near tie
     into an exact one. The remainder of two doubles is always exact, and shows whether that happened:
     ``scaled % price`` is tiny if scaling rounded up, and almost ``price`` if it rounded down.

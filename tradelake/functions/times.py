@@ -49,6 +49,7 @@ def utc_or_now(moment: Moment | None = None) -> datetime:
 
 
 def utc_range(start: Moment, end: Moment) -> tuple[datetime, datetime]:
+    """Both ends in UTC. A start after the end is refused."""
     start, end = to_utc(start), to_utc(end)
     if start > end:
         raise ValueError(f"the start {start} lies after the end {end}")
@@ -56,6 +57,7 @@ def utc_range(start: Moment, end: Moment) -> tuple[datetime, datetime]:
 
 
 def utc_literal(moment: Moment) -> Column:
+    """Unlike ``lit``, this does not read a datetime in the local time zone."""
     return F.expr(f"TIMESTAMP_NTZ '{to_utc(moment).isoformat()}'")
 
 

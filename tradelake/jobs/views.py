@@ -15,9 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tradelake.datasets import RATES, SERIES
+from tradelake.datasets import RATES, SERIES, TICKS
 from tradelake.errors import SchemaError
-from tradelake.functions.times import as_timestamp, epoch_seconds
+from tradelake.functions.times import Moment, as_timestamp, epoch_seconds
 from tradelake.operators import deals
 from tradelake.operators.series import find_series, series_names
 from tradelake.operators.snapshots import observed_rows
@@ -39,7 +39,7 @@ class View(NamedTuple):
 def time_series(rows: DataFrame, time_column: str = "time") -> DataFrame:
     """Rows as dashboards want them: ``time`` first, in epoch seconds, then the other columns by name.
 
-    ``time_utc`` is the same instant as a timestamp. Range filters on it reach the Parquet scan.
+    ``time_utc`` is the same instant as a timestamp. Range filters on it run before any join or shuffle.
     """
     require_columns(rows, [time_column])
     data_type = rows.schema[time_column].dataType
@@ -126,9 +126,16 @@ def create_deal_views(store: Store) -> list[str]:
     return create_views(store.spark, store.read_all(["history_deals"]), DEAL_VIEWS)
 
 
-def create_dashboard_views(store: Store, prefix: str = DASHBOARD_PREFIX) -> list[str]:
-    """Create or refresh the thirteen dashboard views over a store."""
-    return create_views(store.spark, store.read_all(), DASHBOARD_VIEWS, prefix)
+def create_dashboard_views(store: Store, prefix: str = DASHBOARD_PREFIX, since: Moment | None = None) -> list[str]:
+    """Create or refresh the thirteen dashboard views over a store.
+
+    With ``since``, the views of bars and ticks start there, and their queries open no files of earlier days.
+    """
+    tables = store.read_all()
+    if since is not None:
+        for name in tables.keys() & {RATES.name, TICKS.name}:
+            tables[name] = store.table(name).read_between(since, datetime.max)
+    return create_views(store.spark, tables, DASHBOARD_VIEWS, prefix)
 
 
 def create_series_views(store: Store, names: Sequence[str]) -> None:

@@ -136,6 +136,7 @@ def trade_stats(deals: DataFrame) -> DataFrame:
 
 
 def deal_costs_cents() -> Column:
+    """Commission, swap and fee, signed as stored: a charge is negative."""
     return cents("commission") + cents("swap") + cents("fee")
 
 

@@ -63,6 +63,7 @@ def occupied_cells(rows: DataFrame, series: Sequence[str], cell_seconds: Column)
 
 
 def cell_timeline(cells: DataFrame, series: Sequence[str], cell_seconds: Column) -> Timeline:
+    """Each series' ``occupied_cells`` in the order of time."""
     return Timeline.of_thinned(cells, series, ["first"], cell_seconds * SECOND * _CELLS_PER_SLICE)
 
 

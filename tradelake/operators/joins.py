@@ -8,11 +8,13 @@ and adaptive execution splits the hot partitions.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from datetime import datetime
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tradelake.functions.times import utc_literal
 from tradelake.staging import is_small
 
 
@@ -37,21 +39,28 @@ def lookup(
     return rows.join(table.withColumnsRenamed(aliases), matches, how).drop(*aliases.values())
 
 
+def span_of(rows: DataFrame, column: str) -> tuple | None:
+    """The least and the greatest value of ``column``, if it has any."""
+    least, greatest = rows.agg(F.min(column), F.max(column)).first()
+    return None if least is None else (least, greatest)
+
+
 def pruned_to_span(rows: DataFrame, others: DataFrame, column: str) -> DataFrame:
     """``rows`` without those that cannot match ``others`` because ``column`` lies outside their span of it.
 
-    Spark hands the two bounds to the Parquet scan, which skips the files outside them. This only saves
-    work, so a small table is returned whole.
+    The bounds are looked up first: given as literal numbers, unlike as subqueries, they let the Parquet
+    reader skip row groups and pages. This only saves work, so a small table is returned whole.
     """
     if is_small(rows):
         return rows
-    span = others.agg(F.min(column).alias("least"), F.max(column).alias("greatest"))
-    inside = F.col(column).between(span.select("least").scalar(), span.select("greatest").scalar())
-    return rows.where(inside | F.isnull(column))
+    if (span := span_of(others, column)) is None:
+        return rows.where(F.isnull(column))
+    bounds = [utc_literal(bound) if isinstance(bound, datetime) else bound for bound in span]
+    return rows.where(F.col(column).between(*bounds) | F.isnull(column))
 
 
 def having_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """The rows whose key occurs in ``keys``. Only files in the span of its last column are read."""
+    """The rows whose key occurs in ``keys``. Only the span of its last column enters the join."""
     return lookup(pruned_to_span(rows, keys, keys.columns[-1]), keys, keys.columns, "left_semi")
 
 

@@ -44,12 +44,14 @@ def scan_range(
 def rates_range(
     rates: DataFrame, timeframe: int, start: Moment, end: Moment, symbols: Symbols | None = None
 ) -> DataFrame:
+    """The bars of one timeframe from ``start`` to ``end``, both included."""
     return scan_range(rates.where(F.col("timeframe") == timeframe), RATES, start, end, symbols)
 
 
 def ticks_range(
     ticks: DataFrame, start: Moment, end: Moment, flags: int | str = "ALL", symbols: Symbols | None = None
 ) -> DataFrame:
+    """The ticks from ``start`` to ``end``, both included, that carry one of ``flags``."""
     flagged = has_tick_flags(flags)
     return scan_range(ticks, TICKS, start, end, symbols).where(flagged)
 

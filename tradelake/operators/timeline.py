@@ -20,6 +20,8 @@ from tradelake.operators.ranking import in_ranges
 from tradelake.staging import is_small
 
 _SLICE = "_slice"
+
+# How much finer slices get on the second try: from an hour to ten seconds, say.
 _FINER = 360
 
 Aggregate = Callable[[str], Column]

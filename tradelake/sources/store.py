@@ -39,7 +39,8 @@ _BATCH, _REPLACES, _DELETED, _DAY = "_batch", "_replaces", "_deleted", "_day"
 _BOOKKEEPING = T.StructType().add(_DELETED, "boolean").add(_BATCH, "long").add(_REPLACES, "boolean").add(_DAY, "date")
 _MANIFEST = "_manifest.json"
 
-# Files are sorted by the first of these columns that a table has, so that range filters skip pages.
+# Files are sorted by the first of these columns that a table has. Tickets and other numbers that grow with
+# time end up nearly sorted too, so range filters on them skip pages.
 _SORT_COLUMNS = ("run_id", "host_time", "time", "time_setup")
 
 

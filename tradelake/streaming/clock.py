@@ -1,7 +1,7 @@
 """Watching server clocks as polls stream in.
 
 A late poll changes the predecessor of its neighbours, and with that their verdicts. Both streams
-therefore keep the polls in a table and judge again just the attempts that a batch touches.
+therefore keep the polls in a table and score again just the attempts that a batch touches.
 """
 
 from __future__ import annotations

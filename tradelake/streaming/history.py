@@ -12,10 +12,12 @@ from tradelake.datasets import DEFAULT_HISTORY, SNAPSHOT_RUNS, Dataset, history_
 from tradelake.jobs.monitoring import UpdateLog
 from tradelake.jobs.recording import RECORDS, record_runs
 from tradelake.operators.dedup import newer_versions
+from tradelake.operators.joins import span_of
 from tradelake.operators.normalize import stored_form
 from tradelake.operators.selection import Symbols
 from tradelake.sources.feed import Feed
-from tradelake.sources.store import Store
+from tradelake.sources.store import Store, Table
+from tradelake.staging import is_small
 from tradelake.streaming.runner import start_stream
 
 
@@ -58,5 +60,14 @@ def start_snapshot_recording(
 def _upsert(store: Store, dataset: Dataset, batch: DataFrame) -> None:
     table = store.table(dataset.name)
     with UpdateLog(store).track(dataset.name) as record:
-        news = newer_versions(stored_form(batch), table.read_if_exists(), dataset.key)
+        news = newer_versions(stored_form(batch), _stored_near(batch, table, dataset), dataset.key)
         record.rows_written = table.upsert(news, dataset.key)
+
+
+def _stored_near(batch: DataFrame, table: Table, dataset: Dataset) -> DataFrame | None:
+    """The stored rows that the batch may replace. Where the key holds the time, they are of the batch's days."""
+    stored = table.read_if_exists()
+    if stored is None or dataset.time_column not in dataset.key or is_small(stored):
+        return stored
+    span = span_of(batch, dataset.time_column)
+    return stored if span is None else table.read_between(*span)
