@@ -19,6 +19,8 @@ from tradelake.jobs.monitoring import UpdateLog
 from tradelake.jobs.recording import record_snapshots
 from tradelake.jobs.update import update_history
 from tradelake.operators import cursors
+from tradelake.operators.quotes import latest_metadata
+from tradelake.operators.series import relative_spreads
 from tradelake.sources.store import Table
 
 
@@ -151,6 +153,15 @@ def test_a_bad_symbol_still_gets_its_metadata_row(feed, store, caplog):
     assert "without usable metadata: UNKNOWN, ZERO" in caplog.text
 
 
+def test_stored_metadata_prices_stored_bars(feed, store):
+    deliver(feed, SYMBOLS, [{"symbol": "A", "time": at(), "point": 0.5}])
+    deliver(feed, RATES, [{**bar(1, 4.0), "spread": 2}])
+    update_history(feed, store, ["A"], ["rates", "symbols"], end=at(minutes=1), with_catalog=False)
+    tables = store.read_all()
+    assert values(relative_spreads(tables["rates"], tables["symbols"]), "relative_spread") == [0.25]
+    assert values(latest_metadata(tables["symbols"]), "point") == [0.5]
+
+
 @pytest.fixture
 def polled(feed):
     read = {"observed_at": 100, "login": 7, "account": {"balance": 5.0}, "terminal": {"connected": True}}

@@ -86,6 +86,16 @@ def test_a_compaction_that_is_overtaken_by_a_write_loses_no_rows(spark, store, m
     assert values(table.read(), "note") == ["first", "meanwhile"]
 
 
+@pytest.mark.usefixtures("large_tables")
+def test_rows_below_every_replaced_key_are_not_joined(spark, store):
+    table = store.table("deals")
+    table.upsert(rows(spark, (None, 1, "old"), (1, 1, "kept"), (7, 1, "old"), (8, 1, "kept")), ["ticket"])
+    table.upsert(rows(spark, (None, 2, "new"), (7, 2, "new"), (9, 2, "new")), ["ticket"])
+    assert tuples(table.read(), "ticket", "note") == [(None, "new"), (1, "kept"), (7, "new"), (8, "kept"), (9, "new")]
+    bypassing, joined = physical_plan(table.read()).split("SortMergeJoin")
+    assert "LessThan(ticket,7)" in bypassing and "GreaterThanOrEqual(ticket,7)" in joined
+
+
 def test_any_mix_of_writes_survives_merging_and_compaction(spark, store, monkeypatch):
     monkeypatch.setattr(store_module, "MAX_BATCHES", 3)
     chance, table = random.Random(5), store.table("deals")

@@ -12,6 +12,7 @@ from tradelake.functions.trading import spread_ratio
 from tradelake.operators.dedup import keep_last
 from tradelake.operators.selection import Symbols, symbol_table
 from tradelake.operators.timeline import as_of
+from tradelake.operators.validation import require_columns
 from tradelake.staging import measured
 
 
@@ -21,6 +22,7 @@ def latest_ticks(ticks: DataFrame) -> DataFrame:
     Ordering by two columns would make Spark sort every tick. Among ticks that agree in the high bits of
     time and arrival, the low bits of both fit one number, so a hash aggregation leaves only a few to sort.
     """
+    require_columns(ticks, ["symbol", "time_msc", VERSION], "the tick table")
     high_bits = [F.shiftright("time_msc", 31), F.shiftright(VERSION, 32)]
     low_bits = F.pmod("time_msc", 2**31) * 2**32 + F.pmod(VERSION, 2**32)
     newest = [F.max_by(column, "_low_bits").alias(column) for column in ticks.columns if column != "symbol"]
@@ -30,7 +32,8 @@ def latest_ticks(ticks: DataFrame) -> DataFrame:
 
 def latest_metadata(lookups: DataFrame) -> DataFrame:
     """Each symbol's newest metadata lookup, even if that lookup failed."""
-    return keep_last(lookups, ["symbol"], ["time", VERSION]).drop("time", VERSION)
+    order = ["time", VERSION] if VERSION in lookups.columns else ["time"]
+    return keep_last(lookups, ["symbol"], order).drop(*order)
 
 
 def market_state(ticks: DataFrame, lookups: DataFrame) -> DataFrame:

@@ -142,8 +142,10 @@ def as_of(
     is that old. Among states of one instant the current version counts. Events and states are merged
     along one timeline, so no event is ever paired with more than one state.
     """
-    known = states.dropna(subset=[key, time]).select(key, time, F.col(VERSION).alias("_turn"), *values)
-    # An event without a time is older than every state; taking its key away says so in any slice.
+    version = F.col(VERSION) if VERSION in states.columns else F.lit(0)
+    known = states.dropna(subset=[key, time]).select(key, time, version.alias("_turn"), *values)
+    # An event without a time gets no key either, and so meets no state. Events of one instant may take
+    # their turns in any order, but need one so that a crowd of them can be cut into ranges.
     probes = events.select(
         F.when(F.isnotnull(time), F.col(key)).alias(key),
         time,

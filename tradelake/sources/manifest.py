@@ -17,12 +17,13 @@ from tradelake.functions.times import epoch_micros
 
 
 class Batch(NamedTuple):
-    """One finished write. ``highest`` is its greatest ``Manifest.key_position``."""
+    """One finished write. ``highest`` and ``lowest_replacing`` are values of ``Manifest.key_position``."""
 
     number: int
     rows: int
     replacing_rows: int
     highest: int | None
+    lowest_replacing: int | None
 
 
 @dataclass(frozen=True)

@@ -110,7 +110,7 @@ class Table:
         return self._add_batch(rows, self._manifest(), key, delete)
 
     def compact(self) -> None:
-        """Rewrite the table as one batch whose files each cover a narrow range of time."""
+        """Rewrite the table as one batch without replaced rows, partitioned by day if it is ordered by time."""
         self._merge(self._required_manifest(), untouched=())
 
     def unused_folders(self) -> list[str]:
@@ -120,11 +120,22 @@ class Table:
 
     def _unreplaced(self, manifest: Manifest) -> DataFrame:
         rows = self._scan(manifest)
-        if upserts := [batch for batch in manifest.batches[1:] if batch.replacing_rows]:
-            later = self._scan(manifest.with_batches(upserts), f"{_REPLACES}=true")
-            later = later.select(*manifest.key, F.col(_BATCH).alias("_later"))
-            rows = lookup(rows, later, manifest.key, "left_anti", F.col(_BATCH) < F.col("_later"))
-        return rows
+        upserts = [batch for batch in manifest.batches[1:] if batch.replacing_rows]
+        if not upserts:
+            return rows
+        later = self._scan(manifest.with_batches(upserts), f"{_REPLACES}=true")
+        later = later.select(*manifest.key, F.col(_BATCH).alias("_later"))
+
+        def surviving(candidates: DataFrame) -> DataFrame:
+            return lookup(candidates, later, manifest.key, "left_anti", F.col(_BATCH) < F.col("_later"))
+
+        lowest = [batch.lowest_replacing for batch in upserts]
+        if None in lowest or is_small(later):
+            return surviving(rows)
+        # Too many keys to broadcast. The rows below all of them, usually the bulk, stay out of the shuffle.
+        position = manifest.key_position()
+        contested = rows.where((position >= min(lowest)) | position.isNull())
+        return rows.where(position < min(lowest)).unionByName(surviving(contested))
 
     def _scan(self, manifest: Manifest, subfolder: str = "") -> DataFrame:
         reader = self._location.spark.read.schema(T.StructType([*manifest.schema, *_BOOKKEEPING]))
@@ -166,6 +177,7 @@ class Table:
             F.count("*").alias("rows"),
             F.count_if(_REPLACES).alias("replacing_rows"),
             F.max(earlier.key_position()).alias("highest"),
+            F.min(F.when(F.col(_REPLACES), earlier.key_position())).alias("lowest_replacing"),
         )
         counted.write.partitionBy(_REPLACES, _DAY).parquet(self._folder(number).path)
         if self._manifest() != began_with:
