@@ -79,10 +79,15 @@ def run_sql(data_dir: str, statement: str) -> duckdb.DuckDBPyConnection:
     return connection.execute(statement)
 
 
+def column_types(result: duckdb.DuckDBPyConnection) -> list[tuple[str, str]]:
+    """The result's columns in the form of ``DataFrame.dtypes``."""
+    return [(name, _SPARK_TYPES.get(str(kind), str(kind).lower())) for name, kind, *_ in result.description]
+
+
 def assert_matches_sql(rows: DataFrame, data_dir: str, statement: str) -> None:
     """The same column names, types and rows as DuckDB finds."""
     result = run_sql(data_dir, statement)
-    columns = [(name, _SPARK_TYPES.get(str(kind), str(kind).lower())) for name, kind, *_ in result.description]
+    columns = column_types(result)
     assert rows.dtypes == columns, f"{rows.dtypes} instead of {columns}"
     assert_same_rows(rows.collect(), result.fetchall())
 

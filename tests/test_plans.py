@@ -7,21 +7,24 @@ import math
 import re
 from collections import defaultdict
 from concurrent.futures import ThreadPoolExecutor
+from typing import NamedTuple
 
 import pytest
+from pyspark.sql import DataFrame, Row
 
 from tests.support import (
     EVERY_TABLE_IS_LARGE,
     assert_matches_sql,
     assert_same_rows,
+    column_types,
     physical_plan,
     run_sql,
     settings,
     tuples,
 )
-from tradelake.plans import accounts, common_sql, ledger, loading, loading_sql, market, streams, trading
+from tradelake.plans import accounts, common_sql, loading_sql, trading
 from tradelake.plans.clocks_sql import NORMALIZE_TICK_CLOCK
-from tradelake.plans.index import plans_by_name
+from tradelake.plans.index import Plan, plans_by_name
 from tradelake.plans.trading_sql import EXECUTION_RECEIPTS
 
 STATEMENTS = {
@@ -31,27 +34,40 @@ STATEMENTS = {
 UNSCALABLE = re.compile("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython")
 
 
+class Result(NamedTuple):
+    frame: DataFrame
+    rows: list[Row]
+
+
 @pytest.fixture(scope="module")
-def comparisons(request, spark, data_dir):
-    """The chosen plans, compared with their SQL a few at a time. The odd feed is treated as a large one."""
+def result_of(request, spark, data_dir):
+    """The plans that the chosen tests name, run a few at a time. The odd feed is treated as a large one."""
 
-    def compare(name: str) -> None:
+    def run(plan: Plan) -> Result:
         session = spark.newSession()
         with settings(session, EVERY_TABLE_IS_LARGE if data_dir.endswith("odd") else {}):
-            rows = plans_by_name()[name](session, data_dir)
-            assert_matches_sql(rows, data_dir, STATEMENTS[name])
-            assert not UNSCALABLE.search(physical_plan(rows))
+            frame = plan(session, data_dir)
+            return Result(frame, frame.collect())
 
-    tests = [test for test in request.session.items if request.fixturename in test.fixturenames]
-    chosen = dict.fromkeys(test.callspec.params["name"] for test in tests)
+    tests = " ".join(test.name for test in request.session.items if request.fixturename in test.fixturenames)
     with ThreadPoolExecutor(max_workers=6) as pool:
-        yield {name: pool.submit(compare, name) for name in chosen}
+        # The streams come last and take longest, so they start first.
+        results = {name: pool.submit(run, plan) for name, plan in reversed(plans_by_name().items()) if name in tests}
+        yield lambda name: results[name].result()
         pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", [name for name, statement in STATEMENTS.items() if statement])
-def test_plan_matches_its_sql_without_all_pairs_or_row_wise_python(comparisons, name):
-    comparisons[name].result()
+def test_plan_matches_its_sql(result_of, data_dir, name):
+    frame, rows = result_of(name)
+    expected = run_sql(data_dir, STATEMENTS[name])
+    assert frame.dtypes == column_types(expected)
+    assert_same_rows(rows, expected.fetchall())
+
+
+@pytest.mark.parametrize("name", STATEMENTS)
+def test_plan_has_neither_all_pairs_nor_row_wise_python(result_of, name):
+    assert not UNSCALABLE.search(physical_plan(result_of(name).frame))
 
 
 def test_every_plan_without_sql_has_a_test_of_its_own():
@@ -59,18 +75,18 @@ def test_every_plan_without_sql_has_a_test_of_its_own():
         assert any(test.startswith(f"test_{name}_") for test in globals()), name
 
 
-def test_update_history_logs_exact_counts_and_a_duration(spark, data_dir):
-    log = loading.update_history(spark, data_dir)
+def test_update_history_logs_exact_counts_and_a_duration(result_of, data_dir):
+    log = result_of("update_history").frame
     assert_matches_sql(log.drop("duration_seconds"), data_dir, loading_sql.UPDATE_HISTORY_COUNTS)
     assert all(row.duration_seconds > 0 for row in log.collect())
 
 
-def test_spread_quantiles_are_within_half_a_percent_of_the_true_rank(spark, data_dir):
+def test_spread_quantiles_are_within_half_a_percent_of_the_true_rank(result_of, data_dir):
     bid, ask = common_sql.valid("bid"), common_sql.valid("ask")
     ratios = f"SELECT symbol, ({ask} - {bid}) / ((ask + bid) / 2) AS ratio FROM {common_sql.TICKS}"
     statement = f"SELECT symbol, list(ratio ORDER BY ratio) FROM ({ratios}) WHERE ratio NOT NULL GROUP BY 1"
     exact = dict(run_sql(data_dir, statement).fetchall())
-    estimates = market.spread_quantiles(spark, data_dir).collect()
+    estimates = result_of("spread_quantiles").rows
     assert {row.symbol: row.tick_count for row in estimates} == {name: len(exact[name]) for name in exact}
     for row in estimates:
         for share, estimate in ((0.5, row.p50), (0.95, row.p95), (0.99, row.p99)):
@@ -79,12 +95,12 @@ def test_spread_quantiles_are_within_half_a_percent_of_the_true_rank(spark, data
             assert exact[row.symbol][lowest - 1] <= estimate <= exact[row.symbol][highest - 1]
 
 
-def test_daily_activity_estimates_are_within_five_percent(spark, data_dir):
+def test_daily_activity_estimates_are_within_five_percent(result_of, data_dir):
     statement = f"SELECT time::DATE, login, position_id FROM {common_sql.DEALS} WHERE type IN (0, 1)"
     trades = defaultdict(list)
     for day, login, position in run_sql(data_dir, f"{statement} AND time IS NOT NULL").fetchall():
         trades[day].append((login, position))
-    estimates = sorted(ledger.daily_activity_estimates(spark, data_dir).collect())
+    estimates = sorted(result_of("daily_activity_estimates").rows)
     assert {row.deal_date: row.deal_count for row in estimates} == {day: len(trades[day]) for day in trades}
     so_far = set()
     for row in estimates:
@@ -94,8 +110,8 @@ def test_daily_activity_estimates_are_within_five_percent(spark, data_dir):
         assert (row.accounts, row.positions, row.accounts_to_date) == pytest.approx(exact, rel=0.05, abs=2)
 
 
-def test_order_rejection_model_ranks_held_out_rejections_first(spark, data_dir):
-    scored = trading.order_rejection_model(spark, data_dir).collect()
+def test_order_rejection_model_ranks_held_out_rejections_first(result_of, data_dir):
+    scored = result_of("order_rejection_model").rows
     answered = f"""
         SELECT request_id, status = 'rejected' FROM ({EXECUTION_RECEIPTS})
         WHERE status IN ('rejected', 'placed', 'filled', 'partial_fill')
@@ -107,8 +123,8 @@ def test_order_rejection_model_ranks_held_out_rejections_first(spark, data_dir):
     assert outranked / (len(rejected) * len(accepted)) >= 0.75
 
 
-def test_prepare_trades_agrees_with_the_separate_reports(spark, data_dir):
-    orders = trading.prepare_trades(spark, data_dir).collect()
+def test_prepare_trades_agrees_with_the_separate_reports(result_of, spark, data_dir):
+    orders = result_of("prepare_trades").rows
     prepared = {(row.login, row.symbol, row.side): row for row in orders}
     assert len(prepared) == len(orders)
     for sized in trading.margin_and_volume(spark, data_dir).collect():
@@ -123,9 +139,9 @@ def test_prepare_trades_agrees_with_the_separate_reports(spark, data_dir):
         assert row.volume > 0 and low < row.entry_price < high
 
 
-def test_stream_clock_cache_agrees_with_each_attempts_own_calibration(spark, data_dir):
+def test_stream_clock_cache_agrees_with_each_attempts_own_calibration(result_of, data_dir):
     own = dict(run_sql(data_dir, f"SELECT poll_seq, offset_seconds FROM ({NORMALIZE_TICK_CLOCK})").fetchall())
-    ticks = streams.stream_clock_cache(spark, data_dir).collect()
+    ticks = result_of("stream_clock_cache").rows
     assert sorted(row.poll_seq for row in ticks) == sorted(own)
     timed = [row for row in ticks if row.time_utc is not None]
     assert all((row.time_utc - row.host_time).total_seconds() <= 120 for row in timed)

@@ -1,9 +1,10 @@
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import values
-from tradelake.staging import materialize, measured, scratch_folder
+from tradelake.staging import cached, materialize, measured, scratch_folder
 
 
 def cluster(**settings: str) -> SimpleNamespace:
@@ -29,3 +30,10 @@ def test_materialized_rows_are_read_from_files(spark):
 
 def test_a_small_summary_is_not_written(spark):
     assert not measured(spark.range(3)).inputFiles()
+
+
+def test_few_cached_rows_share_one_partition_and_the_session_is_left_as_it_was(spark):
+    before = spark.conf.getAll
+    with cached(spark.range(100).groupBy(F.col("id") % 10).count()) as counts:
+        assert len(set(counts.select(F.spark_partition_id()).collect())) == 1
+    assert spark.conf.getAll == before and not counts.is_cached

@@ -21,7 +21,7 @@ from tradelake.jobs.metadata import snapshot_symbols
 from tradelake.jobs.monitoring import UpdateLog, UpdateRecord
 from tradelake.jobs.views import create_deal_views
 from tradelake.operators.cursors import account_event_cursor, rows_from_cursors, series_cursors
-from tradelake.operators.dedup import keep_last, keep_last_selected
+from tradelake.operators.dedup import keep_last_of_keys, keep_last_selected
 from tradelake.operators.normalize import stored_form
 from tradelake.operators.selection import Symbols, series_table, symbol_table, time_between
 from tradelake.operators.series import series_names
@@ -125,7 +125,5 @@ class _Update:
             in_reach = rows.where(time_between(rows, dataset.time_column, earliest, self.end))
             return rows_from_cursors(in_reach, cursors, dataset.time_column, events_from)
 
-        delivered = self.feed.read_checked(dataset)
-        if dataset.time_column in dataset.key:
-            return keep_last(select(delivered), dataset.key)
-        return keep_last_selected(delivered, dataset.key, select)
+        current = keep_last_of_keys if dataset.time_column in dataset.key else keep_last_selected
+        return current(self.feed.read_checked(dataset), dataset.key, select)

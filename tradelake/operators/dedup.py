@@ -60,6 +60,16 @@ def keep_last_selected(rows: DataFrame, key: Sequence[str], select: Callable[[Da
     return select(keep_last(lookup(nearby, spans, series, "left_semi", in_span), key))
 
 
+def keep_last_of_keys(rows: DataFrame, key: Sequence[str], select: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Like ``keep_last_selected``, for a filter on key columns alone, which may run before deduplication.
+
+    A first look at just those columns finds the span of arrivals in which whole rows have to be read.
+    """
+    if VERSION in rows.columns:
+        rows = pruned_to_span(rows, select(rows), VERSION)
+    return keep_last(select(rows), key)
+
+
 def newer_versions(rows: DataFrame, stored: DataFrame | None, key: Sequence[str]) -> DataFrame:
     """The last version of each key in ``rows``, unless ``stored`` has that version or a later one."""
     incoming = keep_last(rows, key)

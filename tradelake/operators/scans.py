@@ -16,7 +16,7 @@ from tradelake.datasets import HISTORY_DEALS, RATES, SERIES, TICKS, VERSION, Dat
 from tradelake.errors import MissingDataError
 from tradelake.functions.times import SECOND, Moment, as_timestamp, to_utc, utc_literal, utc_or_now
 from tradelake.functions.trading import has_tick_flags
-from tradelake.operators.dedup import keep_last, keep_last_selected, keep_last_where
+from tradelake.operators.dedup import keep_last_of_keys, keep_last_selected, keep_last_where
 from tradelake.operators.joins import lookup
 from tradelake.operators.quotes import latest_ticks
 from tradelake.operators.ranking import number_rows, top_per_key
@@ -37,7 +37,7 @@ def scan_range(
     before, after = (symbols, None) if "symbol" in dataset.key else (None, symbols)
     rows = only_symbols(rows, before)
     if dataset.time_column in dataset.key:
-        return only_symbols(keep_last(rows.where(in_range), dataset.key), after)
+        return only_symbols(keep_last_of_keys(rows, dataset.key, lambda versions: versions.where(in_range)), after)
     return only_symbols(keep_last_where(rows, dataset.key, in_range), after)
 
 

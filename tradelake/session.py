@@ -16,8 +16,6 @@ _DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     # Split the hot partition of a join even where a later step then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Let a small cached result have few partitions, so that it is not written as many tiny files.
-    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # Updates and stream batches run the same plans again and again, so keep their compiled code.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column expression doubles the time it takes to build a plan.

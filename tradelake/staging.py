@@ -56,9 +56,27 @@ def measured(summary: DataFrame) -> DataFrame:
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``rows`` for the several actions inside the block. Lost partitions are recomputed."""
-    rows.persist()
+    """Keep ``rows`` for the several actions inside the block. Lost partitions are recomputed.
+
+    Spark would keep one partition per shuffle partition however few the rows, and each would be written
+    as a tiny file. Unless the session says otherwise, it may merge them here.
+    """
+    with _default_setting(rows.sparkSession, "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning", "true"):
+        rows.persist()
     try:
         yield rows
     finally:
         rows.unpersist()
+
+
+@contextmanager
+def _default_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Give a setting this value inside the block, unless the session has set it."""
+    is_unset = spark.conf.get(name, None) is None
+    if is_unset:
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        if is_unset:
+            spark.conf.unset(name)
