@@ -139,11 +139,13 @@ def test_order_limits(spark):
         ({"sl_ratio": 0.01}, ("ok", 100.0, 99.0, None)),
         ({"tp_ratio": 0.0099}, ("violation", 100.0, None, 100.99)),
         ({"symbol": "WHOLE", "sl_ratio": 0.00123}, ("ok", 100.0, 99.877, None)),
+        ({"symbol": "NO_POINT", "tp_ratio": 0.0099}, ("ok", 100.0, None, 100.99)),
         ({"tp_ratio": NAN, "side": "flat"}, ("bad_ratio", None, None, None)),
         ({"side": None, "symbol": "UNQUOTED"}, ("bad_side", None, None, None)),
         ({"symbol": "UNQUOTED"}, ("no_quote", None, None, None)),
     ]
-    prices = market(spark, A={"trade_stops_level": 100}, WHOLE={"digits": 0})
+    restricted = {"trade_stops_level": 100}
+    prices = market(spark, A=restricted, WHOLE={"digits": 0}, NO_POINT={**restricted, "point": NAN})
     limits = orders.with_order_limits(requests(spark, *[asked for asked, _ in cases]), prices)
     assert by_request(limits, "status", "entry_price", "stop_loss", "take_profit") == [answer for _, answer in cases]
 

@@ -164,7 +164,7 @@ WITH checked AS (
 ), priced AS (
     SELECT *, if(sl > 0, {_rounded("entry_price * (1 - way * sl)", "decimals")}, NULL) AS stop_loss,
         if(tp > 0, {_rounded("entry_price * (1 + way * tp)", "decimals")}, NULL) AS take_profit,
-        if(trade_stops_level > 0 AND point > 0, trade_stops_level * point, NULL) AS distance
+        if(trade_stops_level > 0 AND point > 0 AND NOT isnan(point), trade_stops_level * point, NULL) AS distance
     FROM checked
 )
 SELECT request_id,
