@@ -20,38 +20,38 @@ class Location:
         self.path = str(path).rstrip("/")
 
     @cached_property
-    def _hadoop_path(self) -> JavaObject:
+    def hadoop_path(self) -> JavaObject:
         return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
 
     @cached_property
-    def _fs(self) -> JavaObject:
-        return self._hadoop_path.getFileSystem(self.spark._jsc.hadoopConfiguration())
+    def filesystem(self) -> JavaObject:
+        return self.hadoop_path.getFileSystem(self.spark._jsc.hadoopConfiguration())
 
     def __truediv__(self, name: str) -> Location:
         return Location(self.spark, f"{self.path}/{name}")
 
     @property
     def name(self) -> str:
-        return self._hadoop_path.getName()
+        return self.hadoop_path.getName()
 
     @property
     def uri(self) -> str:
         """The absolute form, in which two spellings of one path are equal."""
-        return self._fs.makeQualified(self._hadoop_path).toString()
+        return self.filesystem.makeQualified(self.hadoop_path).toString()
 
     def hidden_sibling(self, label: str) -> Location:
         """A fresh path beside this one that Spark's readers and shell globs pass over."""
-        parent = self._fs.makeQualified(self._hadoop_path).getParent().toString()
+        parent = self.filesystem.makeQualified(self.hadoop_path).getParent().toString()
         return Location(self.spark, f"{parent}/.{self.name}.{label}-{uuid.uuid4().hex}")
 
     def exists(self) -> bool:
-        return self._fs.exists(self._hadoop_path)
+        return self.filesystem.exists(self.hadoop_path)
 
     def children(self) -> list[str]:
         """The names in this folder; none if it does not exist."""
         if not self.exists():
             return []
-        return [status.getPath().getName() for status in self._fs.listStatus(self._hadoop_path)]
+        return [status.getPath().getName() for status in self.filesystem.listStatus(self.hadoop_path)]
 
     def numbered_children(self, prefix: str) -> list[int]:
         """The numbers of the children called ``<prefix><number>``, ascending."""
@@ -59,12 +59,12 @@ class Location:
         return sorted(int(suffix) for suffix in suffixes if suffix.isdecimal())
 
     def rename_to(self, target: Location) -> None:
-        self._fs.mkdirs(self._fs.makeQualified(target._hadoop_path).getParent())
-        if target.exists() or not self._fs.rename(self._hadoop_path, target._hadoop_path):
+        self.filesystem.mkdirs(self.filesystem.makeQualified(target.hadoop_path).getParent())
+        if target.exists() or not self.filesystem.rename(self.hadoop_path, target.hadoop_path):
             raise OSError(f"cannot rename {self.path} to {target.path}")
 
     def read_text(self) -> str:
-        stream = self._fs.open(self._hadoop_path)
+        stream = self.filesystem.open(self.hadoop_path)
         try:
             return bytes(stream.readAllBytes()).decode()
         finally:
@@ -73,7 +73,7 @@ class Location:
     def create_text(self, text: str) -> None:
         """Create this file in one step: a reader finds either all of ``text`` or no file."""
         draft = self.hidden_sibling("draft")
-        stream = self._fs.create(draft._hadoop_path, False)
+        stream = self.filesystem.create(draft.hadoop_path, False)
         try:
             stream.write(text.encode())
         finally:

@@ -6,9 +6,15 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from functools import cache
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tradelake.sources.paths import Location
+
+_STAGED: WeakKeyDictionary[DataFrame, Location] = WeakKeyDictionary()
+
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A fresh path that every executor can reach, inside the folder named by ``spark.checkpoint.dir``.
@@ -19,9 +25,13 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     if not shared:
         if spark.sparkContext.master.split("[")[0] != "local":
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        shared = tempfile.mkdtemp(prefix="tradelake-")
-        spark.sparkContext.setCheckpointDir(shared)
-    return f"{shared.rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
+        shared = _local_scratch()
+    return f"{Location(spark, shared).uri}/{purpose}-{uuid.uuid4().hex}"
+
+
+@cache
+def _local_scratch() -> str:
+    return tempfile.mkdtemp(prefix="tradelake-")
 
 
 def is_small(rows: DataFrame) -> bool:
@@ -38,10 +48,24 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into shared scratch space and read them back.
 
     The result has no lineage, outlives any executor, and has a size that the planner knows exactly.
+    Its files last until ``release`` or the end of the application; the shuffle files behind it go at once.
     """
-    path = scratch_folder(rows.sparkSession, "stage")
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    spark = rows.sparkSession
+    folder = Location(spark, scratch_folder(spark, "stage"))
+    with _default_setting(spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true"):
+        rows.write.parquet(folder.path, compression="zstd")
+    folder.filesystem.deleteOnExit(folder.hadoop_path)
+    staged = spark.read.schema(rows.schema).parquet(folder.path)
+    _STAGED[staged] = folder
+    return staged
+
+
+def release(*staged: DataFrame) -> None:
+    """Remove the files behind results of ``materialize`` that nothing will read again."""
+    for rows in staged:
+        folder = _STAGED.pop(rows)
+        folder.filesystem.cancelDeleteOnExit(folder.hadoop_path)
+        folder.filesystem.delete(folder.hadoop_path, True)
 
 
 def measured(summary: DataFrame) -> DataFrame:
