@@ -5,14 +5,26 @@ A column of texts or lists becomes ``values`` and ``offsets``: row ``i`` is ``va
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 Batches = Iterable[pa.RecordBatch]
 
 
+def map_column(rows: DataFrame, source: str, target: str, data_type: str, function: Callable[[pa.Array], pa.Array]) -> DataFrame:
+    """Replace the column ``source`` by the column ``target``, computed a batch at a time."""
+
+    def replace(batches: Batches) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.drop_columns(source).append_column(target, function(batch[source]))
+
+    return rows.mapInArrow(replace, rows.drop(source).withColumn(target, F.lit(None).cast(data_type)).schema)
+
+
 def flat_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes and offsets of a string or binary column without nulls."""
     column = column.cast(pa.large_binary())

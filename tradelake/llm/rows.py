@@ -24,5 +24,6 @@ def wrap(rows: DataFrame, *columns: Column) -> DataFrame:
 def unwrap(rows: DataFrame, *kept: str, **computed: Column) -> DataFrame:
     """The wrapped input columns, followed by the results. A result takes the place of an input of its name."""
     results = {name: F.col(name) for name in kept} | computed
+    both = rows.select("row", F.struct(*(value.alias(name) for name, value in results.items())).alias("result"))
     inputs = {name.lower(): F.col("row")[name].alias(name) for name in rows.schema["row"].dataType.names}
-    return rows.select(*(inputs | {name: value.alias(name) for name, value in results.items()}).values())
+    return both.select(*(inputs | {name: F.col("result")[name].alias(name) for name in results}).values())

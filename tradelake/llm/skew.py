@@ -13,6 +13,15 @@ _HOT_KEYS = 10_000
 _HOT_FROM_ROWS = 100
 
 
+def shuffle_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def deal(rows: DataFrame, *keys: str) -> DataFrame:
+    """Partition by ``keys`` ahead of heavy work, for which Spark must not merge partitions that have few bytes."""
+    return rows.repartition(shuffle_partitions(rows), *keys)
+
+
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], uses: str, how: str = "inner") -> DataFrame:
     """Join ``rows`` to a ``table`` of one narrow row per key, whose column ``uses`` says how common the key is.
 
@@ -44,4 +53,4 @@ def with_totals_before(rows: DataFrame, keys: Sequence[str], order: Sequence[Col
         for name, value in sums.items()
     }
     joined = rows.join(totals.select(*in_slice, carried.alias("carried")), in_slice)
-    return joined.withColumns(before).drop("carried", "slice")
+    return joined.withColumns(before).drop("carried")

@@ -20,7 +20,7 @@ from tradelake.llm.arrays import Batches, by_bytes, flat_bytes, offsets_of, spre
 from tradelake.llm.bwt import build_index
 from tradelake.llm.rows import document_key, unwrap, wrap
 from tradelake.llm.segments import anchor_length, cut_segments
-from tradelake.llm.skew import lookup
+from tradelake.llm.skew import deal, lookup
 from tradelake.llm.text import or_empty
 from tradelake.staging import materialize, release, scratch_folder
 
@@ -30,37 +30,46 @@ _HASH_BYTES = 8
 _PART_WINDOWS = (16, 4, 1)
 
 
-def remove_repeats(docs: DataFrame, min_bytes: int = 200, bucket_segments: int = 1_000) -> DataFrame:
-    """Cut out every byte inside a string of ``min_bytes`` bytes that also starts anywhere else in the corpus.
+def mark_repeats(docs: DataFrame, min_bytes: int = 200, bucket_segments: int = 1_000) -> DataFrame:
+    """Find every byte inside a string of ``min_bytes`` bytes that also starts anywhere else in the corpus.
 
     Texts are compared as UTF-8. A match never crosses the end of a text, but may lie in the same text and overlap
-    itself. All occurrences go, so a row that occurs twice loses its whole text unless that is shorter than
+    itself. All occurrences count, so a row that occurs twice is marked whole unless it is shorter than
     ``min_bytes``. Returns the input rows with:
 
-    - ``n_bytes``, the size of the original text, 0 if it is null;
-    - ``spans``, the maximal removed ranges of bytes as ``(start, end)``, ascending;
-    - ``kept_bytes``, exactly the remaining bytes;
-    - ``text``, the same without the remains of characters that a cut went through. A null text stays null.
+    - ``n_bytes``, the size of the text, 0 if it is null;
+    - ``spans``, the maximal marked ranges of bytes as ``(start, end)``, ascending;
+    - ``kept_bytes``, exactly the bytes outside them.
 
     Anchors with more than ``bucket_segments`` different segments are split further, which changes no result.
     """
-    spans = repeated_spans(docs, min_bytes, bucket_segments)
-    rows = wrap(docs, document_key()).join(spans, "doc", "left")
-    rows = rows.select("row", _utf8("row.text").alias("bytes"), F.coalesce("spans", F.array()).alias("spans"))
-    data, cuts = F.col("bytes"), F.col("spans")
-    character_starts = F.transform(cuts["start"], lambda start: _character_edge(data, start, -1))
-    character_ends = F.transform(cuts["end"], lambda end: _character_edge(data, end, 1))
+    data, spans = F.col("bytes"), F.col("spans")
     return unwrap(
-        rows,
-        text=F.when(F.col("row.text").isNotNull(), _without(data, character_starts, character_ends)),
+        _with_spans(docs, min_bytes, bucket_segments),
         n_bytes=F.length(data).cast("long"),
-        spans=cuts,
-        kept_bytes=_without(data, cuts["start"], cuts["end"]).cast("binary"),
+        spans=spans,
+        kept_bytes=_without(data, spans["start"], spans["end"]).cast("binary"),
     )
 
 
-def repeated_spans(docs: DataFrame, min_bytes: int = 200, bucket_segments: int = 1_000) -> DataFrame:
-    """``doc`` and the ``spans`` that ``remove_repeats`` cuts, for the documents that have any."""
+def remove_repeats(docs: DataFrame, min_bytes: int = 200, bucket_segments: int = 1_000) -> DataFrame:
+    """The input rows with what ``mark_repeats`` finds cut out of their ``text``.
+
+    A character that a cut goes through goes whole, so texts stay valid. No row is dropped, and a null stays null.
+    """
+    data, spans = F.col("bytes"), F.col("spans")
+    starts = F.transform(spans["start"], lambda start: _character_edge(data, start, -1))
+    ends = F.transform(spans["end"], lambda end: _character_edge(data, end, 1))
+    text = F.when(F.col("row.text").isNotNull(), _without(data, starts, ends))
+    return unwrap(_with_spans(docs, min_bytes, bucket_segments), text=text)
+
+
+def _with_spans(docs: DataFrame, min_bytes: int, bucket_segments: int) -> DataFrame:
+    rows = wrap(docs, document_key()).join(_repeated_spans(docs, min_bytes, bucket_segments), "doc", "left")
+    return rows.select("row", _utf8("row.text").alias("bytes"), F.coalesce("spans", F.array()).alias("spans"))
+
+
+def _repeated_spans(docs: DataFrame, min_bytes: int, bucket_segments: int) -> DataFrame:
     require_positive(bucket_segments=bucket_segments)
     if min_bytes < 8:
         raise ValueError(f"min_bytes must be at least 8, got {min_bytes!r}")
@@ -155,9 +164,7 @@ def _index_and_match(strings: DataFrame, length: int) -> DataFrame:
         for collection in _collections(batches):
             yield _repeated_runs(collection, length, folder)
 
-    # The work per byte is high, so Spark must not merge these partitions for being small.
-    tasks = int(strings.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    dealt = strings.select(*_SEGMENT, "copies", "bytes").repartition(tasks, "anchor").sortWithinPartitions("anchor")
+    dealt = deal(strings.select(*_SEGMENT, "copies", "bytes"), "anchor").sortWithinPartitions("anchor")
     return dealt.mapInArrow(match, "anchor long, digest long, copies long, first int, last int")
 
 
