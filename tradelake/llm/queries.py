@@ -2,22 +2,134 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradelake.llm.suffix_dedup import remove_repeats
+from tradelake.llm.context_mixing import score_texts, train_context_model
+from tradelake.llm.licenses import scan_licenses
+from tradelake.llm.mixing import cycled_weights, mix_sources
+from tradelake.llm.neighbours import build_vector_index, search
+from tradelake.llm.packing import pack_documents, packed_pieces
+from tradelake.llm.paragraph_dedup import remove_repeated_paragraphs
+from tradelake.llm.quality import assess_quality
+from tradelake.llm.simhash import near_duplicate_classes
+from tradelake.llm.suffix_dedup import mark_repeats
+from tradelake.llm.unigram import count_tokens, score_unigrams
+from tradelake.llm.url_filter import ALLOW, BLOCK, judge_urls, learn_url_rules, listed_ruling, url_host, url_path
+
+SOURCE_WEIGHTS = cycled_weights(1, 2, 3)
+LISTED_URLS = {
+    "com/": ALLOW,
+    "example.com/en/": BLOCK,
+    "www.example.com/en/": ALLOW,
+    "net/es/": BLOCK,
+    "net/fr/": BLOCK,
+}
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def tokenizer_file(folder: str | None = None) -> str:
+    """The byte-level tokenizer in ``folder``, or else in the folder named by ``TOKENIZER_DIR``."""
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+
+
+def with_checksums(pieces: DataFrame) -> DataFrame:
+    """Packed pieces with a checksum of their ids."""
+    checksum = F.crc32("token_ids").alias("ids_crc32")
+    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "token_ids")
+
+
 def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each document loses when all repeated strings of 200 bytes are cut out, and a digest of what it keeps."""
-    return remove_repeats(read_table(spark, data_dir, "documents").select("doc_id", "text")).select(
+    return mark_repeats(_texts(spark, data_dir)).select(
         "doc_id",
         "n_bytes",
         (F.col("n_bytes") - F.length("kept_bytes")).alias("n_removed"),
         F.size("spans").cast("long").alias("n_spans"),
         F.sha2("kept_bytes", 256).alias("kept_sha256"),
     )
+
+
+def cost_balanced_packing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pieces of all documents, packed into sequences of 1,024 tokens."""
+    return with_checksums(packed_pieces(pack_documents(_texts(spark, data_dir), tokenizer_file()))).drop("token_ids")
+
+
+def source_mixing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The words taken from each document for a mix as large as the corpus, with sources weighing 1, 2, 3, 1, ..."""
+    usage = mix_sources(read_table(spark, data_dir, "documents"), SOURCE_WEIGHTS).usage()
+    return usage.select(F.col("doc.id").alias("doc_id"), "size", "source_size", "target", "taken", "source")
+
+
+def url_filtering(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each page's URL is allowed, by the list or else by rules mined from the pages with a label.
+
+    A page is labelled bad if the list blocks it, or if the document it shows is toxic or of low quality. It is
+    labelled good if either is known and neither is bad. The last number in its path is that document's id.
+    """
+    pages = read_table(spark, data_dir, "pages").select("page_id", "url")
+    shown = F.regexp_extract(url_path("url"), r"(\d+)\D*$", 1).try_cast("long").alias("doc_id")
+    reviewed = pages.select("url", shown).join(read_table(spark, data_dir, "labels"), "doc_id", "left")
+    is_listed_bad = listed_ruling(url_host("url"), url_path("url"), LISTED_URLS)["verdict"] == BLOCK
+    bad = F.greatest(is_listed_bad, F.col("toxic") == 1, F.col("quality") == 0)
+    return judge_urls(pages, learn_url_rules(reviewed.withColumn("bad", bad)), LISTED_URLS).drop("url")
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log10 probability by context mixing and, as a base, by a unigram model.
+
+    Both learn from nine tenths of the documents. The others, and any without an id, are held out.
+    """
+    docs = _texts(spark, data_dir)
+    held_out = F.zeroifnull(F.crc32(F.col("doc_id").cast("string"))) % 10 == 0
+    training = docs.where(~held_out)
+    base = score_unigrams(docs, count_tokens(training)).withColumnRenamed("score", "base_score")
+    mixed = score_texts(docs, train_context_model(training)).dropDuplicates(["doc"])
+    scores = base.join(mixed, "doc").withColumn("doc_id", F.col("doc.id"))
+    figures = "n_tokens", "n_known", "train_tokens", "base_score", "score", "bits_per_byte"
+    return scores.select("doc_id", held_out.alias("held_out"), *figures)
+
+
+def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest other rows for every embedding whose id is divisible by 100."""
+    embeddings = read_table(spark, data_dir, "embeddings")
+    found = search(build_vector_index(embeddings), embeddings.where("vec_id % 100 = 0"))
+    return found.withColumnRenamed("distance", "score")
+
+
+def paragraph_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document without the passages that repeat earlier ones, and what was removed from it."""
+    cleaned = remove_repeated_paragraphs(_texts(spark, data_dir))
+    n_words = F.aggregate("removed.n_words", F.lit(0).cast("long"), lambda total, count: total + count)
+    n_paragraphs = F.size("removed").cast("long")
+    return cleaned.select("doc_id", n_paragraphs.alias("n_removed"), n_words.alias("n_words_removed"), "removed", "text")
+
+
+def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's counts, and whether it passes the fixed rules and those certified for its language."""
+    verdicts = assess_quality(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels")).verdicts
+    counts = "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"
+    return verdicts.select(F.col("doc.id").alias("doc_id"), *counts, "base_failed", "kept", "broken_rules")
+
+
+def simhash_near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's fingerprint, and the smallest id that links of at most four differing bits lead to."""
+    return near_duplicate_classes(_texts(spark, data_dir)).select(
+        F.col("doc.id").alias("doc_id"),
+        F.format_string("%016x", "fingerprint").alias("fingerprint"),
+        F.col("representative.id").alias("component_id"),
+    )
+
+
+def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licences that each document declares, and where."""
+    return scan_licenses(_texts(spark, data_dir)).drop("text")
+
+
+def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "documents").select("doc_id", "text")
