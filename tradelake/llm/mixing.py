@@ -86,7 +86,7 @@ def mix_sources(
     targets = _with_targets(weighting(totals.withColumn("source", F.col("origin.source"))), budget_share, max_epochs)
     quotas = targets.withColumn("quota", F.round("target").cast("long"))
     quotas = quotas.withColumn("n_blocks", _ceil_div(F.col("quota"), block_words))
-    sources = materialize(with_totals_before(quotas, [], ["origin"], first_point=F.col("n_blocks")).drop("slice"))
+    sources = materialize(with_totals_before(quotas, [], _filling_order(), first_point=F.col("n_blocks")).drop("slice"))
 
     blocks = _shuffled_blocks(documents, sources, block_words, seed)
     schedule = blocks.join(_ranked_slots(sources), ["first_point", "block"])
@@ -113,14 +113,19 @@ def van_der_corput(index: Column, bits: int) -> Column:
     return F.conv(F.reverse(F.lpad(F.bin(index), bits, "0")), 2, 10).cast("long")
 
 
+def _filling_order() -> list[Column]:
+    """The order in which sources reach their caps as the budget grows."""
+    return [F.try_divide("source_size", "weight").asc_nulls_last(), F.col("origin")]
+
+
 def _with_targets(sources: DataFrame, budget_share: float, max_epochs: int) -> DataFrame:
     """Share out the budget, without iterating.
 
-    Sources hit their caps in the order of cap over weight. If those before some source are full, the others get
-    the remaining words per remaining weight, and the true level is the greatest such quotient.
+    If the sources before some source are full, the others get the remaining words per remaining weight. The true
+    level is the greatest such quotient.
     """
     cap, weight = F.col("source_size") * max_epochs, F.col("weight")
-    order = [F.try_divide(cap, weight).asc_nulls_last(), F.col("origin")]
+    order = _filling_order()
     sliced = with_range_slices(materialize(sources), *order)
     size, all_weight = sliced.select(F.zeroifnull(F.sum("source_size")), F.zeroifnull(F.sum(weight))).first()
     before = with_totals_before(sliced.where(weight > 0), [], order, caps=cap, weights=weight)
