@@ -22,7 +22,7 @@ from tradelake.llm.minhash import Banding, shingle_codes
 from tradelake.llm.text import ALPHANUMERIC_WORD, indexes, let, shingle_hashes, words
 
 _SHINGLES_AT_ONCE = 1 << 13
-_FILTER_SIZE = 1 << 18
+_FILTER_SIZE = 1 << 19
 
 
 class TemplateIndex(NamedTuple):
@@ -45,7 +45,7 @@ class TemplateIndex(NamedTuple):
         banding = Banding.for_recall(min(containment * sizes / (2 * strides + (1 - containment) * sizes)), recall)
         signatures = np.array([_hashed(np.array(shingles), banding).min(axis=0) for shingles in templates])
         may_start_band = np.zeros(_FILTER_SIZE, bool)
-        may_start_band[signatures[:, :: banding.rows] % _FILTER_SIZE] = True
+        may_start_band[_filter_slots(signatures, banding.rows)] = True
         keys = banding.keys(signatures).ravel()
         order = np.argsort(keys)
         return cls(banding, strides, keys[order], order // banding.bands, may_start_band)
@@ -96,11 +96,11 @@ class TemplateIndex(NamedTuple):
 
     def _templates_of(self, signatures: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         bands, rows = self.banding
-        likely = np.unique(np.flatnonzero(self.may_start_band.take(signatures[:, ::rows] & (_FILTER_SIZE - 1))) // bands)
-        keys = self.banding.keys(signatures[likely]).ravel()
+        window, band = np.divmod(np.flatnonzero(self.may_start_band.take(_filter_slots(signatures, rows))), bands)
+        keys = self.banding.keys(signatures[window])[np.arange(len(window)), band]
         first = np.searchsorted(self.keys, keys)
         key, offset = spread(np.searchsorted(self.keys, keys, "right") - first)
-        return likely[key // bands], self.owners[first[key] + offset]
+        return window[key], self.owners[first[key] + offset]
 
 
 def scan_licenses(
@@ -149,6 +149,11 @@ def _template(name: str, shingles: Sequence[int]) -> Column:
     return F.struct(F.lit(name).alias("license"), hashes.alias("shingles"))
 
 
+def _filter_slots(signatures: np.ndarray, rows: int) -> np.ndarray:
+    """The low bits of each band's first value, but for the lowest, which is always set."""
+    return signatures[:, ::rows] >> 1 & (_FILTER_SIZE - 1)
+
+
 def _hashed(shingles: np.ndarray, banding: Banding) -> np.ndarray:
     return shingle_codes(shingles)[:, None] * banding.multipliers()
 
