@@ -13,7 +13,7 @@ from tests.llm.support import documents, odd_rows, prose, sample
 from tests.support import physical_plan
 from tradelake.llm.packing import AttentionCost, balance, pack_documents
 from tradelake.llm.queries import cost_balanced_packing, tokenizer_file
-from tradelake.llm.tokens import encode_texts
+from tradelake.llm.tokens import ColumnEncoder
 
 
 @pytest.fixture(scope="module")
@@ -25,9 +25,9 @@ def ids_of():
 @pytest.mark.parametrize("name", ["byte_bpe_50k", "word_bpe_49k"])
 def test_encoding_each_word_once_equals_encoding_whole_texts(name):
     tokenizer = Tokenizer.from_file(tokenizer_file().replace("byte_bpe_50k", name))
-    chance, parts = random.Random(1), [" ", " ", "\n", "\t", "\u00a0", "a", "The", "é", "'s", "'", "12", "!", "<|endoftext|>"]
+    chance, parts = random.Random(1), [*"  \n\t aé語'.,", "The", "'s", "12", "<|endoftext|>"]
     for texts in (["".join(chance.choices(parts, k=chance.randrange(30))) for _ in range(400)], [""]):
-        ids, offsets = encode_texts(tokenizer, pa.array(texts))
+        ids, offsets = ColumnEncoder(tokenizer.to_str()).encode(pa.array(texts))
         found = [part.tolist() for part in np.split(ids, offsets[1:-1])]
         assert found == [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
 

@@ -13,12 +13,11 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from tradelake.arguments import require_not_negative, require_positive
 from tradelake.llm.arrays import Batches, by_bytes, byte_column, list_column, offsets_of
 from tradelake.llm.text import or_empty
-from tradelake.llm.tokens import encode_texts
+from tradelake.llm.tokens import ColumnEncoder
 
 ID_BYTES = 4
 
@@ -65,12 +64,10 @@ def pack_documents(
     definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
 
     def pack(batches: Batches) -> Iterator[pa.RecordBatch]:
-        tokenizer = Tokenizer.from_str(definition.value)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
+        encoder = ColumnEncoder(definition.value)
         next_id = TaskContext.get().partitionId() << 32
         for group in by_bytes(batches, "text", group_bytes):
-            ids, offsets = encode_texts(tokenizer, group["text"])
+            ids, offsets = encoder.encode(group["text"])
             ended = np.insert(ids, offsets[1:], end_id)
             sequences = _sequences(group["doc_id"], ended, np.diff(offsets) + 1, capacity, cost, next_id)
             next_id += len(sequences)
@@ -78,8 +75,10 @@ def pack_documents(
 
     id_type = docs.select("doc_id").schema[0].dataType.simpleString()
     piece = f"struct<doc_id: {id_type}, start: long, length: long, doc_tokens: long, offset: long>"
-    texts = docs.select("doc_id", or_empty("text").alias("text")).sortWithinPartitions("doc_id", "text")
-    return texts.mapInArrow(pack, f"sequence_id long, n_tokens long, cost double, token_ids binary, pieces array<{piece}>")
+    texts = docs.select("doc_id", F.make_valid_utf8(or_empty("text")).alias("text"))
+    texts = texts.sortWithinPartitions("doc_id", "text")
+    schema = f"sequence_id long, n_tokens long, cost double, token_ids binary, pieces array<{piece}>"
+    return texts.mapInArrow(pack, schema)
 
 
 def packed_pieces(sequences: DataFrame) -> DataFrame:

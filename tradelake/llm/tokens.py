@@ -2,50 +2,97 @@
 
 from __future__ import annotations
 
+import os
+
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
-from tradelake.llm.arrays import byte_column, flat_bytes, flat_lists, list_column, stretches
+from tradelake.llm.arrays import byte_column, flat_bytes, flat_lists, list_column, offsets_of, stretches
 
 _BYTES_PER_CALL = 1 << 16
+_WORDS_PER_STRING = 100
 
 
-def encode_texts(tokenizer: Tokenizer, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The ids and offsets that encoding each text without special tokens gives.
+class ColumnEncoder:
+    """Gives the ids that encoding each text without special tokens gives.
 
-    Where the tokenizer allows it, texts are cut into words and each different word is encoded once, which is
-    several times faster and keeps very long texts out of the tokenizer's memory.
+    With a byte-level tokenizer, texts are cut into words and each different word is encoded once. That is several
+    times faster, and keeps very long texts out of the tokenizer's memory.
     """
-    data, offsets = flat_bytes(texts)
-    is_cut = np.zeros(len(data) + 1, bool)
-    if _treats_words_apart(tokenizer):
-        is_cut[1:-1] = (data[1:] == ord(" ")) & (data[:-1] > ord(" ")) & (data[:-1] <= ord("~"))
-    is_cut[offsets] = True
-    cuts = np.flatnonzero(is_cut)
-    parts = byte_column(data, cuts).dictionary_encode()
-    ids, part_offsets = flat_lists(_encode_each(tokenizer, parts.dictionary).take(parts.indices))
-    return ids.to_numpy(), part_offsets[np.searchsorted(cuts, offsets)]
+
+    def __init__(self, definition: str):
+        # Spark already runs one task per core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        self._tokenizer = Tokenizer.from_str(definition)
+        self._tokenizer.no_truncation()
+        self._tokenizer.no_padding()
+        self._token_bytes = _token_bytes(self._tokenizer) if _treats_words_apart(self._tokenizer) else None
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts, which must be valid UTF-8, and each text's offset among them."""
+        if self._token_bytes is None:
+            return self._encode_each(texts)
+        data, offsets = flat_bytes(texts)
+        is_cut = _word_edges(data)
+        is_cut[offsets] = True
+        cuts = np.flatnonzero(is_cut)
+        words = byte_column(data, cuts).dictionary_encode()
+        ids, word_offsets = flat_lists(self._encode_words(words.dictionary).take(words.indices))
+        return ids.to_numpy(), word_offsets[np.searchsorted(cuts, offsets)]
+
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        """Encode many words as one string wherever they meet at a word edge, and part the ids by counting bytes."""
+        data, offsets = flat_bytes(words)
+        is_break = ~_word_edges(data)[offsets]
+        is_break[::_WORDS_PER_STRING] = True
+        ids, _ = self._encode_each(byte_column(data, offsets[is_break]))
+        return list_column(ids, np.diff(np.searchsorted(offsets_of(self._token_bytes[ids]), offsets)))
+
+    def _encode_each(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        encoded = []
+        for first, end in stretches(flat_bytes(texts)[1], _BYTES_PER_CALL):
+            strings = texts[first:end].cast(pa.string()).to_pylist()
+            batch = self._tokenizer.encode_batch_fast(strings, add_special_tokens=False)
+            encoded += [np.array(encoding.ids, np.uint32) for encoding in batch]
+        return np.concatenate([np.empty(0, np.uint32), *encoded]), offsets_of([len(ids) for ids in encoded])
 
 
 def _treats_words_apart(tokenizer: Tokenizer) -> bool:
-    """Whether no token can reach from a visible ASCII character into a following space."""
-    splitter = tokenizer.pre_tokenizer
-    added = tokenizer.get_added_tokens_decoder().values()
+    """Whether the tokens of a text are exactly its bytes, and none reaches across one of the ``_word_edges``."""
+    splitter, added = tokenizer.pre_tokenizer, tokenizer.get_added_tokens_decoder().values()
     return (
         tokenizer.normalizer is None
         and isinstance(splitter, ByteLevel)
         and splitter.use_regex
-        and not any(" " in token.content or token.rstrip for token in added)
+        and not splitter.add_prefix_space
+        and all(tokenizer.token_to_id(byte) is not None for byte in ByteLevel.alphabet())
+        and not any(token.lstrip or token.rstrip for token in added)
+        and not any(_word_edges(np.frombuffer(token.content.encode(), np.uint8)).any() for token in added)
     )
 
 
-def _encode_each(tokenizer: Tokenizer, parts: pa.Array) -> pa.Array:
-    ids, counts = [np.empty(0, np.uint32)], [np.empty(0, np.int64)]
-    for first, end in stretches(flat_bytes(parts)[1], _BYTES_PER_CALL):
-        strings = [part.decode(errors="replace") for part in parts[first:end].to_numpy(zero_copy_only=False)]
-        encoding = tokenizer.encode(strings, is_pretokenized=True, add_special_tokens=False)
-        ids.append(np.array(encoding.ids, np.uint32))
-        counts.append(np.bincount(np.array(encoding.word_ids, np.int64), minlength=end - first))
-    return list_column(np.concatenate(ids), np.concatenate(counts))
+def _word_edges(data: np.ndarray) -> np.ndarray:
+    """The positions between a visible character and a space, or an ASCII letter and a comma, stop or line break.
+
+    Only visible characters of one or two bytes are recognised. Missing an edge costs nothing but speed.
+    """
+    before, after = data[:-1], data[1:]
+    is_visible = (before > ord(" ")) & (before <= ord("~"))
+    is_visible[1:] |= (before[:-1] >= 0xC3) & (before[:-1] <= 0xDF)
+    is_letter = ((before | 0x20) >= ord("a")) & ((before | 0x20) <= ord("z"))
+    is_mark = (after == ord(",")) | (after == ord(".")) | (after == ord("\n"))
+    edges = np.zeros(len(data) + 1, bool)
+    edges[1:-1] = (is_visible & (after == ord(" "))) | (is_letter & is_mark)
+    return edges
+
+
+def _token_bytes(tokenizer: Tokenizer) -> np.ndarray:
+    """By id. A byte-level vocabulary spells each byte as one character, but added tokens as they are."""
+    vocabulary = tokenizer.get_vocab()
+    lengths = np.zeros(max(vocabulary.values()) + 1, np.int32)
+    lengths[list(vocabulary.values())] = list(map(len, vocabulary))
+    for number, token in tokenizer.get_added_tokens_decoder().items():
+        lengths[number] = len(token.content.encode())
+    return lengths
