@@ -1,6 +1,6 @@
 import random
 
-import pyarrow as pa
+import numpy as np
 import pytest
 
 from tests.llm.support import documents, odd_rows, prose, sample
@@ -22,7 +22,8 @@ def test_bands_retrieve_every_window_that_contains_enough_of_a_template():
         worn = [value for template in templates for value in template[: -(len(template) // 5) or None] + hashes(3)]
         texts.append(hashes(before) + worn + hashes(before % 3))
     index = TemplateIndex.of(templates, containment=0.8, recall=0.9999)
-    for text, windows in zip(texts, index.candidates(pa.array(texts, pa.list_(pa.int64()))).to_pylist(), strict=True):
+    found = index.candidates(np.array([value for text in texts for value in text]), np.cumsum([0, *map(len, texts)]))
+    for text, windows in zip(texts, found.to_pylist(), strict=True):
         retrieved = {(window["template"], window["start"]): window["shingles"] for window in windows}
         for number, (template, stride) in enumerate(zip(templates, index.strides.tolist(), strict=True)):
             for start in range(max(0, len(text) - 400) // stride * stride, len(text), stride):
@@ -34,9 +35,10 @@ def test_bands_retrieve_every_window_that_contains_enough_of_a_template():
 
 def test_every_notice_is_found_wherever_it_stands_and_nothing_else_is(spark):
     notices = [(name, wording) for name, wordings in NOTICES.items() for wording in wordings]
-    cases = [(f"{prose(n, n * 3)} {wording.upper()}\n{prose(-n, n % 4)}", [name]) for n, (name, wording) in enumerate(notices)]
+    cases = [(f"{prose(n, n * 3)} {text.upper()}\n{prose(-n, n % 4)}", [key]) for n, (key, text) in enumerate(notices)]
+    two_notices = "Released under the “MIT License”. All rights reserved."
     cases += [
-        (f"{prose('long', 20_000)} Released under the MIT License. All rights reserved.", ["LicenseRef-All-Rights-Reserved", "MIT"]),
+        (f"{prose('long', 20_000)} {two_notices}", ["LicenseRef-All-Rights-Reserved", "MIT"]),
         (NOTICES["BSD-2-Clause"][0].replace("modification", "changes"), ["BSD-2-Clause"]),
         (f"{NOTICES['GPL-2.0'][0]} {NOTICES['GPL-3.0'][0]}", ["GPL-2.0", "GPL-3.0"]),
         ("All rights reserved. " * 2_000, ["LicenseRef-All-Rights-Reserved"]),

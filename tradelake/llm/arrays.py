@@ -14,15 +14,20 @@ from pyspark.sql import functions as F
 
 Batches = Iterable[pa.RecordBatch]
 
+_TEXT_BYTES_AT_ONCE = 2 << 20
 
-def map_column(rows: DataFrame, source: str, target: str, data_type: str, function: Callable[[pa.Array], pa.Array]) -> DataFrame:
-    """Replace the column ``source`` by the column ``target``, computed a batch at a time."""
+
+def map_texts(
+    rows: DataFrame, source: str, target: str, data_type: str, function: Callable[[pa.Array], pa.Array]
+) -> DataFrame:
+    """Replace the text column ``source`` by ``target``, computed a few megabytes at a time. Nulls count as empty."""
 
     def replace(batches: Batches) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in by_bytes(batches, source, _TEXT_BYTES_AT_ONCE):
             yield batch.drop_columns(source).append_column(target, function(batch[source]))
 
-    return rows.mapInArrow(replace, rows.drop(source).withColumn(target, F.lit(None).cast(data_type)).schema)
+    schema = rows.drop(source).withColumn(target, F.lit(None).cast(data_type)).schema
+    return rows.fillna({source: ""}).mapInArrow(replace, schema)
 
 
 def flat_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -12,14 +12,16 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tradelake.arguments import require_positive, require_share
-from tradelake.llm.arrays import flat_lists, list_column, map_column, spread, stretches
+from tradelake.llm.arrays import list_column, map_texts, spread, stretches
 from tradelake.llm.license_notices import NOTICES
 from tradelake.llm.minhash import Banding, shingle_codes
-from tradelake.llm.text import ALPHANUMERIC_WORD, indexes, let, shingle_hashes, words
+from tradelake.llm.shingles import Shingles, letters_and_digits, shingles
+from tradelake.llm.text import indexes, let
 
 _SHINGLES_AT_ONCE = 1 << 13
 _FILTER_SIZE = 1 << 19
@@ -40,24 +42,22 @@ class TemplateIndex(NamedTuple):
     @classmethod
     def of(cls, templates: Sequence[Sequence[int]], containment: float, recall: float) -> TemplateIndex:
         """Choose bands for the least Jaccard similarity that a template can have with a window that matches it."""
-        strides = np.array([1 << (len(shingles) - 1).bit_length() for shingles in templates])
-        sizes = np.array([len(set(shingles)) for shingles in templates])
+        strides = np.array([1 << (len(template) - 1).bit_length() for template in templates])
+        sizes = np.array([len(set(template)) for template in templates])
         banding = Banding.for_recall(min(containment * sizes / (2 * strides + (1 - containment) * sizes)), recall)
-        signatures = np.array([_hashed(np.array(shingles), banding).min(axis=0) for shingles in templates])
+        signatures = np.array([_hashed(np.array(template), banding).min(axis=0) for template in templates])
         may_start_band = np.zeros(_FILTER_SIZE, bool)
         may_start_band[_filter_slots(signatures, banding.rows)] = True
         keys = banding.keys(signatures).ravel()
         order = np.argsort(keys)
         return cls(banding, strides, keys[order], order // banding.bands, may_start_band)
 
-    def candidates(self, shingles: pa.Array) -> pa.Array:
+    def candidates(self, hashes: np.ndarray, offsets: np.ndarray) -> pa.Array:
         """For each text, the ``(template, start, shingles)`` of every window that collides with a template.
 
         Long texts are read in pieces that start with a window of every size, and overlap by one stride.
         """
-        values, offsets = flat_lists(shingles)
-        hashes, lengths = values.to_numpy(), np.diff(offsets)
-        longest = int(self.strides.max())
+        lengths, longest = np.diff(offsets), int(self.strides.max())
         step = max(_SHINGLES_AT_ONCE, longest)
         text, number = spread(-(-lengths // step))
         sizes = np.minimum(lengths[text] - number * step, step + longest)
@@ -72,7 +72,7 @@ class TemplateIndex(NamedTuple):
         window, place = spread(widths)
         contents = list_column(hashes[(offsets[row] + start)[window] + place], widths)
         windows = pa.StructArray.from_arrays([template, start, contents], ["template", "start", "shingles"])
-        return list_column(windows, np.bincount(row, minlength=len(shingles)))
+        return list_column(windows, np.bincount(row, minlength=len(lengths)))
 
     def _collisions(self, hashes: np.ndarray, place: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Where colliding windows start, and their templates.
@@ -121,31 +121,32 @@ def scan_licenses(
     require_positive(min_containment=min_containment, shingle_words=shingle_words)
     require_share(min_containment=min_containment)
     names = [name for name, wordings in notices.items() for _ in wordings]
-    wordings = F.lit([wording for wordings in notices.values() for wording in wordings])
-    templates, word_counts = docs.sparkSession.range(1).select(
-        F.transform(wordings, lambda wording: shingle_hashes(_words(wording), shingle_words)),
-        F.transform(wordings, lambda wording: F.size(_words(wording))),
-    ).first()
-    if min(word_counts, default=0) < shingle_words:
+
+    def shingles_of(texts: pa.Array) -> Shingles:
+        return shingles(pc.utf8_lower(texts), shingle_words, letters_and_digits)
+
+    wordings = shingles_of(pa.array([wording for wordings in notices.values() for wording in wordings], pa.string()))
+    if not names or wordings.n_words.min() < shingle_words:
         raise ValueError(f"there must be notices, each of at least {shingle_words} words")
+    templates = [template.tolist() for template in np.split(wordings.hashes, wordings.offsets[1:-1])]
     index = TemplateIndex.of(templates, min_containment, recall)
 
-    hashed = docs.select("doc_id", shingle_hashes(_words(F.col("text")), shingle_words).alias("shingles"))
+    def retrieve(texts: pa.Array) -> pa.Array:
+        hashes, offsets, _ = shingles_of(texts)
+        return index.candidates(hashes, offsets)
+
+    valid = docs.select("doc_id", F.make_valid_utf8("text").alias("text"))
     window_type = "struct<template: long, start: long, shingles: array<long>>"
-    rows = map_column(hashed, "shingles", "windows", f"array<{window_type}>", index.candidates)
-    known = F.array(*(_template(name, shingles) for name, shingles in zip(names, templates, strict=True)))
+    rows = map_texts(valid, "text", "windows", f"array<{window_type}>", retrieve)
+    known = F.array(*(_template(name, template) for name, template in zip(names, templates, strict=True)))
     measured = F.transform("windows", lambda window: _measure(window, known[window["template"]], shingle_words))
     verified = F.filter(measured, lambda match: match["containment"] >= min_containment)
     matched = rows.select("doc_id", let(let(verified, _best_per_template), _unbeaten).alias("matches"))
     return matched.select("doc_id", F.sort_array(F.array_distinct("matches.license")).alias("licenses"), "matches")
 
 
-def _words(text: Column) -> Column:
-    return words(F.lower(text), ALPHANUMERIC_WORD)
-
-
-def _template(name: str, shingles: Sequence[int]) -> Column:
-    hashes = F.split(F.lit(",".join(map(str, set(shingles)))), ",").cast("array<long>")
+def _template(name: str, template: Sequence[int]) -> Column:
+    hashes = F.split(F.lit(",".join(map(str, set(template)))), ",").cast("array<long>")
     return F.struct(F.lit(name).alias("license"), hashes.alias("shingles"))
 
 
@@ -154,15 +155,15 @@ def _filter_slots(signatures: np.ndarray, rows: int) -> np.ndarray:
     return signatures[:, ::rows] >> 1 & (_FILTER_SIZE - 1)
 
 
-def _hashed(shingles: np.ndarray, banding: Banding) -> np.ndarray:
-    return shingle_codes(shingles)[:, None] * banding.multipliers()
+def _hashed(hashes: np.ndarray, banding: Banding) -> np.ndarray:
+    return shingle_codes(hashes)[:, None] * banding.multipliers()
 
 
 def _measure(window: Column, template: Column, shingle_words: int) -> Column:
-    shingles = window["shingles"]
+    held = window["shingles"]
 
     def match(places: Column) -> Column:
-        shared = F.size(F.array_distinct(F.transform(places, lambda place: shingles[place])))
+        shared = F.size(F.array_distinct(F.transform(places, lambda place: held[place])))
         return F.struct(
             template["license"].alias("license"),
             (shared / F.size(template["shingles"])).alias("containment"),
@@ -171,15 +172,15 @@ def _measure(window: Column, template: Column, shingle_words: int) -> Column:
             window["template"].alias("template"),
         )
 
-    everywhere = indexes(F.size(shingles))
-    return let(F.filter(everywhere, lambda place: F.array_contains(template["shingles"], shingles[place])), match)
+    everywhere = indexes(F.size(held))
+    return let(F.filter(everywhere, lambda place: F.array_contains(template["shingles"], held[place])), match)
 
 
 def _best_per_template(matches: Column) -> Column:
     def best(template: Column) -> Column:
         return F.array_max(F.filter(matches, lambda match: match["template"] == template))
 
-    return F.transform(F.transform(F.array_distinct(matches["template"]), best), lambda match: match.dropFields("template"))
+    return F.transform(F.array_distinct(matches["template"]), lambda template: best(template).dropFields("template"))
 
 
 def _unbeaten(matches: Column) -> Column:

@@ -7,20 +7,21 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tradelake.arguments import require_positive
-from tradelake.llm.arrays import flat_lists, list_column, map_column, spread, stretches
+from tradelake.llm.arrays import flat_lists, list_column, map_texts, spread, stretches
 from tradelake.llm.linking import link_buckets
 from tradelake.llm.minhash import Banding, shingle_codes
 from tradelake.llm.rows import document_key, unwrap, wrap
+from tradelake.llm.shingles import shingles
 from tradelake.llm.skew import lookup
-from tradelake.llm.text import WORD, indexes, let, lines, shingle_hashes, words
+from tradelake.llm.text import WORD, indexes, let, lines
 from tradelake.staging import materialize, release
 
 _BLOCK_WORDS_PER_PARAGRAPH = 64
-_SHINGLES_AT_ONCE = 1 << 17
 _PARAGRAPHS_AT_ONCE = 64
 _COLUMNS_AT_ONCE = 4_096
 
@@ -48,7 +49,7 @@ def remove_repeated_paragraphs(
     """
     require_positive(shingle_words=shingle_words, block_size=block_size)
     banding = Banding.for_recall(similarity, recall)
-    texts = docs.select(document_key(), "text")
+    texts = docs.select(document_key(), F.make_valid_utf8("text").alias("text"))
     distinct = materialize(_distinct_paragraphs(_paragraphs(texts), shingle_words, banding))
     weight = (F.col("n_words") + _BLOCK_WORDS_PER_PARAGRAPH).alias("weight")
     components = link_buckets(
@@ -80,20 +81,15 @@ def _paragraphs(texts: DataFrame) -> DataFrame:
 
 
 def _distinct_paragraphs(paragraphs: DataFrame, shingle_words: int, banding: Banding) -> DataFrame:
-    def band_keys(shingles: pa.Array) -> pa.Array:
-        values, offsets = flat_lists(shingles)
-        codes = shingle_codes(values.to_numpy())
-        signatures = np.empty((len(shingles), banding.hashes), np.uint32)
-        for first, end in stretches(offsets, _SHINGLES_AT_ONCE):
-            part, starts = codes[offsets[first] : offsets[end]], offsets[first:end] - offsets[first]
-            for column, multiplier in enumerate(banding.multipliers()):
-                signatures[first:end, column] = np.minimum.reduceat(part * multiplier, starts)
-        return list_column(banding.keys(signatures).ravel(), np.full(len(shingles), banding.bands))
-
-    split = paragraphs.select("doc", "line", "node", words(F.lower("paragraph")).alias("words"))
-    hashed = split.withColumns({"n_words": F.size("words"), "shingles": shingle_hashes(F.col("words"), shingle_words)})
-    signed = map_column(hashed.drop("words"), "shingles", "bands", "array<long>", band_keys)
-    return signed.groupBy("node", "n_words", "bands").agg(
+    def sketch(texts: pa.Array) -> pa.Array:
+        hashes, offsets, n_words = shingles(pc.utf8_lower(texts), shingle_words)
+        codes = shingle_codes(hashes)
+        minima = [np.minimum.reduceat(codes * multiplier, offsets[:-1]) for multiplier in banding.multipliers()]
+        bands = list_column(banding.keys(np.column_stack(minima)).ravel(), np.full(len(texts), banding.bands))
+        return pa.StructArray.from_arrays([n_words, bands], ["n_words", "bands"])
+
+    sketched = map_texts(paragraphs, "paragraph", "sketch", "struct<n_words: long, bands: array<long>>", sketch)
+    return sketched.groupBy("node", "sketch.n_words", "sketch.bands").agg(
         F.count("*").alias("copies"), F.min(F.struct("doc", "line")).alias("first")
     )
 
@@ -103,12 +99,17 @@ def _with_shingles(members: DataFrame, distinct: DataFrame, texts: DataFrame, sh
     collided = distinct.join(members, "node", "left_semi")
     wanted = collided.groupBy("first.doc").agg(F.collect_list(F.struct("node", "first.line")).alias("wanted"))
 
-    def with_payload(entry: Column, every: Column) -> Column:
-        shingles = shingle_hashes(words(F.lower(F.get(every, entry["line"]))), shingle_words)
-        return F.struct(entry["node"].alias("node"), F.array_distinct(shingles).alias("payload"))
+    def with_texts(every: Column) -> Column:
+        return F.transform("wanted", lambda entry: entry.withField("paragraph", F.get(every, entry["line"])))
 
-    payloads = let(lines("text"), lambda every: F.transform("wanted", lambda entry: with_payload(entry, every)))
-    return members.join(materialize(wanted.join(texts, "doc").select(F.inline(payloads)).distinct()), "node")
+    def shingle_lists(paragraphs: pa.Array) -> pa.Array:
+        hashes, offsets, _ = shingles(pc.utf8_lower(paragraphs), shingle_words)
+        return list_column(hashes, np.diff(offsets))
+
+    fetched = wanted.join(texts, "doc").select(F.inline(let(lines("text"), with_texts)))
+    hashed = map_texts(fetched, "paragraph", "shingles", "array<long>", shingle_lists)
+    payloads = hashed.select("node", F.array_distinct("shingles").alias("payload")).distinct()
+    return members.join(materialize(payloads), "node")
 
 
 def _similar_pairs(sets: pa.Array, tiles: np.ndarray, similarity: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:

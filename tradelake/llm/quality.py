@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -12,7 +12,7 @@ from tradelake.arguments import require_share
 from tradelake.llm.risk_control import Rule, broken_rules, certified_cutoffs
 from tradelake.llm.rows import document_key, unwrap, wrap
 from tradelake.llm.skew import lookup
-from tradelake.llm.text import WORD, let, lines, or_empty, shingle_at, shingle_hashes, words
+from tradelake.llm.text import WORD, indexes, let, lines, or_empty, words
 from tradelake.staging import materialize
 
 MIN_WORDS = 10
@@ -101,16 +101,23 @@ def text_counts(text: Column | str) -> Column:
     return let(words(text), lambda tokens: let(with_a_word, lambda filled_lines: counts(tokens, filled_lines)))
 
 
+def _windows(tokens: Column, describe: Callable[[Column, list[Column]], Column]) -> Column:
+    """``describe`` applied to the start and the words of each window. ``slice`` would copy all words every time."""
+    starts = indexes(F.size(tokens) - (REPEAT_WINDOW - 1))
+    return F.transform(starts, lambda start: describe(start, [tokens[start + step] for step in range(REPEAT_WINDOW)]))
+
+
 def _may_repeat(tokens: Column) -> Column:
     """Whether two windows have the same hash. Most texts have none, which spares them the sort."""
-    return let(shingle_hashes(tokens, REPEAT_WINDOW), lambda hashes: F.size(F.array_distinct(hashes)) < F.size(hashes))
+    hashed = _windows(tokens, lambda _, window: F.xxhash64(*window))
+    return let(hashed, lambda hashes: F.size(F.array_distinct(hashes)) < F.size(hashes))
 
 
 def _repeated_words(tokens: Column) -> Column:
     """Sort the windows, keep those that equal a neighbour, and count the words they cover."""
 
-    def window(start: Column) -> Column:
-        return F.struct(shingle_at(tokens, start, REPEAT_WINDOW).alias("words"), start.alias("start"))
+    def spelled_out(start: Column, window: list[Column]) -> Column:
+        return F.struct(F.concat_ws(" ", *window).alias("words"), start.alias("start"))
 
     def repeated_starts(ordered: Column) -> Column:
         def has_twin(entry: Column, place: Column) -> Column:
@@ -122,5 +129,4 @@ def _repeated_words(tokens: Column) -> Column:
         own_words = F.transform(starts, lambda start, at: F.least(F.get(starts, at + 1) - start, F.lit(REPEAT_WINDOW)))
         return F.aggregate(own_words, F.lit(0), lambda total, count: total + count)
 
-    windows = F.transform(F.sequence(F.lit(0), F.size(tokens) - REPEAT_WINDOW), window)
-    return let(let(F.sort_array(windows), repeated_starts), covered)
+    return let(let(F.sort_array(_windows(tokens, spelled_out)), repeated_starts), covered)

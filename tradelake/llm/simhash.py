@@ -11,16 +11,17 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tradelake.arguments import require_positive
-from tradelake.llm.arrays import flat_lists, map_column, offsets_of, spread
+from tradelake.llm.arrays import map_texts, offsets_of, spread
 from tradelake.llm.bit_planes import BITS, close_pairs
 from tradelake.llm.linking import link_buckets
 from tradelake.llm.rows import document_key, unwrap, wrap
+from tradelake.llm.shingles import shingles
 from tradelake.llm.skew import lookup
-from tradelake.llm.text import ascii_lower, shingle_hashes, words
 from tradelake.staging import materialize
 
 _UNRELATED_PER_BUCKET = 256
@@ -29,8 +30,12 @@ _BYTE_COUNTER_LIMIT = 255
 
 def fingerprints(docs: DataFrame, shingle_words: int = 4) -> DataFrame:
     """Each document's key ``doc`` and 64 bits, each set if it is set in over half of the hashes of its shingles."""
-    shingles = shingle_hashes(words(ascii_lower("text")), shingle_words, joined=True).alias("shingles")
-    return map_column(docs.select(document_key(), shingles), "shingles", "fingerprint", "long", _majority_bits)
+
+    def fingerprint(texts: pa.Array) -> pa.Array:
+        hashes, offsets, _ = shingles(pc.ascii_lower(texts), shingle_words)
+        return _majority_bits(hashes, offsets)
+
+    return map_texts(docs.select(document_key(), "text"), "text", "fingerprint", "long", fingerprint)
 
 
 def near_duplicate_classes(
@@ -90,10 +95,9 @@ def bucket_masks(max_distance: int, fingerprints: int) -> list[int]:
     return np.array(masks, np.uint64).view(np.int64).tolist()
 
 
-def _majority_bits(shingles: pa.Array) -> pa.Array:
+def _majority_bits(hashes: np.ndarray, offsets: np.ndarray) -> pa.Array:
     """Count eight bits at a time, in the eight bytes of a word, over pieces too short to overflow a byte."""
-    values, offsets = flat_lists(shingles)
-    hashes, lengths = values.to_numpy(), np.diff(offsets)
+    lengths = np.diff(offsets)
     pieces = -(-lengths // _BYTE_COUNTER_LIMIT)
     text, piece = spread(pieces)
     starts = offsets[text] + piece * _BYTE_COUNTER_LIMIT

@@ -1,4 +1,4 @@
-"""Column expressions that take texts apart into words and shingles."""
+"""Column expressions that take texts apart into words and lines."""
 
 from __future__ import annotations
 
@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 # To Java, white space is the space and the characters from tab to carriage return.
 WORD = r"\S+"
-ALPHANUMERIC_WORD = r"[\p{L}\p{N}]+"
 
 
 def or_empty(text: Column | str) -> Column:
@@ -42,28 +41,3 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
 def indexes(count: Column) -> Column:
     """The numbers from 0 to just below ``count``."""
     return F.when(count > 0, F.sequence(F.lit(0), count - 1)).otherwise(F.array())
-
-
-def shingle_at(tokens: Column, start: Column, size: int) -> Column:
-    """Up to ``size`` words from ``start``, joined by spaces."""
-    return F.concat_ws(" ", *_words_at(tokens, start, size))
-
-
-def shingle_hashes(tokens: Column, size: int, joined: bool = False) -> Column:
-    """A hash of every run of ``size`` words, in order. Fewer words make one shingle, and no words none.
-
-    With ``joined`` it is the XXH64 of the words joined by spaces, which is slower than hashing them one by one.
-    """
-
-    def hashes(bound: Column) -> Column:
-        def hash_at(start: Column) -> Column:
-            return F.xxhash64(shingle_at(bound, start, size)) if joined else F.xxhash64(*_words_at(bound, start, size))
-
-        return F.transform(indexes(F.greatest(F.size(bound) - (size - 1), F.least(F.size(bound), F.lit(1)))), hash_at)
-
-    return let(tokens, hashes)
-
-
-def _words_at(tokens: Column, start: Column, size: int) -> list[Column]:
-    """Null past the end. Inside a lambda, ``slice`` would copy the whole array on every call."""
-    return [F.get(tokens, start + step) for step in range(size)]

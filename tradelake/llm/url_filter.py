@@ -11,12 +11,13 @@ from tradelake.arguments import require_choice
 from tradelake.llm.association_rules import matches, mine_rules
 from tradelake.llm.rows import unwrap, wrap
 from tradelake.llm.skew import lookup
-from tradelake.llm.text import ALPHANUMERIC_WORD, ascii_lower, or_empty, words
+from tradelake.llm.text import ascii_lower, or_empty, words
 from tradelake.staging import materialize
 
 ALLOW, BLOCK = "allow", "block"
 
 _HOST_PATH_QUERY = r"://([^/?#]*)([^?#]*)([^#]*)"
+_URL_WORD = r"[\p{L}\p{N}]+"
 
 
 def url_host(url: Column | str) -> Column:
@@ -33,7 +34,7 @@ def url_tokens(url: Column | str) -> Column:
 
     def marked(part: str, group: int) -> Column:
         text = F.lower(F.regexp_extract(or_empty(url), _HOST_PATH_QUERY, group))
-        return F.transform(words(text, ALPHANUMERIC_WORD), lambda word: F.concat(F.lit(f"{part}:"), word))
+        return F.transform(words(text, _URL_WORD), lambda word: F.concat(F.lit(f"{part}:"), word))
 
     return F.array_distinct(F.concat(marked("host", 1), marked("path", 2), marked("query", 3)))
 
@@ -66,7 +67,7 @@ def judge_urls(pages: DataFrame, mined: DataFrame, listed: Mapping[str, str]) ->
     that is null or has no ``://`` has an empty host and path, and is allowed. Repeated rows get equal verdicts.
     """
     url_key = F.sha2(or_empty("url"), 256).alias("url_key")
-    urls = pages.groupBy("url").agg(F.count("*").alias("pages")).select(url_key, "pages", url_tokens("url").alias("tokens"))
+    urls = pages.groupBy("url").agg(F.count("*").alias("pages"), url_key, url_tokens("url").alias("tokens"))
     best = F.max(F.struct("confidence", "support", "combination")).alias("best")
     blocked = materialize(matches(urls, mined).groupBy("url_key", "pages").agg(best))
 
