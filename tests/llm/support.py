@@ -50,7 +50,8 @@ def odd_rows(long_words: int = 20_000) -> list[tuple]:
 
 
 def sample(data_dir: str, table: str, *columns: str) -> list[tuple]:
-    return [tuple(row.values()) for row in pq.read_table(f"{data_dir}/{table}.parquet", columns=columns).to_pylist()]
+    rows = pq.read_table(f"{data_dir}/{table}.parquet", columns=list(columns)).to_pylist()
+    return [tuple(row.values()) for row in rows]
 
 
 def split(text: str | None) -> list[str]:

@@ -55,7 +55,8 @@ def schedule(mixture):
 
 
 def test_every_source_gives_its_target(mixture):
-    assert_meets_targets(mixture.usage().select("doc.id", "size", "source_size", "target", "taken", "source").collect(), ROWS)
+    usage = mixture.usage().select("doc.id", "size", "source_size", "target", "taken", "source")
+    assert_meets_targets(usage.collect(), ROWS)
 
 
 def test_slots_hold_equal_blocks_and_every_prefix_has_the_target_proportions(schedule):
@@ -75,7 +76,8 @@ def test_slots_hold_equal_blocks_and_every_prefix_has_the_target_proportions(sch
 
 
 def test_the_mix_depends_on_neither_order_nor_partitioning(spark, schedule):
-    with settings(spark, {"spark.sql.shuffle.partitions": "3", "spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+    three_partitions = {"spark.sql.shuffle.partitions": "3", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with settings(spark, three_partitions):
         again = mix_sources(documents(spark, ROWS[::-1]), cycled_weights(1, 2, 3), block_words=BLOCK)
         assert_same_rows(again.schedule.drop("row_id").collect(), schedule)
 

@@ -33,9 +33,9 @@ def clustered(count: int) -> np.ndarray:
 
 def test_lists_are_balanced_and_a_query_reads_few_but_the_nearest():
     vectors = clustered(8_000)
-    router = Router.fit(vectors, lists=200, max_replicas=4, replica_ratio=1.05, neighbours=10, recall=0.95)
+    router = Router.fit(vectors, lists=800, max_replicas=4, replica_ratio=1.05, neighbours=10, recall=0.95)
     lists, holds = router.postings(vectors)
-    assert np.bincount(lists[:, 0]).max() < 5 * len(vectors) / 200
+    assert np.bincount(lists[:, 0]).max() < 5 * len(vectors) / 800
     assert holds[:, 0].all() and 1 < holds.sum(axis=1).mean() < 2
     probed, is_read = router.probes(vectors[:200])
     assert np.mean(probed[:, 0] == nearest(vectors[:200], router.centroids, 1)[0][:, 0]) > 0.97

@@ -19,7 +19,8 @@ def by_comparing_all_paragraphs(rows: list[tuple]) -> list[tuple]:
     sets = {line: set(shingles(split(line.lower()), 5)) for line in places}
 
     def linked(one: str, other: str) -> bool:
-        return not sets[one].isdisjoint(sets[other]) and 5 * len(sets[one] & sets[other]) >= 4 * len(sets[one] | sets[other])
+        shared = len(sets[one] & sets[other])
+        return 5 * shared >= 4 * (len(sets[one]) + len(sets[other]) - shared)
 
     original = {line: min(min(places[mate]) for mate in mates)[1:] for line, mates in classes(sets, linked).items()}
     results = []

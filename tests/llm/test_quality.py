@@ -82,7 +82,8 @@ def test_empty_tables_give_no_verdicts(spark):
 
 def test_the_query_keeps_good_documents_and_rejects_bad_ones(spark, data_root):
     folder = data_root / "sf0.01"
-    texts, labels = dict(sample(folder, "documents", "doc_id", "text")), dict(sample(folder, "labels", "doc_id", "quality"))
+    texts = dict(sample(folder, "documents", "doc_id", "text"))
+    labels = dict(sample(folder, "labels", "doc_id", "quality"))
     verdicts = quality_rules(spark, str(folder)).collect()
     assert {row.doc_id: row[1:6] for row in verdicts} == {n: counted_by_hand(text) for n, text in texts.items()}
     for row in verdicts:

@@ -57,7 +57,7 @@ def test_classes_equal_comparing_all_fingerprints_also_in_crowded_buckets(spark)
     rows = [(n, f"{base} {prose(n, n % 14)}") for n in range(150)] + [(200 + n, base.upper()) for n in range(120)]
     rows += [(400 + n, prose(n, 40)) for n in range(30)] + odd_rows()
     found = near_duplicate_classes(documents(spark, rows), block_size=8)
-    unsigned = [(n, bits % 2**64, first) for n, bits, first in tuples(found, "doc.id", "fingerprint", "representative.id")]
+    unsigned = [(row.doc.id, row.fingerprint % 2**64, row.representative.id) for row in found.collect()]
     assert_same_rows(unsigned, by_comparing_all_fingerprints(rows))
 
 
@@ -74,4 +74,5 @@ def test_an_empty_table_has_no_classes(spark):
 
 def test_the_query_gives_fingerprints_in_hex(spark, corpus_dir):
     expected = by_comparing_all_fingerprints(sample(corpus_dir, "documents", "doc_id", "text"))
-    assert_same_rows(simhash_near_dedup(spark, corpus_dir).collect(), [(n, f"{bits:016x}", to) for n, bits, to in expected])
+    in_hex = [(doc_id, f"{bits:016x}", component) for doc_id, bits, component in expected]
+    assert_same_rows(simhash_near_dedup(spark, corpus_dir).collect(), in_hex)

@@ -39,7 +39,8 @@ def test_the_index_equals_sorting_all_suffixes(tmp_path, seed, block_rows, limit
     suffixes = [string[start:] for string in strings for start in range(len(string))]
     assert sorted(index.suffix_array) == list(range(len(suffixes)))
     assert [suffixes[start] for start in index.suffix_array] == sorted(suffixes)
-    assert list(index.common_prefix) == [min(limit, len(commonprefix(two))) for two in pairwise([b"", *sorted(suffixes)])]
+    neighbours = pairwise([b"", *sorted(suffixes)])
+    assert list(index.common_prefix) == [min(limit, len(commonprefix(two))) for two in neighbours]
     assert not list(tmp_path.iterdir())
 
 
@@ -73,5 +74,8 @@ def test_an_empty_table_gives_no_rows(spark):
 
 def test_the_query_digests_what_is_kept(spark, corpus_dir):
     marked = by_counting_every_window(sample(corpus_dir, "documents", "doc_id", "text"), 200)
-    expected = [(n, size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest()) for n, size, spans, kept in marked]
+    expected = [
+        (doc_id, size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
+        for doc_id, size, spans, kept in marked
+    ]
     assert_same_rows(suffix_array_dedup(spark, corpus_dir).collect(), expected)

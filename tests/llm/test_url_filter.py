@@ -59,7 +59,10 @@ def _subsets(rule: tuple) -> set[tuple]:
 def test_learnt_rules_judge_held_out_urls_and_the_list_overrides_them(spark):
     chance = random.Random(5)
     parts = [(chance.choice(["casino", "news", "shop"]), chance.choice(["bonus", "about", "help"])) for _ in range(300)]
-    urls = [(f"https://{site}-{n}.example.org/{page}/{n}", (site, page) == ("casino", "bonus")) for n, (site, page) in enumerate(parts)]
+    urls = [
+        (f"https://{site}-{n}.example.org/{page}/{n}", (site, page) == ("casino", "bonus"))
+        for n, (site, page) in enumerate(parts)
+    ]
     rules = learn_url_rules(frame(spark, "url string, bad boolean", [*urls[:200], (None, True), (urls[0][0], None)]))
 
     long_url = f"http://casino.example.org/{'/'.join(map(str, range(5_000)))}/bonus"

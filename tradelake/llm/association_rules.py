@@ -49,7 +49,7 @@ def mine_rules(
 
 
 def matches(rows: DataFrame, rules: DataFrame) -> DataFrame:
-    """Each row with each rule whose combination is among the row's ``tokens``. Only a rule's rarest token is indexed."""
+    """Each row with each rule whose combination is among its ``tokens``. Only a rule's rarest token is indexed."""
     probes = rows.withColumn("index_token", F.explode("tokens"))
     return probes.join(rules, "index_token").where(F.size(F.array_except("combination", "tokens")) == 0)
 
@@ -65,7 +65,8 @@ def _frequent_itemsets(rows: DataFrame, least: int, max_tokens: int) -> DataFram
     baskets = rows.select("tokens", F.lit(-1).alias("chunk"), F.array().cast("array<string>").alias("items"))
     for still_to_choose in reversed(range(max_tokens)):
         earliest = F.col("chunk") + 1
-        chosen = baskets.withColumn("chunk", F.explode(F.sequence(earliest, F.greatest(earliest, last_chunk - still_to_choose))))
+        latest = F.greatest(earliest, last_chunk - still_to_choose)
+        chosen = baskets.withColumn("chunk", F.explode(F.sequence(earliest, latest)))
         chunk = F.slice("tokens", F.col("chunk") * _TOKENS_PER_CHUNK + 1, _TOKENS_PER_CHUNK)
         baskets = chosen.withColumn("items", F.concat("items", chunk))
     with cached(baskets.select("items")) as transactions:
@@ -73,4 +74,5 @@ def _frequent_itemsets(rows: DataFrame, least: int, max_tokens: int) -> DataFram
         if count < least:
             return rows.select(F.col("tokens").alias("combination")).limit(0)
         found = FPGrowth(minSupport=(least - 0.5) / count).fit(transactions).freqItemsets
-        return materialize(found.where(F.size("items") <= max_tokens).select(F.sort_array("items").alias("combination")))
+        short = found.where(F.size("items") <= max_tokens)
+        return materialize(short.select(F.sort_array("items").alias("combination")))

@@ -41,7 +41,9 @@ class _Insertions(NamedTuple):
     shared_below: np.ndarray
 
 
-def build_index(data: np.ndarray, offsets: np.ndarray, limit: int, folder: str, block_rows: int = 1 << 18) -> SuffixIndex:
+def build_index(
+    data: np.ndarray, offsets: np.ndarray, limit: int, folder: str, block_rows: int = 1 << 18
+) -> SuffixIndex:
     """Index the strings ``data[offsets[i]:offsets[i + 1]]``, counting common prefixes up to ``limit``.
 
     The files of the rounds go into a new folder inside ``folder``, which is removed again.
@@ -183,7 +185,10 @@ class _RoundFiles:
     def rewrite(self) -> Iterator[tuple[pa.NativeFile, pa.NativeFile]]:
         previous = self.path
         self.number += 1
-        with self.filesystem.open_input_stream(previous) as source, self.filesystem.open_output_stream(self.path) as sink:
+        with (
+            self.filesystem.open_input_stream(previous) as source,
+            self.filesystem.open_output_stream(self.path) as sink,
+        ):
             yield source, sink
         self.filesystem.delete_file(previous)
 

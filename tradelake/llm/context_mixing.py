@@ -81,7 +81,9 @@ def score_texts(docs: DataFrame, model: ContextModel) -> DataFrame:
     texts = docs.select(document_key(), or_empty("text").alias("text"))
     texts = texts.withColumn("n_bytes", F.octet_length("text") + 1)
     return texts.mapInArrow(score, f"doc {key_type(texts)}, n_bytes int, bits double").select(
-        "doc", (-math.log10(2) * F.col("bits")).alias("score"), (F.col("bits") / F.col("n_bytes")).alias("bits_per_byte")
+        "doc",
+        (-math.log10(2) * F.col("bits")).alias("score"),
+        (F.col("bits") / F.col("n_bytes")).alias("bits_per_byte"),
     )
 
 

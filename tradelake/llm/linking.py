@@ -66,7 +66,8 @@ def _shared_buckets(members: DataFrame, block_weight: int) -> DataFrame:
 
 def _open_tiles(members: DataFrame, components: DataFrame, block_weight: int) -> DataFrame:
     """Tiles that bring each member outside its bucket's heaviest class together with every other member."""
-    labelled = materialize(members.join(components, "node", "left").withColumn("label", F.coalesce("component", "node")))
+    label = F.coalesce("component", "node")
+    labelled = materialize(members.join(components, "node", "left").withColumn("label", label))
     classes = labelled.groupBy("bucket", "label").agg(F.sum("weight").alias("weight"), F.count("*").alias("size"))
     buckets = classes.groupBy("bucket").agg(
         F.sum("size").alias("size"),

@@ -112,7 +112,8 @@ def _routed(entries: DataFrame, route: Callable[[np.ndarray], tuple[np.ndarray,
                 lists, chosen = route(_matrix(part["vector"]))
                 yield part.take(chosen.nonzero()[0]).append_column("list", lists[chosen])
 
-    return entries.mapInArrow(assign, f"vector {entries.schema['vector'].dataType.simpleString()}, ids array<long>, list long")
+    vector_type = entries.schema["vector"].dataType.simpleString()
+    return entries.mapInArrow(assign, f"vector {vector_type}, ids array<long>, list long")
 
 
 def _nearest_in_lists(postings: DataFrame, probes: DataFrame, neighbours: int, block_size: int) -> DataFrame:

@@ -107,7 +107,8 @@ def paragraph_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     cleaned = remove_repeated_paragraphs(_texts(spark, data_dir))
     n_words = F.aggregate("removed.n_words", F.lit(0).cast("long"), lambda total, count: total + count)
     n_paragraphs = F.size("removed").cast("long")
-    return cleaned.select("doc_id", n_paragraphs.alias("n_removed"), n_words.alias("n_words_removed"), "removed", "text")
+    totals = n_paragraphs.alias("n_removed"), n_words.alias("n_words_removed")
+    return cleaned.select("doc_id", *totals, "removed", "text")
 
 
 def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -38,7 +38,9 @@ def with_range_slices(rows: DataFrame, *order: Column | str) -> DataFrame:
     return materialize(rows.repartitionByRange(*order).withColumn("slice", F.spark_partition_id()))
 
 
-def with_totals_before(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], **sums: Column) -> DataFrame:
+def with_totals_before(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], **sums: Column
+) -> DataFrame:
     """Add, for each of ``sums``, its total over the earlier rows with the same ``keys``, which must not be null.
 
     Rows go by their column ``slice`` and then by ``order``. A task sees one slice, or one row for each slice.

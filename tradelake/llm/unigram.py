@@ -33,7 +33,9 @@ def count_tokens(docs: DataFrame) -> DataFrame:
     return materialize(partial.groupBy("token").agg(F.sum("count").alias("count")))
 
 
-def score_unigrams(docs: DataFrame, counts: DataFrame, smoothing: float = 0.1, broadcast_words: int = 500_000) -> DataFrame:
+def score_unigrams(
+    docs: DataFrame, counts: DataFrame, smoothing: float = 0.1, broadcast_words: int = 500_000
+) -> DataFrame:
     """Per document: its key ``doc``, ``n_tokens``, ``n_known``, the model's ``train_tokens``, and its log10 ``score``.
 
     Every count is raised by ``smoothing``, and so is that of one unknown token. A null or blank text is the end
@@ -55,7 +57,8 @@ def score_unigrams(docs: DataFrame, counts: DataFrame, smoothing: float = 0.1, b
     partial = texts.mapInArrow(score_frequent, f"doc {key_type(texts)}, n_tokens long, logs double, rare array<string>")
     partial = materialize(partial.withColumns({"row_id": F.monotonically_increasing_id(), "n_rare": F.size("rare")}))
     rare = partial.select("row_id", F.explode("rare").alias("token")).join(counts, "token", "left").groupBy("row_id")
-    rare = rare.agg(F.count("count").alias("rare_known"), F.sum(F.log10(F.zeroifnull("count") + smoothing)).alias("rare_logs"))
+    rare_logs = F.sum(F.log10(F.zeroifnull("count") + smoothing))
+    rare = rare.agg(F.count("count").alias("rare_known"), rare_logs.alias("rare_logs"))
     log_total = F.log10(F.lit(total + smoothing * (distinct + 1)))
     return partial.join(rare, "row_id", "left").select(
         "doc",
