@@ -7,7 +7,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from tests.support import EVERY_TABLE_IS_LARGE, settings
+from tests.support import NO_BROADCASTS, settings
 from tradelake import Feed, Store
 from tradelake.session import build_session
 
@@ -24,7 +24,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         "spark.buffer.pageSize": "1m",
         "spark.ui.showConsoleProgress": "false",
         "spark.driver.memory": "4g",
-        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xmn1g -XX:ReservedCodeCacheSize=512m",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
     }
     session = build_session("tradelake-tests", "local[*]", **options)
     if not session.conf.get("spark.checkpoint.dir", None):
@@ -49,19 +49,12 @@ def data_dir(request: pytest.FixtureRequest, data_root: Path) -> str:
 
 
 @pytest.fixture
-def large_tables(spark: SparkSession) -> Iterator[None]:
-    """Take the ways meant for large tables: no broadcasts, and no passes skipped."""
-    with settings(spark, EVERY_TABLE_IS_LARGE):
+def no_broadcasts(spark: SparkSession) -> Iterator[None]:
+    """Join as Spark does when every table is large."""
+    with settings(spark, NO_BROADCASTS):
         yield
 
 
-@pytest.fixture(params=["small", "large"])
-def any_size(request: pytest.FixtureRequest) -> None:
-    """Run a test once the way that small tables go, and once the way that large ones do."""
-    if request.param == "large":
-        request.getfixturevalue("large_tables")
-
-
 @pytest.fixture
 def store(spark: SparkSession, tmp_path: Path) -> Store:
     return Store(spark, tmp_path / "store")

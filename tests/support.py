@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import math
+import re
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from datetime import datetime, timedelta
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
@@ -20,7 +22,8 @@ from tradelake.datasets import Dataset
 NAN, INF = math.nan, math.inf
 DAY_ZERO = datetime(2024, 1, 1)
 DAY_ZERO_SECONDS = 1_704_067_200
-EVERY_TABLE_IS_LARGE = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+UNSCALABLE = re.compile("CartesianProduct|BroadcastNestedLoopJoin|EvalPython|InArrow|InPandas")
 
 _SPARK_TYPES = {"INTEGER": "int", "VARCHAR": "string", "TIMESTAMP": "timestamp_ntz"}
 
@@ -97,6 +100,20 @@ def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def recording_writes(spark: SparkSession) -> Iterator[list[str]]:
+    """Gather the physical plan of every frame that is written inside the block."""
+    kind, plans = type(spark.range(0)), []
+    writer = kind.write.fget
+
+    def write(rows: DataFrame):
+        plans.append(physical_plan(rows))
+        return writer(rows)
+
+    with patch.object(kind, "write", property(write)):
+        yield plans
+
+
 def rows_scanned(rows: DataFrame) -> int:
     """The rows that the file scan produced when ``rows`` were collected without adaptive execution."""
     scan = rows._jdf.queryExecution().executedPlan().collectLeaves().head()

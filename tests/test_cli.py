@@ -32,6 +32,8 @@ def test_load_query_and_publish_a_store(spark, run, tmp_path, capsys):
     assert run("export-table --store OUT/s --table rates --start 2025-03-04 --end 2025-03-05 --path OUT/day.csv") == 0
     assert run("gaps --store OUT/s --path OUT/gaps.json --min-gap 2") == 0
     assert run("query --store OUT/s --sql 'SELECT symbol FROM dashboard_trade_stats' --path OUT/stats.pq") == 0
+    assert run("report series_overview --store OUT/s --path OUT/overview.csv") == 0
+    assert run("backfill --feed FEED --store OUT/s --path OUT/backfill.csv") == 0
     assert run("publish --store OUT/s --target OUT/copy") == 0
     assert run("status --store OUT/s") == 0
     assert spark.read.parquet(f"{tmp_path}/stats.pq").collect() == [("ZORKEL",)]
@@ -54,6 +56,20 @@ def test_a_report_takes_its_settings_as_options(spark, run, tmp_path):
     assert bars == [("ZORKEL", 1, 0), ("ZORKEL", 1, 1)]
 
 
+@pytest.mark.parametrize(("report", "option"), [("recent_deals", "--end"), ("close_positions_preview", "--group")])
+def test_a_report_never_falls_back_on_an_example_date_or_group(run, capsys, report, option):
+    with pytest.raises(SystemExit):
+        run(f"report {report} --feed FEED --path OUT/a.csv")
+    assert f"required: {option}" in capsys.readouterr().err
+
+
+def test_lookups_and_history_are_exported(spark, run, tmp_path):
+    assert run("export-history --feed FEED --target OUT/history --datasets history_deals") == 0
+    assert run("lookup --feed OUT/history --searched history_deals --symbols ZORKEL --tickets 1 --path OUT/a.pq") == 0
+    found = set(tuples(spark.read.parquet(f"{tmp_path}/a.pq"), "term", "dataset"))
+    assert found == {("ZORKEL", "history_deals"), ("1", "none")}
+
+
 @pytest.mark.parametrize(
     ("line", "message"),
     [
@@ -63,6 +79,7 @@ def test_a_report_takes_its_settings_as_options(spark, run, tmp_path):
         ("export-orders --feed FEED --path OUT/a.csv --start 2025-03-03", "both a start and an end"),
         ("preview-close --feed FEED --path OUT/a.csv", "by symbol, group or ticket"),
         ("gaps --store OUT/absent --path OUT/a.csv", "no table"),
+        ("report series_overview --store OUT/absent --path OUT/a.csv", "no table"),
     ],
 )
 def test_a_refusal_is_one_line_and_status_two(run, capsys, tmp_path, line, message):

@@ -41,7 +41,6 @@ VERDICTS = [
 ]
 
 
-@pytest.mark.usefixtures("any_size")
 def test_calibration_verdicts(spark):
     rows = [{**row, "attempt_id": n} for n, (case, _) in enumerate(VERDICTS) for row in case]
     columns = ("attempt_id", "status", "offset_seconds", "sample_count", "evidence_symbols")
@@ -78,7 +77,6 @@ REFUTATIONS = {
 }
 
 
-@pytest.mark.usefixtures("any_size")
 def test_what_refutes_a_cached_offset(spark):
     rows = [{**row, "server": name} for name, (live, _) in REFUTATIONS.items() for row in CALIBRATION + live]
     refuted = dict(tuples(clock.revalidate(polls(spark, rows)), "server", "refuted_at"))

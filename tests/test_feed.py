@@ -44,3 +44,22 @@ def test_a_feed_may_bring_its_own_timeframes(feed):
     assert feed.timeframes().resolve("h1") == 16385
     deliver(feed, TIMEFRAMES, [{"timeframe": 7, "granularity": "M7"}])
     assert feed.timeframes().codes == [7]
+
+
+@pytest.mark.parametrize(
+    "folders",
+    [("", "delivery-1", "2024/01"), ("received_date=2024-01-01", "received_date=2024-01-02"), ("a=1", "late")],
+)
+def test_batch_and_stream_find_the_same_files(spark, feed, store, folders):
+    for number, folder in enumerate(folders):
+        ticks = delivered(spark, TICKS, [{"symbol": "A", "time_msc": number}], first_seq=number)
+        ticks.write.mode("append").parquet(f"{feed.path(TICKS)}/{folder}")
+    await_all([gauges.start_latest_quotes(feed.stream(TICKS), store)])
+    assert values(store.table(gauges.LATEST_QUOTES).read(), "rows_seen") == [len(folders)]
+    assert values(feed.read_checked(TICKS), "time_msc") == list(range(len(folders)))
+
+
+def test_earlier_delivery_dates_are_not_opened(spark, feed):
+    for day in (1, 4, 5):
+        delivered(spark, TICKS, [{"time_msc": day}]).write.parquet(f"{feed.path(TICKS)}/received_date=2024-01-0{day}")
+    assert values(feed.read(TICKS, about="2024-01-05T03:00"), "time_msc") == [4, 5]

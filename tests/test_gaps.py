@@ -32,7 +32,6 @@ def test_find_gaps(spark, seconds, min_gap, expected):
     assert tuples(gaps, *GAP_COLUMNS) == [(at(seconds=start), at(seconds=end), n) for start, end, n in expected]
 
 
-@pytest.mark.usefixtures("any_size")
 @pytest.mark.parametrize(("interval", "min_gap"), [(1, 1), (60, 1), (7, 5)])
 def test_find_gaps_equals_walking_through_every_time(spark, interval, min_gap):
     chance = random.Random(interval)
@@ -78,7 +77,6 @@ def test_an_empty_report_is_exported_with_all_columns(spark, store, tmp_path, ca
     assert sorted(store.path.rglob("*")) == before
 
 
-@pytest.mark.usefixtures("any_size")
 def test_ticks_count_from_the_gap_start_up_to_the_next_bar(spark):
     gaps = find_gaps(delivered(spark, RATES, bars([0, 7_200, 7_320]) + bars([0, 120], "QUIET")), 60)
     moments = [59_999, 60_000, 60_000, 3_600_000, 7_199_999, 7_200_000, 7_260_000]
@@ -94,3 +92,9 @@ def test_only_missing_bars_are_rebuilt_and_only_from_current_valid_bids(spark):
     for timeframe in ("W1", "MN1"):
         with pytest.raises(ValueError, match="longer than a day"):
             rebuild_missing_bars(rates, ticks, timeframe)
+
+
+def test_bars_off_the_grid_leave_nothing_to_rebuild(spark):
+    rows = [{"symbol": "EURUSD", "time_msc": (DAY_ZERO_SECONDS + second) * 1_000, "bid": 1.0} for second in range(400)]
+    rates = delivered(spark, RATES, bars([30, 90, 150, 390]))
+    assert values(rebuild_missing_bars(rates, delivered(spark, TICKS, rows)), "time") == [at(minutes=4), at(minutes=5)]

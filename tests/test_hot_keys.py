@@ -1,6 +1,7 @@
 """The tools for hot keys must equal their plain counterparts and really spread the work."""
 
 import random
+from functools import partial
 
 import pytest
 from pyspark.sql import Window
@@ -10,9 +11,9 @@ from tests.support import frame, physical_plan, settings, tuples, values
 from tradelake.operators.dedup import keep_last
 from tradelake.operators.joins import lookup
 from tradelake.operators.quotes import latest_ticks
-from tradelake.operators.ranking import number_rows, top_per_key
+from tradelake.operators.ranking import last_rows, number_rows, top_per_key
 from tradelake.operators.timeline import Timeline, as_of
-from tradelake.staging import measured
+from tradelake.staging import materialize
 
 TINY_PARTITIONS = {
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
@@ -39,9 +40,8 @@ def skewed(spark):
     return spark.range(0, 150_000, 1, 8).select(key.alias("key"), F.col("id").alias("ingest_seq"))
 
 
-@pytest.mark.usefixtures("any_size")
 @pytest.mark.parametrize("backwards", [False, True])
-@pytest.mark.parametrize(("cut", "slice_width"), [(Timeline.of, 3), (Timeline.of, 10**6), (Timeline.of_thinned, 7)])
+@pytest.mark.parametrize("cut", [*(partial(Timeline.of, slice_width=n) for n in (3, 10**6)), Timeline.of_ranges])
 @pytest.mark.parametrize(
     ("scan", "plain", "up_to"),
     [
@@ -51,25 +51,30 @@ def skewed(spark):
         (Timeline.running_sum, F.sum, 0),
     ],
 )
-def test_timeline_equals_a_window_over_the_whole_key(events, scan, plain, up_to, cut, slice_width, backwards):
+def test_timeline_equals_a_window_over_the_whole_key(spark, events, scan, plain, up_to, cut, backwards):
     order = [F.desc(column) if backwards else F.asc(column) for column in ("time", "ingest_seq")]
     whole = Window.partitionBy("key").orderBy(*order).rowsBetween(Window.unboundedPreceding, up_to)
-    timeline = cut(events, ["key"], ["time", "ingest_seq"], slice_width)
+    with settings(spark, TINY_PARTITIONS):
+        timeline = cut(events, ["key"], ["time", "ingest_seq"])
     walked = scan(timeline.backwards() if backwards else timeline, "result", F.col("amount"))
     assert tuples(walked.rows) == tuples(events.withColumn("result", plain("amount").over(whole)))
 
 
-@pytest.mark.usefixtures("large_tables")
+@pytest.mark.usefixtures("no_broadcasts")
 @pytest.mark.parametrize("time", ["ingest_seq", "ingest_seq DIV 20", "0L"], ids=["spread", "dense", "one instant"])
 def test_no_window_gets_much_of_a_hot_key(spark, skewed, time):
-    with settings(spark, TINY_PARTITIONS):
-        timeline = Timeline.of(skewed.withColumn("time", F.expr(time)), ["key"], ["time", "ingest_seq"], 10_000)
+    with settings(spark, {**TINY_PARTITIONS, "spark.sql.shuffle.partitions": "24"}):
+        timeline = Timeline.of_ranges(skewed.withColumn("time", F.expr(time)), ["key"], ["time", "ingest_seq"])
     windows = timeline.sliced.groupBy("key", "_slice").count()
     assert max(values(windows, "count")) < skewed.count() / 12
-    assert values(windows.where("_slice IS NOT NULL").select("key").distinct(), "key") == [0]
 
 
-@pytest.mark.usefixtures("any_size")
+def test_slicing_by_time_bounds_every_window_without_looking_at_the_rows(skewed):
+    Timeline.of(skewed.where(F.raise_error("read too early").isNull()), ["key"], ["ingest_seq"], 10_000)
+    windows = Timeline.of(skewed, ["key"], ["ingest_seq"], 10_000).sliced.groupBy("key", "_slice").count()
+    assert max(values(windows, "count")) < skewed.count() / 12
+
+
 def test_as_of_equals_trying_every_state(spark, events):
     probes = [(key, time, seq) for key, time, seq, _ in random_events(2, 200)] + [("hot", None, 200), ("new", 0, 201)]
 
@@ -77,11 +82,10 @@ def test_as_of_equals_trying_every_state(spark, events):
         known = [row for row in random_events(1) if None not in (key, time) and row[0] == key and row[1] <= time]
         return max(known, key=lambda row: row[1:3])[1::2] if known else None
 
-    matched = as_of(frame(spark, "key string, time bigint, id bigint", probes), events, "key", "time", ["amount"], 9)
+    matched = as_of(frame(spark, "key string, time bigint, id bigint", probes), events, "key", "time", ["amount"])
     assert tuples(matched, "id", "state") == [(seq, newest(key, time)) for key, time, seq in probes]
 
 
-@pytest.mark.usefixtures("any_size")
 @pytest.mark.parametrize("newest", [False, True])
 @pytest.mark.parametrize("count", [1, 10, 5_000])
 def test_top_per_key_equals_deduplicating_and_then_ranking(events, count, newest):
@@ -106,12 +110,20 @@ def test_number_rows_counts_across_ranges(spark):
     assert numbered == list(enumerate(sorted(range(5_000), key=lambda n: (-(n * 7 % 13), n)), start=1))
 
 
+@pytest.mark.parametrize("count", [3, 9_000])
+def test_last_rows_are_numbered_without_a_single_task(spark, count):
+    with settings(spark, TINY_PARTITIONS):
+        last = last_rows(spark.range(5_000), ["id"], count, "place")
+    assert tuples(last, "place", "id") == list(enumerate(range(5_000)[-count:], start=1))
+    assert "SinglePartition" not in physical_plan(last)
+
+
 def test_copies_are_thinned_out_before_the_shuffle(skewed):
     before_shuffle = physical_plan(keep_last(skewed, ["key"])).split("Exchange")[1]
     assert "WindowGroupLimit" in before_shuffle
 
 
-@pytest.mark.usefixtures("large_tables")
+@pytest.mark.usefixtures("no_broadcasts")
 @pytest.mark.parametrize("how", ["left", "inner", "left_semi"])
 def test_lookup_splits_a_hot_key_even_between_two_aggregations(spark, skewed, how):
     with settings(spark, TINY_PARTITIONS):
@@ -120,8 +132,8 @@ def test_lookup_splits_a_hot_key_even_between_two_aggregations(spark, skewed, ho
         assert "skew=true" in physical_plan(totals)
 
 
-def test_a_measured_summary_is_broadcast_only_if_it_is_small(spark, skewed):
+def test_a_materialized_summary_is_broadcast_only_if_it_is_small(spark, skewed):
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "100k"}):
-        small, large = (measured(skewed.groupBy(key).count()) for key in ("key", "ingest_seq"))
+        small, large = (materialize(skewed.groupBy(key).count()) for key in ("key", "ingest_seq"))
         assert "BroadcastHashJoin" in physical_plan(lookup(skewed, small, "key"))
         assert "BroadcastHashJoin" not in physical_plan(lookup(skewed, large, "ingest_seq"))

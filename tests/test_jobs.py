@@ -14,8 +14,10 @@ from tradelake.datasets import (
     SYMBOLS,
 )
 from tradelake.jobs import views
+from tradelake.jobs.backfill import backfill_gaps
 from tradelake.jobs.collect import collect_history
 from tradelake.jobs.monitoring import UpdateLog
+from tradelake.jobs.publish import open_published, refresh_dashboards
 from tradelake.jobs.recording import record_snapshots
 from tradelake.jobs.update import update_history
 from tradelake.operators import cursors
@@ -79,7 +81,6 @@ def test_update_refuses_bad_arguments_before_writing(feed, store, mistake):
     assert not store.path.exists()
 
 
-@pytest.mark.usefixtures("any_size")
 def test_an_update_replaces_the_forming_bar_and_skips_what_came_too_late(feed, store):
     early = [bar(-61, 0.9), bar(0, 1.0), bar(1, 1.05)]
     deliver(feed, RATES, [*early, bar(1, 1.1, 2), bar(2, 1.2, 2), bar(0, 9.9, 2), bar(0, 5.0, 2, timeframe=5)])
@@ -137,10 +138,31 @@ def test_cursors_degrade_with_the_stored_columns(spark):
         assert hours(cursors.account_event_cursor(stored.drop(*dropped), fallback)) == [hour]
 
 
-@pytest.mark.usefixtures("any_size")
-def test_a_refetched_bar_is_not_late_but_an_older_one_is(spark):
-    rates = delivered(spark, RATES, [bar(minute, 1.0) for minute in (0, 5, 5, 2, 4, 6)] + [bar(0, 1.0, timeframe=5)])
-    assert tuples(cursors.late_arrivals(rates, ["timeframe"])) == [(1, 6, 2, 180.0), (5, 1, 0, None)]
+def test_late_bars_and_corrections_count_but_unchanged_copies_do_not(spark):
+    deliveries = [(0, 1.0), (5, 1.0), (5, 1.1), (2, 1.0), (0, 1.0), (4, 1.0), (6, 1.0), (4, 2.0), (4, 2.0), (4, 1.0)]
+    rates = delivered(spark, RATES, [bar(*delivery) for delivery in deliveries] + [bar(0, 1.0, timeframe=5)])
+    assert tuples(cursors.late_arrivals(rates, ["timeframe"])) == [(1, 5, 2, 2, 180.0), (5, 1, 0, 0, None)]
+
+
+def test_a_day_of_a_backfill_is_read_without_opening_any_other(feed, store):
+    deliver(feed, RATES, [bar(day * 1_440, float(day)) for day in range(4)])
+    update_history(feed, store, ["A"], ["rates"], lookback_hours=400, end=at(days=4), with_catalog=False)
+    for file in store.path.glob("rates/*/*/_day=2024-01-0[134]/*.parquet"):
+        file.write_text("made up for the test: unreadable, so that opening the file fails")
+    assert values(store.table("rates").read_between(at(days=1), at(hours=47)), "close") == [1.0]
+    assert len(list(store.path.glob("rates/*/*/_day=2024-*"))) == 4
+
+
+def test_a_backfill_adds_only_bars_inside_gaps_and_only_once(spark, feed, store, tmp_path):
+    stored = [bar(0, 1.0), bar(5, 1.0), bar(400, 1.0), bar(0, 1.0, timeframe=45)]
+    store.table("rates").write(delivered(spark, RATES, stored))
+    late = [bar(0, 9.0), bar(1, 9.0), {**bar(1, 2.0), "tick_volume": 7}, bar(3, 3.0), bar(401, 9.0), bar(2, 9.0, 0, 5)]
+    deliver(feed, RATES, stored + late)
+    report = backfill_gaps(feed, store, tmp_path / "report.csv")
+    assert tuples(report) == [("A", 1, at(minutes=1), 4, 2, 7, 2, 2), ("A", 1, at(minutes=6), 394, 0, 0, 1, 394)]
+    assert values(backfill_gaps(feed, store, tmp_path / "report.csv"), "bars_added") == [0, 0, 0]
+    assert values(store.table("rates").read(), "close") == [1.0, 1.0, 1.0, 1.0, 2.0, 3.0]
+    assert tuples(spark.read.csv(f"{tmp_path}/report.skipped.csv", header=True)) == [("rate_A__45_45",)]
 
 
 def test_a_bad_symbol_still_gets_its_metadata_row(feed, store, caplog):
@@ -150,7 +172,7 @@ def test_a_bad_symbol_still_gets_its_metadata_row(feed, store, caplog):
         update_history(feed, store, ["A", "ZERO", "UNKNOWN"], ["symbols"], end=at(hours=2))
     stored = tuples(store.table("symbols").read(), "symbol", "point", "digits")
     assert stored == [("A", 0.1, 1), ("UNKNOWN", None, None), ("ZERO", None, None)]
-    assert "without usable metadata: UNKNOWN, ZERO" in caplog.text
+    assert "without usable metadata: UNKNOWN is the first of 2" in caplog.text
 
 
 def test_stored_metadata_prices_stored_bars(feed, store):
@@ -193,6 +215,27 @@ def test_a_run_shows_only_with_all_its_rows_and_only_once(polled, store, monkeyp
     assert table_sizes(store) == [2, 1, 3, 2, 2]
 
 
+def test_rows_that_arrive_after_their_run_are_stored_once(polled, store):
+    record_snapshots(polled, store)
+    deliver(polled, POSITION_SNAPSHOTS, [{"run_id": 1, "symbol": "A"}] * 2, first_seq=10)
+    deliver(polled, ORDER_SNAPSHOTS, [{"run_id": 2, "symbol": "A"}], first_seq=10)
+    assert [record_snapshots(polled, store) for _ in range(2)] == [0, 0]
+    assert table_sizes(store) == [2, 2, 5, 2, 2]
+
+
+def test_a_published_copy_brings_its_views_and_needs_nothing_else(spark, polled, store, tmp_path):
+    closed = deal(1, "A", 0, 0, entry=1, profit=2.0)
+    deliver(polled, HISTORY_DEALS, [closed, {**closed, "received_at": at(hours=9), "profit": 3.0}])
+    reader, profits = spark.newSession(), []
+    for window in ({"before": at(hours=9)}, {"since": at(hours=9)}):
+        refresh_dashboards(polled, store, tmp_path / "copy", datasets=["history_deals"], **window)
+        names = open_published(reader, tmp_path / "copy")
+        profits += values(reader.sql("SELECT total_profit FROM dashboard_trade_stats"), "total_profit")
+    assert profits == [2.0, 3.0]
+    assert values(reader.table("dashboard_position_snapshots"), "run_id") == [1, 1]
+    assert all("/copy/copy-2/" in file for name in names for file in reader.table(name).inputFiles())
+
+
 def test_dashboard_views_lead_with_time_and_hide_failed_runs(spark, polled, store):
     deliver(polled, HISTORY_ORDERS, [{"ticket": 1, "symbol": "A", "time_setup": DAY_ZERO_SECONDS}])
     collect_history(polled, store, "A", at(), at(), ["history_orders"])

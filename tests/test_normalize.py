@@ -1,6 +1,6 @@
 import pytest
 
-from tests.support import DAY_ZERO, DAY_ZERO_SECONDS, NAN, delivered, frame, tuples
+from tests.support import DAY_ZERO, DAY_ZERO_SECONDS, NAN, delivered, frame, tuples, values
 from tradelake import MissingDataError, SchemaError
 from tradelake.datasets import LEGACY_RATES, RATES, TICKS
 from tradelake.jobs.legacy import REJECTED_RATES, import_legacy_rates
@@ -54,9 +54,11 @@ def test_import_stores_each_bar_once_and_keeps_rejects_apart(spark, store):
         import_legacy_rates(legacy.drop("close"), store)
 
 
-def test_only_a_few_offenders_are_named(spark, caplog):
+def test_every_offender_is_listed(spark, caplog):
     report_offenders(spark.range(0), "never")
-    report_offenders(spark.range(2), "odd ones")
-    assert caplog.messages == ["odd ones: 0, 1"]
-    with pytest.raises(MissingDataError, match="8, 9 and more$"):
+    report_offenders(spark.range(5, 1_005), "odd ones")
+    (message,) = caplog.messages
+    assert message.startswith("odd ones: 5 is the first of 1000, all listed in ")
+    assert values(spark.read.json(message.split()[-1]), "id") == list(range(5, 1_005))
+    with pytest.raises(MissingDataError, match="first of 1000"):
         report_offenders(spark.range(1_000), "odd ones", strict=True)

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import importlib
 import math
-import re
 from collections import defaultdict
 from concurrent.futures import ThreadPoolExecutor
 from typing import NamedTuple
@@ -13,17 +12,18 @@ import pytest
 from pyspark.sql import DataFrame, Row
 
 from tests.support import (
-    EVERY_TABLE_IS_LARGE,
+    NO_BROADCASTS,
+    UNSCALABLE,
     assert_matches_sql,
     assert_same_rows,
     column_types,
     physical_plan,
+    recording_writes,
     run_sql,
     settings,
     tuples,
 )
 from tradelake.plans import accounts, common_sql, loading_sql, trading
-from tradelake.plans.clocks_sql import NORMALIZE_TICK_CLOCK
 from tradelake.plans.index import Plan, plans_by_name
 from tradelake.plans.trading_sql import EXECUTION_RECEIPTS
 
@@ -31,7 +31,6 @@ STATEMENTS = {
     name: getattr(importlib.import_module(f"{plan.__module__}_sql"), name.upper(), None)
     for name, plan in plans_by_name().items()
 }
-UNSCALABLE = re.compile("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython")
 
 
 class Result(NamedTuple):
@@ -40,18 +39,24 @@ class Result(NamedTuple):
 
 
 @pytest.fixture(scope="module")
-def result_of(request, spark, data_dir):
-    """The plans that the chosen tests name, run a few at a time. The odd feed is treated as a large one."""
+def written_plans(spark):
+    with recording_writes(spark) as plans:
+        yield plans
+
+
+@pytest.fixture(scope="module")
+def result_of(request, spark, data_dir, written_plans):
+    """The plans that the chosen tests name, run a few at a time. On the odd feed nothing is broadcast."""
 
     def run(plan: Plan) -> Result:
         session = spark.newSession()
-        with settings(session, EVERY_TABLE_IS_LARGE if data_dir.endswith("odd") else {}):
+        with settings(session, NO_BROADCASTS if data_dir.endswith("odd") else {}):
             frame = plan(session, data_dir)
             return Result(frame, frame.collect())
 
     tests = " ".join(test.name for test in request.session.items if request.fixturename in test.fixturenames)
     with ThreadPoolExecutor(max_workers=6) as pool:
-        # The streams come last and take longest, so they start first.
+        # The plans that write come last and take longest, so they start first.
         results = {name: pool.submit(run, plan) for name, plan in reversed(plans_by_name().items()) if name in tests}
         yield lambda name: results[name].result()
         pool.shutdown(cancel_futures=True)
@@ -66,8 +71,10 @@ def test_plan_matches_its_sql(result_of, data_dir, name):
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_plan_has_neither_all_pairs_nor_row_wise_python(result_of, name):
+def test_plan_has_neither_all_pairs_nor_row_wise_python(result_of, written_plans, name):
     assert not UNSCALABLE.search(physical_plan(result_of(name).frame))
+    while written_plans:
+        assert not UNSCALABLE.search(written_plans.pop())
 
 
 def test_every_plan_without_sql_has_a_test_of_its_own():
@@ -137,13 +144,3 @@ def test_prepare_trades_agrees_with_the_separate_reports(result_of, spark, data_
     for row in ready:
         low, high = (row.stop_loss, row.take_profit) if row.side == "long" else (row.take_profit, row.stop_loss)
         assert row.volume > 0 and low < row.entry_price < high
-
-
-def test_stream_clock_cache_agrees_with_each_attempts_own_calibration(result_of, data_dir):
-    own = dict(run_sql(data_dir, f"SELECT poll_seq, offset_seconds FROM ({NORMALIZE_TICK_CLOCK})").fetchall())
-    ticks = result_of("stream_clock_cache").rows
-    assert sorted(row.poll_seq for row in ticks) == sorted(own)
-    timed = [row for row in ticks if row.time_utc is not None]
-    assert all((row.time_utc - row.host_time).total_seconds() <= 120 for row in timed)
-    agreeing = sum(row.offset_seconds == own[row.poll_seq] for row in timed)
-    assert agreeing >= 0.7 * sum(offset is not None for offset in own.values())

@@ -32,7 +32,6 @@ def test_a_range_over_epoch_seconds_respects_fractions(spark):
     assert values(scans.scan_range(orders, HISTORY_ORDERS, at(seconds=0.5), at(seconds=2.5)), "ticket") == [1, 2]
 
 
-@pytest.mark.usefixtures("any_size")
 def test_a_deal_corrected_to_another_symbol_leaves_the_range(spark):
     deals = delivered(spark, HISTORY_DEALS, [{"ticket": 1, "symbol": symbol, "time": at()} for symbol in "AB"])
     assert scans.scan_range(deals, HISTORY_DEALS, at(), at(), "A").isEmpty()
@@ -45,7 +44,7 @@ def test_range_filters_and_columns_reach_the_parquet_scan(spark, data_root):
     assert "tick_volume" not in scan
 
 
-@pytest.mark.usefixtures("large_tables")
+@pytest.mark.usefixtures("no_broadcasts")
 def test_a_short_range_reads_few_whole_ticks(spark, feed):
     columns = {"symbol": F.lit("A"), "time": from_epoch("id"), "time_msc": F.col("id") * 1_000}
     spark.range(0, 400_000, 1, 1).withColumns(columns).write.parquet(feed.path(TICKS))
@@ -68,14 +67,12 @@ def test_latest_rates_refuses_empty_requests(rates, arguments):
         scans.latest_rates(rates, **{"count": 1, **arguments})
 
 
-@pytest.mark.usefixtures("any_size")
 def test_flags_are_judged_on_the_current_version(ticks):
     assert values(scans.ticks_from(ticks, at(), 2, "INFO"), "time_msc") == [0, 50_000]
     assert scans.ticks_from(ticks, at(), 2, "TRADE").isEmpty()
     assert scans.ticks_range(ticks, at(), at(seconds=110)).count() == 4
 
 
-@pytest.mark.usefixtures("any_size")
 @pytest.mark.parametrize(
     ("arguments", "seconds"),
     [
@@ -117,3 +114,12 @@ def test_matching_combines_criteria_and_fails_closed_without_magic(spark):
     assert values(matching(rows, group="*USD*", magic=7), "ticket") == [1]
     assert values(matching(rows, symbols="JP225", tickets=[1, 3], position_id=10), "ticket") == [3]
     assert matching(rows.drop("magic"), magic=7).isEmpty()
+
+
+def test_a_symbol_whose_first_ticks_are_corrected_away_still_gets_its_count(spark):
+    def ticks(symbol: str, moments: range, flags: int) -> list[dict]:
+        return [{"symbol": symbol, "time": at(), "time_msc": moment, "flags": flags} for moment in moments]
+
+    rows = delivered(spark, TICKS, ticks("A", range(50), 2) + ticks("B", range(50), 2) + ticks("A", range(1, 40), 8))
+    found = tuples(scans.ticks_from(rows, at(), 3, "INFO"), "symbol", "time_msc")
+    assert found == [("A", 0), ("A", 40), ("A", 41), ("B", 0), ("B", 1), ("B", 2)]

@@ -71,7 +71,6 @@ def test_a_series_name_has_a_granularity_only_among_several(rates):
         series.resolve_series(catalog, "GBPUSD", ["H1"], require_existing=True)
 
 
-@pytest.mark.usefixtures("any_size")
 def test_relative_spread_uses_only_the_lookup_in_force(spark):
     points = [(2, 0.5), (2, 0.1), (4, NAN), (6, 0.2)]
     lookups = delivered(spark, SYMBOLS, [{"symbol": "A", "time": at(minutes=m), "point": p} for m, p in points])

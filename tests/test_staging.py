@@ -4,7 +4,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import values
-from tradelake.staging import cached, materialize, measured, scratch_folder
+from tradelake.sources.paths import Location
+from tradelake.staging import cached, materialize, release, scratch_folder
 
 
 def cluster(**settings: str) -> SimpleNamespace:
@@ -28,8 +29,13 @@ def test_materialized_rows_are_read_from_files(spark):
     assert values(rows, "id") == [0, 1, 2] and rows.inputFiles()
 
 
-def test_a_small_summary_is_not_written(spark):
-    assert not measured(spark.range(3)).inputFiles()
+def test_only_materialized_rows_can_be_released(spark):
+    rows = materialize(spark.range(3))
+    file = Location(spark, rows.inputFiles()[0])
+    with pytest.raises(KeyError):
+        release(spark.read.parquet(file.path))
+    release(rows)
+    assert not file.exists()
 
 
 def test_few_cached_rows_share_one_partition_and_the_session_is_left_as_it_was(spark):

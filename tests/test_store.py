@@ -86,7 +86,7 @@ def test_a_compaction_that_is_overtaken_by_a_write_loses_no_rows(spark, store, m
     assert values(table.read(), "note") == ["first", "meanwhile"]
 
 
-@pytest.mark.usefixtures("large_tables")
+@pytest.mark.usefixtures("no_broadcasts")
 def test_rows_below_every_replaced_key_are_not_joined(spark, store):
     table = store.table("deals")
     table.upsert(rows(spark, (None, 1, "old"), (1, 1, "kept"), (7, 1, "old"), (8, 1, "kept")), ["ticket"])
@@ -117,8 +117,8 @@ def test_any_mix_of_writes_survives_merging_and_compaction(spark, store, monkeyp
     assert len(table.unused_folders()) == len(list((store.path / "deals").iterdir())) - 1
 
 
-@pytest.mark.usefixtures("large_tables")
-def test_a_time_range_opens_only_its_days_and_the_unmerged_upserts(spark, store):
+@pytest.mark.usefixtures("no_broadcasts")
+def test_a_time_range_opens_only_its_days(spark, store):
     def deals(*items: tuple):
         return frame(spark, "ticket bigint, time timestamp_ntz", [(ticket, at(hours=hour)) for ticket, hour in items])
 
@@ -133,15 +133,15 @@ def test_a_time_range_opens_only_its_days_and_the_unmerged_upserts(spark, store)
         store.table("notes").read_between(at(), at())
 
 
-@pytest.mark.usefixtures("any_size")
-def test_files_are_sorted_by_time(spark, store):
-    times = [at(hours=hour) for hour in random.Random(2).sample(range(60), 60)]
-    store.table("ticks").write(frame(spark, "time timestamp_ntz", zip(times)))
-    files = [pq.ParquetFile(file).read()["time"].to_pylist() for file in store.path.rglob("*.parquet")]
-    assert sum(map(len, files)) == len(times) and all(file == sorted(file) for file in files)
+def test_an_upsert_writes_a_file_per_day_sorted_by_symbol_and_time(spark, store):
+    ticks = [("AB"[hour % 2], at(hours=hour)) for hour in random.Random(2).sample(range(60), 60)]
+    store.table("ticks").upsert(frame(spark, "symbol string, time timestamp_ntz", ticks), ["symbol", "time"])
+    contents = [pq.ParquetFile(file).read().to_pylist() for file in store.path.rglob("_day=*/*.parquet")]
+    files = [[(row["symbol"], row["time"]) for row in rows] for rows in contents]
+    assert sorted(map(len, files)) == [12, 24, 24] and all(file == sorted(file) for file in files)
 
 
-@pytest.mark.usefixtures("large_tables")
+@pytest.mark.usefixtures("no_broadcasts")
 def test_newest_times_come_from_summaries_that_follow_every_write(spark, store):
     def newest() -> list[tuple]:
         summaries = table.newest_times(["symbol"])

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import random
 from collections.abc import Callable
-from functools import partial
+from dataclasses import replace
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -12,11 +12,12 @@ from pyspark.sql import DataFrame
 
 from tests.support import (
     DAY_ZERO_SECONDS,
-    EVERY_TABLE_IS_LARGE,
     NAN,
+    NO_BROADCASTS,
     assert_same_rows,
     at,
     deliver,
+    rows_scanned,
     settings,
     tuples,
     values,
@@ -29,10 +30,10 @@ from tradelake.operators import clock_cache, quotes, snapshots
 from tradelake.operators.clock import revalidate
 from tradelake.operators.deals import reconstruct_positions
 from tradelake.operators.gaps import GAP_COLUMNS, find_gaps
+from tradelake.operators.joins import having_keys
 from tradelake.sources.store import Table
 from tradelake.streaming import clock, gaps, gauges, history, positions
-from tradelake.streaming.replay import replay
-from tradelake.streaming.runner import await_all
+from tradelake.streaming.runner import await_all, start_stream
 
 Result = Callable[[], DataFrame]
 
@@ -49,7 +50,7 @@ def assert_keeps_up(feed, store, chance):
         chance.shuffle(numbered)
         for part in range(3):
             deliver(feed, dataset, numbered[part::3])
-            with settings(feed.spark, EVERY_TABLE_IS_LARGE if part == 1 else {}):
+            with settings(feed.spark, NO_BROADCASTS if part == 1 else {}):
                 await_all([start(feed.stream(dataset), store)])
             assert_same_rows(streamed().select(batch().columns).collect(), batch().collect())
         assert not streamed().isEmpty()
@@ -116,14 +117,19 @@ def test_history(feed, store, chance, assert_keeps_up, dataset, rows):
     assert_keeps_up(dataset, rows(chance), start, store.table(dataset.name).read, lambda: feed.current(dataset))
 
 
-def test_runs_are_recorded_once_with_their_rows(feed, store, assert_keeps_up):
-    def batch():
-        return feed.read(SNAPSHOT_RUNS).selectExpr("run_id", "status", "run_id % 3 AS position_rows")
+def test_runs_and_their_rows_are_recorded_once_in_any_order(feed, store):
+    def recorded() -> list[tuple]:
+        await_all([history.start_snapshot_recording(feed, store, records=["positions"])])
+        return tuples(rows_per_run(store), "run_id", "status", "position_rows") if store.read_all() else []
 
-    deliver(feed, POSITION_SNAPSHOTS, [{"run_id": run_id} for run_id in range(9) for _ in range(run_id % 3)])
-    runs = [{"run_id": run_id, "status": "ok" if run_id % 4 else "error"} for run_id in range(6)]
-    start = partial(history.start_snapshot_recording, feed=feed, records=["positions"])
-    assert_keeps_up(SNAPSHOT_RUNS, runs, start, lambda: rows_per_run(store), batch)
+    deliver(feed, POSITION_SNAPSHOTS, [{"run_id": 1}, {"run_id": 3}])
+    assert recorded() == []
+    deliver(feed, SNAPSHOT_RUNS, [{"run_id": 1, "status": "ok"}, {"run_id": 2, "status": "error"}])
+    assert recorded() == [(1, "ok", 1), (2, "error", 0)]
+    deliver(feed, POSITION_SNAPSHOTS, [{"run_id": 1}, {"run_id": 1}, {"run_id": 2}], first_seq=3)
+    assert recorded() == [(1, "ok", 3), (2, "error", 1)]
+    deliver(feed, SNAPSHOT_RUNS, [{"run_id": 3, "status": "ok"}])
+    assert recorded() == [(1, "ok", 3), (2, "error", 1), (3, "ok", 1)]
 
 
 def test_positions_follow_corrections(feed, store, chance, assert_keeps_up):
@@ -181,29 +187,49 @@ def test_late_polls_rewind_the_clock_cache(feed, store, chance, assert_keeps_up)
     assert_keeps_up(CLOCK_POLLS, random_polls(chance), clock.start_clock_cache, streamed, lambda: ticks_in_one_go(feed))
 
 
-def test_polls_in_order_resume_the_clock_cache(feed, store, chance):
-    deliver(feed, CLOCK_POLLS, random_polls(chance))
-    replay(feed, [CLOCK_POLLS], lambda landing: clock.start_clock_cache(landing.stream(CLOCK_POLLS), store), 5)
+def test_polls_in_order_resume_the_clock_cache_and_a_late_one_rewrites_little(feed, store, chance):
+    def catch_up(polls: list[dict]) -> None:
+        deliver(feed, CLOCK_POLLS, polls)
+        await_all([clock.start_clock_cache(feed.stream(CLOCK_POLLS), store)])
+
+    polls = sorted(random_polls(chance), key=lambda poll: poll["poll_seq"])
+    for start in range(0, len(polls), 170):
+        catch_up(polls[start : start + 170])
+    assert tuples(store.table(clock.UTC_TICKS).read()) == tuples(ticks_in_one_go(feed))
+    catch_up([{**polls[60], "poll_seq": 9_999, "phase": "live", "symbol": "LATE"}])
     assert tuples(store.table(clock.UTC_TICKS).read()) == tuples(ticks_in_one_go(feed))
+    assert values(feed.spark.read.parquet(f"{store.path}/{clock.UTC_TICKS}/_batch=4"), "poll_seq") == [9_999]
 
 
-def test_a_feed_of_many_files_is_replayed_where_it_is(feed, store):
-    def start(replayed):
-        assert replayed.folder == feed.folder
-        return history.start_history_updates(replayed, store, ["history_deals"])
+def test_one_old_key_among_new_ones_does_not_read_the_history_between(spark, store):
+    store.table("log").write(spark.range(0, 400_000, 1, 1).selectExpr("id * 7 % 400000 AS position_id"))
+    touched = spark.range(399_990, 400_000).union(spark.range(5, 6)).toDF("position_id")
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        found = having_keys(store.table("log").read(), touched)
+        assert len(found.collect()) == 11 and rows_scanned(found) <= 45_000
 
+
+def test_a_feed_of_many_files_is_taken_in_several_batches(feed, store):
     for ticket in range(4):
         deliver(feed, HISTORY_DEALS, [{"ticket": ticket}], first_seq=ticket)
-    replay(feed, [HISTORY_DEALS], start, deliveries=2)
+    await_all(history.start_history_updates(replace(feed, max_files_per_batch=2), store, ["history_deals"]))
     assert values(UpdateLog(store).read(), "rows_written") == [2, 2]
 
 
 def test_an_empty_feed_gives_an_empty_table(feed, store):
-    deliver(feed, RATES, [])
-    replay(feed, [RATES], lambda landing: gaps.start_rate_gaps(landing.stream(RATES), store), deliveries=2)
+    for _ in range(2):
+        deliver(feed, RATES, [])
+        await_all([gaps.start_rate_gaps(feed.stream(RATES), store)])
     assert gaps.current_gaps(store).isEmpty()
 
 
+def test_a_permanent_error_is_not_retried(feed, store):
+    deliver(feed, RATES, [{"symbol": "A"}])
+    query = start_stream(feed.stream(RATES), store, "broken", lambda batch: batch.select("absent"), keep_going=True)
+    with pytest.raises(StreamingQueryException, match="absent"):
+        query.awaitTermination(60)
+
+
 @pytest.mark.parametrize("failing_write", [1, 2])
 def test_a_correction_that_stopped_halfway_is_finished_on_restart(feed, store, fail_once, failing_write):
     def run():

@@ -27,12 +27,12 @@ from tradelake.datasets import (
     SNAPSHOT_RUNS,
     TICKS,
 )
-from tradelake.jobs import collect, exports, legacy, metadata, publish, recording, update, views
+from tradelake.jobs import backfill, collect, exports, legacy, lookups, metadata, publish, recording, update, views
 from tradelake.jobs.monitoring import UpdateLog
 from tradelake.plans.index import Plan, plans_by_name
 from tradelake.session import build_session
 from tradelake.sources.feed import Feed
-from tradelake.sources.files import FORMATS, detect_format, export
+from tradelake.sources.files import FORMATS, companion, detect_format, export
 from tradelake.sources.store import WRITE_MODES, Store
 from tradelake.streaming import clock, gaps, gauges, history, positions
 from tradelake.streaming.runner import await_all
@@ -48,9 +48,32 @@ _STREAMS = {
 }
 
 
-def _report(plan: Plan, feed: Feed, path: str, **settings: object) -> None:
+def _report(plan: Plan, path: str, feed: Feed | None = None, store: Store | None = None, **settings: object) -> None:
     file_format = detect_format(path)
-    export(plan(feed.spark, feed.folder, **settings), path, file_format)
+    if "skipped_path" in inspect.signature(plan).parameters:
+        settings["skipped_path"] = companion(path, "skipped")
+    rows = plan(store.spark, store, **settings) if store else plan(feed.spark, feed.folder, **settings)
+    export(rows, path, file_format)
+
+
+def _look_up(
+    feed: Feed,
+    path: str,
+    searched: Sequence[str] = tuple(lookups.SEARCHABLE),
+    symbols: Sequence[str] = (),
+    groups: Sequence[str] = (),
+    tickets: Sequence[int] = (),
+    position_ids: Sequence[int] = (),
+) -> None:
+    """Export the positions, orders and deals that any of the symbols, groups, tickets and positions match."""
+    export(lookups.look_up_records(feed, searched, symbols, groups, tickets, position_ids), path)
+
+
+def _export_history(
+    feed: Feed, target: str, datasets: Iterable[str] = DEFAULT_HISTORY, file_format: str = "parquet"
+) -> list[str]:
+    """Export each dataset's whole history in time order."""
+    return list(exports.export_history(feed, target, datasets, file_format))
 
 
 def _query(store: Store, sql: str, path: str, series_names: Sequence[str] = (), since: str | None = None) -> None:
@@ -90,8 +113,7 @@ def _follow_snapshots(
     interval_seconds: float | None = None,
 ) -> None:
     """Record snapshot runs in a store as they arrive."""
-    runs = feed.stream(SNAPSHOT_RUNS)
-    await_all([history.start_snapshot_recording(runs, store, feed, symbols, records, interval_seconds)])
+    await_all([history.start_snapshot_recording(feed, store, symbols, records, interval_seconds)])
 
 
 def _maintain(feed: Feed, store: Store, stream: str, interval_seconds: float | None = None) -> None:
@@ -120,11 +142,15 @@ _COMMANDS: dict[str, Callable] = {
     "follow-snapshots": _follow_snapshots,
     "snapshot-symbols": metadata.snapshot_symbols,
     "import-legacy": _import_legacy,
+    "backfill": backfill.backfill_gaps,
     "publish": publish.publish,
+    "refresh-dashboards": publish.refresh_dashboards,
     "compact": _compact,
     "status": _status,
     "query": _query,
     "gaps": exports.export_stored_gaps,
+    "lookup": _look_up,
+    "export-history": _export_history,
     "export-table": exports.export_table,
     "export-rates": exports.export_rates,
     "export-ticks": exports.export_ticks,
@@ -149,7 +175,8 @@ _OPTIONS: dict[str, dict | None] = {
     "stream": {"choices": tuple(_STREAMS)},
     "symbols": {"nargs": "+", "metavar": "SYMBOL"},
     "group": {"help": "symbol pattern like *USD*"},
-    "tickets": {"nargs": "+", "type": int, "metavar": "TICKET"},
+    "groups": {"nargs": "+", "metavar": "PATTERN"},
+    "searched": {"nargs": "+", "choices": tuple(lookups.SEARCHABLE)},
     "magic": {"type": int, "help": "strategy tag"},
     "deviation": {"type": int, "help": "largest price slip to accept, in points"},
     "filling_mode": {"help": "IOC, FOK or RETURN"},
@@ -158,9 +185,10 @@ _OPTIONS: dict[str, dict | None] = {
     "tick_flags": {"help": "ALL, INFO, TRADE or a bit mask"},
     "min_gap": {"type": int, "help": "fewest missing intervals worth reporting"},
     **dict.fromkeys(("store", "target"), {"metavar": "FOLDER"}),
+    **dict.fromkeys(("tickets", "position_ids"), {"nargs": "+", "type": int, "metavar": "NUMBER"}),
     **dict.fromkeys(("table", "sql", "comment"), {}),
     **dict.fromkeys(("series_names", "names", "also_required"), {"nargs": "+", "metavar": "NAME"}),
-    **dict.fromkeys(("start", "end", "moment", "since", "fallback", "learn_before"), _MOMENT),
+    **dict.fromkeys(("start", "end", "moment", "since", "before", "fallback", "learn_before"), _MOMENT),
     **dict.fromkeys(("ends", "moments"), {"nargs": "+", **_MOMENT}),
     **dict.fromkeys(("count", "start_position", "position_id", "interval_seconds", "from_ms", "to_ms"), {"type": int}),
     **dict.fromkeys(("hours", "seconds", "lookback_hours"), {"type": float}),
@@ -169,9 +197,12 @@ _OPTIONS: dict[str, dict | None] = {
         ("strict", "include_account_events", "with_catalog", "count_stored", "keep_going"),
         {"action": argparse.BooleanOptionalAction},
     ),
-    **dict.fromkeys(("spark", "data_dir", "with_views", "on_copied")),
+    **dict.fromkeys(("spark", "data_dir", "source", "skipped_path", "with_views", "on_copied")),
 }
 
+# These and all times belong to one particular feed, so an example that a plan has for one is no default here.
+_PARTICULAR = ("group", "groups", "magic", "from_ms", "to_ms")
+
 
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tradelake", description="Market data and account history on Spark.")
@@ -183,8 +214,10 @@ def build_parser() -> argparse.ArgumentParser:
     for name, plan in plans_by_name().items():
         command = _add_command(reports.add_parser, name, plan)
         command.set_defaults(job=partial(_report, plan))
-        for option in ("feed", "path"):
-            command.add_argument(f"--{option}", required=True, **_OPTIONS[option])
+        command.add_argument("--path", required=True, **_OPTIONS["path"])
+        origin = command.add_mutually_exclusive_group(required=True)
+        for option in ("feed", "store") if "source" in inspect.signature(plan).parameters else ("feed",):
+            origin.add_argument(f"--{option}", default=argparse.SUPPRESS, **_OPTIONS[option])
     return parser
 
 
@@ -193,7 +226,9 @@ def _add_command(add_parser: Callable, name: str, function: Callable) -> argpars
     command = add_parser(name, help=description.splitlines()[0], description=description)
     for parameter in inspect.signature(function).parameters.values():
         if (option := _OPTIONS[parameter.name]) is not None:
-            flag, required = f"--{parameter.name.replace('_', '-')}", parameter.default is parameter.empty
+            flag = f"--{parameter.name.replace('_', '-')}"
+            is_particular = parameter.name in _PARTICULAR or option.get("metavar") == _MOMENT["metavar"]
+            required = parameter.default is parameter.empty or (is_particular and bool(parameter.default))
             if required and parameter.name == "symbols":
                 command.add_argument(flag, help="default: every symbol that the feed lists", **option)
             else:

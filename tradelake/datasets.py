@@ -8,6 +8,9 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 from dataclasses import dataclass
+from functools import cached_property
+
+from pyspark.sql.types import StructType
 
 from tradelake.arguments import require_choice
 
@@ -32,6 +35,10 @@ class Dataset:
     def key(self) -> tuple[str, ...]:
         return self.keys[0]
 
+    @cached_property
+    def columns(self) -> list[str]:
+        return StructType.fromDDL(self.schema).names
+
 
 BAR_VALUES = ("open", "high", "low", "close", "tick_volume", "spread", "real_volume")
 TICK_VALUES = ("time", "bid", "ask", "last", "volume", "flags", "volume_real")

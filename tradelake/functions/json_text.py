@@ -43,13 +43,19 @@ def _with_sorted_keys(value: Column, data_type: T.DataType) -> Column:
 def json_object(text: Column | str, fields: Sequence[str]) -> Column:
     """The ``fields`` of a well-formed JSON object as a struct of variants; null for any other text.
 
-    Spark's parser ignores whatever follows the first value. Parsing the text as the first of exactly two
-    array items makes it reject such leftovers.
+    Spark's parser ignores whatever follows the first value. The text is therefore parsed as the first of exactly
+    two array items. The second holds the text's own hash, which no text can supply. Of repeated keys the last counts.
     """
-    record = ", ".join(f"`{field}`: variant" for field in fields)
-    wrapped = F.concat(F.lit("["), as_column(text), F.lit(",null]"))
-    items = F.try_variant_get(F.try_parse_json(wrapped), "$", f"array<struct<{record}>>")
-    return F.get(items, 2 - F.size(items))
+    text, record = as_column(text), ", ".join(f"`{field}`: variant" for field in fields)
+    seal = F.sha2(text, 256)
+    wrapped = F.concat(F.lit("["), text, F.lit(',{"_seal":"'), seal, F.lit('"}]'))
+    strictly = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    parsed = F.from_json(wrapped, f"array<struct<{record}, _seal: string>>", strictly)
+
+    def first_if_sealed(items: Column) -> Column:
+        return F.when((F.size(items) == 2) & (F.get(items, 1)["_seal"] == seal), F.get(items, 0).dropFields("_seal"))
+
+    return F.transform(F.array(parsed), first_if_sealed)[0]
 
 
 def integer_field(value: Column) -> Column:

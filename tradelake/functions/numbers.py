@@ -55,6 +55,11 @@ def floor_div(value: Column | str, divisor: Column | int) -> Column:
     return F.call_function("div", value, divisor) - (value % divisor < 0).cast("int")
 
 
+def floor_double(value: Column) -> Column:
+    """Round down to a whole double. Spark's ``floor`` gives a ``bigint``, and so stops at about 9.2e18."""
+    return F.rint(value) - (F.rint(value) > value).cast("double")
+
+
 def optional_int(text: Column | str) -> Column:
     """Digits with an optional sign and outer white space as ``bigint``; any other text is null."""
     text = as_column(text)

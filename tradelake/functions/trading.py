@@ -8,7 +8,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tradelake.arguments import require_choice
-from tradelake.functions.numbers import as_column, is_finite, is_valid, or_zero, valid
+from tradelake.functions.numbers import as_column, floor_double, is_finite, is_valid, or_zero, valid
 
 BUY, SELL = 0, 1
 VOLUME_DECIMALS = 10
@@ -71,7 +71,7 @@ def normalize_volume(
     """
     minimum, step, cap = valid(minimum), valid(step), valid(maximum)
     capped = F.least(volume, cap)
-    stepped = minimum + F.floor((capped - minimum) / step + 1e-12) * step
+    stepped = minimum + floor_double((capped - minimum) / step + 1e-12) * step
     fits = is_finite(volume) & step.isNotNull() & (capped >= minimum)
     return or_zero(F.when(fits, F.round(F.least(stepped, cap), VOLUME_DECIMALS)))
 

@@ -16,7 +16,7 @@ from tradelake.jobs.views import create_deal_views
 from tradelake.operators.normalize import stored_form
 from tradelake.operators.quotes import metadata_snapshot
 from tradelake.operators.scans import rates_range, scan_range
-from tradelake.operators.selection import Symbols
+from tradelake.operators.selection import Symbols, resolved
 from tradelake.session import run_concurrently
 from tradelake.sources.feed import Feed
 from tradelake.sources.store import WRITE_MODES, Store
@@ -46,11 +46,12 @@ def collect_history(
     existing = [dataset.name for dataset in chosen if store.table(dataset.name).exists()]
     if existing and if_exists == "fail":
         raise TableExistsError(f"the store already has {', '.join(existing)}")
+    symbols = resolved(symbols)
 
     def rows_of(dataset: Dataset) -> DataFrame:
-        delivered = feed.read_checked(dataset)
         if dataset == SYMBOLS:
-            return metadata_snapshot(delivered, symbols, end)
+            return metadata_snapshot(feed.read_checked(dataset), symbols, end)
+        delivered = feed.read_checked(dataset, about=start)
         if dataset == RATES:
             return rates_range(delivered, code, start, end, symbols)
         rows = scan_range(delivered, dataset, start, end, symbols)

@@ -1,17 +1,21 @@
 """Extracts and reports as files.
 
 The path's extension picks CSV, JSON or Parquet, unless a ``file_format`` is given. Every job returns the
-rows as read back from the files it wrote.
+rows as read back from the files it wrote. Bars, ticks, orders and deals are sorted by time in parallel ranges, so
+their files, taken in the order of their names, can be read front to back.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from tradelake.arguments import require_choice
 from tradelake.datasets import (
     BAR_VALUES,
+    DEFAULT_HISTORY,
     HISTORY_DEALS,
     HISTORY_ORDERS,
     ORDER_REQUESTS,
@@ -21,11 +25,14 @@ from tradelake.datasets import (
     SYMBOLS,
     TICK_VALUES,
     TICKS,
+    VERSION,
     Dataset,
+    history_datasets,
 )
 from tradelake.functions.timeframes import STANDARD_TIMEFRAMES, Timeframe, Timeframes
 from tradelake.functions.times import Moment
 from tradelake.operators import scans
+from tradelake.operators.dedup import keep_last
 from tradelake.operators.gaps import rate_gap_report
 from tradelake.operators.normalize import stored_form
 from tradelake.operators.orders import preview_closes
@@ -34,8 +41,9 @@ from tradelake.operators.receipts import execution_receipts
 from tradelake.operators.selection import Symbols, matching, only_symbols
 from tradelake.operators.snapshots import current_runs, open_positions
 from tradelake.operators.validation import report_offenders
+from tradelake.session import run_concurrently
 from tradelake.sources.feed import Feed
-from tradelake.sources.files import export, flatten_records
+from tradelake.sources.files import FORMATS, companion, export, flatten_records
 from tradelake.sources.paths import PathName
 from tradelake.sources.store import Store
 
@@ -58,7 +66,7 @@ def export_rates(
 ) -> DataFrame:
     """Export the bars of one timeframe, given by name or code, from ``start`` to ``end``."""
     bars = scans.rates_range(feed.read(RATES), feed.timeframes().resolve(timeframe), start, end, symbols)
-    return export(bars.select(*RATES.key, *BAR_VALUES), path)
+    return export(_by_time(bars, RATES).select(*RATES.key, *BAR_VALUES), path)
 
 
 def export_ticks(
@@ -71,7 +79,7 @@ def export_ticks(
 ) -> DataFrame:
     """Export the ticks from ``start`` to ``end`` that carry one of ``tick_flags``."""
     ticks = scans.ticks_range(feed.read(TICKS), start, end, tick_flags, symbols)
-    return export(ticks.select(*TICKS.key, *TICK_VALUES), path)
+    return export(_by_time(ticks, TICKS).select(*TICKS.key, *TICK_VALUES), path)
 
 
 def export_orders(
@@ -87,7 +95,7 @@ def export_orders(
 ) -> DataFrame:
     """Export the finished orders that meet every criterion given, with their times in UTC."""
     orders = matching(_ledger(feed, HISTORY_ORDERS, start, end), symbols, group, tickets, position_id)
-    return export(stored_form(orders), path, file_format)
+    return export(stored_form(_by_time(orders, HISTORY_ORDERS)), path, file_format)
 
 
 def export_deals(
@@ -103,7 +111,30 @@ def export_deals(
 ) -> DataFrame:
     """Export the deals that meet every criterion given."""
     deals = matching(_ledger(feed, HISTORY_DEALS, start, end), symbols, group, tickets, position_id)
-    return export(deals, path, file_format)
+    return export(_by_time(deals, HISTORY_DEALS), path, file_format)
+
+
+def export_history(
+    feed: Feed, target: PathName, datasets: Iterable[str] = DEFAULT_HISTORY, file_format: str = "parquet"
+) -> dict[str, DataFrame]:
+    """Export all current rows and columns of each dataset to ``<target>/<dataset>.<file_format>``, in time order.
+
+    Nothing is written unless every dataset has its required columns. The target is itself a feed.
+    """
+    require_choice("format", file_format, FORMATS)
+    delivered = {dataset: feed.read_checked(dataset) for dataset in history_datasets(datasets)}
+
+    def write(dataset: Dataset) -> tuple[str, DataFrame]:
+        rows = _by_time(keep_last(delivered[dataset], dataset.key), dataset)
+        return dataset.name, export(rows, f"{target}/{dataset.name}.{file_format}")
+
+    return dict(run_concurrently(feed.spark, write, delivered))
+
+
+def _by_time(rows: DataFrame, dataset: Dataset) -> DataFrame:
+    """Null times come last, and ties go by arrival."""
+    finer = ["time_msc"] if dataset == TICKS else []
+    return rows.orderBy(*map(F.asc_nulls_last, [dataset.time_column, *finer, VERSION]))
 
 
 def _ledger(feed: Feed, dataset: Dataset, start: Moment | None, end: Moment | None) -> DataFrame:
@@ -134,9 +165,9 @@ def export_gaps(
     interval_seconds: int | None = None,
     min_gap: int = 1,
 ) -> DataFrame:
-    """Export the missing bars of ``rates``. Series of unknown interval are named in a warning."""
+    """Export the missing bars of ``rates``, and beside them, as ``<name>.skipped``, the series of unknown interval."""
     gaps, skipped = rate_gap_report(rates, known, series_names, interval_seconds, min_gap)
-    report_offenders(skipped, "series that need an explicit interval")
+    report_offenders(skipped, "series that need an explicit interval", path=companion(path, "skipped"))
     return export(gaps, path)
 
 
@@ -165,7 +196,7 @@ def export_close_preview(
 ) -> DataFrame:
     """Export dry-run receipts for closing the chosen open positions, each with its request as JSON text."""
     positions = open_positions(feed.read(POSITION_SNAPSHOTS), feed.read(SNAPSHOT_RUNS))
-    market = market_state(feed.read(TICKS), feed.read(SYMBOLS))
+    market = market_state(*(matching(feed.read(dataset), symbols, group) for dataset in (TICKS, SYMBOLS)))
     receipts = preview_closes(positions, market, symbols, group, tickets, magic, filling_mode, deviation, comment)
     return export(receipts.select(*_CLOSE_RECEIPT), path)
 

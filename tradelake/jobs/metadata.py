@@ -17,10 +17,13 @@ from tradelake.staging import cached
 def snapshot_symbols(feed: Feed, store: Store, symbols: Symbols, moment: Moment | None = None) -> int:
     """Store every requested symbol's metadata as of ``moment`` and return the number of rows.
 
-    A symbol without usable metadata is stored with nulls and named in a warning. Repeating a moment
-    replaces its rows.
+    A symbol without usable metadata is stored with nulls, and listed in the store's folder
+    ``_monitoring/skipped``, to which a warning points. Repeating a moment replaces its rows.
     """
-    with cached(metadata_snapshot(feed.read(SYMBOLS), symbols, utc_or_now(moment))) as snapshot:
+    moment = utc_or_now(moment)
+    skipped_path = f"{store.path}/_monitoring/skipped/symbols-{moment:%Y%m%dT%H%M%S}.json"
+    with cached(metadata_snapshot(feed.read(SYMBOLS), symbols, moment)) as snapshot:
         written = store.table(SYMBOLS.name).upsert(snapshot, SYMBOLS.key)
-        report_offenders(snapshot.where(F.isnull("point")).select("symbol"), "symbols without usable metadata")
+        unusable = snapshot.where(F.isnull("point")).select("symbol")
+        report_offenders(unusable, "symbols without usable metadata", path=skipped_path)
     return written

@@ -1,29 +1,64 @@
 """Publishing a consistent copy of a changing store, for dashboards that must not see it half updated.
 
-Each publication is a folder ``<target>/copy-<n>`` with one plain Parquet folder per table. Readers take
-the highest number that has a ``_PUBLISHED`` file, which is written last and in one step.
+Each publication is a folder ``<target>/copy-<n>`` with one plain Parquet folder per table and dashboard view.
+Readers take the highest number that has a ``_PUBLISHED`` file, which is written last and in one step.
 """
 
 from __future__ import annotations
 
 import json
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from tradelake.datasets import DEFAULT_HISTORY, SNAPSHOT_RUNS, TICKS, Dataset, history_datasets
 from tradelake.errors import MissingDataError
+from tradelake.functions.times import Moment, as_timestamp, utc_literal
+from tradelake.jobs.recording import RECORDS, record_runs
+from tradelake.jobs.update import store_newer_versions
+from tradelake.jobs.views import DASHBOARD_PREFIX, DASHBOARD_VIEWS, build_views
+from tradelake.session import run_concurrently
+from tradelake.sources.feed import Feed
 from tradelake.sources.paths import Location, PathName
 from tradelake.sources.store import Store
 
 _COPY, _MARKER = "copy-", "_PUBLISHED"
 
 
+def refresh_dashboards(
+    feed: Feed,
+    store: Store,
+    target: PathName,
+    since: Moment | None = None,
+    before: Moment | None = None,
+    datasets: Iterable[str] = (*DEFAULT_HISTORY, TICKS.name),
+) -> str:
+    """Store new history and snapshot runs, publish the store with its dashboard views, and return the copy's path.
+
+    ``since`` and ``before`` narrow the refresh to what was received, or observed, in that half-open range. Taking
+    rows again changes nothing.
+    """
+
+    def arrived(rows: DataFrame, column: str) -> DataFrame:
+        time = as_timestamp(column, rows.schema[column].dataType)
+        rows = rows if since is None else rows.where(time >= utc_literal(since))
+        return rows if before is None else rows.where(time < utc_literal(before))
+
+    def load(dataset: Dataset) -> int:
+        if dataset == SNAPSHOT_RUNS:
+            return record_runs(arrived(feed.read(dataset, since), "observed_at"), feed, store, None, RECORDS)
+        return store_newer_versions(store, dataset, arrived(feed.read_checked(dataset, since), "received_at"))
+
+    run_concurrently(store.spark, load, [*history_datasets(datasets), SNAPSHOT_RUNS])
+    return publish(store, target)
+
+
 def publish(store: Store, target: PathName, on_copied: Callable[[str], None] | None = None) -> str:
-    """Copy every table of ``store`` to ``target``, switch readers to the copy, and return its path.
+    """Copy the tables and dashboard views of ``store`` to ``target``, switch readers to the copy, and return its path.
 
     The tables are pinned before the first is copied, so updates may go on meanwhile. ``on_copied`` hears
-    each table's name as it is done. If anything fails, readers keep the earlier copy.
+    each name as it is done. If anything fails, readers keep the earlier copy.
     """
     destination = Location(store.spark, target)
     if f"{destination.uri}/".startswith(f"{store.location.uri}/"):
@@ -32,16 +67,30 @@ def publish(store: Store, target: PathName, on_copied: Callable[[str], None] | N
     if not tables:
         raise MissingDataError(f"there is no store at {store.path}")
     copy = destination / f"{_COPY}{max(destination.numbered_children(_COPY), default=0) + 1}"
-    for name, rows in tables.items():
+
+    def write(entry: tuple[str, DataFrame]) -> tuple[str, DataFrame]:
+        name, rows = entry
         rows.write.parquet(f"{copy.path}/{name}")
         if on_copied is not None:
             on_copied(name)
-    (copy / _MARKER).create_text(json.dumps({name: rows.schema.jsonValue() for name, rows in tables.items()}))
+        return name, store.spark.read.schema(rows.schema).parquet(f"{copy.path}/{name}")
+
+    copied = dict(run_concurrently(store.spark, write, tables.items()))
+    copied |= run_concurrently(store.spark, write, build_views(copied, DASHBOARD_VIEWS, DASHBOARD_PREFIX).items())
+    (copy / _MARKER).create_text(json.dumps({name: rows.schema.jsonValue() for name, rows in copied.items()}))
     return copy.path
 
 
+def open_published(spark: SparkSession, target: PathName) -> list[str]:
+    """Offer every table and view of the newest publication to SQL, and return their names."""
+    published = read_published(spark, target)
+    for name, rows in published.items():
+        rows.createOrReplaceTempView(name)
+    return list(published)
+
+
 def read_published(spark: SparkSession, target: PathName) -> dict[str, DataFrame]:
-    """The tables of the newest complete publication, by name."""
+    """The tables and views of the newest complete publication, by name."""
     destination = Location(spark, target)
     for number in reversed(destination.numbered_children(_COPY)):
         copy = destination / f"{_COPY}{number}"

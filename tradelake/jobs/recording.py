@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tradelake.arguments import require_choice
-from tradelake.datasets import ORDER_SNAPSHOTS, POSITION_SNAPSHOTS, SNAPSHOT_RUNS
+from tradelake.datasets import ORDER_SNAPSHOTS, POSITION_SNAPSHOTS, SNAPSHOT_RUNS, VERSION
 from tradelake.functions.times import epoch_seconds
 from tradelake.jobs.monitoring import UpdateLog
-from tradelake.operators.joins import lookup, pruned_to_span, stacked
-from tradelake.operators.selection import Symbols, only_symbols
+from tradelake.operators.joins import lookup, pruned_to_stretches, stacked
+from tradelake.operators.selection import Symbols, only_symbols, resolved
 from tradelake.session import run_concurrently
 from tradelake.sources.feed import Feed
 from tradelake.sources.store import Store
@@ -27,16 +27,18 @@ RECORDS = {
     "terminal": "terminal_snapshots",
 }
 
+_DELIVERED_APART = {"positions": POSITION_SNAPSHOTS, "orders": ORDER_SNAPSHOTS}
+
 _SCHEMAS = {
     "snapshot_runs": "run_id bigint, observed_at bigint, status string, detail string, login bigint",
     "account_snapshots": """run_id bigint, login bigint, server string, currency string, balance double,
         equity double, margin double, margin_free double, margin_level double, profit double, leverage int""",
     "position_snapshots": """run_id bigint, login bigint, ticket bigint, position_id bigint, symbol string,
         time timestamp_ntz, type int, volume double, price_open double, sl double, tp double,
-        price_current double, profit double, swap double, comment string, magic bigint""",
+        price_current double, profit double, swap double, comment string, magic bigint, ingest_seq bigint""",
     "order_snapshots": """run_id bigint, login bigint, ticket bigint, symbol string, type int,
         volume_current double, price_open double, price_current double, state int, comment string,
-        magic bigint, time_setup bigint""",
+        magic bigint, time_setup bigint, ingest_seq bigint""",
     "terminal_snapshots": """run_id bigint, login bigint, name string, connected boolean,
         community_account boolean, trade_allowed boolean, trade_expert boolean, path string,
         company string, language string""",
@@ -46,11 +48,11 @@ _SCHEMAS = {
 def record_snapshots(
     feed: Feed, store: Store, symbols: Symbols | None = None, records: Collection[str] = tuple(RECORDS)
 ) -> int:
-    """Append the feed's runs that the store does not have yet, and return how many there were.
+    """Append what the store lacks of the feed's runs, and return how many runs were new.
 
     ``records`` picks which of a run's four records to keep, and ``symbols`` narrows positions and orders.
-    Run rows are written last, so a run never shows before all its rows do, and every table skips the
-    runs it has, so a job that stopped midway can be repeated.
+    Run rows are written last, so a run never shows before its delivered rows do. Every table skips the
+    rows it has, so a job that stopped midway can be repeated, and rows that arrive after their run are added.
     """
     return record_runs(feed.read(SNAPSHOT_RUNS), feed, store, symbols, records)
 
@@ -59,18 +61,18 @@ def record_runs(runs: DataFrame, feed: Feed, store: Store, symbols: Symbols | No
     """``record_snapshots`` for just these ``runs``, whose positions and orders are in ``feed``."""
     for record in records:
         require_choice("record", record, RECORDS)
-    run_table = SNAPSHOT_RUNS.name
-    with UpdateLog(store).track(run_table) as update, cached(_unrecorded(runs, store, run_table, runs)) as new_runs:
+    run_table, symbols = SNAPSHOT_RUNS.name, resolved(symbols)
+    with UpdateLog(store).track(run_table) as update, cached(runs):
 
         def append_record(record: str) -> None:
             name = RECORDS[record]
-            if record in records:
-                _append(store, name, _unrecorded(_record_rows(feed, new_runs, record, symbols), store, name, new_runs))
+            if record in records and (rows := _record_rows(feed, runs, record, symbols)) is not None:
+                _append(store, name, _unrecorded(rows, store, name, runs))
             elif not store.table(name).exists():
-                _append(store, name, new_runs.limit(0))
+                _append(store, name, runs.limit(0))
 
         run_concurrently(store.spark, append_record, RECORDS)
-        update.rows_written = _append(store, run_table, new_runs)
+        update.rows_written = _append(store, run_table, _unrecorded(runs, store, run_table, runs))
     return update.rows_written
 
 
@@ -87,24 +89,28 @@ def flat_record(runs: DataFrame, record: str) -> DataFrame:
     return runs.where(F.isnotnull(record)).select("run_id", "login", f"{record}.*")
 
 
-def _record_rows(feed: Feed, runs: DataFrame, record: str, symbols: Symbols | None) -> DataFrame:
-    if record == "positions":
-        rows = feed.read(POSITION_SNAPSHOTS)
-    elif record == "orders":
-        rows = feed.read(ORDER_SNAPSHOTS).withColumn("time_setup", epoch_seconds("time_setup"))
-    else:
+def _record_rows(feed: Feed, runs: DataFrame, record: str, symbols: Symbols | None) -> DataFrame | None:
+    """The runs' rows of one record, unless no collector has delivered that kind yet."""
+    if (dataset := _DELIVERED_APART.get(record)) is None:
         return flat_record(runs, record)
-    nearby = only_symbols(pruned_to_span(rows, runs, "run_id"), symbols)
-    return lookup(nearby, runs.select("run_id", "login"), "run_id", "inner")
+    if not feed.has(dataset):
+        return None
+    rows = only_symbols(pruned_to_stretches(feed.read(dataset), runs, "run_id"), symbols)
+    if dataset == ORDER_SNAPSHOTS:
+        rows = rows.withColumn("time_setup", epoch_seconds("time_setup"))
+    return lookup(rows, runs.select("run_id", "login"), "run_id", "inner")
 
 
 def _unrecorded(rows: DataFrame, store: Store, table: str, runs: DataFrame) -> DataFrame:
-    """Those of ``rows``, all of which belong to ``runs``, whose run the table does not have yet."""
+    """Those of ``rows``, all of which belong to ``runs``, that the table does not have yet.
+
+    A run has many positions and orders, which their arrival numbers tell apart.
+    """
     stored = store.table(table).read_if_exists()
     if stored is None:
         return rows
-    recorded = pruned_to_span(stored, runs, "run_id").select("run_id").distinct()
-    return lookup(rows, recorded, "run_id", "left_anti")
+    key = [column for column in ("run_id", VERSION) if column in stored.columns]
+    return lookup(rows, pruned_to_stretches(stored, runs, "run_id").select(key), key, "left_anti")
 
 
 def _append(store: Store, table: str, rows: DataFrame) -> int:

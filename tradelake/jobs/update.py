@@ -16,19 +16,20 @@ from pyspark.sql import functions as F
 from tradelake.arguments import require_positive
 from tradelake.datasets import DEFAULT_HISTORY, HISTORY_DEALS, RATES, SERIES, SYMBOLS, Dataset, history_datasets
 from tradelake.functions.timeframes import Timeframe
-from tradelake.functions.times import Moment, utc_or_now
+from tradelake.functions.times import Moment, as_timestamp, utc_or_now
 from tradelake.jobs.metadata import snapshot_symbols
 from tradelake.jobs.monitoring import UpdateLog, UpdateRecord
 from tradelake.jobs.views import create_deal_views
 from tradelake.operators.cursors import account_event_cursor, rows_from_cursors, series_cursors
-from tradelake.operators.dedup import keep_last_of_keys, keep_last_selected
+from tradelake.operators.dedup import keep_last_of_keys, keep_last_selected, newer_versions
+from tradelake.operators.joins import span_of
 from tradelake.operators.normalize import stored_form
 from tradelake.operators.selection import Symbols, series_table, symbol_table, time_between
 from tradelake.operators.series import series_names
 from tradelake.session import run_concurrently
 from tradelake.sources.feed import Feed
-from tradelake.sources.store import Store
-from tradelake.staging import cached
+from tradelake.sources.store import Store, Table
+from tradelake.staging import cached, materialize
 
 SERIES_CATALOG = "series_catalog"
 
@@ -81,6 +82,22 @@ def update_history(
     return records
 
 
+def store_newer_versions(store: Store, dataset: Dataset, rows: DataFrame) -> int:
+    """Upsert those delivered ``rows`` that are newer than the stored version of their key, however late they come."""
+    table = store.table(dataset.name)
+    with UpdateLog(store).track(dataset.name) as record:
+        news = newer_versions(stored_form(rows), _stored_near(rows, table, dataset), dataset.key)
+        record.rows_written = table.upsert(news, dataset.key)
+    return record.rows_written
+
+
+def _stored_near(rows: DataFrame, table: Table, dataset: Dataset) -> DataFrame | None:
+    """The stored rows that ``rows`` may replace. Where the key holds the time, they are of the same days."""
+    if dataset.time_column in dataset.key and table.exists() and (span := span_of(rows, dataset.time_column)):
+        return table.read_between(*span)
+    return table.read_if_exists()
+
+
 @dataclass(frozen=True)
 class _Update:
     """What one run fetches, resolved once for all its datasets."""
@@ -107,10 +124,20 @@ class _Update:
         """The stored rows that cursors are taken from.
 
         A replaced bar or tick is in its successor's series and no newer, so the newest times ever written
-        will do. A corrected deal may move to another symbol or back in time, so deals are read in full.
+        will do. A corrected deal may move to another symbol or back in time, so deals are read in full, in
+        one pass that serves both kinds of cursor.
         """
-        table, series = self.store.table(dataset.name), dataset.key[:-1]
-        return table.newest_times(series) if series and table.exists() else table.read_if_exists()
+        table = self.store.table(dataset.name)
+        if not table.exists():
+            return None
+        if series := dataset.key[:-1]:
+            return table.newest_times(series)
+        stored = table.read()
+        if "time" not in stored.columns:
+            return stored
+        kinds = [column for column in ("symbol", "type") if column in stored.columns]
+        newest = F.max(as_timestamp("time", stored.schema["time"].dataType)).alias("time")
+        return materialize(stored.groupBy(kinds).agg(newest))
 
     def _event_cursor(self, dataset: Dataset, stored: DataFrame | None) -> datetime | None:
         if dataset != HISTORY_DEALS or not self.include_account_events:
@@ -126,4 +153,4 @@ class _Update:
             return rows_from_cursors(in_reach, cursors, dataset.time_column, events_from)
 
         current = keep_last_of_keys if dataset.time_column in dataset.key else keep_last_selected
-        return current(self.feed.read_checked(dataset), dataset.key, select)
+        return current(self.feed.read_checked(dataset, about=earliest), dataset.key, select)

@@ -17,8 +17,10 @@ from pyspark.sql import types as T
 
 from tradelake.datasets import RATES, SERIES, TICKS
 from tradelake.errors import SchemaError
+from tradelake.functions.numbers import finite, or_zero
 from tradelake.functions.times import Moment, as_timestamp, epoch_seconds
 from tradelake.operators import deals
+from tradelake.operators.joins import stacked
 from tradelake.operators.series import find_series, series_names
 from tradelake.operators.snapshots import observed_rows
 from tradelake.operators.validation import require_columns
@@ -90,29 +92,43 @@ DASHBOARD_VIEWS = {
     "terminal_snapshots": View(["terminal_snapshots", "snapshot_runs"], _snapshots),
 }
 
+# What ``control_totals`` sums in each view, where that is not the profit.
+_CONTROL_MEASURES = {
+    "rates": "tick_volume",
+    "ticks": "volume",
+    "history_orders": "volume_current",
+    "order_snapshots": "volume_current",
+    "realized_pnl": "deal_count",
+    "trade_stats": "winning_deals",
+    "account_snapshots": "equity",
+    "terminal_snapshots": "connected",
+}
 
-def create_views(
-    spark: SparkSession, tables: Mapping[str, DataFrame], views: Mapping[str, View], prefix: str = ""
-) -> list[str]:
-    """Build ``views`` over ``tables`` and return their names.
 
-    A view whose table or columns are missing is skipped with a warning, and its earlier self is dropped
-    so that nobody reads stale rows.
-    """
-    for name in views:
-        spark.catalog.dropTempView(prefix + name)
-    created = []
+def build_views(tables: Mapping[str, DataFrame], views: Mapping[str, View], prefix: str = "") -> dict[str, DataFrame]:
+    """The rows of ``views`` over ``tables``. A view whose table or columns are missing is skipped with a warning."""
+    built = {}
     for name, view in views.items():
         if absent := [table for table in view.tables if table not in tables]:
             logger.warning("skipping view %s: there is no table %s", name, ", ".join(absent))
             continue
         try:
-            view.build(*[tables[table] for table in view.tables]).createOrReplaceTempView(prefix + name)
+            built[prefix + name] = view.build(*[tables[table] for table in view.tables])
         except SchemaError as error:
             logger.warning("skipping view %s: %s", name, error)
-        else:
-            created.append(prefix + name)
-    return created
+    return built
+
+
+def create_views(
+    spark: SparkSession, tables: Mapping[str, DataFrame], views: Mapping[str, View], prefix: str = ""
+) -> list[str]:
+    """Offer ``views`` to SQL and return their names. A skipped view is dropped, so that nobody reads stale rows."""
+    for name in views:
+        spark.catalog.dropTempView(prefix + name)
+    built = build_views(tables, views, prefix)
+    for name, rows in built.items():
+        rows.createOrReplaceTempView(name)
+    return list(built)
 
 
 def create_table_views(store: Store) -> None:
@@ -157,6 +173,23 @@ def describe_views(spark: SparkSession, names: Sequence[str], prefix: str = DASH
     return spark.sql(" UNION ALL ".join(map(summary, names)))
 
 
+def control_totals(spark: SparkSession, prefix: str = DASHBOARD_PREFIX) -> DataFrame:
+    """Per dashboard view and symbol: its rows, their last time, and the sum of the finite values of one measure."""
+
+    def measured(name: str) -> DataFrame:
+        view = spark.table(prefix + name)
+        symbol, time = (F.col(column) if column in view.columns else F.lit(None) for column in ("symbol", "time"))
+        value = finite(F.col(_CONTROL_MEASURES.get(name, "profit")).cast("double"))
+        return view.select(symbol.cast("string"), time.cast("bigint"), value).toDF("symbol", "time", "value")
+
+    rows = stacked({name: measured(name) for name in DASHBOARD_VIEWS}, "view_name")
+    return rows.groupBy("view_name", "symbol").agg(
+        F.count("*").alias("row_count"),
+        F.max("time").alias("last_time"),
+        F.round(or_zero(F.sum("value")), 4).alias("value_sum"),
+    )
+
+
 def market_panel(spark: SparkSession, from_ms: int, to_ms: int, prefix: str = DASHBOARD_PREFIX) -> DataFrame:
     """Close, spread and tick volume of the bars in a dashboard's half-open range of epoch milliseconds."""
     start, end = (datetime(1970, 1, 1) + timedelta(seconds=bound // 1_000) for bound in (from_ms, to_ms))

@@ -14,7 +14,7 @@ from tradelake.functions.numbers import floor_div, holds, is_valid
 from tradelake.functions.times import HOUR, MILLISECOND, SECOND, epoch_micros, from_epoch, from_micros
 from tradelake.operators.joins import lookup
 from tradelake.operators.timeline import Timeline
-from tradelake.staging import measured
+from tradelake.staging import materialize
 
 ATTEMPT = ("server", "attempt_id")
 
@@ -109,7 +109,7 @@ def offset_changes(calibrations: DataFrame) -> DataFrame:
     """The calibrated attempts whose offset differs from the server's previous one, as when summer time begins."""
     calibrated = calibrations.where(F.col("status") == "calibrated")
     timed = calibrated.select(*ATTEMPT, "offset_seconds", epoch_micros("last_sample.host_time").alias("host"))
-    timeline = Timeline.of(measured(timed), ["server"], ["host", "attempt_id"], HOUR)
+    timeline = Timeline.of(materialize(timed), ["server"], ["host", "attempt_id"], HOUR)
     paired = timeline.preceding("previous_offset", F.col("offset_seconds")).rows
     changes = paired.where(F.col("offset_seconds") != F.col("previous_offset"))
     return changes.select(*ATTEMPT, from_micros("host").alias("noticed_at"), "previous_offset", "offset_seconds")

@@ -15,7 +15,7 @@ from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -99,16 +99,23 @@ def cache_states(
 ) -> DataFrame:
     """Each server's cache after every second of ``evidence``.
 
-    ``resume_from`` may hold one earlier state per server, as returned by an earlier call.
+    ``resume_from`` may hold one earlier state per server, as returned by an earlier call. ``evidence`` is read twice.
     """
     require_positive(**vars(policy))
     clock.require_agreement(policy.min_agreeing)
     if resume_from is not None:
         evidence = evidence.unionByName(resume_from, allowMissingColumns=True)
-    ordered = evidence.repartition("server").sortWithinPartitions(*STATE_KEY)
+    ordered = _with_spells(evidence, policy).repartition("server", "spell").sortWithinPartitions(*STATE_KEY)
     return ordered.mapInArrow(partial(_walk, policy=policy), from_arrow_schema(_STATES))
 
 
+def _with_spells(evidence: DataFrame, policy: CachePolicy) -> DataFrame:
+    """Number each server's spells of activity. Between two the cache forgets all, so they can be walked apart."""
+    placed = evidence.withColumn("period", floor_div("second", policy.memory_seconds))
+    spell = F.col("period") - F.row_number().over(Window.partitionBy("server").orderBy("period"))
+    return lookup(placed, placed.select("server", "period").distinct().withColumn("spell", spell), ["server", "period"])
+
+
 def normalize_with_cache(polls: DataFrame, states: DataFrame) -> DataFrame:
     """The ``live`` polls with the UTC time that their server's cache gave them when they were read."""
     in_force = F.col("cache_status") == "calibrated"

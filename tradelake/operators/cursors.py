@@ -11,12 +11,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tradelake.datasets import VERSION
+from tradelake.datasets import BAR_VALUES, VERSION
 from tradelake.functions.times import SECOND, Moment, as_timestamp, epoch_micros, utc_literal
 from tradelake.operators.deals import cash_events, is_account_event
 from tradelake.operators.joins import lookup
 from tradelake.operators.timeline import Timeline
 from tradelake.operators.validation import missing_columns, require_columns
+from tradelake.staging import materialize
 
 _ARRIVALS_PER_SLICE = 100_000
 
@@ -70,16 +71,24 @@ def rows_from_cursors(
     return placed.where(time >= start).drop("start_time")
 
 
-def late_arrivals(rows: DataFrame, series: Sequence[str]) -> DataFrame:
-    """Per series, how many delivered rows came after a newer one, and how far behind the worst was.
+def late_arrivals(rates: DataFrame, series: Sequence[str]) -> DataFrame:
+    """Per series, the bars and the corrections that came after a newer bar, and how far behind the worst was.
 
-    An update that ran between the two has moved its cursor past the late row and never loads it.
+    An update that ran between the two has moved its cursor past the late row and never loads it. A row that
+    repeats the values of its bar's previous delivery brings nothing new and does not count.
     """
-    timed = rows.dropna(subset="time").select(*series, VERSION, epoch_micros("time").alias("at"))
-    arrivals = Timeline.of(timed, series, [VERSION], _ARRIVALS_PER_SLICE).preceding_max("cursor", F.col("at"))
-    behind = F.when(F.col("cursor") > F.col("at"), (F.col("cursor") - F.col("at")) / SECOND)
+    timed = rates.dropna(subset="time").select(*series, VERSION, epoch_micros("time").alias("at"), *BAR_VALUES)
+    values = F.struct(*BAR_VALUES)
+    versions = Timeline.of(timed, [*series, "at"], [VERSION], _ARRIVALS_PER_SLICE).preceding("previous", values).rows
+    news = versions.where(~values.eqNullSafe(F.col("previous")))
+    news = materialize(news.select(*series, VERSION, "at", F.isnull("previous").alias("is_new_bar")))
+    arrivals = Timeline.of(news, series, [VERSION], _ARRIVALS_PER_SLICE).preceding_max("cursor", F.col("at"))
+    is_late, is_new_bar = F.col("cursor") > F.col("at"), F.col("is_new_bar")
     return arrivals.rows.groupBy(*series).agg(
-        F.count("*").alias("row_count"), F.count(behind).alias("late_rows"), F.max(behind).alias("max_seconds_behind")
+        F.count_if(is_new_bar).alias("bar_count"),
+        F.count_if(is_late & is_new_bar).alias("late_bars"),
+        F.count_if(is_late & ~is_new_bar).alias("late_corrections"),
+        F.max(F.when(is_late, (F.col("cursor") - F.col("at")) / SECOND)).alias("max_seconds_behind"),
     )
 
 

@@ -12,7 +12,7 @@ from tradelake.operators.joins import lookup
 from tradelake.operators.ranking import number_rows
 from tradelake.operators.selection import Symbols, symbol_table
 from tradelake.operators.validation import require_columns
-from tradelake.staging import measured
+from tradelake.staging import materialize
 
 # A deal's entry: it opens a position, closes it, reverses it, or closes it by an opposite position.
 ENTRY_IN, ENTRY_OUT, ENTRY_REVERSAL, ENTRY_OUT_BY = 0, 1, 2, 3
@@ -63,7 +63,7 @@ def trade_history(deals: DataFrame, symbols: Symbols, include_account_events: bo
     marked = deals.withColumn("is_account_event", is_account_event(deals))
     if "symbol" not in deals.columns:
         return marked
-    chosen = measured(symbol_table(deals.sparkSession, symbols)).withColumn("_chosen", F.lit(True))
+    chosen = materialize(symbol_table(deals.sparkSession, symbols)).withColumn("_chosen", F.lit(True))
     wanted = F.col("_chosen") | (F.col("is_account_event") & include_account_events)
     return lookup(marked, chosen, "symbol").where(wanted).drop("_chosen")
 

@@ -19,7 +19,7 @@ from tradelake.functions.numbers import floor_div, holds
 from tradelake.functions.times import MILLISECOND, as_timestamp, epoch_micros
 from tradelake.operators.joins import having_keys, lookup, pruned_to_span
 from tradelake.operators.validation import missing_columns, require_columns
-from tradelake.staging import is_small, measured
+from tradelake.staging import materialize
 
 logger = logging.getLogger(__name__)
 
@@ -52,9 +52,9 @@ def keep_last_selected(rows: DataFrame, key: Sequence[str], select: Callable[[Da
     The key's leading columns name the series, and each series gets a span of its own.
     """
     *series, position = key
-    if not series or is_small(rows):
+    if not series:
         return select(keep_last(pruned_to_span(rows, select(rows), position), key))
-    spans = measured(select(rows).groupBy(*series).agg(F.min(position).alias("_from"), F.max(position).alias("_to")))
+    spans = materialize(select(rows).groupBy(*series).agg(F.min(position).alias("_from"), F.max(position).alias("_to")))
     nearby = pruned_to_span(rows, spans.select(F.explode(F.array("_from", "_to")).alias(position)), position)
     in_span = F.col(position).between(F.col("_from"), F.col("_to")) | F.isnull(position)
     return select(keep_last(lookup(nearby, spans, series, "left_semi", in_span), key))
@@ -75,11 +75,7 @@ def newer_versions(rows: DataFrame, stored: DataFrame | None, key: Sequence[str]
     incoming = keep_last(rows, key)
     if stored is None:
         return incoming
-    keys = rows.select(*key)
-    # A few keys are broadcast to a large table, so that only their own stored versions are shuffled.
-    few_among_many = is_small(keys) and not is_small(stored)
-    rivals = having_keys(stored, keys) if few_among_many else pruned_to_span(stored, keys, key[-1])
-    held = rivals.select(*key, F.col(VERSION).alias("_stored"))
+    held = having_keys(stored, rows.select(*key)).select(*key, F.col(VERSION).alias("_stored"))
     return lookup(incoming, held, key, "left_anti", F.col("_stored") >= F.col(VERSION))
 
 
@@ -131,7 +127,7 @@ def deduplicate_scoped(rows: DataFrame, dataset: Dataset, scopes: Sequence[Scope
     tagged = rows.withColumn("in_scope", F.lit(not usable))
     for scope in usable:
         inside = F.col("in_scope") | holds(_instant(rows, scope.time_column) >= F.col("start_time"))
-        tagged = lookup(tagged, measured(scope.starts), scope.series)
+        tagged = lookup(tagged, materialize(scope.starts), scope.series)
         tagged = tagged.withColumn("in_scope", inside).drop("start_time")
     kept = deduplicate(tagged.where("in_scope"), dataset, resolution=1).drop("versions")
     return kept.unionByName(tagged.where("NOT in_scope"))

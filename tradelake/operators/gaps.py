@@ -13,19 +13,21 @@ from tradelake.arguments import require_positive
 from tradelake.datasets import SERIES, TICKS
 from tradelake.functions.numbers import floor_div, is_valid, or_zero
 from tradelake.functions.timeframes import STANDARD_TIMEFRAMES, Timeframe, Timeframes
-from tradelake.functions.times import MILLISECOND, SECOND, as_timestamp, epoch_micros, from_epoch, from_micros
+from tradelake.functions.times import MILLISECOND, SECOND, as_timestamp, epoch_micros, from_micros
 from tradelake.operators.dedup import keep_last
 from tradelake.operators.joins import lookup
-from tradelake.operators.series import find_series, series_names
+from tradelake.operators.ranking import top_per_key
+from tradelake.operators.series import find_series, series_catalog, series_names
 from tradelake.operators.timeline import Timeline
 from tradelake.operators.validation import Outcome, require_price_series
-from tradelake.staging import measured
+from tradelake.staging import materialize
 
 GAP_COLUMNS = ("gap_start", "gap_end", "missing_intervals")
 
-# What bounds a slice of a timeline: a series has one row per cell, and a symbol one tick per millisecond.
+# A series has one row per cell, which bounds a slice of its timeline.
 _CELLS_PER_SLICE = 16_384
-_MILLISECONDS_PER_SLICE = 6 * 3_600_000
+_MILLISECONDS_PER_TICK_CELL = 600_000
+_INTERVALS_PER_JOIN_CELL = 128
 
 
 def find_gaps(rows: DataFrame, interval_seconds: int | Column, min_gap: int = 1, strict: bool = False) -> DataFrame:
@@ -64,7 +66,7 @@ def occupied_cells(rows: DataFrame, series: Sequence[str], cell_seconds: Column)
 
 def cell_timeline(cells: DataFrame, series: Sequence[str], cell_seconds: Column) -> Timeline:
     """Each series' ``occupied_cells`` in the order of time."""
-    return Timeline.of_thinned(cells, series, ["first"], cell_seconds * SECOND * _CELLS_PER_SLICE)
+    return Timeline.of(cells, series, ["first"], cell_seconds * SECOND * _CELLS_PER_SLICE)
 
 
 def gap_between(before: Column, after: Column, interval_seconds: Column) -> dict[str, Column]:
@@ -87,7 +89,7 @@ def rate_gap_report(
 
     Each series is checked at its own bar length unless ``interval_seconds`` overrides it.
     """
-    catalog = measured(series_names(rates, known))
+    catalog = materialize(series_names(rates, known))
     if interval_seconds is not None:
         catalog = catalog.withColumn("granularity_seconds", F.lit(interval_seconds).cast("bigint"))
     if names is not None:
@@ -105,42 +107,108 @@ def with_tick_counts(gaps: DataFrame, ticks: DataFrame) -> DataFrame:
     """Add ``tick_count``: the symbol's distinct ticks from ``gap_start`` up to, not including, ``resumed_at``.
 
     Ticks inside a gap mean that bars were lost; none mean that the market was closed. The count is the
-    difference of a running tick total read at the gap's two edges, so ticks are never paired with gaps.
+    difference of a running total read at the gap's two edges. Ticks are gathered into cells of ten minutes
+    before the shuffle, the total runs over the cells, and single ticks matter only in a cell with an edge.
     """
 
     def edge(time: str, sign: int) -> Column:
         first_millisecond = -floor_div(-epoch_micros(time), MILLISECOND)
-        return F.struct(first_millisecond.alias("time_msc"), F.lit(sign).alias("sign"))
+        return F.struct(first_millisecond.alias("at"), F.lit(sign).alias("sign"), F.struct(*gaps.columns).alias("gap"))
 
-    both_edges = F.inline(F.array(edge("gap_start", -1), edge("resumed_at", 1)))
-    edges = measured(gaps).select("symbol", F.struct(*gaps.columns).alias("gap"), both_edges, F.lit(0).alias("ticks"))
-    moments = ticks.select("time_msc", "symbol").distinct().withColumn("ticks", F.lit(1))
-    merged = edges.unionByName(moments, allowMissingColumns=True)
-    timeline = Timeline.of_thinned(merged, ["symbol"], ["time_msc", "ticks"], _MILLISECONDS_PER_SLICE)
-    totals = timeline.running_sum("total", F.col("ticks")).rows
-    count = or_zero(F.sum(F.col("sign") * F.col("total"))).alias("tick_count")
-    return totals.where("ticks = 0").groupBy("gap").agg(count).select("gap.*", "tick_count")
+    def with_later_ticks(entry: Column) -> Column:
+        return entry.withField("later", F.size(F.filter("moments", lambda moment: moment >= entry["at"])))
+
+    edges = gaps.select("symbol", F.explode(F.array(edge("gap_start", -1), edge("resumed_at", 1))).alias("edge"))
+    merged = edges.unionByName(ticks.select(*TICKS.key), allowMissingColumns=True)
+    cell = floor_div(F.coalesce("time_msc", "edge.at"), _MILLISECONDS_PER_TICK_CELL).alias("cell")
+    cells = merged.groupBy(cell, "symbol").agg(
+        F.collect_set("time_msc").alias("moments"), F.collect_list("edge").alias("edges")
+    )
+    counted = cells.withColumns({"ticks": F.size("moments"), "edges": F.transform("edges", with_later_ticks)})
+    timeline = Timeline.of(materialize(counted.drop("moments")), ["symbol"], ["cell"], _CELLS_PER_SLICE)
+    totals = timeline.running_sum("total", F.col("ticks")).rows.select("total", F.inline("edges"))
+    count = F.sum(F.col("sign") * (F.col("total") - F.col("later"))).alias("tick_count")
+    return totals.groupBy("gap").agg(count).select("gap.*", "tick_count")
+
+
+def in_stretches(
+    rows: DataFrame, at: Column, stretches: DataFrame, series: Sequence[str], interval_seconds: Column
+) -> DataFrame:
+    """The rows whose time ``at`` lies in a stretch of their series, with that stretch's further columns.
+
+    Stretches reach from ``from_at`` to ``to_at``, in epoch microseconds. Like gaps they must not overlap and be at
+    least about an interval long, so that a row meets only few of them in its cell of a time grid.
+    """
+    width = interval_seconds * SECOND * _INTERVALS_PER_JOIN_CELL
+    cells = F.explode(F.sequence(floor_div("from_at", width), floor_div("to_at", width)))
+    pieces = materialize(stretches.where("from_at <= to_at").withColumn("_cell", cells))
+    placed, is_inside = rows.withColumn("_cell", floor_div(at, width)), at.between(F.col("from_at"), F.col("to_at"))
+    return lookup(placed, pieces, [*series, "_cell"], "inner", is_inside).drop("_cell", "from_at", "to_at")
+
+
+def between_bars(rows: DataFrame, at: Column, gaps: DataFrame, interval_seconds: Column) -> DataFrame:
+    """The rows whose time ``at`` lies strictly between the bars around a gap, with that gap's ``gap_start``."""
+    first, last = epoch_micros("gap_start") - interval_seconds * SECOND + 1, epoch_micros("resumed_at") - 1
+    stretches = gaps.select(*SERIES, "gap_start", first.alias("from_at"), last.alias("to_at"))
+    return in_stretches(rows, at, stretches, SERIES, interval_seconds)
+
+
+def repair_progress(gaps: DataFrame, rates: DataFrame, interval_seconds: Column) -> DataFrame:
+    """For each of the earlier ``gaps``, the bars that ``rates`` now have inside it and the gaps that are left of it."""
+    bars = rates.select(*SERIES, epoch_micros("time").alias("at"), "tick_volume")
+    just_before_the_end = (epoch_micros("resumed_at") - 1).alias("at")
+    left = find_gaps(rates, interval_seconds).select(*SERIES, just_before_the_end, "missing_intervals")
+    inside = between_bars(bars.unionByName(left, allowMissingColumns=True), F.col("at"), gaps, interval_seconds)
+    totals = {
+        "bars_added": F.count_if(F.isnull("missing_intervals")),
+        "tick_volume_added": F.sum("tick_volume"),
+        "gaps_left": F.count("missing_intervals"),
+        "missing_left": F.sum("missing_intervals"),
+    }
+    gap = [*SERIES, "gap_start"]
+    progress = inside.groupBy(gap).agg(*(total.alias(name) for name, total in totals.items()))
+    return gaps.select(*gap, "missing_intervals").join(progress, gap, "left").fillna(0, list(totals))
+
+
+def series_overview(rates: DataFrame, quotes: DataFrame, known: Timeframes = STANDARD_TIMEFRAMES) -> DataFrame:
+    """Each series with its name and size, its last closed bar, its gaps, and the latest of its symbol's ``quotes``.
+
+    The gap totals are null where the interval is unknown.
+    """
+    closed = top_per_key(rates, SERIES, ["time"], 2).where("rank = 2")
+    gaps = find_gaps(rates, known.seconds()).groupBy(*SERIES)
+    gaps = gaps.agg(F.count("*").alias("gap_count"), F.sum("missing_intervals").alias("missing_intervals"))
+    last_closed = closed.select(*SERIES, F.col("time").alias("closed_time"), "close")
+    rows = lookup(series_catalog(rates, known), last_closed, SERIES)
+    latest = quotes.select("symbol", F.col("time_msc").alias("quote_time_msc"), "spread_ratio")
+    totals = [F.when(F.isnotnull("granularity_seconds"), or_zero(name)).alias(name) for name in gaps.columns[2:]]
+    return lookup(lookup(rows, gaps, SERIES), latest, "symbol").select(
+        *SERIES, "series_name", "bar_count", "closed_time", "close", *totals, "quote_time_msc", "spread_ratio"
+    )
 
 
 def rebuild_missing_bars(
     rates: DataFrame, ticks: DataFrame, timeframe: Timeframe = "M1", known: Timeframes = STANDARD_TIMEFRAMES
 ) -> DataFrame:
-    """The bars that a timeframe's series lack between their first and last bar, rebuilt from valid bids.
+    """The bars whose whole interval lies in a gap of a timeframe's series, rebuilt from valid bids.
 
     An interval without such a tick stays a gap. Only bars of up to a day start on the grid of epoch time.
     """
     code = known.resolve(timeframe)
     if (seconds := known.length(code)) is None or seconds > 86_400:
         raise ValueError(f"bars of timeframe {timeframe} are longer than a day and cannot be rebuilt")
-    bar_start = floor_div("time_msc", seconds * 1_000) * (seconds * 1_000)
-    stored = rates.where(F.col("timeframe") == code).select("symbol", "time")
-    extents = measured(stored.groupBy("symbol").agg(F.min("time").alias("_first"), F.max("time").alias("_last")))
-    placed = ticks.withColumn("time", from_epoch(bar_start, MILLISECOND))
-    inside = lookup(placed, extents, "symbol", "left_semi", F.col("time").between(F.col("_first"), F.col("_last")))
-    bars = (
+    length = seconds * SECOND
+    first = -floor_div(-epoch_micros("gap_start"), length) * length
+    last = floor_div(epoch_micros("resumed_at"), length) * length - 1
+    gaps = find_gaps(rates.where(F.col("timeframe") == code), seconds)
+    stretches = gaps.select("symbol", first.alias("from_at"), last.alias("to_at"))
+    at = F.try_multiply("time_msc", F.lit(MILLISECOND))
+    inside = in_stretches(ticks, at, stretches, ["symbol"], F.lit(seconds).cast("bigint"))
+    bar_start = from_micros(floor_div(at, length) * length).alias("time")
+    return (
         keep_last(inside, TICKS.key)
         .where(is_valid("bid"))
-        .groupBy("symbol", F.lit(code).cast("bigint").alias("timeframe"), "time")
+        .groupBy("symbol", F.lit(code).cast("bigint").alias("timeframe"), bar_start)
         .agg(
             F.min_by("bid", "time_msc").alias("open"),
             F.max("bid").alias("high"),
@@ -149,4 +217,3 @@ def rebuild_missing_bars(
             F.count("*").alias("tick_volume"),
         )
     )
-    return bars.join(stored.distinct(), ["symbol", "time"], "left_anti").select(bars.columns)

@@ -10,12 +10,15 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from datetime import datetime
 from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tradelake.functions.numbers import floor_div
 from tradelake.functions.times import utc_literal
-from tradelake.staging import is_small
+
+_STRETCHES_PER_SPAN = 32
 
 
 def lookup(
@@ -49,19 +52,32 @@ def pruned_to_span(rows: DataFrame, others: DataFrame, column: str) -> DataFrame
     """``rows`` without those that cannot match ``others`` because ``column`` lies outside their span of it.
 
     The bounds are looked up first: given as literal numbers, unlike as subqueries, they let the Parquet
-    reader skip row groups and pages. This only saves work, so a small table is returned whole.
+    reader skip row groups and pages.
     """
-    if is_small(rows):
-        return rows
-    if (span := span_of(others, column)) is None:
-        return rows.where(F.isnull(column))
-    bounds = [utc_literal(bound) if isinstance(bound, datetime) else bound for bound in span]
-    return rows.where(F.col(column).between(*bounds) | F.isnull(column))
+    span = span_of(others, column)
+    return _within_any(rows, column, [span] if span else [])
+
+
+def pruned_to_stretches(rows: DataFrame, others: DataFrame, column: str) -> DataFrame:
+    """Like ``pruned_to_span``, but a span of integers is cut into parts and only the occupied stretches are read.
+
+    One old key among many new ones then costs its own pages, and not all that lie in between.
+    """
+    span = span_of(others, column)
+    if span is None or not isinstance(span[0], int):
+        return _within_any(rows, column, [span] if span else [])
+    parts = others.dropna(subset=column).groupBy(floor_div(column, (span[1] - span[0]) // _STRETCHES_PER_SPAN + 1))
+    return _within_any(rows, column, sorted(part[1:] for part in parts.agg(F.min(column), F.max(column)).collect()))
+
+
+def _within_any(rows: DataFrame, column: str, spans: Sequence[tuple]) -> DataFrame:
+    literals = [[utc_literal(bound) if isinstance(bound, datetime) else bound for bound in span] for span in spans]
+    return rows.where(reduce(or_, [F.col(column).between(*span) for span in literals], F.isnull(column)))
 
 
 def having_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """The rows whose key occurs in ``keys``. Only the span of its last column enters the join."""
-    return lookup(pruned_to_span(rows, keys, keys.columns[-1]), keys, keys.columns, "left_semi")
+    """The rows whose key occurs in ``keys``. Only stretches of its last column that hold one enter the join."""
+    return lookup(pruned_to_stretches(rows, keys, keys.columns[-1]), keys, keys.columns, "left_semi")
 
 
 def stacked(parts: Mapping[str, DataFrame], label: str) -> DataFrame:

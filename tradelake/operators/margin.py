@@ -15,6 +15,7 @@ from tradelake.functions.symbols import has_symbol, in_group
 from tradelake.functions.trading import BUY, SELL, by_side, side_type
 from tradelake.operators.joins import lookup
 from tradelake.operators.validation import Outcome, report_offenders
+from tradelake.staging import materialize
 
 HOLDING = ("login", "symbol")
 
@@ -41,7 +42,7 @@ def margin_by_symbol(
     A watched symbol without positions takes 0. With ``strict`` an unpriced holding is an error.
     """
     listed = positions.unionByName(watched.select(*HOLDING), allowMissingColumns=True).where(has_symbol())
-    margins = held_margin(listed, market).withColumnRenamed("held_margin", "margin")
+    margins = materialize(held_margin(listed, market).withColumnRenamed("held_margin", "margin"))
     unpriced = margins.where(F.isnull("margin")).select(*HOLDING)
     if strict:
         report_offenders(unpriced, "positions that cannot be priced", strict)

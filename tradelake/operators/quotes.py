@@ -2,32 +2,46 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tradelake.datasets import SYMBOL_METADATA, VERSION
-from tradelake.functions.numbers import holds, is_valid, valid
-from tradelake.functions.times import HOUR, Moment, epoch_micros, epoch_seconds, utc_literal
+from tradelake.functions.numbers import floor_div, holds, is_valid, valid
+from tradelake.functions.times import Moment, epoch_micros, epoch_seconds, utc_literal
 from tradelake.functions.trading import spread_ratio
 from tradelake.operators.dedup import keep_last
+from tradelake.operators.joins import lookup
 from tradelake.operators.selection import Symbols, symbol_table
 from tradelake.operators.timeline import as_of
 from tradelake.operators.validation import require_columns
-from tradelake.staging import measured
+from tradelake.staging import materialize
 
 
-def latest_ticks(ticks: DataFrame) -> DataFrame:
-    """Each symbol's newest tick, whatever its prices: a stale valid quote is worse than none.
+def latest_ticks(ticks: DataFrame, per: Sequence[str] = ("symbol",)) -> DataFrame:
+    """The newest tick ``per`` symbol, whatever its prices: a stale valid quote is worse than none.
 
     Ordering by two columns would make Spark sort every tick. Among ticks that agree in the high bits of
     time and arrival, the low bits of both fit one number, so a hash aggregation leaves only a few to sort.
     """
-    require_columns(ticks, ["symbol", "time_msc", VERSION], "the tick table")
+    require_columns(ticks, [*per, "time_msc", VERSION], "the tick table")
     high_bits = [F.shiftright("time_msc", 31), F.shiftright(VERSION, 32)]
     low_bits = F.pmod("time_msc", 2**31) * 2**32 + F.pmod(VERSION, 2**32)
-    newest = [F.max_by(column, "_low_bits").alias(column) for column in ticks.columns if column != "symbol"]
-    candidates = ticks.withColumn("_low_bits", low_bits).groupBy("symbol", *high_bits).agg(*newest)
-    return keep_last(candidates.select(ticks.columns), ["symbol"], ["time_msc", VERSION])
+    newest = [F.max_by(column, "_low_bits").alias(column) for column in ticks.columns if column not in per]
+    candidates = ticks.withColumn("_low_bits", low_bits).groupBy(*per, *high_bits).agg(*newest)
+    return keep_last(candidates.select(ticks.columns), per, ["time_msc", VERSION])
+
+
+def ticks_around(ticks: DataFrame, moments: DataFrame) -> DataFrame:
+    """Enough ticks to tell the quote at each of the ``moments`` (``symbol``, ``time_msc``), however old it is.
+
+    Those are all ticks of a minute that holds such a moment, and the last tick of every minute.
+    """
+    cell, minute = ["symbol", "_minute"], floor_div("time_msc", 60_000)
+    placed = ticks.withColumn("_minute", minute)
+    asked = materialize(moments.withColumn("_minute", minute).select(cell).distinct())
+    return lookup(placed, asked, cell, "left_semi").unionByName(latest_ticks(placed, cell)).drop("_minute")
 
 
 def latest_metadata(lookups: DataFrame) -> DataFrame:
@@ -65,7 +79,7 @@ def feed_health(ticks: DataFrame) -> DataFrame:
     Silence is measured up to the newest tick of any symbol, so a weekend alone raises no alarm.
     """
     usable = holds(is_valid("bid") & is_valid("ask"))
-    symbols = measured(
+    symbols = materialize(
         ticks.groupBy("symbol").agg(
             F.count("*").alias("row_count"),
             F.count_if(~usable).alias("unusable_quotes"),
@@ -81,7 +95,7 @@ def feed_health(ticks: DataFrame) -> DataFrame:
 def with_metadata_then(rows: DataFrame, lookups: DataFrame, columns: list[str]) -> DataFrame:
     """Add the metadata ``columns`` that were in force for each row's symbol at the row's ``time``."""
     events, states = (frame.withColumn("_at", epoch_micros("time")) for frame in (rows, lookups))
-    matched = as_of(events, states, "symbol", "_at", columns, slice_width=HOUR)
+    matched = as_of(events, states, "symbol", "_at", columns)
     return matched.select(*rows.columns, *[F.col("state")[column].alias(column) for column in columns])
 
 

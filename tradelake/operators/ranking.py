@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tradelake.arguments import require_positive
 from tradelake.operators.dedup import keep_last
-from tradelake.staging import is_small, materialize
+from tradelake.staging import materialize
 
 # The rows of one key that may meet in one task, which sets the number of heats.
 _MOST_FINALISTS = 2_000_000
@@ -38,10 +38,21 @@ def top_per_key(
         placed = candidates.withColumn("rank", place).where(F.col("rank") <= count)
         return keep_last(placed, [*group, *order]) if has_versions else placed
 
-    if not is_small(rows):
-        heat = F.spark_partition_id() % max(_MOST_FINALISTS // count, 1)
-        rows = leaders(rows.withColumn("_heat", heat), [*keys, "_heat"]).drop("_heat")
-    return leaders(rows, keys)
+    heat = F.spark_partition_id() % max(_MOST_FINALISTS // count, 1)
+    return leaders(leaders(rows.withColumn("_heat", heat), [*keys, "_heat"]).drop("_heat"), keys)
+
+
+def last_rows(rows: DataFrame, order: Sequence[str], count: int, name: str) -> DataFrame:
+    """The ``count`` highest rows in ``order``, counted from the lowest of them by column ``name``.
+
+    Unlike a limit, this never gathers them in one task, so ``count`` may be as large as the table.
+    """
+    descending = [F.desc(column) for column in order]
+    place = F.row_number().over(Window.partitionBy("_heat").orderBy(*descending))
+    heats = rows.withColumn("_heat", F.spark_partition_id()).withColumn("_place", place)
+    finalists = number_rows(heats.where(F.col("_place") <= count).select(rows.columns), descending, name)
+    winners = finalists.where(F.col(name) <= count)
+    return winners.withColumn(name, (winners.count() + 1 - F.col(name)).cast("int"))
 
 
 def in_ranges(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:

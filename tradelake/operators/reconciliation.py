@@ -8,17 +8,20 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tradelake.datasets import TICKS, VERSION
 from tradelake.functions.numbers import cents, floor_div, holds, is_finite, or_zero, valid
-from tradelake.functions.times import HOUR, MILLISECOND, SECOND, epoch_micros
+from tradelake.functions.times import SECOND, epoch_micros
 from tradelake.functions.trading import by_side
 from tradelake.operators.deals import deal_costs_cents, is_trade, trade_deals
 from tradelake.operators.joins import lookup
+from tradelake.operators.quotes import ticks_around
 from tradelake.operators.snapshots import account_runs, current_runs, rows_of_current_runs, run_timeline
 from tradelake.operators.timeline import as_of
-from tradelake.staging import measured
+from tradelake.staging import materialize
 
 _VOLUME_DECIMALS = 6
 _VOLUME_TOLERANCE = 1e-6
+_FILL_TOLERANCE = 1e-8
 
 
 def reconcile_fills(orders: DataFrame, deals: DataFrame) -> DataFrame:
@@ -46,10 +49,41 @@ def reconcile_fills(orders: DataFrame, deals: DataFrame) -> DataFrame:
     return both.withColumn("status", status).drop("_ordered")
 
 
+def audit_executions(receipts: DataFrame, deals: DataFrame, orders: DataFrame) -> DataFrame:
+    """Each fill that the broker confirmed, with a ``finding`` on its deal and whether its order is stored.
+
+    Only what the reply says counts as filled. Receipts that name the same deal are judged one by one.
+    """
+    fill = ("request_id", "login", "deal_ticket", "order_ticket", "filled_volume", "filled_price")
+    # A filter on the status would be pushed below the JSON parsing and repeat it.
+    fills = materialize(receipts.select(*fill, "symbol", "status")).where("status IN ('filled', 'partial_fill')")
+    booked = deals.select(
+        F.col("ticket").alias("deal_ticket"),
+        F.struct("login", "symbol").alias("_trade"),
+        valid("volume").alias("deal_volume"),
+        valid("price").alias("deal_price"),
+    )
+    ordered = orders.select(F.col("ticket").alias("order_ticket"), F.lit(True).alias("_ordered"))
+    volume_gap, price_gap = (F.abs(F.col(f"filled_{name}") - F.col(f"deal_{name}")) for name in ("volume", "price"))
+    finding = (
+        F.when(F.isnull("deal_ticket"), "no_ticket")
+        .when(F.isnull("_trade"), "deal_missing")
+        .when(F.col("_trade") != F.struct("login", "symbol"), "other_trade")
+        .when(volume_gap > _FILL_TOLERANCE, "volume_differs")
+        .when(price_gap > _FILL_TOLERANCE, "price_differs")
+        .when(F.isnull(volume_gap + price_gap), "unverified")
+        .otherwise("confirmed")
+    )
+    return lookup(lookup(fills, booked, "deal_ticket"), ordered, "order_ticket").select(
+        *fill, "deal_volume", "deal_price", finding.alias("finding"), holds(F.col("_ordered")).alias("order_stored")
+    )
+
+
 def deal_slippage(deals: DataFrame, ticks: DataFrame) -> DataFrame:
     """Each trade's price against the quote that prevailed when it was made; positive slippage is worse."""
-    trades = measured(trade_deals(deals).select("ticket", "symbol", "time_msc", "type", "price"))
-    quoted = as_of(trades, ticks, "symbol", "time_msc", ["bid", "ask"], slice_width=HOUR // MILLISECOND)
+    trades = materialize(trade_deals(deals).select("ticket", "symbol", "time_msc", "type", "price"))
+    nearby = ticks_around(ticks.select(*TICKS.key, VERSION, "bid", "ask"), trades)
+    quoted = as_of(trades, nearby, "symbol", "time_msc", ["bid", "ask"])
     quote, price = valid(by_side("type", "state.ask", "state.bid")), F.col("price")
     return quoted.select(
         "ticket",
@@ -74,7 +108,7 @@ def reconcile_balances(runs: DataFrame, deals: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("deals"), F.sum(cents("profit") + deal_costs_cents()).alias("booked"))
     )
     # Bookings have no run_id, which sorts them before the runs of their second.
-    timeline = run_timeline(balances.unionByName(measured(bookings), allowMissingColumns=True)).backwards()
+    timeline = run_timeline(balances.unionByName(bookings, allowMissingColumns=True)).backwards()
     linked = timeline.preceding("next", F.when(F.isnotnull("run_id"), F.struct("run_id", "balance"))).rows
     change, booked = F.max(F.col("next.balance") - F.col("balance")), or_zero(F.sum("booked"))
     periods = linked.groupBy(F.col("next.run_id").alias("run_id"), "login").agg(

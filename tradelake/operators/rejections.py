@@ -20,8 +20,10 @@ from tradelake.operators.quotes import with_metadata_then
 from tradelake.operators.receipts import ACCEPTED, with_reply
 from tradelake.staging import cached
 
-# The size of the model. Traits beyond the most frequent ones, such as one-off strategies, get no weight.
-MAX_WEIGHTS = 1_024
+# Every trait gets a weight. Their number stays bounded because strategies, of which there may be any number, are
+# hashed into groups, and because magnitudes beyond twenty decades either way count as that.
+_STRATEGY_GROUPS = 512
+_MAGNITUDE_LIMIT = 40
 
 # Each weight is pulled towards 0 as if by this many neutral requests, so rare traits cannot dominate.
 _PRIOR_REQUESTS = 8
@@ -62,7 +64,7 @@ class RejectionModel:
             case_count, requests, rejections = cases.agg(*totals).first()
             if rejections in (0, requests):
                 return cls(math.log((rejections + 1) / (requests - rejections + 1)))
-            traits = _frequent_traits(cases)
+            traits = sorted(trait for (trait,) in cases.select(F.explode("traits")).distinct().collect())
             encoder = CountVectorizerModel.from_vocabulary(traits, inputCol="traits", outputCol="features")
             learner = GeneralizedLinearRegression(
                 family="binomial", weightCol="count", regParam=_PRIOR_REQUESTS / requests, tol=1e-3
@@ -78,17 +80,12 @@ class RejectionModel:
         return _with_traits(requests, lookups, keep).select(*keep, probability.alias("probability"))
 
 
-def _frequent_traits(cases: DataFrame) -> list[str]:
-    counts = cases.select(F.explode("traits").alias("trait"), "count").groupBy("trait").sum("count")
-    return [row.trait for row in counts.orderBy(F.desc("sum(count)"), "trait").take(MAX_WEIGHTS)]
-
-
 def _with_traits(requests: DataFrame, lookups: DataFrame, keep: list[str]) -> DataFrame:
     volume, minimum = valid("volume"), valid("volume_min")
     steps = (volume - minimum) / valid("volume_step")
     traits = {
         "hour": F.hour("time"),
-        "strategy": F.col("magic"),
+        "strategy_group": F.pmod(F.xxhash64("magic"), F.lit(_STRATEGY_GROUPS)),
         "side_known": side_type("side").isNotNull(),
         "lots": _magnitude(volume),
         "minimum_lots": _magnitude(volume / minimum),
@@ -108,7 +105,8 @@ def _with_traits(requests: DataFrame, lookups: DataFrame, keep: list[str]) -> Da
 
 def _magnitude(value: Column) -> Column:
     """The order of magnitude, in half decades."""
-    return F.floor(F.log10(value) * 2)
+    exact = F.floor(F.log10(value) * 2)
+    return F.signum(exact).cast("int") * F.least(F.abs(exact), F.lit(_MAGNITUDE_LIMIT))
 
 
 def _distance_class(ratio: str) -> Column:

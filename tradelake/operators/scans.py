@@ -8,7 +8,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tradelake.arguments import require_not_negative, require_positive
@@ -16,13 +16,13 @@ from tradelake.datasets import HISTORY_DEALS, RATES, SERIES, TICKS, VERSION, Dat
 from tradelake.errors import MissingDataError
 from tradelake.functions.times import SECOND, Moment, as_timestamp, to_utc, utc_literal, utc_or_now
 from tradelake.functions.trading import has_tick_flags
-from tradelake.operators.dedup import keep_last_of_keys, keep_last_selected, keep_last_where
+from tradelake.operators.dedup import keep_last, keep_last_of_keys, keep_last_selected, keep_last_where
 from tradelake.operators.joins import lookup
 from tradelake.operators.quotes import latest_ticks
-from tradelake.operators.ranking import number_rows, top_per_key
+from tradelake.operators.ranking import last_rows, number_rows, top_per_key
 from tradelake.operators.selection import Symbols, only_series, only_symbols, time_between
 from tradelake.operators.validation import require_price_series
-from tradelake.staging import measured
+from tradelake.staging import materialize
 
 
 def scan_range(
@@ -86,10 +86,25 @@ def latest_rates(
 def ticks_from(
     ticks: DataFrame, start: Moment, count: int, flags: int | str = "ALL", symbols: Symbols | None = None
 ) -> DataFrame:
-    """Each symbol's first ``count`` ticks at or after ``start`` that carry one of ``flags``."""
+    """Each symbol's first ``count`` ticks at or after ``start`` that carry one of ``flags``.
+
+    A correction may take a tick's flags away, so versions are resolved first, but only in the stretch where a
+    symbol's first matches lie. A symbol that loses too many there gets a second pass over all its later ticks.
+    """
+    require_positive(count=count)
+    ticks, candidates = only_symbols(ticks, symbols), count + count // 4 + 1
     wanted = (F.col("time") >= utc_literal(start)) & has_tick_flags(flags)
-    later = keep_last_where(only_symbols(ticks, symbols), TICKS.key, wanted)
-    return _top_ticks(later, count, newest=False)
+    first = top_per_key(ticks.where(wanted).select(*TICKS.key), ["symbol"], ["time_msc"], candidates, newest=False)
+    edges = F.min("time_msc").alias("_from"), F.max("time_msc").alias("_to")
+    stretches = materialize(first.groupBy("symbol").agg(*edges, (F.max("rank") == candidates).alias("_has_more")))
+
+    def current(bounds: DataFrame, condition: Column) -> DataFrame:
+        return keep_last(lookup(ticks, bounds, "symbol", "left_semi", condition), TICKS.key).where(wanted)
+
+    found = materialize(current(stretches, F.col("time_msc").between(F.col("_from"), F.col("_to"))))
+    served = found.groupBy("symbol").count().where(F.col("count") >= count)
+    short = materialize(lookup(stretches.where("_has_more"), served, "symbol", "left_anti"))
+    return _top_ticks(found.unionByName(current(short, F.col("time_msc") > F.col("_to"))), count, newest=False)
 
 
 def recent_ticks(
@@ -120,7 +135,7 @@ def _top_ticks(current: DataFrame, count: int, newest: bool) -> DataFrame:
 
 def _trailing_own_latest(ticks: DataFrame, seconds: float) -> DataFrame:
     start = F.timestamp_add("MICROSECOND", F.lit(-round(seconds * SECOND)), "time")
-    windows = measured(latest_ticks(ticks).select("symbol", start.alias("_start"), F.col("time").alias("_end")))
+    windows = materialize(latest_ticks(ticks).select("symbol", start.alias("_start"), F.col("time").alias("_end")))
     inside = F.col("time").between(F.col("_start"), F.col("_end"))
     return keep_last_selected(ticks, TICKS.key, lambda rows: lookup(rows, windows, "symbol", "left_semi", inside))
 
@@ -152,5 +167,4 @@ def newest_prices(rows: DataFrame, count: int | None = None, strict: bool = Fals
     timed = rows.withColumn("time", as_timestamp("time", rows.schema["time"].dataType))
     if count is None:
         return number_rows(timed, [F.asc(column) for column in order], "row_position")
-    newest = timed.orderBy(*map(F.desc, order)).limit(count)
-    return newest.withColumn("row_position", F.row_number().over(Window.orderBy(*order))).orderBy(*order)
+    return last_rows(timed, order, count, "row_position").orderBy("row_position")

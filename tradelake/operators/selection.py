@@ -13,7 +13,7 @@ from pyspark.sql import types as T
 from tradelake.functions.symbols import in_group
 from tradelake.functions.times import Moment, as_timestamp, utc_range, within
 from tradelake.operators.joins import lookup
-from tradelake.staging import measured
+from tradelake.staging import is_materialized, materialize
 
 # A few names, or a DataFrame with a ``symbol`` column when there are too many to list.
 Symbols = str | Sequence[str] | DataFrame
@@ -40,12 +40,19 @@ def series_table(spark: SparkSession, symbols: Symbols, timeframes: Sequence[int
     return symbol_table(spark, symbols).withColumn("timeframe", F.explode(codes))
 
 
+def resolved(symbols: Symbols | None) -> Symbols | None:
+    """The request in a form that is cheap to use many times, and whose size Spark knows."""
+    if not isinstance(symbols, DataFrame) or is_materialized(symbols):
+        return symbols
+    return materialize(symbol_table(symbols.sparkSession, symbols))
+
+
 def only_symbols(rows: DataFrame, symbols: Symbols | None) -> DataFrame:
     """The rows of the requested symbols; ``None`` requests all."""
     if symbols is None:
         return rows
     if isinstance(symbols, DataFrame):
-        return lookup(rows, measured(symbol_table(rows.sparkSession, symbols)), "symbol", "left_semi")
+        return lookup(rows, resolved(symbols), "symbol", "left_semi")
     return rows.where(F.col("symbol").isin(symbol_names(symbols)))
 
 

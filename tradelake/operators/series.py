@@ -18,20 +18,20 @@ from tradelake.operators.quotes import with_metadata_then
 from tradelake.operators.ranking import top_per_key
 from tradelake.operators.selection import Symbols, only_series, series_table
 from tradelake.operators.validation import Outcome, report_offenders
-from tradelake.staging import measured
+from tradelake.staging import materialize
 
 
 def closed_bars(rates: DataFrame) -> DataFrame:
     """Every bar but the newest of its series, which may still be forming."""
     newest = rates.groupBy(*SERIES).agg(F.max("time").alias("_newest"))
-    closed = lookup(rates, measured(newest), SERIES, "left_semi", F.col("time") < F.col("_newest"))
+    closed = lookup(rates, materialize(newest), SERIES, "left_semi", F.col("time") < F.col("_newest"))
     return keep_last(closed, RATES.key)
 
 
 def merge_accounts(rates: DataFrame) -> DataFrame:
     """Of each series, the rows of the highest ``login`` that has it, since brokers' prices must not mix."""
     suppliers = rates.groupBy(*SERIES).agg(F.max("login").alias("login"))
-    return lookup(rates, measured(suppliers), [*SERIES, "login"], "left_semi")
+    return lookup(rates, materialize(suppliers), [*SERIES, "login"], "left_semi")
 
 
 def latest_closed_bars(
@@ -56,6 +56,7 @@ def latest_closed_bars(
         newest = newest.withColumn("_supplier", supplier).where("login <=> _supplier").drop("_supplier")
     else:
         newest = top_per_key(rates, SERIES, ["time"], passed_over + count)
+    newest = materialize(newest)
     depth = newest.groupBy(*SERIES).agg(F.max("rank").alias("bars"))
     too_short = depth.where(F.col("bars") <= passed_over).select(*SERIES)
     if strict:

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tradelake.arguments import require_share
-from tradelake.functions.numbers import finite, holds, is_above_zero, is_valid, valid
+from tradelake.functions.numbers import finite, floor_double, holds, is_above_zero, is_valid, valid
 from tradelake.functions.trading import VOLUME_DECIMALS
 from tradelake.operators.joins import lookup
 
@@ -132,7 +132,7 @@ def _with_largest_allowed(
     candidates = {"_above": 1.0, "_nearest": 0.0, "_below": -1.0}
     largest = F.coalesce(*[if_allowed(F.col(candidate)) for candidate in candidates], F.lit(0.0))
     return (
-        rows.withColumn("_steps", F.floor(finite(F.try_divide(F.least(limit, cap) - minimum, step))))
+        rows.withColumn("_steps", floor_double(finite(F.try_divide(F.least(limit, cap) - minimum, step))))
         .withColumns({candidate: on_grid(F.col("_steps") + more) for candidate, more in candidates.items()})
         .withColumn(name, F.when(F.isnotnull("_steps"), largest))
         .drop("_steps", *candidates)

@@ -16,7 +16,7 @@ from tradelake.operators.joins import lookup
 from tradelake.operators.selection import matching
 from tradelake.operators.timeline import Timeline
 from tradelake.operators.validation import require_columns
-from tradelake.staging import measured
+from tradelake.staging import materialize
 
 # The columns that callers may rely on in a frame of positions, with their types.
 POSITION_COLUMNS = {
@@ -62,7 +62,7 @@ def current_accounts(runs: DataFrame) -> DataFrame:
 
 def rows_of_current_runs(rows: DataFrame, runs: DataFrame) -> DataFrame:
     """The positions or orders that each account has now, with the run's ``login`` and ``observed_at``."""
-    current = measured(current_runs(runs).select("run_id", "login", "observed_at"))
+    current = materialize(current_runs(runs).select("run_id", "login", "observed_at"))
     return lookup(rows.drop("login"), current, "run_id", "inner")
 
 

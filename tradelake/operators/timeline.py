@@ -1,7 +1,7 @@
 """Ordered calculations per key that never put a hot key into one task.
 
 ``Window.partitionBy(symbol).orderBy(time)`` sorts all of a symbol's rows on one core. A ``Timeline``
-cuts hot keys into slices instead. Each slice is summarised by a map-side aggregation, a window over those
+cuts every key into slices instead. Each slice is summarised by a map-side aggregation, a window over those
 few summaries works out what each slice inherits from the earlier ones, and that value enters the slice's
 own window as one extra first row. The result equals the plain window's.
 """
@@ -17,22 +17,17 @@ from pyspark.sql import functions as F
 from tradelake.datasets import VERSION
 from tradelake.functions.numbers import floor_div, or_zero
 from tradelake.operators.ranking import in_ranges
-from tradelake.staging import is_small
 
 _SLICE = "_slice"
 
-# How much finer slices get on the second try: from an hour to ten seconds, say.
-_FINER = 360
-
 Aggregate = Callable[[str], Column]
 
 
 @dataclass(frozen=True)
 class Timeline:
-    """Rows grouped by ``keys`` and sorted by ``order``. Build one with ``of``, and read it with ``rows``.
+    """Rows grouped by ``keys`` and sorted by ``order``.
 
-    ``order`` must tell a key's rows apart, and its first column must be an integer time. In ``sliced``,
-    the rows of a key that stays whole have no slice.
+    Build one with ``of`` or ``of_ranges``, and read it with ``rows``. ``order`` must tell a key's rows apart.
     """
 
     sliced: DataFrame
@@ -41,34 +36,17 @@ class Timeline:
     newest_first: bool = False
 
     @classmethod
-    def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], slice_width: int) -> Timeline:
-        """Count the rows per key, and cut the hot keys into slices of ``slice_width`` units of time.
+    def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], slice_width: int | Column) -> Timeline:
+        """Cut the first column of ``order``, an integer time, into slices of ``slice_width``. This starts no job.
 
-        If even one such slice is hot, much finer ones are tried. Rows that crowd into an instant defeat
-        those too, and are cut into ranges of equal size instead. ``rows`` are read several times, so they
-        should be a scan, cached or ``measured``.
+        It suits rows of which only so many fit into a stretch of time, like polls, runs or distinct bars.
         """
-        key = F.xxhash64(*keys)
-        for width in (slice_width, max(slice_width // _FINER, 1)):
-            period = floor_div(order[0], width)
-            has_hot_slice = {} if is_small(rows) else _hot_keys(rows, key, period)
-            if not has_hot_slice:
-                return cls(rows, keys, order)
-            is_hot = key.isin(list(has_hot_slice))
-            if not any(has_hot_slice.values()):
-                return cls(rows.withColumn(_SLICE, F.when(is_hot, period)), keys, order)
-        ranges = in_ranges(rows.where(is_hot), [*keys, *order], _SLICE)
-        return cls(ranges.unionByName(rows.where(~is_hot), allowMissingColumns=True), keys, order)
+        return cls(rows.withColumn(_SLICE, or_zero(floor_div(order[0], slice_width))), keys, order)
 
     @classmethod
-    def of_thinned(
-        cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], slice_width: int | Column
-    ) -> Timeline:
-        """Like ``of``, without the counting, for rows so thinned that ``slice_width`` bounds a slice's size."""
-        if is_small(rows):
-            return cls(rows, keys, order)
-        # With a slice on every row the summaries need no filter, and Spark shares the shuffles before them.
-        return cls(rows.withColumn(_SLICE, or_zero(floor_div(order[0], slice_width))), keys, order)
+    def of_ranges(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Timeline:
+        """Cut into slices of equally many rows, however they crowd into an instant. This writes the rows out once."""
+        return cls(in_ranges(rows, [*keys, *order], _SLICE), keys, order)
 
     @property
     def rows(self) -> DataFrame:
@@ -112,30 +90,14 @@ class Timeline:
 
         walk = F.desc if self.newest_first else F.asc
         rows, order = self.sliced.withColumn(name, value), [walk(column) for column in self.order]
-        if _SLICE not in rows.columns:
-            return replace(self, sliced=rows.withColumn(name, accumulated(self.keys, order, up_to)))
-        summaries = rows.where(F.isnotnull(_SLICE)).groupBy(_SLICE, *self.keys).agg(summarize(name).alias(name))
+        summaries = rows.groupBy(_SLICE, *self.keys).agg(summarize(name).alias(name))
         inherited = summaries.withColumn(name, accumulated(self.keys, [walk(_SLICE)], -1)).where(F.isnotnull(name))
         seeded = rows.withColumn("_own", F.lit(True)).unionByName(inherited, allowMissingColumns=True)
         result = accumulated([*self.keys, _SLICE], [F.asc_nulls_first("_own"), *order], up_to)
         return replace(self, sliced=seeded.withColumn(name, result).where("_own").drop("_own"))
 
 
-def _hot_keys(rows: DataFrame, key: Column, period: Column) -> dict[int, bool]:
-    """The keys with over half an average shuffle task's rows, and whether one ``period`` alone has as many.
-
-    By that measure there are fewer than two such keys per shuffle partition, whatever the data.
-    """
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    periods = rows.groupBy(key.alias("key"), period).count()
-    limit = periods.agg(F.sum("count") / (2 * tasks)).scalar()
-    keys = periods.groupBy("key").agg(F.sum("count").alias("rows"), F.max("count").alias("fullest"))
-    return dict(keys.where(F.col("rows") > limit).select("key", F.col("fullest") > limit).collect())
-
-
-def as_of(
-    events: DataFrame, states: DataFrame, key: str, time: str, values: Sequence[str], slice_width: int
-) -> DataFrame:
+def as_of(events: DataFrame, states: DataFrame, key: str, time: str, values: Sequence[str]) -> DataFrame:
     """Give each event the ``values`` of its key's newest state at or before its integer ``time``.
 
     They arrive in a struct column ``state``, together with the state's time; it is null where no state
@@ -153,6 +115,6 @@ def as_of(
         F.struct(*events.columns).alias("_event"),
     )
     merged = probes.unionByName(known, allowMissingColumns=True).withColumn("_is_event", F.isnotnull("_event"))
-    timeline = Timeline.of(merged, [key], [time, "_is_event", "_turn"], slice_width)
+    timeline = Timeline.of_ranges(merged, [key], [time, "_is_event", "_turn"])
     matched = timeline.preceding("state", F.when(~F.col("_is_event"), F.struct(time, *values)))
     return matched.rows.where("_is_event").select("_event.*", "state")

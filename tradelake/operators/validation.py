@@ -13,11 +13,12 @@ from tradelake.datasets import Dataset
 from tradelake.errors import MissingDataError, SchemaError
 from tradelake.functions.times import parse_time
 from tradelake.operators.joins import stacked
+from tradelake.sources.files import export
+from tradelake.sources.paths import PathName
+from tradelake.staging import scratch_folder
 
 logger = logging.getLogger(__name__)
 
-_NAMED_IN_MESSAGE = 10
-
 
 class Outcome(NamedTuple):
     """The ``rows`` that an operator produced, and the keys that it ``skipped`` for want of data."""
@@ -47,7 +48,7 @@ def validate_schema(rows: DataFrame, dataset: Dataset, also_required: Sequence[s
 def require_price_series(rows: DataFrame, strict: bool = False) -> None:
     """Fail unless ``rows`` are bars (``time`` and ``close``) or quotes (``time``, ``bid`` and ``ask``).
 
-    Times given as text are scanned, and unreadable ones are named in a warning, or with ``strict`` an error.
+    Times given as text are scanned, and unreadable ones are reported in a warning, or with ``strict`` an error.
     """
     require_columns(rows, ["time"], "the price table")
     if "close" not in rows.columns and missing_columns(rows, ["bid", "ask"]):
@@ -85,13 +86,16 @@ def _null_counts(rows: DataFrame, dataset: Dataset, also_required: Sequence[str]
     return rows.agg(F.array(*findings).alias("findings")).select(F.inline("findings"))
 
 
-def report_offenders(offenders: DataFrame, problem: str, strict: bool = False) -> None:
-    """Warn, or with ``strict`` fail, if there are any ``offenders``. The message names the first few."""
-    examples = offenders.orderBy(*offenders.columns).take(_NAMED_IN_MESSAGE + 1)
-    if not examples:
+def report_offenders(offenders: DataFrame, problem: str, strict: bool = False, path: PathName | None = None) -> None:
+    """Export all ``offenders`` to ``path``, and if there are any, warn or with ``strict`` fail.
+
+    The message gives their number, the first of them and the path, which by default lies in scratch space.
+    """
+    path = path or f"{scratch_folder(offenders.sparkSession, 'skipped')}.json"
+    count, first = export(offenders, path).agg(F.count("*"), F.min(F.struct(*offenders.columns))).first()
+    if not count:
         return
-    names = ["/".join(map(str, row)) for row in examples[:_NAMED_IN_MESSAGE]]
-    message = f"{problem}: {', '.join(names)}{' and more' if len(examples) > len(names) else ''}"
+    message = f"{problem}: {'/'.join(map(str, first))} is the first of {count}, all listed in {path}"
     if strict:
         raise MissingDataError(message)
     logger.warning(message)

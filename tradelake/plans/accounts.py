@@ -2,72 +2,81 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tradelake.datasets import ORDER_SNAPSHOTS, POSITION_SNAPSHOTS, SNAPSHOT_RUNS
 from tradelake.functions.times import epoch_seconds
 from tradelake.operators import snapshots
-from tradelake.operators.selection import matching
+from tradelake.operators.selection import Symbols, matching
 from tradelake.plans.defaults import STRATEGY, SYMBOL_GROUP
-from tradelake.sources.feed import Feed
+from tradelake.sources.stored_feed import Source, open_source
 
 
-def _runs(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Feed(spark, data_dir).read(SNAPSHOT_RUNS)
+def _runs(spark: SparkSession, source: Source) -> DataFrame:
+    return open_source(spark, source).read(SNAPSHOT_RUNS)
 
 
-def account_series(spark: SparkSession, data_dir: str) -> DataFrame:
+def account_series(spark: SparkSession, source: Source) -> DataFrame:
     """Balance, equity and margin over time."""
-    return snapshots.record_series(_runs(spark, data_dir), "account").drop("server")
+    return snapshots.record_series(_runs(spark, source), "account").drop("server")
 
 
-def terminal_series(spark: SparkSession, data_dir: str) -> DataFrame:
+def terminal_series(spark: SparkSession, source: Source) -> DataFrame:
     """Each terminal's connection and trading permissions over time."""
-    readings = snapshots.record_series(_runs(spark, data_dir), "terminal")
+    readings = snapshots.record_series(_runs(spark, source), "terminal")
     return readings.select("time", "run_id", "login", "name", *snapshots.TERMINAL_GAUGES)
 
 
-def account_overview(spark: SparkSession, data_dir: str) -> DataFrame:
+def account_overview(spark: SparkSession, source: Source) -> DataFrame:
     """Each account's latest figures and when they were read."""
-    overview = snapshots.account_overview(_runs(spark, data_dir))
+    overview = snapshots.account_overview(_runs(spark, source))
     return overview.select("login", "run_id", "last_snapshot_ms", "balance", "equity", "margin_free", "margin_level")
 
 
-def equity_drawdown(spark: SparkSession, data_dir: str) -> DataFrame:
+def equity_drawdown(spark: SparkSession, source: Source) -> DataFrame:
     """The deepest fall of each account's equity."""
-    return snapshots.equity_drawdown(_runs(spark, data_dir))
+    return snapshots.equity_drawdown(_runs(spark, source))
 
 
-def terminal_outages(spark: SparkSession, data_dir: str) -> DataFrame:
+def terminal_outages(spark: SparkSession, source: Source) -> DataFrame:
     """The stretches in which a terminal was disconnected from its broker."""
-    return snapshots.terminal_outages(_runs(spark, data_dir))
+    return snapshots.terminal_outages(_runs(spark, source))
 
 
-def floating_profit(spark: SparkSession, data_dir: str) -> DataFrame:
+def floating_profit(spark: SparkSession, source: Source) -> DataFrame:
     """Unrealized profit by snapshot time and symbol."""
-    return snapshots.floating_profit(Feed(spark, data_dir).read(POSITION_SNAPSHOTS), _runs(spark, data_dir))
+    return snapshots.floating_profit(open_source(spark, source).read(POSITION_SNAPSHOTS), _runs(spark, source))
 
 
-def open_positions_now(spark: SparkSession, data_dir: str) -> DataFrame:
+def open_positions_now(
+    spark: SparkSession,
+    source: Source,
+    symbols: Symbols | None = None,
+    group: str | None = None,
+    tickets: Sequence[int] | None = None,
+) -> DataFrame:
     """Every account's open positions at its newest successful snapshot."""
-    positions = snapshots.open_positions(Feed(spark, data_dir).read(POSITION_SNAPSHOTS), _runs(spark, data_dir))
+    chosen = matching(open_source(spark, source).read(POSITION_SNAPSHOTS), symbols, group, tickets)
+    positions = snapshots.open_positions(chosen, _runs(spark, source))
     return positions.select("ingest_seq", "login", "run_id", "observed_at", *snapshots.POSITION_COLUMNS)
 
 
-def active_orders_now(spark: SparkSession, data_dir: str, group: str = SYMBOL_GROUP) -> DataFrame:
+def active_orders_now(spark: SparkSession, source: Source, group: str = SYMBOL_GROUP) -> DataFrame:
     """Every account's pending orders in a symbol group at its newest successful snapshot."""
-    pending = matching(Feed(spark, data_dir).read(ORDER_SNAPSHOTS), group=group)
-    orders = snapshots.rows_of_current_runs(pending, _runs(spark, data_dir)).withColumnRenamed("observed_at", "time")
+    pending = matching(open_source(spark, source).read(ORDER_SNAPSHOTS), group=group)
+    orders = snapshots.rows_of_current_runs(pending, _runs(spark, source)).withColumnRenamed("observed_at", "time")
     shown = ("ticket", "symbol", "type", "state", "volume_current", "price_open", "price_current")
     time_setup = epoch_seconds("time_setup").alias("time_setup")
     return orders.select("ingest_seq", "login", "run_id", "time", *shown, time_setup)
 
 
-def position_gauges(spark: SparkSession, data_dir: str) -> DataFrame:
+def position_gauges(spark: SparkSession, source: Source) -> DataFrame:
     """Open profit and volume per account and symbol."""
-    return snapshots.position_gauges(open_positions_now(spark, data_dir))
+    return snapshots.position_gauges(open_positions_now(spark, source))
 
 
-def position_side(spark: SparkSession, data_dir: str, magic: int = STRATEGY) -> DataFrame:
+def position_side(spark: SparkSession, source: Source, magic: int = STRATEGY) -> DataFrame:
     """Whether one strategy is long, short or neither, per account and symbol."""
-    return snapshots.position_sides(open_positions_now(spark, data_dir), magic)
+    return snapshots.position_sides(open_positions_now(spark, source), magic)

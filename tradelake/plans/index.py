@@ -7,7 +7,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tradelake.plans import accounts, cleaning, clocks, ledger, loading, market, outputs, streams, trading
+from tradelake.plans import accounts, cleaning, clocks, ledger, loading, market, outputs, trading
 
 Plan = Callable[[SparkSession, str], DataFrame]
 
@@ -16,7 +16,7 @@ def plans_by_name() -> dict[str, Plan]:
     """The public functions of all plan modules."""
     return {
         name: plan
-        for module in (market, ledger, accounts, trading, clocks, cleaning, loading, outputs, streams)
+        for module in (market, ledger, accounts, trading, clocks, cleaning, loading, outputs)
         for name, plan in inspect.getmembers(module, inspect.isfunction)
         if plan.__module__ == module.__name__ and not name.startswith("_")
     }

@@ -2,75 +2,97 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
-from tradelake.datasets import HISTORY_DEALS, HISTORY_ORDERS, POSITION_SNAPSHOTS, SNAPSHOT_RUNS, TICKS, Dataset
+from tradelake.datasets import (
+    HISTORY_DEALS,
+    HISTORY_ORDERS,
+    ORDER_REQUESTS,
+    ORDER_SNAPSHOTS,
+    POSITION_SNAPSHOTS,
+    SNAPSHOT_RUNS,
+    TICKS,
+    Dataset,
+)
 from tradelake.functions.symbols import in_group
 from tradelake.functions.times import Moment
+from tradelake.functions.trading import ticket
+from tradelake.jobs.lookups import look_up_records
 from tradelake.jobs.views import time_series
 from tradelake.operators import deals, reconciliation, scans, snapshots
 from tradelake.operators.normalize import stored_form
+from tradelake.operators.receipts import execution_receipts
+from tradelake.operators.selection import Symbols, matching
 from tradelake.plans.defaults import DEAL, ORDER, SYMBOL_GROUP
 from tradelake.sources.feed import Feed
+from tradelake.sources.stored_feed import Source, open_source
 
 
-def _deals(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Feed(spark, data_dir).current(HISTORY_DEALS)
+def _deals(spark: SparkSession, source: Source) -> DataFrame:
+    return open_source(spark, source).current(HISTORY_DEALS)
 
 
-def positions_reconstructed(spark: SparkSession, data_dir: str) -> DataFrame:
+def positions_reconstructed(spark: SparkSession, source: Source) -> DataFrame:
     """Closed and partly closed positions, rebuilt from their deals."""
-    return deals.reconstruct_positions(_deals(spark, data_dir))
+    return deals.reconstruct_positions(_deals(spark, source))
 
 
-def cash_events(spark: SparkSession, data_dir: str) -> DataFrame:
+def cash_events(spark: SparkSession, source: Source) -> DataFrame:
     """Deposits, charges and dividends as a time series."""
-    events = time_series(deals.cash_events(_deals(spark, data_dir)))
+    events = time_series(deals.cash_events(_deals(spark, source)))
     return events.select("time", "ticket", "login", "symbol", "type", "profit", "comment")
 
 
-def trade_deals(spark: SparkSession, data_dir: str) -> DataFrame:
+def trade_deals(spark: SparkSession, source: Source) -> DataFrame:
     """Buys and sells as a time series."""
-    trades = time_series(deals.trade_deals(_deals(spark, data_dir)))
+    trades = time_series(deals.trade_deals(_deals(spark, source)))
     return trades.drop("comment", "ingest_seq", "received_at", "time_msc", "time_utc")
 
 
-def symbol_pnl(spark: SparkSession, data_dir: str) -> DataFrame:
+def symbol_pnl(spark: SparkSession, source: Source) -> DataFrame:
     """The profit of every closing deal as a time series."""
-    closes = time_series(deals.closing_deals(_deals(spark, data_dir)))
+    closes = time_series(deals.closing_deals(_deals(spark, source)))
     return closes.select("time", "ticket", "symbol", "profit", "volume", "price")
 
 
-def realized_pnl_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+def realized_pnl_ranking(spark: SparkSession, source: Source) -> DataFrame:
     """Symbols ranked by realized profit."""
-    return deals.pnl_ranking(_deals(spark, data_dir))
+    return deals.pnl_ranking(_deals(spark, source))
 
 
-def trade_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+def trade_stats(spark: SparkSession, source: Source) -> DataFrame:
     """Wins, losses, profit and win rate per symbol."""
-    return deals.trade_stats(_deals(spark, data_dir))
+    return deals.trade_stats(_deals(spark, source))
 
 
-def daily_account_pnl(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_account_pnl(spark: SparkSession, source: Source) -> DataFrame:
     """Each account's profit, costs and cash flow per day, with a running trading result."""
-    return deals.daily_account_pnl(_deals(spark, data_dir))
+    return deals.daily_account_pnl(_deals(spark, source))
 
 
-def daily_activity_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_activity_estimates(spark: SparkSession, source: Source) -> DataFrame:
     """About how many accounts and positions traded each day."""
-    return deals.daily_activity(_deals(spark, data_dir))
+    return deals.daily_activity(_deals(spark, source))
 
 
 def recent_deals(
-    spark: SparkSession, data_dir: str, hours: float = 48, end: Moment = "2025-03-14T12:00"
+    spark: SparkSession,
+    source: Source,
+    hours: float = 48,
+    end: Moment = "2025-03-14T12:00",
+    symbols: Symbols | None = None,
+    group: str | None = None,
 ) -> DataFrame:
     """The deals of a trailing window."""
-    return scans.recent_deals(Feed(spark, data_dir).read(HISTORY_DEALS), hours=hours, end=end).select(*DEAL)
+    window = scans.recent_deals(open_source(spark, source).read(HISTORY_DEALS), hours=hours, end=end)
+    return matching(window, symbols, group).select(*DEAL)
 
 
-def trade_history_with_account_events(spark: SparkSession, data_dir: str, group: str = SYMBOL_GROUP) -> DataFrame:
+def trade_history_with_account_events(spark: SparkSession, source: Source, group: str = SYMBOL_GROUP) -> DataFrame:
     """The deals of a group's listed symbols, together with all account events."""
-    feed = Feed(spark, data_dir)
+    feed = open_source(spark, source)
     history = deals.trade_history(feed.current(HISTORY_DEALS), feed.listed_symbols().where(in_group(group)))
     return history.select(*DEAL, "is_account_event")
 
@@ -80,37 +102,59 @@ def _behind_open_positions(feed: Feed, dataset: Dataset) -> DataFrame:
     return snapshots.history_of_positions(feed.current(dataset), positions)
 
 
-def deals_of_open_positions(spark: SparkSession, data_dir: str) -> DataFrame:
+def deals_of_open_positions(spark: SparkSession, source: Source) -> DataFrame:
     """The deals behind every position that is open now."""
-    return _behind_open_positions(Feed(spark, data_dir), HISTORY_DEALS).select(*DEAL, "run_id")
+    return _behind_open_positions(open_source(spark, source), HISTORY_DEALS).select(*DEAL, "run_id")
 
 
-def orders_of_open_positions(spark: SparkSession, data_dir: str) -> DataFrame:
+def orders_of_open_positions(spark: SparkSession, source: Source) -> DataFrame:
     """The finished orders behind every position that is open now."""
-    return stored_form(_behind_open_positions(Feed(spark, data_dir), HISTORY_ORDERS)).select(*ORDER, "run_id")
+    return stored_form(_behind_open_positions(open_source(spark, source), HISTORY_ORDERS)).select(*ORDER, "run_id")
 
 
-def order_fill_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+def order_fill_reconciliation(spark: SparkSession, source: Source) -> DataFrame:
     """Whether orders and deals agree on the filled volume."""
-    feed = Feed(spark, data_dir)
+    feed = open_source(spark, source)
     return reconciliation.reconcile_fills(feed.current(HISTORY_ORDERS), feed.current(HISTORY_DEALS))
 
 
-def deal_slippage(spark: SparkSession, data_dir: str) -> DataFrame:
+def audit_executions(spark: SparkSession, source: Source) -> DataFrame:
+    """Every fill that the broker confirmed, traced to its deal and order in the history."""
+    feed = open_source(spark, source)
+    receipts = execution_receipts(feed.current(ORDER_REQUESTS))
+    return reconciliation.audit_executions(receipts, feed.current(HISTORY_DEALS), feed.current(HISTORY_ORDERS))
+
+
+def lookup_trading_records(
+    spark: SparkSession, source: Source, groups: Sequence[str] = (SYMBOL_GROUP, "#*", "*_M1", "*.r", "*%")
+) -> DataFrame:
+    """The records of some symbol groups, of every symbol and position in a request, and of every pending ticket."""
+    feed = open_source(spark, source)
+    requests = feed.read(ORDER_REQUESTS)
+    return look_up_records(
+        feed,
+        symbols=requests.select("symbol"),
+        groups=groups,
+        tickets=feed.read(ORDER_SNAPSHOTS).select(ticket("ticket")),
+        positions=requests.select(ticket("position_id")),
+    )
+
+
+def deal_slippage(spark: SparkSession, source: Source) -> DataFrame:
     """Every trade's price against the quote of its moment."""
-    feed = Feed(spark, data_dir)
+    feed = open_source(spark, source)
     return reconciliation.deal_slippage(feed.current(HISTORY_DEALS), feed.read(TICKS))
 
 
-def balance_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+def balance_reconciliation(spark: SparkSession, source: Source) -> DataFrame:
     """Balance changes between snapshots against the deals booked, which exposes holes in the history."""
-    feed = Feed(spark, data_dir)
+    feed = open_source(spark, source)
     return reconciliation.reconcile_balances(feed.read(SNAPSHOT_RUNS), feed.current(HISTORY_DEALS))
 
 
-def open_volume_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+def open_volume_reconciliation(spark: SparkSession, source: Source) -> DataFrame:
     """Open volume according to the deals against each account's newest snapshot."""
-    feed = Feed(spark, data_dir)
+    feed = open_source(spark, source)
     return reconciliation.reconcile_open_volume(
         feed.current(HISTORY_DEALS), feed.read(POSITION_SNAPSHOTS), feed.read(SNAPSHOT_RUNS)
     )

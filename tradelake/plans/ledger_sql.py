@@ -11,12 +11,14 @@ from tradelake.plans.common_sql import (
     ORDER,
     ORDERS,
     POSITIONS,
+    REQUESTS,
     TICKS,
     cents,
     from_seconds,
     seconds,
     valid,
 )
+from tradelake.plans.trading_sql import EXECUTION_RECEIPTS
 
 POSITIONS_RECONSTRUCTED = f"""
 SELECT position_id, symbol,
@@ -153,3 +155,41 @@ SELECT login, position_id, coalesce(dealt.lots, 0) + 0 AS deal_volume,
 FROM dealt FULL JOIN held USING (login, position_id)
 WHERE deal_volume <> 0 OR snapshot_volume <> 0
 """
+
+AUDIT_EXECUTIONS = f"""
+SELECT request_id, request.login, deal_ticket, receipt.order_ticket, filled_volume, filled_price,
+    {valid("deal.volume")} AS deal_volume, {valid("deal.price")} AS deal_price,
+    CASE WHEN deal_ticket IS NULL THEN 'no_ticket' WHEN deal.ticket IS NULL THEN 'deal_missing'
+        WHEN deal.login <> request.login OR deal.symbol IS DISTINCT FROM request.symbol THEN 'other_trade'
+        WHEN abs(filled_volume - deal_volume) > 1e-8 THEN 'volume_differs'
+        WHEN abs(filled_price - deal_price) > 1e-8 THEN 'price_differs'
+        WHEN filled_volume + deal_volume + filled_price + deal_price IS NULL THEN 'unverified'
+        ELSE 'confirmed' END AS finding,
+    coalesce(receipt.order_ticket IN (SELECT ticket FROM history_orders), false) AS order_stored
+FROM ({EXECUTION_RECEIPTS}) receipt JOIN {REQUESTS} request USING (request_id)
+LEFT JOIN {DEALS} deal ON deal.ticket = deal_ticket
+WHERE status IN ('filled', 'partial_fill')
+"""
+
+_RECORD = "ingest_seq, ticket, symbol"
+
+LOOKUP_TRADING_RECORDS = f"""
+WITH records AS (
+    SELECT 'history_orders' AS dataset, {_RECORD}, position_id FROM {ORDERS}
+    UNION ALL SELECT 'history_deals', {_RECORD}, position_id FROM {DEALS}
+    UNION ALL SELECT 'position_snapshots', {_RECORD}, position_id FROM {POSITIONS}
+    UNION ALL SELECT 'order_snapshots', {_RECORD}, NULL FROM order_snapshots JOIN {CURRENT_RUNS} USING (run_id)
+), terms AS (
+    SELECT 'symbol' AS kind, symbol AS term FROM order_requests
+    UNION SELECT 'group', unnest(['*KEL*', '#*', '*_M1', '*.r', '*%'])
+    UNION SELECT 'ticket', ticket::VARCHAR FROM order_snapshots WHERE ticket > 0
+    UNION SELECT 'position', position_id::VARCHAR FROM order_requests WHERE position_id > 0
+), matches AS (
+    SELECT 'symbol' AS kind, symbol AS term, * FROM records
+    UNION ALL SELECT 'ticket', ticket::VARCHAR, * FROM records
+    UNION ALL SELECT 'position', position_id::VARCHAR, * FROM records
+    UNION ALL SELECT * FROM (FROM terms WHERE kind = 'group') JOIN records ON symbol GLOB term
+)
+SELECT kind, term, coalesce(dataset, 'none') AS dataset, coalesce(ingest_seq, 0) AS ingest_seq, ticket, symbol
+FROM terms LEFT JOIN matches USING (kind, term)
+"""

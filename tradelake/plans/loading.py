@@ -7,18 +7,21 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradelake.datasets import HISTORY, HISTORY_DEALS, HISTORY_ORDERS, RATES, SERIES, SYMBOLS, TICKS
+from tradelake.datasets import HISTORY, HISTORY_DEALS, HISTORY_ORDERS, RATES, SERIES, SYMBOLS, TICKS, TIMEFRAMES
 from tradelake.functions.times import Moment
-from tradelake.jobs import collect, metadata, recording, update
+from tradelake.jobs import backfill, collect, metadata, recording, update
 from tradelake.jobs.monitoring import UpdateLog
 from tradelake.jobs.views import create_deal_views
 from tradelake.operators import cursors
 from tradelake.operators.joins import stacked
 from tradelake.operators.selection import series_table
+from tradelake.plans import market
 from tradelake.plans.defaults import BAR, CURSOR_FALLBACK, DEAL, ORDER, TICK, UPDATE_ENDS
 from tradelake.sources.feed import Feed
 from tradelake.sources.store import Store
 from tradelake.staging import cached, scratch_folder
+from tradelake.streaming.gauges import start_latest_quotes
+from tradelake.streaming.runner import await_all
 
 
 def rate_cursors(spark: SparkSession, data_dir: str, fallback: Moment = CURSOR_FALLBACK) -> DataFrame:
@@ -41,7 +44,7 @@ def deal_cursors(spark: SparkSession, data_dir: str, fallback: Moment = CURSOR_F
 
 
 def late_bars(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per series, the bars that arrived behind its cursor, which only a stream is sure to load."""
+    """Per series, the bars and corrections that arrived behind its cursor, which only a stream is sure to load."""
     return cursors.late_arrivals(Feed(spark, data_dir).read(RATES), SERIES)
 
 
@@ -120,3 +123,20 @@ def record_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     feed, store = Feed(spark, data_dir), Store(spark, scratch_folder(spark, "store"))
     recording.record_snapshots(feed, store, feed.listed_symbols())
     return recording.rows_per_run(store)
+
+
+def backfill_history_gaps(spark: SparkSession, data_dir: str, moment: Moment = "2025-03-14T12:00") -> DataFrame:
+    """What a backfill from the whole feed makes of each gap in the bars that had arrived by a moment."""
+    feed, store = Feed(spark, data_dir), Store(spark, scratch_folder(spark, "store"))
+    store.table(RATES.name).write(feed.as_of(moment).read(RATES), key=RATES.key)
+    return backfill.backfill_gaps(feed, store, f"{scratch_folder(spark, 'export')}/backfill.parquet")
+
+
+def report_from_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The overview of all series, read from a new store of the feed's bars and latest quotes."""
+    feed, store = Feed(spark, data_dir), Store(spark, scratch_folder(spark, "store"))
+    store.table(RATES.name).write(feed.read(RATES), key=RATES.key)
+    if feed.has(TIMEFRAMES):
+        store.table(TIMEFRAMES.name).write(feed.read(TIMEFRAMES))
+    await_all([start_latest_quotes(feed.stream(TICKS), store)])
+    return market.series_overview(spark, store)

@@ -14,6 +14,7 @@ from tradelake.plans.common_sql import (
     from_seconds,
     last_per,
 )
+from tradelake.plans.market_sql import SERIES_OVERVIEW, bar_gaps
 
 _CURSOR = "coalesce(max(time), '2025-03-14') AS start_time, max(time) IS NULL AS is_fallback"
 _ENDS = [f"TIMESTAMP '2025-03-{day} 12:00'" for day in ("05", "11", "14")]
@@ -25,13 +26,38 @@ LEFT JOIN rates USING (symbol, timeframe) GROUP BY symbol, timeframe
 """
 
 LATE_BARS = """
-SELECT symbol, timeframe, count(*) AS row_count, count(behind) AS late_rows, max(behind) AS max_seconds_behind
-FROM (
+WITH versions AS (
+    SELECT *, (open, high, low, close, tick_volume, spread, real_volume) AS bar,
+        row_number() OVER arrivals = 1 AS is_new, lag(bar) OVER arrivals AS previous
+    FROM rates WINDOW arrivals AS (PARTITION BY symbol, timeframe, time ORDER BY ingest_seq)
+), news AS (
     SELECT *, nullif(epoch(max(time) OVER (PARTITION BY symbol, timeframe ORDER BY ingest_seq) - time), 0) AS behind
-    FROM rates
-) GROUP BY symbol, timeframe
+    FROM versions WHERE bar IS DISTINCT FROM previous
+)
+SELECT symbol, timeframe, count(*) FILTER (is_new) AS bar_count, count(behind) FILTER (is_new) AS late_bars,
+    count(behind) FILTER (NOT is_new) AS late_corrections, max(behind) AS max_seconds_behind
+FROM news GROUP BY symbol, timeframe
+"""
+
+BACKFILL_HISTORY_GAPS = f"""
+WITH gaps AS (
+    SELECT *, gap_start - (resumed_at - gap_end) AS paused_at
+    FROM {bar_gaps("(FROM rates WHERE received_at <= '2025-03-14 12:00')")}
+), added AS (
+    SELECT symbol, timeframe, gap_start, count(*) AS bars, sum(tick_volume)::BIGINT AS volume
+    FROM gaps JOIN {BARS} USING (symbol, timeframe) WHERE time > paused_at AND time < resumed_at GROUP BY ALL
+), remaining AS (
+    SELECT symbol, timeframe, gaps.gap_start, count(*) AS parts, sum(rest.missing_intervals)::BIGINT AS missing
+    FROM gaps JOIN {bar_gaps("rates")} rest USING (symbol, timeframe)
+    WHERE rest.resumed_at > paused_at AND rest.resumed_at <= gaps.resumed_at GROUP BY ALL
+)
+SELECT symbol, timeframe, gap_start, missing_intervals, coalesce(bars, 0) AS bars_added,
+    coalesce(volume, 0) AS tick_volume_added, coalesce(parts, 0) AS gaps_left, coalesce(missing, 0) AS missing_left
+FROM gaps LEFT JOIN added USING (symbol, timeframe, gap_start) LEFT JOIN remaining USING (symbol, timeframe, gap_start)
 """
 
+REPORT_FROM_STORE = SERIES_OVERVIEW
+
 DEAL_CURSORS = f"""
 SELECT 'symbol' AS cursor_kind, symbol, {_CURSOR}
 FROM (SELECT DISTINCT symbol FROM symbols) LEFT JOIN {DEALS} USING (symbol) GROUP BY symbol

@@ -10,9 +10,12 @@ from tradelake.datasets import RATES, SERIES, SYMBOL_METADATA, SYMBOLS, TICKS
 from tradelake.functions.timeframes import Timeframe
 from tradelake.functions.times import Moment
 from tradelake.operators import gaps, quotes, scans, series
-from tradelake.operators.selection import Symbols, matching, only_series
+from tradelake.operators.selection import Symbols, matching, only_series, only_symbols
+from tradelake.operators.validation import report_offenders
 from tradelake.plans.defaults import BAR, SYMBOL_GROUP, TICK
 from tradelake.sources.feed import Feed
+from tradelake.sources.paths import PathName
+from tradelake.sources.stored_feed import Source, open_source
 
 
 def _chosen_rates(feed: Feed, symbols: Symbols | None, timeframes: Sequence[Timeframe] | None) -> DataFrame:
@@ -22,109 +25,117 @@ def _chosen_rates(feed: Feed, symbols: Symbols | None, timeframes: Sequence[Time
 
 def rates_from_date(
     spark: SparkSession,
-    data_dir: str,
+    source: Source,
     start: Moment = "2025-03-06",
     count: int = 100,
     symbols: Symbols | None = None,
     timeframes: Sequence[Timeframe] | None = None,
 ) -> DataFrame:
     """A fixed number of bars per series, going forward from a date."""
-    rates = _chosen_rates(Feed(spark, data_dir), symbols, timeframes)
+    rates = _chosen_rates(open_source(spark, source), symbols, timeframes)
     return scans.rates_from(rates, start, count).select(*BAR, "bar_number")
 
 
 def latest_rates(
     spark: SparkSession,
-    data_dir: str,
+    source: Source,
     count: int = 20,
     start_position: int = 5,
     symbols: Symbols | None = None,
     timeframes: Sequence[Timeframe] | None = None,
 ) -> DataFrame:
     """The latest bars of every series, from a position back."""
-    rates = _chosen_rates(Feed(spark, data_dir), symbols, timeframes)
+    rates = _chosen_rates(open_source(spark, source), symbols, timeframes)
     return scans.latest_rates(rates, count, start_position).select(*BAR, "bar_position")
 
 
-def closed_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+def closed_bars(spark: SparkSession, source: Source) -> DataFrame:
     """All bars but the forming one of each series."""
-    return series.closed_bars(Feed(spark, data_dir).read(RATES)).select(*BAR)
+    return series.closed_bars(open_source(spark, source).read(RATES)).select(*BAR)
 
 
-def latest_rates_across_accounts(spark: SparkSession, data_dir: str, count: int = 100) -> DataFrame:
+def latest_rates_across_accounts(spark: SparkSession, source: Source, count: int = 100) -> DataFrame:
     """The latest bars of every series, the forming one included, each series from one account."""
-    supplied = series.merge_accounts(Feed(spark, data_dir).read(RATES))
+    supplied = series.merge_accounts(open_source(spark, source).read(RATES))
     return scans.latest_rates(supplied, count).select(*BAR, "login", "bar_position")
 
 
 def collect_closed_rates_across_accounts(
     spark: SparkSession,
-    data_dir: str,
+    source: Source,
     count: int = 100,
     symbols: Symbols | None = None,
     timeframes: Sequence[Timeframe] | None = None,
     strict: bool = False,
+    skipped_path: PathName | None = None,
 ) -> DataFrame:
-    """The latest closed bars of every series, each series from one account."""
-    feed = Feed(spark, data_dir)
+    """The latest closed bars of every series, each series from one account. Series without one are listed apart."""
+    feed = open_source(spark, source)
     rates = _chosen_rates(feed, symbols, timeframes)
-    bars = series.latest_closed_bars(rates, count, known=feed.timeframes(), strict=strict).rows
+    bars, skipped = series.latest_closed_bars(rates, count, known=feed.timeframes())
+    report_offenders(skipped, "series without a closed bar", strict, skipped_path)
     return bars.select(*BAR, "granularity", "login", "bar_number")
 
 
 def load_rate_series(
-    spark: SparkSession, data_dir: str, timeframes: Sequence[Timeframe] = ("M1", "h1", "16408"), count: int = 50
+    spark: SparkSession, source: Source, timeframes: Sequence[Timeframe] = ("M1", "h1", "16408"), count: int = 50
 ) -> DataFrame:
     """The newest bars of every listed symbol in a few timeframes, showing which series are missing."""
-    feed = Feed(spark, data_dir)
+    feed = open_source(spark, source)
     bars = series.load_series(feed.read(RATES), feed.listed_symbols(), timeframes, count, feed.timeframes())
     return bars.select(*SERIES, "granularity", "bar_number", "time", "open", "high", "low", "close")
 
 
-def series_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+def series_catalog(spark: SparkSession, source: Source) -> DataFrame:
     """Every bar series with its name, interval and extent."""
-    feed = Feed(spark, data_dir)
+    feed = open_source(spark, source)
     return series.series_catalog(feed.read(RATES), feed.timeframes())
 
 
+def series_overview(spark: SparkSession, source: Source) -> DataFrame:
+    """Every series' last closed bar, gaps and latest quote."""
+    feed = open_source(spark, source)
+    return gaps.series_overview(feed.read(RATES), feed.latest_quotes(), feed.timeframes())
+
+
 def resolve_series_names(
-    spark: SparkSession, data_dir: str, timeframes: Sequence[Timeframe] = ("M1", "H1"), strict: bool = False
+    spark: SparkSession, source: Source, timeframes: Sequence[Timeframe] = ("M1", "H1"), strict: bool = False
 ) -> DataFrame:
     """The series name of every listed symbol in a few timeframes, and whether that series has bars."""
-    feed = Feed(spark, data_dir)
+    feed = open_source(spark, source)
     known = feed.timeframes()
     catalog = series.series_names(feed.read(RATES), known)
     return series.resolve_series(catalog, feed.listed_symbols(), timeframes, known, require_existing=strict)
 
 
-def symbols_in_group(spark: SparkSession, data_dir: str, group: str = SYMBOL_GROUP) -> DataFrame:
+def symbols_in_group(spark: SparkSession, source: Source, group: str = SYMBOL_GROUP) -> DataFrame:
     """The latest metadata and quote of every symbol in a group."""
-    feed = Feed(spark, data_dir)
+    feed = open_source(spark, source)
     state = quotes.market_state(matching(feed.read(TICKS), group=group), matching(feed.read(SYMBOLS), group=group))
     return state.select("symbol", "bid", "ask", *SYMBOL_METADATA)
 
 
-def relative_bar_spread(spark: SparkSession, data_dir: str) -> DataFrame:
+def relative_bar_spread(spark: SparkSession, source: Source) -> DataFrame:
     """Every bar's spread as a share of its price."""
-    feed = Feed(spark, data_dir)
+    feed = open_source(spark, source)
     return series.relative_spreads(feed.read(RATES), feed.read(SYMBOLS))
 
 
 def ticks_from_date(
     spark: SparkSession,
-    data_dir: str,
+    source: Source,
     start: Moment = "2025-03-06",
     count: int = 500,
     tick_flags: int | str = "INFO",
     symbols: Symbols | None = None,
 ) -> DataFrame:
     """A fixed number of quote ticks per symbol, going forward from a date."""
-    return scans.ticks_from(Feed(spark, data_dir).read(TICKS), start, count, tick_flags, symbols).select(*TICK)
+    return scans.ticks_from(open_source(spark, source).read(TICKS), start, count, tick_flags, symbols).select(*TICK)
 
 
 def recent_ticks(
     spark: SparkSession,
-    data_dir: str,
+    source: Source,
     seconds: float = 86_400,
     count: int = 10_000,
     end: Moment | None = None,
@@ -132,46 +143,45 @@ def recent_ticks(
     symbols: Symbols | None = None,
 ) -> DataFrame:
     """Each symbol's last day of ticks, up to its own latest tick."""
-    ticks = Feed(spark, data_dir).read(TICKS)
+    ticks = open_source(spark, source).read(TICKS)
     return scans.recent_ticks(ticks, seconds, count, end, tick_flags, symbols).select(*TICK)
 
 
-def newest_ticks_overall(spark: SparkSession, data_dir: str, count: int = 1_000) -> DataFrame:
+def newest_ticks_overall(spark: SparkSession, source: Source, count: int = 1_000) -> DataFrame:
     """The newest ticks of all symbols as one ascending series."""
-    newest = scans.newest_prices(Feed(spark, data_dir).read(TICKS), count)
+    newest = scans.newest_prices(open_source(spark, source).read(TICKS), count)
     return newest.select("ingest_seq", "row_position", "symbol", "time", "bid", "ask")
 
 
-def latest_spread_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
+def latest_spread_ratio(spark: SparkSession, source: Source, symbols: Symbols | None = None) -> DataFrame:
     """Every symbol's latest quote and relative spread."""
-    latest = quotes.latest_ticks(Feed(spark, data_dir).read(TICKS))
-    return quotes.with_spread(latest.select("symbol", "time_msc", "bid", "ask"))
+    return only_symbols(open_source(spark, source).latest_quotes(), symbols)
 
 
-def spread_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def spread_quantiles(spark: SparkSession, source: Source) -> DataFrame:
     """Each symbol's typical and worst relative spreads."""
-    return quotes.spread_quantiles(Feed(spark, data_dir).current(TICKS))
+    return quotes.spread_quantiles(open_source(spark, source).current(TICKS))
 
 
-def tick_feed_health(spark: SparkSession, data_dir: str) -> DataFrame:
+def tick_feed_health(spark: SparkSession, source: Source) -> DataFrame:
     """Each symbol's bad quotes, slowest delivery and time since its last tick."""
-    return quotes.feed_health(Feed(spark, data_dir).read(TICKS))
+    return quotes.feed_health(open_source(spark, source).read(TICKS))
 
 
-def tick_gap_report(spark: SparkSession, data_dir: str, interval_seconds: int = 60, min_gap: int = 5) -> DataFrame:
+def tick_gap_report(spark: SparkSession, source: Source, interval_seconds: int = 60, min_gap: int = 5) -> DataFrame:
     """Silent stretches in each symbol's tick feed."""
-    return gaps.find_gaps(Feed(spark, data_dir).read(TICKS), interval_seconds, min_gap).drop("resumed_at")
+    return gaps.find_gaps(open_source(spark, source).read(TICKS), interval_seconds, min_gap).drop("resumed_at")
 
 
-def gap_tick_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
+def gap_tick_evidence(spark: SparkSession, source: Source) -> DataFrame:
     """The ticks inside every bar gap, which tell lost bars from a closed market."""
-    feed = Feed(spark, data_dir)
+    feed = open_source(spark, source)
     found = gaps.find_gaps(feed.read(RATES), feed.timeframes().seconds())
     stretches = found.select(*SERIES, "gap_start", "resumed_at", "missing_intervals")
     return gaps.with_tick_counts(stretches, feed.read(TICKS))
 
 
-def rebuild_missing_bars(spark: SparkSession, data_dir: str, timeframe: Timeframe = "M1") -> DataFrame:
+def rebuild_missing_bars(spark: SparkSession, source: Source, timeframe: Timeframe = "M1") -> DataFrame:
     """The lost bars of one timeframe, rebuilt from the ticks inside its gaps."""
-    feed = Feed(spark, data_dir)
+    feed = open_source(spark, source)
     return gaps.rebuild_missing_bars(feed.read(RATES), feed.read(TICKS), timeframe, feed.timeframes())

@@ -12,14 +12,19 @@ _INTERVALS = """(
     FROM timeframes
 )"""
 
-BAR_GAPS = f"""(
-    SELECT symbol, timeframe, earlier + to_seconds(granularity_seconds) AS gap_start,
-        time - to_seconds(granularity_seconds) AS gap_end, time AS resumed_at,
-        ceil(floor(epoch(time - earlier)) / granularity_seconds)::BIGINT - 1 AS missing_intervals
-    FROM (SELECT *, lag(time) OVER (PARTITION BY symbol, timeframe ORDER BY time) AS earlier FROM rates)
-    JOIN {_INTERVALS} USING (timeframe)
-    WHERE missing_intervals >= 1
-)"""
+
+def bar_gaps(rates: str) -> str:
+    return f"""(
+        SELECT symbol, timeframe, earlier + to_seconds(granularity_seconds) AS gap_start,
+            time - to_seconds(granularity_seconds) AS gap_end, time AS resumed_at,
+            ceil(floor(epoch(time - earlier)) / granularity_seconds)::BIGINT - 1 AS missing_intervals
+        FROM (SELECT *, lag(time) OVER (PARTITION BY symbol, timeframe ORDER BY time) AS earlier FROM {rates})
+        JOIN {_INTERVALS} USING (timeframe)
+        WHERE missing_intervals >= 1
+    )"""
+
+
+BAR_GAPS = bar_gaps("rates")
 
 RATES_FROM_DATE = f"""
 SELECT {BAR}, {_OLDEST_FIRST} AS bar_number FROM {BARS} WHERE time >= '2025-03-06' QUALIFY bar_number <= 100
@@ -134,13 +139,23 @@ GROUP BY ALL
 """
 
 REBUILD_MISSING_BARS = f"""
-WITH stored AS (SELECT symbol, time FROM rates WHERE timeframe = 1), rebuilt AS (
+WITH rebuilt AS (
     SELECT symbol, 1::BIGINT AS timeframe, date_trunc('minute', epoch_ms(time_msc)) AS time,
         first(bid ORDER BY time_msc) AS open, max(bid) AS high, min(bid) AS low,
         last(bid ORDER BY time_msc) AS close, count(*) AS tick_volume
     FROM {TICKS} WHERE {valid("bid")} > 0 GROUP BY 1, 2, 3
 )
-SELECT rebuilt.* FROM rebuilt ANTI JOIN stored USING (symbol, time)
-JOIN (SELECT symbol, min(time) AS earliest, max(time) AS latest FROM stored GROUP BY symbol) USING (symbol)
-WHERE time BETWEEN earliest AND latest
+SELECT rebuilt.* FROM rebuilt JOIN {BAR_GAPS} USING (symbol, timeframe) WHERE time BETWEEN gap_start AND gap_end
+"""
+
+SERIES_OVERVIEW = f"""
+SELECT symbol, timeframe, series_name, bar_count, time AS closed_time, close,
+    coalesce(gaps, granularity_seconds * 0) AS gap_count,
+    coalesce(missing, granularity_seconds * 0) AS missing_intervals, time_msc AS quote_time_msc, spread_ratio
+FROM ({SERIES_CATALOG})
+LEFT JOIN (FROM {BARS} QUALIFY {_NEWEST_FIRST} = 2) USING (symbol, timeframe)
+LEFT JOIN (
+    SELECT symbol, timeframe, count(*) AS gaps, sum(missing_intervals)::BIGINT AS missing FROM {BAR_GAPS} GROUP BY ALL
+) USING (symbol, timeframe)
+LEFT JOIN ({LATEST_SPREAD_RATIO}) USING (symbol)
 """

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tradelake.datasets import (
     HISTORY_DEALS,
@@ -14,16 +15,18 @@ from tradelake.datasets import (
     RATES,
     SNAPSHOT_RUNS,
     TICKS,
+    Dataset,
 )
-from tradelake.functions.times import Moment
-from tradelake.jobs import exports, views
+from tradelake.functions.times import Moment, epoch_seconds
+from tradelake.jobs import exports, publish, views
 from tradelake.jobs.recording import flat_record
 from tradelake.operators.joins import stacked
 from tradelake.operators.selection import matching
 from tradelake.plans.defaults import DEAL, ORDER, SYMBOL_GROUP
 from tradelake.session import run_concurrently
 from tradelake.sources.feed import Feed
-from tradelake.sources.files import detect_format, export
+from tradelake.sources.files import detect_format, export, with_file_positions
+from tradelake.sources.store import Store
 from tradelake.staging import cached, scratch_folder
 
 
@@ -69,6 +72,20 @@ def export_deals_formats(
     return stacked(copies, "file_format").fillna({"comment": ""})
 
 
+def export_history_in_time_order(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each bar, tick, order and deal stands in the files of a time-ordered export of the whole history."""
+    datasets = RATES, TICKS, HISTORY_ORDERS, HISTORY_DEALS
+    names = [dataset.name for dataset in datasets]
+    exported = exports.export_history(Feed(spark, data_dir), scratch_folder(spark, "export"), names)
+
+    def positions(dataset: Dataset) -> tuple[str, DataFrame]:
+        time = F.col("time_setup") if dataset == HISTORY_ORDERS else epoch_seconds("time")
+        rows = with_file_positions(exported[dataset.name], "row_position")
+        return dataset.name, rows.select("row_position", "ingest_seq", "symbol", time.alias("time"))
+
+    return stacked(dict(run_concurrently(spark, positions, datasets)), "dataset")
+
+
 def export_account_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each account's status, exported as CSV with its nested records as JSON text."""
     return exports.export_account_summary(Feed(spark, data_dir), _output(spark, "accounts.csv"))
@@ -92,6 +109,16 @@ def build_dashboard_views(spark: SparkSession, data_dir: str) -> DataFrame:
     return views.describe_views(spark, views.create_views(spark, tables, views.DASHBOARD_VIEWS, views.DASHBOARD_PREFIX))
 
 
+def refresh_published_dashboards(spark: SparkSession, data_dir: str, moment: Moment = "2025-03-10") -> DataFrame:
+    """Control totals of the published dashboard views, after one refresh up to a moment and one for the rest."""
+    feed, store = Feed(spark, data_dir), Store(spark, scratch_folder(spark, "store"))
+    target = scratch_folder(spark, "published")
+    publish.refresh_dashboards(feed, store, target, before=moment)
+    publish.refresh_dashboards(feed, store, target, since=moment)
+    publish.open_published(spark, target)
+    return views.control_totals(spark)
+
+
 def market_panel(
     spark: SparkSession, data_dir: str, from_ms: int = 1_741_564_800_500, to_ms: int = 1_741_910_400_500
 ) -> DataFrame:

@@ -31,6 +31,19 @@ SELECT unnest(['csv', 'json', 'parquet']) AS file_format, {DEAL}, coalesce(comme
 FROM {DEALS} WHERE {IN_GROUP}
 """
 
+_EXPORTED_HISTORY = {
+    "rates": (BARS, "time", seconds("time")),
+    "ticks": (TICKS, "time, time_msc", seconds("time")),
+    "history_orders": (ORDERS, "time_setup", "time_setup"),
+    "history_deals": (DEALS, "time", seconds("time")),
+}
+
+EXPORT_HISTORY_IN_TIME_ORDER = "\nUNION ALL ".join(
+    f"""SELECT '{name}' AS dataset, row_number() OVER (ORDER BY {order} NULLS LAST, ingest_seq) AS row_position,
+        ingest_seq, symbol, {time} AS time FROM {source}"""
+    for name, (source, order, time) in _EXPORTED_HISTORY.items()
+)
+
 
 def _record_json(record: str, fields: str) -> str:
     pairs = ", ".join(f"'{field}', {record}.{field}" for field in sorted(fields.split()))
@@ -52,27 +65,40 @@ FROM {BAR_GAPS} JOIN ({SERIES_CATALOG}) USING (symbol, timeframe)
 """
 
 _OK_RUNS = "(SELECT * FROM snapshot_runs WHERE status = 'ok')"
-_CLOSED_SYMBOLS = f"(SELECT DISTINCT symbol FROM {DEALS} WHERE {IS_CLOSING})"
+_CLOSED_SYMBOLS = f"""(
+    SELECT symbol, count(*) AS deals, count(*) FILTER (profit > 0 AND NOT isnan(profit)) AS wins
+    FROM {DEALS} WHERE {IS_CLOSING} GROUP BY symbol
+)"""
+_RECORDS = f"(SELECT *, NULL::VARCHAR AS symbol FROM {_OK_RUNS})"
+
+# Each view's time, its control measure and its rows.
 _VIEWS = {
-    "rates": (seconds("time"), BARS),
-    "ticks": (seconds("time"), TICKS),
-    "history_deals": (seconds("time"), DEALS),
-    "history_orders": ("time_setup", ORDERS),
-    "trade_deals": (seconds("time"), f"{DEALS} WHERE type IN (0, 1)"),
-    "cash_events": (seconds("time"), f"{DEALS} WHERE type NOT IN (0, 1)"),
-    "symbol_pnl": (seconds("time"), f"{DEALS} WHERE {IS_CLOSING}"),
-    "realized_pnl": ("NULL::BIGINT", _CLOSED_SYMBOLS),
-    "trade_stats": ("NULL::BIGINT", _CLOSED_SYMBOLS),
-    "account_snapshots": ("observed_at", f"{_OK_RUNS} WHERE account IS NOT NULL"),
-    "terminal_snapshots": ("observed_at", f"{_OK_RUNS} WHERE terminal IS NOT NULL"),
-    "position_snapshots": ("observed_at", f"position_snapshots JOIN {_OK_RUNS} USING (run_id)"),
-    "order_snapshots": ("observed_at", f"order_snapshots JOIN {_OK_RUNS} USING (run_id)"),
+    "rates": (seconds("time"), "tick_volume", BARS),
+    "ticks": (seconds("time"), "volume", TICKS),
+    "history_deals": (seconds("time"), "profit", DEALS),
+    "history_orders": ("time_setup", "volume_current", ORDERS),
+    "trade_deals": (seconds("time"), "profit", f"{DEALS} WHERE type IN (0, 1)"),
+    "cash_events": (seconds("time"), "profit", f"{DEALS} WHERE type NOT IN (0, 1)"),
+    "symbol_pnl": (seconds("time"), "profit", f"{DEALS} WHERE {IS_CLOSING}"),
+    "realized_pnl": ("NULL::BIGINT", "deals", _CLOSED_SYMBOLS),
+    "trade_stats": ("NULL::BIGINT", "wins", _CLOSED_SYMBOLS),
+    "account_snapshots": ("observed_at", "account.equity", f"{_RECORDS} WHERE account IS NOT NULL"),
+    "terminal_snapshots": ("observed_at", "terminal.connected", f"{_RECORDS} WHERE terminal IS NOT NULL"),
+    "position_snapshots": ("observed_at", "profit", f"position_snapshots JOIN {_OK_RUNS} USING (run_id)"),
+    "order_snapshots": ("observed_at", "volume_current", f"order_snapshots JOIN {_OK_RUNS} USING (run_id)"),
 }
 
 BUILD_DASHBOARD_VIEWS = "\nUNION ALL ".join(
     f"""SELECT '{name}' AS view_name, count(*) AS row_count, min({time}) AS first_time,
         max({time}) AS last_time FROM {source}"""
-    for name, (time, source) in _VIEWS.items()
+    for name, (time, _, source) in _VIEWS.items()
+)
+
+REFRESH_PUBLISHED_DASHBOARDS = "\nUNION ALL ".join(
+    f"""SELECT '{name}' AS view_name, symbol, count(*) AS row_count, max({time}) AS last_time,
+        round(coalesce(sum({measure}::DOUBLE) FILTER (isfinite({measure}::DOUBLE)), 0), 4) AS value_sum
+    FROM {source} GROUP BY symbol"""
+    for name, (time, measure, source) in _VIEWS.items()
 )
 
 MARKET_PANEL = f"""

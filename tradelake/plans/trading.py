@@ -13,9 +13,12 @@ from tradelake.jobs import exports
 from tradelake.operators import margin, orders, quotes, sizing, snapshots
 from tradelake.operators.joins import lookup
 from tradelake.operators.rejections import RejectionModel, with_verdict
-from tradelake.operators.selection import matching
+from tradelake.operators.selection import Symbols, matching, only_symbols
+from tradelake.operators.validation import report_offenders
 from tradelake.plans.defaults import STRATEGY, SYMBOL_GROUP
 from tradelake.sources.feed import Feed
+from tradelake.sources.paths import PathName
+from tradelake.sources.stored_feed import Source, open_source
 from tradelake.staging import scratch_folder
 
 PRESERVED_RATIO = 0.2
@@ -24,8 +27,8 @@ UNIT_RATIO = 0.5
 _LEVEL_CHANGE = ("ingest_seq", "login", "ticket", "symbol", "order_side", "sl", "tp", "status", "request")
 
 
-def _market(feed: Feed) -> DataFrame:
-    return quotes.market_state(feed.read(TICKS), feed.read(SYMBOLS))
+def _market(feed: Feed, symbols: Symbols | None = None, group: str | None = None) -> DataFrame:
+    return quotes.market_state(*(matching(feed.read(dataset), symbols, group) for dataset in (TICKS, SYMBOLS)))
 
 
 def _accounts(feed: Feed) -> DataFrame:
@@ -41,141 +44,150 @@ def _traded(feed: Feed) -> DataFrame:
     return feed.read(ORDER_REQUESTS).select(*margin.HOLDING).distinct()
 
 
-def positions_margin_by_symbol(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
-    """The margin that each account's positions take in each symbol it trades."""
-    feed = Feed(spark, data_dir)
+def positions_margin_by_symbol(
+    spark: SparkSession, source: Source, strict: bool = False, skipped_path: PathName | None = None
+) -> DataFrame:
+    """The margin that each account's positions take in each symbol it trades. Unpriced holdings are listed apart."""
+    feed = open_source(spark, source)
     watched = lookup(_traded(feed), _accounts(feed), "login", "left_semi")
-    return margin.margin_by_symbol(_positions(feed), watched, _market(feed), strict).rows
+    margins, skipped = margin.margin_by_symbol(_positions(feed), watched, _market(feed))
+    report_offenders(skipped, "positions that cannot be priced", strict, skipped_path)
+    return margins
 
 
-def account_positions_margin(spark: SparkSession, data_dir: str) -> DataFrame:
+def account_positions_margin(spark: SparkSession, source: Source) -> DataFrame:
     """Each account's total position margin, strictly and skipping what cannot be priced."""
-    feed = Feed(spark, data_dir)
+    feed = open_source(spark, source)
     return margin.account_margin(_accounts(feed), _positions(feed), _market(feed))
 
 
-def account_margin_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
+def account_margin_ratio(spark: SparkSession, source: Source) -> DataFrame:
     """Account margin over equity if each requested order were added."""
-    feed = Feed(spark, data_dir)
+    feed = open_source(spark, source)
     ratios = margin.account_margin_ratio(feed.current(ORDER_REQUESTS), _accounts(feed), _market(feed))
     return ratios.select("request_id", "login", "lenient_ratio", "strict_ratio")
 
 
-def order_funds_check(spark: SparkSession, data_dir: str) -> DataFrame:
+def order_funds_check(spark: SparkSession, source: Source) -> DataFrame:
     """Each requested order's margin, and whether its account has that much free."""
-    feed = Feed(spark, data_dir)
+    feed = open_source(spark, source)
     checked = margin.check_funds(feed.current(ORDER_REQUESTS), _accounts(feed), _market(feed))
     return checked.select("request_id", "login", "symbol", "order_margin", "margin_free_after", "verdict")
 
 
-def symbol_margin_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
+def symbol_margin_ratio(spark: SparkSession, source: Source) -> DataFrame:
     """One symbol's margin over equity if each requested order were added."""
-    feed = Feed(spark, data_dir)
+    feed = open_source(spark, source)
     ratios = margin.symbol_margin_ratio(feed.current(ORDER_REQUESTS), _accounts(feed), _positions(feed), _market(feed))
     return ratios.select("request_id", "login", "symbol", "held_margin", "order_margin", "margin_ratio")
 
 
-def group_margin_ratio(spark: SparkSession, data_dir: str, group: str = SYMBOL_GROUP) -> DataFrame:
+def group_margin_ratio(spark: SparkSession, source: Source, group: str = SYMBOL_GROUP) -> DataFrame:
     """A symbol group's margin over equity if each requested order added to, or replaced, its symbol."""
-    feed = Feed(spark, data_dir)
+    feed = open_source(spark, source)
     requests = feed.current(ORDER_REQUESTS)
-    ratios = margin.group_margin_ratio(requests, _accounts(feed), _positions(feed), _market(feed), group)
+    ratios = margin.group_margin_ratio(requests, _accounts(feed), _positions(feed), _market(feed, group=group), group)
     return ratios.select("request_id", "login", "group_margin", "add_ratio", "replace_ratio")
 
 
-def normalize_order_volumes(spark: SparkSession, data_dir: str) -> DataFrame:
+def normalize_order_volumes(spark: SparkSession, source: Source) -> DataFrame:
     """Every requested volume fitted to its symbol's minimum, maximum and step."""
-    feed = Feed(spark, data_dir)
+    feed = open_source(spark, source)
     requests = lookup(feed.current(ORDER_REQUESTS), quotes.latest_metadata(feed.read(SYMBOLS)), "symbol")
     return requests.select("request_id", "symbol", "volume", normalize_volume().alias("normalized_volume"))
 
 
-def minimum_margins(spark: SparkSession, data_dir: str, preserved_ratio: float = PRESERVED_RATIO) -> DataFrame:
+def minimum_margins(
+    spark: SparkSession, source: Source, preserved_ratio: float = PRESERVED_RATIO, symbols: Symbols | None = None
+) -> DataFrame:
     """The margin of the smallest order per account and traded symbol, and whether it is affordable."""
-    feed = Feed(spark, data_dir)
-    return sizing.minimum_margins(_traded(feed), _accounts(feed), _market(feed), preserved_ratio)
+    feed = open_source(spark, source)
+    pairs = only_symbols(_traded(feed), symbols)
+    return sizing.minimum_margins(pairs, _accounts(feed), _market(feed, symbols), preserved_ratio)
 
 
 def margin_and_volume(
-    spark: SparkSession, data_dir: str, unit_ratio: float = UNIT_RATIO, preserved_ratio: float = PRESERVED_RATIO
+    spark: SparkSession, source: Source, unit_ratio: float = UNIT_RATIO, preserved_ratio: float = PRESERVED_RATIO
 ) -> DataFrame:
     """The largest buy and sell that a share of each account's free margin affords."""
-    feed = Feed(spark, data_dir)
+    feed = open_source(spark, source)
     return sizing.size_orders(_traded(feed), _accounts(feed), _market(feed), unit_ratio, preserved_ratio)
 
 
-def tiered_volume_by_margin(spark: SparkSession, data_dir: str) -> DataFrame:
+def tiered_volume_by_margin(spark: SparkSession, source: Source) -> DataFrame:
     """The largest affordable buy where margin grows faster than volume."""
-    feed = Feed(spark, data_dir)
+    feed = open_source(spark, source)
     return sizing.size_tiered_orders(_traded(feed), _accounts(feed), _market(feed))
 
 
-def order_limits(spark: SparkSession, data_dir: str) -> DataFrame:
+def order_limits(spark: SparkSession, source: Source) -> DataFrame:
     """Entry, stop-loss and take-profit prices for every requested order."""
-    feed = Feed(spark, data_dir)
+    feed = open_source(spark, source)
     limits = orders.with_order_limits(feed.current(ORDER_REQUESTS), _market(feed))
     return limits.select("request_id", "status", "entry_price", "stop_loss", "take_profit")
 
 
-def trailing_stop_updates(spark: SparkSession, data_dir: str, ratio: float = 0.01) -> DataFrame:
+def trailing_stop_updates(
+    spark: SparkSession, source: Source, ratio: float = 0.01, symbols: Symbols | None = None
+) -> DataFrame:
     """The open positions whose stop loss should follow the market."""
-    feed = Feed(spark, data_dir)
-    updates = orders.trailing_stops(_positions(feed), _market(feed), ratio)
+    feed = open_source(spark, source)
+    updates = orders.trailing_stops(only_symbols(_positions(feed), symbols), _market(feed, symbols), ratio)
     return updates.select("ingest_seq", "login", "ticket", "symbol", "type", "current_sl", "new_sl")
 
 
-def trailing_stop_preview(spark: SparkSession, data_dir: str, ratio: float = 0.01) -> DataFrame:
+def trailing_stop_preview(spark: SparkSession, source: Source, ratio: float = 0.01) -> DataFrame:
     """The requests that would move the trailing stops, each keeping its position's take profit."""
-    feed = Feed(spark, data_dir)
+    feed = open_source(spark, source)
     updates = orders.trailing_stops(_positions(feed), _market(feed), ratio)
     return orders.preview_level_changes(updates, stop_loss=F.col("new_sl")).select(*_LEVEL_CHANGE)
 
 
-def market_order_preview(spark: SparkSession, data_dir: str, filling_mode: str | None = None) -> DataFrame:
+def market_order_preview(spark: SparkSession, source: Source, filling_mode: str | None = None) -> DataFrame:
     """The market order that each request would become at the latest quote, or why it would not be sent."""
-    feed = Feed(spark, data_dir)
+    feed = open_source(spark, source)
     return orders.preview_market_orders(feed.current(ORDER_REQUESTS), _market(feed), filling_mode).drop("request")
 
 
-def close_positions_preview(spark: SparkSession, data_dir: str, group: str = SYMBOL_GROUP) -> DataFrame:
+def close_positions_preview(spark: SparkSession, source: Source, group: str = SYMBOL_GROUP) -> DataFrame:
     """The orders that would close all open positions in a symbol group."""
     path = f"{scratch_folder(spark, 'export')}/close_preview.parquet"
-    return exports.export_close_preview(Feed(spark, data_dir), path, group=group).drop("request")
+    return exports.export_close_preview(open_source(spark, source), path, group=group).drop("request")
 
 
-def sltp_change_preview(spark: SparkSession, data_dir: str, magic: int = STRATEGY) -> DataFrame:
+def sltp_change_preview(spark: SparkSession, source: Source, magic: int = STRATEGY) -> DataFrame:
     """The requests that would move the stops of one strategy's winning positions to break-even."""
-    positions = matching(_positions(Feed(spark, data_dir)), magic=magic)
+    positions = matching(_positions(open_source(spark, source)), magic=magic)
     changes = orders.preview_level_changes(positions, stop_loss=F.when(is_valid("profit"), F.col("price_open")))
     return changes.select(*_LEVEL_CHANGE)
 
 
-def filling_modes(spark: SparkSession, data_dir: str) -> DataFrame:
+def filling_modes(spark: SparkSession, source: Source) -> DataFrame:
     """Each symbol's order filling mode, under the standard preference and preferring fill-or-kill."""
-    return quotes.latest_metadata(Feed(spark, data_dir).read(SYMBOLS)).select(
+    return quotes.latest_metadata(open_source(spark, source).read(SYMBOLS)).select(
         "symbol",
         choose_filling_mode().alias("standard_mode"),
         choose_filling_mode(["FOK"], default="RETURN").alias("fok_first_mode"),
     )
 
 
-def execution_receipts(spark: SparkSession, data_dir: str) -> DataFrame:
+def execution_receipts(spark: SparkSession, source: Source) -> DataFrame:
     """What became of every order request."""
     path = f"{scratch_folder(spark, 'export')}/receipts.parquet"
-    receipts = exports.export_receipts(Feed(spark, data_dir), path)
+    receipts = exports.export_receipts(open_source(spark, source), path)
     return receipts.drop("login", "symbol", "order_side", "dry_run", "request", "response")
 
 
-def prepare_trades(spark: SparkSession, data_dir: str, sl_ratio: float = 0.01, tp_ratio: float = 0.02) -> DataFrame:
+def prepare_trades(spark: SparkSession, source: Source, sl_ratio: float = 0.01, tp_ratio: float = 0.02) -> DataFrame:
     """A sized and protected order for each side of every account's traded symbols."""
-    feed = Feed(spark, data_dir)
+    feed = open_source(spark, source)
     state = (_accounts(feed), _positions(feed), _market(feed))
     return orders.prepare_trades(_traded(feed), *state, UNIT_RATIO, PRESERVED_RATIO, sl_ratio, tp_ratio)
 
 
-def order_rejection_model(spark: SparkSession, data_dir: str, learn_before: Moment = "2025-03-12") -> DataFrame:
+def order_rejection_model(spark: SparkSession, source: Source, learn_before: Moment = "2025-03-12") -> DataFrame:
     """Rejection probabilities for later requests, from a model that saw only earlier ones."""
-    feed = Feed(spark, data_dir)
+    feed = open_source(spark, source)
     judged, lookups = with_verdict(feed.current(ORDER_REQUESTS)), feed.read(SYMBOLS)
     is_past = F.col("time") < utc_literal(learn_before)
     model = RejectionModel.fit(judged.where(is_past), lookups)

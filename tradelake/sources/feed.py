@@ -3,27 +3,33 @@
 from __future__ import annotations
 
 from dataclasses import dataclass, replace
+from datetime import timedelta
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradelake.arguments import require_choice
-from tradelake.datasets import SYMBOLS, TIMEFRAMES, Dataset
-from tradelake.errors import MissingDataError, TradelakeError
+from tradelake.datasets import RATES, SYMBOLS, TICKS, TIMEFRAMES, Dataset
+from tradelake.errors import MissingDataError
 from tradelake.functions.timeframes import STANDARD_TIMEFRAMES, Timeframes
-from tradelake.functions.times import Moment, utc_literal
+from tradelake.functions.times import Moment, to_utc, utc_literal
 from tradelake.operators.dedup import keep_last
+from tradelake.operators.quotes import latest_ticks, with_spread
 from tradelake.operators.validation import validate_schema
 from tradelake.sources.files import FORMATS, load
 from tradelake.sources.paths import Location, PathName
 
-MAX_TIMEFRAMES = 1_000
+# Collectors may partition a dataset by this column, the UTC date of ``received_at``.
+DELIVERY_DATE = "received_date"
 
 
 @dataclass(frozen=True)
 class Feed:
-    """A folder with one ``<dataset>.<file_format>`` file or folder per dataset: Parquet, JSON lines or CSV."""
+    """A folder with one ``<dataset>.<file_format>`` file or folder per dataset: Parquet, JSON lines or CSV.
+
+    A dataset's files may lie in subfolders of any depth. If all at its top are named ``column=value``, they are
+    partitions. Batch reads and streams find the same files.
+    """
 
     spark: SparkSession
     folder: PathName
@@ -41,21 +47,30 @@ class Feed:
         """The feed as it stood at ``moment``, which makes a job repeatable and lets it be backfilled."""
         return replace(self, received_by=moment)
 
-    def read(self, dataset: Dataset) -> DataFrame:
-        """All delivered rows under the declared schema, repeats and outdated versions included."""
+    def has(self, dataset: Dataset) -> bool:
+        return Location(self.spark, self.path(dataset)).exists()
+
+    def read(self, dataset: Dataset, about: Moment | None = None) -> DataFrame:
+        """All delivered rows under the declared schema, repeats and outdated versions included.
+
+        A caller that needs nothing timed before ``about`` lets earlier delivery dates go unread. One day of slack
+        covers servers whose clocks run ahead of UTC.
+        """
         rows = self._load(dataset, dataset.schema)
+        if about is not None and DELIVERY_DATE in rows.columns:
+            rows = rows.where(F.col(DELIVERY_DATE) >= to_utc(about).date() - timedelta(days=1))
         if self.received_by is not None and "received_at" in rows.columns:
             rows = rows.where(F.col("received_at") <= utc_literal(self.received_by))
-        return rows
+        return rows.select(dataset.columns)
 
     def read_as_delivered(self, dataset: Dataset) -> DataFrame:
         """All rows with the columns that the files really have."""
         return self._load(dataset, None)
 
-    def read_checked(self, dataset: Dataset) -> DataFrame:
+    def read_checked(self, dataset: Dataset, about: Moment | None = None) -> DataFrame:
         """``read``, once the files prove to have the required columns. Absent ones would be read as nulls."""
         validate_schema(self.read_as_delivered(dataset), dataset, also_required=dataset.key)
-        return self.read(dataset)
+        return self.read(dataset, about)
 
     def current(self, dataset: Dataset) -> DataFrame:
         """One row per natural key: its last version, or any copy in a log that has no versions."""
@@ -63,28 +78,31 @@ class Feed:
 
     def stream(self, dataset: Dataset) -> DataFrame:
         """The dataset as a stream that picks up files as collectors deliver them."""
-        reader = self.spark.readStream.options(maxFilesPerTrigger=self.max_files_per_batch, recursiveFileLookup=True)
+        reader = self.spark.readStream.option("maxFilesPerTrigger", self.max_files_per_batch)
         # As a glob, the path may name a single file, or a folder that no collector has created yet.
         glob = f"{self.folder}/{{{dataset.name}}}.{self.file_format}"
-        return load(reader, glob, dataset.schema, self.file_format)
+        return load(reader, glob, dataset.schema, self.file_format, **self._options(dataset)).select(dataset.columns)
 
     def listed_symbols(self) -> DataFrame:
         """Every symbol whose metadata was ever looked up."""
         return self.read(SYMBOLS).select("symbol").distinct()
 
+    def latest_quotes(self) -> DataFrame:
+        """Every symbol's newest quote with its relative spread."""
+        return with_spread(latest_ticks(self.read(TICKS)).select("symbol", "time_msc", "bid", "ask"))
+
     def timeframes(self) -> Timeframes:
         """The feed's own list of bar sizes, or the standard ones if it has none."""
-        if not Location(self.spark, self.path(TIMEFRAMES)).exists():
-            return STANDARD_TIMEFRAMES
-        known = self.read(TIMEFRAMES).take(MAX_TIMEFRAMES + 1)
-        if len(known) > MAX_TIMEFRAMES:
-            raise TradelakeError(f"{self.path(TIMEFRAMES)} lists more than {MAX_TIMEFRAMES} bar sizes")
-        return Timeframes(dict(known))
+        return Timeframes(dict(self.read(TIMEFRAMES).collect())) if self.has(TIMEFRAMES) else STANDARD_TIMEFRAMES
 
     def _load(self, dataset: Dataset, schema: str | None) -> DataFrame:
-        try:
-            return load(self.spark.read, self.path(dataset), schema, self.file_format)
-        except AnalysisException as error:
-            if error.getCondition() != "PATH_NOT_FOUND":
-                raise
-            raise MissingDataError(f"the feed has no {self.path(dataset)}") from None
+        if not self.has(dataset):
+            raise MissingDataError(f"the feed has no {self.path(dataset)}")
+        return load(self.spark.read, self.path(dataset), schema, self.file_format, **self._options(dataset))
+
+    def _options(self, dataset: Dataset) -> dict[str, object]:
+        """How to find a dataset's files. Bars and ticks hold no free text, so their CSV files can be split."""
+        folder = Location(self.spark, self.path(dataset))
+        is_partitioned = 0 < folder.count_children("[!._]*=*") == folder.count_children("[!._]*")
+        lookup = {"basePath": folder.path} if is_partitioned else {"recursiveFileLookup": True}
+        return lookup | ({"multiLine": False} if dataset in (RATES, TICKS) else {})

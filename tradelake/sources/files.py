@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from pathlib import PurePosixPath
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamReader
@@ -16,6 +16,7 @@ from tradelake.arguments import require_choice
 from tradelake.errors import TableExistsError
 from tradelake.functions.json_text import record_json
 from tradelake.sources.paths import Location, PathName
+from tradelake.staging import materialize
 
 FORMATS = ("csv", "json", "parquet")
 
@@ -58,6 +59,21 @@ def detect_format(path: PathName, file_format: str | None = None) -> str:
     return _EXTENSIONS[extension]
 
 
+def companion(path: PathName, label: str) -> str:
+    """The path of a second export beside this one: ``gaps.skipped.csv`` for ``gaps.csv``."""
+    stem, _, extension = str(path).rstrip("/").rpartition(".")
+    return f"{stem}.{label}.{extension}"
+
+
+def with_file_positions(exported: DataFrame, name: str) -> DataFrame:
+    """Add each row's place, from 1, when the files of a Parquet export are read in the order of their paths."""
+    rows = exported.withColumns({"_file": F.col("_metadata.file_path"), name: F.col("_metadata.row_index") + 1})
+    rows_before = F.sum("count").over(Window.orderBy("_file")) - F.col("count")
+    files = rows.groupBy("_file").count().select("_file", rows_before.alias("_before"))
+    placed = rows.join(materialize(files), "_file")
+    return placed.select(*exported.columns, (F.col(name) + F.col("_before")).alias(name))
+
+
 def flatten_records(rows: DataFrame) -> DataFrame:
     """Turn every nested column into JSON text, so that the rows fit a flat file."""
     return rows.withColumns({name: record_json(name, kind) for name, kind in _nested_columns(rows.schema).items()})
@@ -93,10 +109,14 @@ def read_export(
 
 
 def load(
-    reader: DataFrameReader | DataStreamReader, path: PathName, schema: T.StructType | str | None, file_format: str
+    reader: DataFrameReader | DataStreamReader,
+    path: PathName,
+    schema: T.StructType | str | None,
+    file_format: str,
+    **options: object,
 ) -> DataFrame:
     """Load files as ``export`` writes them, in batch or as a stream. Without a schema the files decide."""
-    reader = reader.format(file_format).options(**_READ_OPTIONS[file_format])
+    reader = reader.format(file_format).options(**_READ_OPTIONS[file_format] | options)
     if schema is None or file_format != "csv":
         return reader.load(str(path), schema=schema)
     declared = T.StructType.fromDDL(schema) if isinstance(schema, str) else schema

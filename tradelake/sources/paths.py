@@ -53,6 +53,13 @@ class Location:
             return []
         return [status.getPath().getName() for status in self.filesystem.listStatus(self.hadoop_path)]
 
+    def count_children(self, pattern: str) -> int:
+        """How many names in this folder match a glob pattern, without fetching them."""
+        if not self.exists():
+            return 0
+        matches = getattr(self.spark._jvm, "org.apache.hadoop.fs.GlobFilter")(pattern)
+        return len(self.filesystem.listStatus(self.hadoop_path, matches))
+
     def numbered_children(self, prefix: str) -> list[int]:
         """The numbers of the children called ``<prefix><number>``, ascending."""
         suffixes = [name.removeprefix(prefix) for name in self.children() if name.startswith(prefix)]

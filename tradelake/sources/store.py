@@ -5,7 +5,8 @@ is an ordinary Spark write to a new ``<table>/_batch=<n>`` folder, and counts on
 its files. A write costs what it writes, readers keep a consistent view, and a write that stopped is never
 seen. Reading is one anti join that hides replaced rows. A table takes one writer at a time.
 
-Bulk writes and merged batches are partitioned by day. An upsert covers little time and is written as it is.
+Every write of a timed table is partitioned by day, and its files are sorted by what rows are looked up by.
+Reading never writes, so a store may be read-only.
 """
 
 from __future__ import annotations
@@ -19,14 +20,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tradelake.arguments import require_choice
+from tradelake.datasets import SERIES
 from tradelake.errors import ConcurrentWriteError, MissingDataError, SchemaError, TableExistsError
 from tradelake.functions.times import Moment, utc_range, within
 from tradelake.operators.dedup import keep_last
 from tradelake.operators.joins import lookup
-from tradelake.operators.validation import missing_columns, require_columns
+from tradelake.operators.validation import require_columns
 from tradelake.sources.manifest import Batch, Manifest
 from tradelake.sources.paths import Location, PathName
-from tradelake.staging import is_small
 
 WRITE_MODES = ("append", "replace", "fail")
 
@@ -34,14 +35,14 @@ WRITE_MODES = ("append", "replace", "fail")
 MAX_BATCHES = 32
 
 # Bookkeeping columns: a row's batch, whether it hides earlier rows of its key, whether that is all it does,
-# and its UTC day if the batch is partitioned by day.
+# and its UTC day if the table is timed.
 _BATCH, _REPLACES, _DELETED, _DAY = "_batch", "_replaces", "_deleted", "_day"
 _BOOKKEEPING = T.StructType().add(_DELETED, "boolean").add(_BATCH, "long").add(_REPLACES, "boolean").add(_DAY, "date")
 _MANIFEST = "_manifest.json"
 
-# Files are sorted by the first of these columns that a table has. Tickets and other numbers that grow with
-# time end up nearly sorted too, so range filters on them skip pages.
-_SORT_COLUMNS = ("run_id", "host_time", "time", "time_setup")
+# Files are sorted by those of these columns that a table has, and then by time, so filters on them skip pages.
+_LOOKUP_COLUMNS = ("run_id", "attempt_id", "position_id", "symbol", "timeframe")
+_TIME_COLUMNS = ("host_time", "time", "time_setup")
 
 
 class Table:
@@ -72,20 +73,14 @@ class Table:
     def newest_times(self, series: Sequence[str]) -> DataFrame:
         """A few rows per value of the ``series`` columns, one of which has the newest ``time`` written for it.
 
-        A batch never changes, so it is summarised once and the summary is kept beside it. A table that is
-        small, or lacks these columns, is returned whole.
+        They come from the summaries that are written with every batch. A table without them is returned whole.
         """
         manifest = self._required_manifest()
-        written = _without_bookkeeping(self._scan(manifest))
-        if missing_columns(written, [*series, "time"]) or is_small(written):
-            return written
-        folders = [self._folder(batch.number) / f"_newest/{'-'.join(series)}" for batch in manifest.batches]
-        for batch, folder in zip(manifest.batches, folders, strict=True):
-            if not (folder / "_SUCCESS").exists():
-                rows = _without_bookkeeping(self._scan(manifest.with_batches([batch])))
-                rows.groupBy(*series).agg(F.max("time").alias("time")).write.mode("append").parquet(folder.path)
-        reader = self._location.spark.read.schema(written.select(*series, "time").schema)
-        return reader.parquet(*[folder.path for folder in folders])
+        summaries = [self._summary(batch, series) for batch in manifest.batches]
+        if not all(summary.exists() for summary in summaries):
+            return _without_bookkeeping(self._scan(manifest))
+        reader = self._location.spark.read.schema(T.StructType([manifest.schema[name] for name in (*series, "time")]))
+        return reader.parquet(*[summary.path for summary in summaries])
 
     def write(self, rows: DataFrame, if_exists: str = "fail", key: Sequence[str] = ()) -> int:
         """Write in ``append``, ``replace`` or ``fail`` mode and return the number of rows written.
@@ -99,7 +94,7 @@ class Table:
         if if_exists == "fail" and self.exists():
             raise TableExistsError(f"table {self._location.name} already exists")
         earlier = self._manifest() if if_exists == "append" else None
-        return self._add_batch(rows, earlier, key, by_day=not is_small(rows))
+        return self._add_batch(rows, earlier, key)
 
     def upsert(self, rows: DataFrame, key: Sequence[str], delete: DataFrame | None = None) -> int:
         """Let ``rows``, one per key, replace the stored rows of their keys; returns the changes written.
@@ -130,9 +125,9 @@ class Table:
             return lookup(candidates, later, manifest.key, "left_anti", F.col(_BATCH) < F.col("_later"))
 
         lowest = [batch.lowest_replacing for batch in upserts]
-        if None in lowest or is_small(later):
+        if None in lowest:
             return surviving(rows)
-        # Too many keys to broadcast. The rows below all of them, usually the bulk, stay out of the shuffle.
+        # The rows below all replaced keys, usually the bulk, stay out of the join.
         position = manifest.key_position()
         contested = rows.where((position >= min(lowest)) | position.isNull())
         return rows.where(position < min(lowest)).unionByName(surviving(contested))
@@ -143,19 +138,14 @@ class Table:
         return reader.option("basePath", self._location.path).parquet(*folders)
 
     def _add_batch(
-        self,
-        rows: DataFrame,
-        earlier: Manifest | None,
-        key: Sequence[str],
-        delete: DataFrame | None = None,
-        by_day: bool = False,
+        self, rows: DataFrame, earlier: Manifest | None, key: Sequence[str], delete: DataFrame | None = None
     ) -> int:
         earlier = (earlier or Manifest(rows.schema)).admitting(rows.schema, key)
         changes = rows.withColumn(_DELETED, F.lit(False))
         if delete is not None:
             changes = changes.unionByName(delete.select(*key, F.lit(True).alias(_DELETED)), allowMissingColumns=True)
         replaces = earlier.may_hold_key() if key else F.lit(False)
-        manifest = self._commit(changes.withColumn(_REPLACES, replaces), earlier, by_day)
+        manifest = self._commit(changes.withColumn(_REPLACES, replaces), earlier)
         if len(manifest.batches) > MAX_BATCHES:
             self._merge(manifest, untouched=manifest.settled_batches())
         return manifest.batches[-1].rows
@@ -167,12 +157,12 @@ class Table:
             rows = rows.where(~F.col(_DELETED)).withColumn(_REPLACES, F.lit(False))
         if _time_column(rows) is None:
             rows = rows.repartitionByRange(*_sort_order(rows), *manifest.key[::-1], F.xxhash64(*manifest.schema.names))
-        self._commit(rows, manifest.with_batches(untouched), by_day=True)
+        self._commit(rows, manifest.with_batches(untouched))
 
-    def _commit(self, rows: DataFrame, earlier: Manifest, by_day: bool) -> Manifest:
+    def _commit(self, rows: DataFrame, earlier: Manifest) -> Manifest:
         """Write ``rows`` as a new batch, and then the manifest that puts it after the ``earlier`` ones."""
         began_with, number, totals = self._manifest(), max(self._numbers(), default=0) + 1, Observation()
-        counted = _laid_out(rows, by_day).observe(
+        counted = _laid_out(rows).observe(
             totals,
             F.count("*").alias("rows"),
             F.count_if(_REPLACES).alias("replacing_rows"),
@@ -180,12 +170,24 @@ class Table:
             F.min(F.when(F.col(_REPLACES), earlier.key_position())).alias("lowest_replacing"),
         )
         counted.write.partitionBy(_REPLACES, _DAY).parquet(self._folder(number).path)
+        manifest = earlier.with_batches([*earlier.batches, Batch(number, **totals.get)])
+        self._summarise(manifest.with_batches(manifest.batches[-1:]))
         if self._manifest() != began_with:
             raise ConcurrentWriteError(f"another job wrote to table {self._location.name} meanwhile")
-        manifest = earlier.with_batches([*earlier.batches, Batch(number, **totals.get)])
         (self._folder(number) / _MANIFEST).create_text(manifest.to_json())
         return manifest
 
+    def _summarise(self, batch: Manifest) -> None:
+        """Keep the newest time of each price series beside a batch. Orders and deals, which have tickets, form none."""
+        columns = batch.schema.names
+        if {"symbol", "time"} <= set(columns) and "ticket" not in columns:
+            series = [column for column in SERIES if column in columns]
+            newest = _without_bookkeeping(self._scan(batch)).groupBy(series).agg(F.max("time").alias("time"))
+            newest.write.parquet(self._summary(batch.batches[0], series).path)
+
+    def _summary(self, batch: Batch, series: Sequence[str]) -> Location:
+        return self._folder(batch.number) / f"_newest/{'-'.join(series)}"
+
     def _manifest(self) -> Manifest | None:
         files = (self._folder(number) / _MANIFEST for number in reversed(self._numbers()))
         return next((Manifest.from_json(file.read_text()) for file in files if file.exists()), None)
@@ -234,8 +236,8 @@ def _without_bookkeeping(rows: DataFrame) -> DataFrame:
     return rows.where(~F.col(_DELETED)).drop(*_BOOKKEEPING.names)
 
 
-def _laid_out(rows: DataFrame, by_day: bool) -> DataFrame:
-    if by_day and (time := _time_column(rows)):
+def _laid_out(rows: DataFrame) -> DataFrame:
+    if time := _time_column(rows):
         # Rebalancing splits a busy day over many tasks and gathers quiet days in one.
         rows = rows.withColumn(_DAY, F.col(time).cast("date")).hint("rebalance", _DAY)
     else:
@@ -244,9 +246,10 @@ def _laid_out(rows: DataFrame, by_day: bool) -> DataFrame:
 
 
 def _sort_order(rows: DataFrame) -> list[str]:
-    return [column for column in _SORT_COLUMNS if column in rows.columns][:1]
+    return [column for column in (*_LOOKUP_COLUMNS, _time_column(rows)) if column in rows.columns]
 
 
 def _time_column(rows: DataFrame) -> str | None:
-    """The column that the table is sorted by, if that is a timestamp."""
-    return next((name for name in _sort_order(rows) if rows.schema[name].dataType == T.TimestampNTZType()), None)
+    """The timestamp that says when a row happened. Rows of a snapshot have none: they go by their run."""
+    timestamps = [name for name, kind in rows.dtypes if kind == "timestamp_ntz" and "run_id" not in rows.columns]
+    return next((name for name in _TIME_COLUMNS if name in timestamps), None)

@@ -1,4 +1,4 @@
-"""Intermediate results: how large they are, and where to keep those that are needed more than once."""
+"""Where to keep intermediate results that are needed more than once."""
 
 from __future__ import annotations
 
@@ -26,7 +26,7 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
         if spark.sparkContext.master.split("[")[0] != "local":
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         shared = _local_scratch()
-    return f"{Location(spark, shared).uri}/{purpose}-{uuid.uuid4().hex}"
+    return f"{shared.rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
 
 
 @cache
@@ -34,21 +34,14 @@ def _local_scratch() -> str:
     return tempfile.mkdtemp(prefix="tradelake-")
 
 
-def is_small(rows: DataFrame) -> bool:
-    """Whether the planner's size estimate is within ``spark.sql.autoBroadcastJoinThreshold``.
-
-    That is the size Spark itself trusts one task with. Extra passes that pay off on large tables are
-    skipped below it, which keeps small updates and stream batches quick. A threshold of -1 skips none.
-    """
-    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= threshold
-
-
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into shared scratch space and read them back.
 
     The result has no lineage, outlives any executor, and has a size that the planner knows exactly.
-    Its files last until ``release`` or the end of the application; the shuffle files behind it go at once.
+    That matters for a summary that is joined to a large table: Spark guesses an aggregate's size from its input,
+    and has shuffled the large table by the time it learns that it could have broadcast the summary.
+
+    The files last until ``release`` or the end of the application. The shuffle files behind them go at once.
     """
     spark = rows.sparkSession
     folder = Location(spark, scratch_folder(spark, "stage"))
@@ -68,14 +61,8 @@ def release(*staged: DataFrame) -> None:
         folder.filesystem.delete(folder.hadoop_path, True)
 
 
-def measured(summary: DataFrame) -> DataFrame:
-    """A summary of a large table, in a form that is cheap to read again and whose true size is known.
-
-    Spark guesses an aggregate's size from its input, and has shuffled the other side of a join by the
-    time it learns better. Writing the summary out first spares that shuffle whenever the summary turns
-    out to be small. Summaries that are small even by the guess are returned as they are.
-    """
-    return summary if is_small(summary) else materialize(summary)
+def is_materialized(rows: DataFrame) -> bool:
+    return rows in _STAGED
 
 
 @contextmanager

@@ -6,6 +6,7 @@ therefore keep the polls in a table and score again just the attempts that a bat
 
 from __future__ import annotations
 
+from datetime import UTC, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tradelake.datasets import CLOCK_POLLS
-from tradelake.functions.times import epoch_seconds, from_epoch
+from tradelake.functions.times import epoch_seconds
 from tradelake.operators.clock import ATTEMPT, revalidate
 from tradelake.operators.clock_cache import (
     STATE_KEY,
@@ -46,7 +47,7 @@ def start_clock_cache(
     """Keep table ``utc_ticks``: every live tick with the UTC time that its server's cached offset gives.
 
     Table ``clock_cache`` holds the cache's history. A late poll rewinds its server to the state just
-    before it, and the ticks from there on are normalised again.
+    before it, the ticks from there on are normalised again, and only the rows that change are written.
     """
     return start_stream(polls, store, CLOCK_CACHE, partial(_advance_cache, store, policy), interval_seconds)
 
@@ -59,10 +60,11 @@ def _revalidate(store: Store, batch: DataFrame) -> None:
 
 
 def _advance_cache(store: Store, policy: CachePolicy, batch: DataFrame) -> None:
-    logged = _log(store.table(f"{CLOCK_CACHE}_polls"), batch).withColumn("second", epoch_seconds("host_time"))
-    history = store.table(CLOCK_CACHE)
+    log, history = store.table(f"{CLOCK_CACHE}_polls"), store.table(CLOCK_CACHE)
+    logged = _log(log, batch).withColumn("second", epoch_seconds("host_time"))
     with cached(batch.groupBy("server").agg(epoch_seconds(F.min("host_time")).alias("rewind_to"))) as rewinds:
         earliest = rewinds.agg(F.min("rewind_to")).first()[0] or 0
+        period = datetime.fromtimestamp(earliest, UTC), datetime.max
 
         def from_rewind(rows: DataFrame) -> DataFrame:
             return lookup(rows, rewinds, "server", "left_semi", F.col("second") >= F.col("rewind_to"))
@@ -75,11 +77,17 @@ def _advance_cache(store: Store, policy: CachePolicy, batch: DataFrame) -> None:
             remembered = states_since(earliest - policy.memory_seconds)
             before = lookup(remembered, rewinds, "server", "left_semi", F.col("second") < F.col("rewind_to"))
             resume_from = keep_last(before, ["server"], ["second"])
-        recent = from_rewind(logged.where(F.col("host_time") >= from_epoch(F.lit(earliest))))
+        recent = from_rewind(log.read_between(*period).withColumn("second", epoch_seconds("host_time")))
         with cached(_polls_of(recent.select(*ATTEMPT).distinct(), logged)) as polls:
-            history.upsert(cache_states(from_rewind(evidence_by_second(polls)), policy, resume_from), STATE_KEY)
-            ticks = normalize_with_cache(from_rewind(polls), states_since(earliest))
-            store.table(UTC_TICKS).upsert(ticks, CLOCK_POLLS.key)
+            with cached(from_rewind(evidence_by_second(polls))) as evidence:
+                states = cache_states(evidence, policy, resume_from)
+                history.upsert(_changed(states, states_since(earliest)) if history.exists() else states, STATE_KEY)
+            ticks, table = normalize_with_cache(from_rewind(polls), states_since(earliest)), store.table(UTC_TICKS)
+            table.upsert(_changed(ticks, table.read_between(*period)) if table.exists() else ticks, CLOCK_POLLS.key)
+
+
+def _changed(rows: DataFrame, stored: DataFrame) -> DataFrame:
+    return lookup(rows, stored, rows.columns, "left_anti")
 
 
 def _log(table: Table, batch: DataFrame) -> DataFrame:

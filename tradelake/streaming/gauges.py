@@ -14,9 +14,9 @@ from tradelake.datasets import VERSION
 from tradelake.operators.quotes import with_spread
 from tradelake.operators.snapshots import account_gauges
 from tradelake.sources.store import Store
+from tradelake.sources.stored_feed import LATEST_QUOTES
 from tradelake.streaming.runner import start_stream
 
-LATEST_QUOTES = "latest_quotes"
 ACCOUNT_GAUGES = "account_gauges"
 
 

@@ -3,21 +3,19 @@
 from __future__ import annotations
 
 from collections.abc import Collection, Iterable
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from tradelake.datasets import DEFAULT_HISTORY, SNAPSHOT_RUNS, Dataset, history_datasets
-from tradelake.jobs.monitoring import UpdateLog
+from tradelake.datasets import DEFAULT_HISTORY, ORDER_SNAPSHOTS, POSITION_SNAPSHOTS, SNAPSHOT_RUNS, history_datasets
 from tradelake.jobs.recording import RECORDS, record_runs
-from tradelake.operators.dedup import newer_versions
-from tradelake.operators.joins import span_of
-from tradelake.operators.normalize import stored_form
+from tradelake.jobs.update import store_newer_versions
+from tradelake.operators.joins import having_keys
 from tradelake.operators.selection import Symbols
 from tradelake.sources.feed import Feed
-from tradelake.sources.store import Store, Table
-from tradelake.staging import is_small
+from tradelake.sources.store import Store
+from tradelake.staging import cached
 from tradelake.streaming.runner import start_stream
 
 
@@ -35,39 +33,34 @@ def start_history_updates(
     """
     return [
         start_stream(
-            feed.stream(dataset), store, dataset.name, partial(_upsert, store, dataset), interval_seconds, keep_going
+            feed.stream(dataset),
+            store,
+            dataset.name,
+            partial(store_newer_versions, store, dataset),
+            interval_seconds,
+            keep_going,
         )
         for dataset in history_datasets(datasets)
     ]
 
 
 def start_snapshot_recording(
-    runs: DataFrame,
-    store: Store,
     feed: Feed,
+    store: Store,
     symbols: Symbols | None = None,
     records: Collection[str] = tuple(RECORDS),
     interval_seconds: float | None = None,
 ) -> StreamingQuery:
-    """Record each arriving run in the five snapshot tables.
+    """Record runs, positions and orders in the five snapshot tables, each once, in whichever order they arrive.
 
-    A run's positions and orders are read from ``feed``, so collectors must deliver them before the run.
+    Whatever arrives makes the stream store what is missing of that run. Rows that come before their run wait for it.
     """
-    record = partial(record_runs, feed=feed, store=store, symbols=symbols, records=records)
-    return start_stream(runs, store, SNAPSHOT_RUNS.name, record, interval_seconds)
-
-
-def _upsert(store: Store, dataset: Dataset, batch: DataFrame) -> None:
-    table = store.table(dataset.name)
-    with UpdateLog(store).track(dataset.name) as record:
-        news = newer_versions(stored_form(batch), _stored_near(batch, table, dataset), dataset.key)
-        record.rows_written = table.upsert(news, dataset.key)
 
+    def record(arrived: DataFrame) -> None:
+        if feed.has(SNAPSHOT_RUNS):
+            with cached(arrived.distinct()) as touched:
+                record_runs(having_keys(feed.read(SNAPSHOT_RUNS), touched), feed, store, symbols, records)
 
-def _stored_near(batch: DataFrame, table: Table, dataset: Dataset) -> DataFrame | None:
-    """The stored rows that the batch may replace. Where the key holds the time, they are of the batch's days."""
-    stored = table.read_if_exists()
-    if stored is None or dataset.time_column not in dataset.key or is_small(stored):
-        return stored
-    span = span_of(batch, dataset.time_column)
-    return stored if span is None else table.read_between(*span)
+    followed = SNAPSHOT_RUNS, POSITION_SNAPSHOTS, ORDER_SNAPSHOTS
+    arrivals = [feed.stream(dataset).select("run_id") for dataset in followed]
+    return start_stream(reduce(DataFrame.union, arrivals), store, "snapshots", record, interval_seconds)

@@ -7,18 +7,17 @@ import time
 from collections.abc import Callable, Sequence
 
 from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tradelake.arguments import require_not_negative
-from tradelake.errors import TradelakeError
+from tradelake.errors import ConcurrentWriteError
 from tradelake.sources.store import Store
 
 logger = logging.getLogger(__name__)
 
-# Failures of storage, of a Spark job or of the data, which may pass. Anything else is a bug.
-RECOVERABLE = (OSError, Py4JJavaError, PySparkException, TradelakeError)
+# Failures of storage or of a Spark job, which may pass. Errors in a schema, a plan or a value would only come again.
+RECOVERABLE = (OSError, Py4JJavaError, ConcurrentWriteError)
 
 _LEAST_RETRY_SECONDS = 1.0
 
