@@ -35,7 +35,7 @@ def test_the_index_equals_sorting_all_suffixes(tmp_path, seed, block_rows, limit
     chance = random.Random(seed)
     strings = [bytes(chance.choices(b"\x00ab\xff", k=chance.randrange(14))) for _ in range(3 * seed)] * 2
     offsets = np.cumsum([0, *map(len, strings)])
-    index = build_index(np.frombuffer(b"".join(strings), np.uint8), offsets, limit, str(tmp_path), block_rows)
+    index = build_index(np.frombuffer(b"".join(strings), np.uint8), offsets, limit, f"file:{tmp_path}", block_rows)
     suffixes = [string[start:] for string in strings for start in range(len(string))]
     assert sorted(index.suffix_array) == list(range(len(suffixes)))
     assert [suffixes[start] for start in index.suffix_array] == sorted(suffixes)

@@ -12,6 +12,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from typing import NamedTuple
+from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
@@ -46,7 +47,7 @@ def build_index(
 ) -> SuffixIndex:
     """Index the strings ``data[offsets[i]:offsets[i + 1]]``, counting common prefixes up to ``limit``.
 
-    The files of the rounds go into a new folder inside ``folder``, which is removed again.
+    The files of the rounds go into a new folder inside ``folder``, a qualified Hadoop path, and are removed again.
     """
     lengths = np.diff(offsets)
     row_type = np.min_scalar_type(limit << 8 | 0xFF)
@@ -200,7 +201,8 @@ class _RoundFiles:
 @contextmanager
 def _round_files(parent: str) -> Iterator[_RoundFiles]:
     """Files in a folder of their own, so that two attempts at one task never meet."""
-    filesystem, folder = FileSystem.from_uri(f"{parent.replace('s3a://', 's3://', 1)}/{uuid.uuid4().hex}")
+    uri = quote(parent.replace("s3a://", "s3://", 1), safe="/:@")
+    filesystem, folder = FileSystem.from_uri(f"{uri}/{uuid.uuid4().hex}")
     filesystem.create_dir(folder)
     try:
         yield _RoundFiles(filesystem, folder)

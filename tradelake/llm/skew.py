@@ -22,6 +22,14 @@ def deal(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(shuffle_partitions(rows), *keys)
 
 
+def growing(table: DataFrame) -> DataFrame:
+    """Mark the smaller side of a join as one that grows with the corpus.
+
+    It is then never broadcast, and is hashed partition by partition, which spares sorting the larger side.
+    """
+    return table.hint("shuffle_hash")
+
+
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], uses: str, how: str = "inner") -> DataFrame:
     """Join ``rows`` to a ``table`` of one narrow row per key, whose column ``uses`` says how common the key is.
 
@@ -30,7 +38,19 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], uses: str, ho
     """
     keys = list(keys)
     hot = F.broadcast(table.where(F.col(uses) >= _HOT_FROM_ROWS).orderBy(F.desc(uses), *keys).limit(_HOT_KEYS))
-    return rows.join(hot, keys).unionByName(rows.join(hot, keys, "left_anti").join(table, keys, how))
+    return rows.join(hot, keys).unionByName(rows.join(hot, keys, "left_anti").join(growing(table), keys, how))
+
+
+def sharing_a_key(rows: DataFrame, key: str, is_sampled: Column) -> DataFrame:
+    """The rows whose ``key`` occurs more than once, found in one shuffle.
+
+    The 10,000 keys that are most common among the sampled rows are known to repeat, and stay out of that shuffle.
+    The sample thus only spreads the work, and changes no result.
+    """
+    counts = rows.where(is_sampled).groupBy(key).count().where("count > 1")
+    hot = F.broadcast(materialize(counts.orderBy(F.desc("count")).limit(_HOT_KEYS)))
+    others = rows.join(hot, key, "left_anti").withColumn("is_shared", F.count("*").over(Window.partitionBy(key)) > 1)
+    return rows.join(hot, key, "left_semi").unionByName(others.where("is_shared").drop("is_shared"))
 
 
 def with_range_slices(rows: DataFrame, *order: Column | str) -> DataFrame:

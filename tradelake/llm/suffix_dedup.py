@@ -20,8 +20,9 @@ from tradelake.llm.arrays import Batches, by_bytes, flat_bytes, offsets_of, spre
 from tradelake.llm.bwt import build_index
 from tradelake.llm.rows import document_key, unwrap, wrap
 from tradelake.llm.segments import anchor_length, cut_segments
-from tradelake.llm.skew import deal, lookup
+from tradelake.llm.skew import deal, growing, lookup
 from tradelake.llm.text import or_empty
+from tradelake.sources.paths import Location
 from tradelake.staging import materialize, release, scratch_folder
 
 _SEGMENT = ["anchor", "digest"]
@@ -65,7 +66,7 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 200, bucket_segments: int =
 
 
 def _with_spans(docs: DataFrame, min_bytes: int, bucket_segments: int) -> DataFrame:
-    rows = wrap(docs, document_key()).join(_repeated_spans(docs, min_bytes, bucket_segments), "doc", "left")
+    rows = wrap(docs, document_key()).join(growing(_repeated_spans(docs, min_bytes, bucket_segments)), "doc", "left")
     return rows.select("row", _utf8("row.text").alias("bytes"), F.coalesce("spans", F.array()).alias("spans"))
 
 
@@ -112,7 +113,8 @@ def _distinct_strings(candidates: DataFrame, texts: DataFrame, length: int) -> D
         stand_in = F.unhex(F.lpad(F.hex(segment["anchor"]), 2 * _HASH_BYTES, "0"))
         return segment.withField("bytes", F.overlay(whole, stand_in, segment["lead"] + 1, anchor_length(length)))
 
-    return wanted.join(texts, "doc").select(F.inline(F.transform("wanted", with_bytes))).drop("windows", "start")
+    fetched = growing(wanted).join(texts, "doc").select(F.inline(F.transform("wanted", with_bytes)))
+    return fetched.drop("windows", "start")
 
 
 def _repeated_windows(strings: DataFrame, length: int, bucket_segments: int, widths: tuple[int, ...]) -> DataFrame:
@@ -158,7 +160,7 @@ def _parts(strings: DataFrame, length: int, width: int) -> DataFrame:
 
 
 def _index_and_match(strings: DataFrame, length: int) -> DataFrame:
-    folder = scratch_folder(strings.sparkSession, "transforms")
+    folder = Location(strings.sparkSession, scratch_folder(strings.sparkSession, "transforms")).uri
 
     def match(batches: Batches) -> Iterator[pa.RecordBatch]:
         for collection in _collections(batches):
