@@ -30,9 +30,8 @@ def score_polls(polls: DataFrame) -> DataFrame:
     """Add to distinct polls what each says about the offset.
 
     ``reason`` is null unless the poll is fresh. Then it is ``calibrated``, with ``offset_seconds``, or
-    ``unstable_offset`` or ``implausible_offset``. ``repeated`` says that the symbol's very last poll was
-    live and showed the same offset. ``host``, ``epoch``, ``raw``, ``elapsed`` and ``previous_raw`` are in
-    microseconds.
+    ``unstable_offset`` or ``implausible_offset``. ``host``, ``epoch``, ``raw``, ``elapsed`` and
+    ``previous_raw`` are in microseconds.
     """
     epoch = F.coalesce(
         F.when(F.col("time_msc") > 0, F.try_multiply("time_msc", F.lit(MILLISECOND))),
@@ -47,8 +46,8 @@ def score_polls(polls: DataFrame) -> DataFrame:
         .otherwise("calibrated")
     )
     stamped = polls.withColumns({"host": epoch_micros("host_time"), "epoch": epoch})
-    scored = (
-        Timeline.of(stamped, ["attempt_id", "server", "symbol"], ["host", "poll_seq"], HOUR)
+    return (
+        _per_symbol(stamped)
         .preceding("previous", F.when(F.isnotnull("epoch"), F.struct("host", "epoch")))
         .with_columns(
             raw=F.col("epoch") - F.col("host"),
@@ -57,10 +56,12 @@ def score_polls(polls: DataFrame) -> DataFrame:
         )
         .with_columns(reason=F.when(fresh, reason))
         .with_columns(offset_seconds=F.when(F.col("reason") == "calibrated", (nearest / SECOND).cast("bigint")))
-        .preceding("shown", F.struct("phase", "offset_seconds"))
+        .rows.drop("previous")
     )
-    repeated = (F.col("shown.phase") == "live") & (F.col("shown.offset_seconds") == F.col("offset_seconds"))
-    return scored.rows.withColumn("repeated", holds(repeated)).drop("previous", "shown")
+
+
+def _per_symbol(polls: DataFrame) -> Timeline:
+    return Timeline.of(polls, ["attempt_id", "server", "symbol"], ["host", "poll_seq"], HOUR)
 
 
 def offset_samples(polls: DataFrame) -> DataFrame:
@@ -144,6 +145,7 @@ def with_tolerance(scored: DataFrame) -> DataFrame:
     A tick can only be late, and by less than an offset step, so it tolerates at most two offsets: the one
     at which it is on time, and the next higher. If it refutes both, the range is empty.
     """
+    paired = _per_symbol(materialize(scored)).preceding("shown", F.struct("phase", "offset_seconds")).rows
     step = OFFSET_STEP // SECOND
     on_time = -floor_div(CLOCK_TOLERANCE - F.col("raw"), OFFSET_STEP) * step
     lower, upper = F.col("_on_time"), F.col("_on_time") + step
@@ -151,14 +153,15 @@ def with_tolerance(scored: DataFrame) -> DataFrame:
         "tolerated_from": F.when(_refutes(lower), upper).otherwise(lower),
         "tolerated_to": F.when(_refutes(upper), lower).otherwise(upper),
     }
-    return scored.withColumn("_on_time", F.when(F.isnotnull("reason"), on_time)).withColumns(bounds).drop("_on_time")
+    bounded = paired.withColumn("_on_time", F.when(F.isnotnull("reason"), on_time)).withColumns(bounds)
+    return bounded.drop("_on_time", "shown")
 
 
 def revalidate(polls: DataFrame) -> DataFrame:
     """Per calibrated attempt, its ``cached_offset`` and the first live poll that refutes it, if any."""
     calibrated = calibrate(polls).where(F.col("status") == "calibrated")
     offsets = calibrated.select(*ATTEMPT, F.col("offset_seconds").alias("cached_offset"))
-    live = with_tolerance(score_polls(polls).where((F.col("phase") == "live") & F.isnotnull("reason")))
+    live = with_tolerance(score_polls(polls)).where((F.col("phase") == "live") & F.isnotnull("reason"))
     opinions = live.groupBy(*ATTEMPT, "tolerated_from", "tolerated_to").agg(
         F.min(F.struct("host_time", "poll_seq")).alias("first_poll")
     )
@@ -178,7 +181,8 @@ def _refutes(cached_seconds: Column) -> Column:
     previous_age = F.greatest(cached - F.col("previous_raw"), F.lit(0))
     oldest = F.least(F.col("elapsed") + previous_age, F.lit(OFFSET_STEP - CLOCK_TOLERANCE))
     disagrees = ~F.col("offset_seconds").eqNullSafe(cached_seconds)
-    return disagrees & (F.col("repeated") | ~_explained_by(cached, oldest))
+    repeated = holds((F.col("shown.phase") == "live") & (F.col("shown.offset_seconds") == F.col("offset_seconds")))
+    return disagrees & (repeated | ~_explained_by(cached, oldest))
 
 
 def _explained_by(offset: Column, oldest: Column) -> Column:
