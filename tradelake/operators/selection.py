@@ -52,7 +52,7 @@ def only_symbols(rows: DataFrame, symbols: Symbols | None) -> DataFrame:
     if symbols is None:
         return rows
     if isinstance(symbols, DataFrame):
-        return lookup(rows, resolved(symbols), "symbol", "left_semi")
+        return lookup(rows, resolved(symbols).select("symbol").dropna(), "symbol", "left_semi")
     return rows.where(F.col("symbol").isin(symbol_names(symbols)))
 
 
