@@ -18,6 +18,8 @@ _DEFAULT_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Updates and stream batches run the same plans again and again, so keep their compiled code.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # A stored table has a folder per day, and a few months of them are listed faster without starting a job.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "128",
     # Recording the Python call site of every column expression doubles the time it takes to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
