@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 def document_key(*content: str) -> Column:
     """A join key that tells apart rows with one id and different content. Null ids match each other."""
-    return F.struct(F.col("doc_id").alias("id"), F.hash("text", *content).alias("content")).alias("doc")
+    return F.struct(F.col("doc_id").alias("id"), F.xxhash64("text", *content).alias("content")).alias("doc")
 
 
 def key_type(rows: DataFrame) -> str:
