@@ -8,7 +8,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tradelake.arguments import require_not_negative, require_positive
@@ -104,7 +104,9 @@ def ticks_from(
     found = materialize(current(stretches, F.col("time_msc").between(F.col("_from"), F.col("_to"))))
     served = found.groupBy("symbol").count().where(F.col("count") >= count)
     short = materialize(lookup(stretches.where("_has_more"), served, "symbol", "left_anti"))
-    return _top_ticks(found.unionByName(current(short, F.col("time_msc") > F.col("_to"))), count, newest=False)
+    later = _top_ticks(current(short, F.col("time_msc") > F.col("_to")), count, newest=False)
+    place = F.row_number().over(Window.partitionBy("symbol").orderBy("time_msc"))
+    return found.unionByName(later).withColumn("_place", place).where(F.col("_place") <= count).drop("_place")
 
 
 def recent_ticks(
