@@ -1,9 +1,10 @@
 import random
+import re
 from itertools import groupby
 
 import pytest
 
-from tests.llm.support import classes, documents, odd_rows, prose, sample, shingles, split
+from tests.llm.support import classes, documents, lower_ascii, odd_rows, prose, sample, shingles, split
 from tests.support import assert_same_rows, tuples
 from tradelake.llm.minhash import Banding
 from tradelake.llm.paragraph_dedup import remove_repeated_paragraphs
@@ -33,6 +34,22 @@ def by_comparing_all_paragraphs(rows: list[tuple]) -> list[tuple]:
                 removed += run
         kept = "\n".join(line for number, line in numbered if number not in [paragraph[0] for paragraph in removed])
         results.append((doc_id, text and kept, removed))
+    return without_windows_seen_earlier(results)
+
+
+def without_windows_seen_earlier(rows: list[tuple]) -> list[tuple]:
+    first_holder, results = {}, []
+    for doc_id, text, removed in sorted(rows, key=lambda row: (row[0] is not None, row[0])):
+        words, spans = list(re.finditer(r"[^ \t-\r]+", lower_ascii(text))), []
+        for start in range(len(words) - 49):
+            window = tuple(word[0] for word in words[start : start + 50])
+            if first_holder.setdefault(window, doc_id) != doc_id:
+                overlaps = spans and words[start].start() < spans[-1][1]
+                spans.append((spans.pop()[0] if overlaps else words[start].start(), words[start + 49].end()))
+        passages = [text[start:end] for start, end in spans]
+        for start, end in reversed(spans):
+            text = text[:start] + text[end:]
+        results.append((doc_id, text, removed, passages))
     return results
 
 
@@ -56,13 +73,16 @@ def test_removals_equal_comparing_all_paragraphs_also_in_crowded_buckets(spark):
     rows = [(n, f"{stock}\n{prose(n, 30)}\n{edited(hot, n, n % 5)}\n") for n in range(70)]
     rows += [(100 + n, " ".join(chain[10 * n : 10 * n + 94])) for n in range(8)]
     rows += [(120, short_lines), (121, f"{prose(121, 9)}\n{short_lines.upper()}"), (122, f"{prose(122, 50)}\n" * 3)]
+    pasted, too_short = f"{prose('first half', 25)}\n{prose('second half', 25)}", prose("too short", 49)
+    rows += [(n, f"{prose(n, 60)} {pasted} {prose(-n - 900, 60)} {too_short} {n}") for n in range(130, 134)]
     rows += odd_rows()
     docs = documents(spark, rows)
     cleaned = remove_repeated_paragraphs(docs, recall=0.99999, block_size=16)
-    assert cleaned.columns == [*docs.columns, "removed"]
-    found = tuples(cleaned, "doc_id", "text", "removed")
+    assert cleaned.columns == [*docs.columns, "removed", "passages"]
+    found = tuples(cleaned, "doc_id", "text", "removed", "passages")
     assert_same_rows(found, by_comparing_all_paragraphs(rows))
-    texts = {doc_id: text for doc_id, text, _ in found}
+    texts = {doc_id: text for doc_id, text, *_ in found}
+    assert pasted in texts[130] and pasted not in texts[131] and too_short in texts[131]
     assert texts[5] == f"{stock}\n{prose(5, 30)}\n" and texts[107] == "" and texts[121] == f"{prose(121, 9)}\n\n"
 
 
@@ -71,6 +91,9 @@ def test_an_empty_table_gives_no_rows(spark):
 
 
 def test_the_query_counts_what_it_removes(spark, corpus_dir):
-    cleaned = by_comparing_all_paragraphs(sample(corpus_dir, "documents", "doc_id", "text"))
-    expected = [(n, len(removed), sum(line[1] for line in removed), removed, text) for n, text, removed in cleaned]
+    texts = dict(sample(corpus_dir, "documents", "doc_id", "text"))
+    expected = [
+        (doc_id, len(removed) + len(passages), len(split(texts[doc_id])) - len(split(text)), text)
+        for doc_id, text, removed, passages in by_comparing_all_paragraphs(list(texts.items()))
+    ]
     assert_same_rows(paragraph_dedup(spark, corpus_dir).collect(), expected)

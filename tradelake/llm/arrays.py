@@ -90,3 +90,21 @@ def scramble(values: np.ndarray) -> np.ndarray:
     mixed = values * np.uint64(0x9E3779B97F4A7C15)
     mixed ^= mixed >> np.uint64(32)
     return mixed
+
+
+def rolling_hashes(hashes: np.ndarray, covered: int, width: int) -> np.ndarray:
+    """From a hash of the ``covered`` items at every position, one of the ``width`` items there."""
+    while covered < width:
+        step = min(covered, width - covered)
+        hashes = scramble(hashes[:-step] + np.uint64(covered)) + hashes[step:]
+        covered += step
+    return hashes
+
+
+def sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
+    covered = 1
+    while covered < width:
+        step = min(covered, width - covered)
+        values = np.minimum(values[:-step], values[step:])
+        covered += step
+    return values

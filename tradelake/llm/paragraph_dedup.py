@@ -13,11 +13,13 @@ from pyspark.sql import functions as F
 
 from tradelake.arguments import require_positive
 from tradelake.llm.arrays import flat_lists, list_column, map_texts, spread, stretches
+from tradelake.llm.embedded_passages import embedded_repeats
 from tradelake.llm.linking import link_buckets
 from tradelake.llm.minhash import Banding, shingle_codes
 from tradelake.llm.rows import document_key, unwrap, wrap
 from tradelake.llm.shingles import shingles
-from tradelake.llm.skew import lookup
+from tradelake.llm.skew import growing, lookup
+from tradelake.llm.spans import without
 from tradelake.llm.text import WORD, indexes, let, lines
 from tradelake.staging import materialize, release
 
@@ -39,15 +41,18 @@ def remove_repeated_paragraphs(
     A paragraph is a line with a word. Two are linked if the Jaccard similarity of their sets of lower-case
     shingles is at least ``similarity``; a pair right at that value is found with probability ``recall``, and every
     link is verified exactly. In each class of linked paragraphs the first, by ``doc_id`` and line, is the original.
-    A short stock phrase on its own is thus left in place. Returns the input rows with:
+    A short stock phrase on its own is left in place. A passage pasted into the middle of a paragraph has no lines
+    of its own, so of what is left, any ``min_words`` words in a row that an earlier document keeps are cut too.
+    Returns the input rows with:
 
-    - ``text`` without the removed lines. A null text stays null;
-    - ``removed``, a list of ``(line, n_words, original_id, original_line)`` with lines counted from 0.
+    - ``text`` without all that. A null text stays null;
+    - ``removed``, a list of ``(line, n_words, original_id, original_line)`` with lines counted from 0;
+    - ``passages``, the strings that were cut from the remaining lines.
 
     Null ids come first. Rows with the same id and text count as one document and get the same result.
     ``block_size`` bounds the paragraphs compared at once and changes no result.
     """
-    require_positive(shingle_words=shingle_words, block_size=block_size)
+    require_positive(shingle_words=shingle_words, min_words=min_words, block_size=block_size)
     banding = Banding.for_recall(similarity, recall)
     texts = docs.select(document_key(), F.make_valid_utf8("text").alias("text"))
     distinct = materialize(_distinct_paragraphs(_paragraphs(texts), shingle_words, banding))
@@ -65,10 +70,20 @@ def remove_repeated_paragraphs(
 
     rows = wrap(docs, document_key()).join(removals, "doc", "left")
     shortened = let(lines("row.text"), lambda every: _without_lines(every, F.col("removed.line")))
+    text = F.when(F.col("removed").isNull(), F.col("row.text")).otherwise(shortened)
+    rest = rows.withColumns({"row": F.col("row").withField("text", text), "removed": F.coalesce("removed", F.array())})
+    return _without_embedded_repeats(materialize(rest), min_words)
+
+
+def _without_embedded_repeats(rows: DataFrame, min_words: int) -> DataFrame:
+    marked = rows.join(growing(embedded_repeats(rows.select("doc", "row.text"), min_words)), "doc", "left")
+    data, spans = F.col("bytes"), F.coalesce("spans", F.array())
+    passages = F.transform(spans, lambda span: F.substring(data, span["start"] + 1, span["end"] - span["start"]))
     return unwrap(
-        rows,
-        text=F.when(F.col("removed").isNull(), F.col("row.text")).otherwise(shortened),
-        removed=F.coalesce("removed", F.array()),
+        marked.withColumn("bytes", F.col("row.text").cast("binary")),
+        "removed",
+        text=F.when(data.isNotNull(), without(data, spans["start"], spans["end"])),
+        passages=passages.cast("array<string>"),
     )
 
 

@@ -16,6 +16,7 @@ from tradelake.llm.paragraph_dedup import remove_repeated_paragraphs
 from tradelake.llm.quality import assess_quality
 from tradelake.llm.simhash import near_duplicate_classes
 from tradelake.llm.suffix_dedup import mark_repeats
+from tradelake.llm.text import word_count
 from tradelake.llm.unigram import count_tokens, score_unigrams
 from tradelake.llm.url_filter import ALLOW, BLOCK, judge_urls, learn_url_rules, listed_ruling, url_host, url_path
 
@@ -105,10 +106,10 @@ def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
 def paragraph_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document without the passages that repeat earlier ones, and what was removed from it."""
     cleaned = remove_repeated_paragraphs(_texts(spark, data_dir))
-    n_words = F.aggregate("removed.n_words", F.lit(0).cast("long"), lambda total, count: total + count)
-    n_paragraphs = F.size("removed").cast("long")
-    totals = n_paragraphs.alias("n_removed"), n_words.alias("n_words_removed")
-    return cleaned.select("doc_id", *totals, "removed", "text")
+    sizes = F.concat("removed.n_words", F.transform("passages", lambda passage: word_count(passage)))
+    n_words = F.aggregate(sizes, F.lit(0).cast("long"), lambda total, count: total + count)
+    totals = F.size(sizes).cast("long").alias("n_removed"), n_words.alias("n_words_removed")
+    return cleaned.select("doc_id", *totals, "text")
 
 
 def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from tradelake.llm.arrays import Batches, eight_bytes_at, flat_bytes, scramble
+from tradelake.llm.arrays import Batches, eight_bytes_at, flat_bytes, rolling_hashes, scramble, sliding_minimum
 from tradelake.llm.rows import key_type
 
 _WINDOWS_PER_STEP = 1 << 16
@@ -44,7 +44,7 @@ def cut_segments(texts: DataFrame, length: int) -> DataFrame:
 def _segments(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndarray, dict[str, np.ndarray]]:
     """The text and the columns of each segment in a stretch of concatenated texts."""
     anchor_bytes = anchor_length(length)
-    hashes = _rolling_hashes(data, anchor_bytes)
+    hashes = rolling_hashes(scramble(scramble(eight_bytes_at(data))), 8, anchor_bytes)
     anchor_at = _place_of_least(hashes, length - anchor_bytes + 1)
     opens = np.concatenate([[True], anchor_at[1:] != anchor_at[:-1]])
     for edges in (offsets, offsets - length + 1):
@@ -74,23 +74,8 @@ def _segments(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.nd
     }
 
 
-def _rolling_hashes(data: np.ndarray, width: int) -> np.ndarray:
-    """A hash of the ``width`` bytes from every position."""
-    hashes, covered = scramble(scramble(eight_bytes_at(data))), 8
-    while covered < width:
-        step = min(covered, width - covered)
-        hashes = scramble(hashes[:-step] + np.uint64(covered)) + hashes[step:]
-        covered += step
-    return hashes
-
-
 def _place_of_least(values: np.ndarray, width: int) -> np.ndarray:
     """For each run of ``width`` values, the place of the first one with the smallest upper half."""
     places = np.uint64(0xFFFFFFFF)
-    least = values & ~places | np.arange(len(values), dtype=np.uint64)
-    covered = 1
-    while covered < width:
-        step = min(covered, width - covered)
-        least = np.minimum(least[:-step], least[step:])
-        covered += step
+    least = sliding_minimum(values & ~places | np.arange(len(values), dtype=np.uint64), width)
     return (least & places).view(np.int64)

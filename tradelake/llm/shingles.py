@@ -59,6 +59,15 @@ def shingles(texts: pa.Array, size: int, in_word: Callable[[np.ndarray], np.ndar
     return Shingles(np.concatenate(hashes).view(np.int64), offsets_of(_shingle_counts(counts, size)), counts)
 
 
+def word_spans(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """For all words of all texts, the bytes of their own text at which they start and end."""
+    data, offsets = flat_bytes(texts)
+    edges = np.flatnonzero(np.diff(not_white_space(np.insert(data, offsets[1:], ord(" "))), prepend=False))
+    text_starts = offsets + np.arange(len(offsets))
+    in_text = (edges - text_starts[np.searchsorted(text_starts, edges, "right") - 1]).astype(np.int32)
+    return in_text[::2], in_text[1::2]
+
+
 def xxh64(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """The hash of each range of ``data``, which must go on for 32 bytes after the last."""
     lengths, words = ends - starts, eight_bytes_at(data)

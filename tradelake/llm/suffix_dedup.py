@@ -12,7 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tradelake.arguments import require_positive
@@ -21,6 +21,7 @@ from tradelake.llm.bwt import build_index
 from tradelake.llm.rows import document_key, unwrap, wrap
 from tradelake.llm.segments import anchor_length, cut_segments
 from tradelake.llm.skew import deal, growing, lookup
+from tradelake.llm.spans import merged_spans, without
 from tradelake.llm.text import or_empty
 from tradelake.sources.paths import Location
 from tradelake.staging import materialize, release, scratch_folder
@@ -49,7 +50,7 @@ def mark_repeats(docs: DataFrame, min_bytes: int = 200, bucket_segments: int = 1
         _with_spans(docs, min_bytes, bucket_segments),
         n_bytes=F.length(data).cast("long"),
         spans=spans,
-        kept_bytes=_without(data, spans["start"], spans["end"]).cast("binary"),
+        kept_bytes=without(data, spans["start"], spans["end"]).cast("binary"),
     )
 
 
@@ -61,7 +62,7 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 200, bucket_segments: int =
     data, spans = F.col("bytes"), F.col("spans")
     starts = F.transform(spans["start"], lambda start: _character_edge(data, start, -1))
     ends = F.transform(spans["end"], lambda end: _character_edge(data, end, 1))
-    text = F.when(F.col("row.text").isNotNull(), _without(data, starts, ends))
+    text = F.when(F.col("row.text").isNotNull(), without(data, starts, ends))
     return unwrap(_with_spans(docs, min_bytes, bucket_segments), text=text)
 
 
@@ -90,7 +91,7 @@ def _repeated_spans(docs: DataFrame, min_bytes: int, bucket_segments: int) -> Da
         (F.col("start") + F.col("run.first")).alias("start"),
         (last_segment + F.col("run.last") + min_bytes).alias("end"),
     )
-    spans = materialize(_merged(covered))
+    spans = materialize(merged_spans(covered))
     release(candidates, strings, repeats)
     return spans
 
@@ -205,27 +206,10 @@ def _repeated_runs(strings: pa.RecordBatch, length: int, folder: str) -> pa.Reco
     return pa.record_batch(owners | {name: edge.astype(np.int32) for name, edge in edges.items()})
 
 
-def _merged(ranges: DataFrame) -> DataFrame:
-    """Each document's ranges as a sorted list, with those that overlap or touch made one."""
-    in_order = Window.partitionBy("doc").orderBy("start", "end")
-    reach = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    opened = ranges.distinct().withColumn("opens", F.col("start") > reach)
-    numbered = opened.withColumn("span", F.count_if("opens").over(in_order))
-    spans = numbered.groupBy("doc", "span").agg(F.min("start").alias("start"), F.max("end").alias("end"))
-    return spans.groupBy("doc").agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans"))
-
-
 def _utf8(text: str) -> Column:
     return or_empty(text).cast("binary")
 
 
-def _without(data: Column, starts: Column, ends: Column) -> Column:
-    """The bytes outside the ranges, as a string that need not be valid UTF-8."""
-    kept_from, kept_to = F.concat(F.array(F.lit(0)), ends), F.concat(starts, F.array(F.length(data)))
-    pieces = F.zip_with(kept_from, kept_to, lambda start, end: F.substring(data, start + 1, end - start).cast("string"))
-    return F.array_join(pieces, "")
-
-
 def _character_edge(data: Column, position: Column, direction: int) -> Column:
     """The nearest position in that direction that is not inside a UTF-8 character."""
     places = [position + direction * step for step in range(4)]
