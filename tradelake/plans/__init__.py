@@ -1,9 +1,9 @@
 """Ready-made reports and loads, each a function of ``(spark, data_dir)`` that returns a DataFrame.
 
-``data_dir`` is a feed folder. Where the parameter is called ``source``, a ``Store`` will do as well. A plan
-wires the data to operators and jobs under example settings, which are keyword arguments; the command line asks
-for its own dates, groups and strategy tags. Plans that write do so in fresh scratch space under
-``spark.checkpoint.dir`` and return what they read back; call the jobs themselves to choose the place.
+``data_dir`` is a feed folder. Where the parameter is called ``source``, a ``Store`` will do as well. A plan wires
+the data to operators and jobs under example settings, which are keyword arguments; the command line asks for its
+own dates, groups and strategy tags. Plans that write do so in fresh scratch space under ``spark.checkpoint.dir``
+and return what they read back; call the jobs themselves to choose the place.
 
 Beside each module, ``<module>_sql`` states the same results in plain DuckDB SQL, and the tests hold the
 plans to those statements.
