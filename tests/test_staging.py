@@ -4,8 +4,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import values
+from tradelake.session import run_concurrently
 from tradelake.sources.paths import Location
-from tradelake.staging import cached, materialize, release, scratch_folder
+from tradelake.staging import cached, materialize, release, scratch_folder, temporary_stages
 
 
 def cluster(**settings: str) -> SimpleNamespace:
@@ -38,6 +39,14 @@ def test_only_materialized_rows_can_be_released(spark):
     assert not file.exists()
 
 
+def test_temporary_stages_go_at_the_end_of_their_block_even_from_other_threads(spark):
+    with temporary_stages() as staged:
+        results = run_concurrently(spark, lambda count: materialize(spark.range(count)), [1, 2])
+        files = [Location(spark, rows.inputFiles()[0]) for rows in results]
+        staged.remove(results[0])
+    assert [file.exists() for file in files] == [True, False]
+
+
 def test_few_cached_rows_share_one_partition_and_the_session_is_left_as_it_was(spark):
     before = spark.conf.getAll
     with cached(spark.range(100).groupBy(F.col("id") % 10).count()) as counts:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -37,5 +38,5 @@ def run_concurrently(spark: SparkSession, job: Callable[[Item], Result], items:
     Every job runs to its end; the first failure is raised afterwards.
     """
     with ThreadPoolExecutor(thread_name_prefix="tradelake") as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(job), item) for item in items]
     return [future.result() for future in futures]

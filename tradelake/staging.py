@@ -6,6 +6,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
 from weakref import WeakKeyDictionary
 
@@ -14,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tradelake.sources.paths import Location
 
 _STAGED: WeakKeyDictionary[DataFrame, Location] = WeakKeyDictionary()
+_TEMPORARY: ContextVar[list[DataFrame]] = ContextVar("temporary_stages")
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
@@ -50,6 +52,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     folder.filesystem.deleteOnExit(folder.hadoop_path)
     staged = spark.read.schema(rows.schema).parquet(folder.path)
     _STAGED[staged] = folder
+    _TEMPORARY.get([]).append(staged)
     return staged
 
 
@@ -65,6 +68,18 @@ def is_materialized(rows: DataFrame) -> bool:
     return rows in _STAGED
 
 
+@contextmanager
+def temporary_stages() -> Iterator[list[DataFrame]]:
+    """Release all that is materialized inside the block, but for what is taken off the list that this yields."""
+    staged: list[DataFrame] = []
+    outer = _TEMPORARY.set(staged)
+    try:
+        yield staged
+    finally:
+        _TEMPORARY.reset(outer)
+        release(*filter(is_materialized, staged))
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` for the several actions inside the block. Lost partitions are recomputed.

@@ -13,6 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tradelake.arguments import require_not_negative
 from tradelake.errors import ConcurrentWriteError
 from tradelake.sources.store import Store
+from tradelake.staging import temporary_stages
 
 logger = logging.getLogger(__name__)
 
@@ -42,7 +43,8 @@ def start_stream(
     def handle(batch: DataFrame, batch_id: int) -> None:
         while True:
             try:
-                apply(batch)
+                with temporary_stages():
+                    apply(batch)
                 return
             except RECOVERABLE:
                 if not keep_going or (query is not None and not query.isActive):
