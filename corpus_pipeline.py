@@ -16,7 +16,7 @@ from tradelake.llm.quality import assess_quality
 from tradelake.llm.queries import SOURCE_WEIGHTS, read_table, tokenizer_file, with_checksums
 from tradelake.llm.simhash import drop_near_duplicates
 from tradelake.llm.suffix_dedup import remove_repeats
-from tradelake.staging import materialize, release
+from tradelake.staging import materialize, release, temporary_stages
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -57,7 +57,9 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the table ``documents`` in ``sf_dir``. A stage's files go once the next is written."""
     docs = read_table(spark, sf_dir, "documents")
     for number, (_, stage) in enumerate(STAGES):
-        result = materialize(stage(spark, docs, sf_dir))
+        with temporary_stages() as intermediates:
+            result = materialize(stage(spark, docs, sf_dir))
+            intermediates.remove(result)
         if number:
             release(docs)
         docs = result
