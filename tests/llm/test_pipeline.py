@@ -41,6 +41,21 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, folder):
     assert Counter(values(packed.where("start = 0"), "doc_id")) == uses
 
 
+@pytest.mark.parametrize(
+    ("name", "ids"),
+    [
+        ("quality_rules", [None, 905, 906, 906, 907, 907]),
+        ("simhash_near_dedup", [None, 900, 903, 904, 905, 906, 906, 907]),
+        ("suffix_array_dedup", [None, None, 900, 901, 902, 903, 904, 905, 906, 906, 907, 907]),
+        ("source_mixing", [None, 903, 904, 905, 906, 906, 907, 907]),
+        ("cost_balanced_packing", [None, None, 900, 901, 902, 903, 904, 905, 906, 906, 907, 907]),
+    ],
+)
+def test_every_stage_takes_odd_rows_on_its_own(spark, folder, name, ids):
+    result = dict(corpus_pipeline.STAGES)[name](spark, documents(spark, odd_rows()), folder)
+    assert values(result.where("start = 0") if "start" in result.columns else result, "doc_id") == ids
+
+
 def test_an_empty_corpus_runs_through(spark, folder):
     documents(spark, []).write.parquet(f"{folder}/documents.parquet")
     packed = corpus_pipeline.run(spark, folder)
