@@ -16,13 +16,14 @@ from pyspark.sql import functions as F
 
 from tradelake.llm.arrays import Batches, flat_lists, stretches
 from tradelake.llm.components import LINKS, connected_components, smallest_reachable, star_links
-from tradelake.llm.skew import deal, lookup
+from tradelake.llm.skew import deal, lookup, sharing_a_key
 from tradelake.staging import materialize, release
 
 Matcher = Callable[[pa.Array, np.ndarray], Iterator[tuple[np.ndarray, np.ndarray]]]
 """Takes the payloads of some tiles and the tiles' offsets, and yields the indexes of similar pairs within a tile."""
 
 _MEMBERS_AT_ONCE = 2_048
+_NODES_PER_SAMPLED_NODE = 32
 
 
 def link_buckets(
@@ -37,8 +38,9 @@ def link_buckets(
     and its ``weight``, of which a block holds about ``block_weight``. What the matcher compares is the column
     ``payload``; if it is large, ``with_payload`` can add it to just the rows that share a bucket.
     """
-    buckets = materialize(_shared_buckets(members, block_weight))
-    sharing = materialize(lookup(members, buckets, ["bucket"], "size").drop("size"))
+    collided = materialize(sharing_a_key(members, "bucket", F.col("node") % _NODES_PER_SAMPLED_NODE == 0))
+    buckets = materialize(_shared_buckets(collided, block_weight))
+    sharing = materialize(lookup(collided, buckets, ["bucket"], "size").drop("size"))
     loaded = with_payload(sharing)
     is_hub = F.col("node") == F.col("hub")
     own_blocks = F.when(is_hub, F.sequence(F.lit(0), F.col("blocks") - 1)).otherwise(F.array(_one_of("blocks")))
@@ -49,19 +51,19 @@ def link_buckets(
         known = components.select(F.col("component").alias("low"), F.col("node").alias("high"))
         tiles = _open_tiles(loaded.where("blocks > 1"), components, block_weight)
         components = connected_components(known.unionByName(_links(tiles, matcher)))
-    release(buckets, sharing)
+    release(collided, buckets, sharing)
     return components
 
 
 def _shared_buckets(members: DataFrame, block_weight: int) -> DataFrame:
-    """The buckets with several members. Of those with the very same members, one is enough."""
+    """One row per bucket. Of those with the very same members, one is enough."""
     buckets = members.groupBy("bucket").agg(
         F.count("*").alias("size"),
         F.bit_xor("node").alias("membership"),
         F.max_by("node", "copies").alias("hub"),
         F.ceil(F.sum("weight") / block_weight).alias("blocks"),
     )
-    return buckets.where("size > 1").dropDuplicates(["size", "membership"]).drop("membership")
+    return buckets.dropDuplicates(["size", "membership"]).drop("membership")
 
 
 def _open_tiles(members: DataFrame, components: DataFrame, block_weight: int) -> DataFrame:

@@ -65,10 +65,10 @@ def remove_repeated_paragraphs(
     )
     originals = materialize(_originals(distinct, components))
     release(distinct)
-    repeats = lookup(_paragraphs(texts).drop("paragraph"), originals, ["node"], "copies")
+    repeats = lookup(materialize(_paragraphs(texts).drop("paragraph")), originals, ["node"], "copies")
     removals = materialize(_long_runs(repeats.where(F.struct("doc", "line") != F.col("original")), min_words))
 
-    rows = wrap(docs, document_key()).join(removals, "doc", "left")
+    rows = wrap(docs, document_key()).join(growing(removals), "doc", "left")
     shortened = let(lines("row.text"), lambda every: _without_lines(every, F.col("removed.line")))
     text = F.when(F.col("removed").isNull(), F.col("row.text")).otherwise(shortened)
     rest = rows.withColumns({"row": F.col("row").withField("text", text), "removed": F.coalesce("removed", F.array())})
@@ -121,7 +121,7 @@ def _with_shingles(members: DataFrame, distinct: DataFrame, texts: DataFrame, sh
         hashes, offsets, _ = shingles(pc.utf8_lower(paragraphs), shingle_words)
         return list_column(hashes, np.diff(offsets))
 
-    fetched = wanted.join(texts, "doc").select(F.inline(let(lines("text"), with_texts)))
+    fetched = growing(wanted).join(texts, "doc").select(F.inline(let(lines("text"), with_texts)))
     hashed = map_texts(fetched, "paragraph", "shingles", "array<long>", shingle_lists)
     payloads = hashed.select("node", F.array_distinct("shingles").alias("payload")).distinct()
     return members.join(materialize(payloads), "node")
