@@ -40,7 +40,7 @@ def table():
     counts = np.zeros(bit_models.SLOT_CELLS << SLOT_BITS, np.uint32)
     bit_models.count_cells(pa.array([text for _, text in TRAINING]), ORDERS, counts)
     assert counts.sum() == 2 * (len(ORDERS) + 1) * sum(len(text.encode()) + 1 for _, text in TRAINING)
-    return bit_models.log_odds(counts).view(np.uint32).ravel()
+    return bit_models.cell_contents(bit_models.log_odds(counts))
 
 
 def bits(table: np.ndarray, *texts: str) -> np.ndarray:
@@ -76,7 +76,7 @@ def test_familiar_text_is_cheap_and_the_mixer_learns_to_distrust_its_inputs_on_s
 
 def test_spark_trains_the_same_table_and_scores_each_text_as_if_it_were_alone(spark, table):
     model = train_context_model(documents(spark, TRAINING), ORDERS, SLOT_BITS)
-    assert np.array_equal(model.table.value, table)
+    assert np.array_equal(model.table(), table)
     rows = TRAINING * 7 + odd_rows()
     found = tuples(score_texts(documents(spark, rows), model), "doc.id", "score")
     alone = {text: -math.log10(2) * bits(table, text or "")[0] for _, text in set(rows)}

@@ -56,13 +56,19 @@ def count_cells(texts: pa.Array, orders: Sequence[int], counts: np.ndarray) -> N
 
 
 def log_odds(counts: np.ndarray) -> np.ndarray:
-    """For each cell of some slots, its four log-odds as signed bytes. They are 0 where nothing was counted."""
-    odds = np.empty((len(counts), 4), np.int8)
+    """Per slot, the log-odds of a 0 after each of the 15 possible beginnings of a half, as signed bytes."""
+    odds = []
     for bit in range(4):
-        halves = counts.reshape(-1, 2, 8 >> bit).sum(axis=2) + _PRIOR
-        scaled = np.clip(np.rint(_ODDS_SCALE * np.log(halves / halves[:, ::-1])), -127, 127)
-        odds[:, bit] = np.repeat(scaled.ravel(), 8 >> bit)
-    return odds
+        branches = counts.reshape(-1, 1 << bit, 2, 8 >> bit).sum(axis=3) + _PRIOR
+        odds.append(np.log(branches[..., 0] / branches[..., 1]))
+    return np.clip(np.rint(_ODDS_SCALE * np.hstack(odds)), -127, 127).astype(np.int8)
+
+
+def cell_contents(odds: np.ndarray) -> np.ndarray:
+    """Lay ``log_odds`` out for prediction: one word per cell, which is 0 where nothing was counted."""
+    value, bit = np.divmod(np.arange(4 * SLOT_CELLS), 4)
+    beginning, sign = (1 << bit) - 1 + (value >> (4 - bit)), 1 - 2 * (value >> (3 - bit) & 1)
+    return (odds.reshape(-1, SLOT_CELLS - 1).take(beginning, axis=1) * sign.astype(np.int8)).view(np.uint32).ravel()
 
 
 def code_lengths(texts: pa.Array, orders: Sequence[int], table: np.ndarray) -> np.ndarray:

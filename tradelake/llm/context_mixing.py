@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tradelake.llm.arrays import Batches, by_bytes
-from tradelake.llm.bit_models import HISTORY, SLOT_CELLS, code_lengths, count_cells, log_odds
+from tradelake.llm.bit_models import HISTORY, SLOT_CELLS, cell_contents, code_lengths, count_cells, log_odds
 from tradelake.llm.rows import document_key, key_type
 from tradelake.llm.skew import deal
 from tradelake.llm.text import or_empty
@@ -32,14 +32,22 @@ _BYTES_BEFORE_OVERFLOW = 1 << 30
 
 class ContextModel(NamedTuple):
     orders: tuple[int, ...]
-    table: Broadcast
+    slot_bits: int
+    pages: Broadcast
+    """The log-odds by page, 15 bytes for a slot. Only tasks lay them out as a table."""
+
+    def table(self) -> np.ndarray:
+        table = np.zeros(SLOT_CELLS << self.slot_bits, np.uint32)
+        for page, odds in self.pages.value.items():
+            table.reshape(-1, _PAGE_CELLS)[page] = cell_contents(np.frombuffer(odds, np.int8))
+        return table
 
 
 def train_context_model(docs: DataFrame, orders: tuple[int, ...] = (2, 4), slot_bits: int = 20) -> ContextModel:
     """Count every byte of every text after its last ``order`` bytes, for each order, and after its word so far.
 
-    All contexts hash into ``2 ** slot_bits`` slots of 64 bytes. That bounds the memory of a task and the size of
-    the broadcast model, at 64 MB by default. Tasks count their own texts, and the tables are added up page by page.
+    All contexts hash into ``2 ** slot_bits`` slots of 64 bytes. By default that bounds a task's table at 64 MB
+    and the broadcast model at 15 MB. Tasks count their own texts, and the tables are added up page by page.
     """
     if slot_bits not in _SLOT_BITS:
         raise ValueError(f"slot_bits must lie between {_SLOT_BITS[0]} and {_SLOT_BITS[-1]}, got {slot_bits!r}")
@@ -59,10 +67,7 @@ def train_context_model(docs: DataFrame, orders: tuple[int, ...] = (2, 4), slot_
 
     pages = docs.select(or_empty("text").alias("text")).mapInArrow(count, "page long, counts binary")
     summed = deal(pages, "page").sortWithinPartitions("page").mapInArrow(_summed_odds, "page long, odds binary")
-    table = np.zeros(SLOT_CELLS << slot_bits, np.uint32)
-    for page, odds in summed.collect():
-        table.reshape(-1, _PAGE_CELLS)[page] = np.frombuffer(odds, np.uint32)
-    return ContextModel(tuple(orders), docs.sparkSession.sparkContext.broadcast(table))
+    return ContextModel(tuple(orders), slot_bits, docs.sparkSession.sparkContext.broadcast(dict(summed.collect())))
 
 
 def score_texts(docs: DataFrame, model: ContextModel) -> DataFrame:
@@ -72,11 +77,11 @@ def score_texts(docs: DataFrame, model: ContextModel) -> DataFrame:
     text starts with a fresh mixer, so its score does not depend on the other rows, and repeated rows score alike.
     A model trained on nothing spends eight bits on every byte.
     """
-    orders, table = model
 
     def score(batches: Batches) -> Iterator[pa.RecordBatch]:
+        table = model.table()
         for batch in by_bytes(batches, "text", _BYTES_AT_ONCE):
-            yield batch.drop_columns("text").append_column("bits", code_lengths(batch["text"], orders, table.value))
+            yield batch.drop_columns("text").append_column("bits", code_lengths(batch["text"], model.orders, table))
 
     texts = docs.select(document_key(), or_empty("text").alias("text"))
     texts = texts.withColumn("n_bytes", F.octet_length("text") + 1)
