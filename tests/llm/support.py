@@ -11,7 +11,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tests.support import frame
+from tests.support import NO_BROADCASTS, frame, settings
 
 COLUMNS = ("doc_id", "text", "lang", "source")
 CLASHING = ("doc", "row", "result", "bytes", "size", "count", "node", "uses", "slice", "kept", "a.b")
@@ -49,6 +49,18 @@ def odd_rows(long_words: int = 20_000) -> list[tuple]:
     ]
 
 
+def text_shuffles(rows: DataFrame) -> int:
+    """How many shuffles carry the texts when no table is small enough to be broadcast."""
+
+    def count(node) -> int:
+        children = node.children()
+        carries_texts = node.nodeName() == "Exchange" and "text:string" in node.schema().catalogString()
+        return carries_texts + sum(count(children.apply(number)) for number in range(children.size()))
+
+    with settings(rows.sparkSession, NO_BROADCASTS | {"spark.sql.adaptive.enabled": "false"}):
+        return count(rows.select("*")._jdf.queryExecution().executedPlan())
+
+
 def sample(data_dir: str, table: str, *columns: str) -> list[tuple]:
     rows = pq.read_table(f"{data_dir}/{table}.parquet", columns=list(columns)).to_pylist()
     return [tuple(row.values()) for row in rows]

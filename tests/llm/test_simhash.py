@@ -5,7 +5,7 @@ import numpy as np
 import pytest
 import xxhash
 
-from tests.llm.support import classes, documents, lower_ascii, odd_rows, prose, sample, shingles, split
+from tests.llm.support import classes, documents, lower_ascii, odd_rows, prose, sample, shingles, split, text_shuffles
 from tests.support import assert_same_rows, frame, tuples
 from tradelake.llm.bit_planes import close_pairs
 from tradelake.llm.components import connected_components
@@ -66,6 +66,7 @@ def test_one_row_of_each_class_stays(spark):
     kept = drop_near_duplicates(docs)
     assert kept.dtypes == docs.dtypes
     assert tuples(kept, "doc_id", "doc") == [(None, "theirs"), (3, "theirs"), (8, "theirs")]
+    assert text_shuffles(kept) == 1
 
 
 def test_an_empty_table_has_no_classes(spark):

@@ -21,6 +21,16 @@ def wrap(rows: DataFrame, *columns: Column) -> DataFrame:
     return rows.select(F.struct("*").alias("row"), *columns)
 
 
+def wrap_distinct(rows: DataFrame, *content: str) -> DataFrame:
+    """One wrapped row for each key ``doc``.
+
+    Every task drops its own repeats before the shuffle, so a row that occurs very often overloads none. An inner
+    join to stored keys shares that shuffle, provided that the key's fields are nullable on both sides.
+    """
+    wrapped = wrap(rows, document_key(*content))
+    return wrapped.withColumn("doc", F.col("doc").cast(key_type(wrapped))).dropDuplicates(["doc"])
+
+
 def unwrap(rows: DataFrame, *kept: str, **computed: Column) -> DataFrame:
     """The wrapped input columns, followed by the results. A result takes the place of an input of its name."""
     results = {name: F.col(name) for name in kept} | computed

@@ -12,16 +12,16 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tradelake.arguments import require_positive
 from tradelake.llm.arrays import map_texts, offsets_of, spread
 from tradelake.llm.bit_planes import BITS, close_pairs
 from tradelake.llm.linking import link_buckets
-from tradelake.llm.rows import document_key, unwrap, wrap
+from tradelake.llm.rows import document_key, unwrap, wrap_distinct
 from tradelake.llm.shingles import shingles
-from tradelake.llm.skew import lookup
+from tradelake.llm.skew import growing, lookup
 from tradelake.staging import materialize
 
 _UNRELATED_PER_BUCKET = 256
@@ -77,9 +77,8 @@ def near_duplicate_classes(
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 4, max_distance: int = 4) -> DataFrame:
     """The input row of each class's representative. If that row occurs several times, it stays once."""
     classes = near_duplicate_classes(docs, shingle_words, max_distance)
-    kept = wrap(docs, document_key()).join(classes.where("doc = representative"), "doc", "left_semi")
-    occurrence = F.row_number().over(Window.partitionBy("doc").orderBy("doc"))
-    return unwrap(kept.withColumn("occurrence", occurrence).where("occurrence = 1"))
+    representatives = classes.select(F.col("representative").alias("doc")).distinct()
+    return unwrap(wrap_distinct(docs).join(growing(representatives), "doc"))
 
 
 def bucket_masks(max_distance: int, fingerprints: int) -> list[int]:
