@@ -3,7 +3,7 @@ from itertools import accumulate, cycle
 
 import pytest
 
-from tests.llm.support import documents, odd_rows, prose, sample, split
+from tests.llm.support import documents, odd_rows, prose, sample, split, text_shuffles
 from tests.support import assert_same_rows, settings, tuples
 from tradelake.llm.mixing import cycled_weights, mix_sources, mixed_documents, named_weights
 from tradelake.llm.queries import source_mixing
@@ -87,6 +87,7 @@ def test_whole_documents_are_repeated_or_left_out(spark):
     mixed = mixed_documents(docs, mix_sources(docs, named_weights({"up": 1, None: 1}), max_epochs=2))
     assert mixed.dtypes == docs.dtypes
     assert tuples(mixed, "doc_id", "text", "size") == [(None, "d", "theirs")] * 2 + [(1, "a b", "theirs")] * 4
+    assert text_shuffles(mixed) == 1
 
 
 def test_an_empty_table_gives_an_empty_mix(spark):

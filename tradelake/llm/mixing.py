@@ -15,8 +15,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tradelake.arguments import require_not_negative, require_positive
-from tradelake.llm.rows import document_key, unwrap, wrap
-from tradelake.llm.skew import lookup, shuffle_partitions, with_range_slices, with_totals_before
+from tradelake.llm.rows import document_key, unwrap, wrap_distinct
+from tradelake.llm.skew import growing, lookup, shuffle_partitions, with_range_slices, with_totals_before
 from tradelake.llm.text import word_count
 from tradelake.staging import materialize
 
@@ -104,7 +104,7 @@ def mixed_documents(docs: DataFrame, mixture: Mixture) -> DataFrame:
     """
     passes = mixture.schedule.groupBy("doc", "row_id", "epoch", "size").agg(F.sum("n_words").alias("taken"))
     uses = passes.where("2 * taken >= size").groupBy("doc").agg(F.count("*").alias("uses"))
-    rows = wrap(docs, document_key("source")).join(uses, "doc").dropDuplicates(["doc"])
+    rows = wrap_distinct(docs, "source").join(growing(uses), "doc")
     return unwrap(rows.withColumn("use", F.explode(F.sequence(F.lit(1), "uses"))))
 
 
