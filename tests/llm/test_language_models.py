@@ -1,6 +1,7 @@
 import math
+import re
 import zlib
-from collections import Counter
+from collections import Counter, defaultdict
 
 import numpy as np
 import pyarrow as pa
@@ -13,7 +14,7 @@ from tradelake.llm.context_mixing import score_texts, train_context_model
 from tradelake.llm.queries import language_model_scores
 from tradelake.llm.unigram import count_tokens, score_unigrams
 
-ORDERS, SLOT_BITS = (2, 4), 14
+ORDERS = (2, 4)
 TRAINING = [(n, " ".join(prose(n * word % 37, 1) for word in range(80)).title()) for n in range(60)]
 
 
@@ -36,14 +37,20 @@ def unigram_by_hand(training: list[tuple], rows: list[tuple]) -> list[tuple]:
 
 
 @pytest.fixture(scope="module")
-def table():
-    counts = np.zeros(bit_models.SLOT_CELLS << SLOT_BITS, np.uint32)
-    bit_models.count_cells(pa.array([text for _, text in TRAINING]), ORDERS, counts)
-    assert counts.sum() == 2 * (len(ORDERS) + 1) * sum(len(text.encode()) + 1 for _, text in TRAINING)
-    return bit_models.cell_contents(bit_models.log_odds(counts))
+def contexts():
+    parts = bit_models.count_bytes(pa.array([text for _, text in TRAINING]), ORDERS)
+    context, byte, count = (column.to_numpy() for column in pa.Table.from_batches(parts).sort_by("context").columns)
+    assert count.sum() == (len(ORDERS) + 1) * sum(len(text.encode()) + 1 for _, text in TRAINING)
+    keys, starts = np.unique(context, return_index=True)
+    return pa.table({"context": keys, **bit_models.context_odds(byte, count, np.append(starts, len(context)))})
 
 
-def bits(table: np.ndarray, *texts: str) -> np.ndarray:
+@pytest.fixture(scope="module")
+def table(contexts):
+    return bit_models.ContextTable(contexts)
+
+
+def bits(table: bit_models.ContextTable, *texts: str) -> np.ndarray:
     return bit_models.code_lengths(pa.array(texts), ORDERS, table)
 
 
@@ -74,18 +81,45 @@ def test_familiar_text_is_cheap_and_the_mixer_learns_to_distrust_its_inputs_on_s
     assert adaptive[1] < refined_only[1] < bits(table, strange)[0]
 
 
-def test_spark_trains_the_same_table_and_scores_each_text_as_if_it_were_alone(spark, table):
-    model = train_context_model(documents(spark, TRAINING), ORDERS, SLOT_BITS)
-    assert np.array_equal(model.table(), table)
+@pytest.mark.parametrize("broadcast_bytes", [0, 5_000, 1 << 20])
+def test_spark_trains_the_same_table_and_scores_each_text_as_if_it_were_alone(spark, contexts, table, broadcast_bytes):
+    model = train_context_model(documents(spark, TRAINING), ORDERS)
+    assert model.contexts.drop("uses").toArrow().sort_by("context").to_pylist() == contexts.to_pylist()
     rows = TRAINING * 7 + odd_rows()
-    found = tuples(score_texts(documents(spark, rows), model), "doc.id", "score")
+    found = tuples(score_texts(documents(spark, rows), model, broadcast_bytes), "doc.id", "score")
     alone = {text: -math.log10(2) * bits(table, text or "")[0] for _, text in set(rows)}
     expected = sorted(((doc_id, alone[text]) for doc_id, text in rows), key=lambda row: (row[0] is not None, row))
     assert [score for _, score in found] == pytest.approx([score for _, score in expected], rel=1e-6)
 
 
+def test_every_context_has_counts_of_its_own(spark):
+    rows, followers = odd_rows(2_000), defaultdict(list)
+    for _, text in rows:
+        data = bytes(8) + lower_ascii(text).encode() + b"\xff"
+        for at in range(8, len(data)):
+            word = re.split(rb"[\x00- ]", data[at - 8 : at])[-1]
+            for context in enumerate([data[at - 2 : at], data[at - 4 : at], word]):
+                followers[context].append(divmod(data[at], 16))
+
+    def odds(halves: list[tuple]) -> bytes:
+        highs = [high for high, _ in halves]
+        slots = [highs, *([low for high, low in halves if high == seen] for seen in sorted(set(highs)))]
+        return bit_models.log_odds(np.array([np.bincount(slot, minlength=16) for slot in slots])).tobytes()
+
+    found = train_context_model(documents(spark, rows), ORDERS).contexts.collect()
+    expected = Counter((len(halves), odds(halves)) for halves in followers.values())
+    assert Counter((row.uses, bytes(row.odds)) for row in found) == expected
+
+
+def test_contexts_never_seen_predict_nothing_however_many_others_were(spark):
+    model = train_context_model(documents(spark, [(n, prose(n, 10_000)) for n in range(6)]))
+    digits = "".join(map(str, range(1_000)))
+    scores = dict(tuples(score_texts(documents(spark, [(1, "0"), (2, digits)]), model), "doc.id", "score"))
+    assert (scores[1] - scores[2]) / math.log10(2) == pytest.approx(8 * (len(digits) - 1), abs=0.01)
+
+
 def test_an_untrained_model_spends_eight_bits_on_every_byte(spark):
-    model = train_context_model(documents(spark, []), ORDERS, SLOT_BITS)
+    model = train_context_model(documents(spark, []), ORDERS)
     assert tuples(score_texts(documents(spark, [(1, None), (2, "abc")]), model), "bits_per_byte") == [(8,), (8,)]
     assert score_texts(documents(spark, []), model).collect() == []
 

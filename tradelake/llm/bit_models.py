@@ -1,20 +1,22 @@
 """The arithmetic of context mixing, for many texts at a time.
 
-A byte is coded as two halves of four bits. For each half, every context hashes to a *slot* of 16 *cells*, one per
-value of the half. Training counts the cells. For prediction a cell holds, for each of its four bits, the log-odds
-that the bit is what it is, given the context and the bits before it. One lookup thus serves four predictions.
+A byte is coded as two halves of four bits. Every context has a *slot* for the high half, and one for the low half
+after each high half that followed it in training. A slot has 16 *cells*, one per value of the half. A cell holds, for
+each of its four bits, the log-odds that the bit is what it is, given the context and the bits before it. One lookup
+thus serves four predictions.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
 
-from tradelake.llm.arrays import eight_bytes_at, flat_bytes
+from tradelake.llm.arrays import byte_column, eight_bytes_at, flat_bytes, offsets_of, scramble, spread
 
 SLOT_CELLS = 16
 HISTORY = 8
@@ -22,7 +24,8 @@ HISTORY = 8
 _END = 0xFF
 _PRIOR = 0.2
 _ODDS_SCALE = 12
-_COUNTED_AT_ONCE = 1 << 15
+_COUNTED_AT_ONCE = 1 << 22
+_CONTEXTS_AT_ONCE = 1 << 13
 _STEP_BYTES = 128
 _LANES = 128
 _KNOTS = (1.0, 3.0)
@@ -30,6 +33,32 @@ _MIXER_RATE, _REFINER_RATE = 1.5e-3, 5e-4
 _ODDS_LIMIT = 30.0
 
 
+class ContextTable:
+    """Rows of ``context``, ``highs`` and ``odds``, laid out for prediction. Any other context predicts nothing."""
+
+    def __init__(self, *parts: pa.Table):
+        batches = [batch for part in parts for batch in part.to_batches(_CONTEXTS_AT_ONCE) if len(batch)]
+        keys = np.concatenate([np.empty(0, np.int64), *(batch["context"].to_numpy() for batch in batches)])
+        self.keys = pd.Index(scramble(keys.view(np.uint64)))
+        # One more row, with an empty slot, stands for all unknown contexts.
+        self.highs = np.concatenate([*(batch["highs"].to_numpy() for batch in batches), [0]]).astype(np.uint16)
+        self.first_slots = offsets_of(1 + np.bitwise_count(self.highs[:-1]))
+        self.cells, done = np.zeros(SLOT_CELLS * (self.first_slots[-1] + 1), np.uint32), 0
+        for batch in batches:
+            cells = cell_contents(flat_bytes(batch["odds"])[0].view(np.int8))
+            self.cells[done : done + len(cells)] = cells
+            done += len(cells)
+
+    def predict(self, keys: np.ndarray, current: np.ndarray) -> np.ndarray:
+        """The cell contents of each ``current`` byte in its context, by half and position."""
+        row = self.keys.get_indexer(scramble(keys.view(np.uint64)))
+        first, highs = self.first_slots[row], self.highs[row]
+        high, low = current >> 4, current & 15
+        flag = np.uint16(1) << high
+        second = np.where(highs & flag, first + 1 + np.bitwise_count(highs & (flag - 1)), self.first_slots[-1])
+        return self.cells.take(np.stack([SLOT_CELLS * first + high, SLOT_CELLS * second + low]))
+
+
 def as_stream(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The texts' lower-case bytes in one array, with where each starts and how long it is.
 
@@ -42,17 +71,31 @@ def as_stream(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return stream, HISTORY + offsets[:-1] + len(separator) * np.arange(len(texts)), np.diff(offsets) + 1
 
 
-def count_cells(texts: pa.Array, orders: Sequence[int], counts: np.ndarray) -> None:
-    """Add every byte of the texts, in every context, to ``counts``."""
-    stream, starts, lengths = as_stream(texts)
-    end = starts[-1] + lengths[-1]
-    is_text = np.ones(end, bool)
-    is_text[starts[:, None] - 1 - np.arange(HISTORY)] = False
-    for start in range(HISTORY, end, _COUNTED_AT_ONCE):
-        stop = min(start + _COUNTED_AT_ONCE, end)
-        ones = is_text[start:stop].astype(counts.dtype)
-        for cells in _cells(stream[start - HISTORY : stop], orders, len(counts)).reshape(-1, stop - start):
-            np.add.at(counts, cells, ones)
+def count_bytes(texts: pa.Array, orders: Sequence[int]) -> Iterator[pa.RecordBatch]:
+    """The ``count`` of each ``byte`` after each ``context``, in parts that have yet to be added up."""
+    for keys, current in _occurrences(texts, orders):
+        encoded = pa.array(keys).dictionary_encode()
+        pairs, counts = np.unique(encoded.indices.to_numpy() << 8 | current, return_counts=True)
+        yield pa.record_batch({"context": encoded.dictionary.take(pairs >> 8), "byte": pairs & 255, "count": counts})
+
+
+def distinct_contexts(texts: pa.Array, orders: Sequence[int]) -> pa.Array:
+    """The keys of all contexts that scoring these texts looks up."""
+    return pc.unique(pa.chunked_array([pc.unique(keys) for keys, _ in _occurrences(texts, orders)]))
+
+
+def context_odds(byte: np.ndarray, count: np.ndarray, offsets: np.ndarray) -> dict[str, np.ndarray | pa.Array]:
+    """From each context's counted bytes: ``highs``, with a bit for every high half seen, and its slots' ``odds``."""
+    row, high, low = spread(np.diff(offsets))[0], byte >> 4, byte & 15
+    highs = np.bitwise_or.reduceat(1 << high, offsets[:-1])
+    first_slots = offsets_of(1 + np.bitwise_count(highs))
+    first = first_slots[row]
+    second = first + 1 + np.bitwise_count(highs[row] & ((1 << high) - 1))
+    counts = np.zeros(SLOT_CELLS * first_slots[-1], np.int64)
+    np.add.at(counts, SLOT_CELLS * first + high, count)
+    np.add.at(counts, SLOT_CELLS * second + low, count)
+    odds = byte_column(log_odds(counts).ravel(), (SLOT_CELLS - 1) * first_slots)
+    return {"highs": highs.astype(np.int32), "odds": odds}
 
 
 def log_odds(counts: np.ndarray) -> np.ndarray:
@@ -71,7 +114,7 @@ def cell_contents(odds: np.ndarray) -> np.ndarray:
     return (odds.reshape(-1, SLOT_CELLS - 1).take(beginning, axis=1) * sign.astype(np.int8)).view(np.uint32).ravel()
 
 
-def code_lengths(texts: pa.Array, orders: Sequence[int], table: np.ndarray) -> np.ndarray:
+def code_lengths(texts: pa.Array, orders: Sequence[int], table: ContextTable) -> np.ndarray:
     """The bits that each text takes. Texts of similar length advance side by side, each with its own mixer."""
     stream, starts, lengths = as_stream(texts)
     steps = sliding_window_view(stream, HISTORY + _STEP_BYTES)
@@ -88,35 +131,41 @@ def code_lengths(texts: pa.Array, orders: Sequence[int], table: np.ndarray) -> n
     return bits
 
 
-def _cells(stream: np.ndarray, orders: Sequence[int], table_size: int) -> np.ndarray:
-    """The cell of every byte after the first eight, by context, half and position.
+def _occurrences(texts: pa.Array, orders: Sequence[int]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Every byte of the texts with the key of its context, for one kind of context and one stretch at a time."""
+    stream, starts, lengths = as_stream(texts)
+    end = starts[-1] + lengths[-1]
+    is_text = np.ones(end, bool)
+    is_text[starts[:, None] - 1 - np.arange(HISTORY)] = False
+    for start in range(HISTORY, end, _COUNTED_AT_ONCE):
+        stop = min(start + _COUNTED_AT_ONCE, end)
+        current = stream[start:stop][is_text[start:stop]]
+        for keys in _contexts(stream[start - HISTORY : stop], orders):
+            yield keys[is_text[start:stop]], current
+
+
+def _contexts(stream: np.ndarray, orders: Sequence[int]) -> Iterator[np.ndarray]:
+    """For each kind of context, its 64-bit key at every byte after the first eight.
 
-    The contexts are the last ``order`` bytes for each order, and up to eight bytes of the word so far.
+    The contexts are the last ``order`` bytes for each order, and up to eight bytes of the word so far. A key is
+    those bytes themselves plus a number that sets the kinds far apart.
     """
-    history, current = eight_bytes_at(stream)[:-1].copy(), stream[HISTORY:].astype(np.uint64)
-    in_word, word_bytes = np.ones(len(current), bool), np.zeros(len(current), np.uint8)
+    history = eight_bytes_at(stream)[:-1]
+    in_word, word_bytes = np.ones(len(history), bool), np.zeros(len(history), np.uint8)
     for back in range(1, HISTORY + 1):
         in_word &= stream[HISTORY - back : -back] > ord(" ")
         word_bytes += in_word
-    high, low = current >> 4, current & 15
-    after_high = (high + 1) * np.uint64(0x9E3779B1 * SLOT_CELLS) & (table_size - 1) | low
-
-    cells = np.empty((len(orders) + 1, 2, len(current)), np.uint64)
     for number, context_bytes in enumerate([*orders, word_bytes]):
-        slot = history >> 8 * (HISTORY - context_bytes)
-        slot += np.uint64((number + 1) * 0x0123456789ABCDEF)
-        slot *= np.uint64(0x9E3779B97F4A7C15)
-        slot >>= 64 - (table_size - 1).bit_length()
-        slot &= np.uint64(table_size - SLOT_CELLS)
-        np.bitwise_or(slot, high, out=cells[number, 0])
-        np.bitwise_xor(slot, after_high, out=cells[number, 1])
-    return cells.view(np.int64)
+        keys = history >> 8 * (HISTORY - context_bytes)
+        keys += np.uint64((number + 1) * 0x0123456789ABCDEF)
+        yield keys.view(np.int64)
 
 
-def _predictions(steps: np.ndarray, orders: Sequence[int], table: np.ndarray) -> np.ndarray:
+def _predictions(steps: np.ndarray, orders: Sequence[int], table: ContextTable) -> np.ndarray:
     """The cell contents for one step of each lane, by context, half, lane and position."""
-    cells = _cells(np.concatenate([np.zeros(HISTORY, np.uint8), steps.ravel()]), orders, len(table))
-    return table.take(cells).reshape(-1, 2, *steps.shape)[..., HISTORY:]
+    stream = np.concatenate([np.zeros(HISTORY, np.uint8), steps.ravel()])
+    cells = np.stack([table.predict(keys, stream[HISTORY:]) for keys in _contexts(stream, orders)])
+    return cells.reshape(-1, 2, *steps.shape)[..., HISTORY:]
 
 
 class _Mixers:

@@ -1,6 +1,6 @@
 """A byte-level language model in the manner of the PAQ compressors (Mahoney, 2005).
 
-Several predictors give the odds of the next bit, each from its own hashed context. They are counted over the whole
+Several predictors give the odds of the next bit, each from its own context. They are counted exactly over the whole
 training corpus. While a text is read, a logistic mixer learns online how far to trust each (see ``bit_models``).
 """
 
@@ -8,101 +8,103 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from itertools import groupby
-from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tradelake.llm.arrays import Batches, by_bytes
-from tradelake.llm.bit_models import HISTORY, SLOT_CELLS, cell_contents, code_lengths, count_cells, log_odds
+from tradelake.arguments import require_not_negative
+from tradelake.llm.arrays import Batches, by_bytes, flat_lists, list_column
+from tradelake.llm.bit_models import HISTORY, ContextTable, code_lengths, context_odds, count_bytes, distinct_contexts
 from tradelake.llm.rows import document_key, key_type
-from tradelake.llm.skew import deal
+from tradelake.llm.skew import growing
 from tradelake.llm.text import or_empty
+from tradelake.staging import materialize, release
 
-_SLOT_BITS = range(10, 25)
-_PAGE_CELLS = SLOT_CELLS << _SLOT_BITS.start
 _BYTES_AT_ONCE = 32 << 20
-_BYTES_BEFORE_OVERFLOW = 1 << 30
+_PREDICTOR = "context", "highs", "odds"
 
 
 class ContextModel(NamedTuple):
     orders: tuple[int, ...]
-    slot_bits: int
-    pages: Broadcast
-    """The log-odds by page, 15 bytes for a slot. Only tasks lay them out as a table."""
+    contexts: DataFrame
+    """Every ``context`` of the training texts, with its number of ``uses``, its ``highs`` and its ``odds``."""
 
-    def table(self) -> np.ndarray:
-        table = np.zeros(SLOT_CELLS << self.slot_bits, np.uint32)
-        for page, odds in self.pages.value.items():
-            table.reshape(-1, _PAGE_CELLS)[page] = cell_contents(np.frombuffer(odds, np.int8))
-        return table
 
-
-def train_context_model(docs: DataFrame, orders: tuple[int, ...] = (2, 4), slot_bits: int = 20) -> ContextModel:
+def train_context_model(docs: DataFrame, orders: tuple[int, ...] = (2, 4)) -> ContextModel:
     """Count every byte of every text after its last ``order`` bytes, for each order, and after its word so far.
 
-    All contexts hash into ``2 ** slot_bits`` slots of 64 bytes. By default that bounds a task's table at 64 MB
-    and the broadcast model at 15 MB. Tasks count their own texts, and the tables are added up page by page.
+    Each context gets a row of its own, so the model grows with the corpus.
     """
-    if slot_bits not in _SLOT_BITS:
-        raise ValueError(f"slot_bits must lie between {_SLOT_BITS[0]} and {_SLOT_BITS[-1]}, got {slot_bits!r}")
     if not orders or not all(0 <= order <= HISTORY for order in orders):
         raise ValueError(f"orders must be numbers from 0 to {HISTORY}, got {orders!r}")
 
     def count(batches: Batches) -> Iterator[pa.RecordBatch]:
-        counts, counted = np.zeros(SLOT_CELLS << slot_bits, np.uint32), 0
         for batch in by_bytes(batches, "text", _BYTES_AT_ONCE):
-            count_cells(batch["text"], orders, counts)
-            counted += batch.nbytes
-            if counted > _BYTES_BEFORE_OVERFLOW:
-                yield _pages(counts)
-                counts[:] = counted = 0
-        if counted:
-            yield _pages(counts)
+            yield from count_bytes(batch["text"], orders)
 
-    pages = docs.select(or_empty("text").alias("text")).mapInArrow(count, "page long, counts binary")
-    summed = deal(pages, "page").sortWithinPartitions("page").mapInArrow(_summed_odds, "page long, odds binary")
-    return ContextModel(tuple(orders), slot_bits, docs.sparkSession.sparkContext.broadcast(dict(summed.collect())))
+    partial = docs.select(or_empty("text").alias("text")).mapInArrow(count, "context long, byte int, count long")
+    counts = partial.groupBy("context", "byte").agg((F.sum("count") * 256 + F.col("byte")).alias("counted"))
+    grouped = counts.repartition("context").groupBy("context").agg(F.collect_list("counted").alias("counted"))
+    contexts = grouped.mapInArrow(_with_odds, "context long, uses long, highs int, odds binary")
+    return ContextModel(tuple(orders), materialize(contexts))
 
 
-def score_texts(docs: DataFrame, model: ContextModel) -> DataFrame:
+def score_texts(docs: DataFrame, model: ContextModel, broadcast_bytes: int = 15 << 20) -> DataFrame:
     """Per document: its key ``doc``, the log10 probability of its text as ``score``, and its ``bits_per_byte``.
 
     The text is read as UTF-8 with A to Z lower-cased, plus one end byte, which is all that a null text has. Every
     text starts with a fresh mixer, so its score does not depend on the other rows, and repeated rows score alike.
     A model trained on nothing spends eight bits on every byte.
-    """
 
-    def score(batches: Batches) -> Iterator[pa.RecordBatch]:
-        table = model.table()
-        for batch in by_bytes(batches, "text", _BYTES_AT_ONCE):
-            yield batch.drop_columns("text").append_column("bits", code_lengths(batch["text"], model.orders, table))
+    The most frequent contexts, with up to ``broadcast_bytes`` of odds, go to every task. Each block of texts gets
+    the others that it needs by a join, so that number changes no result and frequent contexts cause no skew.
+    """
+    require_not_negative(broadcast_bytes=broadcast_bytes)
+    orders, contexts = model
+    is_frequent = F.col("uses") > _most_uses_joined(contexts, broadcast_bytes)
+    shared = docs.sparkSession.sparkContext.broadcast(contexts.where(is_frequent).select(*_PREDICTOR).toArrow())
+
+    def in_blocks(batches: Batches) -> Iterator[pa.RecordBatch]:
+        for number, batch in enumerate(by_bytes(batches, "text", _BYTES_AT_ONCE)):
+            needed = distinct_contexts(batch["text"], orders)
+            rare = np.sort(needed.filter(pc.invert(pc.is_in(needed, shared.value["context"]))).to_numpy())
+            # The contexts belong to the whole block. Each row carries an equal share, so that none gets large.
+            shares = list_column(rare, np.diff(len(rare) * np.arange(len(batch) + 1) // len(batch)))
+            yield batch.append_column("block", pa.array(np.full(len(batch), number))).append_column("rare", shares)
+
+    def score(block: pa.Table, rare: pa.Table) -> pa.Table:
+        bits = code_lengths(block["text"].combine_chunks(), orders, ContextTable(shared.value, rare))
+        n_bytes = pc.binary_length(block["text"]).to_numpy() + 1
+        return pa.table({"doc": block["doc"], "score": -math.log10(2) * bits, "bits_per_byte": bits / n_bytes})
 
     texts = docs.select(document_key(), or_empty("text").alias("text"))
-    texts = texts.withColumn("n_bytes", F.octet_length("text") + 1)
-    return texts.mapInArrow(score, f"doc {key_type(texts)}, n_bytes int, bits double").select(
-        "doc",
-        (-math.log10(2) * F.col("bits")).alias("score"),
-        (F.col("bits") / F.col("n_bytes")).alias("bits_per_byte"),
-    )
-
-
-def _pages(counts: np.ndarray) -> pa.RecordBatch:
-    pages = counts.reshape(-1, _PAGE_CELLS)
-    used = np.flatnonzero(pages.any(axis=1))
-    packed = [pa.compress(pages[page], "zstd", asbytes=True) for page in used]
-    return pa.record_batch({"page": used, "counts": pa.array(packed, pa.binary())})
-
-
-def _summed_odds(batches: Batches) -> Iterator[pa.RecordBatch]:
-    rows = (row for batch in batches for row in zip(batch["page"].to_pylist(), batch["counts"], strict=True))
-    for page, parts in groupby(rows, itemgetter(0)):
-        total = np.zeros(_PAGE_CELLS, np.int64)
-        for _, packed in parts:
-            total += np.frombuffer(pa.decompress(packed.as_buffer(), 4 * _PAGE_CELLS, "zstd"), np.uint32)
-        yield pa.record_batch({"page": [page], "odds": [log_odds(total).tobytes()]})
+    blocks = texts.mapInArrow(in_blocks, f"doc {key_type(texts)}, text string, block long, rare array<long>")
+    blocks = materialize(blocks.withColumn("block", F.shiftleft("block", 32) + F.spark_partition_id()))
+    wanted = blocks.select("block", F.explode("rare").alias("context"))
+    fetched = materialize(wanted.join(growing(contexts.where(~is_frequent)), "context").select("block", *_PREDICTOR))
+    paired = blocks.drop("rare").groupBy("block").cogroup(fetched.groupBy("block"))
+    scores = materialize(paired.applyInArrow(score, f"doc {key_type(texts)}, score double, bits_per_byte double"))
+    release(blocks, fetched)
+    return scores
+
+
+def _with_odds(batches: Batches) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        counted, offsets = flat_lists(batch["counted"])
+        count, byte = np.divmod(counted.to_numpy(), 256)
+        uses = np.add.reduceat(count, offsets[:-1])
+        yield pa.record_batch({"context": batch["context"], "uses": uses, **context_odds(byte, count, offsets)})
+
+
+def _most_uses_joined(contexts: DataFrame, broadcast_bytes: int) -> int:
+    """A number of uses such that the odds of all contexts with more fit into ``broadcast_bytes``."""
+    levels = contexts.groupBy(F.floor(8 * F.log2("uses"))).agg(F.max("uses"), F.sum(F.length("odds")))
+    for _, uses, n_bytes in sorted(levels.collect(), reverse=True):
+        broadcast_bytes -= n_bytes
+        if broadcast_bytes < 0:
+            return uses
+    return 0
