@@ -1,5 +1,6 @@
 import random
 import re
+from collections import Counter
 from itertools import groupby
 
 import pytest
@@ -28,10 +29,18 @@ def by_comparing_all_paragraphs(rows: list[tuple]) -> list[tuple]:
     for doc_id, text in rows:
         numbered, removed = list(enumerate((text or "").split("\n"))), []
         paragraphs = [(number, len(split(line)), *original[line]) for number, line in numbered if split(line)]
+        short_runs, taken = [], Counter()
         for repeats, run in groupby(paragraphs, lambda paragraph, own=doc_id: paragraph[2:] != (own, paragraph[0])):
             run = list(run)
-            if repeats and sum(paragraph[1] for paragraph in run) >= 50:
+            if repeats and (sum(paragraph[1] for paragraph in run) >= 50 or run == paragraphs):
                 removed += run
+            elif repeats:
+                short_runs.append(run)
+                for _, n_words, source, _ in run:
+                    taken[source] += n_words
+        for run in short_runs:
+            if any(taken[source] >= 20 for _, _, source, _ in run):
+                removed = sorted(removed + run)
         kept = "\n".join(line for number, line in numbered if number not in [paragraph[0] for paragraph in removed])
         results.append((doc_id, text and kept, removed))
     return without_windows_seen_earlier(results)
@@ -86,6 +95,16 @@ def test_removals_equal_comparing_all_paragraphs_also_in_crowded_buckets(spark):
     assert texts[5] == f"{stock}\n{prose(5, 30)}\n" and texts[107] == "" and texts[121] == f"{prose(121, 9)}\n\n"
 
 
+def test_short_and_edited_copies_go_and_an_isolated_stock_phrase_stays(spark):
+    head, middle, tail, stock = prose("head", 15), prose("middle", 48), prose("tail", 13), prose("stock", 12)
+    tiny, paragraph, changed = f"{prose('title', 3)}\n{prose('body', 8)}", prose("paragraph", 20), edited(middle, 1, 6)
+    originals = [f"{head}\n{middle}\n{tail}", tiny, f"{paragraph}\n{prose(1, 30)}\n{stock}"]
+    cases = [(text, text) for text in [*originals, f"{prose(2, 30)}\n{stock}"]]
+    cases += [(f"{head}\n{changed}\n{tail}", changed), (tiny, ""), (f"{prose(3, 30)}\n{paragraph}", prose(3, 30))]
+    cleaned = remove_repeated_paragraphs(documents(spark, [(n, text) for n, (text, _) in enumerate(cases)]))
+    assert_same_rows(tuples(cleaned, "doc_id", "text"), [(n, kept) for n, (_, kept) in enumerate(cases)])
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert remove_repeated_paragraphs(documents(spark, [])).collect() == []
 

@@ -35,14 +35,18 @@ def remove_repeated_paragraphs(
     min_words: int = 50,
     recall: float = 0.999,
     block_size: int = 512,
+    phrase_words: int = 20,
 ) -> DataFrame:
-    """Remove runs of paragraphs that each repeat an earlier paragraph, if the run has ``min_words`` words or more.
+    """Remove the paragraphs that repeat an earlier paragraph, but for isolated stock phrases.
 
     A paragraph is a line with a word. Two are linked if the Jaccard similarity of their sets of lower-case
     shingles is at least ``similarity``; a pair right at that value is found with probability ``recall``, and every
     link is verified exactly. In each class of linked paragraphs the first, by ``doc_id`` and line, is the original.
-    A short stock phrase on its own is left in place. A passage pasted into the middle of a paragraph has no lines
-    of its own, so of what is left, any ``min_words`` words in a row that an earlier document keeps are cut too.
+
+    A run of repeats goes if it is the whole document or has ``min_words`` words. Edits break a copy into shorter
+    runs, so their words are totalled by original document, and the runs that take part in a total of
+    ``phrase_words`` go too. A passage pasted into the middle of a paragraph has no lines of its own, so
+    of what is left, any ``min_words`` words in a row that an earlier document keeps are cut too.
     Returns the input rows with:
 
     - ``text`` without all that. A null text stays null;
@@ -52,7 +56,7 @@ def remove_repeated_paragraphs(
     Null ids come first. Rows with the same id and text count as one document and get the same result.
     ``block_size`` bounds the paragraphs compared at once and changes no result.
     """
-    require_positive(shingle_words=shingle_words, min_words=min_words, block_size=block_size)
+    require_positive(shingle_words=shingle_words, min_words=min_words, block_size=block_size, phrase_words=phrase_words)
     banding = Banding.for_recall(similarity, recall)
     texts = docs.select(document_key(), F.make_valid_utf8("text").alias("text"))
     distinct = materialize(_distinct_paragraphs(_paragraphs(texts), shingle_words, banding))
@@ -66,7 +70,8 @@ def remove_repeated_paragraphs(
     originals = materialize(_originals(distinct, components))
     release(distinct)
     repeats = lookup(materialize(_paragraphs(texts).drop("paragraph")), originals, ["node"], "copies")
-    removals = materialize(_long_runs(repeats.where(F.struct("doc", "line") != F.col("original")), min_words))
+    repeats = repeats.where(F.struct("doc", "line") != F.col("original"))
+    removals = materialize(_copied_runs(repeats, min_words, phrase_words))
 
     rows = wrap(docs, document_key()).join(growing(removals), "doc", "left")
     shortened = let(lines("row.text"), lambda every: _without_lines(every, F.col("removed.line")))
@@ -88,10 +93,11 @@ def _without_embedded_repeats(rows: DataFrame, min_words: int) -> DataFrame:
 
 
 def _paragraphs(texts: DataFrame) -> DataFrame:
-    """Each ``paragraph`` with its ``line``, its ``place`` among the paragraphs, and its hash as ``node``."""
+    """Each ``paragraph`` with its ``line``, its ``place`` among the text's ``places``, and its hash as ``node``."""
     numbered = F.transform(lines("text"), lambda text, line: F.struct(line.alias("line"), text.alias("paragraph")))
     with_words = F.filter(numbered, lambda entry: entry["paragraph"].rlike(WORD))
-    exploded = texts.select("doc", F.posexplode(with_words).alias("place", "entry"))
+    counted = let(with_words, lambda every: F.transform(every, lambda entry: entry.withField("places", F.size(every))))
+    exploded = texts.select("doc", F.posexplode(counted).alias("place", "entry"))
     return exploded.select("doc", "place", "entry.*").withColumn("node", F.xxhash64("paragraph"))
 
 
@@ -162,13 +168,17 @@ def _originals(distinct: DataFrame, components: DataFrame) -> DataFrame:
     return lookup(labelled, materialize(classes), ["component"], "size").select("node", "n_words", "copies", "original")
 
 
-def _long_runs(repeats: DataFrame, min_words: int) -> DataFrame:
+def _copied_runs(repeats: DataFrame, min_words: int, phrase_words: int) -> DataFrame:
     run = F.col("place") - F.row_number().over(Window.partitionBy("doc").orderBy("place"))
     in_runs = repeats.distinct().withColumn("run", run)
-    measured = in_runs.withColumn("run_words", F.sum("n_words").over(Window.partitionBy("doc", "run")))
+    same_run, same_original = Window.partitionBy("doc", "run"), Window.partitionBy("doc", "original.doc")
+    is_long = (F.sum("n_words").over(same_run) >= min_words) | (F.count("*").over(same_run) == F.col("places"))
+    scattered_words = F.sum(F.when(F.col("is_long"), 0).otherwise(F.col("n_words"))).over(same_original)
+    measured = in_runs.withColumn("is_long", is_long).withColumn("scattered_words", scattered_words)
+    is_copied = F.col("is_long") | (F.max("scattered_words").over(same_run) >= phrase_words)
     origin = F.col("original.doc.id").alias("original_id"), F.col("original.line").alias("original_line")
     removed = F.sort_array(F.collect_list(F.struct("line", "n_words", *origin))).alias("removed")
-    return measured.where(F.col("run_words") >= min_words).groupBy("doc").agg(removed)
+    return measured.withColumn("is_copied", is_copied).where("is_copied").groupBy("doc").agg(removed)
 
 
 def _without_lines(every: Column, removed: Column) -> Column:
