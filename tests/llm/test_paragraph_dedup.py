@@ -42,19 +42,22 @@ def by_comparing_all_paragraphs(rows: list[tuple]) -> list[tuple]:
             if any(taken[source] >= 20 for _, _, source, _ in run):
                 removed = sorted(removed + run)
         kept = "\n".join(line for number, line in numbered if number not in [paragraph[0] for paragraph in removed])
-        results.append((doc_id, text and kept, removed))
+        results.append((doc_id, text, text and kept, removed))
     return without_windows_seen_earlier(results)
 
 
 def without_windows_seen_earlier(rows: list[tuple]) -> list[tuple]:
     first_holder, results = {}, []
-    for doc_id, text, removed in sorted(rows, key=lambda row: (row[0] is not None, row[0])):
-        words, spans = list(re.finditer(r"[^ \t-\r]+", lower_ascii(text))), []
+    for doc_id, whole, text, removed in sorted(rows, key=lambda row: (row[0] is not None, row[0])):
+        remaining, spans = re.finditer(r"[^ \t-\r]+", lower_ascii(text)), []
+        words, gone = split(lower_ascii(whole)), {paragraph[0] for paragraph in removed}
+        lines = enumerate((whole or "").split("\n"))
+        places = [None if number in gone else next(remaining) for number, line in lines for _ in split(line)]
         for start in range(len(words) - 49):
-            window = tuple(word[0] for word in words[start : start + 50])
-            if first_holder.setdefault(window, doc_id) != doc_id:
-                overlaps = spans and words[start].start() < spans[-1][1]
-                spans.append((spans.pop()[0] if overlaps else words[start].start(), words[start + 49].end()))
+            is_repeat = first_holder.setdefault(tuple(words[start : start + 50]), doc_id) != doc_id
+            if is_repeat and (kept := [place for place in places[start : start + 50] if place]):
+                overlaps = spans and kept[0].start() < spans[-1][1]
+                spans.append((spans.pop()[0] if overlaps else kept[0].start(), kept[-1].end()))
         passages = [text[start:end] for start, end in spans]
         for start, end in reversed(spans):
             text = text[:start] + text[end:]
@@ -105,6 +108,14 @@ def test_short_and_edited_copies_go_and_an_isolated_stock_phrase_stays(spark):
     assert_same_rows(tuples(cleaned, "doc_id", "text"), [(n, kept) for n, (_, kept) in enumerate(cases)])
 
 
+def test_a_passage_that_starts_and_ends_inside_lines_goes_with_its_head_and_tail(spark):
+    head, tail = prose("head", 30), prose("tail", 49)
+    rows = [(n, f"{prose(n, 40)} {head}\n{prose('middle', 60)}\n{tail} {prose(n + 10, 40)}") for n in (1, 2)]
+    found = tuples(remove_repeated_paragraphs(documents(spark, rows)), "doc_id", "text", "removed", "passages")
+    kept = f"{prose(2, 40)} \n {prose(12, 40)}"
+    assert_same_rows(found, [(*rows[0], [], []), (2, kept, [(1, 60, 1, 1)], [head, tail])])
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert remove_repeated_paragraphs(documents(spark, [])).collect() == []
 

@@ -8,6 +8,7 @@ that collide are hashed whole and compared.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tradelake.llm.arrays import Batches, by_bytes, flat_lists, rolling_hashes, sliding_minimum, spread
+from tradelake.llm.arrays import Batches, by_bytes, flat_lists, offsets_of, rolling_hashes, sliding_minimum, spread
 from tradelake.llm.rows import key_type
 from tradelake.llm.shingles import shingles, word_spans
 from tradelake.llm.skew import growing, lookup, sharing_a_key
@@ -26,21 +27,62 @@ _BYTES_AT_ONCE = 1 << 20
 _ROWS_PER_SAMPLED_ROW = 32
 
 
+class _Words(NamedTuple):
+    """The words of a batch of texts, line by line."""
+
+    lines: pa.Array
+    line_offsets: np.ndarray
+    is_line_kept: np.ndarray
+    line_words: np.ndarray
+    hashes: np.ndarray
+    offsets: np.ndarray
+    """Where each text's words begin."""
+    kept_before: np.ndarray
+    """How many words of kept lines come before each word, and before the end."""
+
+    @classmethod
+    def of(cls, batch: pa.RecordBatch) -> _Words:
+        lines, line_offsets = flat_lists(pc.split_pattern(batch["text"], "\n"))
+        dropped, dropped_offsets = flat_lists(batch["dropped"])
+        is_kept = np.ones(len(lines), bool)
+        is_kept[np.repeat(line_offsets[:-1], np.diff(dropped_offsets)) + dropped.to_numpy()] = False
+        hashes, offsets, n_words = shingles(pc.ascii_lower(lines), 1)
+        kept_before = offsets_of(np.repeat(is_kept, n_words))
+        return cls(lines, line_offsets, is_kept, n_words, hashes, offsets[line_offsets], kept_before)
+
+    def kept_spans(self) -> tuple[np.ndarray, np.ndarray]:
+        """The bytes at which the words of the kept lines start and end, once the other lines are gone."""
+        before = offsets_of((pc.binary_length(self.lines).to_numpy() + 1) * self.is_line_kept)
+        line_starts = before[:-1] - np.repeat(before[self.line_offsets[:-1]], np.diff(self.line_offsets))
+        shift = np.repeat(line_starts, self.line_words * self.is_line_kept).astype(np.int32)
+        starts, ends = word_spans(self.lines.filter(self.is_line_kept))
+        return starts + shift, ends + shift
+
+
 def embedded_repeats(texts: DataFrame, length: int) -> DataFrame:
     """For ``texts`` (``doc``, ``text``), the byte ``spans`` covered by ``length`` words that a smaller ``doc`` has too.
 
+    Repeats are found in the whole texts, but the spans refer to a text without the lines listed in its ``dropped``.
     White space and the case of A to Z do not matter. Documents without such a span have no row.
     """
     texts = texts.dropna(subset="text")
     bands = materialize(_window_bands(texts, length))
-    collided = sharing_a_key(bands, "band", F.hash("doc", "first") % _ROWS_PER_SAMPLED_ROW == 0)
-    wanted = collided.groupBy("doc").agg(F.collect_set(F.struct("first", "windows")).alias("wanted"))
-    windows = materialize(_whole_windows(growing(wanted).join(texts, "doc"), length))
+    collided = materialize(sharing_a_key(bands, "band", F.hash("doc", "first") % _ROWS_PER_SAMPLED_ROW == 0))
     release(bands)
 
+    # A band has nothing to cut unless a document after its first keeps some of its words.
+    may_cut = F.max(F.when(F.col("keeps_words"), F.col("doc"))) > F.min("doc")
+    summary = collided.groupBy("band").agg(may_cut.alias("may_cut"), F.count("*").alias("uses"))
+    cutting = materialize(summary.where("may_cut"))
+    runs = lookup(collided, cutting, ["band"], "uses")
+    wanted = runs.groupBy("doc").agg(F.collect_set(F.struct("first", "windows")).alias("wanted"))
+    windows = materialize(_whole_windows(growing(wanted).join(texts, "doc"), length))
+    release(collided, cutting)
+
     holders = windows.groupBy("hash").agg(F.min("doc").alias("original"), F.count("*").alias("uses"))
     shared = materialize(holders.where("uses > 1"))
-    spans = materialize(merged_spans(lookup(windows, shared, ["hash"], "uses").where("doc != original")))
+    repeated = lookup(windows.where(F.col("start") < F.col("end")), shared, ["hash"], "uses").where("doc != original")
+    spans = materialize(merged_spans(repeated))
     release(windows, shared)
     return spans
 
@@ -51,30 +93,34 @@ def _window_bands(texts: DataFrame, length: int) -> DataFrame:
 
     def bands(batches: Batches) -> Iterator[pa.RecordBatch]:
         for batch in by_bytes(batches, "text", _BYTES_AT_ONCE):
-            words, offsets, n_words = shingles(pc.ascii_lower(batch["text"]), 1)
-            text, place = spread(np.maximum(n_words - length + 1, 0))
-            hashes = rolling_hashes(words.view(np.uint64), 1, shingle_words)
-            band = sliding_minimum(hashes, length - shingle_words + 1)[offsets[text] + place].view(np.int64)
+            words = _Words.of(batch)
+            text, place = spread(np.maximum(np.diff(words.offsets) - length + 1, 0))
+            word = words.offsets[text] + place
+            hashes = rolling_hashes(words.hashes.view(np.uint64), 1, shingle_words)
+            band = sliding_minimum(hashes, length - shingle_words + 1)[word].view(np.int64)
             run = np.flatnonzero((place == 0) | (band != np.roll(band, 1)))
-            columns = {"band": band[run], "first": place[run], "windows": np.diff(run, append=len(band))}
+            windows = np.diff(run, append=len(band))
+            keeps_words = words.kept_before[word[run] + windows - 1 + length] > words.kept_before[word[run]]
+            columns = {"band": band[run], "first": place[run], "windows": windows, "keeps_words": keeps_words}
             yield pa.record_batch({"doc": batch["doc"].take(text[run]), **columns})
 
-    return texts.mapInArrow(bands, f"doc {key_type(texts)}, band long, first long, windows long")
+    return texts.mapInArrow(bands, f"doc {key_type(texts)}, band long, first long, windows long, keeps_words boolean")
 
 
 def _whole_windows(texts: DataFrame, length: int) -> DataFrame:
-    """The ``hash`` and the bytes from ``start`` to ``end`` of each ``wanted`` window."""
+    """The ``hash`` of each ``wanted`` window, and the bytes from ``start`` to ``end`` of its kept words, if any."""
 
     def windows(batches: Batches) -> Iterator[pa.RecordBatch]:
         for batch in by_bytes(batches, "text", _BYTES_AT_ONCE):
-            words, offsets, _ = shingles(pc.ascii_lower(batch["text"]), 1)
-            starts, ends = word_spans(batch["text"])
+            words = _Words.of(batch)
+            starts, ends = (np.append(edges, np.int32(0)) for edges in words.kept_spans())
             runs, run_offsets = flat_lists(batch["wanted"])
             run, step = spread(runs.field("windows").to_numpy())
             text = spread(np.diff(run_offsets))[0][run]
-            word = offsets[text] + runs.field("first").to_numpy()[run] + step
-            hashes = rolling_hashes(words.view(np.uint64), 1, length).view(np.int64)
-            columns = {"hash": hashes[word], "start": starts[word], "end": ends[word + length - 1]}
+            word = words.offsets[text] + runs.field("first").to_numpy()[run] + step
+            hashes = rolling_hashes(words.hashes.view(np.uint64), 1, length).view(np.int64)
+            first, after = words.kept_before[word], words.kept_before[word + length]
+            columns = {"hash": hashes[word], "start": starts[first], "end": ends[after - 1] * (first < after)}
             yield pa.record_batch({"doc": batch["doc"].take(text), **columns})
 
     return texts.mapInArrow(windows, f"doc {key_type(texts)}, hash long, start int, end int")

@@ -45,8 +45,8 @@ def remove_repeated_paragraphs(
 
     A run of repeats goes if it is the whole document or has ``min_words`` words. Edits break a copy into shorter
     runs, so their words are totalled by original document, and the runs that take part in a total of
-    ``phrase_words`` go too. A passage pasted into the middle of a paragraph has no lines of its own, so
-    of what is left, any ``min_words`` words in a row that an earlier document keeps are cut too.
+    ``phrase_words`` go too. A passage pasted into the middle of a paragraph has no lines of its own, so any
+    ``min_words`` words in a row of the input that an earlier document has too are cut from the remaining lines.
     Returns the input rows with:
 
     - ``text`` without all that. A null text stays null;
@@ -74,18 +74,20 @@ def remove_repeated_paragraphs(
     removals = materialize(_copied_runs(repeats, min_words, phrase_words))
 
     rows = wrap(docs, document_key()).join(growing(removals), "doc", "left")
-    shortened = let(lines("row.text"), lambda every: _without_lines(every, F.col("removed.line")))
-    text = F.when(F.col("removed").isNull(), F.col("row.text")).otherwise(shortened)
-    rest = rows.withColumns({"row": F.col("row").withField("text", text), "removed": F.coalesce("removed", F.array())})
-    return _without_embedded_repeats(materialize(rest), min_words)
+    text = F.when(F.col("removed").isNull(), F.col("row.text")).otherwise(F.make_valid_utf8("row.text"))
+    rows = rows.withColumns({"row": F.col("row").withField("text", text), "removed": F.coalesce("removed", F.array())})
+    return _without_repeats(materialize(rows), min_words)
 
 
-def _without_embedded_repeats(rows: DataFrame, min_words: int) -> DataFrame:
-    marked = rows.join(growing(embedded_repeats(rows.select("doc", "row.text"), min_words)), "doc", "left")
+def _without_repeats(rows: DataFrame, min_words: int) -> DataFrame:
+    texts = rows.select("doc", "row.text", F.col("removed.line").alias("dropped"))
+    marked = rows.join(growing(embedded_repeats(texts, min_words)), "doc", "left")
+    shortened = let(lines("row.text"), lambda every: _without_lines(every, F.col("removed.line")))
+    text = F.when(F.size("removed") == 0, F.col("row.text")).otherwise(shortened)
     data, spans = F.col("bytes"), F.coalesce("spans", F.array())
     passages = F.transform(spans, lambda span: F.substring(data, span["start"] + 1, span["end"] - span["start"]))
     return unwrap(
-        marked.withColumn("bytes", F.col("row.text").cast("binary")),
+        marked.withColumn("bytes", text.cast("binary")),
         "removed",
         text=F.when(data.isNotNull(), without(data, spans["start"], spans["end"])),
         passages=passages.cast("array<string>"),
