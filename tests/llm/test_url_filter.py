@@ -74,6 +74,14 @@ def test_learnt_rules_judge_held_out_urls_and_the_list_overrides_them(spark):
     assert dict(judged.dtypes)["host"] == "string" and "Host" not in judged.columns
 
 
+def test_a_rare_and_wholly_bad_host_is_mined_from_a_large_table_and_noise_is_not(spark):
+    is_rare = F.col("id") < 60
+    host = F.when(is_rare, "casino").otherwise(F.format_string("site%d", F.col("id") % 2_000))
+    url = F.format_string("https://%s.example.org/%d", host, "id")
+    examples = spark.range(20_000).select(url.alias("url"), (is_rare | (F.xxhash64("id") % 3 == 0)).alias("bad"))
+    assert tuples(learn_url_rules(examples), "combination", "support", "confidence") == [(["host:casino"], 60, 1)]
+
+
 def test_without_examples_only_the_list_decides(spark):
     nothing = frame(spark, "url string, bad boolean", [])
     rules = learn_url_rules(nothing)

@@ -16,18 +16,24 @@ _TOKENS_PER_CHUNK = 3
 
 
 def mine_rules(
-    examples: DataFrame, min_support: float = 0.01, min_confidence: float = 0.9, min_count: int = 5, max_tokens: int = 3
+    examples: DataFrame,
+    min_support: float = 0.01,
+    min_confidence: float = 0.9,
+    min_count: int = 5,
+    max_tokens: int = 3,
+    enough_count: int = 50,
 ) -> DataFrame:
     """Every rule of up to ``max_tokens`` tokens that is frequent and confident, and contains no shorter such rule.
 
     ``examples`` have distinct ``tokens`` and the boolean ``bad``. A rule is frequent if the bad examples with all
-    its tokens number at least ``min_count`` and ``min_support`` of all examples. The result has the ``combination``,
+    its tokens number at least ``min_count``, and either ``min_support`` of all examples or ``enough_count``. A large
+    table thus asks for no more evidence than it takes to tell a rule from chance. The result has the ``combination``,
     its rarest token as ``index_token``, the count of those examples as ``support``, and the ``confidence``.
     """
-    require_positive(min_support=min_support, min_count=min_count, max_tokens=max_tokens)
+    require_positive(min_support=min_support, min_count=min_count, max_tokens=max_tokens, enough_count=enough_count)
     require_share(min_support=min_support, min_confidence=min_confidence)
     numbered = materialize(examples.select("tokens", "bad", F.monotonically_increasing_id().alias("example")))
-    least = max(min_count, math.ceil(min_support * numbered.count()))
+    least = max(min_count, min(enough_count, math.ceil(min_support * numbered.count())))
     postings = numbered.select("example", "bad", F.explode("tokens").alias("token"))
     counts = postings.groupBy("token").agg(F.count("*").alias("uses"), F.count_if("bad").alias("support"))
     frequent = materialize(counts.where(F.col("support") >= least).drop("support"))
