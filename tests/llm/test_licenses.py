@@ -61,6 +61,25 @@ def test_a_match_says_where_and_how_much(spark):
         scan_licenses(documents(spark, []), {"Short": ["two words"]})
 
 
+def test_variant_wordings_and_a_full_notice_with_any_one_word_changed_are_found(spark):
+    words = (
+        'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in'
+        " compliance with the License."
+    ).split()
+    # The corrupted notices are made up for the test.
+    texts = [" ".join([*words[:n], "changed", *words[n + 1 :]]) for n in range(len(words))]
+    texts += ["Licensed under the Apache License, v2.0", "Released under the Apache 2.0 license"]
+    scanned = scan_licenses(documents(spark, enumerate([*texts, "Licensed under the House License, Version 2.0"])))
+    expected = [(n, ["Apache-2.0"]) for n in range(len(texts))] + [(len(texts), [])]
+    assert_same_rows(tuples(scanned, "doc_id", "licenses"), expected)
+
+
+def test_every_occurrence_of_a_notice_is_reported_once(spark):
+    rows = [(gap, f"Released under the MIT License. {prose(gap, gap)} " * 5) for gap in (0, 1, 2, 40)]
+    expected = [(gap, [("MIT", 1, n * (5 + gap), n * (5 + gap) + 4) for n in range(5)]) for gap, _ in rows]
+    assert tuples(scan_licenses(documents(spark, rows)), "doc_id", "matches") == expected
+
+
 def test_the_query_finds_the_licence_lines(spark, corpus_dir):
     def declared(text: str) -> list[str]:
         return sorted(name for name, wordings in NOTICES.items() if any(wording in text for wording in wordings))

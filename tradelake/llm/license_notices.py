@@ -5,15 +5,28 @@ NOTICES = {
         "This work is licensed under the GNU Affero General Public License, version 3.",
         "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero"
         " General Public License as published by the Free Software Foundation, either version 3 of the License",
+        "GNU Affero General Public License v3",
+        "SPDX-License-Identifier: AGPL-3.0",
+    ),
+    "Apache-2.0": (
+        "Licensed under the Apache License, Version 2.0",
+        "under the Apache License, v2.0",
+        "under the Apache License 2.0",
+        "under the Apache 2.0 License",
+        "SPDX-License-Identifier: Apache-2.0",
+        'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in'
+        " compliance with the License.",
+        "You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0",
     ),
-    "Apache-2.0": ("Licensed under the Apache License, Version 2.0",),
     "BSD-2-Clause": (
         "Redistribution and use in source and binary forms, with or without modification, are permitted provided"
         " that the following conditions are met",
+        "SPDX-License-Identifier: BSD-2-Clause",
     ),
     "BSD-3-Clause": (
         "nor the names of its contributors may be used to endorse or promote products derived from this software"
         " without specific prior written permission",
+        "SPDX-License-Identifier: BSD-3-Clause",
     ),
     "CC-BY-4.0": (
         "Licensed under CC BY 4.0",
@@ -40,23 +53,44 @@ NOTICES = {
         "This work is licensed under the GNU General Public License, version 2.",
         "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General"
         " Public License as published by the Free Software Foundation; either version 2 of the License",
+        "the GNU General Public License v2",
+        "SPDX-License-Identifier: GPL-2.0",
     ),
     "GPL-3.0": (
         "This work is licensed under the GNU General Public License, version 3.",
         "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General"
         " Public License as published by the Free Software Foundation, either version 3 of the License",
+        "the GNU General Public License v3",
+        "SPDX-License-Identifier: GPL-3.0",
     ),
     "ISC": (
         "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is"
         " hereby granted",
+        "SPDX-License-Identifier: ISC",
     ),
     "LicenseRef-All-Rights-Reserved": ("All rights reserved",),
     "MIT": (
         "Released under the MIT License",
         "Licensed under the MIT License",
+        "Distributed under the MIT License",
+        "Available under the MIT License",
+        "the terms of the MIT License",
+        "under the MIT Licence",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and"
         " associated documentation files",
+        "SPDX-License-Identifier: MIT",
+    ),
+    "MPL-2.0": (
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL"
+        " was not distributed with this file",
+        "Mozilla Public License, Version 2.0",
+        "SPDX-License-Identifier: MPL-2.0",
+    ),
+    "Unlicense": (
+        "This is free and unencumbered software released into the public domain",
+        "This is free and unencumbered software released into the public domain. Anyone is free to copy, modify,"
+        " publish, use, compile, sell, or distribute this software",
+        "SPDX-License-Identifier: Unlicense",
     ),
-    "MPL-2.0": ("This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",),
-    "Unlicense": ("This is free and unencumbered software released into the public domain",),
 }

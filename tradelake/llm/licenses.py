@@ -1,4 +1,4 @@
-"""Finding licence notices anywhere in a text, also where they are reworded a little.
+"""Finding licence notices anywhere in a text, in their common wordings and, if they are long, slightly edited.
 
 A template is looked for in windows that overlap by half and are at least twice as long as it is, so one of them
 holds any occurrence whole. MinHash bands of every window retrieve templates, and the exact share of a template's
@@ -7,13 +7,14 @@ shingles in the window then decides. Nothing is shuffled.
 
 from __future__ import annotations
 
+from collections import Counter, defaultdict
 from collections.abc import Iterator, Mapping, Sequence
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tradelake.arguments import require_positive, require_share
@@ -21,10 +22,21 @@ from tradelake.llm.arrays import list_column, map_texts, spread, stretches
 from tradelake.llm.license_notices import NOTICES
 from tradelake.llm.minhash import Banding, shingle_codes
 from tradelake.llm.shingles import Shingles, letters_and_digits, shingles
-from tradelake.llm.text import indexes, let
 
 _SHINGLES_AT_ONCE = 1 << 13
 _FILTER_SIZE = 1 << 19
+_MATCH_FIELDS = {"license": pa.string(), "containment": pa.float64(), "first_word": pa.int64(), "last_word": pa.int64()}
+
+
+class _Match(NamedTuple):
+    license: str
+    containment: float
+    first_word: int
+    last_word: int
+
+    @property
+    def words(self) -> range:
+        return range(self.first_word, self.last_word + 1)
 
 
 class TemplateIndex(NamedTuple):
@@ -113,10 +125,11 @@ def scan_licenses(
     """Each ``doc_id`` with the sorted names of the ``licenses`` whose ``notices`` its text holds.
 
     Case and punctuation do not matter. A notice is held if a window has ``min_containment`` of its shingles, and
-    such a window is retrieved with probability ``recall`` or more. ``matches`` gives the evidence: the best
-    ``(license, containment, first_word, last_word)`` of each notice. Where notices overlap in the text, as those
-    of two versions of a licence do, only the best contained count. Null and empty texts have no licences, and
-    repeated rows equal ones. A notice must have at least ``shingle_words`` words.
+    such a window is retrieved with probability ``recall`` or more. ``matches`` gives the evidence: the
+    ``(license, containment, first_word, last_word)`` of every occurrence, in the order of the text. Where notices
+    overlap, as those of two versions of a licence do, only the best contained count. Null and empty texts have no
+    licences, and repeated rows equal ones. A notice must have at least ``shingle_words`` words. By default it takes
+    17 to survive the change of any one word; in a shorter notice, that word may well name another licence.
     """
     require_positive(min_containment=min_containment, shingle_words=shingle_words)
     require_share(min_containment=min_containment)
@@ -131,25 +144,25 @@ def scan_licenses(
     templates = [template.tolist() for template in np.split(wordings.hashes, wordings.offsets[1:-1])]
     index = TemplateIndex.of(templates, min_containment, recall)
 
-    def retrieve(texts: pa.Array) -> pa.Array:
+    counted = [Counter(template) for template in templates]
+
+    def verified(windows: list[dict]) -> Iterator[_Match]:
+        for window in windows:
+            template, start = window["template"], window["start"]
+            for containment, first, last in _occurrences(window["shingles"], counted[template], min_containment):
+                yield _Match(names[template], containment, start + first, start + last + shingle_words - 1)
+
+    def find(texts: pa.Array) -> pa.Array:
         hashes, offsets, _ = shingles_of(texts)
-        return index.candidates(hashes, offsets)
+        found = [_unbeaten(set(verified(windows))) for windows in index.candidates(hashes, offsets).to_pylist()]
+        return pa.array(found, pa.list_(pa.struct(_MATCH_FIELDS)))
 
     valid = docs.select("doc_id", F.make_valid_utf8("text").alias("text"))
-    window_type = "struct<template: long, start: long, shingles: array<long>>"
-    rows = map_texts(valid, "text", "windows", f"array<{window_type}>", retrieve)
-    known = F.array(*(_template(name, template) for name, template in zip(names, templates, strict=True)))
-    measured = F.transform("windows", lambda window: _measure(window, known[window["template"]], shingle_words))
-    verified = F.filter(measured, lambda match: match["containment"] >= min_containment)
-    matched = rows.select("doc_id", let(let(verified, _best_per_template), _unbeaten).alias("matches"))
+    match_type = "struct<license: string, containment: double, first_word: long, last_word: long>"
+    matched = map_texts(valid, "text", "matches", f"array<{match_type}>", find)
     return matched.select("doc_id", F.sort_array(F.array_distinct("matches.license")).alias("licenses"), "matches")
 
 
-def _template(name: str, template: Sequence[int]) -> Column:
-    hashes = F.split(F.lit(",".join(map(str, set(template)))), ",").cast("array<long>")
-    return F.struct(F.lit(name).alias("license"), hashes.alias("shingles"))
-
-
 def _filter_slots(signatures: np.ndarray, rows: int) -> np.ndarray:
     """The low bits of each band's first value, but for the lowest, which is always set."""
     return signatures[:, ::rows] >> 1 & (_FILTER_SIZE - 1)
@@ -159,33 +172,32 @@ def _hashed(hashes: np.ndarray, banding: Banding) -> np.ndarray:
     return shingle_codes(hashes)[:, None] * banding.multipliers()
 
 
-def _measure(window: Column, template: Column, shingle_words: int) -> Column:
-    held = window["shingles"]
-
-    def match(places: Column) -> Column:
-        shared = F.size(F.array_distinct(F.transform(places, lambda place: held[place])))
-        return F.struct(
-            template["license"].alias("license"),
-            (shared / F.size(template["shingles"])).alias("containment"),
-            (window["start"] + F.array_min(places)).alias("first_word"),
-            (window["start"] + F.array_max(places) + shingle_words - 1).alias("last_word"),
-            window["template"].alias("template"),
-        )
+def _occurrences(window: Sequence[int], template: Counter, min_containment: float) -> Iterator[tuple[float, int, int]]:
+    """The containment and the first and last place of each stretch of a window that holds enough of a template.
 
-    everywhere = indexes(F.size(held))
-    return let(F.filter(everywhere, lambda place: F.array_contains(template["shingles"], held[place])), match)
-
-
-def _best_per_template(matches: Column) -> Column:
-    def best(template: Column) -> Column:
-        return F.array_max(F.filter(matches, lambda match: match["template"] == template))
-
-    return F.transform(F.array_distinct(matches["template"]), lambda template: best(template).dropFields("template"))
-
-
-def _unbeaten(matches: Column) -> Column:
-    def beats(rival: Column, match: Column) -> Column:
-        overlaps = (rival["first_word"] <= match["last_word"]) & (match["first_word"] <= rival["last_word"])
-        return overlaps & (rival["containment"] > match["containment"])
-
-    return F.filter(matches, lambda match: ~F.exists(matches, lambda rival: beats(rival, match)))
+    A stretch that holds enough ends where a shingle comes more often than in the template: another one has begun.
+    """
+    held = [(place, shingle) for place, shingle in enumerate(window) if shingle in template]
+    for skipped, (first, _) in enumerate(held):
+        seen, last = Counter(), first
+        for place, shingle in held[skipped:]:
+            if seen[shingle] < template[shingle]:
+                seen[shingle] += 1
+                last = place
+            elif len(seen) / len(template) >= min_containment:
+                break
+        if len(seen) / len(template) < min_containment:
+            return
+        yield len(seen) / len(template), first, last
+
+
+def _unbeaten(matches: set[_Match]) -> list[_Match]:
+    """The matches that overlap no better one that counts. Of a licence's equally good ones, the tightest counts."""
+    chosen, holders = [], defaultdict(list)
+    for match in sorted(matches, key=lambda match: (-match.containment, len(match.words), match)):
+        rivals = (rival for word in match.words for rival in holders[word])
+        if not any(rival.containment > match.containment or rival.license == match.license for rival in rivals):
+            chosen.append(match)
+            for word in match.words:
+                holders[word].append(match)
+    return sorted(chosen, key=lambda match: (match.first_word, match))
