@@ -97,3 +97,13 @@ def test_a_few_new_versions_do_not_shuffle_a_large_table(spark):
         news = dedup.newer_versions(rows, stored, ["ticket"])
         assert values(news, "ticket") == [199_999, 200_000]
         assert re.search("BroadcastHashJoin .* LeftSemi", physical_plan(news))
+
+
+def test_arriving_rows_are_shuffled_once_to_be_compared_with_a_large_table(spark, no_broadcasts):
+    held = [(1, 5), (2, 1), (2, 9), (None, 3), (4, None), (5, 2), (7, 1)]
+    arriving = [(1, 4), (1, 6), (1, 6), (2, 8), (None, 4), (3, 1), (3, 2), (4, 1), (4, 2), (5, None)]
+    stored, rows = (frame(spark, "ticket bigint, ingest_seq bigint", versions) for versions in (held, arriving))
+    news = dedup.newer_versions(rows.selectExpr("*", "2 * ingest_seq AS price"), stored, ["ticket"])
+    assert tuples(news) == [(None, 4, 8), (1, 6, 12), (3, 2, 4), (4, 2, 4), (5, None, None)]
+    assert "LeftAnti" not in physical_plan(news)
+    assert re.search("WindowGroupLimit .* Partial", physical_plan(news))

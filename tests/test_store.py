@@ -7,7 +7,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from tests.support import at, frame, physical_plan, tuples, values
+from tests.support import DAY_ZERO_SECONDS, at, frame, physical_plan, tuples, values
 from tradelake import ConcurrentWriteError, MissingDataError, SchemaError, Store, TableExistsError
 from tradelake.jobs.publish import publish, read_published
 from tradelake.sources import store as store_module
@@ -189,3 +189,33 @@ def test_publishing_needs_a_source_and_another_target(spark, store, tmp_path):
         publish(Store(spark, tmp_path / "absent"), tmp_path / "copy")
     with pytest.raises(MissingDataError, match="nothing is published"):
         read_published(spark, tmp_path / "copy")
+
+
+@pytest.mark.parametrize(
+    ("name", "times", "is_shared"),
+    [
+        ("ticks", {"time timestamp_ntz": at(microseconds=7)}, True),
+        ("ticks", {"time string": "2024-01-01T00:00:00"}, False),
+        ("ticks", {"time timestamp_ntz": at(), "time_utc string": "other"}, False),
+        ("history_orders", {"time_setup timestamp_ntz": at(microseconds=7)}, True),
+    ],
+)
+def test_a_table_that_its_view_shows_whole_shares_its_files(spark, store, tmp_path, name, times, is_shared):
+    table = frame(spark, ", ".join(["symbol string", *times]), [("A", *times.values()), (None,) * (1 + len(times))])
+    store.table(name).write(table)
+    heard = []
+    publish(store, tmp_path / "copy", heard.append)
+    published = read_published(spark, tmp_path / "copy")
+    copied, view = published[name], published[f"dashboard_{name}"]
+    assert heard == list(published) == [name, f"dashboard_{name}"]
+    assert (copied.dtypes, tuples(copied)) == (table.dtypes, tuples(table))
+    assert values(view, "time") == [None, DAY_ZERO_SECONDS]
+    assert (set(copied.inputFiles()) == set(view.inputFiles())) == is_shared
+    assert all(file.endswith(".zstd.parquet") for file in copied.inputFiles() + store.table(name).read().inputFiles())
+
+
+def test_a_table_is_published_although_its_view_is_skipped(spark, store, tmp_path):
+    store.table("rates").write(frame(spark, "time timestamp_ntz", [(at(),)]))
+    publish(store, tmp_path / "copy")
+    published = read_published(spark, tmp_path / "copy")
+    assert {name: tuples(table) for name, table in published.items()} == {"rates": [(at(),)]}

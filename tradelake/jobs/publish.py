@@ -1,6 +1,7 @@
 """Publishing a consistent copy of a changing store, for dashboards that must not see it half updated.
 
 Each publication is a folder ``<target>/copy-<n>`` with one plain Parquet folder per table and dashboard view.
+A history table whose view shows all its rows and values shares that view's folder instead of being written twice.
 Readers take the highest number that has a ``_PUBLISHED`` file, which is written last and in one step.
 """
 
@@ -8,6 +9,8 @@ from __future__ import annotations
 
 import json
 from collections.abc import Callable, Iterable
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -17,11 +20,11 @@ from tradelake.errors import MissingDataError
 from tradelake.functions.times import Moment, as_timestamp, utc_literal
 from tradelake.jobs.recording import RECORDS, record_runs
 from tradelake.jobs.update import store_newer_versions
-from tradelake.jobs.views import DASHBOARD_PREFIX, DASHBOARD_VIEWS, build_views
+from tradelake.jobs.views import DASHBOARD_PREFIX, DASHBOARD_VIEWS, build_views, columns_in_view
 from tradelake.session import run_concurrently
 from tradelake.sources.feed import Feed
 from tradelake.sources.paths import Location, PathName
-from tradelake.sources.store import Store
+from tradelake.sources.store import COMPACT_PARQUET, Store
 
 _COPY, _MARKER = "copy-", "_PUBLISHED"
 
@@ -67,17 +70,29 @@ def publish(store: Store, target: PathName, on_copied: Callable[[str], None] | N
     if not tables:
         raise MissingDataError(f"there is no store at {store.path}")
     copy = destination / f"{_COPY}{max(destination.numbered_children(_COPY), default=0) + 1}"
+    shown_whole = {name: columns for name, rows in tables.items() if (columns := columns_in_view(name, rows))}
 
-    def write(entry: tuple[str, DataFrame]) -> tuple[str, DataFrame]:
+    def write(entry: tuple[str, DataFrame]) -> dict[str, dict]:
         name, rows = entry
-        rows.write.parquet(f"{copy.path}/{name}")
+        parts = {name: rows.schema.jsonValue()}
+        if name in shown_whole:
+            for view, shown in build_views(tables, {name: DASHBOARD_VIEWS[name]}, DASHBOARD_PREFIX).items():
+                parts[name] |= {"folder": view, "columns": shown_whole[name]}
+                parts[view], name, rows = shown.schema.jsonValue(), view, shown
+        rows.write.options(**COMPACT_PARQUET).parquet(f"{copy.path}/{name}")
         if on_copied is not None:
-            on_copied(name)
-        return name, store.spark.read.schema(rows.schema).parquet(f"{copy.path}/{name}")
-
-    copied = dict(run_concurrently(store.spark, write, tables.items()))
-    copied |= run_concurrently(store.spark, write, build_views(copied, DASHBOARD_VIEWS, DASHBOARD_PREFIX).items())
-    (copy / _MARKER).create_text(json.dumps({name: rows.schema.jsonValue() for name, rows in copied.items()}))
+            for done in parts:
+                on_copied(done)
+        return parts
+
+    def write_all(frames: dict[str, DataFrame]) -> dict[str, dict]:
+        return reduce(or_, run_concurrently(store.spark, write, frames.items()), {})
+
+    contents = write_all(tables)
+    copied = {name: _read_part(copy, name, contents[name]) for name in tables}
+    other_views = {name: view for name, view in DASHBOARD_VIEWS.items() if name not in shown_whole}
+    contents |= write_all(build_views(copied, other_views, DASHBOARD_PREFIX))
+    (copy / _MARKER).create_text(json.dumps(contents))
     return copy.path
 
 
@@ -95,9 +110,14 @@ def read_published(spark: SparkSession, target: PathName) -> dict[str, DataFrame
     for number in reversed(destination.numbered_children(_COPY)):
         copy = destination / f"{_COPY}{number}"
         if (copy / _MARKER).exists():
-            schemas = json.loads((copy / _MARKER).read_text())
-            return {
-                name: spark.read.schema(T.StructType.fromJson(schema)).parquet(f"{copy.path}/{name}")
-                for name, schema in schemas.items()
-            }
+            contents = json.loads((copy / _MARKER).read_text())
+            return {name: _read_part(copy, name, part) for name, part in contents.items()}
     raise MissingDataError(f"nothing is published at {target}")
+
+
+def _read_part(copy: Location, name: str, part: dict) -> DataFrame:
+    """One table or view. ``part`` is its schema, with a ``folder`` and its ``columns`` there if it shares one."""
+    schema = T.StructType.fromJson(part)
+    columns = zip(part.get("columns", schema.names), schema, strict=True)
+    written = T.StructType([T.StructField(column, field.dataType, True, field.metadata) for column, field in columns])
+    return copy.spark.read.schema(written).parquet(f"{copy.path}/{part.get('folder', name)}").toDF(*schema.names)

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tradelake.datasets import RATES, SERIES, TICKS
+from tradelake.datasets import HISTORY_DEALS, HISTORY_ORDERS, RATES, SERIES, TICKS
 from tradelake.errors import SchemaError
 from tradelake.functions.numbers import finite, or_zero
 from tradelake.functions.times import Moment, as_timestamp, epoch_seconds
@@ -105,6 +105,14 @@ _CONTROL_MEASURES = {
 }
 
 
+def columns_in_view(name: str, table: DataFrame) -> list[str] | None:
+    """What the table's columns are called in its dashboard view, if that view shows all its rows and values."""
+    replaced = [(column, kind) for column, kind in table.dtypes if column.lower() in ("time", "time_utc")]
+    if name in (RATES.name, TICKS.name, HISTORY_DEALS.name) and replaced == [("time", "timestamp_ntz")]:
+        return ["time_utc" if column == "time" else column for column in table.columns]
+    return table.columns if name == HISTORY_ORDERS.name and not replaced else None
+
+
 def build_views(tables: Mapping[str, DataFrame], views: Mapping[str, View], prefix: str = "") -> dict[str, DataFrame]:
     """The rows of ``views`` over ``tables``. A view whose table or columns are missing is skipped with a warning."""
     built = {}

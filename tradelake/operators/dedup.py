@@ -71,12 +71,20 @@ def keep_last_of_keys(rows: DataFrame, key: Sequence[str], select: Callable[[Dat
 
 
 def newer_versions(rows: DataFrame, stored: DataFrame | None, key: Sequence[str]) -> DataFrame:
-    """The last version of each key in ``rows``, unless ``stored`` has that version or a later one."""
-    incoming = keep_last(rows, key)
+    """The last version of each key in ``rows``, unless ``stored`` has that version or a later one.
+
+    A key's stored version number is sorted in ahead of its arrivals, so whole rows are shuffled only once.
+    """
     if stored is None:
-        return incoming
-    held = having_keys(stored, rows.select(*key)).select(*key, F.col(VERSION).alias("_stored"))
-    return lookup(incoming, held, key, "left_anti", F.col("_stored") >= F.col(VERSION))
+        return keep_last(rows, key)
+    require_columns(rows, key)
+    held = having_keys(stored, rows.select(*key)).groupBy(*key).agg(F.max(VERSION).alias("_stored"))
+    both = rows.unionByName(held.dropna(subset="_stored"), allowMissingColumns=True)
+    versions = Window.partitionBy(*reversed(key)).orderBy(F.desc("_stored"), F.desc(VERSION))
+    leading = both.withColumn("_place", F.row_number().over(versions)).where("_place <= 2")
+    compared = leading.withColumn("_stored", F.max("_stored").over(versions))
+    is_last = F.col("_place") == F.when(F.isnull("_stored"), 1).otherwise(2)
+    return compared.where(is_last & ~holds(F.col("_stored") >= F.col(VERSION))).drop("_stored", "_place")
 
 
 def choose_key(dataset: Dataset, columns: Iterable[str]) -> tuple[str, ...] | None:

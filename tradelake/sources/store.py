@@ -34,6 +34,9 @@ WRITE_MODES = ("append", "replace", "fail")
 # Beyond this many batches the small recent ones are merged into one.
 MAX_BATCHES = 32
 
+# Times, tickets and arrival numbers rise in small steps, which version 2 of Parquet stores as differences.
+COMPACT_PARQUET = {"compression": "zstd", "parquet.writer.version": "v2"}
+
 # Bookkeeping columns: a row's batch, whether it hides earlier rows of its key, whether that is all it does,
 # and its UTC day if the table is timed.
 _BATCH, _REPLACES, _DELETED, _DAY = "_batch", "_replaces", "_deleted", "_day"
@@ -169,7 +172,7 @@ class Table:
             F.max(earlier.key_position()).alias("highest"),
             F.min(F.when(F.col(_REPLACES), earlier.key_position())).alias("lowest_replacing"),
         )
-        counted.write.partitionBy(_REPLACES, _DAY).parquet(self._folder(number).path)
+        counted.write.options(**COMPACT_PARQUET).partitionBy(_REPLACES, _DAY).parquet(self._folder(number).path)
         manifest = earlier.with_batches([*earlier.batches, Batch(number, **totals.get)])
         self._summarise(manifest.with_batches(manifest.batches[-1:]))
         if self._manifest() != began_with:
