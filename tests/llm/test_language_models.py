@@ -9,7 +9,7 @@ import pytest
 
 from tests.llm.support import documents, lower_ascii, odd_rows, prose, sample, split
 from tests.support import assert_same_rows, tuples
-from tradelake.llm import bit_models
+from tradelake.llm import bit_models, context_mixing
 from tradelake.llm.context_mixing import score_texts, train_context_model
 from tradelake.llm.queries import language_model_scores
 from tradelake.llm.unigram import count_tokens, score_unigrams
@@ -92,6 +92,40 @@ def test_spark_trains_the_same_table_and_scores_each_text_as_if_it_were_alone(sp
     assert [score for _, score in found] == pytest.approx([score for _, score in expected], rel=1e-6)
 
 
+def test_a_history_that_comes_again_is_not_looked_up_again(contexts, monkeypatch):
+    table, looked_up = bit_models.ContextTable(contexts), []
+    predict, texts = table.predict, [text for _, text in TRAINING] * 40
+    monkeypatch.setattr(table, "predict", lambda keys, current: looked_up.append(len(keys)) or predict(keys, current))
+    bits(table, *texts)
+    assert 0 < sum(looked_up) < sum(map(len, texts)) / 4
+
+
+@pytest.mark.parametrize("orders", [ORDERS, (0,), (2, 4, 8)])
+def test_remembered_predictions_are_right_even_if_all_histories_compete_for_few_places(contexts, monkeypatch, orders):
+    monkeypatch.setattr(bit_models, "_REMEMBERED_BITS", 8)
+    table = bit_models.ContextTable(contexts)
+    data = bytes(8) + f"{TRAINING[1][1].lower()} unübersehbarkeiten\0\0\0\0\0 {prose('other', 50)}".encode()
+    steps = np.array([list(data[at - 8 : at + 1]) for at in range(8, len(data))], np.uint8)
+
+    def by_hand(number: int, order: int | None) -> np.ndarray:
+        before = [step[:8].tobytes() for step in steps]
+        endings = [re.split(rb"[\x00- ]", last)[-1] if order is None else last[8 - order :] for last in before]
+        keys = [(int.from_bytes(ending, "little") + number * 0x0123456789ABCDEF) % 2**64 for ending in endings]
+        return table.predict(np.array(keys, np.uint64), steps[:, 8])
+
+    expected = [by_hand(number, order) for number, order in enumerate([*orders, None], 1)]
+    for _ in range(2):
+        assert np.array_equal(bit_models._predictions(steps, orders, table)[..., 0], expected)
+
+
+def test_scores_do_not_depend_on_the_blocks_and_shards(spark, table, monkeypatch):
+    monkeypatch.setattr(context_mixing, "_LOOKUPS_PER_SHARD", 100)
+    docs = documents(spark, TRAINING).repartition(5)
+    found = tuples(score_texts(docs, train_context_model(docs, ORDERS), 0), "doc.id", "score")
+    expected = -math.log10(2) * bits(table, *(text for _, text in TRAINING))
+    assert [score for _, score in found] == pytest.approx(expected, rel=1e-9)
+
+
 def test_every_context_has_counts_of_its_own(spark):
     rows, followers = odd_rows(2_000), defaultdict(list)
     for _, text in rows:

@@ -9,6 +9,7 @@ from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -54,6 +55,34 @@ def list_column(values: pa.Array | np.ndarray, lengths: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(offsets_of(lengths).astype(np.int32), values)
 
 
+def bundled(rows: pa.Table, name: str, keys: np.ndarray) -> pa.Table:
+    """One row for each different key, in column ``name``, with a list of its rows' values in every other column."""
+    distinct, sizes = np.unique(keys, return_counts=True)
+    rows = rows.take(np.argsort(keys, kind="stable"))
+    lists = {column: list_column(rows[column].combine_chunks(), sizes) for column in rows.column_names}
+    return pa.table({name: distinct.astype(np.int64), **lists})
+
+
+def unbundled(bundles: pa.Table | pa.RecordBatch, name: str) -> pa.Table:
+    """The reverse of ``bundled``."""
+    return pa.table({column: pc.list_flatten(bundles[column]) for column in bundles.column_names if column != name})
+
+
+def added_up(counts: pa.Table) -> pa.Table:
+    """The total ``count`` of the rows that are equal in all other columns."""
+    keys = counts.drop_columns("count").column_names
+    totals = counts.group_by(keys, use_threads=False).aggregate([("count", "sum")])
+    return totals.select(keys).append_column("count", totals["count_sum"])
+
+
+def shard_totals(bundles: Batches) -> pa.Table:
+    """Add up the counts that are bundled under one ``shard`` as they arrive, so that only the totals are held."""
+    totals: list[pa.Table] = []
+    for batch in bundles:
+        totals = [added_up(pa.concat_tables([*totals, unbundled(batch, "shard")]))]
+    return totals[0]
+
+
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
 

@@ -4,6 +4,9 @@ A byte is coded as two halves of four bits. Every context has a *slot* for the h
 after each high half that followed it in training. A slot has 16 *cells*, one per value of the half. A cell holds, for
 each of its four bits, the log-odds that the bit is what it is, given the context and the bits before it. One lookup
 thus serves four predictions.
+
+All contexts of a byte are endings of the longest one, its *history*. Texts repeat their histories far more often than
+not, so the single contexts are worked out for each different history and not for each byte.
 """
 
 from __future__ import annotations
@@ -16,7 +19,16 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
 
-from tradelake.llm.arrays import byte_column, eight_bytes_at, flat_bytes, offsets_of, scramble, spread
+from tradelake.llm.arrays import (
+    added_up,
+    byte_column,
+    eight_bytes_at,
+    flat_bytes,
+    offsets_of,
+    scramble,
+    spread,
+    stretches,
+)
 
 SLOT_CELLS = 16
 HISTORY = 8
@@ -24,10 +36,12 @@ HISTORY = 8
 _END = 0xFF
 _PRIOR = 0.2
 _ODDS_SCALE = 12
-_COUNTED_AT_ONCE = 1 << 22
+_COUNTED_AT_ONCE = 1 << 21
+_PREDICTED_AT_ONCE = 1 << 16
+_REMEMBERED_BITS = 21
 _CONTEXTS_AT_ONCE = 1 << 13
 _STEP_BYTES = 128
-_LANES = 128
+_LANES = 48
 _KNOTS = (1.0, 3.0)
 _MIXER_RATE, _REFINER_RATE = 1.5e-3, 5e-4
 _ODDS_LIMIT = 30.0
@@ -39,7 +53,7 @@ class ContextTable:
     def __init__(self, *parts: pa.Table):
         batches = [batch for part in parts for batch in part.to_batches(_CONTEXTS_AT_ONCE) if len(batch)]
         keys = np.concatenate([np.empty(0, np.int64), *(batch["context"].to_numpy() for batch in batches)])
-        self.keys = pd.Index(scramble(keys.view(np.uint64)))
+        self.keys = _KeyIndex(keys.view(np.uint64))
         # One more row, with an empty slot, stands for all unknown contexts.
         self.highs = np.concatenate([*(batch["highs"].to_numpy() for batch in batches), [0]]).astype(np.uint16)
         self.first_slots = offsets_of(1 + np.bitwise_count(self.highs[:-1]))
@@ -48,16 +62,48 @@ class ContextTable:
             cells = cell_contents(flat_bytes(batch["odds"])[0].view(np.int8))
             self.cells[done : done + len(cells)] = cells
             done += len(cells)
+        self._remembered: dict[tuple[int, ...], np.ndarray] = {}
+
+    def predict_all(self, histories: np.ndarray, current: np.ndarray, orders: Sequence[int]) -> np.ndarray:
+        """The cell contents of each ``current`` byte, by position and then by context and half.
+
+        Answers are remembered behind their history, each in one place until another takes it. The bytes after one
+        history have different places, so an answer that is found behind the same history is the right one.
+        """
+        remembered = self._answers(tuple(orders))
+        places = _places(histories, _REMEMBERED_BITS)
+        places ^= current
+        answers = remembered.take(places, axis=0)
+        new = np.flatnonzero(answers[:, 0] != histories)
+        whole = np.dtype((np.void, answers.strides[0]))
+        worked_out = self._answer(histories[new], current[new], orders).view(whole)
+        answers.view(whole).put(new, worked_out)
+        remembered.view(whole).put(places[new], worked_out)
+        return answers.view(np.uint32)[:, 2:]
 
     def predict(self, keys: np.ndarray, current: np.ndarray) -> np.ndarray:
         """The cell contents of each ``current`` byte in its context, by half and position."""
-        row = self.keys.get_indexer(scramble(keys.view(np.uint64)))
+        row = self.keys.rows_of(keys.view(np.uint64))
         first, highs = self.first_slots[row], self.highs[row]
         high, low = current >> 4, current & 15
         flag = np.uint16(1) << high
         second = np.where(highs & flag, first + 1 + np.bitwise_count(highs & (flag - 1)), self.first_slots[-1])
         return self.cells.take(np.stack([SLOT_CELLS * first + high, SLOT_CELLS * second + low]))
 
+    def _answer(self, histories: np.ndarray, current: np.ndarray, orders: Sequence[int]) -> np.ndarray:
+        answers = np.empty((len(histories), len(orders) + 2), np.uint64)
+        answers[:, 0] = histories
+        for number, keys in enumerate(_contexts(histories, orders), 1):
+            answers.view(np.uint32).T[2 * number : 2 * number + 2] = self.predict(keys, current)
+        return answers
+
+    def _answers(self, orders: tuple[int, ...]) -> np.ndarray:
+        if orders not in self._remembered:
+            answers = self._remembered[orders] = np.zeros((1 << _REMEMBERED_BITS, len(orders) + 2), np.uint64)
+            # An unused place looks as if it held the history 0, so the places of that history are filled at once.
+            answers[:256] = self._answer(np.zeros(256, np.uint64), np.arange(256, dtype=np.uint8), orders)
+        return self._remembered[orders]
+
 
 def as_stream(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The texts' lower-case bytes in one array, with where each starts and how long it is.
@@ -73,15 +119,15 @@ def as_stream(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 def count_bytes(texts: pa.Array, orders: Sequence[int]) -> Iterator[pa.RecordBatch]:
     """The ``count`` of each ``byte`` after each ``context``, in parts that have yet to be added up."""
-    for keys, current in _occurrences(texts, orders):
-        encoded = pa.array(keys).dictionary_encode()
-        pairs, counts = np.unique(encoded.indices.to_numpy() << 8 | current, return_counts=True)
-        yield pa.record_batch({"context": encoded.dictionary.take(pairs >> 8), "byte": pairs & 255, "count": counts})
+    counts = added_up(pa.concat_tables(_counted(*stretch) for stretch in _occurrences(texts, orders)))
+    for keys in _contexts(counts["context"].to_numpy(), orders):
+        yield from added_up(counts.set_column(0, "context", pa.array(keys))).to_batches()
 
 
 def distinct_contexts(texts: pa.Array, orders: Sequence[int]) -> pa.Array:
-    """The keys of all contexts that scoring these texts looks up."""
-    return pc.unique(pa.chunked_array([pc.unique(keys) for keys, _ in _occurrences(texts, orders)]))
+    """The keys of all contexts that scoring these texts looks up, in ascending order."""
+    histories = _distinct(*(_distinct(histories) for histories, _ in _occurrences(texts, orders)))
+    return pa.array(_distinct(*_contexts(histories, orders)))
 
 
 def context_odds(byte: np.ndarray, count: np.ndarray, offsets: np.ndarray) -> dict[str, np.ndarray | pa.Array]:
@@ -101,9 +147,10 @@ def context_odds(byte: np.ndarray, count: np.ndarray, offsets: np.ndarray) -> di
 def log_odds(counts: np.ndarray) -> np.ndarray:
     """Per slot, the log-odds of a 0 after each of the 15 possible beginnings of a half, as signed bytes."""
     odds = []
-    for bit in range(4):
-        branches = counts.reshape(-1, 1 << bit, 2, 8 >> bit).sum(axis=3) + _PRIOR
-        odds.append(np.log(branches[..., 0] / branches[..., 1]))
+    for bit in reversed(range(4)):
+        zeros, ones = counts.reshape(-1, 2).T
+        odds.insert(0, np.log((zeros + _PRIOR) / (ones + _PRIOR)).reshape(-1, 1 << bit))
+        counts = zeros + ones
     return np.clip(np.rint(_ODDS_SCALE * np.hstack(odds)), -127, 127).astype(np.int8)
 
 
@@ -117,55 +164,122 @@ def cell_contents(odds: np.ndarray) -> np.ndarray:
 def code_lengths(texts: pa.Array, orders: Sequence[int], table: ContextTable) -> np.ndarray:
     """The bits that each text takes. Texts of similar length advance side by side, each with its own mixer."""
     stream, starts, lengths = as_stream(texts)
-    steps = sliding_window_view(stream, HISTORY + _STEP_BYTES)
     longest_first = np.argsort(-lengths, kind="stable")
     bits = np.zeros(len(texts))
     for lanes in np.split(longest_first, range(_LANES, len(texts), _LANES)):
-        mixers = _Mixers(len(lanes), len(orders) + 1)
-        for done in range(0, lengths[lanes[0]], _STEP_BYTES):
-            lanes = lanes[lengths[lanes] > done]
-            is_text = np.arange(_STEP_BYTES) < (lengths[lanes] - done)[:, None]
-            spent = mixers.code(_predictions(steps[starts[lanes] + done - HISTORY], orders, table) * is_text)
-            # Past the end of a text nothing is predicted, which costs exactly one bit per bit and teaches nothing.
-            bits[lanes] += spent - 8 * (~is_text).sum(axis=1)
-    return bits
+        mixers, spent = _Mixers(len(lanes), len(orders) + 1), np.zeros(len(lanes))
+        for predictions in _predicted_steps(stream, starts[lanes], lengths[lanes], orders, table):
+            spent[: predictions.shape[2]] += mixers.code(predictions)
+        bits[lanes] = spent
+    # Past the end of a text nothing is predicted, which costs exactly one bit per bit and teaches nothing.
+    return bits - 8 * (-lengths % _STEP_BYTES)
+
+
+def _predicted_steps(
+    stream: np.ndarray, starts: np.ndarray, lengths: np.ndarray, orders: Sequence[int], table: ContextTable
+) -> Iterator[np.ndarray]:
+    """Step by step, the ``_predictions`` for the texts that have not ended. The longest text comes first."""
+    steps = sliding_window_view(stream, HISTORY + _STEP_BYTES)
+    done = np.arange(0, lengths[0], _STEP_BYTES)
+    bounds = offsets_of(np.searchsorted(-lengths, -done))
+    for first, end in stretches(bounds, _PREDICTED_AT_ONCE // _STEP_BYTES):
+        step, lane = spread(np.diff(bounds[first : end + 1]))
+        predictions = _predictions(steps[starts[lane] + done[first + step] - HISTORY], orders, table)
+        left = lengths[lane] - done[first + step]
+        for row in np.flatnonzero(left < _STEP_BYTES):
+            predictions[:, :, row, left[row] :] = 0
+        yield from np.split(predictions, bounds[first + 1 : end] - bounds[first], axis=2)
 
 
 def _occurrences(texts: pa.Array, orders: Sequence[int]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Every byte of the texts with the key of its context, for one kind of context and one stretch at a time."""
+    """The history of every byte of the texts, and that byte, for one stretch at a time."""
     stream, starts, lengths = as_stream(texts)
     end = starts[-1] + lengths[-1]
     is_text = np.ones(end, bool)
     is_text[starts[:, None] - 1 - np.arange(HISTORY)] = False
     for start in range(HISTORY, end, _COUNTED_AT_ONCE):
         stop = min(start + _COUNTED_AT_ONCE, end)
-        current = stream[start:stop][is_text[start:stop]]
-        for keys in _contexts(stream[start - HISTORY : stop], orders):
-            yield keys[is_text[start:stop]], current
+        wanted = is_text[start:stop]
+        yield _histories(stream[start - HISTORY : stop], orders)[wanted], stream[start:stop][wanted]
 
 
-def _contexts(stream: np.ndarray, orders: Sequence[int]) -> Iterator[np.ndarray]:
-    """For each kind of context, its 64-bit key at every byte after the first eight.
+def _counted(histories: np.ndarray, current: np.ndarray) -> pa.Table:
+    """The ``count`` of each ``byte`` after each history. Most histories leave room for it, and a sort counts those."""
+    is_full = histories.astype(np.uint8) != 0
+    full = np.flatnonzero(is_full)
+    pairs, counts = np.unique((histories | current)[~is_full], return_counts=True)
+    short = {"context": pairs >> 8 << 8, "byte": (pairs & 255).astype(np.int32), "count": counts}
+    long = {"context": histories[full], "byte": current[full].astype(np.int32), "count": np.ones_like(full)}
+    return pa.concat_tables([pa.table(short), added_up(pa.table(long))])
+
+
+def _distinct(*parts: np.ndarray) -> np.ndarray:
+    values = np.concatenate(parts)
+    values.sort()
+    return np.concatenate([values[:1], values[1:].compress(values[1:] != values[:-1])])
+
+
+def _histories(stream: np.ndarray, orders: Sequence[int]) -> np.ndarray:
+    """For every byte after the first eight, the eight before it, with zeros for those that are in no context."""
+    is_letter, size = stream > ord(" "), len(stream) - HISTORY
+    in_word, unused = np.ones(size, bool), np.full(size, HISTORY - max(orders), np.uint8)
+    for back in range(1, HISTORY + 1):
+        in_word &= is_letter[HISTORY - back : -back]
+        if back > max(orders):
+            unused -= in_word.view(np.uint8)
+    histories = ~np.uint64(0) << 8 * unused
+    histories &= eight_bytes_at(stream)[:-1]
+    return histories
+
+
+def _contexts(histories: np.ndarray, orders: Sequence[int]) -> Iterator[np.ndarray]:
+    """For each kind of context, its 64-bit key in every history.
 
     The contexts are the last ``order`` bytes for each order, and up to eight bytes of the word so far. A key is
     those bytes themselves plus a number that sets the kinds far apart.
     """
-    history = eight_bytes_at(stream)[:-1]
-    in_word, word_bytes = np.ones(len(history), bool), np.zeros(len(history), np.uint8)
-    for back in range(1, HISTORY + 1):
-        in_word &= stream[HISTORY - back : -back] > ord(" ")
-        word_bytes += in_word
-    for number, context_bytes in enumerate([*orders, word_bytes]):
-        keys = history >> 8 * (HISTORY - context_bytes)
+    before_word = (histories.view(np.uint8) <= ord(" ")).view(np.uint64)
+    for bits in (8, 16, 32):
+        before_word |= before_word >> bits
+    for number, unused in enumerate([*(HISTORY - order for order in orders), np.bitwise_count(before_word)]):
+        keys = histories >> 8 * unused
         keys += np.uint64((number + 1) * 0x0123456789ABCDEF)
         yield keys.view(np.int64)
 
 
 def _predictions(steps: np.ndarray, orders: Sequence[int], table: ContextTable) -> np.ndarray:
-    """The cell contents for one step of each lane, by context, half, lane and position."""
+    """The cell contents for ``steps``, each led by its history, by context, half, step and position."""
     stream = np.concatenate([np.zeros(HISTORY, np.uint8), steps.ravel()])
-    cells = np.stack([table.predict(keys, stream[HISTORY:]) for keys in _contexts(stream, orders)])
-    return cells.reshape(-1, 2, *steps.shape)[..., HISTORY:]
+    histories = _histories(stream, orders).reshape(steps.shape)
+    cells = table.predict_all(histories[:, HISTORY:].ravel(), steps[:, HISTORY:].ravel(), orders)
+    return cells.T.reshape(len(orders) + 1, 2, len(steps), -1)
+
+
+def _places(keys: np.ndarray, bits: int) -> np.ndarray:
+    """Each key's place among ``2 ** bits``."""
+    places = keys * np.uint64(0x9E3779B97F4A7C15)
+    places >>= np.uint64(64 - bits)
+    return places.view(np.int64)
+
+
+class _KeyIndex:
+    """Finds the rows of many keys at once. Most have a place to themselves; only the others need a hash table."""
+
+    def __init__(self, keys: np.ndarray):
+        self.bits = len(keys).bit_length() + 2
+        places, rows = _places(keys, self.bits), np.arange(len(keys), dtype=np.int32)
+        self.rows = np.full(1 << self.bits, -1, np.int32)
+        self.rows[places] = rows
+        displaced = np.flatnonzero(self.rows.take(places) != rows)
+        self.displaced_keys, self.displaced_rows = pd.Index(scramble(keys[displaced])), np.append(displaced, -1)
+        self.keys = np.append(keys, np.uint64(0))
+
+    def rows_of(self, keys: np.ndarray) -> np.ndarray:
+        """The row of each key, or -1 if it has none."""
+        rows = self.rows.take(_places(keys, self.bits)).astype(np.int64)
+        others = np.flatnonzero(self.keys.take(rows) != keys)
+        rows[others] = self.displaced_rows[self.displaced_keys.get_indexer(scramble(keys[others]))]
+        return rows
 
 
 class _Mixers:
@@ -186,19 +300,29 @@ class _Mixers:
         """The bits that the first lanes spend on one step."""
         lanes = predictions.shape[2]
         weights, bends = self.weights[:, :lanes], self.bends[:, :, :lanes]
+        predictions = np.ascontiguousarray(predictions)
         inputs = predictions.view(np.int8).astype(np.float32).transpose(1, 2, 0, 3)
         known = ((predictions[-1] != 0) * np.uint32(0x01010101)).view(np.uint8).astype(np.float32)
 
-        candidates = (weights / _ODDS_SCALE) @ inputs
-        mixed = candidates[:, :, 0] + known * (candidates[:, :, 1] - candidates[:, :, 0])
+        # Arrays are overwritten as soon as they are done with, so that a step stays in the processor's cache.
+        gated = np.empty((2, *known.shape), np.float32)
+        np.matmul(weights / _ODDS_SCALE, inputs, out=gated.transpose(1, 2, 0, 3))
+        mixed, spare = gated
+        spare -= mixed
+        spare *= known
+        mixed += spare
         ramps = [mixed.clip(-knot, knot) for knot in _KNOTS]
         for bend, ramp in zip(bends, ramps, strict=True):
-            mixed += bend * ramp
-        inverse_probability = 1 + np.exp(-mixed.clip(-_ODDS_LIMIT, _ODDS_LIMIT))
+            mixed += np.multiply(bend, ramp, out=spare)
+        mixed.clip(-_ODDS_LIMIT, _ODDS_LIMIT, out=mixed)
+        inverse_probability = np.exp(np.negative(mixed, out=mixed), out=mixed)
+        inverse_probability += 1
+        spent = np.log2(inverse_probability, out=spare).sum(axis=2).sum(axis=0, dtype=np.float64)
 
-        error = 1 - 1 / inverse_probability
-        if_known = error * known
-        weights += np.stack([error - if_known, if_known], axis=2) @ inputs.mT * (_MIXER_RATE / _ODDS_SCALE)
+        error = np.subtract(1, np.divide(1, inverse_probability, out=mixed), out=mixed)
         for bend, ramp in zip(bends, ramps, strict=True):
             bend[..., 0] += _REFINER_RATE * np.vecdot(error, ramp)
-        return np.log2(inverse_probability).sum(axis=2).sum(axis=0, dtype=np.float64)
+        # The error goes to the weights that the gate picked.
+        error -= np.multiply(error, known, out=spare)
+        weights += gated.transpose(1, 2, 0, 3) @ inputs.mT * (_MIXER_RATE / _ODDS_SCALE)
+        return spent

@@ -2,6 +2,9 @@
 
 Several predictors give the odds of the next bit, each from its own context. They are counted exactly over the whole
 training corpus. While a text is read, a logistic mixer learns online how far to trust each (see ``bit_models``).
+
+A context is only a few bytes, far less than Spark spends on a row. So contexts are dealt into *shards*, and what one
+block of texts has for one shard, or gets from it, is shuffled as one row of lists.
 """
 
 from __future__ import annotations
@@ -17,14 +20,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tradelake.arguments import require_not_negative
-from tradelake.llm.arrays import Batches, by_bytes, flat_lists, list_column
+from tradelake.llm.arrays import Batches, bundled, by_bytes, list_column, shard_totals, unbundled
 from tradelake.llm.bit_models import HISTORY, ContextTable, code_lengths, context_odds, count_bytes, distinct_contexts
 from tradelake.llm.rows import document_key, key_type
-from tradelake.llm.skew import growing
+from tradelake.llm.skew import shard_count
 from tradelake.llm.text import or_empty
 from tradelake.staging import materialize, release
 
 _BYTES_AT_ONCE = 32 << 20
+_LOOKUPS_PER_SHARD = 1 << 18
+_SHARD_PRIME = 1_000_003
 _PREDICTOR = "context", "highs", "odds"
 
 
@@ -41,15 +46,15 @@ def train_context_model(docs: DataFrame, orders: tuple[int, ...] = (2, 4)) -> Co
     """
     if not orders or not all(0 <= order <= HISTORY for order in orders):
         raise ValueError(f"orders must be numbers from 0 to {HISTORY}, got {orders!r}")
+    shards = shard_count(docs)
 
     def count(batches: Batches) -> Iterator[pa.RecordBatch]:
         for batch in by_bytes(batches, "text", _BYTES_AT_ONCE):
-            yield from count_bytes(batch["text"], orders)
+            yield from _by_shard(pa.Table.from_batches(count_bytes(batch["text"], orders)), shards)
 
-    partial = docs.select(or_empty("text").alias("text")).mapInArrow(count, "context long, byte int, count long")
-    counts = partial.groupBy("context", "byte").agg((F.sum("count") * 256 + F.col("byte")).alias("counted"))
-    grouped = counts.repartition("context").groupBy("context").agg(F.collect_list("counted").alias("counted"))
-    contexts = grouped.mapInArrow(_with_odds, "context long, uses long, highs int, odds binary")
+    texts = docs.select(or_empty("text").alias("text"))
+    partial = texts.mapInArrow(count, "shard long, context array<long>, byte array<int>, count array<long>")
+    contexts = partial.groupBy("shard").applyInArrow(_with_odds, "context long, uses long, highs int, odds binary")
     return ContextModel(tuple(orders), materialize(contexts))
 
 
@@ -66,38 +71,67 @@ def score_texts(docs: DataFrame, model: ContextModel, broadcast_bytes: int = 15
     require_not_negative(broadcast_bytes=broadcast_bytes)
     orders, contexts = model
     is_frequent = F.col("uses") > _most_uses_joined(contexts, broadcast_bytes)
-    shared = docs.sparkSession.sparkContext.broadcast(contexts.where(is_frequent).select(*_PREDICTOR).toArrow())
+    frequent = contexts.where(is_frequent).select(*_PREDICTOR).toArrow().sort_by("context")
+    shared = docs.sparkSession.sparkContext.broadcast(frequent)
 
     def in_blocks(batches: Batches) -> Iterator[pa.RecordBatch]:
         for number, batch in enumerate(by_bytes(batches, "text", _BYTES_AT_ONCE)):
             needed = distinct_contexts(batch["text"], orders)
-            rare = np.sort(needed.filter(pc.invert(pc.is_in(needed, shared.value["context"]))).to_numpy())
+            rare = np.setdiff1d(needed, shared.value["context"], assume_unique=True)
             # The contexts belong to the whole block. Each row carries an equal share, so that none gets large.
             shares = list_column(rare, np.diff(len(rare) * np.arange(len(batch) + 1) // len(batch)))
             yield batch.append_column("block", pa.array(np.full(len(batch), number))).append_column("rare", shares)
 
     def score(block: pa.Table, rare: pa.Table) -> pa.Table:
-        bits = code_lengths(block["text"].combine_chunks(), orders, ContextTable(shared.value, rare))
+        table = ContextTable(shared.value, unbundled(rare, "block"))
+        bits = code_lengths(block["text"].combine_chunks(), orders, table)
         n_bytes = pc.binary_length(block["text"]).to_numpy() + 1
         return pa.table({"doc": block["doc"], "score": -math.log10(2) * bits, "bits_per_byte": bits / n_bytes})
 
     texts = docs.select(document_key(), or_empty("text").alias("text"))
     blocks = texts.mapInArrow(in_blocks, f"doc {key_type(texts)}, text string, block long, rare array<long>")
     blocks = materialize(blocks.withColumn("block", F.shiftleft("block", 32) + F.spark_partition_id()))
-    wanted = blocks.select("block", F.explode("rare").alias("context"))
-    fetched = materialize(wanted.join(growing(contexts.where(~is_frequent)), "context").select("block", *_PREDICTOR))
+    fetched = _fetch(blocks.select("block", "rare"), contexts.where(~is_frequent))
     paired = blocks.drop("rare").groupBy("block").cogroup(fetched.groupBy("block"))
     scores = materialize(paired.applyInArrow(score, f"doc {key_type(texts)}, score double, bits_per_byte double"))
-    release(blocks, fetched)
+    release(blocks)
     return scores
 
 
-def _with_odds(batches: Batches) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        counted, offsets = flat_lists(batch["counted"])
-        count, byte = np.divmod(counted.to_numpy(), 256)
-        uses = np.add.reduceat(count, offsets[:-1])
-        yield pa.record_batch({"context": batch["context"], "uses": uses, **context_odds(byte, count, offsets)})
+def _by_shard(rows: pa.Table, shards: int) -> list[pa.RecordBatch]:
+    shard = rows["context"].to_numpy() % _SHARD_PRIME % shards
+    return bundled(rows, "shard", shard.astype(np.min_scalar_type(shards))).to_batches()
+
+
+def _with_odds(shard: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    context, byte, count = (column.to_numpy() for column in shard_totals(shard).sort_by("context").columns)
+    keys, starts = np.unique(context, return_index=True)
+    odds = context_odds(byte, count, np.append(starts, len(context)))
+    yield pa.record_batch({"context": keys, "uses": np.add.reduceat(count, starts), **odds})
+
+
+def _fetch(blocks: DataFrame, contexts: DataFrame) -> DataFrame:
+    """For each ``block``, lists of those ``contexts`` that are among its ``rare`` ones.
+
+    There are as many shards as it takes to keep each small, however many blocks there are.
+    """
+    shards = 1 + blocks.select(F.zeroifnull(F.sum(F.size("rare")))).first()[0] // _LOOKUPS_PER_SHARD
+
+    def ask(batches: Batches) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            block = batch["block"].take(pc.list_parent_indices(batch["rare"]))
+            yield from _by_shard(pa.table({"block": block, "context": batch["rare"].flatten()}), shards)
+
+    def answer(asked: pa.Table, known: pa.Table) -> pa.Table:
+        wanted = unbundled(asked, "shard")
+        row = pc.index_in(wanted["context"], known["context"])
+        block = wanted["block"].filter(row.is_valid()).to_numpy()
+        return bundled(known.select(_PREDICTOR).take(row.drop_null()), "block", block)
+
+    asked = blocks.mapInArrow(ask, "shard long, block array<long>, context array<long>")
+    known = contexts.select((F.pmod("context", F.lit(_SHARD_PRIME)) % shards).alias("shard"), *_PREDICTOR)
+    paired = asked.groupBy("shard").cogroup(known.groupBy("shard"))
+    return paired.applyInArrow(answer, "block long, context array<long>, highs array<int>, odds array<binary>")
 
 
 def _most_uses_joined(contexts: DataFrame, broadcast_bytes: int) -> int:

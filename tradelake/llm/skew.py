@@ -11,12 +11,18 @@ from tradelake.staging import materialize
 
 _HOT_KEYS = 10_000
 _HOT_FROM_ROWS = 100
+_LEAST_SHARDS = 256
 
 
 def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def shard_count(rows: DataFrame) -> int:
+    """Into how many shards to deal keys whose counts are added up one shard at a time."""
+    return max(_LEAST_SHARDS, 4 * shuffle_partitions(rows))
+
+
 def deal(rows: DataFrame, *keys: str) -> DataFrame:
     """Partition by ``keys`` ahead of heavy work, for which Spark must not merge partitions that have few bytes."""
     return rows.repartition(shuffle_partitions(rows), *keys)

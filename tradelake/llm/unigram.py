@@ -11,26 +11,43 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tradelake.arguments import require_not_negative, require_positive
-from tradelake.llm.arrays import Batches, by_bytes, flat_lists, list_column
+from tradelake.llm.arrays import (
+    Batches,
+    bundled,
+    by_bytes,
+    flat_bytes,
+    flat_lists,
+    list_column,
+    offsets_of,
+    scramble,
+    shard_totals,
+)
 from tradelake.llm.rows import document_key, key_type
+from tradelake.llm.skew import growing, shard_count
 from tradelake.llm.text import or_empty
 from tradelake.staging import materialize
 
 _END = ""
-_BYTES_AT_ONCE = 16 << 20
+_BYTES_AT_ONCE = 32 << 20
 _LONGEST_BROADCAST_WORD = 64
 
 
 def count_tokens(docs: DataFrame) -> DataFrame:
     """Each ``token`` with its ``count``. Tokens are the words, with A to Z lower-cased, and an empty one per text."""
+    shards = shard_count(docs)
 
     def count(batches: Batches) -> Iterator[pa.RecordBatch]:
         for batch in by_bytes(batches, "text", _BYTES_AT_ONCE):
             vocabulary, token, _ = _tokens(batch["text"])
-            yield pa.record_batch({"token": vocabulary, "count": np.bincount(token, minlength=len(vocabulary))})
+            counts = pa.table({"token": vocabulary, "count": np.bincount(token, minlength=len(vocabulary))})
+            yield from bundled(counts, "shard", _shards_of(vocabulary, shards)).to_batches()
 
-    partial = docs.select(or_empty("text").alias("text")).mapInArrow(count, "token string, count long")
-    return materialize(partial.groupBy("token").agg(F.sum("count").alias("count")))
+    def add_up(shard: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from shard_totals(shard).to_batches()
+
+    texts = docs.select(or_empty("text").alias("text"))
+    partial = texts.mapInArrow(count, "shard long, token array<string>, count array<long>")
+    return materialize(partial.groupBy("shard").applyInArrow(add_up, "token string, count long"))
 
 
 def score_unigrams(
@@ -56,9 +73,9 @@ def score_unigrams(
     texts = docs.select(document_key(), or_empty("text").alias("text"))
     partial = texts.mapInArrow(score_frequent, f"doc {key_type(texts)}, n_tokens long, logs double, rare array<string>")
     partial = materialize(partial.withColumns({"row_id": F.monotonically_increasing_id(), "n_rare": F.size("rare")}))
-    rare = partial.select("row_id", F.explode("rare").alias("token")).join(counts, "token", "left").groupBy("row_id")
+    rare = partial.select("row_id", F.explode("rare").alias("token")).join(growing(counts), "token", "left")
     rare_logs = F.sum(F.log10(F.zeroifnull("count") + smoothing))
-    rare = rare.agg(F.count("count").alias("rare_known"), rare_logs.alias("rare_logs"))
+    rare = rare.groupBy("row_id").agg(F.count("count").alias("rare_known"), rare_logs.alias("rare_logs"))
     log_total = F.log10(F.lit(total + smoothing * (distinct + 1)))
     return partial.join(rare, "row_id", "left").select(
         "doc",
@@ -81,6 +98,13 @@ def _tokens(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     return encoded.dictionary, encoded.indices.to_numpy(), offsets
 
 
+def _shards_of(tokens: pa.Array, shards: int) -> np.ndarray:
+    """Each token's shard, by the sum of a hash of each of its bytes."""
+    data, offsets = flat_bytes(tokens)
+    hashes = scramble(scramble(np.arange(256, dtype=np.uint64))).astype(np.uint16)
+    return (np.diff(offsets_of(hashes[data])[offsets]) % shards).astype(np.min_scalar_type(shards))
+
+
 def _partial_scores(texts: pa.Array, frequent: pa.Table, smoothing: float) -> dict[str, np.ndarray | pa.Array]:
     vocabulary, token, offsets = _tokens(texts)
     count = frequent["count"].take(pc.index_in(vocabulary, frequent["token"])).fill_null(0).to_numpy()
