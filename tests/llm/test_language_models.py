@@ -1,7 +1,9 @@
 import math
 import re
+import tracemalloc
 import zlib
 from collections import Counter, defaultdict
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
@@ -9,7 +11,8 @@ import pytest
 
 from tests.llm.support import documents, lower_ascii, odd_rows, prose, sample, split
 from tests.support import assert_same_rows, tuples
-from tradelake.llm import bit_models, context_mixing
+from tradelake.llm import bit_models, context_mixing, unigram
+from tradelake.llm.arrays import by_bytes
 from tradelake.llm.context_mixing import score_texts, train_context_model
 from tradelake.llm.queries import language_model_scores
 from tradelake.llm.unigram import count_tokens, score_unigrams
@@ -54,6 +57,18 @@ def bits(table: bit_models.ContextTable, *texts: str) -> np.ndarray:
     return bit_models.code_lengths(pa.array(texts), ORDERS, table)
 
 
+def memory_taken(work: Callable[[], object]) -> tuple[int, int]:
+    """The bytes that Python and NumPy keep for the result of ``work``, and the most they held on the way."""
+    results = [work()]
+    # Only the second run counts, because the first may import modules.
+    tracemalloc.start()
+    try:
+        results.append(work())
+        return tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+
+
 @pytest.mark.parametrize(("training", "broadcast_words"), [(TRAINING + odd_rows(50), 5), ([], 5)], ids=["some", "none"])
 def test_unigram_scores_equal_counting_by_hand(spark, training, broadcast_words):
     rows = [*TRAINING[:5], (70, "  x" + "y" * 100), *odd_rows()]
@@ -126,6 +141,62 @@ def test_scores_do_not_depend_on_the_blocks_and_shards(spark, table, monkeypatch
     assert [score for _, score in found] == pytest.approx(expected, rel=1e-9)
 
 
+def test_a_table_takes_less_than_twice_the_memory_of_its_rows(contexts):
+    kept, _ = memory_taken(lambda: bit_models.ContextTable(contexts))
+    assert kept < 2 * contexts.nbytes
+
+
+def test_counting_makes_no_copy_of_all_texts(monkeypatch):
+    monkeypatch.setattr(bit_models, "_COUNTED_AT_ONCE", 1 << 15)
+    monkeypatch.setattr(bit_models, "_HELD_COUNT_BYTES", 80 << 14)
+    texts = pa.array([text for _, text in TRAINING] * 300)
+    _, peak = memory_taken(lambda: list(bit_models.count_bytes(texts, ORDERS)))
+    assert peak < texts.nbytes / 2
+
+
+def test_tasks_get_their_texts_a_few_megabytes_at_a_time(spark, tmp_path, monkeypatch):
+    def checked(batches, column, size):
+        for batch in batches:
+            if batch.nbytes > 5_000_000:
+                raise MemoryError(f"a batch of {batch.nbytes} bytes")
+            yield from by_bytes([batch], column, size)
+
+    monkeypatch.setattr(context_mixing, "by_bytes", checked)
+    monkeypatch.setattr(unigram, "by_bytes", checked)
+    docs = spark.range(0, 800, 1, 1).selectExpr("id AS doc_id", "repeat('made up text ', 800) AS text")
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    assert tuples(language_model_scores(spark, str(tmp_path)), "doc_id", "n_known") == [(n, 2401) for n in range(800)]
+
+
+def test_varied_texts_make_shorter_blocks(monkeypatch):
+    monkeypatch.setattr(context_mixing, "_BLOCK_HISTORIES", 2_000)
+    alike, varied = [prose(0, 100)] * 40, [prose(n, 100) for n in range(40)]
+    assert len(list(context_mixing._blocks([pa.record_batch({"text": alike})], ORDERS))) == 1
+    blocks = list(context_mixing._blocks([pa.record_batch({"text": varied})], ORDERS))
+    assert [text for block, _ in blocks for text in block["text"].to_pylist()] == varied
+    assert max(len(histories) for _, histories in blocks) <= 2_000
+
+
+def test_no_result_depends_on_how_much_is_held_at_once(spark, contexts, table, monkeypatch):
+    rows = TRAINING + odd_rows(500)
+    alone = [(doc_id, -math.log10(2) * bits(table, text or "")[0]) for doc_id, text in rows]
+    sizes = {
+        unigram: {"_PIECE_BYTES": 1_000, "_COUNTED_BYTES": 3_000, "_SCORED_BYTES": 3_000},
+        bit_models: {"_COUNTED_AT_ONCE": 700, "_HELD_COUNT_BYTES": 10_000},
+        context_mixing: {"_PIECE_BYTES": 1_000, "_BLOCK_BYTES": 5_000, "_BLOCK_HISTORIES": 1_000, "_ODDS_AT_ONCE": 3},
+    }
+    for module, values in sizes.items():
+        for name, value in values.items():
+            monkeypatch.setattr(module, name, value)
+    training, docs = documents(spark, TRAINING), documents(spark, rows)
+    model = train_context_model(training, ORDERS)
+    assert model.contexts.drop("uses").toArrow().sort_by("context").to_pylist() == contexts.to_pylist()
+    assert_same_rows(tuples(score_texts(docs, model, 5_000), "doc.id", "score"), alone)
+    scored = score_unigrams(docs, count_tokens(training), 0.1, 5)
+    found = tuples(scored, "doc.id", "n_tokens", "n_known", "train_tokens", "score")
+    assert_same_rows(found, unigram_by_hand(TRAINING, rows))
+
+
 def test_every_context_has_counts_of_its_own(spark):
     rows, followers = odd_rows(2_000), defaultdict(list)
     for _, text in rows:

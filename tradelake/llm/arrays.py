@@ -5,6 +5,7 @@ A column of texts or lists becomes ``values`` and ``offsets``: row ``i`` is ``va
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
@@ -14,8 +15,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 Batches = Iterable[pa.RecordBatch]
+Texts = pa.Array | pa.ChunkedArray
 
 _TEXT_BYTES_AT_ONCE = 2 << 20
+_CACHE_LINE = 64
 
 
 def map_texts(
@@ -109,6 +112,37 @@ def by_bytes(batches: Batches, column: str, size: int) -> Iterator[pa.RecordBatc
             yield batch.slice(first, end - first)
 
 
+def pieces(texts: Texts, size: int) -> Iterator[pa.Array]:
+    """The texts in arrays of at most ``size`` bytes, or of one longer text, without copying."""
+    for batch in by_bytes(pa.table({"text": texts}).to_batches(), "text", size):
+        yield batch["text"]
+
+
+def gathered(batches: Batches, size: int) -> Iterator[pa.Table]:
+    """The same rows, without copying, in tables of at most ``size`` bytes or of one larger batch."""
+    held, n_bytes = [], 0
+    for batch in batches:
+        if held and n_bytes + batch.nbytes > size:
+            yield pa.Table.from_batches(held)
+            held, n_bytes = [], 0
+        held.append(batch)
+        n_bytes += batch.nbytes
+    if held:
+        yield pa.Table.from_batches(held)
+
+
+def return_freed_memory() -> None:
+    """Hand back what Arrow has freed. A Python worker outlives its task, and NumPy cannot reuse that memory."""
+    pa.default_memory_pool().release_unused()
+
+
+def aligned_zeros(shape: tuple[int, ...], dtype: type) -> np.ndarray:
+    """Zeros that begin at a cache line, where the processor reads and writes them fastest."""
+    n_bytes = math.prod(shape) * np.dtype(dtype).itemsize
+    space = np.zeros(n_bytes + _CACHE_LINE, np.uint8)
+    return space[-space.ctypes.data % _CACHE_LINE :][:n_bytes].view(dtype).reshape(shape)
+
+
 def eight_bytes_at(data: np.ndarray) -> np.ndarray:
     """The eight bytes from every position as one little-endian number, without copying."""
     return np.ndarray(len(data) - 7, "<u8", data, strides=(1,))

@@ -12,20 +12,23 @@ not, so the single contexts are worked out for each different history and not fo
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from functools import reduce
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
 
 from tradelake.llm.arrays import (
+    Texts,
     added_up,
+    aligned_zeros,
     byte_column,
     eight_bytes_at,
     flat_bytes,
+    gathered,
     offsets_of,
-    scramble,
+    pieces,
     spread,
     stretches,
 )
@@ -37,31 +40,32 @@ _END = 0xFF
 _PRIOR = 0.2
 _ODDS_SCALE = 12
 _COUNTED_AT_ONCE = 1 << 21
+_HELD_COUNT_BYTES = 80 << 20
+_LOTS = 32
 _PREDICTED_AT_ONCE = 1 << 16
 _REMEMBERED_BITS = 21
-_CONTEXTS_AT_ONCE = 1 << 13
 _STEP_BYTES = 128
 _LANES = 48
 _KNOTS = (1.0, 3.0)
 _MIXER_RATE, _REFINER_RATE = 1.5e-3, 5e-4
 _ODDS_LIMIT = 30.0
+_STRETCH_COUNTS = pa.schema({"context": pa.uint64(), "byte": pa.uint8(), "count": pa.int32()})
+_TOTALS = pa.schema({"context": pa.int64(), "byte": pa.int32(), "count": pa.int64()})
+_SIGNS = (1 - 2 * (np.arange(SLOT_CELLS)[:, None] >> [3, 2, 1, 0] & 1)).astype(np.int8)
 
 
 class ContextTable:
     """Rows of ``context``, ``highs`` and ``odds``, laid out for prediction. Any other context predicts nothing."""
 
     def __init__(self, *parts: pa.Table):
-        batches = [batch for part in parts for batch in part.to_batches(_CONTEXTS_AT_ONCE) if len(batch)]
+        batches = [batch for part in parts for batch in part.to_batches() if len(batch)]
         keys = np.concatenate([np.empty(0, np.int64), *(batch["context"].to_numpy() for batch in batches)])
         self.keys = _KeyIndex(keys.view(np.uint64))
         # One more row, with an empty slot, stands for all unknown contexts.
         self.highs = np.concatenate([*(batch["highs"].to_numpy() for batch in batches), [0]]).astype(np.uint16)
         self.first_slots = offsets_of(1 + np.bitwise_count(self.highs[:-1]))
-        self.cells, done = np.zeros(SLOT_CELLS * (self.first_slots[-1] + 1), np.uint32), 0
-        for batch in batches:
-            cells = cell_contents(flat_bytes(batch["odds"])[0].view(np.int8))
-            self.cells[done : done + len(cells)] = cells
-            done += len(cells)
+        odds = [*(flat_bytes(batch["odds"])[0] for batch in batches), np.zeros(SLOT_CELLS - 1, np.uint8)]
+        self.odds = np.concatenate(odds).view(np.int8)
         self._remembered: dict[tuple[int, ...], np.ndarray] = {}
 
     def predict_all(self, histories: np.ndarray, current: np.ndarray, orders: Sequence[int]) -> np.ndarray:
@@ -88,18 +92,19 @@ class ContextTable:
         high, low = current >> 4, current & 15
         flag = np.uint16(1) << high
         second = np.where(highs & flag, first + 1 + np.bitwise_count(highs & (flag - 1)), self.first_slots[-1])
-        return self.cells.take(np.stack([SLOT_CELLS * first + high, SLOT_CELLS * second + low]))
+        return cell_contents(self.odds, np.stack([first, second]), np.stack([high, low]))
 
     def _answer(self, histories: np.ndarray, current: np.ndarray, orders: Sequence[int]) -> np.ndarray:
         answers = np.empty((len(histories), len(orders) + 2), np.uint64)
         answers[:, 0] = histories
-        for number, keys in enumerate(_contexts(histories, orders), 1):
-            answers.view(np.uint32).T[2 * number : 2 * number + 2] = self.predict(keys, current)
+        cells = self.predict(np.concatenate([*_contexts(histories, orders)]), np.tile(current, len(orders) + 1))
+        for number, halves in enumerate(np.split(cells, len(orders) + 1, axis=1), 1):
+            answers.view(np.uint32)[:, 2 * number], answers.view(np.uint32)[:, 2 * number + 1] = halves
         return answers
 
     def _answers(self, orders: tuple[int, ...]) -> np.ndarray:
         if orders not in self._remembered:
-            answers = self._remembered[orders] = np.zeros((1 << _REMEMBERED_BITS, len(orders) + 2), np.uint64)
+            answers = self._remembered[orders] = aligned_zeros((1 << _REMEMBERED_BITS, len(orders) + 2), np.uint64)
             # An unused place looks as if it held the history 0, so the places of that history are filled at once.
             answers[:256] = self._answer(np.zeros(256, np.uint64), np.arange(256, dtype=np.uint8), orders)
         return self._remembered[orders]
@@ -117,17 +122,34 @@ def as_stream(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return stream, HISTORY + offsets[:-1] + len(separator) * np.arange(len(texts)), np.diff(offsets) + 1
 
 
-def count_bytes(texts: pa.Array, orders: Sequence[int]) -> Iterator[pa.RecordBatch]:
-    """The ``count`` of each ``byte`` after each ``context``, in parts that have yet to be added up."""
-    counts = added_up(pa.concat_tables(_counted(*stretch) for stretch in _occurrences(texts, orders)))
-    for keys in _contexts(counts["context"].to_numpy(), orders):
-        yield from added_up(counts.set_column(0, "context", pa.array(keys))).to_batches()
+def count_bytes(texts: Texts, orders: Sequence[int]) -> Iterator[pa.RecordBatch]:
+    """The ``count`` of each ``byte`` after each ``context``, in parts that have yet to be added up.
+
+    Histories that end in different bytes share hardly any context, so they are added up in lots by that byte.
+    """
+    counted = (batch for stretch in _occurrences(texts, orders) for batch in _counted(*stretch).to_batches())
+    for held in gathered(counted, _HELD_COUNT_BYTES):
+        lots = np.concatenate([part.to_numpy().view(np.uint8)[7::8] % _LOTS for part in held["context"].chunks])
+        for lot in pc.unique(lots).to_pylist():
+            counts = added_up(held.filter(pc.equal(lots, np.uint8(lot))))
+            for keys in _contexts(counts["context"].to_numpy(), orders):
+                yield from added_up(counts.set_column(0, "context", pa.array(keys))).cast(_TOTALS).to_batches()
+        del held, lots
+
+
+def distinct_histories(texts: Texts, orders: Sequence[int]) -> np.ndarray:
+    """The histories of all bytes of the texts, in ascending order."""
+    return reduce(merged, (_distinct(histories) for histories, _ in _occurrences(texts, orders)))
+
+
+def distinct_contexts(histories: np.ndarray, orders: Sequence[int]) -> np.ndarray:
+    """The keys of all contexts in these histories, in ascending order."""
+    return reduce(merged, map(_distinct, _contexts(histories, orders)))
 
 
-def distinct_contexts(texts: pa.Array, orders: Sequence[int]) -> pa.Array:
-    """The keys of all contexts that scoring these texts looks up, in ascending order."""
-    histories = _distinct(*(_distinct(histories) for histories, _ in _occurrences(texts, orders)))
-    return pa.array(_distinct(*_contexts(histories, orders)))
+def merged(some: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """The different values of two ascending arrays, in ascending order."""
+    return _distinct(np.concatenate([some, others]), "stable")
 
 
 def context_odds(byte: np.ndarray, count: np.ndarray, offsets: np.ndarray) -> dict[str, np.ndarray | pa.Array]:
@@ -154,21 +176,25 @@ def log_odds(counts: np.ndarray) -> np.ndarray:
     return np.clip(np.rint(_ODDS_SCALE * np.hstack(odds)), -127, 127).astype(np.int8)
 
 
-def cell_contents(odds: np.ndarray) -> np.ndarray:
-    """Lay ``log_odds`` out for prediction: one word per cell, which is 0 where nothing was counted."""
-    value, bit = np.divmod(np.arange(4 * SLOT_CELLS), 4)
-    beginning, sign = (1 << bit) - 1 + (value >> (4 - bit)), 1 - 2 * (value >> (3 - bit) & 1)
-    return (odds.reshape(-1, SLOT_CELLS - 1).take(beginning, axis=1) * sign.astype(np.int8)).view(np.uint32).ravel()
+def cell_contents(odds: np.ndarray, slots: np.ndarray, halves: np.ndarray) -> np.ndarray:
+    """From the ``log_odds`` of all slots, the cell of each half in its slot: one word, 0 if nothing was counted."""
+    cells, starts = _SIGNS.take(halves, axis=0), (SLOT_CELLS - 1) * slots
+    for bit in range(4):
+        cells[..., bit] *= odds.take(starts + ((1 << bit) - 1 + (halves >> (4 - bit))))
+    return cells.view(np.uint32)[..., 0]
 
 
-def code_lengths(texts: pa.Array, orders: Sequence[int], table: ContextTable) -> np.ndarray:
+def code_lengths(texts: Texts, orders: Sequence[int], table: ContextTable) -> np.ndarray:
     """The bits that each text takes. Texts of similar length advance side by side, each with its own mixer."""
-    stream, starts, lengths = as_stream(texts)
+    texts = pa.table({"text": texts})["text"]
+    lengths = pc.binary_length(texts).to_numpy().astype(np.int64) + 1
     longest_first = np.argsort(-lengths, kind="stable")
     bits = np.zeros(len(texts))
     for lanes in np.split(longest_first, range(_LANES, len(texts), _LANES)):
         mixers, spent = _Mixers(len(lanes), len(orders) + 1), np.zeros(len(lanes))
-        for predictions in _predicted_steps(stream, starts[lanes], lengths[lanes], orders, table):
+        # Arrow's ``take`` would first copy all chunks into one.
+        chosen = pa.concat_arrays([texts.slice(lane, 1).chunk(0) for lane in lanes])
+        for predictions in _predicted_steps(*as_stream(chosen), orders, table):
             spent[: predictions.shape[2]] += mixers.code(predictions)
         bits[lanes] = spent
     # Past the end of a text nothing is predicted, which costs exactly one bit per bit and teaches nothing.
@@ -191,16 +217,16 @@ def _predicted_steps(
         yield from np.split(predictions, bounds[first + 1 : end] - bounds[first], axis=2)
 
 
-def _occurrences(texts: pa.Array, orders: Sequence[int]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def _occurrences(texts: Texts, orders: Sequence[int]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """The history of every byte of the texts, and that byte, for one stretch at a time."""
-    stream, starts, lengths = as_stream(texts)
-    end = starts[-1] + lengths[-1]
-    is_text = np.ones(end, bool)
-    is_text[starts[:, None] - 1 - np.arange(HISTORY)] = False
-    for start in range(HISTORY, end, _COUNTED_AT_ONCE):
-        stop = min(start + _COUNTED_AT_ONCE, end)
-        wanted = is_text[start:stop]
-        yield _histories(stream[start - HISTORY : stop], orders)[wanted], stream[start:stop][wanted]
+    for stream, starts, lengths in map(as_stream, pieces(texts, _COUNTED_AT_ONCE)):
+        end = starts[-1] + lengths[-1]
+        is_text = np.ones(end, bool)
+        is_text[starts[:, None] - 1 - np.arange(HISTORY)] = False
+        for start in range(HISTORY, end, _COUNTED_AT_ONCE):
+            stop = min(start + _COUNTED_AT_ONCE, end)
+            wanted = is_text[start:stop]
+            yield _histories(stream[start - HISTORY : stop], orders)[wanted], stream[start:stop][wanted]
 
 
 def _counted(histories: np.ndarray, current: np.ndarray) -> pa.Table:
@@ -208,14 +234,14 @@ def _counted(histories: np.ndarray, current: np.ndarray) -> pa.Table:
     is_full = histories.astype(np.uint8) != 0
     full = np.flatnonzero(is_full)
     pairs, counts = np.unique((histories | current)[~is_full], return_counts=True)
-    short = {"context": pairs >> 8 << 8, "byte": (pairs & 255).astype(np.int32), "count": counts}
-    long = {"context": histories[full], "byte": current[full].astype(np.int32), "count": np.ones_like(full)}
-    return pa.concat_tables([pa.table(short), added_up(pa.table(long))])
+    short = pa.table({"context": pairs >> 8 << 8, "byte": pairs.astype(np.uint8), "count": counts})
+    long = pa.table({"context": histories[full], "byte": current[full], "count": np.ones_like(full)})
+    return pa.concat_tables([short, added_up(long)]).cast(_STRETCH_COUNTS)
 
 
-def _distinct(*parts: np.ndarray) -> np.ndarray:
-    values = np.concatenate(parts)
-    values.sort()
+def _distinct(values: np.ndarray, kind: str | None = None) -> np.ndarray:
+    """The different ``values``, which are sorted in place."""
+    values.sort(kind=kind)
     return np.concatenate([values[:1], values[1:].compress(values[1:] != values[:-1])])
 
 
@@ -263,7 +289,7 @@ def _places(keys: np.ndarray, bits: int) -> np.ndarray:
 
 
 class _KeyIndex:
-    """Finds the rows of many keys at once. Most have a place to themselves; only the others need a hash table."""
+    """Finds the rows of many keys at once. Most have a place to themselves; only the others need a search."""
 
     def __init__(self, keys: np.ndarray):
         self.bits = len(keys).bit_length() + 2
@@ -271,14 +297,16 @@ class _KeyIndex:
         self.rows = np.full(1 << self.bits, -1, np.int32)
         self.rows[places] = rows
         displaced = np.flatnonzero(self.rows.take(places) != rows)
-        self.displaced_keys, self.displaced_rows = pd.Index(scramble(keys[displaced])), np.append(displaced, -1)
+        displaced = displaced[np.argsort(keys[displaced])]
+        self.displaced_keys, self.displaced_rows = keys[displaced], np.append(displaced, -1)
         self.keys = np.append(keys, np.uint64(0))
 
     def rows_of(self, keys: np.ndarray) -> np.ndarray:
         """The row of each key, or -1 if it has none."""
         rows = self.rows.take(_places(keys, self.bits)).astype(np.int64)
         others = np.flatnonzero(self.keys.take(rows) != keys)
-        rows[others] = self.displaced_rows[self.displaced_keys.get_indexer(scramble(keys[others]))]
+        nearest = self.displaced_rows.take(self.displaced_keys.searchsorted(keys[others]))
+        rows[others] = np.where(self.keys.take(nearest) == keys[others], nearest, -1)
         return rows
 
 
@@ -295,23 +323,27 @@ class _Mixers:
         word_known = [0.45 / (inputs - 1)] * (inputs - 1) + [0.55]
         self.weights = np.tile(np.array([word_unknown, word_known], np.float32), (2, lanes, 1, 1))
         self.bends = np.zeros((len(_KNOTS), 2, lanes, 1), np.float32)
+        self.space = aligned_zeros((inputs + 3 + len(_KNOTS), lanes * 8 * _STEP_BYTES), np.float32)
 
     def code(self, predictions: np.ndarray) -> np.ndarray:
         """The bits that the first lanes spend on one step."""
         lanes = predictions.shape[2]
         weights, bends = self.weights[:, :lanes], self.bends[:, :, :lanes]
         predictions = np.ascontiguousarray(predictions)
-        inputs = predictions.view(np.int8).astype(np.float32).transpose(1, 2, 0, 3)
-        known = ((predictions[-1] != 0) * np.uint32(0x01010101)).view(np.uint8).astype(np.float32)
+        odds = predictions.view(np.int8)
 
         # Arrays are overwritten as soon as they are done with, so that a step stays in the processor's cache.
-        gated = np.empty((2, *known.shape), np.float32)
+        space = self.space[:, : odds[0].size].reshape(-1, *odds.shape[1:])
+        gated, known, ramps, inputs = space[:2], space[2], space[3 : -len(odds)], space[-len(odds) :]
+        inputs[:], known[:] = odds, ((predictions[-1] != 0) * np.uint32(0x01010101)).view(np.uint8)
+        inputs = inputs.transpose(1, 2, 0, 3)
         np.matmul(weights / _ODDS_SCALE, inputs, out=gated.transpose(1, 2, 0, 3))
         mixed, spare = gated
         spare -= mixed
         spare *= known
         mixed += spare
-        ramps = [mixed.clip(-knot, knot) for knot in _KNOTS]
+        for knot, ramp in zip(_KNOTS, ramps, strict=True):
+            mixed.clip(-knot, knot, out=ramp)
         for bend, ramp in zip(bends, ramps, strict=True):
             mixed += np.multiply(bend, ramp, out=spare)
         mixed.clip(-_ODDS_LIMIT, _ODDS_LIMIT, out=mixed)

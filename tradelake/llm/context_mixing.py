@@ -20,14 +20,38 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tradelake.arguments import require_not_negative
-from tradelake.llm.arrays import Batches, bundled, by_bytes, list_column, shard_totals, unbundled
-from tradelake.llm.bit_models import HISTORY, ContextTable, code_lengths, context_odds, count_bytes, distinct_contexts
+from tradelake.llm.arrays import (
+    Batches,
+    bundled,
+    by_bytes,
+    gathered,
+    list_column,
+    return_freed_memory,
+    shard_totals,
+    stretches,
+    unbundled,
+)
+from tradelake.llm.bit_models import (
+    HISTORY,
+    ContextTable,
+    code_lengths,
+    context_odds,
+    count_bytes,
+    distinct_contexts,
+    distinct_histories,
+    merged,
+)
 from tradelake.llm.rows import document_key, key_type
 from tradelake.llm.skew import shard_count
 from tradelake.llm.text import or_empty
-from tradelake.staging import materialize, release
-
-_BYTES_AT_ONCE = 32 << 20
+from tradelake.staging import materialize, release, small_batches
+
+# With the separators between its texts, a piece fills about one stretch of ``count_bytes``.
+_PIECE_BYTES = 2_050_000
+_BLOCK_BYTES = 32 << 20
+_BLOCK_HISTORIES = 1 << 20
+_BUNDLED_BYTES = 8 << 20
+_ODDS_AT_ONCE = 1 << 13
 _LOOKUPS_PER_SHARD = 1 << 18
 _SHARD_PRIME = 1_000_003
 _PREDICTOR = "context", "highs", "odds"
@@ -49,13 +73,16 @@ def train_context_model(docs: DataFrame, orders: tuple[int, ...] = (2, 4)) -> Co
     shards = shard_count(docs)
 
     def count(batches: Batches) -> Iterator[pa.RecordBatch]:
-        for batch in by_bytes(batches, "text", _BYTES_AT_ONCE):
-            yield from _by_shard(pa.Table.from_batches(count_bytes(batch["text"], orders)), shards)
+        for block in gathered(by_bytes(batches, "text", _PIECE_BYTES), _BLOCK_BYTES):
+            for counts in gathered(count_bytes(block["text"], orders), _BUNDLED_BYTES):
+                yield from _by_shard(counts, shards)
+        return_freed_memory()
 
     texts = docs.select(or_empty("text").alias("text"))
     partial = texts.mapInArrow(count, "shard long, context array<long>, byte array<int>, count array<long>")
     contexts = partial.groupBy("shard").applyInArrow(_with_odds, "context long, uses long, highs int, odds binary")
-    return ContextModel(tuple(orders), materialize(contexts))
+    with small_batches(docs.sparkSession):
+        return ContextModel(tuple(orders), materialize(contexts))
 
 
 def score_texts(docs: DataFrame, model: ContextModel, broadcast_bytes: int = 15 << 20) -> DataFrame:
@@ -75,29 +102,48 @@ def score_texts(docs: DataFrame, model: ContextModel, broadcast_bytes: int = 15
     shared = docs.sparkSession.sparkContext.broadcast(frequent)
 
     def in_blocks(batches: Batches) -> Iterator[pa.RecordBatch]:
-        for number, batch in enumerate(by_bytes(batches, "text", _BYTES_AT_ONCE)):
-            needed = distinct_contexts(batch["text"], orders)
-            rare = np.setdiff1d(needed, shared.value["context"], assume_unique=True)
+        for number, (block, histories) in enumerate(_blocks(batches, orders)):
+            rare = np.setdiff1d(distinct_contexts(histories, orders), shared.value["context"], assume_unique=True)
             # The contexts belong to the whole block. Each row carries an equal share, so that none gets large.
-            shares = list_column(rare, np.diff(len(rare) * np.arange(len(batch) + 1) // len(batch)))
-            yield batch.append_column("block", pa.array(np.full(len(batch), number))).append_column("rare", shares)
+            shares = list_column(rare, np.diff(len(rare) * np.arange(len(block) + 1) // len(block)))
+            numbered = block.append_column("block", pa.array(np.full(len(block), number)))
+            yield from numbered.append_column("rare", shares).to_batches()
 
     def score(block: pa.Table, rare: pa.Table) -> pa.Table:
-        table = ContextTable(shared.value, unbundled(rare, "block"))
-        bits = code_lengths(block["text"].combine_chunks(), orders, table)
+        return_freed_memory()
+        bits = code_lengths(block["text"], orders, ContextTable(shared.value, unbundled(rare, "block")))
         n_bytes = pc.binary_length(block["text"]).to_numpy() + 1
         return pa.table({"doc": block["doc"], "score": -math.log10(2) * bits, "bits_per_byte": bits / n_bytes})
 
     texts = docs.select(document_key(), or_empty("text").alias("text"))
     blocks = texts.mapInArrow(in_blocks, f"doc {key_type(texts)}, text string, block long, rare array<long>")
-    blocks = materialize(blocks.withColumn("block", F.shiftleft("block", 32) + F.spark_partition_id()))
-    fetched = _fetch(blocks.select("block", "rare"), contexts.where(~is_frequent))
-    paired = blocks.drop("rare").groupBy("block").cogroup(fetched.groupBy("block"))
-    scores = materialize(paired.applyInArrow(score, f"doc {key_type(texts)}, score double, bits_per_byte double"))
+    with small_batches(docs.sparkSession):
+        blocks = materialize(blocks.withColumn("block", F.shiftleft("block", 32) + F.spark_partition_id()))
+        fetched = _fetch(blocks.select("block", "rare"), contexts.where(~is_frequent))
+        paired = blocks.drop("rare").groupBy("block").cogroup(fetched.groupBy("block"))
+        scores = materialize(paired.applyInArrow(score, f"doc {key_type(texts)}, score double, bits_per_byte double"))
     release(blocks)
     return scores
 
 
+def _blocks(batches: Batches, orders: tuple[int, ...]) -> Iterator[tuple[pa.Table, np.ndarray]]:
+    """The rows in blocks, each with its different histories.
+
+    Scoring holds all contexts of a block, so varied texts make shorter blocks. A text is never split.
+    """
+    held, n_bytes, histories = [], 0, np.empty(0, np.uint64)
+    for batch in by_bytes(batches, "text", _BLOCK_HISTORIES):
+        own = distinct_histories(batch["text"], orders)
+        together = merged(histories, own)
+        if held and (n_bytes + batch.nbytes > _BLOCK_BYTES or len(together) > _BLOCK_HISTORIES):
+            yield pa.Table.from_batches(held), histories
+            held, n_bytes, together = [], 0, own
+        held.append(batch)
+        n_bytes, histories = n_bytes + batch.nbytes, together
+    if held:
+        yield pa.Table.from_batches(held), histories
+
+
 def _by_shard(rows: pa.Table, shards: int) -> list[pa.RecordBatch]:
     shard = rows["context"].to_numpy() % _SHARD_PRIME % shards
     return bundled(rows, "shard", shard.astype(np.min_scalar_type(shards))).to_batches()
@@ -106,8 +152,11 @@ def _by_shard(rows: pa.Table, shards: int) -> list[pa.RecordBatch]:
 def _with_odds(shard: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     context, byte, count = (column.to_numpy() for column in shard_totals(shard).sort_by("context").columns)
     keys, starts = np.unique(context, return_index=True)
-    odds = context_odds(byte, count, np.append(starts, len(context)))
-    yield pa.record_batch({"context": keys, "uses": np.add.reduceat(count, starts), **odds})
+    uses, offsets = np.add.reduceat(count, starts), np.append(starts, len(context))
+    for first, end in stretches(offsets, _ODDS_AT_ONCE):
+        rows = slice(offsets[first], offsets[end])
+        odds = context_odds(byte[rows], count[rows], offsets[first : end + 1] - rows.start)
+        yield pa.record_batch({"context": keys[first:end], "uses": uses[first:end], **odds})
 
 
 def _fetch(blocks: DataFrame, contexts: DataFrame) -> DataFrame:

@@ -13,22 +13,28 @@ from pyspark.sql import functions as F
 from tradelake.arguments import require_not_negative, require_positive
 from tradelake.llm.arrays import (
     Batches,
+    Texts,
     bundled,
     by_bytes,
     flat_bytes,
     flat_lists,
+    gathered,
     list_column,
     offsets_of,
+    pieces,
+    return_freed_memory,
     scramble,
     shard_totals,
 )
 from tradelake.llm.rows import document_key, key_type
 from tradelake.llm.skew import growing, shard_count
 from tradelake.llm.text import or_empty
-from tradelake.staging import materialize
+from tradelake.staging import materialize, small_batches
 
 _END = ""
-_BYTES_AT_ONCE = 32 << 20
+_PIECE_BYTES = 1 << 20
+_COUNTED_BYTES = 32 << 20
+_SCORED_BYTES = 20 << 20
 _LONGEST_BROADCAST_WORD = 64
 
 
@@ -37,17 +43,19 @@ def count_tokens(docs: DataFrame) -> DataFrame:
     shards = shard_count(docs)
 
     def count(batches: Batches) -> Iterator[pa.RecordBatch]:
-        for batch in by_bytes(batches, "text", _BYTES_AT_ONCE):
-            vocabulary, token, _ = _tokens(batch["text"])
-            counts = pa.table({"token": vocabulary, "count": np.bincount(token, minlength=len(vocabulary))})
-            yield from bundled(counts, "shard", _shards_of(vocabulary, shards)).to_batches()
+        for block in gathered(by_bytes(batches, "text", _PIECE_BYTES), _COUNTED_BYTES):
+            counts = _token_counts(block["text"])
+            shard = np.concatenate([_shards_of(tokens, shards) for tokens in pieces(counts["token"], _PIECE_BYTES)])
+            yield from bundled(counts, "shard", shard).to_batches()
+        return_freed_memory()
 
     def add_up(shard: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from shard_totals(shard).to_batches()
 
     texts = docs.select(or_empty("text").alias("text"))
     partial = texts.mapInArrow(count, "shard long, token array<string>, count array<long>")
-    return materialize(partial.groupBy("shard").applyInArrow(add_up, "token string, count long"))
+    with small_batches(docs.sparkSession):
+        return materialize(partial.groupBy("shard").applyInArrow(add_up, "token string, count long"))
 
 
 def score_unigrams(
@@ -67,12 +75,15 @@ def score_unigrams(
     shared = docs.sparkSession.sparkContext.broadcast(frequent.toArrow().combine_chunks())
 
     def score_frequent(batches: Batches) -> Iterator[pa.RecordBatch]:
-        for batch in by_bytes(batches, "text", _BYTES_AT_ONCE):
-            yield pa.record_batch({"doc": batch["doc"], **_partial_scores(batch["text"], shared.value, smoothing)})
+        for block in gathered(by_bytes(batches, "text", _PIECE_BYTES), _SCORED_BYTES):
+            yield from _partial_scores(block.to_batches(), shared.value, smoothing)
+        return_freed_memory()
 
     texts = docs.select(document_key(), or_empty("text").alias("text"))
     partial = texts.mapInArrow(score_frequent, f"doc {key_type(texts)}, n_tokens long, logs double, rare array<string>")
-    partial = materialize(partial.withColumns({"row_id": F.monotonically_increasing_id(), "n_rare": F.size("rare")}))
+    partial = partial.withColumns({"row_id": F.monotonically_increasing_id(), "n_rare": F.size("rare")})
+    with small_batches(docs.sparkSession):
+        partial = materialize(partial)
     rare = partial.select("row_id", F.explode("rare").alias("token")).join(growing(counts), "token", "left")
     rare_logs = F.sum(F.log10(F.zeroifnull("count") + smoothing))
     rare = rare.groupBy("row_id").agg(F.count("count").alias("rare_known"), rare_logs.alias("rare_logs"))
@@ -86,16 +97,20 @@ def score_unigrams(
     )
 
 
-def _tokens(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
-    """The different tokens, each token's index among them, and the texts' offsets.
+def _tokens(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The tokens of all texts, and the texts' offsets among them.
 
     Splitting a trimmed text with one space added leaves an empty last piece, which is the end token.
     """
     trimmed = pc.ascii_lower(pc.ascii_trim_whitespace(texts)).cast(pa.string())
     ended = pc.binary_join_element_wise(trimmed, _END, pc.if_else(pc.equal(trimmed, ""), "", " "))
-    tokens, offsets = flat_lists(pc.ascii_split_whitespace(ended))
-    encoded = tokens.dictionary_encode()
-    return encoded.dictionary, encoded.indices.to_numpy(), offsets
+    return flat_lists(pc.ascii_split_whitespace(ended))
+
+
+def _token_counts(texts: Texts) -> pa.Table:
+    tokens = pa.chunked_array([_tokens(piece)[0] for piece in pieces(texts, _PIECE_BYTES)])
+    counts = pa.table({"token": tokens}).group_by("token", use_threads=False).aggregate([([], "count_all")])
+    return pa.table({"token": counts["token"], "count": counts["count_all"]})
 
 
 def _shards_of(tokens: pa.Array, shards: int) -> np.ndarray:
@@ -105,13 +120,17 @@ def _shards_of(tokens: pa.Array, shards: int) -> np.ndarray:
     return (np.diff(offsets_of(hashes[data])[offsets]) % shards).astype(np.min_scalar_type(shards))
 
 
-def _partial_scores(texts: pa.Array, frequent: pa.Table, smoothing: float) -> dict[str, np.ndarray | pa.Array]:
-    vocabulary, token, offsets = _tokens(texts)
-    count = frequent["count"].take(pc.index_in(vocabulary, frequent["token"])).fill_null(0).to_numpy()
-    logs = np.where(count > 0, np.log10(count + smoothing), 0)
-    rare = np.flatnonzero((count == 0)[token])
-    return {
-        "n_tokens": np.diff(offsets),
-        "logs": np.add.reduceat(logs[token], offsets[:-1]),
-        "rare": list_column(vocabulary.take(token[rare]), np.diff(np.searchsorted(rare, offsets))),
-    }
+def _partial_scores(batches: list[pa.RecordBatch], frequent: pa.Table, smoothing: float) -> Iterator[pa.RecordBatch]:
+    """Each text's ``logs`` of frequent tokens, and its ``rare`` ones. All batches share one hashing of ``frequent``."""
+    split = [_tokens(batch["text"]) for batch in batches]
+    rows = pc.index_in(pa.chunked_array([tokens for tokens, _ in split]), frequent["token"])
+    logs = np.append(np.log10(frequent["count"].to_numpy() + smoothing), 0)
+    for batch, (tokens, offsets) in zip(batches, split, strict=True):
+        row, rows = rows[: len(tokens)].fill_null(-1).to_numpy(), rows[len(tokens) :]
+        rare = np.flatnonzero(row < 0)
+        scores = {
+            "n_tokens": np.diff(offsets),
+            "logs": np.add.reduceat(logs.take(row), offsets[:-1]),
+            "rare": list_column(tokens.take(rare), np.diff(np.searchsorted(rare, offsets))),
+        }
+        yield pa.record_batch({"doc": batch["doc"], **scores})

@@ -95,6 +95,16 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+@contextmanager
+def small_batches(spark: SparkSession) -> Iterator[None]:
+    """Inside the block, pass rows to Python a few megabytes at a time, unless the session says otherwise.
+
+    A task keeps several buffers of that size outside the heap, where Spark can neither count nor spill them.
+    """
+    with _default_setting(spark, "spark.sql.execution.arrow.maxBytesPerBatch", "4000000"):
+        yield
+
+
 @contextmanager
 def _default_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
     """Give a setting this value inside the block, unless the session has set it."""
