export_history_in_time_order: shuffle bars and ticks once

Symptom: Exporting 0.11 GB of history wrote 443 MB of shuffle and read 667 MB.
Evidence: Whole rows were shuffled by key to drop old versions and again by time to sort, and finding the range bounds read the first shuffle twice. Bars and ticks made 337 of the 443 MB.
Fix: Versions of a bar or tick share their time, so one shuffle into time ranges, four per input split, serves both steps. A narrow scan first finds what must still go by key: crowded minutes, feeds of mostly repeats, ticks whose two times disagree. Orders and deals keep both shuffles, as corrections move them in time.
Effect: at 1 GB of input CPU 828 -> 854 s, shuffle 4.68 -> 2.41 GB, spill 0.00 -> 0.00 GB, read 1.42 -> 2.51 GB, longest task 9 -> 7 s, peak JVM execution memory of a task 302 -> 168 MB; at 6 GB of input CPU 3267 -> 3128 s, shuffle 28.30 -> 14.64 GB, spill 0.00 -> 0.00 GB, read 8.93 -> 15.37 GB, longest task 17 -> 12 s, peak JVM execution memory of a task 570 -> 336 MB; with hot keys, at 1 GB of input CPU 824 -> 801 s, shuffle 4.50 -> 2.46 GB, spill 0.00 -> 0.00 GB, read 1.42 -> 2.53 GB, longest task 10 -> 7 s, peak JVM execution memory of a task 302 -> 168 MB.

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tradelake.arguments import require_choice
@@ -29,8 +29,9 @@ from tradelake.datasets import (
     Dataset,
     history_datasets,
 )
+from tradelake.functions.numbers import floor_div, or_zero
 from tradelake.functions.timeframes import STANDARD_TIMEFRAMES, Timeframe, Timeframes
-from tradelake.functions.times import Moment
+from tradelake.functions.times import SECOND, Moment, epoch_micros
 from tradelake.operators import scans
 from tradelake.operators.dedup import keep_last
 from tradelake.operators.gaps import rate_gap_report
@@ -47,6 +48,9 @@ from tradelake.sources.files import FORMATS, companion, export, flatten_records
 from tradelake.sources.paths import PathName
 from tradelake.sources.store import Store
 
+# A range holds its share of the rows and one more instant, and is sorted twice. That still fits where a split does.
+_RANGES_PER_SPLIT = 4
+
 _CLOSE_RECEIPT = (
     "ingest_seq",
     "login",
@@ -125,16 +129,67 @@ def export_history(
     delivered = {dataset: feed.read_checked(dataset) for dataset in history_datasets(datasets)}
 
     def write(dataset: Dataset) -> tuple[str, DataFrame]:
-        rows = _by_time(keep_last(delivered[dataset], dataset.key), dataset)
+        rows = _current_by_time(delivered[dataset], dataset)
         return dataset.name, export(rows, f"{target}/{dataset.name}.{file_format}")
 
     return dict(run_concurrently(feed.spark, write, delivered))
 
 
-def _by_time(rows: DataFrame, dataset: Dataset) -> DataFrame:
+def _current_by_time(rows: DataFrame, dataset: Dataset) -> DataFrame:
+    """The current version of each row, in time order.
+
+    The versions of a bar or tick share their time, so one shuffle into ranges of time serves to deduplicate and to
+    sort. A correction may move an order or a deal in time, so those are shuffled by key first. So are the rows of
+    crowded minutes, whose winners can then be spread over many ranges by their arrival.
+    """
+    ranges = _RANGES_PER_SPLIT * rows.rdd.getNumPartitions() if dataset in (RATES, TICKS) else 0
+    if not ranges or (crowded := _crowded_minutes(rows, dataset, ranges)) is None:
+        return _by_time(keep_last(rows, dataset.key), dataset)
+    turn = ["_turn"] if crowded else []
+    if crowded:
+        is_crowded = _minute(dataset).isin(crowded)
+        winners = keep_last(rows.where(is_crowded), dataset.key).withColumn("_turn", F.col(VERSION))
+        rows = rows.where(~is_crowded).unionByName(winners, allowMissingColumns=True)
+    ranged = rows.repartitionByRange(ranges, *_time_order(dataset, *turn))
+    return _by_time(keep_last(ranged, [*turn, "time", *dataset.key]), dataset, *turn).drop("_turn")
+
+
+def _crowded_minutes(rows: DataFrame, dataset: Dataset, ranges: int) -> list[int] | None:
+    """The minutes of bars or ticks that overfill one of so many ``ranges``; ``None`` if all rows go by key first.
+
+    They must if any tick's ``time`` is not the second of its ``time_msc``, as its versions may then lie apart.
+    They also do if most rows are repeats, which a shuffle by key thins out before it sends them.
+    """
+    is_astray, totals = F.lit(False), Observation()
+    if dataset == TICKS:
+        is_astray = ~epoch_micros("time").eqNullSafe(F.try_multiply(floor_div("time_msc", 1_000), F.lit(SECOND)))
+    keys = rows.select(*dataset.key, is_astray.alias("astray")).observe(
+        totals,
+        F.count("*").alias("rows"),
+        F.count_if("astray").alias("astray"),
+        F.approx_count_distinct(F.xxhash64(*dataset.key)).alias("keys"),
+    )
+    busiest = keys.groupBy(_minute(dataset)).count().orderBy(F.desc("count")).take(ranges)
+    if not busiest or totals.get["astray"] or totals.get["rows"] > 2 * totals.get["keys"]:
+        return None
+    share = totals.get["rows"] / ranges
+    return [minute for minute, count in busiest if count > share]
+
+
+def _minute(dataset: Dataset) -> Column:
+    """The minute in the key of a bar or tick; never null."""
+    time, width = (F.col("time_msc"), 60_000) if dataset == TICKS else (epoch_micros("time"), 60 * SECOND)
+    return or_zero(floor_div(time, width))
+
+
+def _by_time(rows: DataFrame, dataset: Dataset, *then: str) -> DataFrame:
     """Null times come last, and ties go by arrival."""
+    return rows.orderBy(*_time_order(dataset, *then, VERSION))
+
+
+def _time_order(dataset: Dataset, *then: str) -> list[Column]:
     finer = ["time_msc"] if dataset == TICKS else []
-    return rows.orderBy(*map(F.asc_nulls_last, [dataset.time_column, *finer, VERSION]))
+    return [F.asc_nulls_last(column) for column in (dataset.time_column, *finer, *then)]
 
 
 def _ledger(feed: Feed, dataset: Dataset, start: Moment | None, end: Moment | None) -> DataFrame:
