@@ -120,6 +120,17 @@ def rows_scanned(rows: DataFrame) -> int:
     return scan.metrics().get("numOutputRows").get().value()
 
 
+def rows_shuffled(rows: DataFrame) -> int:
+    """The rows that all shuffles wrote when ``rows`` were collected without adaptive execution."""
+
+    def written(node) -> int:
+        own, children = node.metrics().get("shuffleRecordsWritten"), node.children()
+        below = sum(written(children.apply(index)) for index in range(children.size()))
+        return below + (own.get().value() if own.isDefined() else 0)
+
+    return written(rows._jdf.queryExecution().executedPlan())
+
+
 @contextmanager
 def settings(spark: SparkSession, changes: Mapping[str, str]) -> Iterator[None]:
     before = {name: spark.conf.get(name) for name in changes}

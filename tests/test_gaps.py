@@ -1,12 +1,15 @@
 import math
 import random
-from itertools import pairwise
+from functools import reduce
+from itertools import accumulate, pairwise
 
 import pytest
+from pyspark.sql import DataFrame
 
-from tests.support import DAY_ZERO_SECONDS, NAN, at, delivered, frame, tuples, values
+from tests.support import DAY_ZERO_SECONDS, NAN, at, delivered, frame, rows_shuffled, settings, tuples, values
 from tradelake import SchemaError
 from tradelake.datasets import RATES, TICKS
+from tradelake.functions.timeframes import STANDARD_TIMEFRAMES
 from tradelake.jobs.exports import export_stored_gaps
 from tradelake.operators.gaps import GAP_COLUMNS, find_gaps, rate_gap_report, rebuild_missing_bars, with_tick_counts
 
@@ -77,6 +80,30 @@ def test_an_empty_report_is_exported_with_all_columns(spark, store, tmp_path, ca
     assert sorted(store.path.rglob("*")) == before
 
 
+def test_bars_at_their_own_length_have_the_gaps_of_that_fixed_interval(spark):
+    chance, rows = random.Random(5), [{}, {"symbol": "UNTIMED", "timeframe": 1}, {"symbol": "", "timeframe": 1}]
+    lengths = {1: 60, 16385: 3_600, 16408: 86_400, 32769: 604_800}
+    for symbol in ("EURUSD", "", None):
+        for code, length in lengths.items():
+            steps = [0, 0.5, length - 1, *[length] * 6, length + 0.5, length + 1, 2 * length, 700_000]
+            start = 0 if symbol else -DAY_ZERO_SECONDS - 5 * length
+            rows += bars(list(accumulate(chance.choices(steps, k=80), initial=start)), symbol, code)
+    chance.shuffle(rows)
+    rates = delivered(spark, RATES, rows + bars([0, 9e6], timeframe=49153)).repartition(3)
+    fixed = [find_gaps(rates.where(f"timeframe = {code}"), length) for code, length in lengths.items()]
+    own_length = STANDARD_TIMEFRAMES.seconds()
+    assert tuples(find_gaps(rates, own_length)) == tuples(reduce(DataFrame.union, fixed)) != []
+    assert tuples(find_gaps(rates.limit(0), own_length)) == []
+
+
+def test_unbroken_bars_are_not_shuffled_one_by_one(spark):
+    rates = delivered(spark, RATES, bars([minute * 60 for minute in range(20_000) if minute != 77]))
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        gaps = find_gaps(rates, STANDARD_TIMEFRAMES.seconds())
+        assert [gap.gap_start for gap in gaps.collect()] == [at(minutes=77)]
+        assert 0 < rows_shuffled(gaps) < 1_000
+
+
 def test_ticks_count_from_the_gap_start_up_to_the_next_bar(spark):
     gaps = find_gaps(delivered(spark, RATES, bars([0, 7_200, 7_320]) + bars([0, 120], "QUIET")), 60)
     moments = [59_999, 60_000, 60_000, 3_600_000, 7_199_999, 7_200_000, 7_260_000]

gap_tick_evidence: find gaps between runs of bars

Symptom: Counting ticks in bar gaps over 0.09 GB wrote 73 MB of shuffle and read 91 MB.
Evidence: At its own bar length every bar has a grid cell to itself, so nothing shrank: 0.9M rows were shuffled to be grouped and again to be ordered, 38 MB written and 56 MB read in all.
Fix: Gather each series' distinct bar times by week before the shuffle, and pass on only the first and last time of each unbroken run. Quotes, fixed intervals and larger minimum gaps keep the grid.
Effect: at 1 GB of input CPU 525 -> 435 s, shuffle 0.81 -> 0.44 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.16 GB, longest task 10 -> 7 s, peak JVM execution memory of a task 136 -> 77 MB; at 6 GB of input CPU 1455 -> 1117 s, shuffle 4.99 -> 2.56 GB, spill 0.00 -> 0.00 GB, read 1.04 -> 1.04 GB, longest task 17 -> 16 s, peak JVM execution memory of a task 453 -> 277 MB; with hot keys, at 1 GB of input CPU 518 -> 523 s, shuffle 0.98 -> 0.68 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.20 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 136 -> 122 MB.

@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 
 from tradelake.arguments import require_positive
 from tradelake.datasets import SERIES, TICKS
-from tradelake.functions.numbers import floor_div, is_valid, or_zero
+from tradelake.functions.numbers import floor_div, holds, is_valid, or_zero
 from tradelake.functions.timeframes import STANDARD_TIMEFRAMES, Timeframe, Timeframes
-from tradelake.functions.times import MILLISECOND, SECOND, as_timestamp, epoch_micros, from_micros
+from tradelake.functions.times import HOUR, MILLISECOND, SECOND, as_timestamp, epoch_micros, from_micros
 from tradelake.operators.dedup import keep_last
 from tradelake.operators.joins import lookup
 from tradelake.operators.ranking import top_per_key
@@ -29,6 +29,9 @@ _CELLS_PER_SLICE = 16_384
 _MILLISECONDS_PER_TICK_CELL = 600_000
 _INTERVALS_PER_JOIN_CELL = 128
 
+# However often they were delivered, a week has at most 10,080 different bars of a minute.
+_WEEK = 7 * 24 * HOUR
+
 
 def find_gaps(rows: DataFrame, interval_seconds: int | Column, min_gap: int = 1, strict: bool = False) -> DataFrame:
     """One row per pair of consecutive times between which at least ``min_gap`` intervals are missing.
@@ -45,25 +48,42 @@ def find_gaps(rows: DataFrame, interval_seconds: int | Column, min_gap: int = 1,
         require_positive(interval_seconds=interval_seconds)
     series = [column for column in SERIES if column in rows.columns]
     interval = F.lit(interval_seconds).cast("bigint")
-    cells = occupied_cells(rows, series, interval * min_gap)
+    is_one_bar_per_cell = "timeframe" in series and isinstance(interval_seconds, Column) and min_gap == 1
+    cells = occupied_cells(rows, series, interval * min_gap, as_runs=is_one_bar_per_cell)
     paired = cell_timeline(cells, series, interval * min_gap).preceding("before", F.col("last")).rows
     gap = gap_between(F.col("before"), F.col("first"), interval)
     found = paired.where(gap["missing_intervals"] >= min_gap).withColumns(gap)
     return found.select(*series, *GAP_COLUMNS, from_micros("first").alias("resumed_at"))
 
 
-def occupied_cells(rows: DataFrame, series: Sequence[str], cell_seconds: Column) -> DataFrame:
+def occupied_cells(rows: DataFrame, series: Sequence[str], cell_seconds: Column, as_runs: bool = False) -> DataFrame:
     """The ``first`` and ``last`` time, in epoch microseconds, in each cell of a regular time grid.
 
     No gap wider than a cell can hide inside one. So however dense or repeated its rows, a series
     shrinks to one row per cell before anything is shuffled.
+
+    Bars that have a cell each do not shrink that way. With ``as_runs``, times that are at most a cell apart
+    share a row, so that a series shrinks to one row per week and gap.
     """
     at = epoch_micros(as_timestamp("time", rows.schema["time"].dataType))
     timed = rows.where(cell_seconds.isNotNull()).select(*series, at.alias("at"))
+    if as_runs:
+        return _unbroken_runs(timed, series, cell_seconds * SECOND)
     cells = timed.groupBy(floor_div("at", cell_seconds * SECOND).alias("cell"), *series)
     return cells.agg(F.min("at").alias("first"), F.max("at").alias("last")).drop("cell")
 
 
+def _unbroken_runs(timed: DataFrame, series: Sequence[str], step: Column) -> DataFrame:
+    """The ``first`` and ``last`` of every run of times ``at`` within a week that are at most ``step`` apart."""
+
+    def without_neighbour(side: int) -> Column:
+        return F.filter("times", lambda at, index: ~holds(F.abs(F.get("times", index + side) - at) <= F.col("step")))
+
+    weeks = timed.groupBy(floor_div("at", _WEEK), *series).agg(F.sort_array(F.collect_set("at")).alias("times"))
+    runs = F.arrays_zip(without_neighbour(-1), without_neighbour(1))
+    return weeks.withColumn("step", step).select(*series, F.inline(runs).alias("first", "last"))
+
+
 def cell_timeline(cells: DataFrame, series: Sequence[str], cell_seconds: Column) -> Timeline:
     """Each series' ``occupied_cells`` in the order of time."""
     return Timeline.of(cells, series, ["first"], cell_seconds * SECOND * _CELLS_PER_SLICE)
